@@ -7,9 +7,12 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tilltrace.queries.catalog import with_terms
+
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every table in a folder."""
@@ -20,6 +23,19 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def truth(folder: str | Path, sql: str) -> pd.DataFrame:
+    """The result of an SQL query that may use the shared terms of the definitions."""
+    with connect(folder) as database:
+        return database.sql(with_terms(sql)).to_arrow_table().to_pandas()
+
+
+def as_pandas(result: DataFrame) -> pd.DataFrame:
+    """A Spark result in the form of `truth`, with instants as UTC wall-clock times."""
+    table = result.toArrow().to_pandas()
+    instants = table.select_dtypes("datetimetz")
+    return table.assign(**{name: table[name].dt.tz_localize(None) for name in instants})
+
+
 def _plain(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 

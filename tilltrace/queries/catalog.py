@@ -36,21 +36,22 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def sql_definitions() -> dict[str, str]:
-    """Each query's SQL file as one statement over the raw tables, with the terms that it uses."""
+    """Each query's SQL file as one statement over the raw tables."""
     root = resources.files(_PACKAGE)
-    blocks = (root / "terms.sql").read_text().strip().split("\n\n")
-    terms = {re.search(r"^(\w+) AS", block, re.MULTILINE)[1]: block for block in blocks}
     return {
-        file.name.removesuffix(".sql"): _with_terms(file.read_text(), terms)
+        file.name.removesuffix(".sql"): with_terms(file.read_text())
         for area in AREAS
         for file in sorted((root / area).iterdir(), key=lambda file: file.name)
         if file.name.endswith(".sql")
     }
 
 
-def _with_terms(query: str, terms: dict[str, str]) -> str:
+def with_terms(query: str) -> str:
+    """Put before an SQL query those common table expressions of `terms.sql` that it needs."""
+    terms = (resources.files(_PACKAGE) / "terms.sql").read_text().strip().split("\n\n")
     used: list[str] = []
-    for name, term in reversed(terms.items()):
+    for term in reversed(terms):
+        name = re.search(r"^(\w+) AS", term, re.MULTILINE)[1]
         if any(re.search(rf"\b{name}\b", text) for text in (query, *used)):
             used.insert(0, term.removesuffix(","))
     return "WITH\n" + ",\n".join(used) + f"\nSELECT * FROM (\n{query})" if used else query
