@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.building import session_with, write_tables
 from tilltrace import Store, build_session
+from tilltrace.operators.skew import HOT_GROUP_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,7 @@ def cluster_like(spark: SparkSession) -> SparkSession:
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": "5",
+            HOT_GROUP_SETTING: "4",
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
     )

@@ -173,7 +173,7 @@ def test_nothing_from_the_cutoff_on_reaches_a_model(spark, data_dir):
     )
 
 
-def test_unlisted_junk_ids_score_highest(spark, sample):
+def test_exactly_the_unlisted_junk_ids_and_the_sales_desk_are_flagged(spark, sample):
     visitors = as_pandas(estimates.suspicious_visitors(spark, sample))
     assert visitors["cid"].is_unique and visitors["score"].between(0, 1).all()
     assert set(visitors[visitors["listed"]]["cid"]) == {"", "0", "cidTest"}
@@ -181,9 +181,18 @@ def test_unlisted_junk_ids_score_highest(spark, sample):
     # The model never sees an id's text, so the text can serve as a held-out label.
     is_junk = ~unlisted["cid"].str.contains(r"[0-9]+\.[0-9]+") & (unlisted["touches"] >= 20)
     is_desk = unlisted["hits"] == unlisted["hits"].max()
-    assert area_under_curve(is_junk | is_desk, unlisted["score"]) > 0.99
-    assert unlisted[is_desk]["suspicious"].all()
-    assert (is_junk | is_desk)[unlisted["suspicious"]].mean() > 0.5
+    assert (is_junk | is_desk).sum() > 5
+    assert unlisted["suspicious"].equals(is_junk | is_desk)
+
+
+def test_awkward_ids_are_each_scored_once(cluster_like, awkward):
+    visitors = estimates.suspicious_visitors(cluster_like, awkward)
+    assert visitors.where("score IS NULL OR score NOT BETWEEN 0 AND 1").isEmpty()
+    seen = """SELECT cid, count(*) FILTER (NOT hit) AS touches, count(*) FILTER (hit) AS hits
+              FROM (SELECT cid, false AS hit FROM all_touches JOIN sites USING (site)
+                    UNION ALL SELECT client_id, true FROM web_events JOIN sites USING (view_id))
+              WHERE cid IS NOT NULL GROUP BY cid"""
+    assert_matches_sql(visitors.select("cid", "touches", "hits"), with_terms(seen), awkward)
 
 
 def test_linkage_tells_planted_typos_from_chance_neighbours(spark, tmp_path):

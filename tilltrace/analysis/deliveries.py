@@ -11,8 +11,8 @@ from tilltrace.functions.days import MICROS_PER_MINUTE, period_number
 from tilltrace.functions.numbers import total
 from tilltrace.operators import web
 from tilltrace.operators.attribution import stack
-from tilltrace.operators.conversions import EVENT_KEY, distinct_attempts, is_accepted
-from tilltrace.rules import DEFAULT_RULES, LIVE_CATEGORY, TEST_CATEGORY, Rules
+from tilltrace.operators.conversions import distinct_attempts, is_accepted
+from tilltrace.rules import DEFAULT_RULES, EVENT_KEY, LIVE_CATEGORY, TEST_CATEGORY, Rules
 
 
 def run_counts(

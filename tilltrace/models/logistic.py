@@ -31,29 +31,21 @@ class LogisticModel:
 
 
 def fit_logistic(
-    rows: DataFrame,
-    features: Mapping[str, Column],
-    label: Column,
-    penalty: float = 1e-3,
-    balance: bool = False,
+    rows: DataFrame, features: Mapping[str, Column], label: Column, penalty: float = 1e-3
 ) -> LogisticModel:
     """Fit by reweighted least squares, which needs only a handful of passes over the rows.
 
-    Features must not be null. With `balance`, both labels get the same total weight. Rows that
-    lack one of the labels teach nothing, and give a model that predicts their smoothed share.
+    Features must not be null. Rows that lack one of the labels teach nothing, and give a model
+    that predicts their smoothed share.
     """
     vector = array_to_vector(F.array(*(value.cast("double") for value in features.values())))
     examples = rows.select(vector.alias("features"), label.cast("double").alias("label")).persist()
     try:
         total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        negatives = total - positives
-        if not positives or not negatives:
-            return LogisticModel(features, {}, math.log((positives + 1) / (negatives + 1)))
-        weight = F.when(F.col("label") == 1, negatives / positives if balance else 1.0)
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=penalty, tol=1e-3, maxIter=25
-        )
-        fitted = regression.fit(examples.withColumn("weight", weight.otherwise(1.0)))
+        if positives in (0, total):
+            return LogisticModel(features, {}, math.log((positives + 1) / (total - positives + 1)))
+        regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
+        fitted = regression.fit(examples)
     finally:
         examples.unpersist()
     weights = dict(zip(features, map(float, fitted.coefficients), strict=True))

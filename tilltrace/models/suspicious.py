@@ -17,18 +17,13 @@ from tilltrace.operators.web import with_site
 from tilltrace.rules import DEFAULT_RULES, Rules
 from tilltrace.sinks.folders import materialize
 
-# A model trained on balanced labels is very sure of itself, so only a high score raises the flag.
-_SUSPICIOUS_FROM = 0.99
+_WHOLE = "whole"
 
 
-def _profiles(
+def _sightings(
     raw_touches: DataFrame, web_events: DataFrame, sites: DataFrame, rules: Rules
 ) -> DataFrame:
-    """Per id, registered site and channel: its `rows`, its distinct `phones` and its `days`.
-
-    Profiling each site and channel apart turns a few placeholders into many examples, from the
-    quiet to the very busy.
-    """
+    """Every touch and hit with an id on a registered site, with its phone if that is complete."""
 
     def full_phone(text: Column | str) -> Column:
         pattern = f"^[0-9]{{{rules.phone_digits}}}$"
@@ -37,21 +32,33 @@ def _profiles(
     contacts = raw_touches.select(
         "cid",
         clean_site("site").alias("site"),
-        F.lit("touches").alias("channel"),
         utc_day("date").alias("day"),
         full_phone("phone").alias("phone"),
+        F.lit(False).alias("is_hit"),
     )
     form_label = F.when(F.col("category") == rules.form_category, F.col("label"))
     hits = with_site(web_events, sites).select(
-        "client_id", "site", F.lit("hits"), "event_date", full_phone(form_label)
+        "client_id", "site", "event_date", full_phone(form_label), F.lit(True)
     )
+    return filter_sites(contacts, sites).union(hits).where("cid IS NOT NULL")
+
+
+def _profiles(sightings: DataFrame, listed: Column) -> DataFrame:
+    """The behaviour of every id as a whole, and of many parts of each listed id.
+
+    A few very busy placeholders are too few examples. Their rows are therefore also split by hash
+    into a half, a quarter, an eighth and so on, across sites and within each. The parts show what
+    a rare junk value looks like, and a terminal that serves a single site.
+    """
+    size = F.floor(F.log2(F.abs(F.xxhash64("phone", "day", "site") / 2.0**63))).cast("string")
+    parts = F.array(F.lit(_WHOLE), size, F.concat_ws("/", size, "site"))
     return (
-        filter_sites(contacts, sites)
-        .union(hits)
-        .where("cid IS NOT NULL")
-        .groupBy("cid", "site", "channel")
+        sightings.withColumn("part", F.explode(F.when(listed, parts).otherwise(F.lit([_WHOLE]))))
+        .groupBy("cid", "part")
         .agg(
-            F.count("*").alias("rows"),
+            F.count_if(~F.col("is_hit")).alias("touches"),
+            F.count_if("is_hit").alias("hits"),
+            F.count_distinct("site").alias("sites"),
             F.count_distinct("phone").alias("phones"),
             F.count_distinct("day").alias("days"),
         )
@@ -63,30 +70,19 @@ def suspicious_visitors(
 ) -> DataFrame:
     """Every id seen on a registered site, with a `score` from 0 (a person) to 1 (not a person).
 
-    `phones` and `days` are the most that the id has on one site and channel, and `score` is that
-    of its most suspect one. `listed` marks the known placeholders, and `suspicious` the other ids
-    that are worth adding to them.
+    `listed` marks the known placeholders, and `suspicious` the other ids that score at least a
+    half, which are the ones worth adding to them.
     """
-    profiles = materialize(_profiles(raw_touches, web_events, sites, rules))
     listed = F.col("cid").isin(list(rules.placeholder_ids))
+    profiles = materialize(_profiles(_sightings(raw_touches, web_events, sites, rules), listed))
     features = {
-        "extra_phones": F.log(F.greatest("phones", F.lit(1))),
+        "phones": F.log(F.greatest("phones", F.lit(1))),
         "days": F.log1p("days"),
-        "on_web": F.col("channel") == "hits",
-    }
-    model = fit_logistic(profiles, features, listed, penalty=0.01, balance=True)
-    rows_in = {
-        channel: F.sum(F.when(F.col("channel") == channel, F.col("rows")).otherwise(0))
-        for channel in ("touches", "hits")
+        "sites": F.log("sites"),
     }
     return (
-        profiles.groupBy("cid")
-        .agg(
-            F.count_distinct("site").alias("sites"),
-            *(rows.alias(channel) for channel, rows in rows_in.items()),
-            F.max("phones").alias("phones"),
-            F.max("days").alias("days"),
-            F.max(model.probability()).alias("score"),
-        )
-        .withColumns({"listed": listed, "suspicious": ~listed & (F.col("score") >= _SUSPICIOUS_FROM)})
+        profiles.where(F.col("part") == _WHOLE)
+        .drop("part")
+        .withColumn("score", fit_logistic(profiles, features, listed).probability())
+        .withColumns({"listed": listed, "suspicious": ~listed & (F.col("score") >= 0.5)})
     )

@@ -49,7 +49,7 @@ def _cases(orders: DataFrame, sightings: DataFrame, forms: DataFrame) -> DataFra
     """Order days of keys with several ids, on which the forms show exactly one: `true_cid`."""
     ids = sightings.select(*KEY, "cid").distinct()
     choices = ids.groupBy(*KEY).agg(F.count("*").alias("candidates")).where("candidates > 1")
-    shown = forms.select(*KEY, "cid", F.col("date").alias("order_day"))
+    shown = forms.select(*KEY, "cid", F.col("date").alias("order_day")).distinct()
     labelled = (
         stack(lookup(shown, ids, [*KEY, "cid"], "left_semi"), orders.select(*_CASE))
         .groupBy(*_CASE)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import day_start, utc_day
-from tilltrace.functions.text import clean_phone, clean_site, has_digit
+from tilltrace.functions.text import clean_phone, clean_site, has_digit, never_null
 from tilltrace.rules import DEFAULT_RULES, Rules
 
 OK = "ok"
@@ -27,16 +27,17 @@ def normalize_sites(rows: DataFrame, column: str = "site") -> DataFrame:
     return rows.withColumn(column, clean_site(column))
 
 
-def normalize_keys(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Clean both halves of the customer key."""
-    return normalize_sites(normalize_phones(rows, keep=rules.phone_digits))
-
-
 def has_key() -> Column:
     """Whether a row has a site and a phone with a digit, before or after cleaning."""
     return F.col("site").isNotNull() & has_digit("phone")
 
 
+def keyed_rows(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The rows that have a key, with both halves of it cleaned."""
+    phone, site = clean_phone("phone", rules.phone_digits), clean_site("site")
+    return rows.where(has_key()).withColumns({"phone": never_null(phone), "site": never_null(site)})
+
+
 def filter_orders_with_phone(orders: DataFrame) -> DataFrame:
     """Keep orders whose phone has at least one digit."""
     return orders.where(has_digit("phone"))
@@ -59,10 +60,8 @@ def eligible_orders(
     orders: DataFrame, sites: DataFrame | Sequence[str] | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Orders with a date, a key and an allowed site: cleaned, and with their `order_day`."""
-    usable = filter_orders_with_phone(orders).where("date IS NOT NULL AND site IS NOT NULL")
-    return filter_sites(normalize_keys(usable, rules), sites).withColumn(
-        "order_day", utc_day("date")
-    )
+    dated = orders.where("date IS NOT NULL").withColumn("order_day", utc_day("date"))
+    return filter_sites(keyed_rows(dated, rules), sites)
 
 
 def _long_enough(min_length: int) -> Column:
@@ -85,7 +84,7 @@ def filter_valid_touches(
 def valid_touches(touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Touches that can name a customer's visitor, with their key cleaned."""
     usable = filter_valid_touches(touches, rules.min_phone_length, rules.placeholder_ids)
-    return normalize_keys(usable.where(has_key()), rules)
+    return keyed_rows(usable, rules)
 
 
 def _first_failure(checks: dict[str, Column]) -> Column:
@@ -107,7 +106,7 @@ def touch_status(rules: Rules = DEFAULT_RULES) -> Column:
 
 def _clean_keeping_raw(rows: DataFrame, rules: Rules) -> DataFrame:
     raw = rows.withColumns({"raw_phone": F.col("phone"), "raw_site": F.col("site")})
-    return normalize_keys(raw, rules)
+    return normalize_sites(normalize_phones(raw, keep=rules.phone_digits))
 
 
 def classify_touches(touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

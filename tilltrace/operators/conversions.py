@@ -9,12 +9,9 @@ from tilltrace.functions.days import utc_day
 from tilltrace.functions.numbers import whole_units
 from tilltrace.operators.attribution import filter_matched
 from tilltrace.operators.skew import lookup, number_rows, repeat_rows
-from tilltrace.rules import HTTP_OK, LIVE_CATEGORY
+from tilltrace.rules import EVENT_KEY, HTTP_OK, LIVE_CATEGORY
 from tilltrace.sources import schemas
 
-# What identifies an event. The visitor id is left out, because a later touch can change it.
-EVENT_KEY = ("run_date", "category", "tracker", "label", "occurrence")
-
 
 def lookup_tracker(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Add the `tracker` of each row's site; null if the site is not registered."""
@@ -49,11 +46,6 @@ def number_occurrences(events: DataFrame) -> DataFrame:
     return numbered.withColumn("occurrence", F.col("occurrence").cast("int"))
 
 
-def event_id(*extra: str) -> Column:
-    """A stable text id of an event, by which a receiver can drop repeats."""
-    return F.md5(F.to_json(F.struct(*EVENT_KEY, *extra)))
-
-
 def is_accepted() -> Column:
     """Whether an attempt delivered its event. No answer counts as a failure."""
     return F.col("status_code").eqNullSafe(HTTP_OK)

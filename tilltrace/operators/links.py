@@ -27,8 +27,8 @@ MAX_LINKS_PER_TASK = 50_000
 
 
 def phone_id_pairs(touches: DataFrame, length: int = DEFAULT_RULES.phone_digits) -> DataFrame:
-    """The distinct (`phone`, `cid`) pairs of full-length phones, on any sites."""
-    return touches.where(F.length("phone") == length).select("phone", "cid").distinct()
+    """The distinct (`phone`, `cid`) pairs of full-length phones, computed once for reuse."""
+    return materialize(touches.select("phone", "cid").distinct()).where(F.length("phone") == length)
 
 
 def phone_links(pairs: DataFrame, max_phones: int = MAX_PHONES_PER_ID) -> DataFrame:
@@ -78,7 +78,7 @@ def identity_clusters(
     length: int = DEFAULT_RULES.phone_digits,
 ) -> DataFrame:
     """Each phone with the least phone (`cluster_id`) and the size of its cluster."""
-    pairs = materialize(phone_id_pairs(touches, length))
+    pairs = phone_id_pairs(touches, length)
     members = _phone_components(materialize(phone_links(pairs, max_phones)))
     clusters = members.groupBy("component").agg(
         F.min("phone").alias("cluster_id"), F.count("*").alias("cluster_size")
@@ -109,7 +109,7 @@ def attribute_through_links(
     site; all are null if none can be reached. Distance has no limit. Small clusters are searched
     inside tasks, so a long chain costs no extra passes; larger ones by joins, a hop at a time.
     """
-    keys = materialize(full_length_keys(orders, touches, length).drop("orders"))
+    keys = full_length_keys(orders, touches, length).drop("orders")
     links = materialize(phone_links(phone_id_pairs(touches, length), max_phones))
     members = _phone_components(links)
 

@@ -59,22 +59,19 @@ def join_near_phones(
 def full_length_keys(
     orders: DataFrame, touches: DataFrame, length: int = DEFAULT_RULES.phone_digits
 ) -> DataFrame:
-    """Each key with a full-length phone: its number of `orders` and its best id, if it has one."""
+    """Each key with a full-length phone, its `orders` and any best id, computed once for reuse."""
     rows = stack(orders.select(*KEY), touches.select(*KEY, touch_rank().alias("touch")))
-    return (
-        rows.where(F.length("phone") == length)
-        .groupBy(*KEY)
-        .agg(
-            F.count_if(F.col("touch").isNull()).alias("orders"), F.max("touch")["cid"].alias("cid")
-        )
+    keys = rows.groupBy(*KEY).agg(
+        F.count_if(F.isnull("touch")).alias("orders"), F.max("touch")["cid"].alias("cid")
     )
+    return materialize(keys).where(F.length("phone") == length)
 
 
 def near_phone_matches(
     orders: DataFrame, touches: DataFrame, length: int = DEFAULT_RULES.phone_digits
 ) -> DataFrame:
     """For each key that ordered but has no touch, all known phones one slip away on its site."""
-    keys = materialize(full_length_keys(orders, touches, length))
+    keys = full_length_keys(orders, touches, length)
     unknown = keys.where("cid IS NULL").drop("cid")
     known = keys.where("cid IS NOT NULL").select("site", F.col("phone").alias("near_phone"), "cid")
     # A phone has fewer than ten neighbours per digit, which bounds this window.

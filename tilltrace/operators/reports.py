@@ -70,14 +70,17 @@ def served_responses(
 
 
 def unserved_requests(
-    responses: DataFrame, max_attempts: int = DEFAULT_RULES.max_attempts
+    responses: DataFrame, scope: Column, max_attempts: int = DEFAULT_RULES.max_attempts
 ) -> DataFrame:
-    """The requests that never succeeded, each with its last `attempt` and `http_status`."""
-    last = F.struct("attempt", "http_status", "view_id", "as_of", "ago_start", "ago_end")
+    """The requests within `scope` that never succeeded, with their last attempt and its status."""
+    answer = F.struct("attempt", "http_status", "view_id", "as_of", "ago_start", "ago_end")
     return (
         responses.groupBy("request_id")
-        .agg(F.bool_or(is_served(max_attempts)).alias("served"), F.max(last).alias("last"))
-        .where("NOT served")
+        .agg(
+            F.bool_or(is_served(max_attempts)).alias("served"),
+            F.max(F.when(scope, answer)).alias("last"),
+        )
+        .where("NOT served AND last IS NOT NULL")
         .select("request_id", "last.*")
     )
 
@@ -87,38 +90,37 @@ def _or_empty(items: Column | str) -> Column:
 
 
 def _split_reports(payloads: DataFrame, kept: list[str]) -> DataFrame:
-    """One row per report, or a single row with `bad_body` set for a body that cannot be read."""
+    """One row per report, or a single row with a `reason` for a body that cannot be read."""
     # The parser stops at the end of the first value. Inside an envelope, text that trails the
     # body is an error too.
     envelope = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"complete":true}'))
     schema = f"bodies ARRAY<{BODY_SCHEMA}>, complete BOOLEAN, corrupt STRING"
-    parsed = payloads.withColumn("json", F.from_json(envelope, schema, _STRICT_JSON))
-    body = F.get("json.bodies", 0)
-    readable = (
-        F.col("json.corrupt").isNull()
-        & F.col("json.complete")
-        & (F.size("json.bodies") == 1)
-        & body.isNotNull()
-    ).eqNullSafe(True)
-    return parsed.select(
-        *kept,
-        F.when(~readable, F.struct("body")).alias("bad_body"),
-        F.when(readable, body["reports"]).alias("reports"),
-    ).select(*kept, "bad_body", F.posexplode_outer("reports").alias("report_no", "report"))
+    readable = F.expr(
+        "json.corrupt IS NULL AND json.complete"
+        " AND size(json.bodies) = 1 AND get(json.bodies, 0) IS NOT NULL"
+    )
+    return (
+        payloads.withColumn("json", F.from_json(envelope, schema, _STRICT_JSON))
+        .withColumn("reason", F.when(readable, None).otherwise("bad_body"))
+        .selectExpr(
+            *kept,
+            "reason",
+            "if(reason IS NULL, NULL, body) AS text",
+            "posexplode_outer(if(reason IS NULL, get(json.bodies, 0).reports, NULL))"
+            " AS (report_no, report)",
+        )
+    )
 
 
 def _read_headers(reports: DataFrame, kept: list[str], prefix: str) -> DataFrame:
     """Resolve each header once: its `width`, its distinct `names` and the last place of each."""
-    header = F.col("report.columnHeader")
-    metric_names = header["metricHeader"]["metricHeaderEntries"]["name"]
+    dimensions = F.col("report.columnHeader.dimensions")
+    metrics = _or_empty("report.columnHeader.metricHeader.metricHeaderEntries.name")
     listed = F.transform(
-        F.concat(header["dimensions"], _or_empty(metric_names)),
+        F.concat(dimensions, metrics),
         lambda name: without_prefix(F.coalesce(name, F.lit("")), prefix),
     )
-    headless = F.col("report_no").isNotNull() & header["dimensions"].isNull()
-    fault = F.when(
-        F.col("bad_body").isNotNull(), _fault("bad_body", F.col("bad_body.body"))
-    ).when(headless, _fault("bad_header", F.to_json("report")))
+    headless = F.col("report_no").isNotNull() & dimensions.isNull()
     names = F.array_distinct("listed")
     places = F.transform(
         names, lambda name: F.size("listed") - F.array_position(F.reverse("listed"), name)
@@ -126,7 +128,8 @@ def _read_headers(reports: DataFrame, kept: list[str], prefix: str) -> DataFrame
     return reports.withColumn("listed", listed).select(
         *kept,
         "report_no",
-        fault.alias("fault"),
+        F.when(headless, "bad_header").otherwise(F.col("reason")).alias("reason"),
+        F.when(headless, F.to_json("report")).otherwise(F.col("text")).alias("text"),
         F.size("listed").alias("width"),
         names.alias("names"),
         places.cast("array<int>").alias("places"),
@@ -134,10 +137,6 @@ def _read_headers(reports: DataFrame, kept: list[str], prefix: str) -> DataFrame
     )
 
 
-def _fault(reason: str, text: Column) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), text.alias("text"))
-
-
 def parse_reports(payloads: DataFrame, prefix: str = NAME_PREFIX) -> DataFrame:
     """Parse the `body` column once into report rows and faults; other columns are carried along.
 
@@ -151,28 +150,28 @@ def parse_reports(payloads: DataFrame, prefix: str = NAME_PREFIX) -> DataFrame:
     - 'short_row': a row has fewer cells than its header has names.
     """
     kept = [column for column in payloads.columns if column != "body"]
-    values = F.col("row.metrics.values")
-    rows = (
-        _read_headers(_split_reports(payloads, kept), kept, prefix)
-        .select("*", F.posexplode_outer("rows").alias("row_no", "row"))
-        .withColumn("texts", F.concat(_or_empty("row.dimensions"), _or_empty(F.flatten(values))))
-    )
-    fault = (
-        F.when(F.col("row_no").isNull(), F.col("fault"))
-        .when(F.exists(values, lambda v: v.isNull()), _fault("no_values", F.to_json("row")))
-        .when(F.size("texts") < F.col("width"), _fault("short_row", F.to_json("row")))
+    # Flattening gives null if any metric lacks its values.
+    values = F.flatten(_or_empty("row.metrics.values"))
+    reason = (
+        F.when(F.col("row_no").isNull(), F.col("reason"))
+        .when(F.col("texts").isNull(), "no_values")
+        .when(F.size("texts") < F.col("width"), "short_row")
     )
     cells = F.map_from_arrays("names", F.transform("places", lambda at: F.get("texts", at)))
+    is_good = F.col("reason").isNull()
     return (
-        rows.where("row_no IS NOT NULL OR fault IS NOT NULL")
-        .withColumn("fault", fault)
+        _read_headers(_split_reports(payloads, kept), kept, prefix)
+        .select("*", F.posexplode_outer("rows").alias("row_no", "row"))
+        .where("row_no IS NOT NULL OR reason IS NOT NULL")
+        .withColumn("texts", F.concat(_or_empty("row.dimensions"), values))
+        .withColumn("reason", reason)
         .select(
             *kept,
             "report_no",
             "row_no",
-            F.when(F.col("fault").isNull(), cells).alias("cells"),
-            "fault.reason",
-            "fault.text",
+            F.when(is_good, cells).alias("cells"),
+            "reason",
+            F.when(~is_good, F.coalesce("text", F.to_json("row"))).alias("text"),
         )
     )
 

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 from tilltrace.sinks.folders import materialize
 
+# The session setting for the number of rows from which a group is hot, and its default.
+HOT_GROUP_SETTING = "spark.tilltrace.hotGroupRows"
+HOT_GROUP_ROWS = 20_000
+
 SLICE = "slice"
-COPIES_PER_CHUNK = 10_000
 
+_SAMPLES_PER_HOT_GROUP = 50
 _ROUTE = "_route"
 _GROUP = "_group"
 
@@ -73,6 +77,38 @@ class Fold:
         return cls(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def split_hot_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and the rows of hot groups if there are any.
+
+    Sizes are judged from a sample, which decides only the route that a group takes and never a
+    result. No more groups are picked than there are shuffle partitions: any further one is
+    smaller than an average partition.
+    """
+    rows, threshold = materialize(rows), _hot_rows(rows)
+    fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / threshold)
+    group_hash = F.xxhash64(*group)
+    largest = (
+        rows.sample(fraction, seed=0)
+        .groupBy(group_hash.alias("hash"))
+        .count()
+        .where(F.col("count") >= fraction * threshold)
+        .orderBy(F.desc("count"))
+        .take(_shuffle_tasks(rows))
+    )
+    if not largest:
+        return rows, None
+    is_hot = group_hash.isin([row["hash"] for row in largest])
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
 def running(
     rows: DataFrame,
     group: Sequence[str],
@@ -82,13 +118,12 @@ def running(
 ) -> DataFrame:
     """Add aggregates over the rows strictly `before` and strictly `after` each row of a group.
 
-    `group` and `order` together must identify a row. A plain window would give a whole group to
-    one task. Here the rows are cut into even, consecutive slices by range partitioning, so a hot
-    group spans as many slices as it needs. The window runs within a slice, and what the other
-    slices contribute is added from a table of at most two rows per slice, which is why that
-    table can be broadcast. Slices are written out once, since their bounds come from a sample.
+    `group` and `order` together must identify a row. Ordinary groups get a plain window. Hot ones
+    are cut into even, consecutive slices by range partitioning. Their window runs within a slice,
+    and what the other slices contribute is added from a table of slice totals. That table has at
+    most two rows per shuffle partition, so it can be broadcast.
 
-    The result keeps the `SLICE` column, which never decreases along a group's order.
+    The result has a `SLICE` column, which never decreases along a group's order.
     """
     before, after = before or {}, after or {}
     folds = {**before, **after}
@@ -98,26 +133,30 @@ def running(
         window = Window.partitionBy(*parts).orderBy(*map(direction, sort))
         return folds[name].aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
+    def in_slice(name: str, carried: Column) -> Column:
+        fold = folds[name]
+        return fold.merge(over(name, fold.value, [*group, SLICE], order), carried).alias(name)
+
+    ordinary, hot = split_hot_groups(rows, group)
+    ordinary = ordinary.withColumn(SLICE, F.lit(0))
+    result = ordinary.select("*", *(in_slice(name, F.lit(None)) for name in folds))
+    if hot is None:
+        return result
+
+    # Range bounds come from a sample, so the slices are written out to keep them fixed.
     sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumn(SLICE, F.spark_partition_id())
-    )
-    group_key = F.struct(*group)
-    # A group that goes on into another slice is the last group of the slice it starts in.
-    unfinished = sliced.groupBy(SLICE).agg(F.max(group_key).alias(_GROUP)).select(_GROUP)
-    carried = (
-        sliced.withColumn(_GROUP, group_key)
-        .join(F.broadcast(unfinished), _GROUP, "left_semi")
-        .groupBy(_GROUP, SLICE)
+        hot.repartitionByRange(_shuffle_tasks(rows), *group, *order).withColumn(
+            SLICE, F.spark_partition_id()
+        )
+    ).withColumn(_GROUP, F.struct(*group))
+    other_slices = (
+        sliced.groupBy(_GROUP, SLICE)
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
         .select(_GROUP, SLICE, *(over(n, n, [_GROUP], [SLICE]).alias(f"_{n}") for n in folds))
     )
-    return (
-        sliced.withColumns({n: over(n, f.value, [*group, SLICE], order) for n, f in folds.items()})
-        .withColumn(_GROUP, group_key)
-        .join(F.broadcast(carried), [_GROUP, SLICE], "left")
-        .select(
-            *sliced.columns,
-            *(fold.merge(F.col(n), F.col(f"_{n}")).alias(n) for n, fold in folds.items()),
+    return result.union(
+        sliced.join(F.broadcast(other_slices), [_GROUP, SLICE]).select(
+            *ordinary.columns, *(in_slice(name, F.col(f"_{name}")) for name in folds)
         )
     )
 
@@ -125,18 +164,18 @@ def running(
 def repeat_rows(rows: DataFrame, copies: str, index: str) -> DataFrame:
     """Repeat each row as often as its `copies` column says, numbered from 1 in `index`.
 
-    Copies are made in chunks that are dealt out to all tasks, so that no task has to expand a
-    large count alone.
+    A hot count is cut into chunks that are dealt out to all tasks, so that none expands it alone.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    starts = F.sequence(F.lit(1).cast("long"), F.col(copies), F.lit(COPIES_PER_CHUNK))
-    chunk = F.sequence("_start", F.least(F.col("_start") + (COPIES_PER_CHUNK - 1), F.col(copies)))
-    return (
-        rows.withColumn("_start", F.explode(starts))
-        .repartition(tasks, *rows.columns, "_start")
-        .withColumn(index, F.explode(chunk))
-        .drop("_start", copies)
+    chunk, first = _hot_rows(rows), F.lit(1).cast("long")
+    is_hot = F.col(copies) > chunk
+    dealt = (
+        rows.where(is_hot)
+        .withColumn("_start", F.explode(F.sequence(first, copies, F.lit(chunk))))
+        .repartition(_shuffle_tasks(rows), *rows.columns, "_start")
     )
+    numbers = F.sequence("_start", F.least(F.col("_start") + (chunk - 1), F.col(copies)))
+    chunks = rows.where(~is_hot).withColumn("_start", first).union(dealt)
+    return chunks.withColumn(index, F.explode(numbers)).drop("_start", copies)
 
 
 def number_rows(
@@ -144,11 +183,15 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group from 1, like `row_number`, for groups of any size.
 
-    Rows that agree in `group` and `order` must be exact copies. They are counted before the first
-    shuffle and repeated at the end, so they need no random tie-breaker that a retry could change.
+    Rows that agree in `group` and `order` must be exact copies. In a hot group they are counted
+    first and repeated at the end, so they need no random tie-breaker that a retry could change.
     """
-    tallied = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    ordinary, hot = split_hot_groups(rows, group)
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    result = ordinary.withColumn(number, F.row_number().over(in_order).cast("long"))
+    if hot is None:
+        return result
+    tallied = hot.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     placed = running(tallied, group, order, before={"_earlier": Fold.sum("_copies")})
-    return repeat_rows(placed.drop(SLICE), "_copies", "_copy").select(
-        *rows.columns, (F.col("_earlier") + F.col("_copy")).alias(number)
-    )
+    repeated = repeat_rows(placed, "_copies", "_copy")
+    return result.union(repeated.select(*rows.columns, F.col("_earlier") + F.col("_copy")))

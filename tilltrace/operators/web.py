@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.functions.text import clean_phone, has_digit
+from tilltrace.functions.text import clean_phone, has_digit, never_null
 from tilltrace.rules import DEFAULT_RULES, KEY, Rules
 
 
@@ -79,7 +79,8 @@ def order_forms(web_events: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_
     Matching does not need the session counts of a report, and starts here to save their shuffles.
     """
     forms = filter_event_category(web_events, rules.form_category).where(has_digit("label"))
-    return _as_touches(forms, sites, rules, "session_id", "loaded_at")
+    touches = _as_touches(forms, sites, rules, "session_id", "loaded_at")
+    return touches.withColumn("phone", never_null("phone"))
 
 
 def web_rank() -> Column:

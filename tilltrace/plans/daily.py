@@ -17,6 +17,7 @@ from tilltrace.plans.reports import WebSource, touches_from_events
 from tilltrace.rules import HTTP_OK, LIVE_CATEGORY, TEST_CATEGORY
 from tilltrace.sinks.delivery import Sender
 from tilltrace.sinks.store import Store
+from tilltrace.sinks.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +51,7 @@ def run_daily(
     *,
     as_of: date | None = None,
     web_source: WebSource = touches_from_events,
-    identity: DataFrame | None = None,
+    identity: KeyedTable | None = None,
 ) -> DailyRun:
     """Attribute the orders of `run_date`, store the match rates and, given a sender, send events.
 
@@ -70,7 +71,8 @@ def run_daily(
         return table.read_last_write().drop("run_date")
 
     orders = inputs.orders_of(run_date)
-    touches = inputs.touches if identity is None else identity
+    # Attribution ranks the touches anyway, so the identity table's writes need no merging first.
+    touches = identity.table.read() if identity else inputs.touches
     web_touches = web_source(inputs, store, as_of or run_date)
     attributed = keep("attributed_orders", attribute_orders(orders, touches, web_touches))
     stats = keep("match_stats", match_stats(attributed))

@@ -90,4 +90,4 @@ def resume_delivery(
         owed = conversions.undelivered_events(events, attempts)
     else:
         owed = events.withColumn("earlier_attempts", F.lit(0).cast("long"))
-    return deliver_conversions(owed.withColumn("event_id", conversions.event_id()), sender, receipts)
+    return deliver_conversions(owed, sender, receipts)

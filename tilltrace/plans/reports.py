@@ -69,9 +69,10 @@ def touches_from_logged_reports(inputs: Inputs, store: Store, as_of: date) -> Da
     """
     rules, responses = inputs.rules, inputs.raw.report_responses
     in_pull = reports.in_pull(as_of, rules.lookback_days)
-    unserved = reports.unserved_requests(responses.where(in_pull), rules.max_attempts)
-    table = store.table("unserved_requests", "as_of")
-    table.replace_days(web.filter_views(unserved, inputs.sites), as_of)
+    viewed = responses.join(inputs.sites.select("view_id", "site"), "view_id", "left")
+    wanted = in_pull & F.col("site").isNotNull()
+    unserved = reports.unserved_requests(viewed, wanted, rules.max_attempts)
+    store.table("unserved_requests", "as_of").replace_days(unserved, as_of)
     served = reports.served_responses(responses, in_pull, rules.max_attempts)
     return _read_pull(served, inputs, store, as_of)
 

@@ -8,6 +8,9 @@ from dataclasses import dataclass
 # a prefix of the first column, and phones differ far more often than sites do.
 KEY = ("phone", "site")
 
+# What identifies a conversion event. The visitor id is left out: a later touch can change it.
+EVENT_KEY = ("run_date", "category", "tracker", "label", "occurrence")
+
 # Event categories under which conversions are sent, for real and for rehearsal.
 LIVE_CATEGORY = "Verified Order"
 TEST_CATEGORY = "Verified Order Testing"

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType, TimestampType
 
+from tilltrace.rules import EVENT_KEY
 from tilltrace.sinks.tables import VersionedTable
 
 
@@ -32,7 +34,11 @@ class Sender:
 
 
 def deliver_conversions(
-    events: DataFrame, sender: Sender, receipts: VersionedTable, batch_id: int | None = None
+    events: DataFrame,
+    sender: Sender,
+    receipts: VersionedTable,
+    key: Sequence[str] = EVENT_KEY,
+    batch_id: int | None = None,
 ) -> DataFrame:
     """Send each event, append the receipts to a table, and return them as stored.
 
@@ -41,16 +47,18 @@ def deliver_conversions(
 
     Delivery is at least once: a task that is lost sends its share again. No shuffle lies between
     sending and writing, so finished tasks are never repeated. A receiver that wants exactly once
-    can drop repeats of `event_id`.
+    can drop repeats of `event_id`, a digest of the event's `key`.
     """
     spark = events.sparkSession
     if spark.conf.get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("turn spark.speculation off: a speculative task would send twice")
     tasks = sender.tasks or spark.sparkContext.defaultParallelism
     # Ranges of the event hash are even however large a day is, and keep each day in few files.
-    shares = events.repartitionByRange(tasks, "run_date", "event_id")
+    shares = events.repartitionByRange(tasks, "run_date", F.xxhash64(*key)).withColumn(
+        "event_id", F.md5(F.to_json(F.struct(*key)))
+    )
     schema = (
-        StructType(list(events.schema.fields))
+        StructType(list(shares.schema.fields))
         .add("sent_at", TimestampType())
         .add("status_code", IntegerType())
         .add("error", StringType())

@@ -91,7 +91,7 @@ class VersionedTable:
     def replace_days(self, rows: DataFrame, first: date, last: date | None = None) -> None:
         """Replace the day partitions from `first` to `last`; days without rows end up empty."""
         span = [first.isoformat(), (last or first).isoformat()]
-        folders = self._write_partitions(rows)
+        folders = self._write_partitions(rows, rebalance=span[0] != span[1])
         if stray := [f for f in folders if not span[0] <= _partition_value(f) <= span[1]]:
             raise ValueError(f"rows lie outside the replaced days {span}: {stray[0]}")
         self._publish(rows, folders, spans=[span])
@@ -130,10 +130,10 @@ class VersionedTable:
         writer.partitionBy(*self._partition_by, _REVISION).parquet(self.path)
         return self._folder.find("*=*/" * len(self._partition_by) + f"{_REVISION}={revision}")
 
-    def _write_partitions(self, rows: DataFrame) -> list[str]:
+    def _write_partitions(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         if not self._partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
-        return self._write(rows)
+        return self._write(rows, rebalance)
 
     def _publish(
         self,

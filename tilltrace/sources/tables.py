@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import cached_property, reduce
+from itertools import count
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +62,9 @@ class Tables:
         def open_table(name: str, schema: Schema) -> DataFrame:
             if name == "sites":
                 return static.read(name, schema)
+            # A stream fills a missing column with nulls, so check the files that are there so far.
+            with suppress(AnalysisException):
+                static.read(name, schema)
             reader = spark.readStream.format(file_format).schema(schemas.ddl(schema))
             reader = reader.options(**{**_TEXT_FORMATS.get(file_format, {}), **options})
             # The file source refuses the path of a single file, but accepts a glob for it.
@@ -109,8 +116,9 @@ class Tables:
 
         Priorities count from 1 in the order of `sources`.
         """
-        shaped = (
-            self.read(source.table, schemas.touches(source.id_column)).select(
+
+        def shaped(priority: int, source: TouchSource) -> DataFrame:
+            return self.read(source.table, schemas.touches(source.id_column)).select(
                 F.lit(source.name).alias("source"),
                 F.lit(priority).alias("priority"),
                 "date",
@@ -119,6 +127,7 @@ class Tables:
                 F.col(source.id_column).alias("cid"),
                 "loaded_at",
             )
-            for priority, source in enumerate(sources, start=1)
-        )
-        return reduce(lambda left, right: left.union(right), shaped)
+
+        # Opening a table lists its files and reads a footer, which is mostly waiting.
+        with ThreadPoolExecutor() as pool:
+            return reduce(lambda a, b: a.union(b), pool.map(shaped, count(1), sources))

@@ -16,7 +16,7 @@ from tilltrace.operators.skew import lookup, number_rows
 from tilltrace.operators.web import daily_web_ids
 from tilltrace.plans.identity import identity_table
 from tilltrace.plans.inputs import Inputs
-from tilltrace.rules import KEY, LIVE_CATEGORY
+from tilltrace.rules import EVENT_KEY, KEY, LIVE_CATEGORY
 from tilltrace.sinks.delivery import Sender, deliver_conversions
 from tilltrace.sinks.folders import materialize
 from tilltrace.sinks.store import Store
@@ -64,7 +64,7 @@ class LiveAttributionStream(StreamJob):
         self._identity = identity_table(self.store)
         self._web_ids = KeyedTable(self.store.table("web_ids"), daily_web_ids)
         self.decisions = KeyedTable(self.store.table("decisions", "order_day"), _latest_decisions)
-        self.receipts = self.store.receipts(category)
+        self.receipts = self.store.table("receipts")
 
     def rows(self) -> DataFrame:
         streams = self.streams
@@ -84,7 +84,8 @@ class LiveAttributionStream(StreamJob):
             orders = materialize(self._orders_to_decide(arrivals))
             self.decisions.upsert(self._decide(orders, batch_id), batch_id)
         if not self.receipts.has_batch(batch_id):
-            deliver_conversions(self._events(batch_id), self._sender, self.receipts, batch_id)
+            key = [*EVENT_KEY, "correction"]
+            deliver_conversions(self._events(batch_id), self._sender, self.receipts, key, batch_id)
 
     def result(self) -> DataFrame:
         """The receipt of every conversion and correction sent so far."""
@@ -141,7 +142,6 @@ class LiveAttributionStream(StreamJob):
     def _events(self, batch_id: int) -> DataFrame:
         decided = self.decisions.table.read_last_write().where(F.col("batch") == batch_id)
         kept = ("occurrence", "correction", "previous_cid", "source")
-        events = conversions.conversion_events(
+        return conversions.conversion_events(
             decided.drop("tracker"), self.streams.sites, self._category, *kept
         )
-        return events.withColumn("event_id", conversions.event_id("correction"))

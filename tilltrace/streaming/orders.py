@@ -108,14 +108,15 @@ class MatchStatsStream(UpsertJob):
     @cached_property
     def _known_keys(self) -> DataFrame:
         keys = self._history.touches.select(*KEY).distinct()
-        return materialize(keys.withColumn("matched", F.lit(1)))
+        return materialize(keys.withColumn("known", F.lit(True)))
 
     def rows(self) -> DataFrame:
         return self.streams.orders.select(*KEY, utc_hour("date").alias("hour_start"))
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        orders = lookup(batch, prefilter_by_keys(self._known_keys, batch), KEY)
-        return self.reduce(orders.withColumn("orders", F.lit(1)).fillna(0, ["matched"]))
+        customers = batch.groupBy(*KEY, "hour_start").agg(F.count("*").alias("orders"))
+        flagged = lookup(customers, prefilter_by_keys(self._known_keys, batch), KEY)
+        return self.reduce(flagged.withColumn("matched", F.expr("if(known, orders, 0)")))
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         return with_matched_pct(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.operators.conversions import EVENT_KEY, is_accepted
+from tilltrace.operators.conversions import is_accepted
+from tilltrace.rules import EVENT_KEY
 from tilltrace.streaming.job import UpsertJob, sightings
 
 
