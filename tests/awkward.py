@@ -72,7 +72,8 @@ class _Maker(random.Random):
         if self.random() < 0.2:
             category, label = self.choice(_CONVERSIONS), self.choice(_DOCS)
         view, session = self.choice(["1", "1", "2", "3", "9", None]), self.maybe(self.randrange(6))
-        return view, self.maybe(self.day()), session, self.visitor(), category, label, self.instant()
+        day = self.maybe(self.day())
+        return view, day, session, self.visitor(), category, label, self.instant()
 
     def attempt(self) -> tuple:
         sent_at = at("2024-01-31") + timedelta(seconds=150 * self.randrange(-40, 40))

@@ -66,9 +66,7 @@ def test_without_web_touches_the_warehouse_ids_remain(spark, example):
     ],
 )
 def test_the_site_list_is_optional(spark, example, allowed, kept):
-    inputs = Inputs.from_folder(spark, example)
-    orders = cleaning.eligible_orders(cleaning.filter_order_day(inputs.raw.orders, RUN_DATE), allowed)
-    sites = rows_of(attribution.orders_with_cid(orders, inputs.touches), "site")
+    sites = rows_of(Inputs.from_folder(spark, example).orders_with_cid(RUN_DATE, allowed), "site")
     assert {site for (site,) in sites} == kept
 
 
@@ -100,8 +98,8 @@ def test_the_audit_sample_draws_real_orders_from_every_stratum(spark, cluster_li
     columns = ["site", "source", "date", "doc", "phone", "cid"]
     drawn = as_pandas(spark.createDataFrame(sample))
     orders = truth(awkward, f"SELECT {', '.join(columns)} FROM full_attribution")
-    available = orders.astype(str).value_counts()
-    assert all(n <= available[order] for order, n in drawn[columns].astype(str).value_counts().items())
+    available, taken = (rows[columns].astype(str).value_counts() for rows in (orders, drawn))
+    assert all(copies <= available[order] for order, copies in taken.items())
     sizes = orders.value_counts(["site", "source"])
     assert sizes.min() < 20 < sizes.max()
     for stratum, size in sizes.items():

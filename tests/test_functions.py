@@ -71,11 +71,11 @@ def test_percentages_break_exact_ties_to_even(spark):
 
 def test_only_real_compact_dates_are_read(spark):
     cells = ["20240229", "20240230", "2024-01-15", "2024011", "20240115\n", "00000101", "", None]
-    assert evaluate(spark, "string", cells, compact_date(F.col("x"))) == [date(2024, 2, 29)] + [
-        None
-    ] * 7
+    days = evaluate(spark, "string", cells, compact_date(F.col("x")))
+    assert days == [date(2024, 2, 29)] + [None] * 7
 
 
 def test_canonical_hosts_fold_ascii_only_and_lose_one_www(spark):
-    hosts = evaluate(spark, "string", ["WWW.A.example", "www.www.a", "İK", None], canonical_host("x"))
+    sites = ["WWW.A.example", "www.www.a", "İK", None]
+    hosts = evaluate(spark, "string", sites, canonical_host("x"))
     assert hosts == ["a.example", "www.a", "İk", None]

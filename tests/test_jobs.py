@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import worked_example
-from tests.building import SITES, rows_of, write_tables
+from tests.building import SITES, executed_plan, rows_of, write_tables
 from tests.comparing import assert_same_rows
 from tilltrace import Inputs, Sender, cli, rehearse_yesterday, run_daily
 from tilltrace.analysis.deliveries import failed_statuses
@@ -79,6 +80,25 @@ def test_the_outbox_is_safe_before_anything_is_sent(spark, store, example):
     assert rows_of(outbox.resume_delivery(store, ACCEPT_ALL), "label") == [(d,) for d in MATCHED]
 
 
+def test_a_stop_between_waves_keeps_the_receipts_of_earlier_waves(
+    spark, store, example, tmp_path, monkeypatch
+):
+    outbox.backfill_conversions(Inputs.from_folder(spark, example), store)
+    mailbox, deliver = Mailbox(tmp_path), outbox.deliver_conversions
+
+    def deliver_one_wave(events, sender, receipts):
+        if receipts.version:
+            raise InterruptedError
+        return deliver(events, sender, receipts)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(outbox, "deliver_conversions", deliver_one_wave)
+        outbox.resume_delivery(store, replace(mailbox.sender, waves=2))
+    assert 0 < len(mailbox.events()) < len(MATCHED)
+    outbox.resume_delivery(store, replace(mailbox.sender, waves=3))
+    assert sorted(event["label"] for event in mailbox.events()) == sorted([*MATCHED, "o13"])
+
+
 def test_a_dry_run_and_a_rehearsal_leave_the_real_outbox_and_receipts_alone(spark, store, example):
     inputs = Inputs.from_folder(spark, example)
     dry = run_daily(inputs, store, RUN_DATE)
@@ -133,6 +153,10 @@ def test_loading_twice_doubles_nothing_and_keeps_raw_values_in_quarantine(spark,
     odd_phones = rows_of(touches.quarantined.where("status != 'bad_id'"), "raw_phone", "status")
     assert odd_phones == [("1-2-3", "short_phone"), ("unknown", "no_key")]
 
+    from_loaded = loads.LoadedInputs(inputs, store).attributed_on(RUN_DATE)
+    assert_same_rows(from_loaded, inputs.attributed_on(RUN_DATE))
+    assert "PartitionFilters: [isnotnull(order_day" in executed_plan(from_loaded)
+
 
 def test_the_identity_table_equals_a_rebuild_and_can_replace_history(spark, store, awkward):
     inputs, table = Inputs.from_folder(spark, awkward), identity.identity_table(store)

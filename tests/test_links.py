@@ -33,12 +33,12 @@ def chained(chain: list[str]) -> list[tuple]:
 
 def test_a_long_chain_is_one_cluster_found_in_few_passes(spark, chain, monkeypatch):
     passes, counted = [], links.materialize_counted
-    monkeypatch.setattr(links, "materialize_counted", lambda rows: passes.append(1) or counted(rows))
+    monkeypatch.setattr(links, "materialize_counted", lambda df: passes.append(1) or counted(df))
     terminal = [(f"99999999{n:02d}", "a", "shared by 21") for n in range(21)]
     household = [(f"88888888{n:02d}", "a", "shared by 20") for n in range(20)]
     short = [("123456", "a", "shared by 20")]
-    clusters = links.identity_clusters(touches_of(spark, chained(chain) + terminal + household + short))
-    assert rows_of(clusters) == (
+    touches = touches_of(spark, chained(chain) + terminal + household + short)
+    assert rows_of(links.identity_clusters(touches)) == (
         [(phone, min(chain), 600) for phone in sorted(chain)]
         + [(phone, "8888888800", 20) for phone, _, _ in household]
         + [(phone, phone, 1) for phone, _, _ in terminal]

@@ -26,7 +26,8 @@ CASES = """
         USING (site, phone)
     JOIN (SELECT DISTINCT site, phone, client_id, event_date AS order_day FROM form_hits)
         USING (site, phone, order_day)
-    SEMI JOIN (SELECT site, phone, cid AS client_id FROM valid_touches) USING (site, phone, client_id)
+    SEMI JOIN (SELECT site, phone, cid AS client_id FROM valid_touches)
+        USING (site, phone, client_id)
     WHERE candidates > 1 AND order_day >= DATE '2024-01-15'
     GROUP BY ALL HAVING count(*) = 1"""
 
@@ -42,7 +43,8 @@ LEADS = """
 ASKED_AMOUNTS = """
     SELECT date, doc, site, phone, amount,
            CASE WHEN amount IS NULL OR isnan(amount) THEN 'missing'
-                WHEN finite_amount > 0 AND order_day >= DATE '2024-01-15' THEN 'held_out' END AS kind
+                WHEN finite_amount > 0 AND order_day >= DATE '2024-01-15' THEN 'held_out'
+           END AS kind
     FROM eligible_orders WHERE kind IS NOT NULL"""
 
 FORECAST_DAYS = """
@@ -77,7 +79,7 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     ],
     ids=["choice", "propensity", "amount", "forecast", "segments"],
 )
-def test_awkward_rows_each_get_a_usable_answer(cluster_like, awkward, query, rows, learned, condition):
+def test_awkward_rows_get_usable_answers(cluster_like, awkward, query, rows, learned, condition):
     result = query(cluster_like, awkward).withColumn("usable", F.expr(condition)).toArrow()
     assert set(result["usable"].to_pylist()) == {True}
     assert_matches_sql(result.drop_columns([learned, "usable"]), with_terms(rows), awkward)
@@ -93,7 +95,7 @@ def test_learned_choice_beats_the_fixed_ranking(spark, sample):
     )
     cases = as_pandas(result).merge(ids)
     assert all(case.chosen_cid in case.ids for case in cases.itertuples())
-    learned, fixed = ((cases[pick] == cases["true_cid"]).mean() for pick in ("chosen_cid", "ranked"))
+    learned, fixed = cases[["chosen_cid", "ranked"]].eq(cases["true_cid"], axis=0).mean()
     assert learned > fixed + 0.05
 
 
@@ -111,9 +113,8 @@ def test_amount_estimates_beat_the_median_of_the_site(spark, sample):
     )
     orders = as_pandas(estimates.missing_amount_estimate(spark, sample))
     held_out = orders[orders["kind"] == "held_out"].merge(medians)
-    learned, simple = (
-        np.log(held_out[guess] / held_out["amount"]).abs().mean() for guess in ("estimate", "median")
-    )
+    ratios = held_out[["estimate", "median"]].div(held_out["amount"], axis=0)
+    learned, simple = np.log(ratios).abs().mean()
     assert learned < 0.9 * simple
 
 

@@ -52,10 +52,13 @@ CASES = {
         [(0, 0, {"a": "3", "ga:a": "2"})],
     ),
     "bad rows": (
-        body(report(row([], ["1"]), {"dimensions": ["x", "1"], "metrics": [{}]}, row(["x"], ["1"]))),
+        body(report(row([], ["1"]), {**row(["x", "1"]), "metrics": [{}]}, row(["x"], ["1"]))),
         [(0, 0, "short_row"), (0, 1, "no_values"), (0, 2, CELLS)],
     ),
-    "no dimensions": (body(report(row(["x"]), header={}), GOOD), [(0, None, "bad_header"), (1, 0, CELLS)]),
+    "no dimensions": (
+        body(report(row(["x"]), header={}), GOOD),
+        [(0, None, "bad_header"), (1, 0, CELLS)],
+    ),
     "null": (None, BAD_BODY),
     "cut off": (body(GOOD)[:-1], BAD_BODY),
     "trailing text": (body(GOOD) + "<html>", BAD_BODY),
@@ -68,7 +71,8 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def parsed(spark) -> list:
-    payloads = frame(spark, "name string, body string", [(n, text) for n, (text, _) in CASES.items()])
+    bodies = [(name, text) for name, (text, _) in CASES.items()]
+    payloads = frame(spark, "name string, body string", bodies)
     return reports.parse_reports(payloads).orderBy("report_no", "row_no").collect()
 
 
@@ -166,23 +170,20 @@ def test_a_paged_service_and_raw_hits_give_the_same_web_touches(inputs, store):
 
 def test_a_logged_pull_sets_aside_its_faults_and_unserved_requests(spark, store, awkward):
     jobs.touches_from_logged_reports(Inputs.from_folder(spark, awkward), store, RUN_DATE)
-    in_pull = "as_of = DATE '2024-01-30' AND ago_start < 45 AND view_id IN (FROM sites SELECT view_id)"
-    assert_matches_sql(
-        store.table("unserved_requests", "as_of").read().select("request_id"),
-        f"""SELECT request_id FROM report_responses WHERE {in_pull}
-            EXCEPT SELECT request_id FROM report_responses WHERE http_status = 200 AND attempt <= 10""",
-        awkward,
-    )
-    rejects = store.table("report_rejects", "as_of").read()
-    assert_matches_sql(
-        rejects.where("reason = 'bad_body'").select("request_id"),
-        with_terms(f"SELECT request_id FROM ok_answers WHERE chosen AND body IS NULL AND {in_pull}"),
-        awkward,
-    )
+    in_pull = "as_of = DATE '2024-01-30' AND ago_start < 45 AND view_id IN ('1', '2', '3')"
+    never_served = f"""
+        SELECT request_id FROM report_responses WHERE {in_pull}
+        EXCEPT SELECT request_id FROM report_responses WHERE http_status = 200 AND attempt <= 10"""
+    unserved = store.table("unserved_requests").read()
+    assert_matches_sql(unserved.select("request_id"), never_served, awkward)
+    unreadable = f"SELECT request_id FROM ok_answers WHERE chosen AND body IS NULL AND {in_pull}"
+    bad_bodies = store.table("report_rejects").read().where("reason = 'bad_body'")
+    assert_matches_sql(bad_bodies.select("request_id"), with_terms(unreadable), awkward)
 
 
 def test_pulls_may_be_merged_in_any_order_and_more_than_once(spark, store, awkward):
-    responses, table = Tables.from_folder(spark, awkward).report_responses, jobs.report_row_table(store)
+    responses = Tables.from_folder(spark, awkward).report_responses
+    table = jobs.report_row_table(store)
     for day in (30, 29, 29, 30):
         pull = reports.served_responses(responses, F.col("as_of") == date(2024, 1, day))
         jobs.merge_pulls(pull, table)

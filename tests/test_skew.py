@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,7 +51,7 @@ def lopsided(session) -> DataFrame:
 
 
 def largest_share(rows: DataFrame, part) -> float:
-    counts = [count for _, count in rows_of(rows.select(part.alias("part")).groupBy("part").count())]
+    counts = Counter(rows_of(rows.select(part))).values()
     return max(counts) / sum(counts)
 
 
@@ -87,7 +89,8 @@ def test_running_aggregates_equal_plain_windows(lopsided):
         "after": by_key.rowsBetween(1, Window.unboundedFollowing),
     }.items():
         for name, fold in folds.items():
-            expected = expected.withColumn(f"{name}_{side}", fold.aggregate(fold.value).over(window))
+            plain = fold.aggregate(fold.value).over(window)
+            expected = expected.withColumn(f"{name}_{side}", plain)
     assert_same_rows(result.drop(SLICE), expected.fillna(0, ["sum_before", "sum_after"]))
     assert largest_share(result.where("key = 'hot'"), F.col(SLICE)) < 0.3
 
@@ -99,7 +102,7 @@ def test_row_numbers_equal_a_plain_window_even_for_a_flood_of_copies(lopsided):
 
 
 def test_a_large_count_is_expanded_by_many_tasks(session):
-    counts = frame(session, "name string, copies bigint", [("one", 1), ("edge", 300), ("many", ROWS)])
+    counts = frame(session, "name string, copies bigint", [("a", 1), ("b", 300), ("c", ROWS)])
     repeated = repeat_rows(counts, "copies", "copy")
     expected = [(name, n + 1) for name, copies in rows_of(counts) for n in range(copies)]
     assert rows_of(repeated) == expected

@@ -43,7 +43,7 @@ def test_tables_can_come_from_a_catalog(spark, awkward):
 
 
 @pytest.mark.parametrize("open_folder", [Tables.from_folder, Tables.streamed_from_folder])
-def test_a_missing_column_is_an_error_and_not_a_column_of_nulls(spark, awkward, tmp_path, open_folder):
+def test_a_missing_column_is_an_error_and_not_read_as_nulls(spark, awkward, tmp_path, open_folder):
     orders = Tables.from_folder(spark, awkward).orders
     orders.drop("phone").write.parquet(f"{tmp_path}/offline_orders.parquet")
     with pytest.raises(SchemaError, match="offline_orders lacks .*phone"):

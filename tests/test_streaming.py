@@ -177,7 +177,7 @@ def test_the_last_live_event_of_each_order_is_that_of_the_batch_job(spark, tmp_p
     assert_matches_sql(final, sql_definitions()["stream_order_conversions"], awkward)
 
 
-def test_an_order_is_corrected_only_by_a_better_id_and_only_while_it_is_open(spark, store, tmp_path):
+def test_only_a_better_id_corrects_an_order_and_only_while_it_is_open(spark, store, tmp_path):
     def sent_after(**delivery) -> list[tuple]:
         streams = Inputs.streamed_from_folder(spark, write_tables(tmp_path / "landing", **delivery))
         job = LiveAttributionStream(streams, store, reliable_receiver(), open_for=timedelta(days=3))

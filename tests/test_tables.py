@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of
-from tilltrace.sinks.folders import Folder, materialize_counted, shared_folder
+from tilltrace.sinks.folders import (
+    Folder,
+    materialize,
+    materialize_counted,
+    shared_folder,
+    short_lived_scratch,
+)
 from tilltrace.sinks.tables import KeyedTable
 
 MON, TUE, WED = date(2024, 1, 29), date(2024, 1, 30), date(2024, 1, 31)
@@ -84,7 +91,7 @@ def test_a_keyed_table_is_right_before_and_after_it_is_folded(store, days):
     for batch_id in (0, 1, 1, 2, 2, 3):
         table.upsert(days((MON, 1), (TUE, 10)), batch_id)
         assert rows_of(table.read()) == [(MON, batch_id + 1), (TUE, 10 * (batch_id + 1))]
-        assert table.table.live_writes() <= 2
+        assert table.writes.depth() <= 2
     assert rows_of(table.read(narrow=lambda rows: rows.where(F.col("day") == MON))) == [(MON, 4)]
 
 
@@ -117,3 +124,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert count == 5
     shared = Folder(spark, shared_folder(spark)).path.removeprefix("file:")
     assert all(shared in file for file in stored.inputFiles())
+
+
+def test_short_lived_scratch_takes_only_its_own_folders_with_it(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        (file, *_) = materialize(spark.range(3)).inputFiles()
+        written = Path(urlparse(file).path)
+        assert written.exists()
+    assert not written.exists()
+    assert lasting.count() == 3
+
+
+def test_the_version_is_found_for_any_number_of_commits(spark, store):
+    table = store.table("t")
+    for version in range(1, 35):
+        Folder(spark, table.path).publish_text(f"_commits/{version:010d}.json", "{}")
+        assert table.version == version

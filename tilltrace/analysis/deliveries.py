@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tilltrace.functions.days import MICROS_PER_MINUTE, period_number
 from tilltrace.functions.numbers import total
 from tilltrace.operators import web
-from tilltrace.operators.attribution import stack
 from tilltrace.operators.conversions import distinct_attempts, is_accepted
+from tilltrace.operators.frames import stack
 from tilltrace.rules import DEFAULT_RULES, EVENT_KEY, LIVE_CATEGORY, TEST_CATEGORY, Rules
 
 
@@ -50,9 +50,7 @@ def run_counts(
 
 def failed_statuses(log: DataFrame) -> DataFrame:
     """Per run and status other than 200: attempts, their events, and those never delivered."""
-    answers = (
-        distinct_attempts(log).groupBy(*EVENT_KEY, "status_code").agg(F.count("*").alias("attempts"))
-    )
+    answers = distinct_attempts(log).groupBy(*EVENT_KEY, "status_code").count()
     # One row per event and status code, so the number of HTTP statuses bounds this window.
     delivered = F.bool_or(is_accepted()).over(Window.partitionBy(*EVENT_KEY))
     return (
@@ -60,13 +58,39 @@ def failed_statuses(log: DataFrame) -> DataFrame:
         .where(~is_accepted())
         .groupBy("run_date", "category", "status_code")
         .agg(
-            F.sum("attempts").alias("attempts"),
+            F.sum("count").alias("attempts"),
             F.count("*").alias("events"),
             F.count_if(~F.col("delivered")).alias("undelivered"),
         )
     )
 
 
+def delivery_coverage(outbox: DataFrame, log: DataFrame) -> DataFrame:
+    """Per run and tracker, what became of the events that are `due` by today's attribution.
+
+    They were `delivered`, `failed` at every attempt or are `unsent`. `owed_value` is the value of
+    the last two. `strays` were delivered although no order now stands behind them.
+    """
+    events = (
+        stack(
+            outbox.select(*EVENT_KEY, "value"),
+            log.select(*EVENT_KEY, is_accepted().alias("accepted")),
+        )
+        .groupBy(*EVENT_KEY)
+        .agg(F.max("value").alias("value"), F.bool_or("accepted").alias("accepted"))
+    )
+    due, accepted = F.col("value").isNotNull(), F.col("accepted")
+    owed = F.when(~accepted.eqNullSafe(True), F.col("value").cast("double"))
+    return events.groupBy("run_date", "category", "tracker").agg(
+        F.count_if(due).alias("due"),
+        F.count_if(due & accepted).alias("delivered"),
+        F.count_if(due & ~accepted).alias("failed"),
+        F.count_if(due & accepted.isNull()).alias("unsent"),
+        total(owed).alias("owed_value"),
+        F.count_if(~due & accepted).alias("strays"),
+    )
+
+
 def delivery_reconciliation(
     log: DataFrame,
     web_events: DataFrame,
@@ -133,7 +157,6 @@ def delivery_outages(log: DataFrame, slot_minutes: int = 5, min_failures: int =
             F.count_distinct(F.when(F.col("failures") > 0, F.col("tracker"))).alias("trackers"),
         )
         .where(F.col("failures") >= min_failures)
-        .selectExpr(
-            "outage.start AS started_at", "outage.end AS ended_at", "attempts", "failures", "trackers"
-        )
+        .withColumns({"started_at": F.col("outage.start"), "ended_at": F.col("outage.end")})
+        .select("started_at", "ended_at", "attempts", "failures", "trackers")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.days import MICROS_PER_DAY
 from tilltrace.functions.numbers import finite, total
-from tilltrace.operators.attribution import stack
+from tilltrace.operators.frames import stack
 from tilltrace.operators.skew import SLICE, Fold, running
 from tilltrace.rules import DEFAULT_RULES, KEY, NO_SOURCE, Rules
 
@@ -176,7 +176,8 @@ def _chain_solver(sources: Sequence[str]) -> Callable[[pd.DataFrame], pd.DataFra
 
     def solve(transitions: pd.DataFrame) -> pd.DataFrame:
         steps = np.zeros((order, order + 1))
-        steps[transitions["previous"], transitions["stage"].clip(upper=order)] = transitions["count"]
+        targets = transitions["stage"].clip(upper=order)
+        steps[transitions["previous"], targets] = transitions["count"]
         # Journeys that enter a stage and do not leave it are the lost ones.
         visits = steps.sum(axis=0)
         visits[_START] = steps[_START].sum()

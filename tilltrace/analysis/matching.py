@@ -12,9 +12,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilltrace.functions.numbers import or_total, total
+from tilltrace.functions.numbers import total
 from tilltrace.operators import cleaning
-from tilltrace.operators.attribution import stack
+from tilltrace.operators.frames import stack, with_totals
 from tilltrace.operators.identity import source_ids
 from tilltrace.operators.skew import lookup, repeat_rows
 from tilltrace.rules import DEFAULT_RULES, KEY, NO_SOURCE, WEB_SOURCE, Rules
@@ -59,14 +59,12 @@ def source_contribution(days: DataFrame) -> DataFrame:
 
     `sole_orders` are those that no other source could have matched.
     """
-    return days.cube("site", "source").agg(
-        or_total("site").alias("site_or_total"),
-        or_total("source").alias("source_or_total"),
-        F.sum("orders").alias("orders"),
-        F.sum("revenue").alias("revenue"),
-        total(F.when(F.col("sole"), F.col("orders"))).alias("sole_orders"),
-    ).selectExpr(
-        "site_or_total AS site", "source_or_total AS source", "orders", "revenue", "sole_orders"
+    return with_totals(
+        days,
+        ["site", "source"],
+        orders=F.sum("orders"),
+        revenue=F.sum("revenue"),
+        sole_orders=total(F.when(F.col("sole"), F.col("orders"))),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.operators.attribution import stack
+from tilltrace.operators.frames import stack
 from tilltrace.operators.reports import is_served
 from tilltrace.rules import DEFAULT_RULES, KEY
 from tilltrace.sources.report_service import WINDOW_COLUMNS
@@ -34,6 +34,29 @@ def window_coverage(
     )
 
 
+def retry_yield(responses: DataFrame, max_attempts: int = DEFAULT_RULES.max_attempts) -> DataFrame:
+    """Per pull and limit on attempts: the requests `served`, and the `calls` that this takes.
+
+    It shows where further retries only use up the service's quota.
+    """
+    allowed = F.col("allowed_attempts")
+    return (
+        responses.where(F.col("attempt").between(1, max_attempts))
+        .groupBy("request_id", "as_of")
+        .agg(
+            F.min(F.when(is_served(max_attempts), F.col("attempt"))).alias("served_at"),
+            F.max("attempt").alias("last_attempt"),
+        )
+        .withColumn("allowed_attempts", F.explode(F.sequence(F.lit(1), F.lit(max_attempts))))
+        .groupBy("as_of", "allowed_attempts")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("served_at") <= allowed).alias("served"),
+            F.sum(F.least("served_at", "last_attempt", allowed)).alias("calls"),
+        )
+    )
+
+
 def report_reconciliation(from_reports: DataFrame, from_events: DataFrame) -> DataFrame:
     """Per site and day, how many web touches both routes have, or only one of them.
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.functions.days import MICROS_PER_HOUR, micros_between, utc_day
+from tilltrace.functions.days import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between, utc_day
 from tilltrace.functions.numbers import finite, total
 from tilltrace.functions.text import canonical_host, clean_site, digits
 from tilltrace.operators import cleaning
-from tilltrace.operators.attribution import stack
 from tilltrace.operators.conversions import round_amounts
+from tilltrace.operators.frames import stack
 from tilltrace.operators.identity import touch_rank
-from tilltrace.rules import DEFAULT_RULES, KEY, Rules
+from tilltrace.rules import DEFAULT_RULES, KEY, WEB_SOURCE, Rules
 
 
 def touch_quality(
@@ -51,6 +53,39 @@ def touch_quality(
     )
 
 
+def load_completeness(
+    orders: DataFrame,
+    touches: DataFrame,
+    forms: DataFrame,
+    waits: Sequence[int] = (0, 1, 3, 6, 12, 24, 72, 168),
+) -> DataFrame:
+    """Per feed, the `share` of dated rows loaded less than `wait_hours` after their day ended.
+
+    It shows what starting the daily job later would gain, and how far a catch-up must look back.
+    """
+    feeds = stack(
+        orders.select(F.lit("orders").alias("feed"), F.col("order_day").alias("day"), "loaded_at"),
+        touches.select(F.col("source").alias("feed"), utc_day("date").alias("day"), "loaded_at"),
+        forms.select(F.lit(WEB_SOURCE).alias("feed"), F.col("date").alias("day"), "loaded_at"),
+    )
+    delay = F.unix_micros("loaded_at") - (F.unix_date("day") + 1) * MICROS_PER_DAY
+    in_time = [
+        F.struct(
+            F.lit(hours).alias("wait_hours"),
+            F.count("*").alias("dated"),
+            F.count_if(delay < hours * MICROS_PER_HOUR).alias("loaded"),
+        )
+        for hours in waits
+    ]
+    return (
+        feeds.where("day IS NOT NULL")
+        .groupBy("feed")
+        .agg(F.array(*in_time).alias("waits"))
+        .select("feed", F.inline("waits"))
+        .withColumn("share", F.col("loaded") / F.col("dated"))
+    )
+
+
 def _orders_and_touches(raw_orders: DataFrame, raw_touches: DataFrame) -> DataFrame:
     return stack(
         raw_orders.select("site", "phone", "amount", F.lit(True).alias("is_order")),

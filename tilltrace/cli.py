@@ -59,7 +59,9 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Store]
         tables = Tables.from_catalog(spark, args.tables)
     else:
         tables = Tables.from_folder(spark, args.tables, args.format)
-    return Inputs(tables, Rules(lookback_days=args.lookback_days)), Store(spark, args.store)
+    inputs = Inputs(tables, Rules(lookback_days=args.lookback_days))
+    store = Store(spark, args.store)
+    return loads.LoadedInputs(inputs, store) if args.use_loaded else inputs, store
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,6 +161,7 @@ def _options() -> dict[str, dict]:
             default="events",
             help="events, logged-reports, or the module:name of a ReportService",
         ),
+        "--use-loaded": dict(action="store_true", help="read the tables that `load` has stored"),
         "--use-identity": dict(action="store_true", help="read the identity table, not history"),
         "--use-delivery-log": dict(action="store_true", help="also trust the delivery_log table"),
         "--loaded-since": dict(type=day, help="merge only the touches loaded from this day on"),
@@ -172,20 +175,22 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tilltrace", description="Offline-conversion attribution.")
     commands, options = parser.add_subparsers(required=True, metavar="COMMAND"), _options()
 
-    def command(name: str, run: Callable, *flags: str, required: str = "") -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *flags: str, needs: str = "") -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, use_loaded=False)
         for flag in ("--tables", *flags, "--rows"):
             added.add_argument(flag, **options[flag])
-        if required:
-            added.add_argument(required, required=True, **options[required])
+        if needs:
+            added.add_argument(needs, required=True, **options[needs])
         return added
 
     job = ("--store", "--format", "--lookback-days")
-    command("daily", _daily, *job, "--date", "--category", "--sender", "--web", "--use-identity")
-    command("rehearse", _rehearse, *job, "--date", "--web", required="--sender")
-    command("backfill", _backfill, *job, "--days", "--category")
-    command("resume", _resume, *job, "--days", "--category", "--use-delivery-log", required="--sender")
+    one_day = (*job, "--date", "--web", "--use-loaded")
+    some_days = (*job, "--days", "--category")
+    command("daily", _daily, *one_day, "--category", "--sender", "--use-identity")
+    command("rehearse", _rehearse, *one_day, needs="--sender")
+    command("backfill", _backfill, *some_days, "--use-loaded")
+    command("resume", _resume, *some_days, "--use-delivery-log", needs="--sender")
     command("catch-up", _catch_up, *job, "--category")
     command("load", _load, *job)
     command("identity", _identity, *job, "--loaded-since")

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tilltrace.rules import TOTAL
-
 _BIGINT_BOUND = float(2**63)
 
 
@@ -37,8 +35,3 @@ def percent(part: Column, whole: Column) -> Column:
     hundredths = F.call_function("div", scaled, whole)
     goes_up = 2 * (scaled % whole) + hundredths % 2 > whole
     return (hundredths + goes_up.cast("long")) / 100
-
-
-def or_total(column: str) -> Column:
-    """A grouping column of a cube, with 'ALL' in the rows that total over it."""
-    return F.when(F.grouping(column) == 1, TOTAL).otherwise(F.col(column))

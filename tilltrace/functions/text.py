@@ -28,14 +28,6 @@ def clean_site(site: Column | str) -> Column:
     return F.substring_index(F.substring_index(site, " ", 1), "_", 1)
 
 
-def never_null(value: Column | str, unused: str | int = "") -> Column:
-    """Tell the optimiser that a value known to be there is never null.
-
-    Otherwise a join on the value adds a null test to the scan, which computes it a second time.
-    """
-    return F.coalesce(value, F.lit(unused))
-
-
 def canonical_host(site: Column | str) -> Column:
     """A site name with its ASCII letters in lower case and without one leading 'www.'."""
     lower = F.translate(site, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

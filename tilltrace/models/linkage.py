@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import utc_day
-from tilltrace.functions.text import canonical_host, clean_phone, clean_site
+from tilltrace.functions.text import canonical_host
 from tilltrace.operators import cleaning
-from tilltrace.operators.attribution import stack
+from tilltrace.operators.frames import stack
 from tilltrace.operators.identity import touch_rank
 from tilltrace.operators.near_phones import join_near_phones
 from tilltrace.operators.skew import lookup
@@ -39,9 +39,7 @@ _EXACT, _DECOY = "exact", "decoy"
 def _with_home(rows: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
     """Clean raw rows with a full phone, and add `home`: the registered site they probably mean."""
     host = canonical_host(F.regexp_extract("site", "[A-Za-z0-9.-]+", 0))
-    cleaned = rows.where(cleaning.has_key()).withColumns(
-        {"host": host, "site": clean_site("site"), "phone": clean_phone("phone", rules.phone_digits)}
-    )
+    cleaned = cleaning.keyed_rows(rows.withColumn("host", host), rules)
     homes = sites.select(F.col("site").alias("home"))
     return cleaned.where(F.length("phone") == rules.phone_digits).join(
         homes, F.col("host") == F.col("home"), "left"
@@ -50,7 +48,7 @@ def _with_home(rows: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
 
 def _touch_records(raw_touches: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
     """Per registered site and phone: its best id and its days, which the calendar bounds."""
-    valid = cleaning.filter_valid_touches(raw_touches, rules.min_phone_length, rules.placeholder_ids)
+    valid = raw_touches.where(cleaning.touch_status(rules) == cleaning.OK)
     return (
         _with_home(valid, sites, rules)
         .where("home IS NOT NULL")
@@ -89,7 +87,8 @@ def _pairs(orders: DataFrame, touches: DataFrame, rules: Rules) -> DataFrame:
     An order record meets the same phone on every registered site, and the phones one slip away
     on its own site, so the registry and the length of a phone bound its partners.
     """
-    same_phone = lookup(orders, touches.withColumn("phone", F.col("near_phone")), ["phone"], "inner")
+    by_phone = touches.withColumn("phone", F.col("near_phone"))
+    same_phone = lookup(orders, by_phone, ["phone"], "inner")
     at_home = touches.withColumn("home", F.col("touch_site"))
     slipped = join_near_phones(orders, at_home, ["home"], rules.phone_digits)
     site_match = (
@@ -143,7 +142,7 @@ def learned_phone_linkage(
     touches to the key's first order, and `cid` the id that the link would give it.
     """
     touches = materialize(_touch_records(raw_touches, sites, rules))
-    own = touches.select(F.col("near_phone").alias("phone"), F.col("touch_site").alias("home"), "cid")
+    own = touches.selectExpr("near_phone AS phone", "touch_site AS home", "cid")
     orders = materialize(
         lookup(_order_records(raw_orders, sites, rules), own, ["phone", "home"])
         .withColumn("known", F.col("cid").isNotNull())

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import MICROS_PER_DAY, day_start, micros_between
 from tilltrace.models.logistic import fit_logistic
-from tilltrace.operators.attribution import stack
+from tilltrace.operators.frames import stack
 from tilltrace.rules import DEFAULT_RULES, KEY
 from tilltrace.sinks.folders import materialize
 

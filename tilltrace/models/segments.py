@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -50,7 +52,8 @@ def customer_segments(orders: DataFrame, segments: int = 5, seed: int = 0) -> Da
     if last_day is None:
         return customers.withColumn("segment", F.lit(0))
 
-    measures = [F.log1p(name) for name in ("recency_days", "orders", "revenue")]
+    revenue = F.least("revenue", F.lit(sys.float_info.max))
+    measures = [F.log1p(measure) for measure in ("recency_days", "orders", revenue)]
     moments = customers.agg(*(F.array(F.avg(m), F.stddev_pop(m)) for m in measures)).first()
     point = [
         (measure - mean) * (1 / deviation if deviation > 1e-9 else 0.0)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.days import utc_day
 from tilltrace.models.logistic import fit_logistic
-from tilltrace.operators.attribution import stack
+from tilltrace.operators.frames import stack
 from tilltrace.operators.skew import lookup
 from tilltrace.rules import DEFAULT_RULES, KEY
 from tilltrace.sinks.folders import materialize

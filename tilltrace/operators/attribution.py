@@ -8,13 +8,13 @@ before they meet the orders, so no order is ever multiplied or dropped.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import utc_day
 from tilltrace.functions.numbers import finite, percent, total
+from tilltrace.operators.frames import stack
 from tilltrace.operators.identity import best_touches, source_ids, touch_rank
 from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.operators.skew import Fold, lookup, running
@@ -22,11 +22,6 @@ from tilltrace.operators.web import web_rank
 from tilltrace.rules import DEFAULT_RULES, KEY, NO_SOURCE, WEB_SOURCE
 
 
-def stack(*tables: DataFrame) -> DataFrame:
-    """Rows of several kinds in one table, so that one aggregate can replace a chain of joins."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
 def orders_with_cid(orders: DataFrame, touches: DataFrame) -> DataFrame:
     """A day's orders with the id of their key's best touch, however that touch is dated."""
     best = best_touches(prefilter_by_keys(touches, orders)).select(*KEY, "cid")

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import day_start, utc_day
-from tilltrace.functions.text import clean_phone, clean_site, has_digit, never_null
+from tilltrace.functions.nulls import never_null
+from tilltrace.functions.text import clean_phone, clean_site, has_digit
 from tilltrace.rules import DEFAULT_RULES, Rules
 
 OK = "ok"

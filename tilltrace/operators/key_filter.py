@@ -7,10 +7,12 @@ filter never has to fit on one machine.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.functions.text import never_null
+from tilltrace.functions.nulls import never_null
 from tilltrace.operators.skew import lookup
 from tilltrace.rules import KEY
 
@@ -24,37 +26,37 @@ BROADCAST_WORDS = 1 << 21
 _ALL_BITS_SET = "(bits & mask) <=> mask"
 
 
-def _located(rows: DataFrame, words: int) -> DataFrame:
+def _located(rows: DataFrame, words: int, key: Sequence[str]) -> DataFrame:
     """Add the `word` in which each row's key lies, and the `mask` of its bits there."""
     positions = (f"int(shiftright(_mixed, {6 * i}) & 63)" for i in range(_BITS_PER_KEY))
     mask = " | ".join(f"shiftleft(1L, {position})" for position in positions)
     word = never_null(F.pmod("_hash", words), 0)
     return (
-        rows.withColumn("_hash", F.xxhash64(*KEY))
+        rows.withColumn("_hash", F.xxhash64(*key))
         .withColumn("_mixed", F.xxhash64("_hash"))
         .select(*rows.columns, word.alias("word"), F.expr(mask).alias("mask"))
     )
 
 
-def build_key_filter(rows: DataFrame, words: int) -> DataFrame:
+def build_key_filter(rows: DataFrame, words: int, key: Sequence[str] = KEY) -> DataFrame:
     """The filter of the keys in `rows`: at most `words` rows of `word` and `bits`."""
-    return _located(rows.select(*KEY), words).groupBy("word").agg(F.bit_or("mask").alias("bits"))
+    return _located(rows, words, key).groupBy("word").agg(F.bit_or("mask").alias("bits"))
 
 
 def probe_key_filter(rows: DataFrame, key_filter: DataFrame, words: int, flag: str) -> DataFrame:
     """Add `flag`: true for every key that is in the filter and for a few that are not."""
-    probed = lookup(_located(rows, words), key_filter, ["word"])
+    probed = lookup(_located(rows, words, KEY), key_filter, ["word"])
     return probed.select(*rows.columns, F.expr(_ALL_BITS_SET).alias(flag))
 
 
 def prefilter_by_keys(
-    rows: DataFrame, wanted: DataFrame, words: int = BROADCAST_WORDS
+    rows: DataFrame, wanted: DataFrame, words: int = BROADCAST_WORDS, key: Sequence[str] = KEY
 ) -> DataFrame:
     """Drop most rows whose key is not in `wanted`, and none whose key is, without shuffling them.
 
     Use it ahead of an exact join of a long history to a few keys. The broadcast has at most
     `words` rows however many keys are wanted; too many keys only let more rows through.
     """
-    key_filter = F.broadcast(build_key_filter(wanted, words).withColumnRenamed("word", "_word"))
+    key_filter = build_key_filter(wanted, words, key).withColumnRenamed("word", "_word")
     passes = F.expr(f"word = _word AND {_ALL_BITS_SET}")
-    return _located(rows, words).join(key_filter, passes).select(*rows.columns)
+    return _located(rows, words, key).join(F.broadcast(key_filter), passes).select(*rows.columns)

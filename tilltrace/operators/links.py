@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.operators.attribution import stack
+from tilltrace.operators.frames import stack
 from tilltrace.operators.near_phones import full_length_keys
 from tilltrace.operators.skew import lookup
 from tilltrace.rules import DEFAULT_RULES, KEY
@@ -197,14 +197,13 @@ def _search_by_joins(graph: DataFrame) -> list[DataFrame]:
     behind = frontier
     least_via = F.min("via_phone").alias("via_phone")
     found: list[DataFrame] = []
-    missing = wanted.count()
-    while missing:
+    while not wanted.isEmpty():
         ids = lookup(links, frontier, ["phone"], "inner").groupBy("cid", "site").agg(least_via)
         phones = links.join(ids, "cid").groupBy(*KEY).agg(least_via)
         # Links work both ways, so a neighbour is in one of the last two frontiers or it is new.
         fresh = phones.join(frontier.union(behind), list(KEY), "left_anti")
         behind, frontier = frontier, materialize(fresh)
-        reached, count = materialize_counted(frontier.join(wanted, list(KEY), "left_semi"))
+        reached = frontier.join(wanted, list(KEY), "left_semi")
         found.append(reached.withColumn("hops", F.lit(len(found) + 1)))
-        missing -= count
+        wanted = materialize(wanted.join(frontier, list(KEY), "left_anti"))
     return found

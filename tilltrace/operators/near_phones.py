@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilltrace.operators.attribution import stack
+from tilltrace.operators.frames import stack
 from tilltrace.operators.identity import touch_rank
 from tilltrace.rules import DEFAULT_RULES, KEY
 from tilltrace.sinks.folders import materialize

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrace.functions.text import compact_date, without_prefix
+from tilltrace.operators.frames import stack
 from tilltrace.operators.web import report_to_touches
 from tilltrace.rules import DEFAULT_RULES, HTTP_OK, Rules
 
@@ -63,7 +63,7 @@ def served_responses(
     if scope is not None:
         outside = served.where(~scope).drop("body")
         served = served.where(scope).unionByName(outside, allowMissingColumns=True)
-    # Spark applies a filter on a rank before the shuffle too, so copies of an answer do not pile up.
+    # Spark applies a filter on a rank before the shuffle too, so copies never pile up in a task.
     rank = F.row_number().over(Window.partitionBy("request_id").orderBy("attempt"))
     first = served.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
     return first if scope is None else first.where(scope)
@@ -199,7 +199,7 @@ def widen_reports(rows: DataFrame, columns: Mapping[str, str] = REPORT_COLUMNS)
 
 def union_reports(*reports: DataFrame) -> DataFrame:
     """Stack wide reports by column name. Repeats stay, and missing columns are null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
+    return stack(*reports)
 
 
 def strip_column_prefix(report: DataFrame, prefix: str = NAME_PREFIX) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.functions.text import clean_phone, has_digit, never_null
+from tilltrace.functions.nulls import never_null
+from tilltrace.functions.text import clean_phone, has_digit
 from tilltrace.rules import DEFAULT_RULES, KEY, Rules
 
 

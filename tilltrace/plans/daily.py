@@ -9,8 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.operators.attribution import attribute_orders, match_stats, stack
+from tilltrace.operators.attribution import attribute_orders, match_stats
 from tilltrace.operators.conversions import conversion_events
+from tilltrace.operators.frames import stack
 from tilltrace.plans.inputs import Inputs
 from tilltrace.plans.outbox import resume_delivery, write_conversions
 from tilltrace.plans.reports import WebSource, touches_from_events
@@ -72,7 +73,7 @@ def run_daily(
 
     orders = inputs.orders_of(run_date)
     # Attribution ranks the touches anyway, so the identity table's writes need no merging first.
-    touches = identity.table.read() if identity else inputs.touches
+    touches = identity.writes.read() if identity else inputs.touches
     web_touches = web_source(inputs, store, as_of or run_date)
     attributed = keep("attributed_orders", attribute_orders(orders, touches, web_touches))
     stats = keep("match_stats", match_stats(attributed))

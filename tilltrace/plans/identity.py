@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from tilltrace.operators.identity import best_touches
 from tilltrace.sinks.store import Store
-from tilltrace.sinks.tables import KeyedTable
+from tilltrace.sinks.tables import FOLD_EVERY, KeyedTable
 
 
-def identity_table(store: Store) -> KeyedTable:
+def identity_table(store: Store, fold_every: int = FOLD_EVERY) -> KeyedTable:
     """The best touch of every key. It can stand in for the touches in any attribution."""
-    return KeyedTable(store.table("identity"), best_touches)
+    return KeyedTable(store.table("identity"), best_touches, fold_every)
 
 
 def merge_touches(new_touches: DataFrame, table: KeyedTable) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -77,6 +78,14 @@ class Inputs:
         """The eligible orders of one UTC day, or of a range of days."""
         return cleaning.filter_order_day(self.orders, day, last_day)
 
+    def orders_with_cid(
+        self, day: date, sites: DataFrame | Sequence[str] | None = None
+    ) -> DataFrame:
+        """One day's orders with the id of their best touch. No `sites`, or [], means all sites."""
+        of_day = cleaning.filter_order_day(self.raw.orders, day)
+        orders = cleaning.eligible_orders(of_day, sites, self.rules)
+        return attribution.orders_with_cid(orders, self.touches)
+
     def attributed_on(self, day: date, as_of: date | None = None) -> DataFrame:
         """One day's orders with their visitor. The web lookback ends with `as_of`, or that day."""
         recent = web.filter_lookback(self.forms, as_of or day, self.rules.lookback_days, "date")

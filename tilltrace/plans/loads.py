@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,28 @@ def load_touches(inputs: Inputs, store: Store) -> Load:
     return _load(classify_touches(inputs.raw_touches, inputs.rules), store, "touches", None)
 
 
+class LoadedInputs(Inputs):
+    """Inputs whose orders and touches come from the loaded tables.
+
+    Nothing is cleaned again, and a day's orders are read from that day's folder alone.
+    """
+
+    def __init__(self, inputs: Inputs, store: Store) -> None:
+        super().__init__(inputs.raw, inputs.rules)
+        self._store = store
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self._store.table("orders").read()
+
+    @cached_property
+    def touches(self) -> DataFrame:
+        return self._store.table("touches").read()
+
+    def orders_of(self, day: date, last_day: date | None = None) -> DataFrame:
+        return self.orders.where(F.col("order_day").between(day, last_day or day))
+
+
 def _load(rows: DataFrame, store: Store, name: str, partition_by: str | None) -> Load:
     clean, quarantine = store.table(name, partition_by), store.table(f"{name}_quarantine")
     quarantine.replace(rows.where(F.col("status") != OK))

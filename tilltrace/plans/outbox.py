@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.operators import conversions
-from tilltrace.operators.attribution import attribute_each_day, stack
+from tilltrace.operators.attribution import attribute_each_day
 from tilltrace.operators.cleaning import eligible_orders
+from tilltrace.operators.frames import stack
 from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.operators.web import filter_lookback
 from tilltrace.plans.inputs import Inputs
-from tilltrace.rules import LIVE_CATEGORY
+from tilltrace.rules import EVENT_KEY, LIVE_CATEGORY
 from tilltrace.sinks.delivery import Sender, deliver_conversions
 from tilltrace.sinks.folders import materialize
 from tilltrace.sinks.store import Store
@@ -90,4 +91,8 @@ def resume_delivery(
         owed = conversions.undelivered_events(events, attempts)
     else:
         owed = events.withColumn("earlier_attempts", F.lit(0).cast("long"))
-    return deliver_conversions(owed, sender, receipts)
+    if sender.waves == 1:
+        return deliver_conversions(owed, sender, receipts)
+    owed, wave = materialize(owed), F.pmod(F.hash(*EVENT_KEY), sender.waves)
+    waves = (owed.where(wave == number) for number in range(sender.waves))
+    return stack(*(deliver_conversions(events, sender, receipts) for events in waves))

@@ -13,7 +13,7 @@ from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import HTTP_OK
 from tilltrace.sinks.folders import materialize
 from tilltrace.sinks.store import Store
-from tilltrace.sinks.tables import KeyedTable
+from tilltrace.sinks.tables import FOLD_EVERY, KeyedTable
 from tilltrace.sources import report_service
 from tilltrace.sources.report_service import ReportService
 
@@ -87,7 +87,8 @@ def touches_from_service(
         if step < 1 or lookback % step:
             raise ValueError(f"windows of {step} days cannot tile a lookback of {lookback}")
         windows = report_service.report_windows(inputs.sites, as_of, step, lookback // step)
-        return _read_pull(pull_reports(windows, service, store, skip_exhausted), inputs, store, as_of)
+        pages = pull_reports(windows, service, store, skip_exhausted)
+        return _read_pull(pages, inputs, store, as_of)
 
     return source
 
@@ -101,9 +102,9 @@ def _read_pull(pages: DataFrame, inputs: Inputs, store: Store, as_of: date) -> D
     return reports.web_touches_from_reports(reports.good_rows(parsed), inputs.sites, inputs.rules)
 
 
-def report_row_table(store: Store) -> KeyedTable:
+def report_row_table(store: Store, fold_every: int = FOLD_EVERY) -> KeyedTable:
     """The lasting table of report rows, in which a newer pull restates a row's count."""
-    return KeyedTable(store.table("report_rows"), _restate)
+    return KeyedTable(store.table("report_rows"), _restate, fold_every)
 
 
 def _restate(rows: DataFrame) -> DataFrame:

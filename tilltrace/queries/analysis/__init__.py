@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrace.analysis import deliveries, journeys, matching, quality
+from tilltrace.operators.conversions import conversion_events, number_occurrences
 from tilltrace.plans.inputs import Inputs
+from tilltrace.rules import LIVE_CATEGORY
 from tilltrace.sinks.store import Store
 from tilltrace.sources.tables import Tables
 
@@ -79,6 +81,12 @@ def touch_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.touch_quality(Tables.from_folder(spark, folder).touches())
 
 
+def load_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each feed is at the end of a day, and up to a week later."""
+    inputs = Inputs.from_folder(spark, folder)
+    return quality.load_completeness(inputs.orders, inputs.touches, inputs.forms)
+
+
 def unregistered_sites(spark: SparkSession, folder: str) -> DataFrame:
     """Site names that the registry lacks, and the orders and touches lost to them."""
     tables = Tables.from_folder(spark, folder)
@@ -114,6 +122,14 @@ def failed_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.failed_statuses(Tables.from_folder(spark, folder).delivery_log)
 
 
+def delivery_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and tracker, the events that were delivered, failed or were never sent."""
+    inputs = Inputs.from_folder(spark, folder)
+    due = number_occurrences(conversion_events(inputs.attributed, inputs.sites))
+    log = inputs.raw.delivery_log
+    return deliveries.delivery_coverage(due, log.where(log.category == LIVE_CATEGORY))
+
+
 def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Sent conversions against those that the analytics service recorded."""
     tables = Tables.from_folder(spark, folder)

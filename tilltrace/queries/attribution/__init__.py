@@ -9,17 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tilltrace.operators import attribution, web
 from tilltrace.plans.inputs import Inputs
 from tilltrace.queries import RUN_DATE
+from tilltrace.rules import DEFAULT_RULES, Rules
 
 
 def orders_with_cid(spark: SparkSession, folder: str, day: date = RUN_DATE) -> DataFrame:
     """One day's orders with the id of the best touch from the ranked sources."""
     inputs = Inputs.from_folder(spark, folder)
-    return attribution.orders_with_cid(inputs.orders_of(day), inputs.touches)
+    return inputs.orders_with_cid(day, inputs.sites)
 
 
-def attribute_orders(spark: SparkSession, folder: str, day: date = RUN_DATE) -> DataFrame:
+def attribute_orders(
+    spark: SparkSession,
+    folder: str,
+    day: date = RUN_DATE,
+    lookback_days: int = DEFAULT_RULES.lookback_days,
+) -> DataFrame:
     """One day's orders with their visitor, from the ranked sources or else from the web."""
-    return Inputs.from_folder(spark, folder).attributed_on(day)
+    return Inputs.from_folder(spark, folder, Rules(lookback_days=lookback_days)).attributed_on(day)
 
 
 def join_touch_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +44,7 @@ def coalesce_source_ids(spark: SparkSession, folder: str) -> DataFrame:
 def join_web_touches(spark: SparkSession, folder: str, day: date = RUN_DATE) -> DataFrame:
     """One day's orders with their warehouse id and their web id side by side."""
     inputs = Inputs.from_folder(spark, folder)
-    orders = attribution.orders_with_cid(inputs.orders_of(day), inputs.touches)
+    orders = inputs.orders_with_cid(day, inputs.sites)
     web_touches = web.web_touches_from_events(inputs.raw.web_events, inputs.sites, day)
     return attribution.join_web_touches(orders, web.latest_web_touch(web_touches))
 

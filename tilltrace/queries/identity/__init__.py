@@ -23,7 +23,7 @@ def latest_touch(spark: SparkSession, folder: str) -> DataFrame:
 def identity_upsert(spark: SparkSession, folder: str, day: date = RUN_DATE) -> DataFrame:
     """Store the identities loaded before one day, merge in the rest, and show what changed."""
     touches = Inputs.from_folder(spark, folder).touches
-    table = identity_table(Store.scratch(spark))
+    table = identity_table(Store.scratch(spark), fold_every=1)
     loaded_earlier = F.col("loaded_at") < day_start(day)
     merge_touches(touches.where(loaded_earlier), table)
     previous = table.read()

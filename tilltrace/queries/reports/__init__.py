@@ -57,6 +57,11 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.pull_reports(requests, service, Store.scratch(spark), skip_exhausted=True)
 
 
+def retry_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """What each further attempt at a page gained in past pulls, and what it cost in calls."""
+    return pulls.retry_yield(Tables.from_folder(spark, folder).report_responses)
+
+
 def flatten_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of every served report, under the name that its header gives it."""
     parsed = reports.parse_reports(_payloads(spark, folder, "request_id"))
@@ -106,7 +111,7 @@ def report_reconciliation(spark: SparkSession, folder: str, day: date = RUN_DATE
 def web_touch_upsert(spark: SparkSession, folder: str, day: date = RUN_DATE) -> DataFrame:
     """Store the pulls made before one day, merge the later ones into them, and read the table."""
     responses = Tables.from_folder(spark, folder).report_responses
-    table = jobs.report_row_table(Store.scratch(spark))
+    table = jobs.report_row_table(Store.scratch(spark), fold_every=1)
     for pulled in (F.col("as_of") < day, F.col("as_of") >= day):
         jobs.merge_pulls(reports.served_responses(responses, pulled), table)
     return table.read()

@@ -185,7 +185,8 @@ ok_answers AS (
 -- The reports in those answers.
 answer_reports AS (
     SELECT * EXCLUDE (report),
-           json_type(report, '$.columnHeader.dimensions') IS NOT DISTINCT FROM 'ARRAY' AS has_header,
+           json_type(report, '$.columnHeader.dimensions') IS NOT DISTINCT FROM 'ARRAY'
+               AS has_header,
            list_concat(
                json_extract_string(report, '$.columnHeader.dimensions[*]'),
                list_transform(

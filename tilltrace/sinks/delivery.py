@@ -26,11 +26,18 @@ class Sender:
             the executors. An exception is recorded in the receipt.
         tasks: Spark tasks that send at once; by default one per core.
         threads: calls that each task keeps in flight.
+        waves: parts in which an outbox is sent, each with its own commit of receipts. If the
+            whole application is lost, only the wave in progress is sent again.
     """
 
     send: Callable[[dict], int]
     tasks: int | None = None
     threads: int = 1
+    waves: int = 1
+
+    def __post_init__(self) -> None:
+        if min(self.threads, self.waves) < 1:
+            raise ValueError("threads and waves must be at least 1")
 
 
 def deliver_conversions(

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_scratch_parent: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
+
 
 class Folder:
     """Small-file access to a folder through Hadoop, with the session's own credentials."""
@@ -27,6 +32,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def exists(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._fs.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._child(name))
@@ -46,13 +55,23 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"another writer has already published {self.path}/{name}")
 
-    def temporary_child(self, label: str) -> str:
-        """Make a new, uniquely named subfolder that lasts until the application ends."""
-        child = self._child(f"{label}-{uuid.uuid4().hex}")
+    def new_child(self) -> str:
+        """Make a new, uniquely named subfolder that is removed when the application ends."""
+        child = self._child(f"tilltrace-{uuid.uuid4().hex}")
         self._fs.mkdirs(child)
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that is removed when the block ends."""
+        child = self._child(f"tilltrace-{uuid.uuid4().hex}")
+        self._fs.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`."""
@@ -68,7 +87,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A fresh folder in the shared folder, for results that need not outlive the application."""
-    return Folder(spark, shared_folder(spark)).temporary_child("tilltrace")
+    if parent := _scratch_parent.get():
+        return f"{parent}/{uuid.uuid4().hex}"
+    return Folder(spark, shared_folder(spark)).new_child()
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Scratch folders taken within the block go when it ends, so a long job does not hoard them."""
+    with Folder(spark, shared_folder(spark)).temporary_child() as parent:
+        outer = _scratch_parent.set(parent)
+        try:
+            yield
+        finally:
+            _scratch_parent.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

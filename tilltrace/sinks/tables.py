@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -25,6 +26,8 @@ from tilltrace.sinks.folders import Folder
 
 _REVISION = "revision"
 
+FOLD_EVERY = 16
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -69,7 +72,15 @@ class VersionedTable:
     @property
     def version(self) -> int:
         """The number of commits so far; 0 for a table that was never written."""
-        return len(self._folder.find("_commits/*.json"))
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.exists(_commit_name(version))
+
+        # Commits are numbered without gaps, so a search finds the last without listing them all.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a micro-batch has been committed already."""
@@ -117,7 +128,7 @@ class VersionedTable:
         commit = next(self._live_commits(None))
         return self._scan(commit.schema, commit.folders)
 
-    def live_writes(self) -> int:
+    def depth(self) -> int:
         """How many commits a read has to combine."""
         return sum(1 for _ in self._live_commits(None)) if self.version else 0
 
@@ -183,28 +194,28 @@ class KeyedTable:
     """
 
     def __init__(
-        self, table: VersionedTable, reduce: Callable[[DataFrame], DataFrame], fold_every: int = 16
+        self,
+        writes: VersionedTable,
+        reduce: Callable[[DataFrame], DataFrame],
+        fold_every: int = FOLD_EVERY,
     ) -> None:
-        self.table = table
+        self.writes = writes
         self._reduce = reduce
         self._fold_every = fold_every
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a micro-batch has been merged already."""
+        return self.writes.has_batch(batch_id)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update keys. `rows` must hold at most one row per key."""
-        if self.table.live_writes() < self._fold_every:
-            self.table.append(rows, batch_id)
+        if self.writes.depth() < self._fold_every:
+            self.writes.append(rows, batch_id)
         else:
-            merged = self._reduce(self.table.read().unionByName(rows))
-            self.table.replace(merged, batch_id=batch_id)
+            merged = self._reduce(self.writes.read().unionByName(rows))
+            self.writes.replace(merged, batch_id=batch_id)
 
-    def read(
-        self,
-        version: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """One row per key. `narrow` may drop whole keys before the merge, to save its shuffle."""
-        rows = self.table.read(version)
-        if narrow:
-            rows = narrow(rows)
-        merged = self.table.live_writes() == 1 if version is None else version == 1
-        return rows if merged else self._reduce(rows)
+        rows = narrow(self.writes.read()) if narrow else self.writes.read()
+        return rows if self.writes.depth() == 1 else self._reduce(rows)

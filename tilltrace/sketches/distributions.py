@@ -41,7 +41,10 @@ def heavy_items(items: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def heavy_keys(
-    web_events: DataFrame, raw_touches: DataFrame, rules: Rules = DEFAULT_RULES, share: float = 0.002
+    web_events: DataFrame,
+    raw_touches: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    share: float = 0.002,
 ) -> DataFrame:
     """The visitor ids that dominate the hits and the phones that dominate the touches."""
     visitors = web_events.where("client_id IS NOT NULL").select(F.lit("client_id"), "client_id")

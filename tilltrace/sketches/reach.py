@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilltrace.functions.numbers import or_total
+from tilltrace.operators.frames import with_totals
 from tilltrace.operators.web import with_site
 from tilltrace.rules import DEFAULT_RULES
 from tilltrace.sinks.folders import materialize
@@ -24,13 +24,13 @@ def identity_reach(touches: DataFrame) -> DataFrame:
         phones=distinct_sketch("phone"),
         visitors=distinct_sketch("cid"),
     )
-    return sketches.cube("site", "source").agg(
-        or_total("site").alias("site_or_total"),
-        or_total("source").alias("source_or_total"),
-        F.sum("touches").alias("touches"),
-        F.hll_sketch_estimate(F.hll_union_agg("phones")).alias("phones"),
-        F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("visitors"),
-    ).selectExpr("site_or_total AS site", "source_or_total AS source", "touches", "phones", "visitors")
+    return with_totals(
+        sketches,
+        ["site", "source"],
+        touches=F.sum("touches"),
+        phones=F.hll_sketch_estimate(F.hll_union_agg("phones")),
+        visitors=F.hll_sketch_estimate(F.hll_union_agg("visitors")),
+    )
 
 
 def daily_visitor_sketches(web_events: DataFrame, sites: DataFrame) -> DataFrame:

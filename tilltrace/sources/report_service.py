@@ -154,17 +154,13 @@ def replay_responses(
     """The requests in a log of responses, and a service that answers them as the log did.
 
     This reruns a past pull without the network. Each request carries its own recorded answers,
-    at most `max_attempts` of them once copies are gone.
+    at most `max_attempts` of them, since rows that share an attempt are copies.
     """
+    answer = F.struct("attempt", *WINDOW_COLUMNS, "http_status", "body")
     requests = (
         responses.where(F.col("attempt").between(1, max_attempts))
-        .dropDuplicates(["request_id", "attempt"])
         .groupBy("request_id")
-        .agg(
-            F.sort_array(
-                F.collect_list(F.struct("attempt", *WINDOW_COLUMNS, "http_status", "body"))
-            ).alias("answers")
-        )
+        .agg(F.sort_array(F.collect_set(answer)).alias("answers"))
     )
 
     def fetch(request: dict) -> dict:

@@ -24,6 +24,7 @@ _TEXT_FORMATS = {
         "timeZone": "UTC",
         "header": "true",
         "enforceSchema": "false",
+        "multiLine": "true",
     },
     "json": {"mode": "FAILFAST", "timeZone": "UTC"},
 }
@@ -39,7 +40,10 @@ class Tables:
     def from_folder(
         cls, spark: SparkSession, folder: str, file_format: str = "parquet", **options: str
     ) -> Tables:
-        """Tables kept as `<folder>/<table>.<format>`, each a file or a folder of files."""
+        """Tables kept as `<folder>/<table>.<format>`, each a file or a folder of files.
+
+        `options` go to Spark's reader. CSV needs a `nullValue` to tell null from empty text.
+        """
 
         def open_table(name: str, schema: Schema) -> DataFrame:
             reader = spark.read.format(file_format)

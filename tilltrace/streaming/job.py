@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilltrace.plans.inputs import Inputs
 from tilltrace.session import STATE_SETTINGS, defaults
+from tilltrace.sinks.folders import short_lived_scratch
 from tilltrace.sinks.store import Store
 from tilltrace.sinks.tables import KeyedTable
 
@@ -44,11 +45,16 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the job, with a trigger such as `processingTime="5 minutes"` if one is given."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.store.spark):
+                self.write_batch(batch, batch_id)
+
         writer = (
             self.rows()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(write)
         )
         with defaults(self.store.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -75,7 +81,7 @@ class UpsertJob(StreamJob):
         return batch
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.table.has_batch(batch_id):
+        if self.table.has_batch(batch_id):
             # The rows are stored already, but Spark's state advances only if the batch is read.
             batch.write.format("noop").mode("append").save()
         else:

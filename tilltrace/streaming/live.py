@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.days import utc_day
 from tilltrace.operators import conversions
-from tilltrace.operators.attribution import attribute_each_day, stack
+from tilltrace.operators.attribution import attribute_each_day
+from tilltrace.operators.frames import stack
 from tilltrace.operators.identity import best_touches
 from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.operators.skew import lookup, number_rows
@@ -76,7 +77,7 @@ class LiveAttributionStream(StreamJob):
         return stack(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.decisions.table.has_batch(batch_id):
+        if not self.decisions.has_batch(batch_id):
             arrivals = materialize(batch)
             self._identity.upsert(best_touches(arrivals.where("kind = 'touch'")), batch_id)
             forms = arrivals.where("kind = 'form'").withColumn("date", F.col("form_day"))
@@ -92,7 +93,7 @@ class LiveAttributionStream(StreamJob):
         return self.receipts.read()
 
     def _orders_to_decide(self, arrivals: DataFrame) -> DataFrame:
-        """The new orders, and the open ones whose key has news, with the last id they were given."""
+        """The new orders, and the open ones whose key has news, with their last id."""
         new = arrivals.where("kind = 'order'").select(*_DOCUMENT, *_DETAILS)
         new = number_rows(new, _DOCUMENT, _DETAILS, "occurrence").withColumns(
             {
@@ -101,14 +102,14 @@ class LiveAttributionStream(StreamJob):
                 "correction": F.lit(0),
             }
         )
-        if not self.decisions.table.version:
+        if not self.decisions.writes.version:
             return new
 
         first_order_day, first_load_day = arrivals.agg(
             F.min("order_day"), F.min(utc_day("loaded_at"))
         ).first()
         numbers_used = (
-            self.decisions.table.read()
+            self.decisions.writes.read()
             .where(F.col("order_day") >= (first_order_day or date.max))
             .groupBy(*_DOCUMENT)
             .agg(F.max("occurrence").alias("used"))
@@ -121,7 +122,7 @@ class LiveAttributionStream(StreamJob):
         revisited = self.decisions.read(
             narrow=lambda rows: prefilter_by_keys(rows.where(is_open), news)
         )
-        return stack(new, revisited.select(*_ORDER, "correction", F.col("cid").alias("previous_cid")))
+        return stack(new, revisited.selectExpr(*_ORDER, "correction", "cid AS previous_cid"))
 
     def _decide(self, orders: DataFrame, batch_id: int) -> DataFrame:
         """Attribute orders from all that has arrived; keep those that are new or have changed."""
@@ -140,7 +141,7 @@ class LiveAttributionStream(StreamJob):
         )
 
     def _events(self, batch_id: int) -> DataFrame:
-        decided = self.decisions.table.read_last_write().where(F.col("batch") == batch_id)
+        decided = self.decisions.writes.read_last_write().where(F.col("batch") == batch_id)
         kept = ("occurrence", "correction", "previous_cid", "source")
         return conversions.conversion_events(
             decided.drop("tracker"), self.streams.sites, self._category, *kept

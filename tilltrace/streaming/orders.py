@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,17 +53,16 @@ class OrderUpsertStream(UpsertJob):
                 F.max(F.struct("loaded_at", "date", "phone", "amount")).alias("last"),
                 F.sum("postings").alias("postings"),
             )
-            .select(
-                "site", "doc", "last.date", "last.phone", "last.amount", "last.loaded_at", "postings"
-            )
+            .select("*", "last.*")
+            .select("site", "doc", "date", "phone", "amount", "loaded_at", "postings")
         )
 
 
 class OrderConversionStream(StreamJob):
     """Appends a conversion event to an outbox for each arriving order that finds a visitor.
 
-    `history` is reduced once per job object to the few rows that can win. The join runs inside
-    each batch, where adaptive execution can split a hot key.
+    `history` is reduced, when the job is made, to the few rows that can win. The join runs
+    inside each batch, where adaptive execution can split a hot key.
     """
 
     name = "order_conversion_stream"
@@ -75,13 +72,11 @@ class OrderConversionStream(StreamJob):
     ) -> None:
         super().__init__(streams, store)
         self.outbox = self.store.outbox(category)
-        self._history = history
         self._category = category
-
-    @cached_property
-    def _candidates(self) -> tuple[DataFrame, DataFrame]:
-        touches, forms = self._history.touches, self._history.forms
-        return materialize(best_touches(touches)), materialize(daily_web_ids(forms))
+        self._candidates = (
+            materialize(best_touches(history.touches)),
+            materialize(daily_web_ids(history.forms)),
+        )
 
     def rows(self) -> DataFrame:
         return self.streams.orders.drop("loaded_at")
@@ -103,12 +98,8 @@ class MatchStatsStream(UpsertJob):
 
     def __init__(self, streams: Inputs, store: Store, history: Inputs) -> None:
         super().__init__(streams, store)
-        self._history = history
-
-    @cached_property
-    def _known_keys(self) -> DataFrame:
-        keys = self._history.touches.select(*KEY).distinct()
-        return materialize(keys.withColumn("known", F.lit(True)))
+        keys = history.touches.select(*KEY).distinct()
+        self._known_keys = materialize(keys.withColumn("known", F.lit(True)))
 
     def rows(self) -> DataFrame:
         return self.streams.orders.select(*KEY, utc_hour("date").alias("hour_start"))

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.operators.attribution import stack
+from tilltrace.operators.frames import stack
 from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.operators.skew import lookup
 from tilltrace.plans.inputs import Inputs

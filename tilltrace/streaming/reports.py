@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.operators import reports
-from tilltrace.operators.attribution import stack
+from tilltrace.operators.frames import stack
+from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import HTTP_OK
 from tilltrace.sinks.folders import materialize
@@ -40,7 +41,8 @@ class ReportIngestStream(StreamJob):
             return
         fresh = batch.dropDuplicates(_ANSWER)
         if self.answers.version:
-            fresh = fresh.join(self.answers.read(), _ANSWER, "left_anti")
+            seen = prefilter_by_keys(self.answers.read(), batch, key=_ANSWER)
+            fresh = fresh.join(seen, _ANSWER, "left_anti")
         fresh = materialize(fresh)
         served = fresh.where(F.col("http_status") == HTTP_OK).drop("http_status")
         parsed = materialize(reports.parse_reports(served))
