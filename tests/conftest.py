@@ -17,8 +17,9 @@ from tilltrace.operators.skew import HOT_GROUP_SETTING
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    """A local session in which, as on a cluster, a failed task is tried again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import worked_example
@@ -80,6 +82,17 @@ def test_the_outbox_is_safe_before_anything_is_sent(spark, store, example):
     assert rows_of(outbox.resume_delivery(store, ACCEPT_ALL), "label") == [(d,) for d in MATCHED]
 
 
+def test_a_lost_task_leaves_one_receipt_per_event(spark, store, example):
+    def die_at_first(event: dict) -> int:
+        if event["label"] == "o05" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return 200
+
+    outbox.backfill_conversions(Inputs.from_folder(spark, example), store)
+    receipts = outbox.resume_delivery(store, Sender(die_at_first, tasks=2))
+    assert rows_of(receipts, "label", "status_code") == sorted((d, 200) for d in [*MATCHED, "o13"])
+
+
 def test_a_stop_between_waves_keeps_the_receipts_of_earlier_waves(
     spark, store, example, tmp_path, monkeypatch
 ):

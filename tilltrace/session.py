@@ -37,6 +37,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, without a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream. Spark never merges state partitions, so one machine gets few."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return STATE_SETTINGS | ({"spark.sql.shuffle.partitions": cores} if is_local(spark) else {})
+
+
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session leaves unset."""

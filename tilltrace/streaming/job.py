@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilltrace.plans.inputs import Inputs
-from tilltrace.session import STATE_SETTINGS, defaults
+from tilltrace.session import defaults, stream_defaults
 from tilltrace.sinks.folders import short_lived_scratch
 from tilltrace.sinks.store import Store
 from tilltrace.sinks.tables import KeyedTable
@@ -56,7 +56,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.store.root}/checkpoint")
             .foreachBatch(write)
         )
-        with defaults(self.store.spark, STATE_SETTINGS):
+        with defaults(self.store.spark, stream_defaults(self.store.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> Self:
