@@ -32,6 +32,15 @@ def distinct_sketch(column: str) -> Summary:
     return Summary(F.hll_sketch_agg(F.xxhash64(column), _HLL_BITS), F.hll_union_agg)
 
 
+def distinct_count(sketch: Column | str) -> Column:
+    """The estimate of a `distinct_sketch`, which depends only on the set of values.
+
+    A sketch that was never merged estimates from the order in which it saw its values. Merging it
+    with itself leaves the registers as they are and makes it forget that order.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def summarize(rows: DataFrame, groups: Sequence[str], **summaries: Summary) -> DataFrame:
     """One row per group with the named summaries, merged in two levels.
 

@@ -9,7 +9,13 @@ from tilltrace.operators.frames import with_totals
 from tilltrace.operators.web import with_site
 from tilltrace.rules import DEFAULT_RULES
 from tilltrace.sinks.folders import materialize
-from tilltrace.sketches.merging import Summary, distinct_sketch, row_count, summarize
+from tilltrace.sketches.merging import (
+    Summary,
+    distinct_count,
+    distinct_sketch,
+    row_count,
+    summarize,
+)
 
 # 2^18 hashes, 2 MiB per site: an overlap of 0.25% of the union has a standard error of 4%.
 _THETA_BITS = 18
@@ -28,8 +34,8 @@ def identity_reach(touches: DataFrame) -> DataFrame:
         sketches,
         ["site", "source"],
         touches=F.sum("touches"),
-        phones=F.hll_sketch_estimate(F.hll_union_agg("phones")),
-        visitors=F.hll_sketch_estimate(F.hll_union_agg("visitors")),
+        phones=distinct_count(F.hll_union_agg("phones")),
+        visitors=distinct_count(F.hll_union_agg("visitors")),
     )
 
 
@@ -51,8 +57,8 @@ def lookback_visitors(
         "site",
         "event_date",
         "hits",
-        F.hll_sketch_estimate("visitors").alias("day_visitors"),
-        F.hll_sketch_estimate(merged).alias("lookback_visitors"),
+        distinct_count("visitors").alias("day_visitors"),
+        distinct_count(merged).alias("lookback_visitors"),
     )
 
 
