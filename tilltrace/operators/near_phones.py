@@ -22,9 +22,7 @@ def _blanked(phone: str, length: int) -> list[str]:
 
 def _swapped(phone: str, length: int) -> list[str]:
     """SQL for the phone with each pair of adjacent digits in turn exchanged."""
-    return [
-        f"overlay({phone}, reverse(substr({phone}, {at}, 2)), {at})" for at in range(1, length)
-    ]
+    return [f"overlay({phone}, reverse(substr({phone}, {at}, 2)), {at})" for at in range(1, length)]
 
 
 def _each(patterns: list[str]) -> Column:
@@ -47,8 +45,10 @@ def join_near_phones(
     typed_patterns = _each(_blanked("phone", length) + _swapped("phone", length))
     known_patterns = _each([*_blanked("near_phone", length), "near_phone"])
     slip = F.when(F.col("pattern").contains(_WILDCARD), "digit").otherwise("swap")
+    # Spark's size estimates ignore that rows are exploded, so it must not pick a broadcast here.
     return (
         typed.withColumn("pattern", typed_patterns)
+        .hint("merge")
         .join(known.withColumn("pattern", known_patterns), ["pattern", *on])
         .where("phone != near_phone")
         .withColumn("slip", slip)

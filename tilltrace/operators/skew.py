@@ -44,6 +44,7 @@ def lookup(
     fact_types, table_types = dict(facts.dtypes), dict(table.dtypes)
     if unequal := [name for name in on if fact_types[name] != table_types[name]]:
         raise TypeError(f"the keys {unequal} have different types, and so different hashes")
+    # Seeded per table, so that consecutive lookups do not share a partitioning either.
     route = F.xxhash64(F.lit(",".join(table_types)), *on)
     facts, table = facts.withColumn(_ROUTE, route), table.withColumn(_ROUTE, route)
     if nulls_match:
@@ -88,7 +89,7 @@ def _shuffle_tasks(rows: DataFrame) -> int:
 def split_hot_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and the rows of hot groups if there are any.
 
-    Sizes are judged from a sample, which decides only the route that a group takes and never a
+    Sizes come from a sample, which decides only the route that a group takes and never a
     result. No more groups are picked than there are shuffle partitions: any further one is
     smaller than an average partition.
     """

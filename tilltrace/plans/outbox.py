@@ -58,7 +58,11 @@ def _attribute_few(orders: DataFrame, forms: DataFrame, inputs: Inputs) -> DataF
 
 
 def late_order_catch_up(inputs: Inputs, store: Store, category: str = LIVE_CATEGORY) -> DataFrame:
-    """Replace `catch_up_outbox` by the events of orders that were loaded after their day's run."""
+    """Replace `catch_up_outbox` by the events of orders that were loaded after their day's run.
+
+    Its days are the ones to backfill and resume, which numbers the late events among the others
+    of their day and sends only what has no receipt.
+    """
     late = conversions.late_orders(inputs.raw.orders)
     orders = materialize(eligible_orders(late, inputs.sites, inputs.rules))
     attributed = _attribute_few(orders, inputs.forms, inputs)

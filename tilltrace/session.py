@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Report bodies and copies compress so well that a megabyte of shuffle is a lot of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A job or a micro-batch has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Parquet keeps no minimum and maximum for the default INT96 timestamps.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression doubles the time to build a plan.
