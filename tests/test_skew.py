@@ -19,6 +19,7 @@ from tilltrace.operators.skew import (
     number_rows,
     repeat_rows,
     running,
+    salted_lookup,
 )
 
 ROWS = 9000
@@ -63,6 +64,21 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key_where_a_plain_join_does_not
     assert_same_rows(split, plain)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(lopsided, how):
+    totals = lopsided.where("key > '5'").groupBy("key").agg(F.sum("x").alias("total"))
+    salted = salted_lookup(lopsided, totals, ["key"], how)
+    assert_same_rows(salted, lopsided.join(totals, "key", how))
+
+
+def test_a_salted_lookup_spreads_copies_without_adaptive_execution(spark):
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    facts = session_with(spark, plain).range(0, 200_000, 1, 16).selectExpr("id % 2 * id AS key")
+    table, task = facts.groupBy("key").count(), F.spark_partition_id() + 0 * F.col("count")
+    assert largest_share(lookup(facts, table, ["key"]), task) > 0.5
+    assert largest_share(salted_lookup(facts, table, ["key"]), task) < 0.3
+
+
 def test_a_lookup_can_match_null_keys(lopsided):
     sizes = lookup(lopsided, lopsided.groupBy("key").count(), ["key"], nulls_match=True)
     assert set(rows_of(sizes.where("key IS NULL"), "count")) == {(ROWS // 6,)}

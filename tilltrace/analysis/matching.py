@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.numbers import total
 from tilltrace.operators import cleaning
+from tilltrace.operators.attribution import CUSTOMER_DAY
 from tilltrace.operators.frames import stack, with_totals
 from tilltrace.operators.identity import source_ids
-from tilltrace.operators.skew import lookup, repeat_rows
+from tilltrace.operators.skew import lookup, repeat_rows, salted_lookup
 from tilltrace.rules import DEFAULT_RULES, KEY, NO_SOURCE, WEB_SOURCE, Rules
 from tilltrace.sinks.folders import materialize
 
@@ -163,11 +164,11 @@ def unmatched_reasons(
     short = F.when(F.length("phone") < rules.phone_digits, "short_phone")
     reason = F.coalesce("at_key", "at_phone", short, F.lit("never_seen"))
 
-    unmatched = days.where(F.col("cid").isNull()).select(*KEY, "order_day")
+    unmatched = days.where(F.col("cid").isNull()).select(*CUSTOMER_DAY)
     reasons = lookup(lookup(unmatched, at_key, KEY), at_phone, ["phone"]).select(
-        *KEY, "order_day", reason.alias("reason")
+        *CUSTOMER_DAY, reason.alias("reason")
     )
-    explained = lookup(orders, reasons, [*KEY, "order_day"], "inner")
+    explained = salted_lookup(orders, reasons, CUSTOMER_DAY, "inner")
     return explained.select("date", "doc", "site", "phone", "reason")
 
 

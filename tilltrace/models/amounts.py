@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.days import day_start
 from tilltrace.functions.numbers import finite
-from tilltrace.operators.skew import lookup
+from tilltrace.operators.skew import lookup, salted_lookup
 from tilltrace.rules import KEY
 from tilltrace.sinks.folders import materialize
 
@@ -54,7 +54,7 @@ def estimate_amounts(orders: DataFrame, history: DataFrame) -> DataFrame:
     trust = F.try_divide(F.lit(deviation), deviation + noise / F.col("priced"))
     level = base + F.zeroifnull(trust * (F.col("customer_level") - base))
     bounded = F.greatest(F.lit(-_MAX_LOG_AMOUNT), F.least(level, F.lit(_MAX_LOG_AMOUNT)))
-    joined = lookup(lookup(orders, customers.drop("spread"), KEY), sites, ["site"])
+    joined = lookup(salted_lookup(orders, customers.drop("spread"), KEY), sites, ["site"])
     return joined.select(*orders.columns, F.exp(bounded).alias("estimate"))
 
 

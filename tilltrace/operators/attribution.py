@@ -17,22 +17,24 @@ from tilltrace.functions.numbers import finite, percent, total
 from tilltrace.operators.frames import stack
 from tilltrace.operators.identity import best_touches, source_ids, touch_rank
 from tilltrace.operators.key_filter import prefilter_by_keys
-from tilltrace.operators.skew import Fold, lookup, running
+from tilltrace.operators.skew import Fold, lookup, running, salted_lookup
 from tilltrace.operators.web import web_rank
 from tilltrace.rules import DEFAULT_RULES, KEY, NO_SOURCE, WEB_SOURCE
 
+CUSTOMER_DAY = (*KEY, "order_day")
+
 
 def orders_with_cid(orders: DataFrame, touches: DataFrame) -> DataFrame:
     """A day's orders with the id of their key's best touch, however that touch is dated."""
     best = best_touches(prefilter_by_keys(touches, orders)).select(*KEY, "cid")
-    return lookup(orders, best, KEY).select("date", "doc", "site", "phone", "cid", "amount")
+    return salted_lookup(orders, best, KEY).select("date", "doc", "site", "phone", "cid", "amount")
 
 
 def join_touch_sources(
     orders: DataFrame, touches: DataFrame, sources: Sequence[str] = DEFAULT_RULES.source_names
 ) -> DataFrame:
     """Add to each order the id that every source offers, as `cid_<source>`."""
-    return lookup(orders, source_ids(touches, sources), KEY)
+    return salted_lookup(orders, source_ids(touches, sources), KEY)
 
 
 def coalesce_source_ids(
@@ -89,7 +91,7 @@ def attribute_orders(orders: DataFrame, touches: DataFrame, web_touches: DataFra
             F.bool_or(F.col("touch").isNull()).alias("on_web"),
         )
     )
-    joined = lookup(orders, ids, KEY).withColumn("exist", _existence(F.col("on_web")))
+    joined = salted_lookup(orders, ids, KEY).withColumn("exist", _existence(F.col("on_web")))
     return fallback_to_web_id(
         joined.select("site", "doc", "phone", "amount", "cid_warehouse", "cid_web", "exist")
     )
@@ -125,7 +127,7 @@ def customer_days(
             *KEY, F.col("date").alias("order_day"), F.struct("date", "cid").alias("web")
         ),
     )
-    days = timeline.groupBy(*KEY, "order_day").agg(
+    days = timeline.groupBy(*CUSTOMER_DAY).agg(
         F.count("ordered_at").alias("orders"),
         total(finite("amount")).alias("revenue"),
         F.min("ordered_at").alias("first_order"),
@@ -167,7 +169,7 @@ def attribute_each_day(
 ) -> DataFrame:
     """Add `cid` and `source` to orders of any days, each day with its own web lookback."""
     days = customer_days(orders, touches, web_touches, lookback_days)
-    return lookup(orders, days.select(*KEY, "order_day", "cid", "source"), [*KEY, "order_day"])
+    return salted_lookup(orders, days.select(*CUSTOMER_DAY, "cid", "source"), CUSTOMER_DAY)
 
 
 def attribute_at_order_time(orders: DataFrame, touches: DataFrame) -> DataFrame:
@@ -185,7 +187,7 @@ def attribute_at_order_time(orders: DataFrame, touches: DataFrame) -> DataFrame:
         .select(*KEY, "date", F.greatest("touch", "earlier").alias("best"))
     )
     touch_date = F.col("best.date").alias("touch_date")
-    return lookup(orders, winners, [*KEY, "date"]).select(
+    return salted_lookup(orders, winners, [*KEY, "date"]).select(
         "date", "doc", "site", "phone", "best.cid", "best.source", touch_date
     )
 
@@ -196,7 +198,7 @@ def reattribution_changes(orders: DataFrame, touches: DataFrame) -> DataFrame:
         orders.select(*KEY, "order_day"),
         touches.select(*KEY, utc_day("loaded_at").alias("order_day"), touch_rank().alias("touch")),
     )
-    days = timeline.groupBy(*KEY, "order_day").agg(
+    days = timeline.groupBy(*CUSTOMER_DAY).agg(
         F.max("touch").alias("touch"), F.bool_or(F.col("touch").isNull()).alias("ordered")
     )
     so_far = _days_so_far()
@@ -219,7 +221,7 @@ def reattribution_changes(orders: DataFrame, touches: DataFrame) -> DataFrame:
             change.alias("change"),
         )
     )
-    return lookup(orders, changed, [*KEY, "order_day"], "inner").select(
+    return salted_lookup(orders, changed, CUSTOMER_DAY, "inner").select(
         "date", "doc", "site", "phone", "cid_then", "source_then", "cid_now", "source_now", "change"
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tilltrace.functions.days import utc_day
 from tilltrace.functions.numbers import whole_units
 from tilltrace.operators.attribution import filter_matched
-from tilltrace.operators.skew import lookup, number_rows
+from tilltrace.operators.skew import lookup, number_rows, salted_lookup
 from tilltrace.rules import EVENT_KEY, HTTP_OK, LIVE_CATEGORY
 from tilltrace.sources import schemas
 
@@ -78,5 +78,6 @@ def late_orders(raw_orders: DataFrame) -> DataFrame:
     days_late = F.datediff(utc_day("loaded_at"), utc_day("date"))
     first_loads = raw_orders.groupBy(*posting).agg(F.min("loaded_at").alias("loaded_at"))
     late, late_firsts = (rows.where(days_late > 0) for rows in (raw_orders, first_loads))
-    first_time = lookup(late, late_firsts, list(schemas.ORDERS), "left_semi", nulls_match=True)
+    load = [*posting, "loaded_at"]
+    first_time = salted_lookup(late, late_firsts, load, "left_semi", nulls_match=True)
     return first_time.withColumn("days_late", days_late)

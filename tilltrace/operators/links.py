@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tilltrace.operators.frames import stack
 from tilltrace.operators.near_phones import full_length_keys
-from tilltrace.operators.skew import lookup
+from tilltrace.operators.skew import lookup, salted_lookup
 from tilltrace.rules import DEFAULT_RULES, KEY
 from tilltrace.sinks.folders import materialize, materialize_counted
 
@@ -38,7 +38,7 @@ def phone_links(pairs: DataFrame, max_phones: int = MAX_PHONES_PER_ID) -> DataFr
         .agg(F.count("*").alias("phones"), F.min("phone").alias("hub"))
         .where(F.col("phones").between(2, max_phones))
     )
-    return lookup(pairs, linking_ids.select("cid", "hub"), ["cid"], "inner")
+    return salted_lookup(pairs, linking_ids.select("cid", "hub"), ["cid"], "inner")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def identity_clusters(
     clusters = members.groupBy("component").agg(
         F.min("phone").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    linked = lookup(members, clusters, ["component"], "inner")
+    linked = salted_lookup(members, clusters, ["component"], "inner")
     return (
         pairs.select("phone")
         .distinct()

@@ -22,10 +22,40 @@ HOT_GROUP_ROWS = 20_000
 SLICE = "slice"
 
 _SAMPLES_PER_HOT_GROUP = 50
+_SALTED_KEYS = 100
 _ROUTE = "_route"
+_SALT = "_salt"
 _GROUP = "_group"
 
 
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_hot_group(rows: DataFrame, group: Sequence[str], most: int) -> Column | None:
+    """A condition that holds in the `most` largest hot groups; None if no group is hot.
+
+    Sizes come from a sample. That decides only the route that a group takes, never a result.
+    """
+    threshold = _hot_rows(rows)
+    fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / threshold)
+    group_hash = F.xxhash64(*group)
+    largest = (
+        rows.select(*group)
+        .sample(fraction, seed=0)
+        .groupBy(group_hash.alias("hash"))
+        .count()
+        .where(F.col("count") >= fraction * threshold)
+        .orderBy(F.desc("count"))
+        .take(most)
+    )
+    return group_hash.isin([row["hash"] for row in largest]) if largest else None
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -54,6 +84,28 @@ def lookup(
     return facts.join(table, [_ROUTE, *on], how).drop(_ROUTE, _GROUP)
 
 
+def salted_lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A `lookup` that first finds the hottest keys and salts them. It reads the facts twice.
+
+    Adaptive execution measures skew in compressed bytes, and so underrates a flood of copies. Here
+    the facts of a hot key stay as spread out as they were read, and only that key's table rows are
+    repeated. The salt is the number of the input partition, which a retry does not change.
+    """
+    is_hot = in_hot_group(facts, on, most=_SALTED_KEYS)
+    if is_hot is None:
+        return lookup(facts, table, on, how, nulls_match)
+    salts = F.when(is_hot, _shuffle_tasks(facts)).otherwise(1)
+    facts = facts.withColumn(_SALT, F.spark_partition_id() % salts)
+    table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(facts, table, [*on, _SALT], how, nulls_match).drop(_SALT)
+
+
 @dataclass(frozen=True)
 class Fold:
     """An aggregate of `value` whose results over two runs of rows can be merged."""
@@ -78,36 +130,12 @@ class Fold:
         return cls(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
-def _hot_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-
-
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def split_hot_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary groups, and the rows of hot groups if there are any.
-
-    Sizes come from a sample, which decides only the route that a group takes and never a
-    result. No more groups are picked than there are shuffle partitions: any further one is
-    smaller than an average partition.
-    """
-    rows, threshold = materialize(rows), _hot_rows(rows)
-    fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / threshold)
-    group_hash = F.xxhash64(*group)
-    largest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(group_hash.alias("hash"))
-        .count()
-        .where(F.col("count") >= fraction * threshold)
-        .orderBy(F.desc("count"))
-        .take(_shuffle_tasks(rows))
-    )
-    if not largest:
-        return rows, None
-    is_hot = group_hash.isin([row["hash"] for row in largest])
-    return rows.where(~is_hot), rows.where(is_hot)
+    """Compute rows once, and return those of ordinary groups and those of hot groups, if any."""
+    rows = materialize(rows)
+    # Beyond as many groups as there are partitions, each is smaller than an average partition.
+    is_hot = in_hot_group(rows, group, most=_shuffle_tasks(rows))
+    return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
 
 
 def running(

@@ -14,7 +14,7 @@ from tilltrace.sources.tables import Tables
 
 
 class Inputs:
-    """Cleaned views of the raw tables. All are lazy, and are streams if the tables are."""
+    """Cleaned views of the raw tables. Orders, touches and forms are streams if the tables are."""
 
     def __init__(self, raw: Tables, rules: Rules = DEFAULT_RULES) -> None:
         self.raw = raw

@@ -41,12 +41,13 @@ def backfill_conversions(
     inputs: Inputs, store: Store, category: str = LIVE_CATEGORY, days: Days | None = None
 ) -> DataFrame:
     """Rebuild the outbox for a range of days, or for all, each day with its own web lookback."""
-    attributed = inputs.attributed
     if days:
         first, last = days
         span = inputs.rules.lookback_days + (last - first).days
         forms = filter_lookback(inputs.forms, last, span, "date")
         attributed = _attribute_few(inputs.orders_of(first, last), forms, inputs)
+    else:
+        attributed = inputs.attributed
     events = conversions.conversion_events(attributed, inputs.sites, category)
     return write_conversions(events, store, category, days)
 

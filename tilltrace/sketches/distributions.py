@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tilltrace.functions.days import MICROS_PER_HOUR, micros_between
 from tilltrace.functions.text import clean_phone, has_digit
-from tilltrace.operators.skew import lookup
+from tilltrace.operators.skew import salted_lookup
 from tilltrace.rules import DEFAULT_RULES, KEY, Rules
 from tilltrace.sketches.merging import Summary, row_count, summarize
 
@@ -60,7 +60,7 @@ def order_lag_quantiles(
     """Per site, percentiles of the hours from a customer's first touch to each later order."""
     first_touches = touches.groupBy(*KEY).agg(F.min("date").alias("first_touch"))
     lags = (
-        lookup(orders, first_touches, KEY, "inner")
+        salted_lookup(orders, first_touches, KEY, "inner")
         .select("site", (micros_between("first_touch", "date") / MICROS_PER_HOUR).alias("hours"))
         .where("hours >= 0")
     )

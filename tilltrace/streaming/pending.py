@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tilltrace.operators.frames import stack
 from tilltrace.operators.key_filter import prefilter_by_keys
-from tilltrace.operators.skew import lookup
+from tilltrace.operators.skew import salted_lookup
 from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import KEY
 from tilltrace.sinks.folders import materialize
@@ -79,11 +79,12 @@ class PendingOrderStream(StreamJob):
         orders = arrivals.where("source IS NULL").select(*_ORDER_COLUMNS)
         if self._ledger.version:
             orders = orders.unionByName(self.waiting())
-        self._ledger.append(self._settle(orders, self._complete_before()), batch_id)
+        settled = self._settle(orders, self._complete_before())
+        self._ledger.append(settled, batch_id, rebalance=False)
 
     def close(self) -> Self:
         """Declare that the streams have ended, and settle the orders that still wait."""
-        self._ledger.append(self._settle(self.waiting(), F.lit(float("inf"))))
+        self._ledger.append(self._settle(self.waiting(), F.lit(float("inf"))), rebalance=False)
         return self
 
     def waiting(self) -> DataFrame:
@@ -104,7 +105,7 @@ class PendingOrderStream(StreamJob):
 
     def _settle(self, orders: DataFrame, complete_before: Column) -> DataFrame:
         firsts = self._first_touches.read(narrow=lambda rows: prefilter_by_keys(rows, orders))
-        joined = lookup(orders, firsts.withColumnRenamed("loaded_at", "touched_at"), KEY)
+        joined = salted_lookup(orders, firsts.withColumnRenamed("loaded_at", "touched_at"), KEY)
         ordered, touched = F.unix_micros("loaded_at"), F.unix_micros("touched_at")
         deadline = ordered + self._patience
         settled = (F.least(touched, deadline) < complete_before).eqNullSafe(True)
