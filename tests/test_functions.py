@@ -1,4 +1,4 @@
-"""Column expressions agree with plain Python, whatever the input."""
+"""Column expressions agree with plain Python, whatever the input. All phones are made up."""
 
 from __future__ import annotations
 

@@ -149,6 +149,13 @@ def test_segments_are_tight_and_converged(spark, sample):
     assert ((points - means[segment]) ** 2).sum() <= 0.45 * (points**2).sum()
 
 
+def test_customers_who_are_all_alike_share_one_segment(spark, tmp_path):
+    noon = at("2024-01-30 12:00")
+    orders = [(noon, "d", f"900000000{n}", "a.example", 5.0, noon) for n in range(10)]
+    customers = estimates.customer_segments(spark, write_tables(tmp_path, offline_orders=orders))
+    assert as_pandas(customers)["segment"].tolist() == [0] * 10
+
+
 def test_nothing_from_the_cutoff_on_reaches_a_model(spark, data_dir):
     inputs = Inputs.from_folder(spark, str(data_dir / "sf0.01"))
     is_past = F.col("date") < day_start(TRAINING_CUTOFF)

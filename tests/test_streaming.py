@@ -30,7 +30,7 @@ from tilltrace.streaming.visitors import IdentityStream, WebTouchStream
 
 TABLES = awkward_tables()
 REGISTRY = TABLES.pop("sites")
-PHONE = "9000000001"
+PHONE = "9000000001"  # made up
 
 
 def in_any_order() -> list[dict]:

@@ -95,13 +95,15 @@ def test_a_keyed_table_is_right_before_and_after_it_is_folded(store, days):
     assert rows_of(table.read(narrow=lambda rows: rows.where(F.col("day") == MON))) == [(MON, 4)]
 
 
-def test_no_write_removes_a_file(store, days):
+def test_superseded_files_are_listed_but_never_removed(store, days):
     table = store.table("t", "day")
     table.replace(days((MON, 1)))
     before = set(Path(store.root).rglob("*"))
     table.replace_days(days(), MON)
     table.replace(days((TUE, 2)))
     assert before <= set(Path(store.root).rglob("*"))
+    (superseded,) = table.unused_folders()
+    assert superseded.startswith(f"{table.path}/day={MON}/revision=")
 
 
 def test_any_category_gets_a_folder_of_its_own(spark, store):

@@ -23,12 +23,15 @@ def _centres(customers: DataFrame, point: list[Column], segments: int, seed: int
     Customers are first pooled into the cells of a fine grid, each at its members' mean and with
     their number as its weight. Every customer counts, but the iterations run over the cells.
     """
-    cells = (
+    cells = materialize(
         customers.groupBy(*(F.floor(axis / _CELL) for axis in point))
         .agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("weight"))
-        .select(array_to_vector(F.col("mean")).alias("features"), "weight")
+        .select("mean", "weight")
     )
-    model = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=2e-3).fit(cells)
+    if len(few := cells.take(segments + 1)) <= segments:
+        return sorted(cell["mean"] for cell in few)
+    clustering = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=100, tol=2e-3)
+    model = clustering.fit(cells.withColumn("features", array_to_vector(F.col("mean"))))
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

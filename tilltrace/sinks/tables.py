@@ -48,6 +48,17 @@ def _partition_value(folder: str) -> str:
     return folder.partition("/")[0].partition("=")[2]
 
 
+def _live_folders(newest_first: list[_Commit]) -> list[str]:
+    """The folders that no later commit has replaced."""
+    replacing: list[_Commit] = []
+    folders: list[str] = []
+    for commit in newest_first:
+        folders += [f for f in commit.folders if not any(c.replaces(f) for c in replacing)]
+        if commit.replaces_spans:
+            replacing.append(commit)
+    return folders
+
+
 def _commit_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
@@ -115,13 +126,7 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
         commits = list(self._live_commits(version))
-        replacing: list[_Commit] = []
-        folders: list[str] = []
-        for commit in commits:
-            folders += [f for f in commit.folders if not any(c.replaces(f) for c in replacing)]
-            if commit.replaces_spans:
-                replacing.append(commit)
-        return self._scan(commits[0].schema, folders)
+        return self._scan(commits[0].schema, _live_folders(commits))
 
     def read_last_write(self) -> DataFrame:
         """Only the rows of the latest commit."""
@@ -132,6 +137,14 @@ class VersionedTable:
         """How many commits a read has to combine."""
         return sum(1 for _ in self._live_commits(None)) if self.version else 0
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished writes, which may be expired while no job uses the table."""
+        live = set(_live_folders(list(self._live_commits(None)))) if self.version else set()
+        return [f"{self.path}/{folder}" for folder in self._folders("*") if folder not in live]
+
+    def _folders(self, revision: str) -> list[str]:
+        return self._folder.find("*=*/" * len(self._partition_by) + f"{_REVISION}={revision}")
+
     def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         revision = f"r{uuid.uuid4().hex[:16]}"
         if self._partition_by and rebalance:
@@ -139,7 +152,7 @@ class VersionedTable:
             rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.withColumn(_REVISION, F.lit(revision)).write.mode("append")
         writer.partitionBy(*self._partition_by, _REVISION).parquet(self.path)
-        return self._folder.find("*=*/" * len(self._partition_by) + f"{_REVISION}={revision}")
+        return self._folders(revision)
 
     def _write_partitions(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         if not self._partition_by:
