@@ -59,7 +59,9 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
         if name in tables or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
             rows = tables.get(name, SITES if name == "sites" else [])
-            pq.write_table(arrow_table(schema, rows), path / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must not see the file before it is complete.
+            pq.write_table(arrow_table(schema, rows), path / "_incoming")
+            (path / "_incoming").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -33,6 +33,11 @@ REGISTRY = TABLES.pop("sites")
 PHONE = "9000000001"  # made up
 
 
+@pytest.fixture(autouse=True)
+def fold_on_the_third_batch(monkeypatch) -> None:
+    monkeypatch.setattr(StreamJob, "fold_every", 2)
+
+
 def in_any_order() -> list[dict]:
     """Three deliveries of rows, with copies and late rows strewn across them."""
     return [{name: rows[part::3] for name, rows in TABLES.items()} for part in range(3)]
@@ -113,6 +118,22 @@ def test_job_on_orders_and_history(spark, tmp_path, awkward, kind, query):
     assert_matches_sql(job.result(), sql_definitions()[query], awkward)
 
 
+def test_a_running_job_takes_up_files_as_they_land(spark, store, tmp_path, awkward):
+    folder = tmp_path / "landing"
+    write_tables(folder, sites=REGISTRY)
+    streams = Inputs.streamed_from_folder(spark, str(folder), maxFilesPerTrigger="1")
+    job = WebTouchStream(streams, store)
+    query = job.start(processingTime="10 milliseconds")
+    try:
+        for delivery in in_any_order():
+            write_tables(folder, web_events=delivery["web_events"])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert (job.table.writes.version, job.table.writes.depth()) == (4, 2)
+    assert_matches_sql(job.result(), sql_definitions()["stream_web_touches"], awkward)
+
+
 def test_every_posting_is_counted_or_quarantined_once(spark, tmp_path, awkward):
     job = feed(spark, tmp_path, OrderUpsertStream, in_any_order())
     assert_matches_sql(job.result(), sql_definitions()["stream_order_upsert"], awkward)

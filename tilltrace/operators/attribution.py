@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import utc_day
@@ -97,7 +97,7 @@ def attribute_orders(orders: DataFrame, touches: DataFrame, web_touches: DataFra
     )
 
 
-def _days_so_far() -> Window:
+def _days_so_far() -> WindowSpec:
     """A key's rows up to each day. With one row per key and day, the calendar bounds its size."""
     by_day = Window.partitionBy(*KEY).orderBy("order_day")
     return by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)

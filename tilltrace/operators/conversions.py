@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,12 @@ def round_amounts(rows: DataFrame, column: str = "amount") -> DataFrame:
 
 
 def conversion_events(
-    attributed: DataFrame, sites: DataFrame, category: str = LIVE_CATEGORY, *kept: str
+    attributed: DataFrame, sites: DataFrame, category: str = LIVE_CATEGORY, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One event per matched order, filed under its `order_day`. Repeated orders all count."""
+    """One event per matched order, filed under its `order_day`. Repeated orders all count.
+
+    `keep` names further columns to carry along.
+    """
     return round_amounts(lookup_tracker(filter_matched(attributed), sites)).select(
         F.col("order_day").alias("run_date"),
         "tracker",
@@ -35,7 +40,7 @@ def conversion_events(
         F.col("cid").alias("action"),
         F.col("doc").alias("label"),
         "value",
-        *kept,
+        *keep,
     )
 
 

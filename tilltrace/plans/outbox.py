@@ -68,7 +68,7 @@ def late_order_catch_up(inputs: Inputs, store: Store, category: str = LIVE_CATEG
     orders = materialize(eligible_orders(late, inputs.sites, inputs.rules))
     attributed = _attribute_few(orders, inputs.forms, inputs)
     table = store.run_table("catch_up_outbox", category)
-    table.replace(conversions.conversion_events(attributed, inputs.sites, category, "days_late"))
+    table.replace(conversions.conversion_events(attributed, inputs.sites, category, ["days_late"]))
     return table.read()
 
 

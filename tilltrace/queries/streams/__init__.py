@@ -14,9 +14,13 @@ from tilltrace.streaming.receipts import DeliveryStateStream
 from tilltrace.streaming.reports import ReportIngestStream
 from tilltrace.streaming.visitors import IdentityStream, WebTouchStream
 
+# A large backlog is worked off in batches of this size, so that a stop loses little work.
+_BATCH_BYTES = "64g"
+
 
 def _streams_and_store(spark: SparkSession, folder: str) -> tuple[Inputs, Store]:
-    return Inputs.streamed_from_folder(spark, folder), Store.scratch(spark)
+    streams = Inputs.streamed_from_folder(spark, folder, maxBytesPerTrigger=_BATCH_BYTES)
+    return streams, Store.scratch(spark)
 
 
 def stream_identity_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +52,9 @@ def stream_match_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_pending_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each order had a touch at once, got one within three days, or expired."""
-    return PendingOrderStream(*_streams_and_store(spark, folder)).drain().close().result()
+    # Files at rest need not lie in order of loading, so the backlog is not cut into batches.
+    streams = Inputs.streamed_from_folder(spark, folder)
+    return PendingOrderStream(streams, Store.scratch(spark)).drain().close().result()
 
 
 def stream_live_attribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from tilltrace.plans.inputs import Inputs
 from tilltrace.session import defaults, stream_defaults
 from tilltrace.sinks.folders import short_lived_scratch
 from tilltrace.sinks.store import Store
-from tilltrace.sinks.tables import KeyedTable
+from tilltrace.sinks.tables import FOLD_EVERY, KeyedTable
 
 
 class StreamJob(ABC):
@@ -26,11 +26,18 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    fold_every: ClassVar[int] = FOLD_EVERY
 
     def __init__(self, streams: Inputs, store: Store) -> None:
         self.streams = streams
         self.store = Store(store.spark, f"{store.root}/{self.name}")
 
+    def keyed_table(
+        self, name: str, reduce: Callable[[DataFrame], DataFrame], partition_by: str | None = None
+    ) -> KeyedTable:
+        """One of the job's tables into which batches are merged by key."""
+        return KeyedTable(self.store.table(name, partition_by), reduce, self.fold_every)
+
     @abstractmethod
     def rows(self) -> DataFrame:
         """The streaming rows that `write_batch` receives."""
@@ -70,7 +77,7 @@ class UpsertJob(StreamJob):
 
     def __init__(self, streams: Inputs, store: Store) -> None:
         super().__init__(streams, store)
-        self.table = KeyedTable(self.store.table("table"), self.reduce)
+        self.table = self.keyed_table("table", self.reduce)
 
     @abstractmethod
     def reduce(self, rows: DataFrame) -> DataFrame:

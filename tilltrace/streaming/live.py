@@ -15,13 +15,11 @@ from tilltrace.operators.identity import best_touches
 from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.operators.skew import lookup, number_rows
 from tilltrace.operators.web import daily_web_ids
-from tilltrace.plans.identity import identity_table
 from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import EVENT_KEY, KEY, LIVE_CATEGORY
 from tilltrace.sinks.delivery import Sender, deliver_conversions
 from tilltrace.sinks.folders import materialize
 from tilltrace.sinks.store import Store
-from tilltrace.sinks.tables import KeyedTable
 from tilltrace.streaming.job import StreamJob
 
 _DOCUMENT = ["doc", "order_day", "tracker"]
@@ -62,9 +60,9 @@ class LiveAttributionStream(StreamJob):
         self._sender = sender
         self._category = category
         self._open_for = open_for
-        self._identity = identity_table(self.store)
-        self._web_ids = KeyedTable(self.store.table("web_ids"), daily_web_ids)
-        self.decisions = KeyedTable(self.store.table("decisions", "order_day"), _latest_decisions)
+        self._identity = self.keyed_table("identity", best_touches)
+        self._web_ids = self.keyed_table("web_ids", daily_web_ids)
+        self.decisions = self.keyed_table("decisions", _latest_decisions, "order_day")
         self.receipts = self.store.table("receipts")
 
     def rows(self) -> DataFrame:
@@ -144,5 +142,5 @@ class LiveAttributionStream(StreamJob):
         decided = self.decisions.writes.read_last_write().where(F.col("batch") == batch_id)
         kept = ("occurrence", "correction", "previous_cid", "source")
         return conversions.conversion_events(
-            decided.drop("tracker"), self.streams.sites, self._category, *kept
+            decided.drop("tracker"), self.streams.sites, self._category, kept
         )

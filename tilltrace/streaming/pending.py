@@ -15,7 +15,6 @@ from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import KEY
 from tilltrace.sinks.folders import materialize
 from tilltrace.sinks.store import Store
-from tilltrace.sinks.tables import KeyedTable
 from tilltrace.streaming.job import StreamJob
 
 _ORDER_COLUMNS = ("site", "phone", "doc", "loaded_at")
@@ -58,8 +57,8 @@ class PendingOrderStream(StreamJob):
         super().__init__(streams, store)
         self._patience = patience // _MICROSECOND
         self._disorder = disorder // _MICROSECOND
-        self._first_touches = KeyedTable(self.store.table("first_touches"), _first_touches)
-        self._clocks = KeyedTable(self.store.table("clocks"), _source_clocks)
+        self._first_touches = self.keyed_table("first_touches", _first_touches)
+        self._clocks = self.keyed_table("clocks", _source_clocks)
         # Each write holds the orders just settled and all that still wait, in one atomic commit.
         self._ledger = self.store.table("ledger", "outcome")
 
