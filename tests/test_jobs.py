@@ -189,7 +189,7 @@ def test_the_command_line_runs_the_jobs(spark, store, example, tmp_path, capsys)
     cli.main(["backfill", *places, "--days", "2024-01-31", "2024-02-01"])
     cli.main(["resume", *places, "--sender", f"{__name__}:ACCEPT_ALL"])
     assert rows_of(store.receipts(LIVE_CATEGORY).read(), "label", "status_code") == [("o13", 200)]
-    cli.main(["stream", "web-touches", *places])
+    cli.main(["stream", "web-touches", *places, "--batch-mib", "4096"])
     assert "w6-old" in capsys.readouterr().out
     cli.main(["query", "scan_orders", "--tables", example, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 15

@@ -119,7 +119,7 @@ def _identity(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the files that have arrived, or keep it running with --every."""
     history, store = _open(spark, args)
-    limit = {"maxBytesPerTrigger": args.batch_size} if args.batch_size else {}
+    limit = {"maxBytesPerTrigger": args.batch_mib << 20} if args.batch_mib else {}
     tables = Tables.streamed_from_folder(spark, args.tables, args.format, **limit)
     kind = _STREAMS[args.name]
     if kind is LiveAttributionStream and not args.sender:
@@ -167,7 +167,7 @@ def _options() -> dict[str, dict]:
         "--use-delivery-log": dict(action="store_true", help="also trust the delivery_log table"),
         "--loaded-since": dict(type=day, help="merge only the touches loaded from this day on"),
         "--every": dict(help="trigger interval, such as '5 minutes'"),
-        "--batch-size": dict(help="most input per table and micro-batch, such as 10g"),
+        "--batch-mib": dict(type=int, help="most input per table and micro-batch, in MiB"),
         "--output": dict(help="new folder to write the whole result to"),
     }
 
@@ -196,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, *job, "--category")
     command("load", _load, *job)
     command("identity", _identity, *job, "--loaded-since")
-    stream = command("stream", _stream, *job, "--every", "--batch-size", "--category", "--sender")
+    stream = command("stream", _stream, *job, "--every", "--batch-mib", "--category", "--sender")
     stream.add_argument("name", choices=_STREAMS)
     query = command("query", _query, "--output")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -15,7 +15,7 @@ from tilltrace.streaming.reports import ReportIngestStream
 from tilltrace.streaming.visitors import IdentityStream, WebTouchStream
 
 # A large backlog is worked off in batches of this size, so that a stop loses little work.
-_BATCH_BYTES = "64g"
+_BATCH_BYTES = 64 << 30
 
 
 def _streams_and_store(spark: SparkSession, folder: str) -> tuple[Inputs, Store]:
