@@ -95,6 +95,34 @@ def test_a_keyed_table_is_right_before_and_after_it_is_folded(store, days):
     assert rows_of(table.read(narrow=lambda rows: rows.where(F.col("day") == MON))) == [(MON, 4)]
 
 
+def test_only_the_partitions_with_many_writes_are_folded(store, days):
+    table = KeyedTable(store.table("t", "day"), sums, fold_every=2)
+    table.upsert(days((MON, 1), (TUE, 1)), 0)
+    of_monday = {file for file in table.writes.read().inputFiles() if str(MON) in file}
+    for batch_id in (1, 2, 2):
+        table.upsert(days((TUE, 1), (WED, 1)), batch_id)
+    assert rows_of(table.read()) == [(MON, 1), (TUE, 3), (WED, 2)]
+    assert rows_of(table.writes.read()) == [(MON, 1), (TUE, 3), (WED, 1), (WED, 1)]
+    assert of_monday < set(table.writes.read().inputFiles())
+
+
+def test_compacting_keeps_the_rows_and_the_last_batch(store, days):
+    table = store.table("t", "day")
+    for batch_id in range(3):
+        table.append(days((MON, 1), (None, batch_id)), batch_id)
+    before = rows_of(table.read())
+    table.compact()
+    assert (rows_of(table.read()), table.depth(), table.last_batch) == (before, 1, 2)
+
+
+def test_a_read_opens_one_manifest_however_many_commits_there_are(store, days, monkeypatch):
+    table, opened, read_text = store.table("t"), [], Folder.read_text
+    for n in range(3):
+        table.append(days((MON, n)))
+    monkeypatch.setattr(Folder, "read_text", lambda *at: opened.append(at) or read_text(*at))
+    assert (table.read().count(), len(opened)) == (3, 1)
+
+
 def test_superseded_files_are_listed_but_never_removed(store, days):
     table = store.table("t", "day")
     table.replace(days((MON, 1)))

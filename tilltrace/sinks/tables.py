@@ -1,7 +1,8 @@
 """Parquet tables that survive stops, reruns and replayed micro-batches.
 
-Every write goes to folders of its own and becomes visible only when a small commit file names
-them. Nothing is overwritten or removed, so a stop at any point leaves the last version readable::
+Spark's overwrite mode removes the old files before the new ones are safe. Here every write goes to
+folders of its own, and becomes visible only when a small manifest lists them. A stop at any point
+leaves the last version readable::
 
     <table>/[<column>=<value>/]revision=<id>/part-*.parquet
     <table>/_commits/<version>.json
@@ -14,8 +15,9 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
-from dataclasses import asdict, dataclass
+from collections import Counter
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,50 +32,39 @@ FOLD_EVERY = 16
 
 
 @dataclass(frozen=True)
-class _Commit:
-    """One write: the folders that it adds, and which older folders it replaces."""
+class _Manifest:
+    """One version of a table: the folders `kept` from the version before, and those `added`."""
 
-    schema: dict
-    folders: list[str]
-    last_batch: int | None
-    replaces_all: bool
-    replaces_spans: list[list[str]]
+    schema: dict | None = None
+    kept: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
+    last_batch: int | None = None
 
-    def replaces(self, folder: str) -> bool:
-        value = _partition_value(folder)
-        return any(first <= value <= last for first, last in self.replaces_spans)
-
-
-def _partition_value(folder: str) -> str:
-    return folder.partition("/")[0].partition("=")[2]
+    @property
+    def folders(self) -> list[str]:
+        return self.kept + self.added
 
 
-def _live_folders(newest_first: list[_Commit]) -> list[str]:
-    """The folders that no later commit has replaced."""
-    replacing: list[_Commit] = []
-    folders: list[str] = []
-    for commit in newest_first:
-        folders += [f for f in commit.folders if not any(c.replaces(f) for c in replacing)]
-        if commit.replaces_spans:
-            replacing.append(commit)
-    return folders
+def _partition(folder: str) -> str:
+    """A folder's value of the partition column; '' in a table without one."""
+    return folder.rpartition("/")[0].partition("=")[2]
 
 
-def _commit_name(version: int) -> str:
+def _manifest_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
 class VersionedTable:
     """A Parquet table that changes only by atomic, numbered commits.
 
-    Writes take an optional `batch_id`. A batch at or below the last one committed is skipped,
-    which makes the table an exactly-once sink for `foreachBatch`.
+    Writes may carry a `batch_id`. An append at or below the last one committed is skipped, which
+    makes the table an exactly-once sink for `foreachBatch`.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._partition_by = [partition_by] if partition_by else []
+        self._partition_by = partition_by
 
     @property
     def path(self) -> str:
@@ -85,7 +76,7 @@ class VersionedTable:
         """The number of commits so far; 0 for a table that was never written."""
 
         def is_missing(version: int) -> bool:
-            return not self._folder.exists(_commit_name(version))
+            return not self._folder.exists(_manifest_name(version))
 
         # Commits are numbered without gaps, so a search finds the last without listing them all.
         beyond = 1
@@ -93,106 +84,129 @@ class VersionedTable:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
+    @property
+    def last_batch(self) -> int | None:
+        """The id of the last batch that was committed, if any."""
+        return self._manifest().last_batch
+
     def has_batch(self, batch_id: int | None) -> bool:
-        """Whether a micro-batch has been committed already."""
-        if batch_id is None:
-            return False
-        last = self._last_batch(self.version)
-        return last is not None and batch_id <= last
-
-    def append(self, rows: DataFrame, batch_id: int | None = None, rebalance: bool = True) -> None:
-        """Add rows. With `rebalance` off, each task writes its own rows without a shuffle."""
+        """Whether a batch has been committed already."""
+        return batch_id is not None and (last := self.last_batch) is not None and batch_id <= last
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        rebalance: bool = True,
+        replacing: Collection[str] = (),
+    ) -> None:
+        """Add rows, and in the same commit drop the older rows of the partitions in `replacing`.
+
+        With `rebalance` off, each task writes its own rows without a shuffle.
+        """
         if not self.has_batch(batch_id):
-            self._publish(rows, self._write(rows, rebalance), batch_id)
+            self._commit(rows, self._write(rows, rebalance), replacing, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the whole table."""
-        if not self.has_batch(batch_id):
-            self._publish(rows, self._write(rows), batch_id, replaces_all=True)
+        """Start the table afresh with these rows. Earlier batches are forgotten with theirs."""
+        manifest = _Manifest(rows.schema.jsonValue(), [], self._write(rows), batch_id)
+        self._publish(self.version + 1, manifest)
 
     def replace_days(self, rows: DataFrame, first: date, last: date | None = None) -> None:
         """Replace the day partitions from `first` to `last`; days without rows end up empty."""
-        span = [first.isoformat(), (last or first).isoformat()]
-        folders = self._write_partitions(rows, rebalance=span[0] != span[1])
-        if stray := [f for f in folders if not span[0] <= _partition_value(f) <= span[1]]:
-            raise ValueError(f"rows lie outside the replaced days {span}: {stray[0]}")
-        self._publish(rows, folders, spans=[span])
+        self._need_partitions()
+        start, end = first.isoformat(), (last or first).isoformat()
+        added = self._write(rows, rebalance=start != end)
+        if stray := [folder for folder in added if not start <= _partition(folder) <= end]:
+            raise ValueError(f"rows lie outside the replaced days {start} to {end}: {stray[0]}")
+        self._commit(rows, added, {day for day in self._depths() if start <= day <= end})
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for."""
-        folders = self._write_partitions(rows)
-        self._publish(rows, folders, spans=[[_partition_value(f)] * 2 for f in folders])
+        self._need_partitions()
+        added = self._write(rows)
+        self._commit(rows, added, set(map(_partition, added)))
+
+    def compact(
+        self,
+        min_writes: int = 2,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        batch_id: int | None = None,
+    ) -> None:
+        """Rewrite the partitions that hold at least `min_writes` writes, each as a single one."""
+        manifest = self._manifest()
+        deep = {partition for partition, depth in self._depths().items() if depth >= min_writes}
+        rows = merge(self._scan(manifest, [f for f in manifest.folders if _partition(f) in deep]))
+        self._commit(rows, self._write(rows), deep, batch_id)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
-        commits = list(self._live_commits(version))
-        return self._scan(commits[0].schema, _live_folders(commits))
+        manifest = self._manifest(version)
+        return self._scan(manifest, manifest.folders)
 
     def read_last_write(self) -> DataFrame:
         """Only the rows of the latest commit."""
-        commit = next(self._live_commits(None))
-        return self._scan(commit.schema, commit.folders)
+        manifest = self._manifest()
+        return self._scan(manifest, manifest.added)
 
     def depth(self) -> int:
-        """How many commits a read has to combine."""
-        return sum(1 for _ in self._live_commits(None)) if self.version else 0
+        """The most writes that a read has to combine in any one partition."""
+        return max(self._depths().values(), default=0)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which may be expired while no job uses the table."""
-        live = set(_live_folders(list(self._live_commits(None)))) if self.version else set()
-        return [f"{self.path}/{folder}" for folder in self._folders("*") if folder not in live]
+        live = set(self._manifest().folders)
+        return [f"{self.path}/{folder}" for folder in self._find("*") if folder not in live]
+
+    def _need_partitions(self) -> None:
+        if not self._partition_by:
+            raise ValueError(f"{self.path} has no partitions to replace")
 
-    def _folders(self, revision: str) -> list[str]:
-        return self._folder.find("*=*/" * len(self._partition_by) + f"{_REVISION}={revision}")
+    def _depths(self) -> Counter[str]:
+        return Counter(map(_partition, self._manifest().folders))
+
+    def _find(self, revision: str) -> list[str]:
+        return self._folder.find(f"{'*=*/' if self._partition_by else ''}{_REVISION}={revision}")
 
     def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         revision = f"r{uuid.uuid4().hex[:16]}"
-        if self._partition_by and rebalance:
-            # Gathers a small partition into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
-        writer = rows.withColumn(_REVISION, F.lit(revision)).write.mode("append")
-        writer.partitionBy(*self._partition_by, _REVISION).parquet(self.path)
-        return self._folders(revision)
-
-    def _write_partitions(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        if not self._partition_by:
-            raise ValueError(f"{self.path} has no partitions to replace")
-        return self._write(rows, rebalance)
+        if self._partition_by:
+            # Rebalancing gathers a small partition into one file and splits up a large one.
+            shares = rows.hint("rebalance", self._partition_by) if rebalance else rows
+            writer = shares.withColumn(_REVISION, F.lit(revision)).write.mode("append")
+            writer.partitionBy(self._partition_by, _REVISION).parquet(self.path)
+        else:
+            rows.write.parquet(f"{self.path}/{_REVISION}={revision}")
+        return self._find(revision)
 
-    def _publish(
+    def _commit(
         self,
         rows: DataFrame,
-        folders: list[str],
+        added: list[str],
+        replaced: Collection[str],
         batch_id: int | None = None,
-        replaces_all: bool = False,
-        spans: list[list[str]] | None = None,
     ) -> None:
         version = self.version
-        last_batch = self._last_batch(version) if batch_id is None else batch_id
-        commit = _Commit(rows.schema.jsonValue(), folders, last_batch, replaces_all, spans or [])
-        self._folder.publish_text(_commit_name(version + 1), json.dumps(asdict(commit)))
-
-    def _commit(self, version: int) -> _Commit:
-        return _Commit(**json.loads(self._folder.read_text(_commit_name(version))))
+        before = self._manifest(version)
+        kept = [folder for folder in before.folders if _partition(folder) not in replaced]
+        last_batch = before.last_batch if batch_id is None else batch_id
+        self._publish(version + 1, _Manifest(rows.schema.jsonValue(), kept, added, last_batch))
 
-    def _last_batch(self, version: int) -> int | None:
-        return self._commit(version).last_batch if version else None
+    def _publish(self, version: int, manifest: _Manifest) -> None:
+        self._folder.publish_text(_manifest_name(version), json.dumps(asdict(manifest)))
 
-    def _live_commits(self, version: int | None) -> Iterator[_Commit]:
-        """Commits from the newest back to the last one that replaced everything."""
+    def _manifest(self, version: int | None = None) -> _Manifest:
         version = self.version if version is None else version
         if version < 1:
+            return _Manifest()
+        return _Manifest(**json.loads(self._folder.read_text(_manifest_name(version))))
+
+    def _scan(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        if manifest.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        for number in range(version, 0, -1):
-            commit = self._commit(number)
-            yield commit
-            if commit.replaces_all:
-                return
-
-    def _scan(self, schema_json: dict, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(schema_json)
+        schema = StructType.fromJson(manifest.schema)
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self._spark.range(0).select(*nulls)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{f}" for f in folders)).select(*schema.names)
@@ -203,7 +217,8 @@ class KeyedTable:
 
     `reduce` takes any mix of stored and new rows to one row per key, with the same columns. An
     upsert writes only the rows it is given and leaves the merging to readers, so its cost follows
-    the change and not the table. Every `fold_every`-th upsert rewrites the table in merged form.
+    the change and not the table. Once a partition holds `fold_every` writes, the next upsert also
+    rewrites that partition in merged form. A key must always lie in the same partition.
     """
 
     def __init__(
@@ -216,17 +231,20 @@ class KeyedTable:
         self._reduce = reduce
         self._fold_every = fold_every
 
-    def has_batch(self, batch_id: int) -> bool:
+    def has_batch(self, batch_id: int | None) -> bool:
         """Whether a micro-batch has been merged already."""
         return self.writes.has_batch(batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update keys. `rows` must hold at most one row per key."""
+
+        def merge(stored: DataFrame) -> DataFrame:
+            return self._reduce(stored.unionByName(rows))
+
         if self.writes.depth() < self._fold_every:
             self.writes.append(rows, batch_id)
-        else:
-            merged = self._reduce(self.writes.read().unionByName(rows))
-            self.writes.replace(merged, batch_id=batch_id)
+        elif not self.has_batch(batch_id):
+            self.writes.compact(self._fold_every, merge, batch_id)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """One row per key. `narrow` may drop whole keys before the merge, to save its shuffle."""

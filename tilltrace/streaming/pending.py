@@ -59,7 +59,6 @@ class PendingOrderStream(StreamJob):
         self._disorder = disorder // _MICROSECOND
         self._first_touches = self.keyed_table("first_touches", _first_touches)
         self._clocks = self.keyed_table("clocks", _source_clocks)
-        # Each write holds the orders just settled and all that still wait, in one atomic commit.
         self._ledger = self.store.table("ledger", "outcome")
 
     def rows(self) -> DataFrame:
@@ -78,22 +77,24 @@ class PendingOrderStream(StreamJob):
         orders = arrivals.where("source IS NULL").select(*_ORDER_COLUMNS)
         if self._ledger.version:
             orders = orders.unionByName(self.waiting())
-        settled = self._settle(orders, self._complete_before())
-        self._ledger.append(settled, batch_id, rebalance=False)
+        self._record(self._settle(orders, self._complete_before()), batch_id)
 
     def close(self) -> Self:
         """Declare that the streams have ended, and settle the orders that still wait."""
-        self._ledger.append(self._settle(self.waiting(), F.lit(float("inf"))), rebalance=False)
+        self._record(self._settle(self.waiting(), F.lit(float("inf"))))
         return self
 
     def waiting(self) -> DataFrame:
         """The orders that have no outcome yet."""
-        latest = self._ledger.read_last_write()
-        return latest.where(F.col("outcome") == _WAITING).select(*_ORDER_COLUMNS)
+        return self._ledger.read().where(F.col("outcome") == _WAITING).select(*_ORDER_COLUMNS)
 
     def result(self) -> DataFrame:
         return self._ledger.read().where(F.col("outcome") != _WAITING)
 
+    def _record(self, outcomes: DataFrame, batch_id: int | None = None) -> None:
+        """Add the orders just settled and replace those that still wait, in one commit."""
+        self._ledger.append(outcomes, batch_id, rebalance=False, replacing=[_WAITING])
+
     def _complete_before(self) -> Column:
         """The instant, in microseconds, before which every touch has arrived; null if unknown."""
         sources, slowest = (
