@@ -31,19 +31,22 @@ def chained(chain: list[str]) -> list[tuple]:
     return [(phone, "other", f"id{n + step}") for n, phone in enumerate(chain) for step in (0, 1)]
 
 
-def test_a_long_chain_is_one_cluster_found_in_few_passes(spark, chain, monkeypatch):
+@pytest.mark.parametrize(("per_task", "most_passes"), [(0, 15), (links.MAX_LINKS_PER_TASK, 1)])
+def test_a_long_chain_is_one_cluster_found_in_few_passes(
+    spark, chain, monkeypatch, per_task, most_passes
+):
     passes, counted = [], links.materialize_counted
     monkeypatch.setattr(links, "materialize_counted", lambda df: passes.append(1) or counted(df))
     terminal = [(f"99999999{n:02d}", "a", "shared by 21") for n in range(21)]
     household = [(f"88888888{n:02d}", "a", "shared by 20") for n in range(20)]
     short = [("123456", "a", "shared by 20")]
     touches = touches_of(spark, chained(chain) + terminal + household + short)
-    assert rows_of(links.identity_clusters(touches)) == (
+    assert rows_of(links.identity_clusters(touches, max_links_per_task=per_task)) == (
         [(phone, min(chain), 600) for phone in sorted(chain)]
         + [(phone, "8888888800", 20) for phone, _, _ in household]
         + [(phone, phone, 1) for phone, _, _ in terminal]
     )
-    assert len(passes) < 16
+    assert len(passes) <= most_passes
 
 
 def test_a_visitor_is_found_at_any_distance_and_the_least_phone_wins_a_tie(spark, chain):

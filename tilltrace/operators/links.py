@@ -6,8 +6,9 @@ touches that it comes from.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from tilltrace.sinks.folders import materialize, materialize_counted
 # An id seen with more phones than this is a shared terminal or junk, and links nobody.
 MAX_PHONES_PER_ID = 20
 
-# The largest cluster, in links, that one task searches on its own.
+# The most links that one task works through on its own.
 MAX_LINKS_PER_TASK = 50_000
 
 
@@ -41,45 +42,72 @@ def phone_links(pairs: DataFrame, max_phones: int = MAX_PHONES_PER_ID) -> DataFr
     return salted_lookup(pairs, linking_ids.select("cid", "hub"), ["cid"], "inner")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
     """Give every `node` at either end (`a`, `b`) of an edge the label of its `component`.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): in each pass, every node joins the
     neighbour with the least hash. That removes a constant share of the nodes, so the number of
     passes is logarithmic even for one long chain, and each pass has less data than the last.
+    Once the edges that are left are counted at `max_per_task` or fewer, a single task merges them,
+    which spares a long tail of nearly empty passes.
     """
     merges: list[DataFrame] = []
-    remaining = None
-    while remaining != 0:
+    remaining = math.inf
+    while remaining > max_per_task:
         both_ways = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        order = F.struct(F.xxhash64(F.lit(len(merges)), "neighbour"), "neighbour")
-        merge = both_ways.groupBy("node").agg(F.min(order)["neighbour"].alias("component"))
+        joined = F.min(F.struct(F.xxhash64(F.lit(len(merges)), "neighbour"), "neighbour"))
+        merge = materialize(both_ways.groupBy("node").agg(joined["neighbour"].alias("component")))
         merges.append(merge)
         for end in ("a", "b"):
             edges = lookup(edges, merge.toDF(end, "merged"), [end], "inner")
             edges = edges.drop(end).withColumnRenamed("merged", end)
-        edges, remaining = materialize_counted(edges.where("a != b").distinct())
+        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges, remaining = materialize_counted(edges.distinct())
 
-    labels = merges.pop()
+    labels = edges.coalesce(1).mapInPandas(_union_find(), merges[-1].schema)
     for merge in reversed(merges):
         relabelled = lookup(merge, labels.toDF("component", "later"), ["component"])
         labels = relabelled.select("node", F.coalesce("later", "component").alias("component"))
     return materialize(labels)
 
 
-def _phone_components(links: DataFrame) -> DataFrame:
+def _union_find() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The task body. It is a self-contained closure, so workers need not import this package."""
+
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents: dict = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"], batch["b"], strict=True):
+                # The least node is the root, so that labels do not depend on the order of edges.
+                least, other = sorted((root(a), root(b)))
+                parents[other] = least
+        if parents:
+            yield pd.DataFrame({"node": list(parents), "component": list(map(root, parents))})
+
+    return label
+
+
+def _phone_components(links: DataFrame, max_per_task: int) -> DataFrame:
     edges = links.where("phone != hub").selectExpr("phone AS a", "hub AS b")
-    return connected_components(edges).withColumnRenamed("node", "phone")
+    return connected_components(edges, max_per_task).withColumnRenamed("node", "phone")
 
 
 def identity_clusters(
     touches: DataFrame,
     max_phones: int = MAX_PHONES_PER_ID,
     length: int = DEFAULT_RULES.phone_digits,
+    max_links_per_task: int = MAX_LINKS_PER_TASK,
 ) -> DataFrame:
     """Each phone with the least phone (`cluster_id`) and the size of its cluster."""
     pairs = phone_id_pairs(touches, length)
-    members = _phone_components(materialize(phone_links(pairs, max_phones)))
+    members = _phone_components(materialize(phone_links(pairs, max_phones)), max_links_per_task)
     clusters = members.groupBy("component").agg(
         F.min("phone").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
@@ -111,12 +139,11 @@ def attribute_through_links(
     """
     keys = full_length_keys(orders, touches, length).drop("orders")
     links = materialize(phone_links(phone_id_pairs(touches, length), max_phones))
-    members = _phone_components(links)
+    members = _phone_components(links, max_links_per_task)
 
     # A search is needed where a cluster has both a known and an unknown key on one site.
-    places = lookup(keys, members, ["phone"], "inner").select(
-        "component", *KEY, F.col("cid").isNotNull().alias("known")
-    )
+    is_known = F.col("cid").isNotNull().alias("known")
+    places = materialize(lookup(keys.select(*KEY, is_known), members, ["phone"], "inner"))
     searches = (
         places.groupBy("component", "site")
         .agg((F.min("known") != F.max("known")).alias("needed"))
