@@ -64,19 +64,21 @@ def report_reconciliation(from_reports: DataFrame, from_events: DataFrame) -> Da
     """
 
     def side(touches: DataFrame, name: str) -> DataFrame:
-        usable = touches.where("cid IS NOT NULL AND date IS NOT NULL AND phone != ''")
         count = F.col("unique_events").alias(f"{name}_count")
-        return usable.select(*KEY, "date", "cid", count, F.lit(name).alias("side"))
+        return touches.select(*KEY, "date", "cid", count, F.lit(name).alias("side"))
 
+    # As a filter this would be pushed into the parsing, and read a row's cells once for each test.
+    usable = F.expr("cid IS NOT NULL AND date IS NOT NULL AND phone != ''")
     reported, hit = F.col("reported"), F.col("hit")
     return (
         stack(side(from_reports, "reports"), side(from_events, "events"))
         .groupBy(*KEY, "date", "cid")
         .agg(
-            F.bool_or(F.col("side") == "reports").alias("reported"),
-            F.bool_or(F.col("side") == "events").alias("hit"),
+            F.bool_or(usable & (F.col("side") == "reports")).alias("reported"),
+            F.bool_or(usable & (F.col("side") == "events")).alias("hit"),
             (F.max("reports_count") != F.max("events_count")).alias("differs"),
         )
+        .where(reported | hit)
         .groupBy("site", "date")
         .agg(
             F.count_if(reported & hit).alias("in_both"),

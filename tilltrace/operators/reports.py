@@ -188,7 +188,9 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 def flatten_reports(rows: DataFrame) -> DataFrame:
     """One row per cell of the report rows, with its `name` and its text as `cell`."""
-    return rows.select("*", F.explode("cells").alias("name", "cell")).drop("cells")
+    # For an inner explode Spark adds filters on `cells`, each of which would build the map again.
+    cells = rows.select("*", F.explode_outer("cells").alias("name", "cell"))
+    return cells.where("name IS NOT NULL").drop("cells")
 
 
 def widen_reports(rows: DataFrame, columns: Mapping[str, str] = REPORT_COLUMNS) -> DataFrame:
