@@ -23,6 +23,12 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tiny tables never repay the optimising compiler, or a long description of each plan.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.ui.explainMode": "simple",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilltrace.session import shuffle_tasks
 from tilltrace.sinks.folders import materialize
 
 # The session setting for the number of rows from which a group is hot, and its default.
@@ -32,10 +33,6 @@ def _hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def in_hot_group(rows: DataFrame, group: Sequence[str], most: int) -> Column | None:
     """A condition that holds in the `most` largest hot groups; None if no group is hot.
 
@@ -100,7 +97,7 @@ def salted_lookup(
     is_hot = in_hot_group(facts, on, most=_SALTED_KEYS)
     if is_hot is None:
         return lookup(facts, table, on, how, nulls_match)
-    salts = F.when(is_hot, _shuffle_tasks(facts)).otherwise(1)
+    salts = F.when(is_hot, shuffle_tasks(facts.sparkSession)).otherwise(1)
     facts = facts.withColumn(_SALT, F.spark_partition_id() % salts)
     table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(facts, table, [*on, _SALT], how, nulls_match).drop(_SALT)
@@ -134,7 +131,7 @@ def split_hot_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame,
     """Compute rows once, and return those of ordinary groups and those of hot groups, if any."""
     rows = materialize(rows)
     # Beyond as many groups as there are partitions, each is smaller than an average partition.
-    is_hot = in_hot_group(rows, group, most=_shuffle_tasks(rows))
+    is_hot = in_hot_group(rows, group, most=shuffle_tasks(rows.sparkSession))
     return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
 
 
@@ -174,7 +171,7 @@ def running(
 
     # Range bounds come from a sample, so the slices are written out to keep them fixed.
     sliced = materialize(
-        hot.repartitionByRange(_shuffle_tasks(rows), *group, *order).withColumn(
+        hot.repartitionByRange(shuffle_tasks(rows.sparkSession), *group, *order).withColumn(
             SLICE, F.spark_partition_id()
         )
     ).withColumn(_GROUP, F.struct(*group))
@@ -200,7 +197,7 @@ def repeat_rows(rows: DataFrame, copies: str, index: str) -> DataFrame:
     dealt = (
         rows.where(is_hot)
         .withColumn("_start", F.explode(F.sequence(first, copies, F.lit(chunk))))
-        .repartition(_shuffle_tasks(rows), *rows.columns, "_start")
+        .repartition(shuffle_tasks(rows.sparkSession), *rows.columns, "_start")
     )
     numbers = F.sequence("_start", F.least(F.col("_start") + (chunk - 1), F.col(copies)))
     chunks = rows.where(~is_hot).withColumn("_start", first).union(dealt)

@@ -24,6 +24,10 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A job or a micro-batch has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal stages, such as the scans of the touch tables, then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # With a class loader per session, every stream and cloned session compiles its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Parquet keeps no minimum and maximum for the default INT96 timestamps.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression doubles the time to build a plan.
@@ -46,6 +50,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def stream_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings for a stream. Spark never merges state partitions, so one machine gets few."""
     cores = str(spark.sparkContext.defaultParallelism)
