@@ -7,6 +7,7 @@ import os
 import uuid
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tests import worked_example
 from tests.building import SITES, executed_plan, rows_of, write_tables
 from tests.comparing import assert_same_rows
-from tilltrace import Inputs, Sender, cli, rehearse_yesterday, run_daily
+from tilltrace import Inputs, Sender, Store, cli, rehearse_yesterday, run_daily
 from tilltrace.analysis.deliveries import failed_statuses
 from tilltrace.operators.identity import best_touches
 from tilltrace.plans import identity, loads, outbox
@@ -171,8 +172,23 @@ def test_loading_twice_doubles_nothing_and_keeps_raw_values_in_quarantine(spark,
     assert "PartitionFilters: [isnotnull(order_day" in executed_plan(from_loaded)
 
 
-def test_the_identity_table_equals_a_rebuild_and_can_replace_history(spark, store, awkward):
-    inputs, table = Inputs.from_folder(spark, awkward), identity.identity_table(store)
+@pytest.mark.parametrize("job", [loads.load_orders, loads.load_touches])
+def test_incremental_loads_add_up_to_a_full_one(spark, store, awkward, job):
+    inputs = Inputs.from_folder(spark, awkward)
+    full = job(inputs, store).all_rows()
+    early = job(inputs, store, RUN_DATE).all_rows()
+    assert_same_rows(early, full.where(F.col("loaded_at") < str(RUN_DATE)))
+    for day in (date(2024, 3, 1), date(2024, 3, 1), RUN_DATE):
+        assert_same_rows(job(inputs, store, day).all_rows(), full)
+
+
+@pytest.mark.parametrize(
+    "layout", [identity.IdentityTable, partial(identity.BucketedIdentity, buckets=3)]
+)
+def test_stored_identities_equal_a_rebuild_and_can_replace_history(spark, store, awkward, layout):
+    inputs, table = Inputs.from_folder(spark, awkward), layout(store)
+    with pytest.raises(FileNotFoundError):
+        table.read()
     recent = F.col("loaded_at") >= "2024-01-29"
     for load in (recent, ~recent, ~recent):
         identity.merge_touches(inputs.touches.where(load), table)
@@ -181,6 +197,20 @@ def test_the_identity_table_equals_a_rebuild_and_can_replace_history(spark, stor
     assert_same_rows(run.attributed, inputs.attributed_on(RUN_DATE))
 
 
+@pytest.mark.parametrize("buckets", [2, 16])
+def test_bucketed_identities_are_never_shuffled(cluster_like, example, tmp_path, buckets):
+    inputs = Inputs.from_folder(cluster_like, example)
+    table = identity.BucketedIdentity(Store(cluster_like, f"{tmp_path}/it's a store"), buckets)
+    identity.merge_touches(inputs.touches, table)
+    assert len(table.read().inputFiles()) <= buckets
+    assert "Exchange" not in executed_plan(table.read())
+    above_the_scan, found, _ = executed_plan(table.candidates(inputs.orders)).partition(
+        "Bucketed: true"
+    )
+    assert found and "Exchange" not in above_the_scan
+    assert not cluster_like.catalog.listTables()
+
+
 def test_the_command_line_runs_the_jobs(spark, store, example, tmp_path, capsys):
     places = ["--tables", example, "--store", store.root]
     cli.main(["identity", *places])

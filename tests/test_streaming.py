@@ -24,7 +24,7 @@ from tilltrace.streaming.job import StreamJob
 from tilltrace.streaming.live import LiveAttributionStream
 from tilltrace.streaming.orders import MatchStatsStream, OrderConversionStream, OrderUpsertStream
 from tilltrace.streaming.pending import PendingOrderStream
-from tilltrace.streaming.receipts import DeliveryStateStream
+from tilltrace.streaming.receipts import DeliveryHealthStream, DeliveryStateStream
 from tilltrace.streaming.reports import ReportIngestStream
 from tilltrace.streaming.visitors import IdentityStream, WebTouchStream
 
@@ -100,6 +100,7 @@ def feed(spark, tmp_path: Path, make_job: Callable, deliveries: list[dict]) -> S
         (IdentityStream, "stream_identity_table"),
         (WebTouchStream, "stream_web_touches"),
         (DeliveryStateStream, "stream_delivery_state"),
+        (DeliveryHealthStream, "stream_delivery_health"),
         (ReportIngestStream, "stream_report_ingest"),
     ],
 )
@@ -134,6 +135,20 @@ def test_a_running_job_takes_up_files_as_they_land(spark, store, tmp_path, awkwa
     assert_matches_sql(job.result(), sql_definitions()["stream_web_touches"], awkward)
 
 
+def test_a_lateness_bounds_the_state_and_still_counts_copies_once(spark, store, tmp_path):
+    def state_after(*days: int) -> tuple[int, list[tuple]]:
+        event = date(2024, 1, 1), "TRK-A", "Verified Order", "d", 1
+        log = [(at(f"2024-01-{day:02d}"), *event, 500, None) for day in days]
+        folder = write_tables(tmp_path / "landing", delivery_log=log)
+        job = DeliveryStateStream(Inputs.streamed_from_folder(spark, folder), store, "3 days")
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal, rows_of(job.result(), "attempts")
+
+    assert state_after(2, 3, 9, 10) == (2, [(4,)])
+    assert state_after(2, 8, 9) == (3, [(5,)])
+
+
 def test_every_posting_is_counted_or_quarantined_once(spark, tmp_path, awkward):
     job = feed(spark, tmp_path, OrderUpsertStream, in_any_order())
     assert_matches_sql(job.result(), sql_definitions()["stream_order_upsert"], awkward)

@@ -91,6 +91,41 @@ def delivery_coverage(outbox: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def conversion_adjustments(events: DataFrame, log: DataFrame) -> DataFrame:
+    """The documents that the receiver counts more than once, or at an outdated value.
+
+    `events` are numbered and carry their order's `loaded_at`. A document should have one of its
+    `deliveries`, at the `current_value` of its last posting. `adjustment` is what must be added to
+    the value reported so far to get there; it is null if beyond BIGINT.
+    """
+    posting = F.struct("loaded_at", "value", "cid").alias("posting")
+    accepted = distinct_attempts(log.where(is_accepted()))
+    value = F.col("posting.value").cast("decimal(19, 0)")
+    return (
+        stack(events.select(*EVENT_KEY, posting), accepted.select(*EVENT_KEY))
+        .where("label IS NOT NULL")
+        .groupBy(*EVENT_KEY)
+        .agg(F.max("posting").alias("posting"), F.count_if(F.isnull("posting")).alias("deliveries"))
+        .where("posting IS NOT NULL")
+        .groupBy("label", "tracker", "category")
+        .agg(
+            F.max("posting").alias("current"),
+            F.sum("deliveries").alias("deliveries"),
+            F.sum(value * F.col("deliveries")).alias("reported"),
+        )
+        .where("deliveries > 1 OR (deliveries = 1 AND reported != current.value)")
+        .selectExpr(
+            "tracker",
+            "category",
+            "label",
+            "current.cid",
+            "deliveries",
+            "current.value AS current_value",
+            "try_cast(current.value - reported AS bigint) AS adjustment",
+        )
+    )
+
+
 def delivery_reconciliation(
     log: DataFrame,
     web_events: DataFrame,

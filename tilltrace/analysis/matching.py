@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -194,30 +194,41 @@ def attribution_audit_sample(attributed: DataFrame, size: int = 20, seed: int =
     return drawn.join(sizes, stratum).select(*order, "stratum_orders", weight.alias("weight"))
 
 
-def web_order_verification(
-    orders: DataFrame, forms: DataFrame, lookback_days: int = DEFAULT_RULES.lookback_days
+def source_ranking_backtest(
+    orders: DataFrame, touches: DataFrame, forms: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per site and day: the customers who sent an order form, and how many then really ordered."""
-    timeline = stack(
-        forms.where("date IS NOT NULL").select(*KEY, F.col("date").alias("event_date")),
-        orders.select(*KEY, F.col("order_day").alias("event_date"), "order_day"),
-    )
-    days = timeline.groupBy(*KEY, "event_date").agg(
-        F.bool_or(F.col("order_day").isNull()).alias("has_form"),
-        F.max("order_day").alias("order_day"),
+    """Per site, how often each possible `ranking` of the sources names the right visitor.
+
+    A case is a customer's order day on which the order forms show a single real id, which is taken
+    as the truth, and for which some source offers an id. Cases are first counted by which sources
+    are right, so that trying all rankings costs no more than trying one.
+    """
+    sources = rules.source_names
+    shown = forms.where(cleaning.has_real_id(rules.placeholder_ids))
+    cases = (
+        stack(orders.select(*CUSTOMER_DAY), shown.selectExpr(*KEY, "date AS order_day", "cid"))
+        .groupBy(*CUSTOMER_DAY)
+        .agg(
+            F.max("cid").alias("true_cid"),
+            ((F.min("cid") == F.max("cid")) & F.bool_or(F.isnull("cid"))).alias("is_case"),
+        )
+        .where("is_case")
     )
-    # One row per key and day, so the calendar bounds this window.
-    from_then_on = Window.partitionBy(*KEY).orderBy(F.desc("event_date"))
-    wait = F.datediff(F.min("order_day").over(from_then_on), "event_date")
-    in_time = F.when(F.col("wait") < lookback_days, F.col("wait"))
+    verdicts = F.array(*(F.col(f"cid_{source}") == F.col("true_cid") for source in sources))
+    rankings = [">".join(ranking) for ranking in permutations(sources)]
+    in_turn = F.transform(F.split("ranking", ">"), lambda source: F.col("verdict_of")[source])
+    # One case per key and day, so the calendar bounds a key's share of this join.
     return (
-        days.withColumn("wait", wait)
-        .where("has_form")
-        .groupBy("site", "event_date")
+        cases.join(source_ids(touches, sources), list(KEY))
+        .groupBy("site", verdicts.alias("verdicts"))
+        .agg(F.count("*").alias("cases"))
+        .withColumn("verdict_of", F.map_from_arrays(F.lit(list(sources)), "verdicts"))
+        .withColumn("ranking", F.explode(F.lit(rankings)))
+        .withColumn("is_right", F.get(F.array_compact(in_turn), 0))
+        .groupBy("site", "ranking", (F.col("ranking") == rankings[0]).alias("in_use"))
         .agg(
-            F.count("*").alias("forms"),
-            F.count(in_time).alias("verified"),
-            (F.count(in_time) / F.count("*")).alias("verified_rate"),
-            F.avg(in_time).alias("mean_wait_days"),
+            F.sum("cases").alias("cases"),
+            total(F.when(F.col("is_right"), F.col("cases"))).alias("correct"),
         )
+        .withColumn("accuracy", F.col("correct") / F.col("cases"))
     )

@@ -23,7 +23,7 @@ from tilltrace.sources.tables import Tables
 from tilltrace.streaming.live import LiveAttributionStream
 from tilltrace.streaming.orders import MatchStatsStream, OrderConversionStream, OrderUpsertStream
 from tilltrace.streaming.pending import PendingOrderStream
-from tilltrace.streaming.receipts import DeliveryStateStream
+from tilltrace.streaming.receipts import DeliveryHealthStream, DeliveryStateStream
 from tilltrace.streaming.reports import ReportIngestStream
 from tilltrace.streaming.visitors import IdentityStream, WebTouchStream
 
@@ -42,6 +42,7 @@ _STREAMS = {
     "live-attribution": LiveAttributionStream,
     "report-ingest": ReportIngestStream,
     "delivery-state": DeliveryStateStream,
+    "delivery-health": DeliveryHealthStream,
 }
 
 
@@ -64,10 +65,14 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Store]
     return loads.LoadedInputs(inputs, store) if args.use_loaded else inputs, store
 
 
+def _stored_identity(store: Store, buckets: int | None) -> identity.StoredIdentity:
+    return identity.BucketedIdentity(store, buckets) if buckets else identity.IdentityTable(store)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Attribute one day's orders and send their events; a dry run without --sender."""
     inputs, store = _open(spark, args)
-    stored = identity.identity_table(store) if args.use_identity else None
+    stored = _stored_identity(store, args.buckets) if args.use_identity or args.buckets else None
     run = daily.run_daily(
         inputs, store, args.date, args.category, args.sender, web_source=args.web, identity=stored
     )
@@ -104,7 +109,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store cleaned orders and touches, and quarantine the unusable ones."""
     inputs, store = _open(spark, args)
     for job in (loads.load_orders, loads.load_touches):
-        job(inputs, store).all_rows().groupBy("status").count().orderBy("status").show(args.rows)
+        rows = job(inputs, store, args.loaded_before).all_rows()
+        rows.groupBy("status").count().orderBy("status").show(args.rows)
 
 
 def _identity(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,7 +119,7 @@ def _identity(spark: SparkSession, args: argparse.Namespace) -> None:
     touches = inputs.touches
     if args.loaded_since:
         touches = touches.where(F.col("loaded_at") >= day_start(args.loaded_since))
-    identity.merge_touches(touches, identity.identity_table(store))
+    identity.merge_touches(touches, _stored_identity(store, args.buckets))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,6 +134,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         OrderConversionStream: (history, args.category),
         MatchStatsStream: (history,),
         LiveAttributionStream: (args.sender, args.category),
+        DeliveryStateStream: (args.lateness,),
+        DeliveryHealthStream: (args.lateness,),
     }
     job = kind(Inputs(tables, history.rules), store, *extras.get(kind, ()))
     if args.every:
@@ -164,10 +172,13 @@ def _options() -> dict[str, dict]:
         ),
         "--use-loaded": dict(action="store_true", help="read the tables that `load` has stored"),
         "--use-identity": dict(action="store_true", help="read the identity table, not history"),
+        "--buckets": dict(type=int, help="use the identity table that has this many buckets"),
         "--use-delivery-log": dict(action="store_true", help="also trust the delivery_log table"),
         "--loaded-since": dict(type=day, help="merge only the touches loaded from this day on"),
+        "--loaded-before": dict(type=day, help="add only the new rows loaded before this day"),
         "--every": dict(help="trigger interval, such as '5 minutes'"),
         "--batch-mib": dict(type=int, help="most input per table and micro-batch, in MiB"),
+        "--lateness": dict(help="how long delivery streams wait for an attempt, such as '7 days'"),
         "--output": dict(help="new folder to write the whole result to"),
     }
 
@@ -189,14 +200,15 @@ def build_parser() -> argparse.ArgumentParser:
     job = ("--store", "--format", "--lookback-days")
     one_day = (*job, "--date", "--web", "--use-loaded")
     some_days = (*job, "--days", "--category")
-    command("daily", _daily, *one_day, "--category", "--sender", "--use-identity")
+    command("daily", _daily, *one_day, "--category", "--sender", "--use-identity", "--buckets")
     command("rehearse", _rehearse, *one_day, needs="--sender")
     command("backfill", _backfill, *some_days, "--use-loaded")
     command("resume", _resume, *some_days, "--use-delivery-log", needs="--sender")
     command("catch-up", _catch_up, *job, "--category")
-    command("load", _load, *job)
-    command("identity", _identity, *job, "--loaded-since")
-    stream = command("stream", _stream, *job, "--every", "--batch-mib", "--category", "--sender")
+    command("load", _load, *job, "--loaded-before")
+    command("identity", _identity, *job, "--loaded-since", "--buckets")
+    pace = ("--every", "--batch-mib", "--lateness")
+    stream = command("stream", _stream, *job, *pace, "--category", "--sender")
     stream.add_argument("name", choices=_STREAMS)
     query = command("query", _query, "--output")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -69,7 +69,8 @@ def _long_enough(min_length: int) -> Column:
     return F.length("phone") >= min_length
 
 
-def _real_id(placeholders: Sequence[str]) -> Column:
+def has_real_id(placeholders: Sequence[str]) -> Column:
+    """Whether a row's `cid` is neither null nor a placeholder."""
     return F.col("cid").isNotNull() & ~F.col("cid").isin(list(placeholders))
 
 
@@ -79,7 +80,7 @@ def filter_valid_touches(
     placeholders: Sequence[str] = DEFAULT_RULES.placeholder_ids,
 ) -> DataFrame:
     """Keep raw touches whose phone is long enough as typed and whose id is no placeholder."""
-    return touches.where(_real_id(placeholders) & _long_enough(min_length))
+    return touches.where(has_real_id(placeholders) & _long_enough(min_length))
 
 
 def valid_touches(touches: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -99,7 +100,7 @@ def touch_status(rules: Rules = DEFAULT_RULES) -> Column:
     return _first_failure(
         {
             "short_phone": _long_enough(rules.min_phone_length),
-            "bad_id": _real_id(rules.placeholder_ids),
+            "bad_id": has_real_id(rules.placeholder_ids),
             "no_key": has_key(),
         }
     )

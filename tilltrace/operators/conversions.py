@@ -44,10 +44,13 @@ def conversion_events(
     )
 
 
-def number_occurrences(events: DataFrame) -> DataFrame:
-    """Add `occurrence`, which tells apart a day's events with the same tracker and label."""
+def number_occurrences(events: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """Add `occurrence`, which tells apart a day's events with the same tracker and label.
+
+    `kept` names any further columns that the events carry.
+    """
     group = ["label", "run_date", "tracker", "category"]
-    numbered = number_rows(events, group, ["value", "cid"], "occurrence")
+    numbered = number_rows(events, group, ["value", "cid", *kept], "occurrence")
     return numbered.withColumn("occurrence", F.col("occurrence").cast("int"))
 
 

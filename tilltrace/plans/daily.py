@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tilltrace.operators.attribution import attribute_orders, match_stats
 from tilltrace.operators.conversions import conversion_events
 from tilltrace.operators.frames import stack
+from tilltrace.plans.identity import StoredIdentity
 from tilltrace.plans.inputs import Inputs
 from tilltrace.plans.outbox import resume_delivery, write_conversions
 from tilltrace.plans.reports import WebSource, touches_from_events
 from tilltrace.rules import HTTP_OK, LIVE_CATEGORY, TEST_CATEGORY
 from tilltrace.sinks.delivery import Sender
 from tilltrace.sinks.store import Store
-from tilltrace.sinks.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def run_daily(
     *,
     as_of: date | None = None,
     web_source: WebSource = touches_from_events,
-    identity: KeyedTable | None = None,
+    identity: StoredIdentity | None = None,
 ) -> DailyRun:
     """Attribute the orders of `run_date`, store the match rates and, given a sender, send events.
 
@@ -63,7 +63,7 @@ def run_daily(
     Args:
         as_of: the last day of the web lookback; by default the run day.
         web_source: where web touches come from; see `tilltrace.plans.reports`.
-        identity: a stored identity table to use in place of all touch history.
+        identity: stored identities to use in place of all touch history.
     """
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
@@ -72,8 +72,7 @@ def run_daily(
         return table.read_last_write().drop("run_date")
 
     orders = inputs.orders_of(run_date)
-    # Attribution ranks the touches anyway, so the identity table's writes need no merging first.
-    touches = identity.writes.read() if identity else inputs.touches
+    touches = identity.candidates(orders) if identity else inputs.touches
     web_touches = web_source(inputs, store, as_of or run_date)
     attributed = keep("attributed_orders", attribute_orders(orders, touches, web_touches))
     stats = keep("match_stats", match_stats(attributed))

@@ -1,21 +1,99 @@
-"""The stored identity table, which spares the daily job a pass over all touch history."""
+"""Stored identities, which spare the daily job a pass over all touch history."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from tilltrace.operators.identity import best_touches
+from tilltrace.rules import KEY
+from tilltrace.sinks.folders import Folder
 from tilltrace.sinks.store import Store
 from tilltrace.sinks.tables import FOLD_EVERY, KeyedTable
+from tilltrace.sources import schemas
+
+_BEST_TOUCH: schemas.Schema = {
+    "site": "string",
+    "phone": "string",
+    "cid": "string",
+    "source": "string",
+    "date": "timestamp",
+    "priority": "int",
+}
 
 
-def identity_table(store: Store, fold_every: int = FOLD_EVERY) -> KeyedTable:
+class IdentityTable(KeyedTable):
     """The best touch of every key. It can stand in for the touches in any attribution."""
-    return KeyedTable(store.table("identity"), best_touches, fold_every)
+
+    def __init__(self, store: Store, fold_every: int = FOLD_EVERY) -> None:
+        super().__init__(store.table("identity"), best_touches, fold_every)
+
+    def candidates(self, orders: DataFrame) -> DataFrame:
+        """All stored touches. Attribution narrows and ranks them, so they need no merging first."""
+        return self.writes.read()
+
+
+class BucketedIdentity:
+    """Best touches in files that are bucketed by key, so that a lookup never shuffles them.
+
+    This is the layout for days with more customers than a broadcast key filter can hold. Only the
+    day's keys travel, each to the bucket that has its history. Choose `buckets` so that one holds
+    a few hundred megabytes. The number is part of the folder's name, so two layouts never mix.
+
+    Merges only add files, and any touch may safely be stored twice. After a stop, merge again.
+    """
+
+    def __init__(self, store: Store, buckets: int) -> None:
+        if buckets < 1:
+            raise ValueError("buckets must be at least 1")
+        self._spark = store.spark
+        self._folder = Folder(store.spark, f"{store.root}/identity_in_{buckets}_buckets")
+        self._buckets = buckets
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add best touches, as one sorted file per bucket."""
+        with self._in_catalog() as table:
+            rows.select(*_BEST_TOUCH).repartition(self._buckets, *KEY).write.insertInto(table)
+
+    def read(self) -> DataFrame:
+        """The best touch of every key."""
+        return best_touches(self._stored())
+
+    def candidates(self, orders: DataFrame) -> DataFrame:
+        """The stored touches of the orders' keys. A key is asked for once, however hot it is."""
+        keys = orders.select(*KEY).distinct().repartition(self._buckets, *KEY)
+        return self._stored().join(keys, list(KEY), "left_semi")
+
+    def _stored(self) -> DataFrame:
+        if not self._folder.exists("."):
+            raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
+        with self._in_catalog() as table:
+            return self._spark.table(table)
+
+    @contextmanager
+    def _in_catalog(self) -> Iterator[str]:
+        """Spark learns of buckets only from a catalog. Dropping the entry leaves the files."""
+        table, key = f"tilltrace_{uuid.uuid4().hex}", ", ".join(KEY)
+        self._spark.sql(
+            f"""CREATE EXTERNAL TABLE {table} ({schemas.ddl(_BEST_TOUCH)}) USING parquet
+                CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self._buckets} BUCKETS
+                LOCATION :path""",
+            {"path": self._folder.path},
+        )
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE {table}")
+
+
+StoredIdentity = IdentityTable | BucketedIdentity
 
 
-def merge_touches(new_touches: DataFrame, table: KeyedTable) -> None:
-    """Merge newly loaded valid touches into the identity table.
+def merge_touches(new_touches: DataFrame, table: StoredIdentity) -> None:
+    """Merge newly loaded valid touches into the stored identities.
 
     Only a better touch displaces a stored one, so loads may overlap, repeat or come out of order,
     and the table still equals a full rebuild.

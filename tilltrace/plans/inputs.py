@@ -86,7 +86,11 @@ class Inputs:
         orders = cleaning.eligible_orders(of_day, sites, self.rules)
         return attribution.orders_with_cid(orders, self.touches)
 
+    def forms_up_to(self, as_of: date) -> DataFrame:
+        """The order forms of the lookback that ends with one day."""
+        return web.filter_lookback(self.forms, as_of, self.rules.lookback_days, "date")
+
     def attributed_on(self, day: date, as_of: date | None = None) -> DataFrame:
         """One day's orders with their visitor. The web lookback ends with `as_of`, or that day."""
-        recent = web.filter_lookback(self.forms, as_of or day, self.rules.lookback_days, "date")
+        recent = self.forms_up_to(as_of or day)
         return attribution.attribute_orders(self.orders_of(day), self.touches, recent)

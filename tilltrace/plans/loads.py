@@ -1,4 +1,9 @@
-"""Loading raw orders and touches into clean tables, with unusable rows set aside."""
+"""Loading raw orders and touches into clean tables, with unusable rows set aside.
+
+A load rebuilds its tables from all raw rows. Given a day as `loaded_before`, it is incremental: it
+adds the rows whose `loaded_at` lies between the previous load's day and the start of this one.
+Either way, running it twice doubles nothing.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +14,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilltrace.functions.days import day_start
 from tilltrace.operators.cleaning import OK, classify_orders, classify_touches
 from tilltrace.plans.inputs import Inputs
 from tilltrace.sinks.store import Store
+from tilltrace.sinks.tables import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -27,15 +34,17 @@ class Load:
         return clean.unionByName(self.quarantined.select(*clean.columns))
 
 
-def load_orders(inputs: Inputs, store: Store) -> Load:
-    """Replace the tables `orders`, split by order day, and `orders_quarantine`."""
+def load_orders(inputs: Inputs, store: Store, loaded_before: date | None = None) -> Load:
+    """Load the tables `orders`, split by order day, and `orders_quarantine`."""
     rows = classify_orders(inputs.raw.orders, inputs.sites, inputs.rules)
-    return _load(rows, store, "orders", "order_day")
+    tables = store.table("orders", "order_day"), store.table("orders_quarantine")
+    return _load(rows, *tables, loaded_before)
 
 
-def load_touches(inputs: Inputs, store: Store) -> Load:
-    """Replace the tables `touches`, which holds all ranked sources, and `touches_quarantine`."""
-    return _load(classify_touches(inputs.raw_touches, inputs.rules), store, "touches", None)
+def load_touches(inputs: Inputs, store: Store, loaded_before: date | None = None) -> Load:
+    """Load the tables `touches`, which holds all ranked sources, and `touches_quarantine`."""
+    rows = classify_touches(inputs.raw_touches, inputs.rules)
+    return _load(rows, store.table("touches"), store.table("touches_quarantine"), loaded_before)
 
 
 class LoadedInputs(Inputs):
@@ -60,8 +69,23 @@ class LoadedInputs(Inputs):
         return self.orders.where(F.col("order_day").between(day, last_day or day))
 
 
-def _load(rows: DataFrame, store: Store, name: str, partition_by: str | None) -> Load:
-    clean, quarantine = store.table(name, partition_by), store.table(f"{name}_quarantine")
-    quarantine.replace(rows.where(F.col("status") != OK))
-    clean.replace(rows.where(F.col("status") == OK).drop("status", "raw_phone", "raw_site"))
+def _load(
+    rows: DataFrame, clean: VersionedTable, quarantine: VersionedTable, loaded_before: date | None
+) -> Load:
+    is_ok = F.col("status") == OK
+    _fill(quarantine, rows.where(~is_ok), loaded_before)
+    _fill(clean, rows.where(is_ok).drop("status", "raw_phone", "raw_site"), loaded_before)
     return Load(clean.read(), quarantine.read())
+
+
+def _fill(table: VersionedTable, rows: DataFrame, loaded_before: date | None) -> None:
+    """The day is committed with the rows as their batch id, so a table knows where it stands."""
+    if loaded_before is None:
+        table.replace(rows)
+        return
+    loaded_at, batch_id = F.col("loaded_at"), loaded_before.toordinal()
+    rows = rows.where(loaded_at < day_start(loaded_before))
+    if previous := table.last_batch:
+        table.append(rows.where(loaded_at >= day_start(date.fromordinal(previous))), batch_id)
+    else:
+        table.replace(rows, batch_id)

@@ -1,10 +1,10 @@
-"""Exact reports on matching, journeys, data quality and past deliveries."""
+"""Exact reports on matching, customers, journeys, data quality and past deliveries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilltrace.analysis import deliveries, journeys, matching, quality
+from tilltrace.analysis import customers, deliveries, journeys, matching, quality
 from tilltrace.operators.conversions import conversion_events, number_occurrences
 from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import LIVE_CATEGORY
@@ -27,6 +27,12 @@ def source_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return matching.source_agreement(Inputs.from_folder(spark, folder).registered_touches)
 
 
+def source_ranking_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each possible ranking of the sources names the visitor who sent the order form."""
+    inputs = Inputs.from_folder(spark, folder)
+    return matching.source_ranking_backtest(inputs.orders, inputs.registered_touches, inputs.forms)
+
+
 def lookback_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's match rate with a web lookback of 5 to 90 days."""
     return matching.lookback_sensitivity(Inputs.from_folder(spark, folder).customer_days)
@@ -55,7 +61,18 @@ def attribution_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
 def web_order_verification(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each day's web order forms a real order later confirmed."""
     inputs = Inputs.from_folder(spark, folder)
-    return matching.web_order_verification(inputs.orders, inputs.forms)
+    return customers.web_order_verification(inputs.orders, inputs.forms)
+
+
+def session_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's visits saw a product, filled a cart, sent a form and really bought."""
+    inputs = Inputs.from_folder(spark, folder)
+    return customers.session_funnel(inputs.orders, inputs.raw.web_events, inputs.sites)
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention and lifetime value of each week's new customers, by the source that named them."""
+    return customers.customer_cohorts(Inputs.from_folder(spark, folder).customer_days)
 
 
 def multi_touch_credit(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +147,13 @@ def delivery_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_coverage(due, log.where(log.category == LIVE_CATEGORY))
 
 
+def conversion_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents delivered twice or at an outdated value, and the amount that puts each right."""
+    inputs, kept = Inputs.from_folder(spark, folder), ["loaded_at"]
+    events = number_occurrences(conversion_events(inputs.attributed, inputs.sites, keep=kept), kept)
+    return deliveries.conversion_adjustments(events, inputs.raw.delivery_log)
+
+
 def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Sent conversions against those that the analytics service recorded."""
     tables = Tables.from_folder(spark, folder)

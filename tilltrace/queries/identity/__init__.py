@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import day_start
-from tilltrace.operators import identity, links, near_phones
-from tilltrace.plans.identity import identity_table, merge_touches
+from tilltrace.operators import attribution, identity, links, near_phones
+from tilltrace.plans.identity import BucketedIdentity, IdentityTable, merge_touches
 from tilltrace.plans.inputs import Inputs
 from tilltrace.queries import RUN_DATE
+from tilltrace.session import shuffle_tasks
 from tilltrace.sinks.store import Store
 
 
@@ -23,7 +24,7 @@ def latest_touch(spark: SparkSession, folder: str) -> DataFrame:
 def identity_upsert(spark: SparkSession, folder: str, day: date = RUN_DATE) -> DataFrame:
     """Store the identities loaded before one day, merge in the rest, and show what changed."""
     touches = Inputs.from_folder(spark, folder).touches
-    table = identity_table(Store.scratch(spark), fold_every=1)
+    table = IdentityTable(Store.scratch(spark), fold_every=1)
     loaded_earlier = F.col("loaded_at") < day_start(day)
     merge_touches(touches.where(loaded_earlier), table)
     previous = table.read()
@@ -31,6 +32,15 @@ def identity_upsert(spark: SparkSession, folder: str, day: date = RUN_DATE) -> D
     return identity.identity_changes(table.read(), previous)
 
 
+def attribute_from_buckets(spark: SparkSession, folder: str, day: date = RUN_DATE) -> DataFrame:
+    """Store identities bucketed by key, and attribute one day's orders without shuffling them."""
+    inputs = Inputs.from_folder(spark, folder)
+    stored = BucketedIdentity(Store.scratch(spark), shuffle_tasks(spark))
+    merge_touches(inputs.touches, stored)
+    orders = inputs.orders_of(day)
+    return attribution.attribute_orders(orders, stored.candidates(orders), inputs.forms_up_to(day))
+
+
 def identity_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the stretches of time for which each id was a customer's best."""
     table = Store.scratch(spark).table("identity_history")

@@ -10,7 +10,7 @@ from tilltrace.sinks.store import Store
 from tilltrace.streaming.live import LiveAttributionStream
 from tilltrace.streaming.orders import MatchStatsStream, OrderConversionStream, OrderUpsertStream
 from tilltrace.streaming.pending import PendingOrderStream
-from tilltrace.streaming.receipts import DeliveryStateStream
+from tilltrace.streaming.receipts import DeliveryHealthStream, DeliveryStateStream
 from tilltrace.streaming.reports import ReportIngestStream
 from tilltrace.streaming.visitors import IdentityStream, WebTouchStream
 
@@ -71,3 +71,8 @@ def stream_report_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_delivery_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each conversion event's delivery state, kept current from the stream of attempts."""
     return DeliveryStateStream(*_streams_and_store(spark, folder)).drain().result()
+
+
+def stream_delivery_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tracker's failures per five minutes, so that an outage shows while it lasts."""
+    return DeliveryHealthStream(*_streams_and_store(spark, folder)).drain().result()

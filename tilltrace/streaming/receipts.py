@@ -1,4 +1,4 @@
-"""Following the delivery of each conversion event from the stream of its attempts."""
+"""Following the delivery of conversion events from the stream of their attempts."""
 
 from __future__ import annotations
 
@@ -6,23 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.operators.conversions import is_accepted
+from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import EVENT_KEY
+from tilltrace.sinks.store import Store
 from tilltrace.streaming.job import UpsertJob, sightings
 
 
-class DeliveryStateStream(UpsertJob):
-    """Every event's attempts and its `state`: 'pending', 'delivered' or 'doubled'.
+class AttemptJob(UpsertJob):
+    """A job on the delivery log, in which exact copies of an attempt count once.
 
-    The pending events are the queue for retries. Exact copies of an attempt count once, however
-    far apart they arrive.
+    By default that holds however far apart they arrive, so state is kept for every attempt. A
+    `lateness` such as '7 days' bounds the state by a watermark: attempts sent that long before the
+    newest one are forgotten, and are ignored if they still arrive.
     """
 
-    name = "delivery_state_stream"
     output_mode = "update"
 
+    def __init__(self, streams: Inputs, store: Store, lateness: str | None = None) -> None:
+        super().__init__(streams, store)
+        self._lateness = lateness
+
     def rows(self) -> DataFrame:
         log = self.streams.raw.delivery_log
-        return sightings(log, log.columns)
+        timed = log.withWatermark("sent_at", self._lateness) if self._lateness else log
+        return sightings(timed, log.columns)
+
+
+class DeliveryStateStream(AttemptJob):
+    """Every event's attempts and its `state`: 'pending', 'delivered' or 'doubled'.
+
+    The pending events are the queue for retries.
+    """
+
+    name = "delivery_state_stream"
 
     def changes(self, batch: DataFrame) -> DataFrame:
         attempts = batch.where("is_new").withColumns(
@@ -51,3 +67,25 @@ class DeliveryStateStream(UpsertJob):
             )
             .withColumn("state", state)
         )
+
+
+class DeliveryHealthStream(AttemptJob):
+    """Each tracker's attempts and failures per five minutes; `failing` if most of them failed."""
+
+    name = "delivery_health_stream"
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        attempts = batch.where("is_new").select(
+            "tracker",
+            F.window("sent_at", "5 minutes")["start"].alias("slot_start"),
+            F.lit(1).alias("attempts"),
+            (~is_accepted()).cast("int").alias("failures"),
+        )
+        return self.reduce(attempts)
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("tracker", "slot_start")
+            .agg(F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures"))
+            .withColumn("failing", 2 * F.col("failures") > F.col("attempts"))
+        )

@@ -5,7 +5,7 @@ No watermark is set: a touch counts however late it is, so no key may be forgott
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.operators.identity import ranked_touch, touch_rank
@@ -15,22 +15,25 @@ from tilltrace.streaming.job import UpsertJob, sightings
 
 
 class IdentityStream(UpsertJob):
-    """The best valid touch of every key, and how many valid `touches` the key has had."""
+    """The best valid touch of every key, and how many valid `touches` the key has had.
+
+    Both can be merged from those of each batch, so the job needs no state beside its table.
+    """
 
     name = "identity_stream"
-    output_mode = "update"
 
     def rows(self) -> DataFrame:
-        return self._best(self.streams.touches, F.count("*"))
+        return self.streams.touches.drop("loaded_at")
 
-    def reduce(self, rows: DataFrame) -> DataFrame:
-        # Each stored row is a key's running total, so the greatest is the current one.
-        return self._best(rows, F.max("touches"))
+    def changes(self, batch: DataFrame) -> DataFrame:
+        return self.reduce(batch.withColumn("touches", F.lit(1)))
 
-    @staticmethod
-    def _best(touches: DataFrame, count: Column) -> DataFrame:
-        best = touches.groupBy(*KEY).agg(F.max(touch_rank()).alias("best"), count.alias("touches"))
-        return best.select("site", "phone", *ranked_touch("best"), "touches")
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*KEY)
+            .agg(F.max(touch_rank()).alias("best"), F.sum("touches").alias("touches"))
+            .select("site", "phone", *ranked_touch("best"), "touches")
+        )
 
 
 class WebTouchStream(UpsertJob):
