@@ -88,6 +88,11 @@ def test_the_flagship_plan_prunes_its_scans_and_stays_in_the_jvm(spark, example)
     assert not re.search(r"Filter .*regexp_replace", plan), "phones would be cleaned twice"
 
 
+def test_attributing_all_days_takes_two_shuffles(spark, example):
+    plan = executed_plan(Inputs.from_folder(spark, example).attributed)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_the_audit_sample_draws_real_orders_from_every_stratum(spark, cluster_like, awkward):
     def draw(session):
         return attribution_audit_sample(Inputs.from_folder(session, awkward).attributed).toArrow()

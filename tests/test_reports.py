@@ -14,6 +14,7 @@ from tests.building import frame, rows_of, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tilltrace import Inputs, ReportService, Tables
 from tilltrace.operators import reports
+from tilltrace.operators.web import web_touches_from_events
 from tilltrace.plans import reports as jobs
 from tilltrace.queries import RUN_DATE
 from tilltrace.queries.catalog import sql_definitions, with_terms
@@ -164,7 +165,9 @@ def test_a_paged_service_and_raw_hits_give_the_same_web_touches(inputs, store):
         }
 
     pulled = jobs.touches_from_service(ReportService(fetch, tasks=4))(inputs, store, RUN_DATE)
-    assert_same_rows(pulled, jobs.touches_from_events(inputs, store, RUN_DATE))
+    assert_same_rows(pulled, web_touches_from_events(inputs.raw.web_events, inputs.sites, RUN_DATE))
+    computed = jobs.touches_from_events(inputs, store, RUN_DATE)
+    assert_same_rows(pulled.drop("unique_events"), computed)
     assert pulled.count() == 5
 
 

@@ -13,8 +13,10 @@ from tests.comparing import assert_same_rows
 from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.operators.skew import (
     HOT_GROUP_SETTING,
+    IS_FACT,
     SLICE,
     Fold,
+    interleave,
     lookup,
     number_rows,
     repeat_rows,
@@ -79,6 +81,23 @@ def test_a_salted_lookup_spreads_copies_without_adaptive_execution(spark):
     assert largest_share(salted_lookup(facts, table, ["key"]), task) < 0.3
 
 
+def test_interleaving_gives_an_as_of_join_and_spreads_the_hot_key(lopsided):
+    facts = lopsided.where("key IS NOT NULL").selectExpr("key", "at", "pmod(at, 9) AS day")
+    table = lopsided.groupBy("key", F.expr("pmod(at, 4) * 2 + 1 AS day")).agg(F.sum("x").alias("x"))
+    timeline, of_key = interleave(facts, table, ["key"])
+    joined = timeline.withColumns(
+        {"x": F.max("x").over(of_key.orderBy("day")), "company": F.count(IS_FACT).over(of_key)}
+    ).where(IS_FACT)
+    expected = facts.sparkSession.sql(
+        """SELECT at, max(x) AS x FROM {facts} f LEFT JOIN {table} t
+           ON t.key = f.key AND t.day <= f.day GROUP BY at""",
+        facts=facts,
+        table=table,
+    )
+    assert_same_rows(joined.select("at", "x"), expected)
+    assert max(rows_of(joined, "company")) < (ROWS / 3 / 4,)
+
+
 def test_a_lookup_can_match_null_keys(lopsided):
     sizes = lookup(lopsided, lopsided.groupBy("key").count(), ["key"], nulls_match=True)
     assert set(rows_of(sizes.where("key IS NULL"), "count")) == {(ROWS // 6,)}
@@ -111,10 +130,16 @@ def test_running_aggregates_equal_plain_windows(lopsided):
     assert largest_share(result.where("key = 'hot'"), F.col(SLICE)) < 0.3
 
 
-def test_row_numbers_equal_a_plain_window_even_for_a_flood_of_copies(lopsided):
+@pytest.mark.parametrize("ranged", [False, True])
+def test_row_numbers_equal_a_plain_window_even_for_a_flood_of_copies(lopsided, ranged):
     rows = lopsided.selectExpr("key", "if(at > 0, 500, x) AS x")
     numbers = F.row_number().over(Window.partitionBy("key").orderBy("x")).cast("long")
-    assert_same_rows(number_rows(rows, ["key"], ["x"], "n"), rows.withColumn("n", numbers))
+    assert_same_rows(number_rows(rows, ["key"], ["x"], "n", ranged), rows.withColumn("n", numbers))
+
+
+def test_ranged_row_numbers_take_a_single_shuffle(lopsided):
+    plan = executed_plan(number_rows(lopsided, ["x", "key"], ["at"], "n", ranged=True))
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
 
 
 def test_a_large_count_is_expanded_by_many_tasks(session):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import utc_day
@@ -17,7 +17,7 @@ from tilltrace.functions.numbers import finite, percent, total
 from tilltrace.operators.frames import stack
 from tilltrace.operators.identity import best_touches, source_ids, touch_rank
 from tilltrace.operators.key_filter import prefilter_by_keys
-from tilltrace.operators.skew import Fold, lookup, running, salted_lookup
+from tilltrace.operators.skew import IS_FACT, Fold, interleave, lookup, running, salted_lookup
 from tilltrace.operators.web import web_rank
 from tilltrace.rules import DEFAULT_RULES, KEY, NO_SOURCE, WEB_SOURCE
 
@@ -97,10 +97,34 @@ def attribute_orders(orders: DataFrame, touches: DataFrame, web_touches: DataFra
     )
 
 
-def _days_so_far() -> WindowSpec:
-    """A key's rows up to each day. With one row per key and day, the calendar bounds its size."""
-    by_day = Window.partitionBy(*KEY).orderBy("order_day")
-    return by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _dated_candidates(touches: DataFrame, web_touches: DataFrame) -> DataFrame:
+    """Each candidate as a `touch` or a `web` rank, under the first `order_day` on which it counts.
+
+    Touches count however they are dated, so they get the null day, which sorts first.
+    """
+    return stack(
+        touches.select(*KEY, touch_rank().alias("touch")),
+        web_touches.where("cid IS NOT NULL AND date IS NOT NULL").select(
+            *KEY, F.col("date").alias("order_day"), F.struct("date", "cid").alias("web")
+        ),
+    )
+
+
+def _web_age() -> Column:
+    return F.datediff("order_day", "web.date")
+
+
+def _on_web(lookback_days: int) -> Column:
+    return (_web_age() < lookback_days).eqNullSafe(True)
+
+
+def _winner(lookback_days: int) -> list[Column]:
+    """The `cid` and its `source`, from the best `touch` and the newest `web` rank up to a day."""
+    on_web = _on_web(lookback_days)
+    return [
+        F.coalesce("touch.cid", F.when(on_web, F.col("web.cid"))).alias("cid"),
+        F.coalesce("touch.source", F.when(on_web, WEB_SOURCE).otherwise(NO_SOURCE)).alias("source"),
+    ]
 
 
 def customer_days(
@@ -119,13 +143,9 @@ def customer_days(
         sole: whether exactly one source had a candidate.
         web_age: days since the key's last web touch with an id, even beyond the lookback.
     """
-    # Touches count however they are dated, so they get the null day, which sorts first.
     timeline = stack(
-        orders.select(*KEY, "order_day", F.col("date").alias("ordered_at"), "amount"),
-        touches.select(*KEY, touch_rank().alias("touch")),
-        web_touches.where("cid IS NOT NULL AND date IS NOT NULL").select(
-            *KEY, F.col("date").alias("order_day"), F.struct("date", "cid").alias("web")
-        ),
+        orders.select(*CUSTOMER_DAY, F.col("date").alias("ordered_at"), "amount"),
+        _dated_candidates(touches, web_touches),
     )
     days = timeline.groupBy(*CUSTOMER_DAY).agg(
         F.count("ordered_at").alias("orders"),
@@ -136,7 +156,8 @@ def customer_days(
         F.min("touch.trust").alias("least_trust"),
         F.max("web").alias("web"),
     )
-    so_far = _days_so_far()
+    # One row per key and day, so the calendar bounds this window.
+    so_far = Window.partitionBy(*KEY).orderBy("order_day")
     known = days.withColumns(
         {
             "touch": F.max("touch").over(so_far),
@@ -144,8 +165,7 @@ def customer_days(
             "web": F.max("web").over(so_far),
         }
     )
-    web_age = F.datediff("order_day", "web.date")
-    on_web = (web_age < lookback_days).eqNullSafe(True)
+    on_web = _on_web(lookback_days)
     one_touch_source = F.col("touch.trust") == F.col("least_trust")
     return known.where("orders > 0").select(
         *KEY,
@@ -154,10 +174,9 @@ def customer_days(
         "revenue",
         "first_order",
         "last_order",
-        F.coalesce("touch.cid", F.when(on_web, F.col("web.cid"))).alias("cid"),
-        F.coalesce("touch.source", F.when(on_web, WEB_SOURCE).otherwise(NO_SOURCE)).alias("source"),
+        *_winner(lookback_days),
         F.when(F.col("touch").isNull(), on_web).otherwise(one_touch_source & ~on_web).alias("sole"),
-        web_age.alias("web_age"),
+        _web_age().alias("web_age"),
     )
 
 
@@ -167,9 +186,20 @@ def attribute_each_day(
     web_touches: DataFrame,
     lookback_days: int = DEFAULT_RULES.lookback_days,
 ) -> DataFrame:
-    """Add `cid` and `source` to orders of any days, each day with its own web lookback."""
-    days = customer_days(orders, touches, web_touches, lookback_days)
-    return salted_lookup(orders, days.select(*CUSTOMER_DAY, "cid", "source"), CUSTOMER_DAY)
+    """Add `cid` and `source` to orders of any days, each day with its own web lookback.
+
+    Candidates are reduced to one row per key and day. The orders are shuffled once, to meet them.
+    """
+    ranks = ("touch", "web")
+    candidates = (
+        _dated_candidates(touches, web_touches)
+        .groupBy(*CUSTOMER_DAY)
+        .agg(*(F.max(rank).alias(rank) for rank in ranks))
+    )
+    timeline, of_key = interleave(orders, candidates, KEY)
+    best_so_far = {rank: F.max(rank).over(of_key.orderBy("order_day")) for rank in ranks}
+    known = timeline.withColumns(best_so_far).where(IS_FACT)
+    return known.select(*orders.columns, *_winner(lookback_days))
 
 
 def attribute_at_order_time(orders: DataFrame, touches: DataFrame) -> DataFrame:
@@ -194,26 +224,25 @@ def attribute_at_order_time(orders: DataFrame, touches: DataFrame) -> DataFrame:
 
 def reattribution_changes(orders: DataFrame, touches: DataFrame) -> DataFrame:
     """Orders whose best id today differs from the best one loaded when their day ended."""
-    timeline = stack(
-        orders.select(*KEY, "order_day"),
-        touches.select(*KEY, utc_day("loaded_at").alias("order_day"), touch_rank().alias("touch")),
+    loads = touches.groupBy(*KEY, utc_day("loaded_at").alias("order_day")).agg(
+        F.max(touch_rank()).alias("touch")
     )
-    days = timeline.groupBy(*CUSTOMER_DAY).agg(
-        F.max("touch").alias("touch"), F.bool_or(F.col("touch").isNull()).alias("ordered")
-    )
-    so_far = _days_so_far()
-    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    timeline, of_key = interleave(orders, loads, KEY)
+    so_far = of_key.orderBy("order_day")
+    ever = so_far.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     change = (
         F.when(F.col("was").isNull(), "found")
         .when(F.col("was.source") != F.col("now.source"), "better_source")
         .otherwise("same_source")
     )
-    changed = (
-        days.withColumns({"was": F.max("touch").over(so_far), "now": F.max("touch").over(ever)})
-        .where("ordered AND was.cid IS DISTINCT FROM now.cid")
+    return (
+        timeline.withColumns({"was": F.max("touch").over(so_far), "now": F.max("touch").over(ever)})
+        .where(f"{IS_FACT} AND was.cid IS DISTINCT FROM now.cid")
         .select(
-            *KEY,
-            "order_day",
+            "date",
+            "doc",
+            "site",
+            "phone",
             F.col("was.cid").alias("cid_then"),
             F.col("was.source").alias("source_then"),
             F.col("now.cid").alias("cid_now"),
@@ -221,9 +250,6 @@ def reattribution_changes(orders: DataFrame, touches: DataFrame) -> DataFrame:
             change.alias("change"),
         )
     )
-    return salted_lookup(orders, changed, CUSTOMER_DAY, "inner").select(
-        "date", "doc", "site", "phone", "cid_then", "source_then", "cid_now", "source_now", "change"
-    )
 
 
 def filter_matched(attributed: DataFrame) -> DataFrame:

@@ -44,13 +44,18 @@ def conversion_events(
     )
 
 
-def number_occurrences(events: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+def number_occurrences(
+    events: DataFrame, kept: Sequence[str] = (), by_day: bool = False
+) -> DataFrame:
     """Add `occurrence`, which tells apart a day's events with the same tracker and label.
 
-    `kept` names any further columns that the events carry.
+    `kept` names any further columns that the events carry. With `by_day`, each task of the result
+    holds few days, ready to be written into their folders.
     """
-    group = ["label", "run_date", "tracker", "category"]
-    numbered = number_rows(events, group, ["value", "cid", *kept], "occurrence")
+    # Spark sorts on a prefix of the first column, and labels differ more often than days.
+    lead = ["run_date", "label"] if by_day else ["label", "run_date"]
+    group, order = [*lead, "tracker", "category"], ["value", "cid", *kept]
+    numbered = number_rows(events, group, order, "occurrence", ranged=by_day)
     return numbered.withColumn("occurrence", F.col("occurrence").cast("int"))
 
 

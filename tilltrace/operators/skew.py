@@ -7,12 +7,14 @@ do not, so every one whose groups have no natural bound goes through this module
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tilltrace.operators.frames import stack
 from tilltrace.session import shuffle_tasks
 from tilltrace.sinks.folders import materialize
 
@@ -21,9 +23,9 @@ HOT_GROUP_SETTING = "spark.tilltrace.hotGroupRows"
 HOT_GROUP_ROWS = 20_000
 
 SLICE = "slice"
+IS_FACT = "is_fact"
 
 _SAMPLES_PER_HOT_GROUP = 50
-_SALTED_KEYS = 100
 _ROUTE = "_route"
 _SALT = "_salt"
 _GROUP = "_group"
@@ -33,24 +35,46 @@ def _hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
 
 
-def in_hot_group(rows: DataFrame, group: Sequence[str], most: int) -> Column | None:
-    """A condition that holds in the `most` largest hot groups; None if no group is hot.
+def _hot_groups(rows: DataFrame, group: Sequence[str]) -> dict[int, int]:
+    """The hash of each hot group, largest first, and the number of tasks that it should fill.
 
-    Sizes come from a sample. That decides only the route that a group takes, never a result.
+    Sizes come from a sample. That decides only the route that a group takes, never a result. No
+    more groups are listed than a shuffle has tasks, as any other is smaller than a task's share.
     """
-    threshold = _hot_rows(rows)
+    threshold, tasks = _hot_rows(rows), shuffle_tasks(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / threshold)
-    group_hash = F.xxhash64(*group)
+    least = fraction * threshold
     largest = (
         rows.select(*group)
         .sample(fraction, seed=0)
-        .groupBy(group_hash.alias("hash"))
+        .groupBy(F.xxhash64(*group))
         .count()
-        .where(F.col("count") >= fraction * threshold)
+        .where(F.col("count") >= least)
         .orderBy(F.desc("count"))
-        .take(most)
+        .take(tasks)
+    )
+    return {group_hash: min(tasks, math.ceil(count / least)) for group_hash, count in largest}
+
+
+def _salted(
+    facts: DataFrame, table: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+    """Both sides with the hot keys of the facts salted, and the columns on which they now meet.
+
+    The facts of a hot key stay spread out as they were read, and only that key's table rows are
+    repeated. The salt is the number of the input partition, which a retry does not change.
+    """
+    hot = _hot_groups(facts, on)
+    if not hot:
+        return facts, table, on
+    key_hash, hashes = F.xxhash64(*on), list(hot)
+    tasks_of = F.map_from_arrays(F.lit(hashes), F.lit(list(hot.values())))
+    salts = F.when(key_hash.isin(hashes), tasks_of[key_hash]).otherwise(1)
+    return (
+        facts.withColumn(_SALT, F.spark_partition_id() % salts),
+        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+        [*on, _SALT],
     )
-    return group_hash.isin([row["hash"] for row in largest]) if largest else None
 
 
 def lookup(
@@ -88,19 +112,24 @@ def salted_lookup(
     how: str = "left",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """A `lookup` that first finds the hottest keys and salts them. It reads the facts twice.
+    """A `lookup` that first finds the hot keys and salts them. It reads the facts twice.
 
-    Adaptive execution measures skew in compressed bytes, and so underrates a flood of copies. Here
-    the facts of a hot key stay as spread out as they were read, and only that key's table rows are
-    repeated. The salt is the number of the input partition, which a retry does not change.
+    Adaptive execution alone measures skew in compressed bytes, and so underrates a flood of copies.
+    """
+    return lookup(*_salted(facts, table, on), how, nulls_match).drop(_SALT)
+
+
+def interleave(
+    facts: DataFrame, table: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, WindowSpec]:
+    """Stack facts, marked by `IS_FACT`, with a table that has a bounded number of rows per key.
+
+    In the window that comes with the rows, each fact sees all table rows of its key, though not
+    all other facts, because hot keys are salted. Ordered by time, it makes an as-of join in one
+    shuffle and without pairing rows. The facts are read twice.
     """
-    is_hot = in_hot_group(facts, on, most=_SALTED_KEYS)
-    if is_hot is None:
-        return lookup(facts, table, on, how, nulls_match)
-    salts = F.when(is_hot, shuffle_tasks(facts.sparkSession)).otherwise(1)
-    facts = facts.withColumn(_SALT, F.spark_partition_id() % salts)
-    table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(facts, table, [*on, _SALT], how, nulls_match).drop(_SALT)
+    facts, table, on = _salted(facts, table, on)
+    return stack(facts.withColumn(IS_FACT, F.lit(True)), table), Window.partitionBy(*on)
 
 
 @dataclass(frozen=True)
@@ -130,9 +159,9 @@ class Fold:
 def split_hot_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Compute rows once, and return those of ordinary groups and those of hot groups, if any."""
     rows = materialize(rows)
-    # Beyond as many groups as there are partitions, each is smaller than an average partition.
-    is_hot = in_hot_group(rows, group, most=shuffle_tasks(rows.sparkSession))
-    return (rows, None) if is_hot is None else (rows.where(~is_hot), rows.where(is_hot))
+    hot = _hot_groups(rows, group)
+    is_hot = F.xxhash64(*group).isin(list(hot))
+    return (rows.where(~is_hot), rows.where(is_hot)) if hot else (rows, None)
 
 
 def running(
@@ -205,14 +234,19 @@ def repeat_rows(rows: DataFrame, copies: str, index: str) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], number: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], number: str, ranged: bool = False
 ) -> DataFrame:
     """Number the rows of each group from 1, like `row_number`, for groups of any size.
 
     Rows that agree in `group` and `order` must be exact copies. In a hot group they are counted
     first and repeated at the end, so they need no random tie-breaker that a retry could change.
+
+    If `ranged`, each task gets adjacent groups and as many rows as the others. The result can then
+    be written into one folder per value of the first column without another shuffle.
     """
     ordinary, hot = split_hot_groups(rows, group)
+    if ranged:
+        ordinary = ordinary.repartitionByRange(*group)
     in_order = Window.partitionBy(*group).orderBy(*order)
     result = ordinary.withColumn(number, F.row_number().over(in_order).cast("long"))
     if hot is None:

@@ -29,11 +29,13 @@ def write_conversions(
 
     Other days are left alone, and a day without events ends up empty. Returns what was written.
     """
-    outbox, numbered = store.outbox(category), conversions.number_occurrences(events)
+    one_day = days is not None and days[0] == days[1]
+    numbered = conversions.number_occurrences(events, by_day=not one_day)
+    outbox = store.outbox(category)
     if days:
         outbox.replace_days(numbered, *days)
     else:
-        outbox.replace(numbered)
+        outbox.replace(numbered, rebalance=False)
     return outbox.read_last_write()
 
 

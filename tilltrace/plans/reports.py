@@ -17,7 +17,7 @@ from tilltrace.sinks.tables import FOLD_EVERY, KeyedTable
 from tilltrace.sources import report_service
 from tilltrace.sources.report_service import ReportService
 
-# Yields the web touches of the lookback that ends with a given day.
+# Yields the web touches (site, phone, cid and date) of the lookback that ends with a given day.
 WebSource = Callable[[Inputs, Store, date], DataFrame]
 
 _REPORT_ROW_KEY = ("client_id", "event_label", "date", "view_id")
@@ -59,7 +59,9 @@ def check_reports(payloads: DataFrame, store: Store, strict: bool = False) -> Da
 def touches_from_events(inputs: Inputs, store: Store, as_of: date) -> DataFrame:
     """A `WebSource` that computes the report itself, from raw hits."""
     raw = inputs.raw
-    return materialize(web.web_touches_from_events(raw.web_events, raw.sites, as_of, inputs.rules))
+    touches = web.web_touches_from_events(raw.web_events, raw.sites, as_of, inputs.rules)
+    # No job reads the session counts, and they would take a second shuffle.
+    return materialize(touches.drop("unique_events"))
 
 
 def touches_from_logged_reports(inputs: Inputs, store: Store, as_of: date) -> DataFrame:

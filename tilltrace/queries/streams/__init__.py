@@ -23,6 +23,12 @@ def _streams_and_store(spark: SparkSession, folder: str) -> tuple[Inputs, Store]
     return streams, Store.scratch(spark)
 
 
+def _streams_store_and_history(spark: SparkSession, folder: str) -> tuple[Inputs, Store, Inputs]:
+    """Each batch of such a job makes a pass over history, so its backlog is one batch."""
+    streams = Inputs.streamed_from_folder(spark, folder)
+    return streams, Store.scratch(spark), Inputs.from_folder(spark, folder)
+
+
 def stream_identity_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's best visitor id, kept current from the streams of touches."""
     return IdentityStream(*_streams_and_store(spark, folder)).drain().result().drop("priority")
@@ -40,14 +46,12 @@ def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_order_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """The outbox that results from turning orders into events as they arrive."""
-    history = Inputs.from_folder(spark, folder)
-    return OrderConversionStream(*_streams_and_store(spark, folder), history).drain().result()
+    return OrderConversionStream(*_streams_store_and_history(spark, folder)).drain().result()
 
 
 def stream_match_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly match rates per site, kept current from the stream of orders."""
-    history = Inputs.from_folder(spark, folder)
-    return MatchStatsStream(*_streams_and_store(spark, folder), history).drain().result()
+    return MatchStatsStream(*_streams_store_and_history(spark, folder)).drain().result()
 
 
 def stream_pending_orders(spark: SparkSession, folder: str) -> DataFrame:

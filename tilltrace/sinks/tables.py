@@ -107,16 +107,19 @@ class VersionedTable:
         if not self.has_batch(batch_id):
             self._commit(rows, self._write(rows, rebalance), replacing, batch_id)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None, rebalance: bool = True) -> None:
         """Start the table afresh with these rows. Earlier batches are forgotten with theirs."""
-        manifest = _Manifest(rows.schema.jsonValue(), [], self._write(rows), batch_id)
+        manifest = _Manifest(rows.schema.jsonValue(), [], self._write(rows, rebalance), batch_id)
         self._publish(self.version + 1, manifest)
 
     def replace_days(self, rows: DataFrame, first: date, last: date | None = None) -> None:
-        """Replace the day partitions from `first` to `last`; days without rows end up empty."""
+        """Replace the day partitions from `first` to `last`; days without rows end up empty.
+
+        Rows are written by the tasks that hold them, so each task should hold only a few days.
+        """
         self._need_partitions()
         start, end = first.isoformat(), (last or first).isoformat()
-        added = self._write(rows, rebalance=start != end)
+        added = self._write(rows, rebalance=False)
         if stray := [folder for folder in added if not start <= _partition(folder) <= end]:
             raise ValueError(f"rows lie outside the replaced days {start} to {end}: {stray[0]}")
         self._commit(rows, added, {day for day in self._depths() if start <= day <= end})
