@@ -15,6 +15,7 @@ from tilltrace.analysis.matching import attribution_audit_sample
 from tilltrace.operators import attribution, cleaning
 from tilltrace.queries import RUN_DATE, conversions
 from tilltrace.queries import attribution as queries
+from tilltrace.queries.analysis import unmatched_reasons
 
 
 @pytest.fixture(scope="module")
@@ -88,9 +89,11 @@ def test_the_flagship_plan_prunes_its_scans_and_stays_in_the_jvm(spark, example)
     assert not re.search(r"Filter .*regexp_replace", plan), "phones would be cleaned twice"
 
 
-def test_attributing_all_days_takes_two_shuffles(spark, example):
-    plan = executed_plan(Inputs.from_folder(spark, example).attributed)
-    assert plan.count("Exchange hashpartitioning") == 2
+def test_jobs_on_all_days_take_two_shuffles_and_one_pass_over_the_hits(spark, example):
+    for rows in (Inputs.from_folder(spark, example).attributed, unmatched_reasons(spark, example)):
+        plan = executed_plan(rows)
+        assert plan.count("Exchange hashpartitioning") == 2
+        assert len(re.findall(r"FileScan parquet \[[^]]*client_id", plan)) == 1
 
 
 def test_the_audit_sample_draws_real_orders_from_every_stratum(spark, cluster_like, awkward):

@@ -84,7 +84,8 @@ def test_a_salted_lookup_spreads_copies_without_adaptive_execution(spark):
 def test_interleaving_gives_an_as_of_join_and_spreads_the_hot_key(lopsided):
     facts = lopsided.where("key IS NOT NULL").selectExpr("key", "at", "pmod(at, 9) AS day")
     table = lopsided.groupBy("key", F.expr("pmod(at, 4) * 2 + 1 AS day")).agg(F.sum("x").alias("x"))
-    timeline, of_key = interleave(facts, table, ["key"])
+    timeline, salted_key = interleave(facts, table, ["key"])
+    of_key = Window.partitionBy(*salted_key)
     joined = timeline.withColumns(
         {"x": F.max("x").over(of_key.orderBy("day")), "company": F.count(IS_FACT).over(of_key)}
     ).where(IS_FACT)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tilltrace.functions.numbers import total
 from tilltrace.operators import cleaning
 from tilltrace.operators.attribution import CUSTOMER_DAY
+from tilltrace.operators.conversions import lookup_tracker
 from tilltrace.operators.frames import stack, with_totals
 from tilltrace.operators.identity import source_ids
-from tilltrace.operators.skew import lookup, repeat_rows, salted_lookup
+from tilltrace.operators.skew import IS_FACT, interleave, repeat_rows
 from tilltrace.rules import DEFAULT_RULES, KEY, NO_SOURCE, WEB_SOURCE, Rules
 from tilltrace.sinks.folders import materialize
 
@@ -133,9 +134,9 @@ def source_agreement(
 
 def unmatched_reasons(
     orders: DataFrame,
-    days: DataFrame,
     raw_touches: DataFrame,
     forms: DataFrame,
+    sites: DataFrame,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each order without a visitor, with the first `reason` that applies:
@@ -146,30 +147,40 @@ def unmatched_reasons(
     - 'short_phone': its phone has too few digits;
     - 'never_seen'.
     """
-    keyed = raw_touches.where(cleaning.has_key())
-    valid = F.col("status") == cleaning.OK
-    sightings = stack(
-        cleaning.classify_touches(keyed, rules).select(*KEY, valid.alias("valid")),
-        forms.select(*KEY),
+    checked = raw_touches.withColumn("valid", cleaning.touch_status(rules) == cleaning.OK)
+    # Unregistered sites are pooled as null, so the registry and the calendar bound a phone's rows.
+    touches = lookup_tracker(cleaning.keyed_rows(checked, rules), sites).select(
+        "phone", F.when(F.col("tracker").isNotNull(), F.col("site")).alias("site"), "valid"
     )
-    # `valid` is null for a key that was seen on the web only.
-    seen = materialize(sightings.groupBy(*KEY).agg(F.bool_or("valid").alias("valid")))
-    at_key = seen.select(
-        *KEY,
-        F.when(F.col("valid").isNull(), "unusable_web_event")
-        .otherwise("invalid_touch")
-        .alias("at_key"),
+    usable_on = F.when(F.col("cid").isNotNull(), F.col("date")).alias("order_day")
+    sightings = (
+        stack(touches, forms.select(*KEY, usable_on))
+        .groupBy(*CUSTOMER_DAY)
+        .agg(F.bool_or("valid").alias("valid"), F.max("order_day").alias("form_day"))
     )
-    at_phone = seen.where("valid").select("phone", F.lit("other_site").alias("at_phone")).distinct()
-    short = F.when(F.length("phone") < rules.phone_digits, "short_phone")
-    reason = F.coalesce("at_key", "at_phone", short, F.lit("never_seen"))
-
-    unmatched = days.where(F.col("cid").isNull()).select(*CUSTOMER_DAY)
-    reasons = lookup(lookup(unmatched, at_key, KEY), at_phone, ["phone"]).select(
-        *CUSTOMER_DAY, reason.alias("reason")
+    timeline, phone = interleave(orders, sightings, ["phone"])
+    of_key = Window.partitionBy(*phone, "site").orderBy("order_day")
+    ever = of_key.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reason = (
+        F.when(~F.col("valid_here"), "invalid_touch")
+        .when(F.col("seen_here"), "unusable_web_event")
+        .when(F.col("valid_anywhere"), "other_site")
+        .when(F.length("phone") < rules.phone_digits, "short_phone")
+        .otherwise("never_seen")
+    )
+    matched = F.col("valid_here") | (F.col("web_age") < rules.lookback_days)
+    return (
+        timeline.withColumn("valid_anywhere", F.bool_or("valid").over(Window.partitionBy(*phone)))
+        .withColumns(
+            {
+                "valid_here": F.bool_or("valid").over(ever),
+                "seen_here": F.bool_or(F.isnull(IS_FACT)).over(ever),
+                "web_age": F.datediff("order_day", F.max("form_day").over(of_key)),
+            }
+        )
+        .where(F.col(IS_FACT) & ~matched.eqNullSafe(True))
+        .select("date", "doc", "site", "phone", reason.alias("reason"))
     )
-    explained = salted_lookup(orders, reasons, CUSTOMER_DAY, "inner")
-    return explained.select("date", "doc", "site", "phone", "reason")
 
 
 def attribution_audit_sample(attributed: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:

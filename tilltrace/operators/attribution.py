@@ -196,10 +196,10 @@ def attribute_each_day(
         .groupBy(*CUSTOMER_DAY)
         .agg(*(F.max(rank).alias(rank) for rank in ranks))
     )
-    timeline, of_key = interleave(orders, candidates, KEY)
-    best_so_far = {rank: F.max(rank).over(of_key.orderBy("order_day")) for rank in ranks}
-    known = timeline.withColumns(best_so_far).where(IS_FACT)
-    return known.select(*orders.columns, *_winner(lookback_days))
+    timeline, customer = interleave(orders, candidates, KEY)
+    so_far = Window.partitionBy(*customer).orderBy("order_day")
+    known = timeline.withColumns({rank: F.max(rank).over(so_far) for rank in ranks})
+    return known.where(IS_FACT).select(*orders.columns, *_winner(lookback_days))
 
 
 def attribute_at_order_time(orders: DataFrame, touches: DataFrame) -> DataFrame:
@@ -227,8 +227,8 @@ def reattribution_changes(orders: DataFrame, touches: DataFrame) -> DataFrame:
     loads = touches.groupBy(*KEY, utc_day("loaded_at").alias("order_day")).agg(
         F.max(touch_rank()).alias("touch")
     )
-    timeline, of_key = interleave(orders, loads, KEY)
-    so_far = of_key.orderBy("order_day")
+    timeline, customer = interleave(orders, loads, KEY)
+    so_far = Window.partitionBy(*customer).orderBy("order_day")
     ever = so_far.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     change = (
         F.when(F.col("was").isNull(), "found")

@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrace.operators.frames import stack
@@ -121,15 +121,15 @@ def salted_lookup(
 
 def interleave(
     facts: DataFrame, table: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, WindowSpec]:
+) -> tuple[DataFrame, Sequence[str]]:
     """Stack facts, marked by `IS_FACT`, with a table that has a bounded number of rows per key.
 
-    In the window that comes with the rows, each fact sees all table rows of its key, though not
-    all other facts, because hot keys are salted. Ordered by time, it makes an as-of join in one
-    shuffle and without pairing rows. The facts are read twice.
+    Returns the rows and the columns to partition a window by. In that window each fact sees all
+    table rows of its key, though not all other facts, because hot keys are salted. Ordered by time,
+    it makes an as-of join in one shuffle and without pairing rows. The facts are read twice.
     """
     facts, table, on = _salted(facts, table, on)
-    return stack(facts.withColumn(IS_FACT, F.lit(True)), table), Window.partitionBy(*on)
+    return stack(facts.withColumn(IS_FACT, F.lit(True)), table), on
 
 
 @dataclass(frozen=True)

@@ -41,9 +41,7 @@ def lookback_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Why each unmatched order found no visitor."""
     inputs = Inputs.from_folder(spark, folder)
-    return matching.unmatched_reasons(
-        inputs.orders, inputs.customer_days, inputs.raw_touches, inputs.forms
-    )
+    return matching.unmatched_reasons(inputs.orders, inputs.raw_touches, inputs.forms, inputs.sites)
 
 
 def visitor_revenue(spark: SparkSession, folder: str) -> DataFrame:
