@@ -34,8 +34,9 @@ PHONE = "9000000001"  # made up
 
 
 @pytest.fixture(autouse=True)
-def fold_on_the_third_batch(monkeypatch) -> None:
+def fold_and_pack_on_the_third_batch(monkeypatch) -> None:
     monkeypatch.setattr(StreamJob, "fold_every", 2)
+    monkeypatch.setattr(StreamJob, "pack_every", 3)
 
 
 def in_any_order() -> list[dict]:

@@ -115,6 +115,17 @@ def test_compacting_keeps_the_rows_and_the_last_batch(store, days):
     assert (rows_of(table.read()), table.depth(), table.last_batch) == (before, 1, 2)
 
 
+def test_packing_rewrites_each_row_once_and_keeps_the_last_batch(store, days):
+    table, depths = store.table("t", "day"), []
+    for batch_id in range(7):
+        table.append(days((MON, batch_id)), batch_id)
+        table.pack(3)
+        depths.append(table.depth())
+        assert table.has_batch(batch_id)
+    assert depths == [1, 2, 1, 2, 3, 2, 3]
+    assert rows_of(table.read()) == [(MON, n) for n in range(7)]
+
+
 def test_a_read_opens_one_manifest_however_many_commits_there_are(store, days, monkeypatch):
     table, opened, read_text = store.table("t"), [], Folder.read_text
     for n in range(3):

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from tilltrace.sinks.folders import Folder
 
 _REVISION = "revision"
+_PACKED = "-packed"
 
 FOLD_EVERY = 16
 
@@ -50,6 +51,10 @@ def _partition(folder: str) -> str:
     return folder.rpartition("/")[0].partition("=")[2]
 
 
+def _within(partitions: Collection[str]) -> Callable[[str], bool]:
+    return lambda folder: _partition(folder) in partitions
+
+
 def _manifest_name(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
@@ -105,7 +110,7 @@ class VersionedTable:
         With `rebalance` off, each task writes its own rows without a shuffle.
         """
         if not self.has_batch(batch_id):
-            self._commit(rows, self._write(rows, rebalance), replacing, batch_id)
+            self._commit(rows, self._write(rows, rebalance), _within(replacing), batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, rebalance: bool = True) -> None:
         """Start the table afresh with these rows. Earlier batches are forgotten with theirs."""
@@ -122,13 +127,13 @@ class VersionedTable:
         added = self._write(rows, rebalance=False)
         if stray := [folder for folder in added if not start <= _partition(folder) <= end]:
             raise ValueError(f"rows lie outside the replaced days {start} to {end}: {stray[0]}")
-        self._commit(rows, added, {day for day in self._depths() if start <= day <= end})
+        self._commit(rows, added, lambda folder: start <= _partition(folder) <= end)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for."""
         self._need_partitions()
         added = self._write(rows)
-        self._commit(rows, added, set(map(_partition, added)))
+        self._commit(rows, added, _within(set(map(_partition, added))))
 
     def compact(
         self,
@@ -137,11 +142,21 @@ class VersionedTable:
         batch_id: int | None = None,
     ) -> None:
         """Rewrite the partitions that hold at least `min_writes` writes, each as a single one."""
-        manifest = self._manifest()
-        deep = {partition for partition, depth in self._depths().items() if depth >= min_writes}
-        rows = merge(self._scan(manifest, [f for f in manifest.folders if _partition(f) in deep]))
+        deep = _within({value for value, depth in self._depths().items() if depth >= min_writes})
+        rows = merge(self._read_folders(deep))
         self._commit(rows, self._write(rows), deep, batch_id)
 
+    def pack(self, min_writes: int) -> None:
+        """Once `min_writes` appends have piled up, rewrite them as one. No row is packed twice."""
+
+        def is_loose(folder: str) -> bool:
+            return not folder.endswith(_PACKED)
+
+        loose = filter(is_loose, self._manifest().folders)
+        if len({folder.rpartition("/")[2] for folder in loose}) >= min_writes:
+            rows = self._read_folders(is_loose)
+            self._commit(rows, self._write(rows, mark=_PACKED), is_loose)
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at an earlier version."""
         manifest = self._manifest(version)
@@ -171,8 +186,8 @@ class VersionedTable:
     def _find(self, revision: str) -> list[str]:
         return self._folder.find(f"{'*=*/' if self._partition_by else ''}{_REVISION}={revision}")
 
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        revision = f"r{uuid.uuid4().hex[:16]}"
+    def _write(self, rows: DataFrame, rebalance: bool = True, mark: str = "") -> list[str]:
+        revision = f"r{uuid.uuid4().hex[:16]}{mark}"
         if self._partition_by:
             # Rebalancing gathers a small partition into one file and splits up a large one.
             shares = rows.hint("rebalance", self._partition_by) if rebalance else rows
@@ -186,12 +201,12 @@ class VersionedTable:
         self,
         rows: DataFrame,
         added: list[str],
-        replaced: Collection[str],
+        is_replaced: Callable[[str], bool],
         batch_id: int | None = None,
     ) -> None:
         version = self.version
         before = self._manifest(version)
-        kept = [folder for folder in before.folders if _partition(folder) not in replaced]
+        kept = [folder for folder in before.folders if not is_replaced(folder)]
         last_batch = before.last_batch if batch_id is None else batch_id
         self._publish(version + 1, _Manifest(rows.schema.jsonValue(), kept, added, last_batch))
 
@@ -204,6 +219,10 @@ class VersionedTable:
             return _Manifest()
         return _Manifest(**json.loads(self._folder.read_text(_manifest_name(version))))
 
+    def _read_folders(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        manifest = self._manifest()
+        return self._scan(manifest, list(filter(is_wanted, manifest.folders)))
+
     def _scan(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
         if manifest.schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")

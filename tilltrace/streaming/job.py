@@ -14,23 +14,26 @@ from tilltrace.plans.inputs import Inputs
 from tilltrace.session import defaults, stream_defaults
 from tilltrace.sinks.folders import short_lived_scratch
 from tilltrace.sinks.store import Store
-from tilltrace.sinks.tables import FOLD_EVERY, KeyedTable
+from tilltrace.sinks.tables import FOLD_EVERY, KeyedTable, VersionedTable
 
 
 class StreamJob(ABC):
     """A stream of `rows` that is written to tables batch by batch.
 
     The job's tables and its checkpoint lie together in the folder `name` of the store. A new job
-    object on the same store carries on where the last one stopped.
+    object on the same store carries on where the last one stopped. Tables that are only
+    `appended` to have their small writes packed into one every `pack_every` batches.
     """
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
     fold_every: ClassVar[int] = FOLD_EVERY
+    pack_every: ClassVar[int] = 256
 
     def __init__(self, streams: Inputs, store: Store) -> None:
         self.streams = streams
         self.store = Store(store.spark, f"{store.root}/{self.name}")
+        self.appended: list[VersionedTable] = []
 
     def keyed_table(
         self, name: str, reduce: Callable[[DataFrame], DataFrame], partition_by: str | None = None
@@ -56,6 +59,8 @@ class StreamJob(ABC):
         def write(batch: DataFrame, batch_id: int) -> None:
             with short_lived_scratch(self.store.spark):
                 self.write_batch(batch, batch_id)
+            for table in self.appended:
+                table.pack(self.pack_every)
 
         writer = (
             self.rows()

@@ -64,6 +64,7 @@ class LiveAttributionStream(StreamJob):
         self._web_ids = self.keyed_table("web_ids", daily_web_ids)
         self.decisions = self.keyed_table("decisions", _latest_decisions, "order_day")
         self.receipts = self.store.table("receipts")
+        self.appended = [self.receipts]
 
     def rows(self) -> DataFrame:
         streams = self.streams
@@ -92,8 +93,8 @@ class LiveAttributionStream(StreamJob):
 
     def _orders_to_decide(self, arrivals: DataFrame) -> DataFrame:
         """The new orders, and the open ones whose key has news, with their last id."""
-        new = arrivals.where("kind = 'order'").select(*_DOCUMENT, *_DETAILS)
-        new = number_rows(new, _DOCUMENT, _DETAILS, "occurrence").withColumns(
+        orders = arrivals.where("kind = 'order'").select(*_DOCUMENT, *_DETAILS)
+        new = number_rows(orders, _DOCUMENT, _DETAILS, "occurrence").withColumns(
             {
                 "is_new": F.lit(True),
                 "previous_cid": F.lit(None).cast("string"),
@@ -106,9 +107,10 @@ class LiveAttributionStream(StreamJob):
         first_order_day, first_load_day = arrivals.agg(
             F.min("order_day"), F.min(utc_day("loaded_at"))
         ).first()
+        of_those_days = F.col("order_day") >= (first_order_day or date.max)
+        earlier = self.decisions.writes.read().where(of_those_days)
         numbers_used = (
-            self.decisions.writes.read()
-            .where(F.col("order_day") >= (first_order_day or date.max))
+            prefilter_by_keys(earlier, orders, key=_DOCUMENT)
             .groupBy(*_DOCUMENT)
             .agg(F.max("occurrence").alias("used"))
         )

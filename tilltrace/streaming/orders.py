@@ -31,6 +31,7 @@ class OrderUpsertStream(UpsertJob):
     def __init__(self, streams: Inputs, store: Store) -> None:
         super().__init__(streams, store)
         self.quarantine = self.store.table("quarantine")
+        self.appended = [self.quarantine]
 
     def rows(self) -> DataFrame:
         orders = classify_orders(self.streams.raw.orders, self.streams.sites, self.streams.rules)
@@ -72,6 +73,7 @@ class OrderConversionStream(StreamJob):
     ) -> None:
         super().__init__(streams, store)
         self.outbox = self.store.outbox(category)
+        self.appended = [self.outbox]
         self._category = category
         self._candidates = (
             materialize(best_touches(history.touches)),

@@ -60,6 +60,7 @@ class PendingOrderStream(StreamJob):
         self._first_touches = self.keyed_table("first_touches", _first_touches)
         self._clocks = self.keyed_table("clocks", _source_clocks)
         self._ledger = self.store.table("ledger", "outcome")
+        self.appended = [self._ledger]
 
     def rows(self) -> DataFrame:
         return stack(

@@ -32,6 +32,7 @@ class ReportIngestStream(StreamJob):
         self.answers = self.store.table("answers")
         self.good_rows = self.store.table("rows", "as_of")
         self.rejects = self.store.table("rejects", "as_of")
+        self.appended = [self.answers, self.good_rows, self.rejects]
 
     def rows(self) -> DataFrame:
         return self.streams.raw.report_responses.select(*_ANSWER, *_PULL, "http_status", "body")
