@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tilltrace.connectors import http_sender
 from tilltrace.functions.days import day_start
 from tilltrace.plans import daily, identity, loads, outbox, reports
 from tilltrace.plans.inputs import Inputs
@@ -27,6 +28,8 @@ from tilltrace.streaming.receipts import DeliveryHealthStream, DeliveryStateStre
 from tilltrace.streaming.reports import ReportIngestStream
 from tilltrace.streaming.visitors import IdentityStream, WebTouchStream
 
+_POSTS_IN_FLIGHT = 8
+
 _WEB_SOURCES = {
     "events": reports.touches_from_events,
     "logged-reports": reports.touches_from_logged_reports,
@@ -47,6 +50,8 @@ _STREAMS = {
 
 
 def _sender(name: str) -> Sender:
+    if name.startswith(("https://", "http://")):
+        return http_sender(name, threads=_POSTS_IN_FLIGHT)
     found = pkgutil.resolve_name(name)
     return found if isinstance(found, Sender) else Sender(found)
 
@@ -164,7 +169,7 @@ def _options() -> dict[str, dict]:
         "--date": dict(type=day, default=datetime.now(UTC).date(), help="default: today (UTC)"),
         "--days": dict(type=day, nargs=2, metavar=("FIRST", "LAST"), help="default: all days"),
         "--category": dict(default=LIVE_CATEGORY, help="category of the conversion events"),
-        "--sender": dict(type=_sender, help="module:name of a Sender or of its send function"),
+        "--sender": dict(type=_sender, help="a URL, or module:name of a Sender or a send function"),
         "--web": dict(
             type=_web_source,
             default="events",
