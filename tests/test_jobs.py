@@ -83,6 +83,11 @@ def test_the_outbox_is_safe_before_anything_is_sent(spark, store, example):
     assert rows_of(outbox.resume_delivery(store, ACCEPT_ALL), "label") == [(d,) for d in MATCHED]
 
 
+def test_a_function_that_cannot_take_an_event_is_no_sender():
+    with pytest.raises(TypeError):
+        Sender(reliable_receiver)
+
+
 def test_a_lost_task_leaves_one_receipt_per_event(spark, store, example):
     def die_at_first(event: dict) -> int:
         if event["label"] == "o05" and TaskContext.get().attemptNumber() == 0:
@@ -187,6 +192,9 @@ def test_incremental_loads_add_up_to_a_full_one(spark, store, awkward, job):
 )
 def test_stored_identities_equal_a_rebuild_and_can_replace_history(spark, store, awkward, layout):
     inputs, table = Inputs.from_folder(spark, awkward), layout(store)
+    failing = inputs.touches.withColumn("cid", F.expr("if(cid < 'v', cid, raise_error('stopped'))"))
+    with pytest.raises(Exception, match="stopped"):
+        identity.merge_touches(failing, table)
     with pytest.raises(FileNotFoundError):
         table.read()
     recent = F.col("loaded_at") >= "2024-01-29"

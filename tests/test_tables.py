@@ -111,7 +111,7 @@ def test_compacting_keeps_the_rows_and_the_last_batch(store, days):
     for batch_id in range(3):
         table.append(days((MON, 1), (None, batch_id)), batch_id)
     before = rows_of(table.read())
-    table.compact()
+    table.compact(2, lambda rows: rows)
     assert (rows_of(table.read()), table.depth(), table.last_batch) == (before, 1, 2)
 
 

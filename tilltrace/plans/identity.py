@@ -15,6 +15,8 @@ from tilltrace.sinks.store import Store
 from tilltrace.sinks.tables import FOLD_EVERY, KeyedTable
 from tilltrace.sources import schemas
 
+_FIRST_MERGE_DONE = "_ready"
+
 _BEST_TOUCH: schemas.Schema = {
     "site": "string",
     "phone": "string",
@@ -57,6 +59,8 @@ class BucketedIdentity:
         """Add best touches, as one sorted file per bucket."""
         with self._in_catalog() as table:
             rows.select(*_BEST_TOUCH).repartition(self._buckets, *KEY).write.insertInto(table)
+        if not self._folder.exists(_FIRST_MERGE_DONE):
+            self._folder.publish_text(_FIRST_MERGE_DONE, "")
 
     def read(self) -> DataFrame:
         """The best touch of every key."""
@@ -68,7 +72,7 @@ class BucketedIdentity:
         return self._stored().join(keys, list(KEY), "left_semi")
 
     def _stored(self) -> DataFrame:
-        if not self._folder.exists("."):
+        if not self._folder.exists(_FIRST_MERGE_DONE):
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
         with self._in_catalog() as table:
             return self._spark.table(table)

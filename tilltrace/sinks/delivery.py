@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -38,6 +39,8 @@ class Sender:
     def __post_init__(self) -> None:
         if min(self.threads, self.waves) < 1:
             raise ValueError("threads and waves must be at least 1")
+        # A function that cannot take an event would otherwise fail once for each, as a receipt.
+        inspect.signature(self.send).bind({})
 
 
 def deliver_conversions(

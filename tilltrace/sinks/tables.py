@@ -136,12 +136,9 @@ class VersionedTable:
         self._commit(rows, added, _within(set(map(_partition, added))))
 
     def compact(
-        self,
-        min_writes: int = 2,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        batch_id: int | None = None,
+        self, min_writes: int, merge: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
-        """Rewrite the partitions that hold at least `min_writes` writes, each as a single one."""
+        """Replace the partitions that hold at least `min_writes` writes by a `merge` of them."""
         deep = _within({value for value, depth in self._depths().items() if depth >= min_writes})
         rows = merge(self._read_folders(deep))
         self._commit(rows, self._write(rows), deep, batch_id)
