@@ -11,6 +11,7 @@ from tilltrace.operators import web
 from tilltrace.operators.frames import stack
 from tilltrace.operators.skew import lookup
 from tilltrace.rules import DEFAULT_RULES, KEY, Rules
+from tilltrace.sinks.folders import materialize
 
 # The event categories that mark the steps before an order form, by the name of each step's count.
 FUNNEL_STEPS = {"saw_product": "Product", "filled_cart": "Cart"}
@@ -69,9 +70,10 @@ def session_funnel(
     hits = web.with_site(web_events.dropna(subset=["session_id", "event_date"]), sites)
     reached = ((F.col("category") == category).alias(step) for step, category in steps.items())
 
-    forms = web.order_forms(web_events, sites, rules).where("session_id IS NOT NULL")
+    form_hits = web.order_forms(web_events, sites, rules).where("session_id IS NOT NULL")
+    forms = materialize(form_hits.select(*KEY, "date", "session_id").distinct())
     confirmed = _form_days(orders, forms, rules.lookback_days).where("wait IS NOT NULL")
-    sent = forms.select(*KEY, F.col("date").alias("event_date"), "session_id").distinct()
+    sent = forms.withColumnRenamed("date", "event_date")
     verified = lookup(sent, confirmed, form_day, "left_semi").withColumn("verified", F.lit(True))
 
     counts = [*steps, "verified"]

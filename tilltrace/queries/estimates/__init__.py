@@ -31,7 +31,7 @@ def approx_lookback_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Store a visitor sketch per site and day, and estimate each lookback's visitors from them."""
     tables = Tables.from_folder(spark, folder)
     sketches = Store.scratch(spark).table("visitor_sketches")
-    sketches.replace(reach.daily_visitor_sketches(tables.web_events, tables.sites))
+    reach.store_visitor_sketches(tables.web_events, tables.sites, sketches)
     return reach.lookback_visitors(sketches.read())
 
 

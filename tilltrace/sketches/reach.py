@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tilltrace.operators.frames import with_totals
 from tilltrace.operators.web import with_site
 from tilltrace.rules import DEFAULT_RULES
+from tilltrace.session import defaults
 from tilltrace.sinks.folders import materialize
+from tilltrace.sinks.tables import VersionedTable
 from tilltrace.sketches.merging import (
     Summary,
     distinct_count,
@@ -20,6 +22,9 @@ from tilltrace.sketches.merging import (
 # 2^18 hashes, 2 MiB per site: an overlap of 0.25% of the union has a standard error of 4%.
 _THETA_BITS = 18
 
+# Beyond 128 sketches a task would sort all of its hits. This many take at most 64 MiB.
+_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 def identity_reach(touches: DataFrame) -> DataFrame:
     """Estimated distinct phones and visitor ids per site and source, with totals."""
@@ -47,6 +52,12 @@ def daily_visitor_sketches(web_events: DataFrame, sites: DataFrame) -> DataFrame
     )
 
 
+def store_visitor_sketches(web_events: DataFrame, sites: DataFrame, table: VersionedTable) -> None:
+    """Replace a table by the `daily_visitor_sketches` of the hits."""
+    with defaults(web_events.sparkSession, _SKETCHES_PER_TASK):
+        table.replace(daily_visitor_sketches(web_events, sites))
+
+
 def lookback_visitors(
     daily_sketches: DataFrame, lookback_days: int = DEFAULT_RULES.lookback_days
 ) -> DataFrame:
