@@ -69,6 +69,15 @@ def test_clusters_too_large_for_a_task_give_the_same_paths(spark, awkward):
     assert max(hops or 0 for (hops,) in rows_of(found, "hops")) > 1
 
 
+def test_a_large_cluster_is_searched_from_a_dead_end_to_another(spark):
+    hub, *ends = (f"{number:010d}" for number in range(30))
+    star = [(phone, "other", f"id{end}") for end in ends for phone in (hub, end)]
+    touches = touches_of(spark, [*star, (ends[5], "a", f"id{ends[5]}")])
+    orders = frame(spark, "phone string, site string", [(ends[9], "a")])
+    found = links.attribute_through_links(orders, touches, max_links_per_task=20)
+    assert rows_of(found, "phone", "via_phone", "hops") == [(ends[9], ends[5], 2)]
+
+
 def test_every_near_phone_is_found_once_where_all_numbers_are_in_use(spark):
     phones = ["".join(digits) for digits in product("0123456789", repeat=3)]
     typed = ["000", "001", "121", "987"]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tilltrace.functions.days import utc_day
 from tilltrace.models.logistic import fit_logistic
 from tilltrace.operators.frames import stack
+from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.operators.skew import lookup
 from tilltrace.rules import DEFAULT_RULES, KEY
 from tilltrace.sinks.folders import materialize
@@ -102,7 +103,8 @@ def learned_visitor_choice(
 ) -> DataFrame:
     """Train on the cases before `cutoff`, and give each later one the model's `chosen_cid`."""
     sightings = materialize(_sightings(touches))
-    contenders = materialize(_contenders(_cases(orders, sightings, forms), sightings))
+    cases = materialize(_cases(orders, sightings, forms))
+    contenders = materialize(_contenders(cases, prefilter_by_keys(sightings, cases)))
     is_past = F.col("order_day") < cutoff
     is_right = F.col("cid") == F.col("true_cid")
     model = fit_logistic(contenders.where(is_past), _features(sources), is_right)

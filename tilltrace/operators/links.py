@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrace.operators.frames import stack
@@ -216,21 +216,38 @@ def _breadth_first() -> Callable[[pd.DataFrame], pd.DataFrame]:
     return search
 
 
+def _useful_links(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links by which a search may leave a phone, and those by which it may enter one.
+
+    A phone with a single link leads nowhere, so it is entered only if it is wanted. Most phones
+    around a hot one are such dead ends, and would otherwise be visited once for every site.
+    """
+    worth_entering = (F.count("cid") > 1) | (F.count_if(~F.col("known")) > 0)
+    phones = graph.groupBy("phone").agg(worth_entering.alias("entrance"))
+    links = lookup(graph.where("cid IS NOT NULL").select("phone", "cid"), phones, ["phone"])
+    # The limit on the phones of a linking id bounds this window.
+    entrances = F.count_if("entrance").over(Window.partitionBy("cid"))
+    links = materialize(links.withColumn("exit", entrances > F.col("entrance").cast("int")))
+    return tuple(links.where(use).select("phone", "cid") for use in ("exit", "entrance"))
+
+
 def _search_by_joins(graph: DataFrame) -> list[DataFrame]:
     """Spread out from all known keys at once, until the last unknown key has been reached."""
-    links = graph.where("cid IS NOT NULL").select("phone", "cid")
     wanted = graph.where("NOT known").select(*KEY)
-    frontier = graph.where("known").select(*KEY, F.col("phone").alias("via_phone"))
-    behind = frontier
+    unreached = wanted.count()
+    if not unreached:
+        return []
+    exits, entrances = _useful_links(graph)
+    behind = frontier = graph.where("known").select(*KEY, F.col("phone").alias("via_phone"))
     least_via = F.min("via_phone").alias("via_phone")
     found: list[DataFrame] = []
-    while not wanted.isEmpty():
-        ids = lookup(links, frontier, ["phone"], "inner").groupBy("cid", "site").agg(least_via)
-        phones = links.join(ids, "cid").groupBy(*KEY).agg(least_via)
+    while unreached:
+        ids = lookup(exits, frontier, ["phone"], "inner").groupBy("cid", "site").agg(least_via)
+        phones = entrances.join(ids, "cid").groupBy(*KEY).agg(least_via)
         # Links work both ways, so a neighbour is in one of the last two frontiers or it is new.
         fresh = phones.join(frontier.union(behind), list(KEY), "left_anti")
         behind, frontier = frontier, materialize(fresh)
         reached = frontier.join(wanted, list(KEY), "left_semi")
         found.append(reached.withColumn("hops", F.lit(len(found) + 1)))
-        wanted = materialize(wanted.join(frontier, list(KEY), "left_anti"))
+        wanted, unreached = materialize_counted(wanted.join(frontier, list(KEY), "left_anti"))
     return found
