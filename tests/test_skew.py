@@ -81,6 +81,14 @@ def test_a_salted_lookup_spreads_copies_without_adaptive_execution(spark):
     assert largest_share(salted_lookup(facts, table, ["key"]), task) < 0.3
 
 
+def test_a_salted_lookup_spreads_a_hot_key_that_lies_in_one_input_partition(spark):
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    rows = session_with(spark, plain).range(0, 400_000, 1, 2)
+    facts = rows.selectExpr("id", "if(id < 200000, 0, id) AS key")
+    table, task = facts.groupBy("key").count(), F.spark_partition_id() + 0 * F.col("count")
+    assert largest_share(salted_lookup(facts, table, ["key"]), task) < 0.3
+
+
 def test_interleaving_gives_an_as_of_join_and_spreads_the_hot_key(lopsided):
     facts = lopsided.where("key IS NOT NULL").selectExpr("key", "at", "pmod(at, 9) AS day")
     table = lopsided.groupBy("key", F.expr("pmod(at, 4) * 2 + 1 AS day")).agg(F.sum("x").alias("x"))

@@ -61,8 +61,9 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame, Sequence[str]]:
     """Both sides with the hot keys of the facts salted, and the columns on which they now meet.
 
-    The facts of a hot key stay spread out as they were read, and only that key's table rows are
-    repeated. The salt is the number of the input partition, which a retry does not change.
+    Only the table rows of hot keys are repeated. The salt adds a hash of the row, which spreads a
+    key that lies in one input partition, to the number of that partition, which spreads exact
+    copies. A retry changes neither.
     """
     hot = _hot_groups(facts, on)
     if not hot:
@@ -70,8 +71,10 @@ def _salted(
     key_hash, hashes = F.xxhash64(*on), list(hot)
     tasks_of = F.map_from_arrays(F.lit(hashes), F.lit(list(hot.values())))
     salts = F.when(key_hash.isin(hashes), tasks_of[key_hash]).otherwise(1)
+    plain = [name for name, kind in facts.dtypes if "<" not in kind]
+    spread = F.hash(*on, *plain).cast("long") + F.spark_partition_id()
     return (
-        facts.withColumn(_SALT, F.spark_partition_id() % salts),
+        facts.withColumn(_SALT, F.pmod(spread, salts).cast("int")),
         table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
         [*on, _SALT],
     )

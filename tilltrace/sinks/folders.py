@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tilltrace.session import is_local
+from tilltrace.session import defaults, is_local
+
+# Once rows are stored, nothing reads the shuffles that made them, so their files can go at once.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scratch_parent: ContextVar[str | None] = ContextVar("scratch_parent", default=None)
 
@@ -76,15 +79,16 @@ class Folder:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by `spark.checkpoint.dir`."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
+
+    A session without a cluster that names none gets the machine's temporary folder.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tilltrace-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -105,12 +109,23 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _scratch_parent.reset(outer)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with defaults(spark, _RELEASE_SHUFFLES):
+        rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where the loss of an executor cannot harm them."""
-    spark = rows.sparkSession
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a function returns, and release all that it stored on the way."""
     path = scratch_folder(spark)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with short_lived_scratch(spark):
+        return _stored(compute(), path)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
