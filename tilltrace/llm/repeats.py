@@ -58,9 +58,9 @@ def remove_repeats(
     even if nothing is left of its text; a null text stays null. Copies of one row are one document
     and take nothing from each other. Added columns:
 
-    - `removed`: the stretches that were cut, in order. Each has its `start` and `end` as character
-      offsets into the original text, its `n_words`, and `first_doc_id` and `first_start`, where
-      its first unit was kept.
+    - `removed`: the stretches that were cut, in order; blank lines within one go with it. Each has
+      its `start` and `end` as character offsets into the original text, its `n_words`, and
+      `first_doc_id` and `first_start`, where its first unit was kept.
     - `n_removed_words`: their total length.
     """
     stretches = materialize_only(docs.sparkSession, lambda: _stretches(docs, units, rank))

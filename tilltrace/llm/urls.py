@@ -26,8 +26,8 @@ class Templating:
         min_urls: a segment that fewer URLs of a host have at that depth is a variable.
         min_z: a branch stays apart only if its share of bad pages differs from that of its
             siblings by this many standard errors. The others merge into one wildcard branch.
-        prior_pages: a template's share of bad pages is smoothed with so many pages at its host's
-            share, and the host's in the same way with the share in the whole table.
+        prior_pages: a template's share of bad pages is smoothed with so many pages at the share
+            on the rest of its host, and that in the same way with the share in the whole table.
         max_purity: templates whose smoothed share of bad pages is higher are rejected.
     """
 
@@ -158,10 +158,12 @@ def _judged(shapes: DataFrame, templating: Templating) -> DataFrame:
         F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")
     )
 
-    def smoothed(prefix: str, prior: Column) -> Column:
-        bad = F.col(f"{prefix}bad") + templating.prior_pages * prior
-        return F.try_divide(bad, F.col(f"{prefix}labelled") + templating.prior_pages)
+    def smoothed(bad: str, labelled: str, prior: Column) -> Column:
+        pages = templating.prior_pages
+        share = F.try_divide(F.expr(bad) + pages * prior, F.expr(labelled) + pages)
+        return F.coalesce(share, prior)
 
-    purity = smoothed("", smoothed("host_", F.lit(overall))).alias("purity")
+    elsewhere = smoothed("host_bad - bad", "host_labelled - labelled", F.lit(overall))
+    purity = smoothed("bad", "labelled", elsewhere).alias("purity")
     leaves = _totals(leaves, "host", "labelled", "bad").select("leaf", purity)
     return lookup(shapes, leaves, ["leaf"], "inner").select("host", "shape", "template", "purity")
