@@ -1,8 +1,8 @@
 """Judging texts by plain rules, and by how much likelier they are in trusted than in raw text.
 
-Words, word pairs and word endings are hashed into a fixed number of buckets. One multinomial over
-the buckets is counted on the trusted documents and one on the whole corpus, and a text's score is
-the mean log ratio of the two over its n-grams (as in Xie, Santurkar, Ma and Liang, 2023).
+Words, word pairs, and the stems and endings of words are hashed into a fixed number of buckets. One
+multinomial over them is counted on the trusted documents and one on the whole corpus, and a text's
+score is the mean log ratio of the two over its n-grams (as in Xie, Santurkar, Ma and Liang, 2023).
 Everything is a built-in expression, and judging a text shuffles nothing.
 """
 
@@ -21,7 +21,8 @@ from tilltrace.sinks.folders import materialize_counted
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WORDS = 8
 
-_NGRAM_KINDS = 3
+_NGRAM_KINDS = 4
+_MARKED_KINDS = 2
 # Ratios are kept in whole hundredths, so that a sum does not depend on its order.
 _UNITS_PER_NAT = 100
 
@@ -32,7 +33,7 @@ class QualityModel:
 
     Attributes:
         ratios: the log ratio of trusted to raw text, for each bucket of each kind of n-gram.
-        markers: 1 for each bucket of words that is typical of toxic text, and else 0.
+        markers: 1 for each bucket of words or stems that is typical of toxic text, and else 0.
     """
 
     buckets: int
@@ -68,8 +69,8 @@ def fit_quality_model(
     """Count the n-grams of all documents, and of those that `labels` calls `trusted` or `toxic`.
 
     The raw counts are scaled to the size of the trusted text, and `pseudocount` is added to both,
-    so that a rare bucket says little. A few insults hardly move a mean, so words that are
-    `marker_ratio` times likelier in toxic than in trusted text are marked as well.
+    so that a rare bucket says little. A few insults hardly move a mean, so words and stems that
+    are `marker_ratio` times likelier in toxic than in trusted text are marked as well.
 
     `labels` is matched by `doc_id`. A null flag is false, and of repeated labels any true one
     counts. Without trusted text every ratio is 0 and nothing is marked.
@@ -107,7 +108,7 @@ def fit_quality_model(
         return (ratio(bucket, "toxic", "trusted", pseudocount / 10) >= marker_ratio).cast("int")
 
     ratios = F.transform("buckets", log_ratio)
-    markers = F.transform(F.slice("buckets", 1, buckets), marker)
+    markers = F.transform(F.slice("buckets", 1, _MARKED_KINDS * buckets), marker)
     listed = (F.array_join(values.cast("array<string>"), ",") for values in (ratios, markers))
     return QualityModel(buckets, *table.select(*listed).first())
 
@@ -175,8 +176,9 @@ def _total(values: Column) -> Column:
 
 
 def _buckets(word: Column, next_word: Column, buckets: int) -> list[Column]:
-    """The buckets of a word, of its pair with the next, and of its last two characters."""
-    ngrams = [F.xxhash64(word), F.xxhash64(word, next_word), F.xxhash64(F.substring(word, -2, 2))]
+    """The buckets of a word, its first four and last two characters, and its pair with the next."""
+    stem, ending = F.substring(word, 1, 4), F.substring(word, -2, 2)
+    ngrams = [F.xxhash64(word), F.xxhash64(stem), F.xxhash64(ending), F.xxhash64(word, next_word)]
     return [F.pmod(ngram, buckets) + kind * buckets for kind, ngram in enumerate(ngrams)]
 
 
@@ -196,7 +198,11 @@ def _summed_ratios(words: Column, model: QualityModel) -> Column:
 
 def _marked_words(words: Column, model: QualityModel) -> Column:
     def marked(markers: Column) -> Column:
-        return F.filter(words, lambda word: markers[_buckets(word, word, model.buckets)[0]] == 1)
+        def is_marked(word: Column) -> Column:
+            whole, stem = _buckets(word, word, model.buckets)[:_MARKED_KINDS]
+            return markers[whole] + markers[stem] > 0
+
+        return F.filter(words, is_marked)
 
     return let(_integers(model.markers), marked)
 
