@@ -8,7 +8,7 @@ shards, as many as the corpus needs, and no n-gram is pruned.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -31,6 +31,7 @@ PSEUDOCOUNT = 0.1
 _END = np.uint64(0xD1B54A32D192ED03)
 _TEXT_BYTES_PER_SHARD = 1 << 24
 _BUFFERED_KEYS = 1 << 21
+_SIZES = ("shard", "blocks", "n_types")
 _SCORES = f"{ROW}, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 # Takes sorted distinct keys, and gives their levels in the filter and their exact word counts.
@@ -175,7 +176,7 @@ def _in_buffers(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(buffer)
 
 
-def _joined(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+def _joined(column: pa.Array, kind: type) -> np.ndarray:
     """The arrays that a binary column holds, end to end."""
     parts = [np.frombuffer(value.as_buffer(), kind) for value in column]
     return np.concatenate([np.empty(0, kind), *parts])
@@ -203,15 +204,21 @@ def _filled(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np.nda
     return bits
 
 
-def _arrays(shards: pa.Table) -> tuple[np.ndarray, ...]:
-    """Some shards in the form that `_probe` takes."""
-    order = np.argsort(shards["shard"].to_numpy())
-    kinds = {"bits": np.uint64, "words": np.uint64, "counts": np.int64}
-    return (
-        shards["shard"].to_numpy()[order],
-        np.cumsum([0, *shards["blocks"].to_numpy()[order]]),
-        *(_joined([shards[name][row] for row in order], kind) for name, kind in kinds.items()),
-    )
+def _assembled(sizes: Sequence[tuple], shards: Iterable[Mapping], n_tokens: int) -> tuple:
+    """Some shards in the form that `_probe` takes, given each one's number, blocks and words.
+
+    The shards are copied in one at a time, so the model is never held twice.
+    """
+    numbers, *lengths = np.array(sorted(sizes), np.int64).reshape(-1, 3).T
+    blocks, types = (np.cumsum([0, *length]) for length in lengths)
+    bits, words = np.empty(blocks[-1], np.uint64), np.empty(types[-1], np.uint64)
+    counts = np.empty(types[-1], np.min_scalar_type(n_tokens))
+    for shard in shards:
+        at = np.searchsorted(numbers, shard["shard"])
+        bits[blocks[at] : blocks[at + 1]] = np.frombuffer(shard["bits"], np.uint64)
+        words[types[at] : types[at + 1]] = np.frombuffer(shard["words"], np.uint64)
+        counts[types[at] : types[at + 1]] = np.frombuffer(shard["counts"], np.int64)
+    return numbers, blocks, bits, words, counts
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -260,8 +267,9 @@ def _smoothed(levels: np.ndarray, starts: np.ndarray, mass: float, weight: float
 
 
 def _by_broadcast(texts: DataFrame, model: NgramModel, score: Callable) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(_arrays(model.shards.toArrow()))
-    n_shards = model.n_shards
+    sizes, n_shards = model.shards.select(*_SIZES).collect(), model.n_shards
+    arrays = _assembled(sizes, model.shards.toLocalIterator(), model.n_tokens)
+    shared = texts.sparkSession.sparkContext.broadcast(arrays)
 
     def answers(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return _probe(shared.value, n_shards, keys)
@@ -271,7 +279,7 @@ def _by_broadcast(texts: DataFrame, model: NgramModel, score: Callable) -> DataF
 
 def _by_shuffle(texts: DataFrame, model: NgramModel, score: Callable) -> DataFrame:
     """Probe each distinct key once in its shard, and join the answers back to the texts."""
-    order, n_shards = model.order, model.n_shards
+    order, n_shards, n_tokens = model.order, model.n_shards, model.n_tokens
 
     def ask(batch: pa.RecordBatch) -> dict:
         keys, starts = _ngram_keys(batch["text"], order)
@@ -281,8 +289,9 @@ def _by_shuffle(texts: DataFrame, model: NgramModel, score: Callable) -> DataFra
         return {"row": rows, "key": keys.view(np.int64), "shard": _shard_of(keys, n_shards)}
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys = asked["key"].to_numpy()
-        levels, exact = _probe(_arrays(shard), n_shards, keys.view(np.uint64))
+        keys, rows = asked["key"].to_numpy(), shard.to_pylist()
+        arrays = _assembled([[row[name] for name in _SIZES] for row in rows], rows, n_tokens)
+        levels, exact = _probe(arrays, n_shards, keys.view(np.uint64))
         return pa.table({"key": keys, "level": levels, "exact": exact}).filter(levels > 0)
 
     def score_answered(batch: pa.RecordBatch) -> dict:
