@@ -10,7 +10,7 @@ import pytest
 from tests.building import frame, rows_of
 from tests.comparing import assert_matches_sql
 from tilltrace import Inputs
-from tilltrace.operators import links
+from tilltrace.operators import graphs, links
 from tilltrace.operators.near_phones import join_near_phones
 from tilltrace.queries.catalog import sql_definitions
 
@@ -31,25 +31,30 @@ def chained(chain: list[str]) -> list[tuple]:
     return [(phone, "other", f"id{n + step}") for n, phone in enumerate(chain) for step in (0, 1)]
 
 
-@pytest.mark.parametrize(("per_task", "most_passes"), [(0, 15), (links.MAX_LINKS_PER_TASK, 1)])
-def test_a_long_chain_is_one_cluster_found_in_few_passes(
-    spark, chain, monkeypatch, per_task, most_passes
-):
-    passes, counted = [], links.materialize_counted
-    monkeypatch.setattr(links, "materialize_counted", lambda df: passes.append(1) or counted(df))
+def calls_of(monkeypatch, name: str) -> list:
+    calls, function = [], getattr(graphs, name)
+    monkeypatch.setattr(graphs, name, lambda rows: calls.append(name) or function(rows))
+    return calls
+
+
+def test_a_long_chain_is_one_cluster_found_in_few_passes(spark, chain, monkeypatch):
+    passes = calls_of(monkeypatch, "materialize_counted")
     terminal = [(f"99999999{n:02d}", "a", "shared by 21") for n in range(21)]
     household = [(f"88888888{n:02d}", "a", "shared by 20") for n in range(20)]
     short = [("123456", "a", "shared by 20")]
     touches = touches_of(spark, chained(chain) + terminal + household + short)
-    assert rows_of(links.identity_clusters(touches, max_links_per_task=per_task)) == (
+    assert rows_of(links.identity_clusters(touches)) == (
         [(phone, min(chain), 600) for phone in sorted(chain)]
         + [(phone, "8888888800", 20) for phone, _, _ in household]
         + [(phone, phone, 1) for phone, _, _ in terminal]
     )
-    assert len(passes) <= most_passes
+    assert len(passes) <= 10
 
 
-def test_a_visitor_is_found_at_any_distance_and_the_least_phone_wins_a_tie(spark, chain):
+def test_a_visitor_is_found_at_any_distance_and_the_least_phone_wins_a_tie(
+    spark, chain, monkeypatch
+):
+    passes = calls_of(monkeypatch, "materialize")
     known = [(chain[0], "a", "id0"), (chain[598], "a", "id598"), (chain[0], "b", "id0")]
     asked = [(chain[299], "a"), (chain[300], "a"), (chain[599], "b"), (chain[1], "c")]
     orders = frame(spark, "phone string, site string", asked)
@@ -60,11 +65,12 @@ def test_a_visitor_is_found_at_any_distance_and_the_least_phone_wins_a_tie(spark
         (chain[599], chain[0], 599),
         (chain[1], None, None),
     }
+    assert len(passes) <= 14
 
 
-def test_clusters_too_large_for_a_task_give_the_same_paths(spark, awkward):
+def test_paths_through_a_tangled_graph_match_their_definition(spark, awkward):
     inputs = Inputs.from_folder(spark, awkward)
-    found = links.attribute_through_links(inputs.orders, inputs.touches, max_links_per_task=0)
+    found = links.attribute_through_links(inputs.orders, inputs.touches)
     assert_matches_sql(found, sql_definitions()["attribute_through_links"], awkward)
     assert max(hops or 0 for (hops,) in rows_of(found, "hops")) > 1
 
@@ -74,7 +80,7 @@ def test_a_large_cluster_is_searched_from_a_dead_end_to_another(spark):
     star = [(phone, "other", f"id{end}") for end in ends for phone in (hub, end)]
     touches = touches_of(spark, [*star, (ends[5], "a", f"id{ends[5]}")])
     orders = frame(spark, "phone string, site string", [(ends[9], "a")])
-    found = links.attribute_through_links(orders, touches, max_links_per_task=20)
+    found = links.attribute_through_links(orders, touches)
     assert rows_of(found, "phone", "via_phone", "hops") == [(ends[9], ends[5], 2)]
 
 

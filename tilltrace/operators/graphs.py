@@ -1,4 +1,4 @@
-"""Graph algorithms made of joins and aggregates, whose passes do not grow with a chain's length."""
+"""Graph algorithms made of joins and aggregates, which cross long chains in few passes."""
 
 from __future__ import annotations
 
@@ -48,3 +48,52 @@ def merge_components(members: DataFrame, merged: DataFrame) -> DataFrame:
 def _least_neighbour(arcs: DataFrame, seed: int) -> DataFrame:
     least = F.min(F.struct(F.xxhash64(F.lit(seed), "component"), "component"))
     return arcs.groupBy("node").agg(least["component"].alias("component"))
+
+
+def nearest_origins(arcs: DataFrame, origins: DataFrame) -> DataFrame:
+    """For each `node` and `search`, the fewest `hops` from an origin, and the least such `origin`.
+
+    `origins` has a `node` and the `search` that starts there. `arcs` are distinct and stored, and
+    lead from `node` to `next`. Each pass offers the distances that last improved to the nodes one
+    step on, until none improves. Along unbranched chains the steps double in length with every
+    pass, so a chain of n nodes takes about log2(n) passes. Elsewhere a pass gains one hop.
+    """
+    steps = arcs.selectExpr("node", "next", "1 AS length")
+    jumps = arcs.selectExpr("node", "next", "1 AS length", "next AS first", "node AS last")
+    inside_chains = materialize(arcs.groupBy("node").count().where("count = 2").select("node"))
+    reached = origins.selectExpr("node", "search", "0 AS hops", "node AS origin", "true AS is_new")
+    offers = _offers(reached, steps)
+    while True:
+        best = F.min(F.struct("hops", "origin", "is_new")).alias("best")
+        merged = reached.withColumn("is_new", F.lit(False)).union(offers)
+        reached = materialize(
+            merged.groupBy("node", "search").agg(best).select("node", "search", "best.*")
+        )
+        frontier = reached.where("is_new")
+        if frontier.isEmpty():
+            return reached.drop("is_new")
+        offers = _offers(frontier, steps)
+        if jumps is not None and (jumps := _doubled(jumps, inside_chains)) is not None:
+            offers = offers.union(_offers(reached, jumps))
+            steps = steps.union(jumps.select(*steps.columns))
+
+
+def _offers(reached: DataFrame, steps: DataFrame) -> DataFrame:
+    return lookup(steps, reached, ["node"], "inner").selectExpr(
+        "next AS node", "search", "hops + length AS hops", "origin", "true AS is_new"
+    )
+
+
+def _doubled(jumps: DataFrame, inside_chains: DataFrame) -> DataFrame | None:
+    """Join each jump that ends inside a chain to the one that goes on from there, if any is left.
+
+    `first` is the node after a jump's start, and `last` the one before its end.
+    """
+    onward = lookup(jumps, inside_chains, ["node"], "left_semi")
+    onward = onward.select(F.col("node").alias("next"), F.struct("*").alias("onward"))
+    doubled, count = materialize_counted(
+        lookup(jumps, onward, ["next"], "inner")
+        .where("onward.first != last AND onward.next != node")
+        .selectExpr("node", "onward.next", "2 * length AS length", "first", "onward.last")
+    )
+    return doubled if count else None

@@ -1,31 +1,20 @@
-"""The graph of phones that share visitor ids: its clusters, and shortest paths through it.
-
-The graph is kept as (`phone`, `cid`) links, never as pairs of phones, so it is no larger than the
-touches that it comes from.
-"""
+"""The graph of phones that share visitor ids: its clusters, and shortest paths through it."""
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.operators.frames import stack
+from tilltrace.operators.graphs import connected_components, nearest_origins
 from tilltrace.operators.near_phones import full_length_keys
 from tilltrace.operators.skew import lookup, salted_lookup
 from tilltrace.rules import DEFAULT_RULES, KEY
-from tilltrace.sinks.folders import materialize, materialize_counted
+from tilltrace.sinks.folders import materialize
 
 # An id seen with more phones than this is a shared terminal or junk, and links nobody.
 MAX_PHONES_PER_ID = 20
 
-# The most links that one task works through on its own.
-MAX_LINKS_PER_TASK = 50_000
-
 
 def phone_id_pairs(touches: DataFrame, length: int = DEFAULT_RULES.phone_digits) -> DataFrame:
     """The distinct (`phone`, `cid`) pairs of full-length phones, computed once for reuse."""
@@ -42,72 +31,15 @@ def phone_links(pairs: DataFrame, max_phones: int = MAX_PHONES_PER_ID) -> DataFr
     return salted_lookup(pairs, linking_ids.select("cid", "hub"), ["cid"], "inner")
 
 
-def connected_components(edges: DataFrame, max_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
-    """Give every `node` at either end (`a`, `b`) of an edge the label of its `component`.
-
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): in each pass, every node joins the
-    neighbour with the least hash. That removes a constant share of the nodes, so the number of
-    passes is logarithmic even for one long chain, and each pass has less data than the last.
-    Once the edges that are left are counted at `max_per_task` or fewer, a single task merges them,
-    which spares a long tail of nearly empty passes.
-    """
-    merges: list[DataFrame] = []
-    remaining = math.inf
-    while remaining > max_per_task:
-        both_ways = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        joined = F.min(F.struct(F.xxhash64(F.lit(len(merges)), "neighbour"), "neighbour"))
-        merge = materialize(both_ways.groupBy("node").agg(joined["neighbour"].alias("component")))
-        merges.append(merge)
-        for end in ("a", "b"):
-            edges = lookup(edges, merge.toDF(end, "merged"), [end], "inner")
-            edges = edges.drop(end).withColumnRenamed("merged", end)
-        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, remaining = materialize_counted(edges.distinct())
-
-    labels = edges.coalesce(1).mapInPandas(_union_find(), merges[-1].schema)
-    for merge in reversed(merges):
-        relabelled = lookup(merge, labels.toDF("component", "later"), ["component"])
-        labels = relabelled.select("node", F.coalesce("later", "component").alias("component"))
-    return materialize(labels)
-
-
-def _union_find() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The task body. It is a self-contained closure, so workers need not import this package."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents: dict = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"], strict=True):
-                # The least node is the root, so that labels do not depend on the order of edges.
-                least, other = sorted((root(a), root(b)))
-                parents[other] = least
-        if parents:
-            yield pd.DataFrame({"node": list(parents), "component": list(map(root, parents))})
-
-    return label
-
-
-def _phone_components(links: DataFrame, max_per_task: int) -> DataFrame:
-    edges = links.where("phone != hub").selectExpr("phone AS a", "hub AS b")
-    return connected_components(edges, max_per_task).withColumnRenamed("node", "phone")
-
-
 def identity_clusters(
     touches: DataFrame,
     max_phones: int = MAX_PHONES_PER_ID,
     length: int = DEFAULT_RULES.phone_digits,
-    max_links_per_task: int = MAX_LINKS_PER_TASK,
 ) -> DataFrame:
     """Each phone with the least phone (`cluster_id`) and the size of its cluster."""
     pairs = phone_id_pairs(touches, length)
-    members = _phone_components(materialize(phone_links(pairs, max_phones)), max_links_per_task)
+    edges = phone_links(pairs, max_phones).where("phone != hub").select("phone", "hub")
+    members = connected_components(materialize(edges.toDF("a", "b"))).toDF("phone", "component")
     clusters = members.groupBy("component").agg(
         F.min("phone").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
@@ -129,125 +61,42 @@ def attribute_through_links(
     touches: DataFrame,
     max_phones: int = MAX_PHONES_PER_ID,
     length: int = DEFAULT_RULES.phone_digits,
-    max_links_per_task: int = MAX_LINKS_PER_TASK,
 ) -> DataFrame:
     """For each key that ordered but has no touch, the nearest linked phone known on its site.
 
     `via_phone` is that phone (the least on ties), `hops` its distance and `cid` its best id on the
-    site; all are null if none can be reached. Distance has no limit. Small clusters are searched
-    inside tasks, so a long chain costs no extra passes; larger ones by joins, a hop at a time.
+    site; all are null if none can be reached. Distance has no limit.
     """
     keys = full_length_keys(orders, touches, length).drop("orders")
+    wanted = keys.where("cid IS NULL").drop("cid")
+    searched_sites = wanted.select("site").distinct()
+    known = lookup(keys.where("cid IS NOT NULL"), searched_sites, ["site"], "left_semi")
     links = materialize(phone_links(phone_id_pairs(touches, length), max_phones))
-    members = _phone_components(links, max_links_per_task)
-
-    # A search is needed where a cluster has both a known and an unknown key on one site.
-    is_known = F.col("cid").isNotNull().alias("known")
-    places = materialize(lookup(keys.select(*KEY, is_known), members, ["phone"], "inner"))
-    searches = (
-        places.groupBy("component", "site")
-        .agg((F.min("known") != F.max("known")).alias("needed"))
-        .where("needed")
-    )
-    places = lookup(places, searches, ["component", "site"], "left_semi")
-    graph = stack(places, lookup(links.drop("hub"), members, ["phone"], "inner"))
-    sizes = (
-        graph.groupBy("component")
-        .agg(F.count("site").alias("places"), F.count("cid").alias("links"))
-        .where("places > 0")
-        .select("component", (F.col("links") <= max_links_per_task).alias("small"))
-    )
-    graph, rows = materialize_counted(lookup(graph, sizes, ["component"], "inner"))
+    nearest = nearest_origins(
+        materialize(_arcs(links, wanted)), known.selectExpr("phone AS node", "site AS search")
+    ).toDF("phone", "site", "hops", "via_phone")
+    ids = known.withColumnRenamed("phone", "via_phone")
+    found = lookup(wanted.join(nearest, list(KEY)), ids, ["via_phone", "site"], "inner")
+    return wanted.join(found, list(KEY), "left").select("site", "phone", "via_phone", "hops", "cid")
 
-    nearest = stack(
-        _search_in_tasks(graph.where("small"), rows),
-        *_search_by_joins(graph.where("NOT small")),
-    )
-    known = keys.where("cid IS NOT NULL").withColumnRenamed("phone", "via_phone")
-    return (
-        keys.where("cid IS NULL")
-        .drop("cid")
-        .join(lookup(nearest, known, ["via_phone", "site"], "inner"), list(KEY), "left")
-        .select("site", "phone", "via_phone", "hops", "cid")
-    )
 
-
-def _search_in_tasks(graph: DataFrame, rows: int) -> DataFrame:
-    """Search small clusters in batches of many clusters, to spare Python a call for each."""
-    batches = rows // MAX_LINKS_PER_TASK + graph.sparkSession.sparkContext.defaultParallelism
-    return (
-        graph.withColumn("batch", F.pmod(F.xxhash64("component"), F.lit(batches)))
-        .groupBy("batch")
-        .applyInPandas(_breadth_first(), "phone string, site string, via_phone string, hops int")
-    )
-
-
-def _breadth_first() -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The task body. It is a self-contained closure, so workers need not import this package."""
-
-    def step(frontier: dict, neighbours: dict, seen: set) -> dict:
-        reached: dict[str, str] = {}
-        for node, via in frontier.items():
-            for neighbour in neighbours[node]:
-                if neighbour not in seen:
-                    reached[neighbour] = min(via, reached.get(neighbour, via))
-        seen.update(reached)
-        return reached
-
-    def search(batch: pd.DataFrame) -> pd.DataFrame:
-        ids_of, phones_of = defaultdict(list), defaultdict(list)
-        links = batch[batch["cid"].notna()]
-        for phone, cid in zip(links["phone"], links["cid"], strict=True):
-            ids_of[phone].append(cid)
-            phones_of[cid].append(phone)
-
-        found = []
-        for site, places in batch.groupby("site"):
-            known = places["known"].astype(bool)
-            wanted = set(places["phone"][~known])
-            frontier = {phone: phone for phone in places["phone"][known]}
-            seen_phones, seen_ids, hops = set(frontier), set(), 0
-            while frontier:
-                hops += 1
-                frontier = step(step(frontier, ids_of, seen_ids), phones_of, seen_phones)
-                found += [(p, site, via, hops) for p, via in frontier.items() if p in wanted]
-        return pd.DataFrame(found, columns=["phone", "site", "via_phone", "hops"])
-
-    return search
-
-
-def _useful_links(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The links by which a search may leave a phone, and those by which it may enter one.
+def _arcs(links: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The steps from phone to phone. The limit on a linking id's phones bounds those per link.
 
     A phone with a single link leads nowhere, so it is entered only if it is wanted. Most phones
     around a hot one are such dead ends, and would otherwise be visited once for every site.
     """
-    worth_entering = (F.count("cid") > 1) | (F.count_if(~F.col("known")) > 0)
-    phones = graph.groupBy("phone").agg(worth_entering.alias("entrance"))
-    links = lookup(graph.where("cid IS NOT NULL").select("phone", "cid"), phones, ["phone"])
-    # The limit on the phones of a linking id bounds this window.
-    entrances = F.count_if("entrance").over(Window.partitionBy("cid"))
-    links = materialize(links.withColumn("exit", entrances > F.col("entrance").cast("int")))
-    return tuple(links.where(use).select("phone", "cid") for use in ("exit", "entrance"))
-
-
-def _search_by_joins(graph: DataFrame) -> list[DataFrame]:
-    """Spread out from all known keys at once, until the last unknown key has been reached."""
-    wanted = graph.where("NOT known").select(*KEY)
-    unreached = wanted.count()
-    if not unreached:
-        return []
-    exits, entrances = _useful_links(graph)
-    behind = frontier = graph.where("known").select(*KEY, F.col("phone").alias("via_phone"))
-    least_via = F.min("via_phone").alias("via_phone")
-    found: list[DataFrame] = []
-    while unreached:
-        ids = lookup(exits, frontier, ["phone"], "inner").groupBy("cid", "site").agg(least_via)
-        phones = entrances.join(ids, "cid").groupBy(*KEY).agg(least_via)
-        # Links work both ways, so a neighbour is in one of the last two frontiers or it is new.
-        fresh = phones.join(frontier.union(behind), list(KEY), "left_anti")
-        behind, frontier = frontier, materialize(fresh)
-        reached = frontier.join(wanted, list(KEY), "left_semi")
-        found.append(reached.withColumn("hops", F.lit(len(found) + 1)))
-        wanted, unreached = materialize_counted(wanted.join(frontier, list(KEY), "left_anti"))
-    return found
+    worth_entering = (F.count("cid") > 1) | (F.count("site") > 0)
+    phones = stack(links, wanted).groupBy("phone").agg(worth_entering.alias("open"))
+    return (
+        salted_lookup(links, phones, ["phone"], "inner")
+        .groupBy("cid")
+        .agg(
+            F.collect_list("phone").alias("phones"),
+            F.collect_list(F.when(F.col("open"), F.col("phone"))).alias("entrances"),
+        )
+        .select(F.explode("phones").alias("node"), "entrances")
+        .select("node", F.explode("entrances").alias("next"))
+        .where("node != next")
+        .distinct()
+    )
