@@ -115,7 +115,7 @@ def _journey_steps(orders: DataFrame, touches: DataFrame) -> DataFrame:
     A step leads from the stage `previous` to `stage`. Keys without an earlier touch have none.
     """
     contacts = touches.where("date IS NOT NULL").select(
-        *KEY, "date", F.col("priority").alias("stage"), "source"
+        *KEY, "date", F.col("priority").alias("stage")
     )
     first_orders = orders.groupBy(*KEY).agg(
         F.min("date").alias("date"), F.lit(_ORDER).alias("stage")
@@ -134,23 +134,36 @@ def _journey_steps(orders: DataFrame, touches: DataFrame) -> DataFrame:
     )
 
 
-def touch_paths(orders: DataFrame, touches: DataFrame) -> DataFrame:
-    """Per site and sequence of sources: the customers who took it, and how many of them bought."""
+def touch_paths(
+    orders: DataFrame, touches: DataFrame, sources: Sequence[str] = DEFAULT_RULES.source_names
+) -> DataFrame:
+    """Per site and sequence of sources: the customers who took it, and how many of them bought.
+
+    A journey travels as one byte per step and is grouped by a digest of those. Each distinct path
+    is spelled out once, after the last shuffle.
+    """
+    code = f"if(stage < {_ORDER}, chr(stage), NULL)"
     pieces = (
         _journey_steps(orders, touches)
         .groupBy(*KEY, SLICE)
         .agg(
-            F.expr("listagg(source, '>') WITHIN GROUP (ORDER BY date, stage)").alias("piece"),
+            F.expr(f"listagg({code}) WITHIN GROUP (ORDER BY date, stage)").alias("codes"),
             F.bool_or(F.col("stage") == _ORDER).alias("bought"),
         )
     )
     journeys = pieces.groupBy(*KEY).agg(
-        F.expr(f"listagg(piece, '>') WITHIN GROUP (ORDER BY {SLICE})").alias("path"),
+        F.expr(f"listagg(codes) WITHIN GROUP (ORDER BY {SLICE})").alias("codes"),
         F.bool_or("bought").alias("bought"),
     )
+    names = F.transform(F.split("codes", ""), lambda step: F.lit(list(sources))[F.ascii(step) - 1])
     return (
-        journeys.groupBy("site", "path")
-        .agg(F.count("*").alias("customers"), F.count_if("bought").alias("buyers"))
+        journeys.groupBy(F.md5("codes"), "site")
+        .agg(
+            F.any_value("codes").alias("codes"),
+            F.count("*").alias("customers"),
+            F.count_if("bought").alias("buyers"),
+        )
+        .select("site", F.array_join(names, ">").alias("path"), "customers", "buyers")
         .withColumn("order_rate", F.col("buyers") / F.col("customers"))
     )
 
