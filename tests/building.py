@@ -20,6 +20,8 @@ SCHEMAS = {
     "web_events": schemas.WEB_EVENTS,
     "report_responses": schemas.REPORT_RESPONSES,
     "delivery_log": schemas.DELIVERY_LOG,
+    "server_hits": schemas.SERVER_HITS,
+    "visitor_reviews": schemas.VISITOR_REVIEWS,
     **{source.table: schemas.touches(source.id_column) for source in DEFAULT_RULES.sources},
 }
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame, write_tables
 from tests.comparing import as_pandas, assert_matches_sql, assert_same_rows, truth
-from tilltrace import Inputs
+from tilltrace import Inputs, Tables
 from tilltrace.functions.days import day_start
-from tilltrace.models import amounts, forecast, propensity
+from tilltrace.models import amounts, forecast, propensity, suspicious, visitor_choice
 from tilltrace.models.logistic import fit_logistic
 from tilltrace.queries import TRAINING_CUTOFF, estimates
 from tilltrace.queries.catalog import with_terms
@@ -99,6 +99,14 @@ def test_learned_choice_beats_the_fixed_ranking(spark, sample):
     assert learned > fixed + 0.05
 
 
+def test_every_id_of_a_case_is_scored_even_for_a_filler_phone(cluster_like, awkward):
+    inputs = Inputs.from_folder(cluster_like, awkward)
+    tables = inputs.orders, inputs.registered_touches, inputs.forms
+    scored = as_pandas(visitor_choice.score_candidates(*tables, TRAINING_CUTOFF))
+    ids = scored.groupby(["site", "phone", "order_day"])["cid"].transform("nunique")
+    assert ids.equals(scored["candidates"]) and ids.max() > 50 and scored["score"].notna().all()
+
+
 def test_propensity_ranks_buyers_above_the_rest(spark, sample):
     leads = as_pandas(estimates.order_propensity(spark, sample))
     assert area_under_curve(leads["ordered"], leads["probability"]) > 0.65
@@ -137,6 +145,14 @@ def test_forecast_follows_weekdays_and_trend_past_a_sale_and_a_lost_load():
     assert forecast.project_totals(history, 14) == pytest.approx(series[70:])
 
 
+def test_forecast_learns_from_orders_however_old_they_are(spark, tmp_path):
+    days = [at("2021-03-01") + timedelta(days=day) for day in range(14)]
+    orders = [(day, "d", "9000000001", "a.example", 1.0, day) for day in days] * 3
+    found = estimates.order_volume_forecast(spark, write_tables(tmp_path, offline_orders=orders))
+    by_site = as_pandas(found).groupby("site")["forecast"].mean().to_dict()
+    assert by_site == pytest.approx({"a.example": 3, "b.example": 0})
+
+
 def test_segments_are_tight_and_converged(spark, sample):
     customers = as_pandas(estimates.customer_segments(spark, sample))
     points = np.log1p(customers[["recency_days", "orders", "revenue"]].to_numpy(float))
@@ -181,16 +197,42 @@ def test_nothing_from_the_cutoff_on_reaches_a_model(spark, data_dir):
     )
 
 
-def test_exactly_the_unlisted_junk_ids_and_the_sales_desk_are_flagged(spark, sample):
-    visitors = as_pandas(estimates.suspicious_visitors(spark, sample))
+@pytest.fixture(scope="module")
+def visitors(spark, sample) -> pd.DataFrame:
+    """Scores learned from the reviews of half the ids, with two made-up robots among the hits."""
+    tables = Tables.from_folder(spark, sample)
+    robots = spark.range(40_000).select(
+        F.lit(tables.sites.first().view_id).alias("view_id"),
+        F.expr("if(id < 20000, 'planted burst', 'planted crawl') AS client_id"),
+        F.expr("date_add(DATE '2024-01-01', if(id < 20000, 0, int(id % 30))) AS event_date"),
+        F.lit("Product").alias("category"),
+    )
+    hits = tables.web_events.unionByName(robots, allowMissingColumns=True)
+    profiles = suspicious.visitor_profiles(tables.touches(), hits, tables.server_hits, tables.sites)
+    is_hidden = F.crc32("cid") % 2 == 0
+    scored = suspicious.suspicious_visitors(profiles, tables.visitor_reviews.where(~is_hidden))
+    hidden = as_pandas(tables.visitor_reviews.where(is_hidden)).drop_duplicates("cid")
+    return as_pandas(scored).merge(hidden, how="left")
+
+
+@pytest.mark.parametrize("kind", suspicious.KINDS)
+def test_ids_whose_reviews_were_hidden_rank_above_customers(visitors, kind):
+    ids = visitors[visitors["verdict"].isin([kind, "customer"])]
+    assert area_under_curve(ids["verdict"] == kind, ids["score"]) > 0.88
+
+
+def test_planted_robots_junk_ids_and_the_sales_desk_are_flagged_and_few_customers(visitors):
     assert visitors["cid"].is_unique and visitors["score"].between(0, 1).all()
     assert set(visitors[visitors["listed"]]["cid"]) == {"", "0", "cidTest"}
     unlisted = visitors[~visitors["listed"]]
-    # The model never sees an id's text, so the text can serve as a held-out label.
     is_junk = ~unlisted["cid"].str.contains(r"[0-9]+\.[0-9]+") & (unlisted["touches"] >= 20)
     is_desk = unlisted["hits"] == unlisted["hits"].max()
-    assert (is_junk | is_desk).sum() > 5
-    assert unlisted["suspicious"].equals(is_junk | is_desk)
+    is_planted = unlisted["cid"].str.startswith("planted")
+    assert (is_junk | is_desk).sum() > 5 and is_planted.sum() == 2
+    assert unlisted["suspicious"][is_junk | is_desk | is_planted].all()
+    customers = unlisted[unlisted["verdict"] == "customer"]
+    assert customers["suspicious"].mean() < 0.02
+    assert unlisted["score"][is_planted].min() > customers["score"].max()
 
 
 def test_awkward_ids_are_each_scored_once(cluster_like, awkward):

@@ -3,37 +3,43 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.functions.numbers import total
-from tilltrace.operators.cleaning import filter_order_day
+from tilltrace.functions.days import day_start
 from tilltrace.sinks.folders import materialize
 
 _WEEK = 7
 
 
-def project_totals(history: np.ndarray, days: int) -> np.ndarray:
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    return values[order][np.searchsorted(weights[order].cumsum(), weights.sum() / 2)]
+
+
+def project_totals(history: np.ndarray, days: int, half_life_weeks: float = 8) -> np.ndarray:
     """Continue whole weeks of daily totals as a weekday pattern on a linear trend.
 
-    Both are estimated with medians, so a sale day or a lost load does not bend them.
+    Both are estimated with medians, so a sale day or a lost load does not bend them. Every week
+    with orders takes part, with a weight that halves every `half_life_weeks` of its age.
     """
     weeks = history.reshape(-1, _WEEK)
     active = np.flatnonzero(weeks.sum(axis=1))
     if not active.size:
         return np.zeros(days)
+    weights = 0.5 ** ((active[-1] - active) / half_life_weeks)
     shares = weeks[active] / weeks[active].mean(axis=1, keepdims=True)
-    pattern = np.median(shares, axis=0)
+    pattern = np.array([_weighted_median(weekday, weights) for weekday in shares.T])
     if not pattern.any():
-        pattern = shares.mean(axis=0)
+        pattern = np.average(shares, axis=0, weights=weights)
     open_days = pattern > 0
     levels = np.median(weeks[active][:, open_days] / pattern[open_days], axis=1)
-    slopes = [(b - a) / (j - i) for (i, a), (j, b) in combinations(zip(active, levels), 2)]
-    slope = np.median(slopes) if slopes else 0.0
-    start = np.median(levels - slope * active)
+    earlier, later = np.triu_indices(len(active), 1)
+    slopes = (levels[later] - levels[earlier]) / (active[later] - active[earlier])
+    slope = _weighted_median(slopes, weights[earlier] * weights[later]) if slopes.size else 0.0
+    start = _weighted_median(levels - slope * active, weights)
     ahead = np.arange(len(history), len(history) + days)
     return np.maximum(start + slope * (ahead // _WEEK), 0.0) * pattern[ahead % _WEEK]
 
@@ -43,28 +49,29 @@ def order_volume_forecast(
     sites: DataFrame,
     cutoff: date,
     days: int = 14,
-    history_weeks: int = 10,
-    share_weeks: int = 4,
+    half_life_weeks: float = 8,
+    share_half_life_weeks: float = 2,
 ) -> DataFrame:
     """For each site and each of `days` from `cutoff`: the `forecast`, and the true `orders`.
 
     Most sites have too few orders to show a weekly pattern. The pattern and the trend are
-    therefore learned from all sites together, and each gets its recent share of that total.
+    therefore learned from all sites together, and each gets its share of that total. All earlier
+    days count towards both, the recent ones most.
     """
-    first, last = cutoff - timedelta(weeks=history_weeks), cutoff + timedelta(days=days - 1)
     counts = materialize(
-        filter_order_day(orders, first, last)
+        orders.where(F.col("date") < day_start(cutoff + timedelta(days=days)))
         .groupBy("site", F.datediff("order_day", F.lit(cutoff)).alias("offset"))
         .agg(F.count("*").alias("orders"))
     )
     past = counts.where("offset < 0")
-    history = np.zeros(history_weeks * _WEEK)
-    for offset, count in past.groupBy("offset").sum("orders").collect():
-        history[offset] = count
+    totals = dict(past.groupBy("offset").sum("orders").collect())
+    history = np.zeros(-(min(totals, default=0) // _WEEK) * _WEEK)
+    history[list(totals)] = list(totals.values())
 
-    share_days = share_weeks * _WEEK
-    recent = total(F.when(F.col("offset") >= -share_days, F.col("orders")))
-    shares = past.groupBy("site").agg((recent / max(history[-share_days:].sum(), 1)).alias("share"))
+    newest, decay = max(totals, default=0), 0.5 ** (1 / (share_half_life_weeks * _WEEK))
+    of_all = sum(count * decay ** (newest - offset) for offset, count in totals.items())
+    of_site = F.sum(F.col("orders") * F.pow(decay, newest - F.col("offset")))
+    shares = past.groupBy("site").agg((of_site / max(of_all, 1)).alias("share"))
     projection = F.posexplode(F.lit(project_totals(history, days).tolist()))
     return (
         sites.select("site", projection.alias("offset", "all_sites"))

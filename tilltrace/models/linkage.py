@@ -30,9 +30,6 @@ from tilltrace.sinks.folders import materialize
 _BINS_PER_SIDE = 7
 _UNDATED_BIN = 2 * _BINS_PER_SIDE
 
-# The number of touch records that serve as decoys, and so the size of their broadcast.
-_DECOYS = 4096
-
 _EXACT, _DECOY = "exact", "decoy"
 
 
@@ -105,13 +102,13 @@ def _pairs(orders: DataFrame, touches: DataFrame, rules: Rules) -> DataFrame:
         .withColumn("kind", F.when(is_exact, _EXACT).otherwise(differing))
     )
 
-    slot = F.pmod(F.xxhash64("near_phone", "touch_site"), F.lit(_DECOYS)).alias("slot")
-    drawn = F.min_by("touch_days", F.xxhash64("touch_site", "near_phone")).alias("touch_days")
-    decoys = (
-        orders.withColumn("slot", F.pmod(F.xxhash64(F.lit(_DECOY), "phone"), F.lit(_DECOYS)))
-        .join(F.broadcast(touches.groupBy(slot).agg(drawn)), "slot")
-        .withColumn("kind", F.lit(_DECOY))
+    # With as many slots as touch records, any record can be drawn, and an order meets about one.
+    slots = max(1, touches.count())
+    drawn = touches.select(
+        F.pmod(F.xxhash64("near_phone", "touch_site"), slots).alias("slot"), "touch_days"
     )
+    drawing = orders.withColumn("slot", F.pmod(F.xxhash64(F.lit(_DECOY), "phone", "site"), slots))
+    decoys = drawing.join(drawn, "slot").withColumn("kind", F.lit(_DECOY))
     return stack(candidates, decoys).withColumn("gap_days", _gap_days()).drop("touch_days")
 
 

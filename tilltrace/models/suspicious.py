@@ -1,88 +1,128 @@
 """Scoring visitor ids as staff terminals, robots or test traffic.
 
-The placeholder ids are known not to stand for one person. A classifier learns how they behave,
-against all other ids, and so finds the unlisted ids that behave alike. It never sees an id's text.
+A classifier learns each of these kinds from the ids that analysts have reviewed. It sees how much,
+when and what an id does, and never the id's text. Reviews cannot cover every extreme, so an id
+also scores high if its volume lies far beyond that of all others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.functions.days import utc_day
+from tilltrace.functions.days import MICROS_PER_HOUR, period_number, utc_day
 from tilltrace.functions.text import clean_phone, clean_site
 from tilltrace.models.logistic import fit_logistic
 from tilltrace.operators.cleaning import filter_sites
+from tilltrace.operators.frames import stack
 from tilltrace.operators.web import with_site
 from tilltrace.rules import DEFAULT_RULES, Rules
 from tilltrace.sinks.folders import materialize
 
-_WHOLE = "whole"
+CUSTOMER, OUTLIER = "customer", "outlier"
+KINDS = ("staff", "robot", "test")
 
+# Working hours, in UTC, from Monday to Friday.
+OFFICE_HOURS = (8, 17)
 
-def _sightings(
-    raw_touches: DataFrame, web_events: DataFrame, sites: DataFrame, rules: Rules
-) -> DataFrame:
-    """Every touch and hit with an id on a registered site, with its phone if that is complete."""
+_VOLUMES = ("hits", "touches", "phones", "sites", "busiest_day")
+# An id this many standard deviations above the mean logarithm of a volume scores a half.
+_OUTLIER_DEVIATIONS = 5.0
+# Nearly every browser has one site, so that volume hardly varies.
+_LEAST_DEVIATION = 0.25
 
-    def full_phone(text: Column | str) -> Column:
-        pattern = f"^[0-9]{{{rules.phone_digits}}}$"
-        return F.regexp_substr(clean_phone(text, rules.phone_digits), F.lit(pattern))
 
-    contacts = raw_touches.select(
-        "cid",
-        clean_site("site").alias("site"),
-        utc_day("date").alias("day"),
-        full_phone("phone").alias("phone"),
-        F.lit(False).alias("is_hit"),
+def visitor_profiles(
+    raw_touches: DataFrame,
+    web_events: DataFrame,
+    server_hits: DataFrame,
+    sites: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The behaviour of every id that a touch or a hit shows on a registered site."""
+    hits = stack(
+        with_site(web_events, sites).withColumn("day", F.col("event_date")),
+        filter_sites(server_hits, sites).withColumn("day", utc_day("hit_at")),
     )
-    form_label = F.when(F.col("category") == rules.form_category, F.col("label"))
-    hits = with_site(web_events, sites).select(
-        "client_id", "site", "event_date", full_phone(form_label), F.lit(True)
+    form_label = F.when(F.col("category") == rules.form_category, F.col("label")).alias("phone")
+    hour = F.pmod(period_number("hit_at", MICROS_PER_HOUR), 24)
+    at_work = F.when(hour.isNotNull(), hour.between(*OFFICE_HOURS) & (F.weekday("day") < 5))
+    contacts = raw_touches.select(
+        "cid", clean_site("site").alias("site"), utc_day("date").alias("day"), "phone"
     )
-    return filter_sites(contacts, sites).union(hits).where("cid IS NOT NULL")
+    sightings = stack(
+        filter_sites(contacts, sites).withColumn("is_touch", F.lit(True)),
+        hits.withColumns({"cid": F.col("client_id"), "at_work": at_work}).select(
+            "cid", "site", "day", form_label, "category", "at_work"
+        ),
+    ).where("cid IS NOT NULL")
 
-
-def _profiles(sightings: DataFrame, listed: Column) -> DataFrame:
-    """The behaviour of every id as a whole, and of many parts of each listed id.
-
-    A few very busy placeholders are too few examples. Their rows are therefore also split by hash
-    into a half, a quarter, an eighth and so on, across sites and within each. The parts show what
-    a rare junk value looks like, and a terminal that serves a single site.
-    """
-    size = F.floor(F.log2(F.abs(F.xxhash64("phone", "day", "site") / 2.0**63))).cast("string")
-    parts = F.array(F.lit(_WHOLE), size, F.concat_ws("/", size, "site"))
+    counts = {
+        "touches": F.count("is_touch"),
+        "hits": F.count_if(F.isnull("is_touch")),
+        "forms": F.count_if(F.col("category") == rules.form_category),
+        "carts": F.count_if(F.col("category") == "Cart"),
+        "office_hits": F.count_if("at_work"),
+        "other_timed_hits": F.count_if(~F.col("at_work")),
+    }
+    days = sightings.groupBy("cid", "site", "day").agg(*(v.alias(n) for n, v in counts.items()))
+    phones = sightings.where("phone IS NOT NULL").select(
+        "cid", clean_phone("phone", rules.phone_digits).alias("phone")
+    )
     return (
-        sightings.withColumn("part", F.explode(F.when(listed, parts).otherwise(F.lit([_WHOLE]))))
-        .groupBy("cid", "part")
+        stack(days, phones.distinct().where(F.length("phone") == rules.phone_digits))
+        .groupBy("cid")
         .agg(
-            F.count_if(~F.col("is_hit")).alias("touches"),
-            F.count_if("is_hit").alias("hits"),
-            F.count_distinct("site").alias("sites"),
-            F.count_distinct("phone").alias("phones"),
-            F.count_distinct("day").alias("days"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.max("hits").alias("busiest_day"),
+            F.count("phone").alias("phones"),
+            # The registry and the calendar bound these sets.
+            F.size(F.collect_set("site")).alias("sites"),
+            F.size(F.collect_set("day")).alias("days"),
         )
     )
 
 
 def suspicious_visitors(
-    raw_touches: DataFrame, web_events: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_RULES
+    profiles: DataFrame,
+    reviews: DataFrame,
+    placeholders: Sequence[str] = DEFAULT_RULES.placeholder_ids,
+    min_score: float = 0.9,
 ) -> DataFrame:
-    """Every id seen on a registered site, with a `score` from 0 (a person) to 1 (not a person).
+    """Add to each profile a `score` from 0 (a customer) to 1 (none), and the likeliest `kind`.
 
-    `listed` marks the known placeholders, and `suspicious` the other ids that score at least a
-    half, which are the ones worth adding to them.
+    An id's latest decided review is its label. `listed` marks the known placeholders, and
+    `suspicious` the other ids that reach `min_score`, which are the ones worth adding to them.
     """
-    listed = F.col("cid").isin(list(rules.placeholder_ids))
-    profiles = materialize(_profiles(_sightings(raw_touches, web_events, sites, rules), listed))
-    features = {
-        "phones": F.log(F.greatest("phones", F.lit(1))),
-        "days": F.log1p("days"),
-        "sites": F.log("sites"),
-    }
-    return (
-        profiles.where(F.col("part") == _WHOLE)
-        .drop("part")
-        .withColumn("score", fit_logistic(profiles, features, listed).probability())
-        .withColumns({"listed": listed, "suspicious": ~listed & (F.col("score") >= 0.5)})
+    profiles = materialize(profiles)
+    verdict = F.max(F.struct("reviewed_at", "review_id", "verdict"))["verdict"].alias("verdict")
+    decided = reviews.where(F.col("verdict").isin(CUSTOMER, *KINDS)).groupBy("cid").agg(verdict)
+    examples = materialize(profiles.join(decided, "cid"))
+    reviewed = {kind for (kind,) in examples.select("verdict").distinct().collect()}
+
+    features = {name: F.log1p(name) for name in profiles.drop("cid", "sites").columns}
+    log_odds = {CUSTOMER: F.lit(0.0), OUTLIER: _outlier_log_odds(profiles)}
+    for kind in KINDS:
+        if {kind, CUSTOMER} <= reviewed:
+            contest = examples.where(F.col("verdict").isin(kind, CUSTOMER))
+            log_odds[kind] = fit_logistic(contest, features, F.col("verdict") == kind).log_odds()
+
+    # Each kind was fitted against the customers, so the odds of all kinds add up.
+    score = 1 - 1 / sum(F.exp(odds) for odds in log_odds.values())
+    ranked = (F.struct(odds.alias("odds"), F.lit(k).alias("kind")) for k, odds in log_odds.items())
+    listed = F.col("cid").isin(list(placeholders))
+    return profiles.withColumns({"kind": F.greatest(*ranked)["kind"], "score": score}).withColumns(
+        {"listed": listed, "suspicious": ~listed & (F.col("score") >= min_score)}
+    )
+
+
+def _outlier_log_odds(profiles: DataFrame) -> Column:
+    logs = [F.log1p(name) for name in _VOLUMES]
+    moments = profiles.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    deviations = (
+        (log - (mean or 0.0)) / max(deviation or 0.0, _LEAST_DEVIATION)
+        for log, (mean, deviation) in zip(logs, moments, strict=True)
     )
+    return 3 * (F.greatest(*deviations) - _OUTLIER_DEVIATIONS)

@@ -2,10 +2,6 @@
 
 An order form sent on the day of the order gives the answer away, and so supplies the labels. The
 model sees touches only, so it also serves orders that have no form.
-
-The model holds that, among touches of one kind on one side of the order day, the nearest speaks
-for the rest. A kind is a source and how familiar the id is. Every touch thus competes, while only
-a few per case have to be scored, even if a key has millions of ids.
 """
 
 from __future__ import annotations
@@ -13,42 +9,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import utc_day
 from tilltrace.models.logistic import fit_logistic
 from tilltrace.operators.frames import stack
 from tilltrace.operators.key_filter import prefilter_by_keys
-from tilltrace.operators.skew import lookup
+from tilltrace.operators.skew import lookup, salted_lookup
 from tilltrace.rules import DEFAULT_RULES, KEY
 from tilltrace.sinks.folders import materialize
 
-# Ids seen on this many occasions or more are equally familiar.
-_FAMILIAR = 3
-
-# The day given to undated touches: they compete as if they were very old.
+# The day given to undated touches: they count as if they were very old.
 _LONG_AGO = date(1970, 1, 1)
 
 _CASE = [*KEY, "order_day"]
-_KIND = ["source", "familiarity"]
 
 
-def _sightings(touches: DataFrame) -> DataFrame:
-    """One row per key, id, source and day, with the id's `familiarity` to that key."""
+def _known_ids(touches: DataFrame) -> DataFrame:
+    """One row per key and id, with its `occasions`, which the calendar and the sources bound."""
     day = F.coalesce(utc_day("date"), F.lit(_LONG_AGO)).alias("day")
-    # The calendar and the number of sources bound this window.
-    occasions = F.count("*").over(Window.partitionBy(*KEY, "cid"))
-    return (
-        touches.select(*KEY, "cid", "source", day)
-        .distinct()
-        .withColumn("familiarity", F.least(occasions, F.lit(_FAMILIAR)))
-    )
+    occasions = F.collect_set(F.struct(day, "source")).alias("occasions")
+    return touches.groupBy(*KEY, "cid").agg(occasions)
 
 
-def _cases(orders: DataFrame, sightings: DataFrame, forms: DataFrame) -> DataFrame:
+def _cases(orders: DataFrame, ids: DataFrame, forms: DataFrame) -> DataFrame:
     """Order days of keys with several ids, on which the forms show exactly one: `true_cid`."""
-    ids = sightings.select(*KEY, "cid").distinct()
     choices = ids.groupBy(*KEY).agg(F.count("*").alias("candidates")).where("candidates > 1")
     shown = forms.select(*KEY, "cid", F.col("date").alias("order_day")).distinct()
     labelled = (
@@ -64,53 +50,56 @@ def _cases(orders: DataFrame, sightings: DataFrame, forms: DataFrame) -> DataFra
     return labelled.join(choices, list(KEY))
 
 
-def _contenders(cases: DataFrame, sightings: DataFrame) -> DataFrame:
-    """For each case, the nearest touch of each kind up to its day and the nearest one after it."""
-    days = sightings.groupBy(*KEY, *_KIND, "day").agg(F.max("cid").alias("cid"))
-    asked = cases.join(days.select(*KEY, *_KIND).distinct(), list(KEY))
-    timeline = stack(days, asked.withColumn("day", F.col("order_day")))
-    # At most a touch and a case per day, so the calendar bounds these windows.
-    kind = Window.partitionBy(*KEY, *_KIND)
-    forwards = kind.orderBy("day", F.asc_nulls_last("cid"))
-    backwards = kind.orderBy(F.desc("day"), F.asc_nulls_first("cid"))
-    touch = F.when(F.col("cid").isNotNull(), F.struct("day", "cid"))
-    nearest = F.array(F.max(touch).over(forwards), F.min(touch).over(backwards))
-    return (
-        timeline.withColumn("nearest", nearest)
-        .where("order_day IS NOT NULL")
-        .select(*cases.columns, *_KIND, F.inline(F.array_compact("nearest")))
-    )
+def _contenders(cases: DataFrame, ids: DataFrame) -> DataFrame:
+    """Every id of every case. A key has a case per day at most, and its ids are salted if many."""
+    return salted_lookup(prefilter_by_keys(ids, cases), cases, KEY, "inner")
 
 
 def _features(sources: Sequence[str]) -> dict[str, Column]:
-    age = F.datediff("order_day", "day")
+    ages = F.transform("occasions.day", lambda day: F.datediff("order_day", day))
+    before = F.array_min(F.filter(ages, lambda age: age >= 0))
+    after = -F.array_max(F.filter(ages, lambda age: age < 0))
     return {
-        **{f"from_{source}": F.col("source") == source for source in sources[1:]},
-        "familiarity": F.col("familiarity"),
+        **{f"from_{source}": F.array_contains("occasions.source", source) for source in sources},
+        "occasions": F.log(F.size("occasions")),
         "candidates": F.log("candidates"),
-        "after_order": age < 0,
-        "days_before": F.log1p(F.greatest(age, F.lit(0))),
-        "days_after": F.log1p(F.greatest(-age, F.lit(0))),
+        "seen_before": before.isNotNull(),
+        "seen_after": after.isNotNull(),
+        "days_before": F.log1p(F.zeroifnull(before)),
+        "days_after": F.log1p(F.zeroifnull(after)),
     }
 
 
-def learned_visitor_choice(
+def score_candidates(
     orders: DataFrame,
     touches: DataFrame,
     forms: DataFrame,
     cutoff: date,
     sources: Sequence[str] = DEFAULT_RULES.source_names,
+    max_training_candidates: int = 50,
 ) -> DataFrame:
-    """Train on the cases before `cutoff`, and give each later one the model's `chosen_cid`."""
-    sightings = materialize(_sightings(touches))
-    cases = materialize(_cases(orders, sightings, forms))
-    contenders = materialize(_contenders(cases, prefilter_by_keys(sightings, cases)))
+    """Train on the cases before `cutoff`, and give every id of every later one a `score`.
+
+    Cases with more than `max_training_candidates` ids are scored but not learned from: they are
+    filler phones, whose rows would outnumber those of all real customers.
+    """
+    ids = materialize(_known_ids(touches))
+    cases = materialize(_cases(orders, ids.drop("occasions"), forms))
     is_past = F.col("order_day") < cutoff
+    lessons = cases.where(is_past & (F.col("candidates") <= max_training_candidates))
     is_right = F.col("cid") == F.col("true_cid")
-    model = fit_logistic(contenders.where(is_past), _features(sources), is_right)
+    model = fit_logistic(_contenders(lessons, ids), _features(sources), is_right)
+    scored = _contenders(cases.where(~is_past), ids).withColumn("score", model.log_odds())
+    return scored.drop("occasions")
+
+
+def learned_visitor_choice(
+    orders: DataFrame, touches: DataFrame, forms: DataFrame, cutoff: date, **options
+) -> DataFrame:
+    """Each case from `cutoff` on, with the id that `score_candidates` ranks first."""
     return (
-        contenders.where(~is_past)
+        score_candidates(orders, touches, forms, cutoff, **options)
         .groupBy(*_CASE, "candidates", "true_cid")
-        .agg(F.max(F.struct(model.log_odds(), "cid"))["cid"].alias("chosen_cid"))
+        .agg(F.max(F.struct("score", "cid"))["cid"].alias("chosen_cid"))
         .select("site", "phone", "order_day", "candidates", "true_cid", "chosen_cid")
     )

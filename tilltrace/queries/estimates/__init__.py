@@ -96,9 +96,11 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suspicious_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """Every visitor id, scored by how much it behaves like the placeholders."""
+    """Every visitor id, scored by how much it behaves like staff, a robot or a tester."""
     tables = Tables.from_folder(spark, folder)
-    return suspicious.suspicious_visitors(tables.touches(), tables.web_events, tables.sites)
+    hits = tables.web_events, tables.server_hits
+    profiles = suspicious.visitor_profiles(tables.touches(), *hits, tables.sites)
+    return suspicious.suspicious_visitors(profiles, tables.visitor_reviews)
 
 
 def learned_phone_linkage(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,6 +52,21 @@ DELIVERY_LOG: Schema = {
     "error": "string",
 }
 
+SERVER_HITS: Schema = {
+    "hit_at": "timestamp",
+    "site": "string",
+    "client_id": "string",
+    "category": "string",
+    "label": "string",
+}
+
+VISITOR_REVIEWS: Schema = {
+    "review_id": "bigint",
+    "reviewed_at": "timestamp",
+    "cid": "string",
+    "verdict": "string",
+}
+
 
 def touches(id_column: str) -> Schema:
     """The schema of a touch table that keeps its visitor id in `id_column`."""

@@ -115,6 +115,16 @@ class Tables:
         """Attempts by earlier runs to send conversion events."""
         return self.read("delivery_log", schemas.DELIVERY_LOG)
 
+    @cached_property
+    def server_hits(self) -> DataFrame:
+        """The unfiltered logs of the sites' web servers."""
+        return self.read("server_hits", schemas.SERVER_HITS)
+
+    @cached_property
+    def visitor_reviews(self) -> DataFrame:
+        """Analysts' verdicts on visitor ids."""
+        return self.read("visitor_reviews", schemas.VISITOR_REVIEWS)
+
     def touches(self, sources: Sequence[TouchSource] = DEFAULT_RULES.sources) -> DataFrame:
         """The touch tables as one, with the id as `cid` and each row's `source` and `priority`.
 
