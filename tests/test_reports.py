@@ -7,10 +7,11 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import worked_example
-from tests.building import frame, rows_of, write_tables
+from tests.building import at, frame, rows_of, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tilltrace import Inputs, ReportService, Tables
 from tilltrace.operators import reports
@@ -18,6 +19,7 @@ from tilltrace.operators.web import web_touches_from_events
 from tilltrace.plans import reports as jobs
 from tilltrace.queries import RUN_DATE
 from tilltrace.queries.catalog import sql_definitions, with_terms
+from tilltrace.queries.reports import strip_column_prefix
 from tilltrace.sources.report_service import report_windows
 
 HEADER = {"dimensions": ["ga:a"], "metricHeader": {"metricHeaderEntries": [{"name": "ga:m"}]}}
@@ -38,6 +40,7 @@ def body(*parts: dict) -> str:
 GOOD = report(row(["x"], ["1"]))
 CELLS = {"a": "x", "m": "1"}
 BAD_BODY = [(None, None, "bad_body")]
+NOT_STRINGS = [1234567890.1234567, True, None, {}, ["x"]]
 
 # Each body with what parsing it gives: report and row numbers, and the cells or the fault.
 CASES = {
@@ -66,6 +69,14 @@ CASES = {
     "two objects": ("{},{}", BAD_BODY),
     "in a list": (f"[{body(GOOD)}]", BAD_BODY),
     "wrong shape": (body(GOOD, {"columnHeader": {"dimensions": "ga:a"}}), BAD_BODY),
+    "closed envelope": ('{}],"x":[{}', BAD_BODY),
+    "reopened envelope": ('{}],"bodies":[{}', BAD_BODY),
+    "ended envelope": ('{}],"seal":""}', BAD_BODY),
+    "numeric name": (body(report(header={"dimensions": [1]})), BAD_BODY),
+    "null row": (body(report(None)), BAD_BODY),
+    **{f"cell {cell}": (body(report(row([cell], ["1"]))), BAD_BODY) for cell in NOT_STRINGS},
+    **{f"value {cell}": (body(report(row(["x"], [cell]))), BAD_BODY) for cell in NOT_STRINGS},
+    "other members": (body({**GOOD, "totals": [{"values": [1]}]}), [(0, 0, CELLS)]),
     "single quotes": ("{'reports': []}", BAD_BODY),
 }
 
@@ -110,6 +121,18 @@ def test_wide_reports_align_by_name_and_lose_only_a_real_prefix(spark):
         reports.strip_column_prefix(first.withColumnRenamed("game", "a"))
 
 
+def test_headers_without_the_namespace_keep_their_cells(spark, tmp_path):
+    headers = [["ga:clientId", "ga:date"], ["clientId", "date"], ["gaclientId", "ga:date"]]
+    text = body(*(report(row(["v", "20240130"]), header={"dimensions": h}) for h in headers))
+    answer = (7, 1, "1", RUN_DATE, 4, 0, at("2024-01-30"), 200, text)
+    wide = strip_column_prefix(spark, write_tables(tmp_path, report_responses=[answer]))
+    assert rows_of(wide, "report_no", "clientId", "date") == [
+        (0, "v", "20240130"),
+        (1, "v", "20240130"),
+        (2, None, "20240130"),
+    ]
+
+
 @pytest.mark.parametrize(("step", "samples"), [(5, 9), (1, 3), (7, 1)])
 def test_windows_tile_the_lookback(inputs, step, samples):
     windows = report_windows(inputs.sites, RUN_DATE, step, samples).where("view_id = '1'")
@@ -128,7 +151,7 @@ def test_each_page_gets_ten_attempts_and_exhaustion_is_the_callers_choice(inputs
         if request["attempt"] > failures:
             return {"http_status": 200, "body": "{}"}
         if request["attempt"] % 2:
-            raise TimeoutError
+            raise TimeoutError("no route")
         return {"http_status": 503, "body": "busy"}
 
     windows = report_windows(inputs.sites.where("view_id = '1'"), RUN_DATE, samples=3)
@@ -142,10 +165,50 @@ def test_each_page_gets_ten_attempts_and_exhaustion_is_the_callers_choice(inputs
     ]
     assert Path(store.root, "report_pages", "as_of=2024-01-30").is_dir()
     assert store.table("report_pages", "as_of").read().count() == 3
+    errors = jobs.fetch_errors(store, inputs.sites).where("site = 'a.example'")
+    assert rows_of(errors.groupBy("ago_end", "http_status", "error", "recovered").count()) == [
+        (5, None, "TimeoutError: no route", True, 10),
+        (5, 503, "busy", True, 8),
+        (10, None, "TimeoutError: no route", False, 10),
+        (10, 503, "busy", False, 10),
+    ]
+
+
+def test_a_pull_uses_several_tasks_by_default(inputs, store):
+    def fetch(request: dict) -> dict:
+        return {"http_status": 200, "body": str(TaskContext.get().partitionId())}
+
+    pages = jobs.pull_reports(report_windows(inputs.sites, RUN_DATE), ReportService(fetch), store)
+    assert len(set(rows_of(pages, "body"))) > 1
+
+
+def test_a_failed_repeat_keeps_whole_windows_of_the_earlier_pull(inputs, store):
+    def pull(name: str, *windows: list[int]) -> list[tuple]:
+        def fetch(request: dict) -> dict:
+            status, *more = windows[request["ago_end"] // 5][request["page"] :]
+            return {"http_status": status, "body": name, "next_page_token": more and "next"}
+
+        asked = report_windows(inputs.sites.where("view_id = '1'"), RUN_DATE, samples=len(windows))
+        pages = jobs.pull_reports(asked, ReportService(fetch), store, skip_exhausted=True)
+        return rows_of(pages, "ago_end", "body")
+
+    pull("old", [200, 200], [200, 200], [200, 503], [503], [200])
+    assert pull("new", [200, 503], [200], [503], [200, 503]) == [
+        (0, "old"),
+        (0, "old"),
+        (5, "new"),
+        (10, None),
+        (10, "old"),
+        (15, None),
+        (15, "new"),
+    ]
+    assert store.table("report_pages", "as_of").read().count() == 8
 
 
-def test_a_paged_service_and_raw_hits_give_the_same_web_touches(inputs, store):
-    hits = worked_example.TABLES["web_events"]
+def test_a_paged_service_and_raw_hits_give_the_same_web_touches(spark, store, tmp_path):
+    # A report cell is never null, so the service has a word for a missing visitor id.
+    hits = [(*h[:3], h[3] or "(not set)", *h[4:]) for h in worked_example.TABLES["web_events"]]
+    inputs = Inputs.from_folder(spark, write_tables(tmp_path / "tables", web_events=hits))
     names = ["ga:clientId", "ga:eventLabel", "ga:date", "ga:uniqueEvents"]
 
     def fetch(request: dict) -> dict:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -89,25 +89,55 @@ def _or_empty(items: Column | str) -> Column:
     return F.coalesce(items, F.array())
 
 
+def _has_documented_shape(body: Column) -> Column:
+    """Whether no list of a parsed body holds a null, and all its names and cells are strings."""
+
+    def each(items: Column, condition: Callable[[Column], Column]) -> Column:
+        return F.forall(_or_empty(items), lambda item: item.isNotNull() & condition(item))
+
+    def strings(cells: Column) -> Column:
+        return each(cells, lambda cell: F.schema_of_variant(cell) == "STRING")
+
+    def is_entry(entry: Column) -> Column:
+        return entry["name"].isNull() | F.schema_of_variant(entry["name"]).isin("STRING", "VOID")
+
+    def is_row(row: Column) -> Column:
+        return strings(row["dimensions"]) & each(row["metrics"], lambda m: strings(m["values"]))
+
+    def is_report(report: Column) -> Column:
+        header = report["columnHeader"]
+        metrics = each(header["metricHeader"]["metricHeaderEntries"], is_entry)
+        return strings(header["dimensions"]) & metrics & each(report["data"]["rows"], is_row)
+
+    return body.isNotNull() & each(body["reports"], is_report)
+
+
 def _split_reports(payloads: DataFrame, kept: list[str]) -> DataFrame:
     """One row per report, or a single row with a `reason` for a body that cannot be read."""
     # The parser stops at the end of the first value. Inside an envelope, text that trails the
-    # body is an error too.
-    envelope = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"complete":true}'))
-    schema = f"bodies ARRAY<{BODY_SCHEMA}>, complete BOOLEAN, corrupt STRING"
-    readable = F.expr(
-        "json.corrupt IS NULL AND json.complete"
-        " AND size(json.bodies) = 1 AND get(json.bodies, 0) IS NOT NULL"
+    # body is an error too. No body can end the envelope early, as it cannot hold its own digest.
+    seal = F.md5("body")
+    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"seal":"'), seal, F.lit('"}'))
+    # Read as strings, numbers and objects would silently be turned into text.
+    typed_body = BODY_SCHEMA.replace("STRING", "VARIANT")
+    schema = f"bodies ARRAY<{typed_body}>, seal STRING, corrupt STRING"
+    body = F.get("json.bodies", 0)
+    readable = (
+        F.expr("json.corrupt IS NULL AND size(json.bodies) = 1")
+        & (F.col("json.seal") == seal)
+        & (F.size(F.json_object_keys(envelope)) == 2)
+        & _has_documented_shape(body)
     )
+    is_read = F.col("reason").isNull()
+    reports = F.when(is_read, body.cast(BODY_SCHEMA)["reports"])
     return (
         payloads.withColumn("json", F.from_json(envelope, schema, _STRICT_JSON))
         .withColumn("reason", F.when(readable, None).otherwise("bad_body"))
-        .selectExpr(
+        .select(
             *kept,
             "reason",
-            "if(reason IS NULL, NULL, body) AS text",
-            "posexplode_outer(if(reason IS NULL, get(json.bodies, 0).reports, NULL))"
-            " AS (report_no, report)",
+            F.when(~is_read, F.col("body")).alias("text"),
+            F.posexplode_outer(reports).alias("report_no", "report"),
         )
     )
 
@@ -144,7 +174,7 @@ def parse_reports(payloads: DataFrame, prefix: str = NAME_PREFIX) -> DataFrame:
     text. Surplus cells are ignored, and a repeated name takes its last cell. A fault has a
     `reason` and the offending `text`:
 
-    - 'bad_body': the body is null or not JSON of the expected shape;
+    - 'bad_body': the body is null or not JSON of the expected shape, with strings for cells;
     - 'bad_header': a report's header has no dimensions;
     - 'no_values': a row has a metric without values;
     - 'short_row': a row has fewer cells than its header has names.

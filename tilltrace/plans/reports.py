@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.operators import reports, web
+from tilltrace.operators.skew import lookup
 from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import HTTP_OK
-from tilltrace.sinks.folders import materialize
+from tilltrace.sinks.folders import materialize, short_lived_scratch
 from tilltrace.sinks.store import Store
 from tilltrace.sinks.tables import FOLD_EVERY, KeyedTable
 from tilltrace.sources import report_service
@@ -32,17 +33,51 @@ def pull_reports(
 ) -> DataFrame:
     """Fetch all pages and land them in `report_pages`, one folder per pull.
 
-    A page that uses up its attempts is landed without a body. That is an error, raised after the
-    served pages are safe, unless `skip_exhausted` is set.
+    Every failed attempt is added to `fetch_errors`. A page that uses up its attempts is landed
+    without a body. That is an error, raised after the served pages are safe, unless
+    `skip_exhausted` is set. A repeat of a pull replaces a window's pages only if it is complete or
+    gets as far as the stored ones. Returns the pages that now stand for the requests.
     """
     table = store.table("report_pages", "as_of")
-    table.replace_partitions(report_service.read_reports(requests, service))
-    pages = table.read_last_write()
+    with short_lived_scratch(store.spark):
+        fetched = materialize(report_service.read_reports(requests, service))
+        recovered = (F.col("outcome") == "served").alias("recovered")
+        errors = fetched.select("request_id", F.inline("failures"), recovered)
+        store.table("fetch_errors", "as_of").append(errors)
+        pages = fetched.drop("failures").withColumn("asked", F.lit(True))
+        table.replace_partitions(_merge_pages(table.read(), pages) if table.version else pages)
+    pages = table.read_last_write().where("asked").drop("asked", "window_id")
     if not skip_exhausted and (lost := pages.where("outcome = 'exhausted'").first()):
-        raise ReportError(f"a report page was never served: {lost}")
+        raise ReportError(f"a report page was never served, see fetch_errors for why: {lost}")
     return pages
 
 
+def _merge_pages(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The pages of the pulls just repeated. Page bounds can shift, so a window is never mixed."""
+    days = [day for (day,) in fetched.select("as_of").distinct().collect()]
+    stored = stored.where(F.col("as_of").isin(days)).withColumn("asked", F.lit(False))
+    pages = stored.unionByName(fetched).withColumnRenamed("asked", "is_new")
+    is_new, served = F.col("is_new"), F.col("outcome") == "served"
+    gained = F.count_if(served & is_new) - F.count_if(served & ~is_new)
+    was_whole, is_whole = (F.count_if(~served & side) == 0 for side in (~is_new, is_new))
+    stands = F.bool_and(is_new) | is_whole | (~was_whole & (gained >= 0))
+    windows = pages.groupBy("window_id").agg(
+        F.bool_or(is_new).alias("asked"), (F.bool_or(is_new) & stands).alias("is_new")
+    )
+    return lookup(pages, windows, ["window_id", "is_new"], "inner").select(*fetched.columns)
+
+
+def fetch_errors(store: Store, sites: DataFrame) -> DataFrame:
+    """Every failed attempt of every pull: its site, window, status and `error` text.
+
+    `recovered` says whether a later attempt in the same pull got the page.
+    """
+    errors = store.table("fetch_errors", "as_of").read()
+    request, details = errors.columns[:3], errors.columns[3:]
+    with_site = errors.join(sites.select("view_id", "site"), "view_id", "left")
+    return with_site.select(*request, "site", *details)
+
+
 def check_reports(payloads: DataFrame, store: Store, strict: bool = False) -> DataFrame:
     """Replace `report_faults` by every fault in the payloads, with the offending text.
 

@@ -57,6 +57,14 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.pull_reports(requests, service, Store.scratch(spark), skip_exhausted=True)
 
 
+def fetch_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Pull from a replay of the response log, and return the stored log of failed attempts."""
+    tables, store = Tables.from_folder(spark, folder), Store.scratch(spark)
+    requests, service = report_service.replay_responses(tables.report_responses)
+    jobs.pull_reports(requests, service, store, skip_exhausted=True)
+    return jobs.fetch_errors(store, tables.sites).drop("failed_at")
+
+
 def retry_yield(spark: SparkSession, folder: str) -> DataFrame:
     """What each further attempt at a page gained in past pulls, and what it cost in calls."""
     return pulls.retry_yield(Tables.from_folder(spark, folder).report_responses)
@@ -75,10 +83,10 @@ def union_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strip_column_prefix(spark: SparkSession, folder: str) -> DataFrame:
-    """Report rows under exactly the service's namespaced names, with the namespace taken off."""
-    parsed = reports.parse_reports(_payloads(spark, folder, "request_id"), prefix="")
-    names = [reports.NAME_PREFIX + name for name in reports.REPORT_COLUMNS.values()]
-    wide = reports.widen_reports(reports.good_rows(parsed), {name: name for name in names})
+    """Report rows under the service's own names, less the namespace, which a header may omit."""
+    parsed = reports.parse_reports(_payloads(spark, folder, "request_id"))
+    columns = {reports.NAME_PREFIX + name: name for name in reports.REPORT_COLUMNS.values()}
+    wide = reports.widen_reports(reports.good_rows(parsed), columns)
     return reports.strip_column_prefix(wide)
 
 

@@ -1,12 +1,12 @@
 SELECT request_id, report_no, row_no,
-       texts[list_position(headers, 'ga:clientId')] AS clientId,
-       texts[list_position(headers, 'ga:eventLabel')] AS eventLabel,
-       texts[list_position(headers, 'ga:date')] AS date,
-       texts[list_position(headers, 'ga:deviceCategory')] AS deviceCategory,
-       texts[list_position(headers, 'ga:uniqueEvents')] AS uniqueEvents,
-       texts[list_position(headers, 'ga:totalEvents')] AS totalEvents
+       texts[list_position(headers, 'clientId')] AS clientId,
+       texts[list_position(headers, 'eventLabel')] AS eventLabel,
+       texts[list_position(headers, 'date')] AS date,
+       texts[list_position(headers, 'deviceCategory')] AS deviceCategory,
+       texts[list_position(headers, 'uniqueEvents')] AS uniqueEvents,
+       texts[list_position(headers, 'totalEvents')] AS totalEvents
 FROM (
-    SELECT *, list_reverse(raw_names) AS headers, list_reverse(cells[:len(raw_names)]) AS texts
+    SELECT *, list_reverse(names) AS headers, list_reverse(cells[:len(names)]) AS texts
     FROM answer_rows
 )
 WHERE chosen AND fault IS NULL

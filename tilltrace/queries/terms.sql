@@ -175,7 +175,11 @@ customer_journeys AS (
 ok_answers AS (
     SELECT request_id, attempt, view_id, as_of, ago_start,
            CASE WHEN json_valid(body) THEN
-               CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END
+               CASE WHEN json_type(body) = 'OBJECT' AND list_has_all(['VARCHAR'], flatten([
+                   json_type(body, '$.reports[*].columnHeader.dimensions[*]'),
+                   json_type(body, '$.reports[*].data.rows[*].dimensions[*]'),
+                   json_type(body, '$.reports[*].data.rows[*].metrics[*].values[*]')
+               ])) THEN body::JSON END
            END AS body,
            attempt IS NOT DISTINCT FROM min(attempt) FILTER (attempt BETWEEN 1 AND 10)
                OVER (PARTITION BY request_id) AS chosen

@@ -5,11 +5,13 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tilltrace.rules import DEFAULT_RULES, HTTP_OK
 
@@ -21,6 +23,11 @@ WINDOW_COLUMNS = ("view_id", "as_of", "ago_start", "ago_end")
 
 _BODY_CHARACTERS_PER_BATCH = 16 << 20
 
+_PAGES = """window_id bigint, page int, view_id string, as_of date, ago_start int, ago_end int,
+    attempts int, http_status int, body string,
+    failures array<struct<attempt: int, view_id: string, as_of: date, ago_start: int, ago_end: int,
+        http_status: int, error: string, failed_at: timestamp>>"""
+
 
 @dataclass(frozen=True)
 class ReportService:
@@ -30,11 +37,11 @@ class ReportService:
         fetch: takes one request, a dict of the request's columns with `attempt` and `page_token`
             (None for a first page). It returns a dict with `http_status` and optionally `body`,
             `next_page_token`, `final` (true if another attempt would be useless) and any of
-            `WINDOW_COLUMNS` that the answer restates. It runs on the executors. An `OSError`
-            counts as a failed attempt; other exceptions fail the job.
+            `attempt` and `WINDOW_COLUMNS` that the answer restates. It runs on the executors. An
+            exception counts as a failed attempt without a status.
         max_attempts: attempts at each page.
         backoff_seconds: pause before the second attempt; it doubles for each later one.
-        tasks: Spark tasks that fetch at once, to respect a quota; by default as partitioned.
+        tasks: Spark tasks that fetch at once, to respect a quota; by default one per core.
     """
 
     fetch: Callable[[dict], dict]
@@ -74,56 +81,51 @@ def read_reports(requests: DataFrame, service: ReportService) -> DataFrame:
     """Fetch every page of every request, each with its own attempts.
 
     One row per page: the window, `attempts`, the last `http_status`, `outcome` ('served' or
-    'exhausted') and the served `body`. Pages after the first get a `request_id` of their own.
+    'exhausted'), the served `body`, and the `failures` on the way, each with its `error` text.
+    Pages after the first get a `request_id` of their own; `window_id` is that of the request.
     Every action on the result fetches again, so land it once and read what was landed.
     """
-    if service.tasks:
-        requests = requests.repartition(service.tasks, "request_id")
-    pages = requests.mapInArrow(
-        _fetching_task(service.fetch, service.max_attempts, service.backoff_seconds),
-        "request_id bigint, page int, view_id string, as_of date, ago_start int, ago_end int, "
-        "attempts int, http_status int, body string",
+    tasks = service.tasks or requests.sparkSession.sparkContext.defaultParallelism
+    schema = StructType.fromDDL(_PAGES)
+    pages = requests.repartition(tasks, "request_id").mapInArrow(
+        _fetching_task(service, to_arrow_schema(schema)), schema
     )
     served = F.col("http_status") == HTTP_OK
     return pages.select(
-        F.when(F.col("page") == 0, F.col("request_id"))
-        .otherwise(F.xxhash64("request_id", "page"))
+        F.when(F.col("page") == 0, F.col("window_id"))
+        .otherwise(F.xxhash64("window_id", "page"))
         .alias("request_id"),
         *WINDOW_COLUMNS,
         "attempts",
         "http_status",
         F.when(served, "served").otherwise("exhausted").alias("outcome"),
         F.when(served, F.col("body")).alias("body"),
+        "window_id",
+        "failures",
     )
 
 
-def _fetching_task(fetch: Callable[[dict], dict], max_attempts: int, backoff: float) -> Callable:
+def _fetching_task(service: ReportService, schema: pa.Schema) -> Callable:
     """The task body. It is a self-contained closure, so workers need not import this package."""
-    schema = pa.schema(
-        {
-            "request_id": pa.int64(),
-            "page": pa.int32(),
-            "view_id": pa.string(),
-            "as_of": pa.date32(),
-            "ago_start": pa.int32(),
-            "ago_end": pa.int32(),
-            "attempts": pa.int32(),
-            "http_status": pa.int32(),
-            "body": pa.string(),
-        }
-    )
+    fetch, max_attempts, backoff = service.fetch, service.max_attempts, service.backoff_seconds
 
     def fetch_page(request: dict) -> dict:
+        failures = []
         for attempt in range(1, max_attempts + 1):
             if attempt > 1 and backoff:
                 time.sleep(backoff * 2 ** (attempt - 2))
+            answer = {**request, "attempt": attempt}
             try:
-                answer = fetch({**request, "attempt": attempt})
-            except OSError:
-                answer = {"http_status": None}
-            if answer["http_status"] == HTTP_OK or answer.get("final"):
+                answer = answer | fetch(answer)
+            except Exception as failure:
+                answer |= {"http_status": None, "body": f"{type(failure).__name__}: {failure}"}
+            if answer["http_status"] == HTTP_OK:
+                break
+            failures.append({**answer, "error": answer.get("body"), "failed_at": datetime.now(UTC)})
+            if answer.get("final"):
                 break
-        return {**request, **answer, "attempts": attempt}
+        window_id = request["request_id"]
+        return {**answer, "window_id": window_id, "attempts": attempt, "failures": failures}
 
     def fetch_pages(request: dict) -> Iterator[dict]:
         number, token = 0, None
@@ -138,7 +140,7 @@ def _fetching_task(fetch: Callable[[dict], dict], max_attempts: int, backoff: fl
         for request in (row for batch in batches for row in batch.to_pylist()):
             for page in fetch_pages(request):
                 pages.append(page)
-                size += len(page.get("body") or "") + 1024
+                size += sum(len(a.get("body") or "") + 1024 for a in (page, *page["failures"]))
                 if size >= _BODY_CHARACTERS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(pages, schema)
                     pages, size = [], 0
