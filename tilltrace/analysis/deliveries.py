@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from tilltrace.functions.days import MICROS_PER_MINUTE, period_number
 from tilltrace.functions.numbers import total
 from tilltrace.operators import web
-from tilltrace.operators.conversions import distinct_attempts, is_accepted
+from tilltrace.operators.conversions import (
+    distinct_attempts,
+    is_accepted,
+    lookup_tracker,
+    round_amounts,
+)
 from tilltrace.operators.frames import stack
+from tilltrace.operators.skew import lookup, number_rows
 from tilltrace.rules import DEFAULT_RULES, EVENT_KEY, LIVE_CATEGORY, TEST_CATEGORY, Rules
+from tilltrace.sinks.folders import materialize
 
 
 def run_counts(
@@ -91,29 +98,37 @@ def delivery_coverage(outbox: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def conversion_adjustments(events: DataFrame, log: DataFrame) -> DataFrame:
+def conversion_adjustments(attributed: DataFrame, sites: DataFrame, log: DataFrame) -> DataFrame:
     """The documents that the receiver counts more than once, or at an outdated value.
 
-    `events` are numbered and carry their order's `loaded_at`. A document should have one of its
-    `deliveries`, at the `current_value` of its last posting. `adjustment` is what must be added to
-    the value reported so far to get there; it is null if beyond BIGINT.
+    A document should have one of its `deliveries`, at the `current_value` of its last posting.
+    `adjustment` is what must be added to the value reported so far to get there. The log has no
+    values, so a delivery is taken to be the posting with its number, where those without a visitor
+    today come last. What no posting tells is null, as is an adjustment beyond BIGINT.
     """
-    posting = F.struct("loaded_at", "value", "cid").alias("posting")
-    accepted = distinct_attempts(log.where(is_accepted()))
-    value = F.col("posting.value").cast("decimal(19, 0)")
-    return (
-        stack(events.select(*EVENT_KEY, posting), accepted.select(*EVENT_KEY))
-        .where("label IS NOT NULL")
-        .groupBy(*EVENT_KEY)
-        .agg(F.max("posting").alias("posting"), F.count_if(F.isnull("posting")).alias("deliveries"))
-        .where("posting IS NOT NULL")
-        .groupBy("label", "tracker", "category")
+    document, event = ["label", "tracker"], ["label", "tracker", "run_date", "occurrence"]
+    orders = round_amounts(lookup_tracker(attributed.where("doc IS NOT NULL"), sites)).selectExpr(
+        "doc AS label", "tracker", "order_day AS run_date", "value", "cid", "loaded_at"
+    )
+    orders = orders.withColumn("unmatched", F.isnull("cid"))
+    postings = number_rows(orders, event[:3], ["unmatched", "value", "cid", "loaded_at"], "nth")
+    postings = materialize(postings.withColumn("occurrence", F.col("nth").cast("int")))
+    last_postings = postings.groupBy(*document).agg(
+        F.max(F.struct("loaded_at", "value", "cid")).alias("current")
+    )
+    accepted = distinct_attempts(log.where(is_accepted() & F.col("label").isNotNull()))
+    reported = F.sum(F.col("value").cast("decimal(19, 0)") * F.col("count"))
+    delivered = (
+        lookup(accepted.groupBy(*EVENT_KEY).count(), postings.select(*event, "value"), event)
+        .groupBy(*document, "category")
         .agg(
-            F.max("posting").alias("current"),
-            F.sum("deliveries").alias("deliveries"),
-            F.sum(value * F.col("deliveries")).alias("reported"),
+            F.sum("count").alias("deliveries"),
+            F.when(F.count("value") == F.count("*"), reported).alias("reported"),
         )
-        .where("deliveries > 1 OR (deliveries = 1 AND reported != current.value)")
+    )
+    return (
+        delivered.join(last_postings, document, "left")
+        .where("deliveries > 1 OR reported != current.value")
         .selectExpr(
             "tracker",
             "category",

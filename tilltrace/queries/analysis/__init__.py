@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tilltrace.analysis import customers, deliveries, journeys, matching, quality
+from tilltrace.analysis import browsing, customers, deliveries, journeys, matching, quality
 from tilltrace.operators.conversions import conversion_events, number_occurrences
+from tilltrace.plans.audiences import write_audiences
 from tilltrace.plans.inputs import Inputs
+from tilltrace.queries import RUN_DATE
 from tilltrace.rules import LIVE_CATEGORY
 from tilltrace.sinks.store import Store
 from tilltrace.sources.tables import Tables
@@ -73,6 +77,17 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_cohorts(Inputs.from_folder(spark, folder).customer_days)
 
 
+def browsed_item_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Offline revenue, shared among the items that each order's visitor viewed or put in a cart."""
+    inputs = Inputs.from_folder(spark, folder)
+    return browsing.browsed_item_revenue(inputs.customer_days, inputs.raw.web_events, inputs.sites)
+
+
+def remarketing_audience(spark: SparkSession, folder: str, day: date = RUN_DATE) -> DataFrame:
+    """Store and return the visitors with a recent cart, and whether they have bought since."""
+    return write_audiences(Inputs.from_folder(spark, folder), Store.scratch(spark), day)
+
+
 def multi_touch_credit(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per site and source under first-touch, last-touch and equal-share rules."""
     inputs = Inputs.from_folder(spark, folder)
@@ -147,9 +162,9 @@ def delivery_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversion_adjustments(spark: SparkSession, folder: str) -> DataFrame:
     """Documents delivered twice or at an outdated value, and the amount that puts each right."""
-    inputs, kept = Inputs.from_folder(spark, folder), ["loaded_at"]
-    events = number_occurrences(conversion_events(inputs.attributed, inputs.sites, keep=kept), kept)
-    return deliveries.conversion_adjustments(events, inputs.raw.delivery_log)
+    inputs = Inputs.from_folder(spark, folder)
+    log = inputs.raw.delivery_log
+    return deliveries.conversion_adjustments(inputs.attributed, inputs.sites, log)
 
 
 def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
