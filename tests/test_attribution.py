@@ -76,10 +76,13 @@ def test_an_empty_registry_allows_no_site(spark, example):
     assert cleaning.eligible_orders(inputs.raw.orders, inputs.sites.limit(0)).isEmpty()
 
 
-def test_the_flagship_plan_prunes_its_scans_and_stays_in_the_jvm(spark, example):
+def test_the_flagship_plan_prunes_its_scans_and_stays_in_the_jvm(spark, example, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = executed_plan(queries.attribute_orders(session, example))
+    assert "offline_orders" not in plan, "the day's orders would be picked out again"
+    monkeypatch.setattr("tilltrace.operators.attribution.materialize", lambda rows: rows)
+    plan = executed_plan(queries.attribute_orders(session, example))
     pushed = " ".join(re.findall(r"PushedFilters: (.*?), ReadSchema", plan))
     assert "GreaterThanOrEqual(date,2024-01-30" in pushed and "LessThan(date,2024-01-31" in pushed
     assert "EqualTo(category,Order)" in pushed

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import worked_example
-from tests.building import SITES, executed_plan, rows_of, write_tables
+from tests.building import SITES, at, executed_plan, rows_of, write_tables
 from tests.comparing import assert_same_rows
 from tilltrace import Inputs, Sender, Store, cli, rehearse_yesterday, run_daily
 from tilltrace.analysis.deliveries import failed_statuses
@@ -73,6 +73,22 @@ def test_a_rerun_of_the_daily_job_sends_only_what_failed(spark, store, example,
     assert rows_of(failed_statuses(receipts), "status_code", "undelivered") == [(204, 0), (429, 0)]
 
 
+def test_a_rerun_after_a_late_posting_sends_that_posting_and_no_other(spark, store, tmp_path):
+    noon, phone = at("2024-01-30 12:00"), "9000000001"
+
+    def sent_after(cid: str, *amounts: float) -> list[tuple]:
+        folder = write_tables(
+            tmp_path / "tables",
+            offline_orders=[(noon, "d", phone, "a.example", amount, noon) for amount in amounts],
+            request_touches=[(noon, phone, "a.example", cid, noon)],
+        )
+        run = run_daily(Inputs.from_folder(spark, folder), store, RUN_DATE, sender=ACCEPT_ALL)
+        return rows_of(run.receipts, "occurrence", "value")
+
+    assert sent_after("v", 100.0) == [(1, 100)]
+    assert sent_after("w", 40.0, 100.0) == [(2, 40), (3, 100)]
+
+
 def test_the_outbox_is_safe_before_anything_is_sent(spark, store, example):
     def stop(event: dict) -> int:
         raise KeyboardInterrupt
@@ -172,9 +188,9 @@ def test_loading_twice_doubles_nothing_and_keeps_raw_values_in_quarantine(spark,
     odd_phones = rows_of(touches.quarantined.where("status != 'bad_id'"), "raw_phone", "status")
     assert odd_phones == [("1-2-3", "short_phone"), ("unknown", "no_key")]
 
-    from_loaded = loads.LoadedInputs(inputs, store).attributed_on(RUN_DATE)
-    assert_same_rows(from_loaded, inputs.attributed_on(RUN_DATE))
-    assert "PartitionFilters: [isnotnull(order_day" in executed_plan(from_loaded)
+    loaded = loads.LoadedInputs(inputs, store)
+    assert_same_rows(loaded.attributed_on(RUN_DATE), inputs.attributed_on(RUN_DATE))
+    assert "PartitionFilters: [isnotnull(order_day" in executed_plan(loaded.orders_of(RUN_DATE))
 
 
 @pytest.mark.parametrize("job", [loads.load_orders, loads.load_touches])
@@ -219,6 +235,15 @@ def test_bucketed_identities_are_never_shuffled(cluster_like, example, tmp_path,
     assert not cluster_like.catalog.listTables()
 
 
+def test_bucketed_identities_are_compacted_to_one_file_per_bucket(spark, store, example):
+    touches = Inputs.from_folder(spark, example).touches
+    table = identity.BucketedIdentity(store, 1, fold_every=2)
+    for source in ("chat", "request", "contact"):
+        identity.merge_touches(touches.where(F.col("source") == source), table)
+    assert len(table.read().inputFiles()) == 1
+    assert_same_rows(table.read(), best_touches(touches.where("source != 'communication'")))
+
+
 def test_the_command_line_runs_the_jobs(spark, store, example, tmp_path, capsys):
     places = ["--tables", example, "--store", store.root]
     cli.main(["identity", *places])

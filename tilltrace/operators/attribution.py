@@ -20,6 +20,7 @@ from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.operators.skew import IS_FACT, Fold, interleave, lookup, running, salted_lookup
 from tilltrace.operators.web import web_rank
 from tilltrace.rules import DEFAULT_RULES, KEY, NO_SOURCE, WEB_SOURCE
+from tilltrace.sinks.folders import materialize
 
 CUSTOMER_DAY = (*KEY, "order_day")
 
@@ -75,9 +76,10 @@ def attribute_orders(orders: DataFrame, touches: DataFrame, web_touches: DataFra
     """A day's orders with their warehouse id, their web id and the `cid` that wins.
 
     The rows are those of `orders_with_cid`, `join_web_touches` and `fallback_to_web_id` in turn,
-    for the price of one aggregate and one join. History is narrowed to the day's customers before
-    it is shuffled.
+    for the price of one aggregate and one join. The day's orders are picked out once, and history
+    is narrowed to their customers before it is shuffled.
     """
+    orders = materialize(orders.select(*KEY, "doc", "amount"))
     candidates = stack(
         touches.select(*KEY, touch_rank().alias("touch")),
         web_touches.select(*KEY, web_rank().alias("web")),

@@ -12,8 +12,11 @@ from tilltrace.functions.numbers import whole_units
 from tilltrace.operators.attribution import filter_matched
 from tilltrace.operators.skew import lookup, number_rows, salted_lookup
 from tilltrace.rules import EVENT_KEY, HTTP_OK, LIVE_CATEGORY
+from tilltrace.sinks.folders import materialize
 from tilltrace.sources import schemas
 
+_DOCUMENT_DAY = ["label", "run_date", "tracker", "category"]
+
 
 def lookup_tracker(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Add the `tracker` of each row's site; null if the site is not registered."""
@@ -44,21 +47,40 @@ def conversion_events(
     )
 
 
-def number_occurrences(
-    events: DataFrame, kept: Sequence[str] = (), by_day: bool = False
-) -> DataFrame:
+def number_occurrences(events: DataFrame, by_day: bool = False, stored: bool = False) -> DataFrame:
     """Add `occurrence`, which tells apart a day's events with the same tracker and label.
 
-    `kept` names any further columns that the events carry. With `by_day`, each task of the result
-    holds few days, ready to be written into their folders.
+    With `by_day`, each task of the result holds few days, ready to be written into their folders.
+    `stored` says that the events come straight from a table, and are cheap to read again.
     """
     # Spark sorts on a prefix of the first column, and labels differ more often than days.
     lead = ["run_date", "label"] if by_day else ["label", "run_date"]
-    group, order = [*lead, "tracker", "category"], ["value", "cid", *kept]
-    numbered = number_rows(events, group, order, "occurrence", ranged=by_day)
+    group, order = [*lead, "tracker", "category"], ["value", "cid"]
+    numbered = number_rows(events, group, order, "occurrence", by_day, stored)
     return numbered.withColumn("occurrence", F.col("occurrence").cast("int"))
 
 
+def continue_occurrences(events: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Add `occurrence` so that events which were `numbered` before keep their numbers.
+
+    An event is recognised by its day, tracker, label and value; its visitor may have changed. New
+    events follow the highest number ever given, so none inherits the receipt of another.
+    """
+    posting = [*_DOCUMENT_DAY, "value"]
+    taken = materialize(numbered.groupBy(*EVENT_KEY).agg(F.min("value").alias("value")))
+    copies = number_rows(events, posting, ["cid"], "copy")
+    earlier = number_rows(taken, posting, ["occurrence"], "copy", stored=True)
+    matched = materialize(lookup(copies, earlier, [*posting, "copy"], nulls_match=True))
+
+    new = matched.where("occurrence IS NULL")
+    new = number_rows(new, _DOCUMENT_DAY, ["value", "copy"], "nth", stored=True)
+    highest = taken.groupBy(*_DOCUMENT_DAY).agg(F.max("occurrence").alias("highest"))
+    new = lookup(new, highest, _DOCUMENT_DAY, nulls_match=True).select(
+        *events.columns, (F.zeroifnull("highest") + F.col("nth")).cast("int")
+    )
+    return matched.where("occurrence IS NOT NULL").select(*events.columns, "occurrence").union(new)
+
+
 def is_accepted() -> Column:
     """Whether an attempt delivered its event. No answer counts as a failure."""
     return F.col("status_code").eqNullSafe(HTTP_OK)

@@ -160,8 +160,7 @@ class Fold:
 
 
 def split_hot_groups(rows: DataFrame, group: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Compute rows once, and return those of ordinary groups and those of hot groups, if any."""
-    rows = materialize(rows)
+    """The stored rows of ordinary groups, and those of hot groups, if any."""
     hot = _hot_groups(rows, group)
     is_hot = F.xxhash64(*group).isin(list(hot))
     return (rows.where(~is_hot), rows.where(is_hot)) if hot else (rows, None)
@@ -195,7 +194,7 @@ def running(
         fold = folds[name]
         return fold.merge(over(name, fold.value, [*group, SLICE], order), carried).alias(name)
 
-    ordinary, hot = split_hot_groups(rows, group)
+    ordinary, hot = split_hot_groups(materialize(rows), group)
     ordinary = ordinary.withColumn(SLICE, F.lit(0))
     result = ordinary.select("*", *(in_slice(name, F.lit(None)) for name in folds))
     if hot is None:
@@ -237,7 +236,12 @@ def repeat_rows(rows: DataFrame, copies: str, index: str) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], number: str, ranged: bool = False
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    number: str,
+    ranged: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Number the rows of each group from 1, like `row_number`, for groups of any size.
 
@@ -245,9 +249,10 @@ def number_rows(
     first and repeated at the end, so they need no random tie-breaker that a retry could change.
 
     If `ranged`, each task gets adjacent groups and as many rows as the others. The result can then
-    be written into one folder per value of the first column without another shuffle.
+    be written into one folder per value of the first column without another shuffle. The rows are
+    read several times, and so are copied first unless they are `stored` already.
     """
-    ordinary, hot = split_hot_groups(rows, group)
+    ordinary, hot = split_hot_groups(rows if stored else materialize(rows), group)
     if ranged:
         ordinary = ordinary.repartitionByRange(*group)
     in_order = Window.partitionBy(*group).orderBy(*order)

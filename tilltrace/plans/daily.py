@@ -81,7 +81,8 @@ def run_daily(
     if sender:
         day = (run_date, run_date)
         dated = attributed.withColumn("order_day", F.lit(run_date))
-        write_conversions(conversion_events(dated, inputs.sites, category), store, category, day)
+        events = conversion_events(dated, inputs.sites, category)
+        write_conversions(events, store, category, day, stored=True)
         receipts = resume_delivery(store, sender, category, day)
 
     totals = _totals(attributed, web_touches, receipts)

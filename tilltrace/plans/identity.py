@@ -15,7 +15,8 @@ from tilltrace.sinks.store import Store
 from tilltrace.sinks.tables import FOLD_EVERY, KeyedTable
 from tilltrace.sources import schemas
 
-_FIRST_MERGE_DONE = "_ready"
+# Each such marker names the folder of one generation of files; the last one is in use.
+_READY = "_ready"
 
 _BEST_TOUCH: schemas.Schema = {
     "site": "string",
@@ -45,22 +46,30 @@ class BucketedIdentity:
     day's keys travel, each to the bucket that has its history. Choose `buckets` so that one holds
     a few hundred megabytes. The number is part of the folder's name, so two layouts never mix.
 
-    Merges only add files, and any touch may safely be stored twice. After a stop, merge again.
+    A merge adds files, and any touch may safely be stored twice, so after a stop just merge again.
+    Once the buckets hold `fold_every` files each, the next merge compacts them into a new folder.
     """
 
-    def __init__(self, store: Store, buckets: int) -> None:
+    def __init__(self, store: Store, buckets: int, fold_every: int = FOLD_EVERY) -> None:
         if buckets < 1:
             raise ValueError("buckets must be at least 1")
         self._spark = store.spark
         self._folder = Folder(store.spark, f"{store.root}/identity_in_{buckets}_buckets")
         self._buckets = buckets
+        self._fold_every = fold_every
 
     def upsert(self, rows: DataFrame) -> None:
         """Add best touches, as one sorted file per bucket."""
-        with self._in_catalog() as table:
-            rows.select(*_BEST_TOUCH).repartition(self._buckets, *KEY).write.insertInto(table)
-        if not self._folder.exists(_FIRST_MERGE_DONE):
-            self._folder.publish_text(_FIRST_MERGE_DONE, "")
+        markers = self._markers()
+        generation = current = self._folder.read_text(markers[-1]) if markers else ""
+        rows = rows.select(*_BEST_TOUCH)
+        if markers and len(self._stored().inputFiles()) >= self._fold_every * self._buckets:
+            rows = best_touches(self._stored().union(rows)).select(*_BEST_TOUCH)
+            generation = f"-{uuid.uuid4().hex}"
+        with self._in_catalog(generation) as table:
+            rows.repartition(self._buckets, *KEY).write.insertInto(table)
+        if not markers or generation != current:
+            self._folder.publish_text(f"{_READY}{len(markers):06d}", generation)
 
     def read(self) -> DataFrame:
         """The best touch of every key."""
@@ -71,21 +80,24 @@ class BucketedIdentity:
         keys = orders.select(*KEY).distinct().repartition(self._buckets, *KEY)
         return self._stored().join(keys, list(KEY), "left_semi")
 
+    def _markers(self) -> list[str]:
+        return [name for name in self._folder.find(f"{_READY}*") if not name.endswith(".draft")]
+
     def _stored(self) -> DataFrame:
-        if not self._folder.exists(_FIRST_MERGE_DONE):
+        if not (markers := self._markers()):
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-        with self._in_catalog() as table:
+        with self._in_catalog(self._folder.read_text(markers[-1])) as table:
             return self._spark.table(table)
 
     @contextmanager
-    def _in_catalog(self) -> Iterator[str]:
+    def _in_catalog(self, generation: str) -> Iterator[str]:
         """Spark learns of buckets only from a catalog. Dropping the entry leaves the files."""
         table, key = f"tilltrace_{uuid.uuid4().hex}", ", ".join(KEY)
         self._spark.sql(
             f"""CREATE EXTERNAL TABLE {table} ({schemas.ddl(_BEST_TOUCH)}) USING parquet
                 CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self._buckets} BUCKETS
                 LOCATION :path""",
-            {"path": self._folder.path},
+            {"path": self._folder.path + generation},
         )
         try:
             yield table

@@ -16,26 +16,43 @@ from tilltrace.operators.web import filter_lookback
 from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import EVENT_KEY, LIVE_CATEGORY
 from tilltrace.sinks.delivery import Sender, deliver_conversions
-from tilltrace.sinks.folders import materialize
+from tilltrace.sinks.folders import materialize, short_lived_scratch
 from tilltrace.sinks.store import Store
 
 Days = tuple[date, date]
 
 
 def write_conversions(
-    events: DataFrame, store: Store, category: str = LIVE_CATEGORY, days: Days | None = None
+    events: DataFrame,
+    store: Store,
+    category: str = LIVE_CATEGORY,
+    days: Days | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Number events and make them the outbox of the first to the last of `days`, or of all days.
 
-    Other days are left alone, and a day without events ends up empty. Returns what was written.
+    Other days are left alone, and a day without events ends up empty. An event that has been in
+    the outbox before keeps its number, and so its receipts. `stored` events come straight from a
+    table and need no working copy. Returns what was written.
     """
-    one_day = days is not None and days[0] == days[1]
-    numbered = conversions.number_occurrences(events, by_day=not one_day)
     outbox = store.outbox(category)
-    if days:
-        outbox.replace_days(numbered, *days)
-    else:
-        outbox.replace(numbered, rebalance=False)
+    in_days = F.col("run_date").between(*days) if days else F.lit(True)
+    earlier = [
+        table.read().where(in_days).select(*EVENT_KEY, "value")
+        for table in (outbox, store.receipts(category))
+        if table.version
+    ]
+    with short_lived_scratch(store.spark):
+        if all(rows.isEmpty() for rows in earlier):
+            one_day = days is not None and days[0] == days[1]
+            numbered = conversions.number_occurrences(events, not one_day, stored)
+        else:
+            numbered = conversions.continue_occurrences(events, stack(*earlier))
+            numbered = numbered.hint("rebalance", "run_date")
+        if days:
+            outbox.replace_days(numbered, *days)
+        else:
+            outbox.replace(numbered, rebalance=False)
     return outbox.read_last_write()
 
 
@@ -63,7 +80,7 @@ def _attribute_few(orders: DataFrame, forms: DataFrame, inputs: Inputs) -> DataF
 def late_order_catch_up(inputs: Inputs, store: Store, category: str = LIVE_CATEGORY) -> DataFrame:
     """Replace `catch_up_outbox` by the events of orders that were loaded after their day's run.
 
-    Its days are the ones to backfill and resume, which numbers the late events among the others
+    Its days are the ones to backfill and resume, which numbers the late events after the others
     of their day and sends only what has no receipt.
     """
     late = conversions.late_orders(inputs.raw.orders)
