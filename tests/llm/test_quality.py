@@ -47,7 +47,7 @@ def test_without_labels_the_exact_measures_decide(spark):
     ]
     rows = [*enumerate(texts), *odd_rows()]
     docs = documents(spark, rows)
-    judged = judge_quality(docs, fit_quality_model(docs, frame(spark, LABEL_COLUMNS, []), 64))
+    judged = judge_quality(docs, fit_quality_model(docs, frame(spark, LABEL_COLUMNS, []), 6))
     assert_same_bag(
         rows_of(judged, "doc_id", *MEASURES, "kept", "score", "words"),
         ((n, *brute_force(text), not brute_force(text)[-1], 0.0, "theirs") for n, text in rows),
@@ -73,6 +73,6 @@ def test_unlabelled_junk_and_abuse_go_and_unlabelled_prose_stays(
     docs = documents(cluster_like, enumerate(map(text, kinds)))
     labels = [(n, kind == "prose", kind == "abuse") for n, kind in enumerate(kinds[:150])]
     labels += [labels[0], (1, None, None), (None, True, True), (10**9, True, False)]
-    model = fit_quality_model(docs, frame(cluster_like, LABEL_COLUMNS, labels), buckets=1 << 13)
+    model = fit_quality_model(docs, frame(cluster_like, LABEL_COLUMNS, labels), bucket_bits=13)
     verdicts = rows_of(judge_quality(docs, model).where("doc_id >= 150"), "doc_id", "kept")
     assert verdicts == [(n, kind == "prose") for n, kind in enumerate(kinds)][150:]

@@ -8,37 +8,41 @@ Everything is a built-in expression, and judging a text shuffles nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.llm.corpus import counted_lookup, let, packed, spread, unpacked, whole_text
 from tilltrace.llm.words import SPACED_WORD
+from tilltrace.session import defaults
 from tilltrace.sinks.folders import materialize_counted
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WORDS = 8
 
-_NGRAM_KINDS = 4
-_MARKED_KINDS = 2
+_WORD, _STEM, _ENDING, _PAIR = _KINDS = range(4)
 # Ratios are kept in whole hundredths, so that a sum does not depend on its order.
 _UNITS_PER_NAT = 100
+_FIRST_TABLE_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two lists of integers, as comma-separated text, whose length is set by `buckets` alone.
+    """Lists of 2 ** `bucket_bits` integers each, as comma-separated text.
 
     Attributes:
-        ratios: the log ratio of trusted to raw text, for each bucket of each kind of n-gram.
-        markers: 1 for each bucket of words or stems that is typical of toxic text, and else 0.
+        ratios: for each kind of n-gram, the log ratio of trusted to raw text in each bucket.
+        markers: for words and for stems, 1 in each bucket that is typical of toxic text.
     """
 
-    buckets: int
-    ratios: str
-    markers: str
+    bucket_bits: int
+    ratios: tuple[str, ...]
+    markers: tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,7 @@ class Thresholds:
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
-    buckets: int = 1 << 17,
+    bucket_bits: int = 17,
     pseudocount: float = 5.0,
     marker_ratio: float = 10.0,
 ) -> QualityModel:
@@ -78,22 +82,22 @@ def fit_quality_model(
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     flags = (F.max(F.col(name).cast("int")).alias(name) for name in ("trusted", "toxic"))
     labels, count = materialize_counted(labels.groupBy(doc_id).agg(*flags))
+    spark, size = docs.sparkSession, 1 << bucket_bits
     texts = spread(docs).select(doc_id, whole_text())
-    pairs = let(_words(), lambda words: F.arrays_zip(words, _after(words, 1)))
+    word, pair = F.col("word"), _pair_hash(F.col("words"), F.col("word"), F.col("at"))
+    hashes = enumerate([*_word_hashes(word), pair])
+    buckets = F.array(*(_bucket(value, bucket_bits) + kind * size for kind, value in hashes))
     ngrams = (
         counted_lookup(texts, labels, count, "doc_id", "left")
         .fillna(0, ["trusted", "toxic"])
-        .select("trusted", "toxic", F.inline(pairs).alias("word", "next"))
-        .select(
-            F.explode(F.array(*_buckets(F.col("word"), F.col("next"), buckets))).alias("bucket"),
-            F.lit(1).alias("raw"),
-            "trusted",
-            "toxic",
-        )
+        .select("trusted", "toxic", _words().alias("words"))
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
+        .where("word IS NOT NULL")
+        .select(F.explode(buckets).alias("bucket"), F.lit(1).alias("raw"), "trusted", "toxic")
     )
-    every_bucket = docs.sparkSession.range(_NGRAM_KINDS * buckets).selectExpr("id", "0", "0", "0")
     sums = [F.sum(name).alias(name) for name in ("raw", "trusted", "toxic")]
-    counts = ngrams.union(every_bucket).groupBy("bucket").agg(*sums)
+    every_bucket = spark.range(len(_KINDS) * size).toDF("bucket")
+    counts = every_bucket.join(ngrams.groupBy("bucket").agg(*sums), "bucket", "left").fillna(0)
     table = counts.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("buckets"), *sums)
 
     def ratio(bucket: Column, of: str, to: str, added: float) -> Column:
@@ -107,10 +111,15 @@ def fit_quality_model(
     def marker(bucket: Column) -> Column:
         return (ratio(bucket, "toxic", "trusted", pseudocount / 10) >= marker_ratio).cast("int")
 
-    ratios = F.transform("buckets", log_ratio)
-    markers = F.transform(F.slice("buckets", 1, _MARKED_KINDS * buckets), marker)
-    listed = (F.array_join(values.cast("array<string>"), ",") for values in (ratios, markers))
-    return QualityModel(buckets, *table.select(*listed).first())
+    def listed(value: Callable[[Column], Column], kind: int) -> Column:
+        values = F.transform(F.slice("buckets", kind * size + 1, size), value)
+        return F.array_join(values.cast("array<string>"), ",")
+
+    ratios = F.array(*(listed(log_ratio, kind) for kind in _KINDS))
+    markers = F.array(*(listed(marker, kind) for kind in (_WORD, _STEM)))
+    # With room for every bucket in its first hash table, an aggregate never probes its second.
+    with defaults(spark, {_FIRST_TABLE_BITS: str(max(16, bucket_bits + 2))}):
+        return QualityModel(bucket_bits, *map(tuple, table.select(ratios, markers).first()))
 
 
 def judge_quality(
@@ -134,20 +143,24 @@ def judge_quality(
         F.regexp_count(whole_text(), F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         let(lines, _surplus).cast("long").alias("n_dup_lines"),
     )
-    measures = F.struct(
-        F.size(words).cast("long").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        _repeated_words(words).cast("long").alias("n_repeat_words"),
-        _summed_ratios(words, model).alias("ratios"),
-        _marked_words(words, model).alias("marked"),
-    )
+
+    def measures(pairs: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            _repeated_words(pairs).cast("long").alias("n_repeat_words"),
+            _summed_ratios(words, pairs, model).alias("ratios"),
+            _marked_words(words, model).alias("marked"),
+        )
+
+    measured = let(F.transform(words, lambda word, at: _pair_hash(words, word, at)), measures)
     n_words = F.col("n_words")
     too_repetitive = F.col("n_repeat_words") > n_words * Decimal(str(thresholds.max_repeat_share))
     per_word = F.greatest(n_words, F.lit(1))
-    rows = rows.select("*", F.inline(F.array(measures))).withColumns(
+    rows = rows.select("*", F.inline(F.array(measured))).withColumns(
         {
             "base_failed": (n_words < thresholds.min_words) | too_repetitive,
-            "score": F.col("ratios") / (per_word * _NGRAM_KINDS * _UNITS_PER_NAT),
+            "score": F.col("ratios") / (per_word * len(_KINDS) * _UNITS_PER_NAT),
             "toxic_share": F.size("marked") / per_word,
         }
     )
@@ -163,55 +176,51 @@ def _words() -> Column:
     return F.regexp_extract_all(whole_text(), F.lit(SPACED_WORD), 0)
 
 
-def _after(values: Column, skipped: int) -> Column:
-    return F.slice(values, skipped + 1, F.size(values))
-
-
 def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
+def _total(values: Column, worth: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + worth(value))
 
 
-def _buckets(word: Column, next_word: Column, buckets: int) -> list[Column]:
-    """The buckets of a word, its first four and last two characters, and its pair with the next."""
-    stem, ending = F.substring(word, 1, 4), F.substring(word, -2, 2)
-    ngrams = [F.xxhash64(word), F.xxhash64(stem), F.xxhash64(ending), F.xxhash64(word, next_word)]
-    return [F.pmod(ngram, buckets) + kind * buckets for kind, ngram in enumerate(ngrams)]
+def _word_hashes(word: Column) -> list[Column]:
+    """The hashes of a word, of its first four characters and of its last two."""
+    return [F.hash(part) for part in (word, F.substring(word, 1, 4), F.substring(word, -2, 2))]
 
 
-def _integers(listed: str) -> Column:
-    return F.split(F.lit(listed), ",").cast("array<int>")
+def _pair_hash(words: Column, word: Column, at: Column) -> Column:
+    return F.xxhash64(word, F.get(words, at + 1))
 
 
-def _summed_ratios(words: Column, model: QualityModel) -> Column:
-    def summed(ratios: Column) -> Column:
-        def of_word(word: Column, next_word: Column) -> Column:
-            return sum(ratios[bucket] for bucket in _buckets(word, next_word, model.buckets))
+def _bucket(value: Column, bits: int) -> Column:
+    return value.bitwiseAND((1 << bits) - 1)
 
-        return _total(F.zip_with(words, _after(words, 1), of_word))
 
-    return let(_integers(model.ratios), summed)
+def _entry(listed: str, value: Column, model: QualityModel) -> Column:
+    """A hash's entry in one of the model's lists, which the optimiser folds into a constant."""
+    return F.split(F.lit(listed), ",").cast("array<int>")[_bucket(value, model.bucket_bits)]
 
 
-def _marked_words(words: Column, model: QualityModel) -> Column:
-    def marked(markers: Column) -> Column:
-        def is_marked(word: Column) -> Column:
-            whole, stem = _buckets(word, word, model.buckets)[:_MARKED_KINDS]
-            return markers[whole] + markers[stem] > 0
+def _of_word(lists: tuple[str, ...], word: Column, model: QualityModel) -> Column:
+    entries = zip(lists, _word_hashes(word), strict=False)
+    return reduce(add, (_entry(listed, value, model) for listed, value in entries))
 
-        return F.filter(words, is_marked)
 
-    return let(_integers(model.markers), marked)
+def _summed_ratios(words: Column, pairs: Column, model: QualityModel) -> Column:
+    of_words = _total(words, lambda word: _of_word(model.ratios, word, model))
+    return of_words + _total(pairs, lambda pair: _entry(model.ratios[_PAIR], pair, model))
+
+
+def _marked_words(words: Column, model: QualityModel) -> Column:
+    return F.filter(words, lambda word: _of_word(model.markers, word, model) > 0)
 
 
-def _repeated_words(words: Column) -> Column:
-    """Hash the windows by doubling their length, and sort them to find the equal ones."""
+def _repeated_words(pairs: Column) -> Column:
+    """Hash each window from the pairs that make it up, and sort them to find the equal ones."""
 
-    def doubled(runs: Column, length: int) -> Column:
-        return let(runs, lambda r: F.zip_with(r, _after(r, length), lambda a, b: F.xxhash64(a, b)))
+    def window_at(pair: Column, at: Column) -> Column:
+        return F.xxhash64(pair, *(F.get(pairs, at + step) for step in range(2, REPEAT_WORDS, 2)))
 
     def starts_of_equals(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
@@ -221,13 +230,13 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["at"])
 
     def covered(starts: Column) -> Column:
-        reach = F.lit(REPEAT_WORDS)
-        return _total(F.zip_with(starts, _after(starts, 1), lambda a, b: F.least(b - a, reach)))
+        gaps = F.transform(starts, lambda start, at: F.get(starts, at + 1) - start)
+        return _total(gaps, lambda gap: F.least(gap, F.lit(REPEAT_WORDS)))
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda h, at: F.struct(h.alias("hash"), at.alias("at")))
         starts = let(F.sort_array(placed), starts_of_equals)
         return F.when(_surplus(windows) > 0, let(starts, covered)).otherwise(0)
 
-    windows = doubled(doubled(doubled(words, 1), 2), 4)
-    return let(F.slice(windows, 1, F.greatest(F.size(words) - REPEAT_WORDS + 1, F.lit(0))), count)
+    # The last few windows are cut short, each to another length, so they equal no other.
+    return let(F.transform(pairs, window_at), count)
