@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -18,7 +18,7 @@ from tests.comparing import assert_matches_sql
 from tilltrace import Inputs, Store
 from tilltrace.queries.catalog import sql_definitions
 from tilltrace.queries.conversions.receivers import reliable_receiver
-from tilltrace.rules import DEFAULT_RULES, EVENT_KEY
+from tilltrace.rules import EVENT_KEY
 from tilltrace.sinks.folders import Folder
 from tilltrace.streaming.job import StreamJob
 from tilltrace.streaming.live import LiveAttributionStream
@@ -44,18 +44,6 @@ def in_any_order() -> list[dict]:
     return [{name: rows[part::3] for name, rows in TABLES.items()} for part in range(3)]
 
 
-def in_load_order() -> list[dict]:
-    """Three deliveries in order of `loaded_at`, which cut each table at different instants."""
-    loaded = ["offline_orders", "web_events", *(source.table for source in DEFAULT_RULES.sources)]
-    deliveries: list[dict] = [{}, {}, {}]
-    for number, name in enumerate(loaded):
-        rows = sorted(TABLES[name], key=lambda row: row[-1])
-        cuts = [0, len(rows) * (7 - number) // 10, len(rows) * 8 // 10, len(rows)]
-        for delivery, start, end in zip(deliveries, cuts, cuts[1:], strict=False):
-            delivery[name] = rows[start:end]
-    return deliveries
-
-
 @contextmanager
 def stopping_after_the_next_commit() -> Iterator[None]:
     publish = Folder.publish_text
@@ -132,22 +120,20 @@ def test_a_running_job_takes_up_files_as_they_land(spark, store, tmp_path, awkwa
         query.processAllAvailable()
     finally:
         query.stop()
-    assert (job.table.writes.version, job.table.writes.depth()) == (4, 2)
+    assert (job.table.writes.version, job.table.writes.depth()) == (4, 1)
     assert_matches_sql(job.result(), sql_definitions()["stream_web_touches"], awkward)
 
 
-def test_a_lateness_bounds_the_state_and_still_counts_copies_once(spark, store, tmp_path):
-    def state_after(*days: int) -> tuple[int, list[tuple]]:
-        event = date(2024, 1, 1), "TRK-A", "Verified Order", "d", 1
-        log = [(at(f"2024-01-{day:02d}"), *event, 500, None) for day in days]
+def test_an_attempt_counts_however_late_it_is_and_a_copy_never_does(spark, store, tmp_path):
+    def attempts_after(*years: int) -> list[tuple]:
+        event = date(2020, 1, 1), "TRK-A", "Verified Order", "d", 1
+        log = [(at(f"{year}-01-02"), *event, 500, None) for year in years]
         folder = write_tables(tmp_path / "landing", delivery_log=log)
-        job = DeliveryStateStream(Inputs.streamed_from_folder(spark, folder), store, "3 days")
-        query = job.start(availableNow=True)
-        query.awaitTermination()
-        return query.lastProgress.stateOperators[0].numRowsTotal, rows_of(job.result(), "attempts")
+        job = DeliveryStateStream(Inputs.streamed_from_folder(spark, folder), store)
+        return rows_of(job.drain().result(), "attempts")
 
-    assert state_after(2, 3, 9, 10) == (2, [(4,)])
-    assert state_after(2, 8, 9) == (3, [(5,)])
+    assert attempts_after(2021, 2024) == [(2,)]
+    assert attempts_after(2020, 2021) == [(3,)]
 
 
 def test_every_posting_is_counted_or_quarantined_once(spark, tmp_path, awkward):
@@ -160,7 +146,7 @@ def test_every_posting_is_counted_or_quarantined_once(spark, tmp_path, awkward):
 
 
 def test_pending_orders_wait_across_restarts(spark, tmp_path, awkward):
-    job = feed(spark, tmp_path, PendingOrderStream, in_load_order())
+    job = feed(spark, tmp_path, PendingOrderStream, in_any_order())
     assert set(rows_of(job.result(), "outcome")) == {("at_once",), ("waited",), ("expired",)}
     assert not job.waiting().isEmpty()
     job.close().close()
@@ -168,28 +154,28 @@ def test_pending_orders_wait_across_restarts(spark, tmp_path, awkward):
     assert_matches_sql(job.result(), sql_definitions()["stream_pending_orders"], awkward)
 
 
-def test_an_order_is_not_released_while_a_slower_source_may_hold_an_earlier_touch(
+def test_orders_are_settled_while_sources_are_silent_and_revised_by_earlier_touches(
     spark, store, tmp_path
 ):
-    def touch(cid: str, loaded: str, phone: str = PHONE) -> list[tuple]:
-        return [(None, phone, "a.example", cid, at(f"2024-01-30 {loaded}"))]
-
-    def drain(**delivery) -> PendingOrderStream:
-        folder = write_tables(tmp_path / "landing", **delivery)
-        return PendingOrderStream(Inputs.streamed_from_folder(spark, folder), store).drain()
-
-    order = at("2024-01-30 09:00"), "d", PHONE, "a.example", 1.0, at("2024-01-30 10:00")
-    job = drain(
-        offline_orders=[order],
-        request_touches=touch("later", "12:00"),
-        contact_touches=touch("other", "13:00", "9000000002"),
-        chat_touches=touch("other", "13:00", "9000000002"),
-        communication_touches=touch("other", "10:30", "9000000002"),
-    )
-    assert job.result().isEmpty()
-    job = drain(communication_touches=touch("earlier", "11:00") + touch("x", "14:00"))
-    released = rows_of(job.result(), "outcome", "first_cid", "released_at")
-    assert released == [("waited", "earlier", at("2024-01-30 11:00"))]
+    def touch(cid: str, loaded: str, phone: str = PHONE) -> tuple:
+        return None, phone, "a.example", cid, at(loaded)
+
+    def outcomes_after(**delivery) -> list[tuple]:
+        streams = Inputs.streamed_from_folder(spark, write_tables(tmp_path / "landing", **delivery))
+        result = PendingOrderStream(streams, store).drain().result()
+        return rows_of(result, "doc", "outcome", "first_cid")
+
+    noon, other = at("2024-01-10 12:00"), "9000000002"
+    orders = [(noon, *order, "a.example", 1.0, noon) for order in (("a", PHONE), ("b", other))]
+    released = ("a", "waited", "later")
+    assert outcomes_after(offline_orders=orders, chat_touches=[touch("later", "2024-01-11")]) == [
+        released
+    ]
+    unrelated = [touch("x", "2024-01-20", "9000000003")]
+    assert outcomes_after(chat_touches=unrelated) == [released, ("b", "expired", None)]
+    delayed = [touch("earlier", "2024-01-09"), touch("in time", "2024-01-12", other)]
+    revised = [("a", "at_once", "earlier"), ("b", "waited", "in time")]
+    assert outcomes_after(contact_touches=delayed) == revised
 
 
 def test_the_last_live_event_of_each_order_is_that_of_the_batch_job(spark, tmp_path, awkward):
@@ -214,10 +200,10 @@ def test_the_last_live_event_of_each_order_is_that_of_the_batch_job(spark, tmp_p
     assert_matches_sql(final, sql_definitions()["stream_order_conversions"], awkward)
 
 
-def test_only_a_better_id_corrects_an_order_and_only_while_it_is_open(spark, store, tmp_path):
+def test_only_a_better_id_corrects_an_order_however_late_it_comes(spark, store, tmp_path):
     def sent_after(**delivery) -> list[tuple]:
         streams = Inputs.streamed_from_folder(spark, write_tables(tmp_path / "landing", **delivery))
-        job = LiveAttributionStream(streams, store, reliable_receiver(), open_for=timedelta(days=3))
+        job = LiveAttributionStream(streams, store, reliable_receiver())
         return rows_of(job.drain().result(), "correction", "cid", "source")
 
     def touch(cid: str, day: str) -> list[tuple]:
@@ -233,4 +219,28 @@ def test_only_a_better_id_corrects_an_order_and_only_while_it_is_open(spark, sto
     assert sent_after(chat_touches=touch("less trusted", "2024-02-01")) == [first, second]
     corrected_twice = [first, second, (2, "asked", "request")]
     assert sent_after(request_touches=touch("asked", "2024-02-02")) == corrected_twice
-    assert sent_after(request_touches=touch("too late", "2024-02-03")) == corrected_twice
+    years_later = sent_after(request_touches=touch("moved", "2027-02-03"))
+    assert years_later == [*corrected_twice, (3, "moved", "request")]
+
+
+def test_an_order_is_sent_however_late_its_first_touch_comes(spark, store, tmp_path):
+    placed, touched = at("2023-09-01"), at("2024-01-31")
+    for delivery in (
+        {"offline_orders": [(placed, "d", PHONE, "a.example", 1.0, placed)]},
+        {"chat_touches": [(touched, PHONE, "a.example", "v", touched)]},
+    ):
+        streams = Inputs.streamed_from_folder(spark, write_tables(tmp_path / "landing", **delivery))
+        job = LiveAttributionStream(streams, store, reliable_receiver()).drain()
+    assert rows_of(job.result(), "label", "cid", "correction") == [("d", "v", 0)]
+
+
+def test_bodies_of_the_wrong_shape_are_rejected_as_they_land(spark, store, tmp_path):
+    # The bodies are made up: a number for a cell, and text that closes more than it opens.
+    numeric = '{"reports": [{"data": {"rows": [{"dimensions": [1234567890.1234567890]}]}}]}'
+    answers = [
+        (request, 1, "1", date(2024, 1, 30), 4, 0, at("2024-01-30"), 200, body)
+        for request, body in enumerate([numeric, '{}],"x":[{}', "{}"])
+    ]
+    folder = write_tables(tmp_path / "landing", report_responses=answers)
+    job = ReportIngestStream(Inputs.streamed_from_folder(spark, folder), store).drain()
+    assert rows_of(job.rejects.read(), "request_id", "reason") == [(0, "bad_body"), (1, "bad_body")]

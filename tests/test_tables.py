@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.building import frame, rows_of
+from tests.building import executed_plan, frame, rows_of
 from tilltrace.sinks.folders import (
     Folder,
     materialize,
@@ -19,7 +19,7 @@ from tilltrace.sinks.folders import (
     shared_folder,
     short_lived_scratch,
 )
-from tilltrace.sinks.tables import KeyedTable
+from tilltrace.sinks.tables import SHARD, KeyedTable, ShardedTable
 
 MON, TUE, WED = date(2024, 1, 29), date(2024, 1, 30), date(2024, 1, 31)
 
@@ -182,3 +182,19 @@ def test_the_version_is_found_for_any_number_of_commits(spark, store):
     for version in range(1, 35):
         Folder(spark, table.path).publish_text(f"_commits/{version:010d}.json", "{}")
         assert table.version == version
+
+
+def test_a_sharded_table_folds_and_reads_only_the_shards_that_are_touched(spark, store):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = ShardedTable(store.table("t", SHARD), summed, ["id"], shards=4, fold_every=2)
+    everyone, one = (spark.range(keys).selectExpr("id", "1L AS n") for keys in (40, 1))
+    table.upsert(everyone)
+    first_files = set(table.read().inputFiles())
+    for _ in range(2):
+        table.upsert(one)
+    assert len(first_files & set(table.read().inputFiles())) == 3
+    assert rows_of(table.read()) == [(0, 3), *((key, 1) for key in range(1, 40))]
+    assert rows_of(table.read_for(one)) == [(0, 3)]
+    assert "PartitionFilters: [isnotnull(shard" in executed_plan(table.read_for(one))

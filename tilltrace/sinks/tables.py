@@ -16,7 +16,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -24,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.sinks.folders import Folder
 
 _REVISION = "revision"
 _PACKED = "-packed"
 
 FOLD_EVERY = 16
+SHARD = "shard"
 
 
 @dataclass(frozen=True)
@@ -269,3 +271,37 @@ class KeyedTable:
         """One row per key. `narrow` may drop whole keys before the merge, to save its shuffle."""
         rows = narrow(self.writes.read()) if narrow else self.writes.read()
         return rows if self.writes.depth() == 1 else self._reduce(rows)
+
+
+class ShardedTable(KeyedTable):
+    """A keyed table that is partitioned by `SHARD`, a hash of `key`.
+
+    Only the shards that a change touches are written and folded, and only those that hold wanted
+    keys are read.
+    """
+
+    def __init__(
+        self,
+        writes: VersionedTable,
+        reduce: Callable[[DataFrame], DataFrame],
+        key: Sequence[str],
+        shards: int,
+        fold_every: int = FOLD_EVERY,
+    ) -> None:
+        self._key, self._shard = key, F.pmod(F.hash(*key), shards)
+        super().__init__(writes, lambda rows: self._placed(reduce(rows)), fold_every)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SHARD, self._shard)
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        super().upsert(self._placed(rows), batch_id)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        return super().read(narrow).drop(SHARD)
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows of all keys that `wanted` has, and of few others."""
+        shards = [shard for (shard,) in wanted.select(self._shard).distinct().collect()]
+        touched = F.col(SHARD).isin(shards)
+        return self.read(lambda rows: prefilter_by_keys(rows.where(touched), wanted, key=self._key))

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilltrace.plans.inputs import Inputs
-from tilltrace.session import defaults, stream_defaults
-from tilltrace.sinks.folders import short_lived_scratch
+from tilltrace.session import defaults, shuffle_tasks, stream_defaults
+from tilltrace.sinks.folders import Folder, short_lived_scratch
 from tilltrace.sinks.store import Store
-from tilltrace.sinks.tables import FOLD_EVERY, KeyedTable, VersionedTable
+from tilltrace.sinks.tables import FOLD_EVERY, SHARD, ShardedTable, VersionedTable
+
+_SHARDS_FILE = "_shards"
 
 
 class StreamJob(ABC):
@@ -36,10 +38,19 @@ class StreamJob(ABC):
         self.appended: list[VersionedTable] = []
 
     def keyed_table(
-        self, name: str, reduce: Callable[[DataFrame], DataFrame], partition_by: str | None = None
-    ) -> KeyedTable:
-        """One of the job's tables into which batches are merged by key."""
-        return KeyedTable(self.store.table(name, partition_by), reduce, self.fold_every)
+        self, name: str, reduce: Callable[[DataFrame], DataFrame], key: Sequence[str]
+    ) -> ShardedTable:
+        """One of the job's tables into which batches are merged by key.
+
+        It has as many shards as the session had shuffle partitions when the job was first made.
+        """
+        spark = self.store.spark
+        folder = Folder(spark, self.store.root)
+        if not folder.exists(_SHARDS_FILE):
+            with defaults(spark, stream_defaults(spark)):
+                folder.publish_text(_SHARDS_FILE, str(shuffle_tasks(spark)))
+        shards = int(folder.read_text(_SHARDS_FILE))
+        return ShardedTable(self.store.table(name, SHARD), reduce, key, shards, self.fold_every)
 
     @abstractmethod
     def rows(self) -> DataFrame:
@@ -80,9 +91,11 @@ class StreamJob(ABC):
 class UpsertJob(StreamJob):
     """A job that keeps one row per key in `table`, and writes only the keys a batch touches."""
 
+    key: ClassVar[Sequence[str]]
+
     def __init__(self, streams: Inputs, store: Store) -> None:
         super().__init__(streams, store)
-        self.table = self.keyed_table("table", self.reduce)
+        self.table = self.keyed_table("table", self.reduce, self.key)
 
     @abstractmethod
     def reduce(self, rows: DataFrame) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.functions.days import utc_day
 from tilltrace.operators import conversions
 from tilltrace.operators.attribution import attribute_each_day
 from tilltrace.operators.frames import stack
@@ -20,6 +19,7 @@ from tilltrace.rules import EVENT_KEY, KEY, LIVE_CATEGORY
 from tilltrace.sinks.delivery import Sender, deliver_conversions
 from tilltrace.sinks.folders import materialize
 from tilltrace.sinks.store import Store
+from tilltrace.sinks.tables import KeyedTable
 from tilltrace.streaming.job import StreamJob
 
 _DOCUMENT = ["doc", "order_day", "tracker"]
@@ -38,11 +38,11 @@ class LiveAttributionStream(StreamJob):
     """Reads orders, touches and hits as streams, and sends an event as soon as an order has an id.
 
     An order's first event has `correction` 0. Whenever a later batch gives it a better id, the
-    event is sent again with the next `correction` number and the `previous_cid`. An order is open
-    to that for `open_for` after its day, and is then final. While it is open, its last event has
-    the id that the batch jobs would give it from the rows that have arrived.
+    event is sent again with the next `correction` number and the `previous_cid`. No order is ever
+    closed, so its last event has the id that the batch jobs would give it from the rows that have
+    arrived, however late they came and however they were batched.
 
-    A batch revisits only the open orders of keys that it brings a touch or a hit for, so it sends
+    A batch revisits only the orders of keys that it brings a touch or a hit for, so it sends
     at most one event per order, however busy a key is.
     """
 
@@ -54,15 +54,14 @@ class LiveAttributionStream(StreamJob):
         store: Store,
         sender: Sender,
         category: str = LIVE_CATEGORY,
-        open_for: timedelta = timedelta(days=120),
     ) -> None:
         super().__init__(streams, store)
         self._sender = sender
         self._category = category
-        self._open_for = open_for
-        self._identity = self.keyed_table("identity", best_touches)
-        self._web_ids = self.keyed_table("web_ids", daily_web_ids)
-        self.decisions = self.keyed_table("decisions", _latest_decisions, "order_day")
+        self._identity = self.keyed_table("identity", best_touches, KEY)
+        self._web_ids = self.keyed_table("web_ids", daily_web_ids, KEY)
+        by_day = self.store.table("decisions", "order_day")
+        self.decisions = KeyedTable(by_day, _latest_decisions, self.fold_every)
         self.receipts = self.store.table("receipts")
         self.appended = [self.receipts]
 
@@ -92,7 +91,7 @@ class LiveAttributionStream(StreamJob):
         return self.receipts.read()
 
     def _orders_to_decide(self, arrivals: DataFrame) -> DataFrame:
-        """The new orders, and the open ones whose key has news, with their last id."""
+        """The new orders, and the earlier ones whose key has news, with their last id."""
         orders = arrivals.where("kind = 'order'").select(*_DOCUMENT, *_DETAILS)
         new = number_rows(orders, _DOCUMENT, _DETAILS, "occurrence").withColumns(
             {
@@ -104,9 +103,7 @@ class LiveAttributionStream(StreamJob):
         if not self.decisions.writes.version:
             return new
 
-        first_order_day, first_load_day = arrivals.agg(
-            F.min("order_day"), F.min(utc_day("loaded_at"))
-        ).first()
+        (first_order_day,) = arrivals.agg(F.min("order_day")).first()
         of_those_days = F.col("order_day") >= (first_order_day or date.max)
         earlier = self.decisions.writes.read().where(of_those_days)
         numbers_used = (
@@ -117,19 +114,13 @@ class LiveAttributionStream(StreamJob):
         new = lookup(new, numbers_used, _DOCUMENT, nulls_match=True)
         new = new.withColumn("occurrence", F.col("occurrence") + F.zeroifnull("used")).drop("used")
 
-        is_open = F.col("order_day") >= (first_load_day or date.max) - self._open_for
         news = arrivals.where("kind != 'order'")
-        revisited = self.decisions.read(
-            narrow=lambda rows: prefilter_by_keys(rows.where(is_open), news)
-        )
+        revisited = self.decisions.read(narrow=lambda rows: prefilter_by_keys(rows, news))
         return stack(new, revisited.selectExpr(*_ORDER, "correction", "cid AS previous_cid"))
 
     def _decide(self, orders: DataFrame, batch_id: int) -> DataFrame:
         """Attribute orders from all that has arrived; keep those that are new or have changed."""
-        touches, web_ids = (
-            table.read(narrow=lambda rows: prefilter_by_keys(rows, orders))
-            for table in (self._identity, self._web_ids)
-        )
+        touches, web_ids = self._identity.read_for(orders), self._web_ids.read_for(orders)
         attributed = attribute_each_day(orders, touches, web_ids, self.streams.rules.lookback_days)
         corrects = F.col("previous_cid").isNotNull()
         return (

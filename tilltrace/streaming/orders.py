@@ -27,6 +27,7 @@ class OrderUpsertStream(UpsertJob):
     """
 
     name = "order_upsert_stream"
+    key = ("doc", "site")
 
     def __init__(self, streams: Inputs, store: Store) -> None:
         super().__init__(streams, store)
@@ -97,6 +98,7 @@ class MatchStatsStream(UpsertJob):
     """Per site and hour of the order date: the orders, and how many have a touch in `history`."""
 
     name = "match_stats_stream"
+    key = ("hour_start",)
 
     def __init__(self, streams: Inputs, store: Store, history: Inputs) -> None:
         super().__init__(streams, store)

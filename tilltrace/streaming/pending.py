@@ -5,21 +5,27 @@ from __future__ import annotations
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilltrace.functions.days import utc_day
 from tilltrace.operators.frames import stack
 from tilltrace.operators.key_filter import prefilter_by_keys
-from tilltrace.operators.skew import salted_lookup
+from tilltrace.operators.skew import repeat_rows, salted_lookup
 from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import KEY
 from tilltrace.sinks.folders import materialize
 from tilltrace.sinks.store import Store
+from tilltrace.sinks.tables import KeyedTable
 from tilltrace.streaming.job import StreamJob
 
 _ORDER_COLUMNS = ("site", "phone", "doc", "loaded_at")
+_OUTCOME = ("outcome", "first_cid", "released_at")
+# Equal orders that arrive in one batch are kept as one row.
+_ARRIVAL = (*_ORDER_COLUMNS, "load_day", "batch", "copies")
 _WAITING = "waiting"
 _MICROSECOND = timedelta(microseconds=1)
+_END_OF_TIME = 2**62
 
 
 def _first_touches(touches: DataFrame) -> DataFrame:
@@ -28,9 +34,9 @@ def _first_touches(touches: DataFrame) -> DataFrame:
     return touches.groupBy(*KEY).agg(earliest).select(*KEY, "first.cid", "first.loaded_at")
 
 
-def _source_clocks(touches: DataFrame) -> DataFrame:
-    """How far each touch source has been read."""
-    return touches.groupBy("source").agg(F.max("loaded_at").alias("loaded_at"))
+def _latest_outcomes(outcomes: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("turn", *_OUTCOME)).alias("latest")
+    return outcomes.groupBy(*_ARRIVAL).agg(latest).select(*_ARRIVAL, "latest.*")
 
 
 class PendingOrderStream(StreamJob):
@@ -39,87 +45,102 @@ class PendingOrderStream(StreamJob):
     The outcome is 'at_once' if the key's first touch was loaded by the time the order was,
     'waited' if it came within `patience` after that, and else 'expired'.
 
-    An order is settled only when every touch source has been read past the instant that decides
-    it, so batch boundaries cannot change an outcome. Sources are expected in order of `loaded_at`,
-    give or take `disorder`. Waiting orders are rows of a table, not state under their key, so any
-    number of them can wait for the same key.
+    An order is released in the batch that brings its touch, and expires once any stream has been
+    read past its deadline. A touch that arrives out of order revises the order's one row, so the
+    final result does not depend on batches or on the order of files. Waiting orders are rows of a
+    table, not state under their key, so any number of them can wait for the same key.
     """
 
     name = "pending_order_stream"
 
     def __init__(
-        self,
-        streams: Inputs,
-        store: Store,
-        patience: timedelta = timedelta(hours=72),
-        disorder: timedelta = timedelta(0),
+        self, streams: Inputs, store: Store, patience: timedelta = timedelta(hours=72)
     ) -> None:
         super().__init__(streams, store)
         self._patience = patience // _MICROSECOND
-        self._disorder = disorder // _MICROSECOND
-        self._first_touches = self.keyed_table("first_touches", _first_touches)
-        self._clocks = self.keyed_table("clocks", _source_clocks)
-        self._ledger = self.store.table("ledger", "outcome")
-        self.appended = [self._ledger]
+        self._first_touches = self.keyed_table("first_touches", _first_touches, KEY)
+        self._clock = self.store.table("clock")
+        by_day = self.store.table("outcomes", "load_day")
+        self._outcomes = KeyedTable(by_day, _latest_outcomes, self.fold_every)
+        self.appended = [self._clock]
 
     def rows(self) -> DataFrame:
         return stack(
             self.streams.orders.select(*_ORDER_COLUMNS),
-            self.streams.touches.select(*KEY, "cid", "source", "loaded_at"),
+            self.streams.touches.select(*KEY, "cid", "loaded_at"),
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._ledger.has_batch(batch_id):
+        if self._outcomes.has_batch(batch_id):
             return
-        arrivals = materialize(batch)
-        touches = arrivals.where("source IS NOT NULL")
+        arrivals = materialize(batch.withColumn("batch", F.lit(batch_id).cast("long")))
+        touches = arrivals.where("cid IS NOT NULL")
         self._first_touches.upsert(_first_touches(touches), batch_id)
-        self._clocks.upsert(_source_clocks(touches), batch_id)
-        orders = arrivals.where("source IS NULL").select(*_ORDER_COLUMNS)
-        if self._ledger.version:
-            orders = orders.unionByName(self.waiting())
-        self._record(self._settle(orders, self._complete_before()), batch_id)
+        before, now = self._advance_clock(arrivals, batch_id)
+        orders = (
+            arrivals.where("cid IS NULL")
+            .groupBy(*_ORDER_COLUMNS, utc_day("loaded_at").alias("load_day"), "batch")
+            .agg(F.count("*").alias("copies"))
+            .withColumn("stored", F.lit(None))
+        )
+        if self._outcomes.writes.version:
+            orders = orders.unionByName(self._to_revisit(touches, before, now))
+        self._settle(orders, now, batch_id)
 
     def close(self) -> Self:
-        """Declare that the streams have ended, and settle the orders that still wait."""
-        self._record(self._settle(self.waiting(), F.lit(float("inf"))))
+        """Declare that the streams have ended, which expires the orders that still wait."""
+        waiting = self._outcomes.read().where(F.col("outcome") == _WAITING)
+        self._settle(waiting.select(*_ARRIVAL, F.struct(*_OUTCOME).alias("stored")), _END_OF_TIME)
         return self
 
     def waiting(self) -> DataFrame:
         """The orders that have no outcome yet."""
-        return self._ledger.read().where(F.col("outcome") == _WAITING).select(*_ORDER_COLUMNS)
+        return self._orders().where(F.col("outcome") == _WAITING).select(*_ORDER_COLUMNS)
 
     def result(self) -> DataFrame:
-        return self._ledger.read().where(F.col("outcome") != _WAITING)
-
-    def _record(self, outcomes: DataFrame, batch_id: int | None = None) -> None:
-        """Add the orders just settled and replace those that still wait, in one commit."""
-        self._ledger.append(outcomes, batch_id, rebalance=False, replacing=[_WAITING])
-
-    def _complete_before(self) -> Column:
-        """The instant, in microseconds, before which every touch has arrived; null if unknown."""
-        sources, slowest = (
-            self._clocks.read().agg(F.count("*"), F.min(F.unix_micros("loaded_at"))).first()
+        return self._orders().where(F.col("outcome") != _WAITING)
+
+    def _orders(self) -> DataFrame:
+        orders = repeat_rows(self._outcomes.read(), "copies", "copy")
+        return orders.select(*_ORDER_COLUMNS, *_OUTCOME)
+
+    def _advance_clock(self, arrivals: DataFrame, batch_id: int) -> tuple[int, int]:
+        """The latest `loaded_at` of all streams, in microseconds, before and with this batch."""
+        latest = F.max(F.unix_micros("loaded_at")).alias("latest")
+        self._clock.append(arrivals.groupBy("batch").agg(latest), batch_id)
+        before = F.max(F.when(F.col("batch") < batch_id, F.col("latest")))
+        return self._clock.read().agg(before, F.max("latest")).fillna(-_END_OF_TIME).first()
+
+    def _to_revisit(self, touches: DataFrame, before: int, now: int) -> DataFrame:
+        """The stored orders whose key has a new touch, or whose deadline has just passed."""
+        first, last = (F.timestamp_micros(F.lit(at - self._patience)) for at in (before, now))
+        due = F.col("load_day").between(utc_day(first), utc_day(last))
+        due &= F.col("loaded_at").between(first, last)
+        orders = self._outcomes.read(
+            narrow=lambda rows: rows.where(due).union(prefilter_by_keys(rows.where(~due), touches))
         )
-        all_heard = sources == len(self.streams.rules.sources)
-        return F.lit(slowest - self._disorder if all_heard else None)
+        return orders.select(*_ARRIVAL, F.struct(*_OUTCOME).alias("stored"))
 
-    def _settle(self, orders: DataFrame, complete_before: Column) -> DataFrame:
-        firsts = self._first_touches.read(narrow=lambda rows: prefilter_by_keys(rows, orders))
-        joined = salted_lookup(orders, firsts.withColumnRenamed("loaded_at", "touched_at"), KEY)
+    def _settle(self, orders: DataFrame, now: int, batch_id: int | None = None) -> None:
+        """Store each outcome that differs from the `stored` one. No order goes back to waiting."""
+        kind = "struct<outcome: string, first_cid: string, released_at: timestamp>"
+        orders = materialize(orders.withColumn("stored", F.col("stored").cast(kind)))
+        firsts = self._first_touches.read_for(orders).withColumnRenamed("loaded_at", "touched_at")
         ordered, touched = F.unix_micros("loaded_at"), F.unix_micros("touched_at")
-        deadline = ordered + self._patience
-        settled = (F.least(touched, deadline) < complete_before).eqNullSafe(True)
-        released = settled & (touched <= deadline)
+        released = touched <= ordered + self._patience
         outcome = (
-            F.when(~settled, _WAITING)
-            .when(touched <= ordered, "at_once")
+            F.when(touched <= ordered, "at_once")
             .when(released, "waited")
-            .otherwise("expired")
+            .when(ordered + self._patience < now, "expired")
+            .otherwise(F.coalesce("stored.outcome", F.lit(_WAITING)))
         )
-        return joined.select(
-            *_ORDER_COLUMNS,
-            outcome.alias("outcome"),
-            F.when(released, F.col("cid")).alias("first_cid"),
-            F.when(released, F.greatest("loaded_at", "touched_at")).alias("released_at"),
+        settled = salted_lookup(orders, firsts, KEY).withColumns(
+            {
+                "turn": F.lit(self._outcomes.writes.version),
+                "outcome": outcome,
+                "first_cid": F.when(released, F.col("cid")),
+                "released_at": F.when(released, F.greatest("loaded_at", "touched_at")),
+            }
         )
+        changed = settled.where(~F.col("stored").eqNullSafe(F.struct(*_OUTCOME)))
+        self._outcomes.upsert(changed.select(*_ARRIVAL, "turn", *_OUTCOME), batch_id)

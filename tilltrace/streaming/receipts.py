@@ -6,30 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.operators.conversions import is_accepted
-from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import EVENT_KEY
-from tilltrace.sinks.store import Store
 from tilltrace.streaming.job import UpsertJob, sightings
 
 
 class AttemptJob(UpsertJob):
     """A job on the delivery log, in which exact copies of an attempt count once.
 
-    By default that holds however far apart they arrive, so state is kept for every attempt. A
-    `lateness` such as '7 days' bounds the state by a watermark: attempts sent that long before the
-    newest one are forgotten, and are ignored if they still arrive.
+    That holds however far apart they arrive. No attempt is too late, so state is kept for each.
     """
 
     output_mode = "update"
 
-    def __init__(self, streams: Inputs, store: Store, lateness: str | None = None) -> None:
-        super().__init__(streams, store)
-        self._lateness = lateness
-
     def rows(self) -> DataFrame:
         log = self.streams.raw.delivery_log
-        timed = log.withWatermark("sent_at", self._lateness) if self._lateness else log
-        return sightings(timed, log.columns)
+        return sightings(log, log.columns)
 
 
 class DeliveryStateStream(AttemptJob):
@@ -39,6 +30,7 @@ class DeliveryStateStream(AttemptJob):
     """
 
     name = "delivery_state_stream"
+    key = EVENT_KEY
 
     def changes(self, batch: DataFrame) -> DataFrame:
         attempts = batch.where("is_new").withColumns(
@@ -73,6 +65,7 @@ class DeliveryHealthStream(AttemptJob):
     """Each tracker's attempts and failures per five minutes; `failing` if most of them failed."""
 
     name = "delivery_health_stream"
+    key = ("slot_start",)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         attempts = batch.where("is_new").select(

@@ -21,6 +21,7 @@ class IdentityStream(UpsertJob):
     """
 
     name = "identity_stream"
+    key = KEY
 
     def rows(self) -> DataFrame:
         return self.streams.touches.drop("loaded_at")
@@ -40,6 +41,7 @@ class WebTouchStream(UpsertJob):
     """The newest web id of every key, its last order form, and its distinct `sessions`."""
 
     name = "web_touch_stream"
+    key = KEY
     output_mode = "update"
 
     def rows(self) -> DataFrame:
