@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import io
 import json
-from http.client import IncompleteRead
-from urllib.error import HTTPError
+import threading
+from functools import partial
+from http.client import IncompleteRead, RemoteDisconnected
+from types import SimpleNamespace
 from urllib.parse import parse_qsl
-from urllib.response import addinfourl
 
 import pytest
 
 from tests import worked_example
 from tests.building import rows_of, write_tables
-from tilltrace import Inputs, connectors, run_daily
+from tilltrace import Inputs, cli, connectors, run_daily
 from tilltrace.plans.reports import touches_from_service
 from tilltrace.queries import RUN_DATE
 
@@ -22,32 +22,80 @@ EVENT = {"tracker": "TRK-A", "cid": "1.2", "category": "Verified Order", "action
 FIELDS = {"v": "1", "t": "event", "tid": "TRK-A", "cid": "1.2", "ec": "Verified Order", "ea": "1.2"}
 
 
+@pytest.fixture
+def wire(monkeypatch) -> SimpleNamespace:
+    """Stands in for the network: gives out `answers`, and notes `connections` and `forms`."""
+    wire = SimpleNamespace(answers=[], connections=[], forms=[])
+
+    class Connection:
+        def __init__(self, host: str, timeout: float) -> None:
+            wire.connections.append(host)
+
+        def request(self, method: str, target: str, body: bytes, headers: dict) -> None:
+            assert (method, target) == ("POST", "/endpoint")
+            wire.forms.append(dict(parse_qsl(body.decode())))
+
+        def getresponse(self) -> SimpleNamespace:
+            answer = wire.answers.pop(0) if wire.answers else (200, b"\xff")
+            if isinstance(answer, Exception):
+                raise answer
+            return SimpleNamespace(status=answer[0], read=lambda: answer[1])
+
+        def close(self) -> None:
+            pass
+
+    monkeypatch.setattr(connectors, "HTTPSConnection", Connection)
+    monkeypatch.setattr(connectors, "getproxies", dict)
+    monkeypatch.setattr(connectors, "_of_thread", threading.local())
+    return wire
+
+
 @pytest.mark.parametrize(
     ("label", "value", "fields"),
     [("№ 1&ev=9", -3, {"el": "№ 1&ev=9", "ev": "-3"}), (None, 0, {"ev": "0"})],
 )
-def test_an_event_is_posted_as_a_form(monkeypatch, label, value, fields):
-    def urlopen(request, timeout):
-        assert (request.full_url, request.get_method()) == (URL, "POST")
-        assert dict(parse_qsl(request.data.decode())) == FIELDS | fields
-        return addinfourl(io.BytesIO(b"\xff"), {}, URL, 200)
+def test_an_event_is_posted_as_a_form(wire, label, value, fields):
+    event = EVENT | {"label": label, "value": value, "event_id": "e1"}
+    assert connectors.http_sender(URL).send(event) == 200
+    assert wire.forms == [FIELDS | fields | {"event_id": "e1", "correction": "0"}]
+
 
-    monkeypatch.setattr(connectors, "urlopen", urlopen)
-    assert connectors.http_sender(URL).send(EVENT | {"label": label, "value": value}) == 200
+def test_a_correction_is_marked_under_the_receivers_own_field_names(wire):
+    sender = connectors.http_sender(URL, identity_fields={"cd1": "event_id", "cd2": "correction"})
+    sender.send(EVENT | {"label": None, "value": None, "event_id": "e2", "correction": 3})
+    assert wire.forms == [FIELDS | {"cd1": "e2", "cd2": "3"}]
 
 
-def test_a_refusal_is_a_status_and_a_broken_answer_a_failed_attempt(monkeypatch):
-    failures = [IncompleteRead(b"{"), HTTPError(URL, 429, "slow down", {}, None)]
+def test_a_connection_is_used_until_the_other_end_closes_it(wire):
+    wire.answers += [(200, b"a"), (200, b"b"), RemoteDisconnected(), (200, b"c")]
+    assert [connectors.post_text(URL, "", {})[1] for _ in range(3)] == ["a", "b", "c"]
+    assert wire.connections == ["analytics.example"] * 2
 
-    def urlopen(request, timeout):
-        raise failures.pop()
 
-    monkeypatch.setattr(connectors, "urlopen", urlopen)
-    assert connectors.post_text(URL, "", {}) == (429, "")
+def test_a_refusal_keeps_its_text_and_a_broken_answer_is_a_failed_attempt(wire):
+    wire.answers += [(429, b"slow down"), IncompleteRead(b"{")]
+    assert connectors.post_text(URL, "", {}) == (429, "slow down")
     with pytest.raises(OSError):
         connectors.post_text(URL, "", {})
 
 
+def test_the_command_line_pulls_from_a_url_with_a_token_from_a_file(
+    spark, store, tmp_path, monkeypatch
+):
+    def serve(url: str, text: str, headers: dict) -> tuple[int, str]:
+        return 200, json.dumps([url, headers["Authorization"]])
+
+    stand_in = partial(connectors.http_report_service, post=serve)
+    monkeypatch.setattr(cli, "http_report_service", stand_in)
+    (tmp_path / "token").write_text("made-up\n")
+    places = ["--tables", write_tables(tmp_path / "tables"), "--store", store.root]
+    cli.main(["pull", *places, "--web", URL, "--token", f"file:{tmp_path}/token"])
+    bodies = rows_of(store.table("report_pages", "as_of").read(), "body")
+    assert bodies == [(json.dumps([URL, "Bearer made-up"]),)] * 18
+    with pytest.raises(SystemExit, match="--token"):
+        cli.main(["daily", *places, "--web", URL])
+
+
 @pytest.mark.parametrize("body", ["", "<html>", "null", "{}", '{"reports": []}', '{"reports": 1}'])
 def test_an_unreadable_page_is_kept_and_ends_the_window(body):
     service = connectors.http_report_service(URL, str, post=lambda *request: (200, body))

@@ -11,9 +11,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tilltrace.connectors import http_sender
+from tilltrace.connectors import http_report_service, http_sender, token_source
 from tilltrace.functions.days import day_start
-from tilltrace.plans import daily, identity, loads, outbox, reports
+from tilltrace.plans import audiences, daily, identity, loads, outbox, reports
 from tilltrace.plans.inputs import Inputs
 from tilltrace.queries.catalog import all_queries
 from tilltrace.rules import DEFAULT_RULES, LIVE_CATEGORY, Rules
@@ -29,6 +29,8 @@ from tilltrace.streaming.reports import ReportIngestStream
 from tilltrace.streaming.visitors import IdentityStream, WebTouchStream
 
 _POSTS_IN_FLIGHT = 8
+_FIRST_BACKOFF_SECONDS = 0.25
+_URL_SCHEMES = ("https://", "http://")
 
 _WEB_SOURCES = {
     "events": reports.touches_from_events,
@@ -50,14 +52,22 @@ _STREAMS = {
 
 
 def _sender(name: str) -> Sender:
-    if name.startswith(("https://", "http://")):
+    if name.startswith(_URL_SCHEMES):
         return http_sender(name, threads=_POSTS_IN_FLIGHT)
     found = pkgutil.resolve_name(name)
     return found if isinstance(found, Sender) else Sender(found)
 
 
-def _web_source(name: str) -> reports.WebSource:
-    return _WEB_SOURCES.get(name) or reports.touches_from_service(pkgutil.resolve_name(name))
+def _web_source(args: argparse.Namespace) -> reports.WebSource:
+    if args.web in _WEB_SOURCES:
+        return _WEB_SOURCES[args.web]
+    if not args.web.startswith(_URL_SCHEMES):
+        service = pkgutil.resolve_name(args.web)
+    elif args.token:
+        service = http_report_service(args.web, args.token, backoff_seconds=_FIRST_BACKOFF_SECONDS)
+    else:
+        raise SystemExit("a URL for --web needs --token")
+    return reports.touches_from_service(service, skip_exhausted=args.skip_exhausted)
 
 
 def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Store]:
@@ -78,18 +88,31 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Attribute one day's orders and send their events; a dry run without --sender."""
     inputs, store = _open(spark, args)
     stored = _stored_identity(store, args.buckets) if args.use_identity or args.buckets else None
+    web = _web_source(args)
     run = daily.run_daily(
-        inputs, store, args.date, args.category, args.sender, web_source=args.web, identity=stored
+        inputs, store, args.date, args.category, args.sender, web_source=web, identity=stored
     )
     run.match_stats.orderBy("site").show(args.rows, truncate=False)
 
 
 def _rehearse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the orders of the day before --date under the test category."""
-    run = daily.rehearse_yesterday(*_open(spark, args), args.date, args.sender, args.web)
+    run = daily.rehearse_yesterday(*_open(spark, args), args.date, args.sender, _web_source(args))
     run.match_stats.orderBy("site").show(args.rows, truncate=False)
 
 
+def _pull(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch the reports of the lookback, and land their pages, faults and failed attempts."""
+    touches = _web_source(args)(*_open(spark, args), args.date)
+    touches.groupBy("site").count().orderBy("site").show(args.rows, truncate=False)
+
+
+def _audiences(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the visitors to remind of a cart, and those to spare because they have bought."""
+    visitors = audiences.write_audiences(*_open(spark, args), args.date)
+    visitors.groupBy("site", "bought").count().orderBy("site", "bought").show(args.rows)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the outbox for a range of days, or for all."""
     events = outbox.backfill_conversions(*_open(spark, args), args.category, args.days)
@@ -139,14 +162,15 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         OrderConversionStream: (history, args.category),
         MatchStatsStream: (history,),
         LiveAttributionStream: (args.sender, args.category),
-        DeliveryStateStream: (args.lateness,),
-        DeliveryHealthStream: (args.lateness,),
     }
     job = kind(Inputs(tables, history.rules), store, *extras.get(kind, ()))
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
-    else:
-        job.drain().result().show(args.rows, truncate=False)
+        return
+    job.drain()
+    if args.close and kind is PendingOrderStream:
+        job.close()
+    job.result().show(args.rows, truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -171,10 +195,11 @@ def _options() -> dict[str, dict]:
         "--category": dict(default=LIVE_CATEGORY, help="category of the conversion events"),
         "--sender": dict(type=_sender, help="a URL, or module:name of a Sender or a send function"),
         "--web": dict(
-            type=_web_source,
             default="events",
-            help="events, logged-reports, or the module:name of a ReportService",
+            help="events, logged-reports, the service's URL, or module:name of a ReportService",
         ),
+        "--token": dict(type=token_source, help="env:NAME, file:PATH or module:function"),
+        "--skip-exhausted": dict(action="store_true", help="go on without unserved report pages"),
         "--use-loaded": dict(action="store_true", help="read the tables that `load` has stored"),
         "--use-identity": dict(action="store_true", help="read the identity table, not history"),
         "--buckets": dict(type=int, help="use the identity table that has this many buckets"),
@@ -183,7 +208,7 @@ def _options() -> dict[str, dict]:
         "--loaded-before": dict(type=day, help="add only the new rows loaded before this day"),
         "--every": dict(help="trigger interval, such as '5 minutes'"),
         "--batch-mib": dict(type=int, help="most input per table and micro-batch, in MiB"),
-        "--lateness": dict(help="how long delivery streams wait for an attempt, such as '7 days'"),
+        "--close": dict(action="store_true", help="the streams have ended: expire pending orders"),
         "--output": dict(help="new folder to write the whole result to"),
     }
 
@@ -203,16 +228,19 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     job = ("--store", "--format", "--lookback-days")
-    one_day = (*job, "--date", "--web", "--use-loaded")
+    pulling = (*job, "--date", "--token", "--skip-exhausted")
+    one_day = (*pulling, "--web", "--use-loaded")
     some_days = (*job, "--days", "--category")
     command("daily", _daily, *one_day, "--category", "--sender", "--use-identity", "--buckets")
     command("rehearse", _rehearse, *one_day, needs="--sender")
+    command("pull", _pull, *pulling, needs="--web")
+    command("audiences", _audiences, *job, "--date", "--use-loaded")
     command("backfill", _backfill, *some_days, "--use-loaded")
     command("resume", _resume, *some_days, "--use-delivery-log", needs="--sender")
     command("catch-up", _catch_up, *job, "--category")
     command("load", _load, *job, "--loaded-before")
     command("identity", _identity, *job, "--loaded-since", "--buckets")
-    pace = ("--every", "--batch-mib", "--lateness")
+    pace = ("--every", "--batch-mib", "--close")
     stream = command("stream", _stream, *job, *pace, "--category", "--sender")
     stream.add_argument("name", choices=_STREAMS)
     query = command("query", _query, "--output")

@@ -6,11 +6,15 @@ Both run on the executors, which must be able to import this package.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from http.client import HTTPException
-from urllib.error import HTTPError
-from urllib.parse import urlencode
-from urllib.request import Request, urlopen
+import os
+import pkgutil
+import threading
+from collections.abc import Callable, Mapping
+from contextlib import suppress
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from pathlib import Path
+from urllib.parse import urlencode, urlsplit, urlunsplit
+from urllib.request import getproxies, proxy_bypass
 
 from tilltrace.rules import DEFAULT_RULES
 from tilltrace.sinks.delivery import Sender
@@ -30,6 +34,9 @@ _EVENT_FIELDS = {
     "ev": "value",
 }
 
+# The fields by which a receiver can drop a repeat, and tell a correction from a new conversion.
+IDENTITY_FIELDS = {"event_id": "event_id", "correction": "correction"}
+
 # The service's names for what the report of order forms lists, counts and is filtered by.
 _DIMENSIONS = ("ga:clientId", "ga:eventLabel", "ga:date")
 _METRIC = "ga:uniqueEvents"
@@ -37,23 +44,75 @@ _CATEGORY = "ga:eventCategory"
 
 _TIMEOUT_SECONDS = 60
 
+_of_thread = threading.local()
+
 
 def post_text(url: str, text: str, headers: dict[str, str]) -> tuple[int, str]:
-    """The default `Post`. A refusal gives its status; a missing or broken answer is an OSError."""
-    try:
-        with urlopen(Request(url, text.encode(), headers), timeout=_TIMEOUT_SECONDS) as answer:
-            return answer.status, answer.read().decode(errors="replace")
-    except HTTPError as refusal:
-        return refusal.code, ""
-    except HTTPException as failure:
-        raise OSError(f"broken answer: {failure!r}") from failure
+    """The default `Post`. Each thread keeps one connection per host open for its next request.
 
+    A refusal gives its status and its text; a missing or broken answer is an OSError.
+    """
+    scheme, host, path, query, _ = urlsplit(url)
+    target = urlunsplit(("", "", path or "/", query, ""))
+    idle = vars(_of_thread).setdefault("connections", {})
+
+    def exchange(connection: HTTPConnection) -> tuple[int, str]:
+        try:
+            connection.request("POST", target, text.encode(), headers)
+            answer = connection.getresponse()
+            body = answer.read().decode(errors="replace")
+        except (OSError, HTTPException) as failure:
+            connection.close()
+            if isinstance(failure, OSError):
+                raise
+            raise OSError(f"broken answer: {failure!r}") from failure
+        idle[scheme, host] = connection
+        return answer.status, body
+
+    if kept := idle.pop((scheme, host), None):
+        # The other end may have closed the connection while it was idle.
+        with suppress(ConnectionError):
+            return exchange(kept)
+    return exchange(_connect(scheme, host))
+
+
+def _connect(scheme: str, host: str) -> HTTPConnection:
+    """A connection to a host, through the environment's proxy if it names one."""
+    kind = HTTPSConnection if scheme == "https" else HTTPConnection
+    proxy = getproxies().get(scheme)
+    if not proxy or proxy_bypass(host):
+        return kind(host, timeout=_TIMEOUT_SECONDS)
+    connection = kind(urlsplit(proxy).netloc or proxy, timeout=_TIMEOUT_SECONDS)
+    connection.set_tunnel(host)
+    return connection
+
+
+def token_source(source: str) -> Callable[[], str]:
+    """Where executors find a current token: 'env:NAME', 'file:PATH' or a 'module:function'."""
+    kind, _, name = source.partition(":")
+    if kind == "env":
+        return lambda: os.environ[name]
+    if kind == "file":
+        return lambda: Path(name).read_text().strip()
+    return pkgutil.resolve_name(source)
+
+
+def http_sender(
+    url: str,
+    post: Post = post_text,
+    identity_fields: Mapping[str, str] = IDENTITY_FIELDS,
+    **options: int,
+) -> Sender:
+    """A `Sender`, with its `options`, that posts each event as a form. Nulls are left out.
 
-def http_sender(url: str, post: Post = post_text, **options: int) -> Sender:
-    """A `Sender`, with its `options`, that posts each event as a form. Nulls are left out."""
+    `identity_fields` maps the receiver's names for further fields to columns of the event. An
+    event of a batch job is never a correction, and is sent with `correction` 0.
+    """
+    columns = {**_EVENT_FIELDS, **identity_fields}
 
     def send(event: dict) -> int:
-        fields = _FIXED_FIELDS | {name: event[column] for name, column in _EVENT_FIELDS.items()}
+        event = {"correction": 0, **event}
+        fields = _FIXED_FIELDS | {name: event[column] for name, column in columns.items()}
         form = urlencode({name: value for name, value in fields.items() if value is not None})
         status, _ = post(url, form, {"Content-Type": "application/x-www-form-urlencoded"})
         return status
