@@ -22,6 +22,7 @@ SCHEMAS = {
     "delivery_log": schemas.DELIVERY_LOG,
     "server_hits": schemas.SERVER_HITS,
     "visitor_reviews": schemas.VISITOR_REVIEWS,
+    "match_reviews": schemas.MATCH_REVIEWS,
     **{source.table: schemas.touches(source.id_column) for source in DEFAULT_RULES.sources},
 }
 

@@ -14,7 +14,8 @@ from tests.building import at, frame, write_tables
 from tests.comparing import as_pandas, assert_matches_sql, assert_same_rows, truth
 from tilltrace import Inputs, Tables
 from tilltrace.functions.days import day_start
-from tilltrace.models import amounts, forecast, propensity, suspicious, visitor_choice
+from tilltrace.functions.text import clean_phone, clean_site
+from tilltrace.models import amounts, forecast, linkage, propensity, suspicious, visitor_choice
 from tilltrace.models.logistic import fit_logistic
 from tilltrace.queries import TRAINING_CUTOFF, estimates
 from tilltrace.queries.catalog import with_terms
@@ -275,6 +276,23 @@ def test_linkage_tells_planted_typos_from_chance_neighbours(spark, tmp_path):
     assert links["probability"][links["site_match"] == "respelled"].mean() > 0.95
 
 
+def test_linkage_predicts_hidden_verdicts_better_than_their_overall_share(spark, sample):
+    tables = Tables.from_folder(spark, sample)
+    reviews, is_hidden = tables.match_reviews, F.crc32(clean_phone("order_phone")) % 2 == 0
+    records = tables.orders, tables.touches()
+    links = linkage.learned_phone_linkage(*records, reviews.where(~is_hidden), tables.sites)
+    hidden = reviews.where(is_hidden).select(
+        clean_site("order_site").alias("site"),
+        clean_phone("order_phone").alias("phone"),
+        clean_site("touch_site").alias("touch_site"),
+        clean_phone("touch_phone").alias("touch_phone"),
+        F.col("same_person").cast("int"),
+    )
+    pairs = as_pandas(hidden.dropna()).merge(as_pandas(links))
+    errors = (pairs["probability"] - pairs["same_person"]) ** 2
+    assert len(pairs) > 1000 and errors.mean() < 0.8 * pairs["same_person"].var()
+
+
 def test_linkage_of_awkward_rows_has_one_probability_per_pair(cluster_like, awkward):
     links = as_pandas(estimates.learned_phone_linkage(cluster_like, awkward))
     assert len(links) and links["probability"].between(0, 1).all()

@@ -1,11 +1,13 @@
 """The probability that an order record and a differing touch record are the same customer.
 
-This is record linkage after Fellegi and Sunter (1969), without hand-made labels:
+This is record linkage after Fellegi and Sunter (1969), corrected by clerks' verdicts:
 
 - Pairs with exactly the same key show how the timing of a true match looks.
 - The same orders, paired with touch records drawn by hash, show how a coincidence looks.
 - Every kind of differing pair is a mix of the two. Expectation-maximisation finds the share of
   true matches in each kind, and Bayes' rule gives the probability of each pair.
+- That is only a prior. Timing misleads where a customer's visits to two sites are unrelated, so
+  the verdicts on a kind of pair, and then those on its time gap, take over as they add up.
 """
 
 from __future__ import annotations
@@ -13,11 +15,12 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import utc_day
-from tilltrace.functions.text import canonical_host
+from tilltrace.functions.numbers import total
+from tilltrace.functions.text import canonical_host, clean_phone, clean_site
 from tilltrace.operators import cleaning
 from tilltrace.operators.frames import stack
 from tilltrace.operators.identity import touch_rank
@@ -31,6 +34,10 @@ _BINS_PER_SIDE = 7
 _UNDATED_BIN = 2 * _BINS_PER_SIDE
 
 _EXACT, _DECOY = "exact", "decoy"
+_PAIR = ["phone", "near_phone", "site", "touch_site"]
+
+# A prior weighs as much as this many verdicts.
+_PRIOR_VERDICTS = 10
 
 
 def _with_home(rows: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
@@ -87,7 +94,10 @@ def _pairs(orders: DataFrame, touches: DataFrame, rules: Rules) -> DataFrame:
     by_phone = touches.withColumn("phone", F.col("near_phone"))
     same_phone = lookup(orders, by_phone, ["phone"], "inner")
     at_home = touches.withColumn("home", F.col("touch_site"))
+    # A phone with several neighbours, such as a filler, can be a typo of one of them at most.
+    has_rivals = F.count("*").over(Window.partitionBy("phone", "site")) > 1
     slipped = join_near_phones(orders, at_home, ["home"], rules.phone_digits)
+    slipped = slipped.withColumn("has_rivals", has_rivals)
     site_match = (
         F.when((F.col("site") == F.col("touch_site")) & F.col("spelled_right"), "same")
         .when(F.col("home") == F.col("touch_site"), "respelled")
@@ -95,7 +105,7 @@ def _pairs(orders: DataFrame, touches: DataFrame, rules: Rules) -> DataFrame:
         .otherwise("other")
     )
     is_exact = (F.col("phone_match") == "same") & (F.col("site_match") == "same")
-    differing = F.concat_ws("/", "phone_match", "site_match", F.col("known").cast("string"))
+    differing = F.concat_ws("/", "phone_match", "site_match", "known", "has_rivals")
     candidates = (
         stack(same_phone, slipped)
         .withColumns({"phone_match": F.coalesce("slip", F.lit("same")), "site_match": site_match})
@@ -129,8 +139,31 @@ def _posteriors(histograms: dict[str, np.ndarray], steps: int = 200) -> dict[str
     return posteriors
 
 
+def _verdicts(reviews: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
+    """For each pair of records with a decided review, the share of those that `agree`."""
+    decided = reviews.where("same_person IS NOT NULL").distinct()
+    touch_side = decided.withColumnsRenamed({"touch_site": "site", "touch_phone": "phone"})
+    order_key = clean_phone("order_phone", rules.phone_digits), clean_site("order_site")
+    return (
+        _with_home(touch_side, sites, rules)
+        .select(*order_key, "phone", "home", F.col("same_person").cast("int"))
+        .toDF("phone", "site", "near_phone", "touch_site", "agree")
+        .groupBy(*_PAIR)
+        .agg(F.avg("agree").alias("agree"))
+    )
+
+
+def _corrected(prior: np.ndarray, reviewed: np.ndarray, agreed: np.ndarray) -> np.ndarray:
+    of_kind = (agreed.sum() + _PRIOR_VERDICTS * prior) / (reviewed.sum() + _PRIOR_VERDICTS)
+    return (agreed + _PRIOR_VERDICTS * of_kind) / (reviewed + _PRIOR_VERDICTS)
+
+
 def learned_phone_linkage(
-    raw_orders: DataFrame, raw_touches: DataFrame, sites: DataFrame, rules: Rules = DEFAULT_RULES
+    raw_orders: DataFrame,
+    raw_touches: DataFrame,
+    reviews: DataFrame,
+    sites: DataFrame,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Each order key (`site`, `phone`) with every differing touch key that might be its customer.
 
@@ -147,12 +180,13 @@ def learned_phone_linkage(
     )
     pairs = materialize(_pairs(orders, touches, rules).withColumn("bin", _gap_bin().cast("int")))
 
-    histograms: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_UNDATED_BIN + 1))
-    for kind, gap_bin, count in pairs.groupBy("kind", "bin").count().collect():
-        histograms[kind][gap_bin] = count
+    tallies: dict[str, np.ndarray] = defaultdict(lambda: np.zeros((3, _UNDATED_BIN + 1)))
+    cells = lookup(pairs, _verdicts(reviews, sites, rules), _PAIR).groupBy("kind", "bin")
+    for kind, gap_bin, *sums in cells.agg(F.count("*"), F.count("agree"), total("agree")).collect():
+        tallies[kind][:, gap_bin] = sums
     probability = F.lit(None).cast("double")
-    for kind, chances in _posteriors(histograms).items():
-        in_bin = F.get(F.lit(chances.tolist()), "bin")
+    for kind, prior in _posteriors({kind: tally[0] for kind, tally in tallies.items()}).items():
+        in_bin = F.get(F.lit(_corrected(prior, *tallies[kind][1:]).tolist()), "bin")
         probability = F.when(F.col("kind") == kind, in_bin).otherwise(probability)
 
     return pairs.where(~F.col("kind").isin(_EXACT, _DECOY)).select(

@@ -106,4 +106,5 @@ def suspicious_visitors(spark: SparkSession, folder: str) -> DataFrame:
 def learned_phone_linkage(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that differing order and touch keys are the same customer."""
     tables = Tables.from_folder(spark, folder)
-    return linkage.learned_phone_linkage(tables.orders, tables.touches(), tables.sites)
+    records = tables.orders, tables.touches()
+    return linkage.learned_phone_linkage(*records, tables.match_reviews, tables.sites)

@@ -67,6 +67,15 @@ VISITOR_REVIEWS: Schema = {
     "verdict": "string",
 }
 
+MATCH_REVIEWS: Schema = {
+    "review_id": "bigint",
+    "order_site": "string",
+    "order_phone": "string",
+    "touch_site": "string",
+    "touch_phone": "string",
+    "same_person": "boolean",
+}
+
 
 def touches(id_column: str) -> Schema:
     """The schema of a touch table that keeps its visitor id in `id_column`."""

@@ -125,6 +125,11 @@ class Tables:
         """Analysts' verdicts on visitor ids."""
         return self.read("visitor_reviews", schemas.VISITOR_REVIEWS)
 
+    @cached_property
+    def match_reviews(self) -> DataFrame:
+        """Clerks' verdicts on whether an order and a touch came from the same person."""
+        return self.read("match_reviews", schemas.MATCH_REVIEWS)
+
     def touches(self, sources: Sequence[TouchSource] = DEFAULT_RULES.sources) -> DataFrame:
         """The touch tables as one, with the id as `cid` and each row's `source` and `priority`.
 
