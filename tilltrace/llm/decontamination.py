@@ -65,7 +65,9 @@ def find_contamination(
     Returns `doc_id`, `n_words`, `n_hit` (words inside any occurrence of a window), `spans` (their
     ranges, as `first_word` and `stop_word` from 0), `item_ids` (as sorted strings) and
     `contaminated`. Documents and items without words match nothing. An item that repeats is listed
-    once; one with a null `item_id` is searched for but not listed.
+    once; one with a null `item_id` is searched for but not listed. A null text has no words, a long
+    one is read whole, and repeated rows each get their row. No other column is read. No documents
+    give no rows, and no items leave every document clean.
     """
     return by_doc_id(_contamination(docs, benchmark, overlap))
 

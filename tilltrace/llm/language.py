@@ -100,7 +100,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score grows with the winner's narrowest margin at each level; it is a confidence, not a
     calibrated probability. A text without a letter, and any text if the model has learned nothing,
-    gets 'und' and 0. A tie of votes goes to the larger margins, and then to the first code.
+    gets 'und' and 0. A tie of votes goes to the larger margins, and then to the first code. A null
+    text has no letter, a long one is read whole, and repeated rows each get their row. No other
+    column is read, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.machines)
     families = model.families

@@ -117,6 +117,8 @@ def score_texts(
     filter, gets `context_weight` and the next lower order the rest (Jelinek-Mercer smoothing).
     `unigram_score` is the same from exact word counts alone, and `n_known` counts the tokens that
     the model has seen. A model of no texts knows only the unknown word, and scores every text 0.
+    A null or empty text is scored as its end mark, a long one whole, and repeated rows each get
+    their row. No other column is read, and no rows give no rows.
 
     A model of up to `max_broadcast_bytes` is sent to the workers, and nothing is shuffled. A larger
     one stays in its shards and the probes are sent to them, which gives the same result.

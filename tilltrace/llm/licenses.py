@@ -62,7 +62,8 @@ def scan_licenses(
     A span has `first_word` and `stop_word` (from 0), `label`, `exact` (the template's flag) and
     `similarity`. Every place of an exact template is a span. Of other spans that overlap, the most
     similar one stays, then the longest, then the first label. A text without words has no spans,
-    and a template without words matches nothing.
+    and a template without words matches nothing. A null text has no words, a long one is read
+    whole, and repeated rows each get their row. No other column is read, and no rows give no rows.
     """
     wordings = _wordings(docs.sparkSession, templates)
     grams, count = materialize_counted(_template_grams(wordings, matching))

@@ -56,7 +56,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None)
     on the seed alone, and not on how the rows are partitioned.
 
     `n_tokens` gives a document's size, by default its words, and is added as a column. Documents
-    without tokens are never drawn. Copies of one row all count, and are drawn together.
+    without tokens are never drawn. Copies of one row all count, and are drawn together. A null
+    domain, language or source is the node 'unknown'. Other columns pass through, unless an added
+    one has their name. No rows give no rows.
     """
     sized = _sized(docs, recipe, n_tokens)
     sizes = materialize(sized.drop("doc")).where("n_tokens > 0")

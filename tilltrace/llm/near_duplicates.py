@@ -85,7 +85,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     A component holds the documents that a chain of links connects. Its document with the least id
     (null last) is `kept` and gives it that id; among texts under one id, a hash decides. A text
-    without words has no shingles and is linked with nothing.
+    without words, or a null one, has no shingles and is linked with nothing. A long text is read
+    whole, and repeated rows each get their row. No other column is read, and no rows give no rows.
     """
     return by_doc_id(materialize_only(docs.sparkSession, lambda: _groups(docs, similarity)))
 

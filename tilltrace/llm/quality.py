@@ -133,6 +133,9 @@ def judge_quality(
     - `base_failed`: the text is too short or too repetitive.
     - `score` and `toxic_share`: the model's figures, and 0 for a text without words.
     - `kept`: no threshold is missed. It depends on the text and the model alone.
+
+    A null or empty text has no words and so fails, a long one is read whole, and repeated rows get
+    the same verdict. Other columns pass through, unless an added one has their name.
     """
     words = F.col("words")
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(SPACED_WORD))

@@ -62,6 +62,8 @@ def remove_repeats(
       its `start` and `end` as character offsets into the original text, its `n_words`, and
       `first_doc_id` and `first_start`, where its first unit was kept.
     - `n_removed_words`: their total length.
+
+    Other columns pass through, unless they have one of these names. No rows give no rows.
     """
     stretches = materialize_only(docs.sparkSession, lambda: _stretches(docs, units, rank))
     rows = lookup(packed(docs, row_key()), stretches, ["row"])

@@ -45,7 +45,8 @@ def prefix_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     `prefix_tokens[i]` is the number of tokens in the first `i` characters, from `i` = 0 to the
     length of the text; a null or empty text has [0]. No special token is added, and the string of
     one inside a text is that one token. `tokenizer_file` is a JSON file of the `tokenizers`
-    library, and only the machine that submits the job needs it.
+    library, and only the machine that submits the job needs it. A long text is counted whole, and
+    repeated rows each get their row. No other column is read, and no rows give no rows.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
     counters: list[PrefixCounter] = []

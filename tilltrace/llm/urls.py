@@ -51,7 +51,8 @@ def filter_urls(
     which is true or false for labelled rows and null for the others.
 
     A URL that is null or lacks '://' has an empty host and path. Rules with a null in them are
-    ignored. Repeated rows all count. With no labels, every purity is 0.
+    ignored. Repeated rows all count. With no labels, every purity is 0. Other columns pass
+    through, unless an added one has their name. No rows give no rows.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     located = packed(
