@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import sys
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from tests.building import rows_of
 from tests.llm.texts import assert_same_bag, documents, odd_rows
 from tilltrace.llm import tokens
+from tilltrace.llm.merges import MAX_SHORT_BYTES
 from tilltrace.llm.queries import TOKENIZER_FILE
 
 SPACES = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
@@ -23,6 +25,7 @@ PARTS = [
     *"aelrstv10!<|>.é語😀\u200b\u180e\ufeff",
     *["'re", "'ll", "'ve", "<|endoftext|>", "<|end", "the", "tion", "aaaa", "====", "0000"],
 ]
+TEXTS = st.lists(st.sampled_from(PARTS), max_size=16).map("".join) | st.text(max_size=30)
 
 
 @pytest.fixture(scope="module")
@@ -37,14 +40,26 @@ def count(tokenizer_file):
 
 
 @pytest.fixture(scope="module")
-def table(tokenizer_file):
-    return tokens.PrefixCounter(*tokens.read_tokenizer(tokenizer_file)).table
+def tables(tokenizer_file):
+    counter = tokens.PrefixCounter(*tokens.read_tokenizer(tokenizer_file))
+
+    def of_batch(texts: list[str]) -> list[list[int]]:
+        counts, bounds = counter.tables(texts)
+        return [table.tolist() for table in np.split(counts, bounds[1:-1])]
+
+    return of_batch
 
 
 @settings(max_examples=600, deadline=None, database=None)
-@given(text=st.lists(st.sampled_from(PARTS), max_size=16).map("".join) | st.text(max_size=30))
-def test_each_prefix_counts_as_if_it_were_encoded_alone(table, count, text):
-    assert table(text).tolist() == [count(text[:end]) for end in range(len(text) + 1)]
+@given(texts=st.lists(TEXTS, min_size=1, max_size=4))
+def test_each_prefix_counts_as_if_it_were_encoded_alone(tables, count, texts):
+    assert tables(texts) == [[count(text[:end]) for end in range(len(text) + 1)] for text in texts]
+
+
+@pytest.mark.parametrize("unit", ["a", "nation", "é", "語", "=", "10", " "])
+def test_short_and_long_pieces_count_alike(tables, count, unit):
+    texts = [f"x {(unit * 40)[:length]}, y" for length in range(MAX_SHORT_BYTES + 3)]
+    assert tables(texts) == [[count(text[:end]) for end in range(len(text) + 1)] for text in texts]
 
 
 def test_odd_rows_are_counted_whole(spark, tokenizer_file, count):

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from array import array
-from functools import lru_cache
 from operator import sub
 from pathlib import Path
 
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tilltrace.llm.corpus import ROW, by_doc_id, map_texts, texts_of
-from tilltrace.llm.words import lists
+from tilltrace.llm.merges import MAX_SHORT_BYTES, Merges
+from tilltrace.llm.words import lists, ranges
 
 # Unicode white space. The tokenizer always splits where a run of it begins, whatever follows, so
 # the segments between such places can be counted independently.
@@ -31,12 +32,14 @@ _SEGMENT = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
 _INDENT = re.compile(f"[{_SPACE}]{{2,}}")
 # The only pieces that the tokenizer splits in two when their last character is cut off.
 _CONTRACTIONS = ("'re", "'ve", "'ll")
+# A letter, a digit and a sign: the kinds of character, besides white space, whose runs are pieces.
+_KINDS = "a1!"
+_BLANK, _UNSEEN = len(_KINDS), -1
 
 # The size bound of the broadcast merge list, and the bounds of a task's memory of results.
 MAX_MERGES = 1 << 20
 _REMEMBERED_SEGMENTS = 400_000
 _REMEMBERED_LENGTH = 40
-_REMEMBERED_PAIRS = 1 << 17
 
 
 def prefix_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -54,8 +57,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def count(batch: pa.RecordBatch) -> dict:
         if not counters:
             counters.append(PrefixCounter(*tokenizer.value))
-        tables = [counters[0].table(text) for text in batch["text"].to_pylist()]
-        counts, bounds = np.concatenate(tables), np.cumsum([0, *map(len, tables)])
+        counts, bounds = counters[0].tables(batch["text"].to_pylist())
         return {
             "row": batch["row"],
             "n_bytes": pc.binary_length(batch["text"]),
@@ -116,28 +118,56 @@ def read_tokenizer(path: str) -> tuple[list[tuple[int, int]], list[str]]:
 
 
 class PrefixCounter(dict):
-    """Maps a segment to its steps: by how much each character changes the count, as packed ints.
+    """Sums up steps: by how much each character changes the token count of the text before it.
 
-    Dropping the last token of an encoding leaves the encoding of the bytes before that token. So
-    count[i] = count[i - len(last[i])] + 1, where last[i] follows from the earlier last tokens.
+    In most segments the pieces are just the short runs of one kind of character, and these are
+    counted in bulk. The mapping holds the steps of the other segments, as packed ints.
     """
 
     def __init__(self, merges: list[tuple[int, int]], specials: list[str]) -> None:
         super().__init__()
-        self._merged = {pair: 256 + rank for rank, pair in enumerate(merges)}
-        self._right_part = [None] * 256 + [right for _, right in merges]
-        self._lengths = [1] * 256
-        for left, right in merges:
-            self._lengths.append(self._lengths[left] + self._lengths[right])
+        self._merges = Merges(merges)
         longest_first = sorted(specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._openers = [ord(string[0]) for string in (*specials, *_CONTRACTIONS)]
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._joined = lru_cache(_REMEMBERED_PAIRS)(self._join)
+        self._kinds = np.full(sys.maxunicode + 1, _UNSEEN, np.int8)
+
+    def tables(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The counts of all prefixes of all texts, the empty ones too, and each text's bounds."""
+        bounds = np.cumsum([0, *map(len, texts)])
+        steps = self._steps("".join(texts), bounds) if bounds[-1] else np.empty(0, np.int32)
+        counts = np.insert(steps, bounds[:-1], 0).cumsum(dtype=np.int32)
+        bounds += np.arange(len(bounds))
+        return counts - np.repeat(counts[bounds[:-1]], np.diff(bounds)), bounds
+
+    def _steps(self, joined: str, text_bounds: np.ndarray) -> np.ndarray:
+        data, points = joined.encode(), np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        kinds = self._kinds_of(points)
+        blank = kinds == _BLANK
+        segments = _cuts(blank[1:] & ~blank[:-1], text_bounds)
+        pieces = _cuts((kinds[1:] != kinds[:-1]) & (points[:-1] != ord(" ")), text_bounds)
+        offsets = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
+        totals = self._merges.short_steps(data, offsets[pieces]).cumsum(dtype=np.int32)
+        steps = np.diff(totals[offsets[1:] - 1], prepend=np.int32(0))
+
+        long_pieces = pieces[:-1][np.diff(offsets[pieces]) > MAX_SHORT_BYTES]
+        indents = np.flatnonzero(blank[:-1] & blank[1:])
+        openers = np.flatnonzero(np.isin(points, self._openers))
+        odd = np.unique(segments.searchsorted(np.r_[long_pieces, indents, openers], "right"))
+        starts, stops = segments[odd - 1], segments[odd]
+        packed = b"".join(self[joined[start:stop]] for start, stop in np.c_[starts, stops].tolist())
+        steps[ranges(starts, stops)[0]] = np.frombuffer(packed, np.int32)
+        return steps
 
-    def table(self, text: str) -> np.ndarray:
-        """The token count of each prefix of a text, the empty one included."""
-        steps = b"".join([bytes(4), *map(self.__getitem__, _SEGMENT.findall(text))])
-        return np.frombuffer(steps, np.int32).cumsum(dtype=np.int32)
+    def _kinds_of(self, points: np.ndarray) -> np.ndarray:
+        """The tokenizer is asked about each new character, since its Unicode may not be Python's."""
+        kinds = self._kinds.take(points)
+        unseen = np.unique(points[kinds == _UNSEEN])
+        for point in unseen:
+            pieces = [len(self._splitter.pre_tokenize_str(kind + chr(point))) for kind in _KINDS]
+            self._kinds[point] = pieces.index(1) if 1 in pieces else _BLANK
+        return self._kinds.take(points) if len(unseen) else kinds
 
     def __missing__(self, segment: str) -> bytes:
         steps = self._segment_steps(segment)
@@ -168,30 +198,18 @@ class PrefixCounter(dict):
         return _spliced(self[before + special[:-1]], complete)
 
     def _piece_steps(self, piece: str) -> bytes:
-        data, joined, lengths = piece.encode(), self._joined, self._lengths
-        last, counts = [None], [0]
-        for end, token in enumerate(data, 1):
-            start = end - 1
-            while start and (merged := joined(last[start], token)):
-                token, start = merged, end - lengths[merged]
-            last.append(token)
-            counts.append(counts[start] + 1)
+        data = piece.encode()
+        counts = self._merges.prefix_counts(data)
         if len(data) > len(piece):
             counts = [n for n, byte in zip(counts, data + b" ", strict=True) if byte & 0xC0 != 0x80]
         return array("i", map(sub, counts[1:], counts)).tobytes()
 
-    def _join(self, left: int, right: int) -> int | None:
-        """What `right` is merged into if the text before it would end in `left`, if anything.
-
-        While `left` is being built, the right part of each of its stages borders on `right`. The
-        earliest of them wins whose merge with `right` comes before its own next merge.
-        """
-        winner, next_merge = None, len(self._lengths)
-        while left is not None:
-            if (merged := self._merged.get((left, right), next_merge)) < next_merge:
-                winner = merged
-            left, next_merge = self._right_part[left], left
-        return winner
+
+def _cuts(between: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts and the marked places between neighbouring characters, in order."""
+    marked = np.r_[True, between, True]
+    marked[text_bounds] = True
+    return np.flatnonzero(marked)
 
 
 def _spliced(head: bytes, steps: bytes) -> bytes:
