@@ -11,6 +11,7 @@ import pytest
 from tests.building import rows_of
 from tests.llm.texts import documents, lowered, odd_rows, spaced_words
 from tilltrace.llm import language_model
+from tilltrace.llm.corpus import texts_of
 from tilltrace.llm.language_model import fit_ngram_model, score_texts
 
 END = ""
@@ -77,6 +78,16 @@ def test_both_routes_give_the_scores_of_quantised_counts(
         assert row[0] == wanted[0] and row[1:-1] == pytest.approx(wanted[1:], rel=1e-9)
 
 
+def test_a_flood_of_copies_is_scored_in_bounded_bundles(cluster_like, roomy_model, monkeypatch):
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_BUNDLE", 2000)
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_SHARD", 2000)
+    docs = documents(cluster_like, [*SCORED, *[(7, "w1 w7 w49")] * 500, *[(8, None)] * 500])
+    bundles = language_model._bundled(texts_of(docs)).groupBy("bundle").count()
+    assert max(rows for (rows,) in rows_of(bundles, "count")) < 70
+    shuffled = score_texts(docs, roomy_model, max_broadcast_bytes=0)
+    assert rows_of(shuffled) == rows_of(score_texts(docs, roomy_model))
+
+
 def test_held_out_text_is_likelier_than_its_own_words_shuffled(spark):
     fluent = sentences(3, 20)
     shuffled = [" ".join(random.Random(4).sample(text.split(), 31)) for text in fluent]

@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.llm import bloom
 from tilltrace.llm.corpus import ROW, by_doc_id, map_texts, texts_of
 from tilltrace.llm.words import WHITESPACE, Words, scramble, slices
-from tilltrace.operators.skew import lookup
 from tilltrace.sinks.folders import materialize
 
 MAX_BROADCAST_BYTES = 1 << 28
@@ -30,6 +30,8 @@ PSEUDOCOUNT = 0.1
 
 _END = np.uint64(0xD1B54A32D192ED03)
 _TEXT_BYTES_PER_SHARD = 1 << 24
+_TEXT_BYTES_PER_BUNDLE = 1 << 22
+_BYTES_PER_ROW = 32
 _BUFFERED_KEYS = 1 << 21
 _SIZES = ("shard", "blocks", "n_types")
 _SCORES = f"{ROW}, n_tokens bigint, n_known bigint, unigram_score double, score double"
@@ -279,48 +281,78 @@ def _by_broadcast(texts: DataFrame, model: NgramModel, score: Callable) -> DataF
     return map_texts(texts, lambda batch: score(batch, answers), _SCORES)
 
 
+def _bundled(texts: DataFrame) -> DataFrame:
+    """Add `bundle`, which neighbouring texts share up to a fixed size, be they copies or not."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, filled = TaskContext.get().partitionId() << 32, 0
+        for batch in slices(batches):
+            sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _BYTES_PER_ROW
+            ends = filled + np.cumsum(sizes)
+            filled = ends[-1]
+            yield batch.append_column("bundle", pa.array(first + ends // _TEXT_BYTES_PER_BUNDLE))
+
+    # The numbers depend on the order of the rows, so they are stored before anything reads them.
+    return materialize(texts.mapInArrow(number, f"{ROW}, text string, bundle bigint"))
+
+
 def _by_shuffle(texts: DataFrame, model: NgramModel, score: Callable) -> DataFrame:
-    """Probe each distinct key once in its shard, and join the answers back to the texts."""
-    order, n_shards, n_tokens = model.order, model.n_shards, model.n_tokens
+    """Each bundle of texts sends each shard one array of its distinct keys, and gets one back.
 
-    def ask(batch: pa.RecordBatch) -> dict:
-        keys, starts = _ngram_keys(batch["text"], order)
-        own = [np.unique(keys[:, start:stop]) for start, stop in pairwise([*starts, None])]
-        keys = np.concatenate(own)
-        rows = batch["row"].take(np.repeat(np.arange(len(own)), list(map(len, own))))
-        return {"row": rows, "key": keys.view(np.int64), "shard": _shard_of(keys, n_shards)}
+    Shards hold ranges of keys, so the answers in order of shard line up with the bundle's sorted
+    keys, and no key travels back. The commonest word is asked for only once in each bundle.
+    """
+    order, n_shards, n_tokens = model.order, model.n_shards, model.n_tokens
+    bundles = _bundled(texts)
+    # More text may be scored than was learned from, so a shard's probes are dealt out in parts.
+    scored_bytes = bundles.select("bundle").distinct().count() * _TEXT_BYTES_PER_BUNDLE
+    parts = max(1, round(scored_bytes * order / (n_shards * _TEXT_BYTES_PER_SHARD)))
+
+    def ask(bundle: pa.Table) -> pa.Table:
+        keys = np.sort(_ngram_keys(bundle["text"], order)[0], axis=None)
+        keys = keys[np.append(True, keys[1:] != keys[:-1])]
+        shards, starts = np.unique(_shard_of(keys, n_shards), return_index=True)
+        return pa.table(
+            {
+                "bundle": pa.repeat(bundle["bundle"][0], len(shards)),
+                "shard": shards,
+                "keys": [part.tobytes() for part in np.split(keys, starts[1:])],
+            }
+        )
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, rows = asked["key"].to_numpy(), shard.to_pylist()
+        rows = shard.to_pylist()
         arrays = _assembled([[row[name] for name in _SIZES] for row in rows], rows, n_tokens)
-        levels, exact = _probe(arrays, n_shards, keys.view(np.uint64))
-        return pa.table({"key": keys, "level": levels, "exact": exact}).filter(levels > 0)
+        keys = _joined(asked["keys"], np.uint64)
+        levels, exact = _probe(arrays, n_shards, keys)
+        bounds = np.cumsum([0, *pc.binary_length(asked["keys"]).to_pylist()]) // keys.itemsize
+        spans = list(map(slice, bounds, bounds[1:]))
+        levels = [levels[span].astype(np.uint8).tobytes() for span in spans]
+        exact = [exact[span][keys[span] & 1 == 1].tobytes() for span in spans]
+        return (
+            asked.select(["bundle", "shard"])
+            .append_column("levels", pa.array(levels, pa.binary()))
+            .append_column("exact", pa.array(exact, pa.binary()))
+        )
 
-    def score_answered(batch: pa.RecordBatch) -> dict:
-        given = batch["answers"].flatten()
-        table, rows = np.unique(given.field("key").to_numpy().view(np.uint64), return_index=True)
+    def score_answered(bundle: pa.Table, given: pa.Table) -> pa.Table:
+        given = given.sort_by("shard")
 
-        def answers(keys: np.ndarray) -> np.ndarray:
-            found, places = _find(table, keys)
-            values = np.zeros((2, len(keys)), np.int64)
-            values[:, found] = [given.field(n).to_numpy()[rows[places]] for n in ("level", "exact")]
-            return values
+        def answers(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            exact = np.zeros(len(keys), np.int64)
+            exact[keys & 1 == 1] = _joined(given["exact"], np.int64)
+            return _joined(given["levels"], np.uint8), exact
 
-        return score(batch, answers)
+        return pa.table(score(bundle, answers))
 
-    asked = materialize(map_texts(texts, ask, f"{ROW}, key bigint, shard bigint"))
-    # More text may be scored than was learned from, so a shard's probes are dealt out in parts.
-    parts = asked.count() // (n_shards * _BUFFERED_KEYS) + 1
-    probes = asked.select("shard", "key", F.pmod(F.hash("key"), parts).alias("part")).distinct()
     copies = model.shards.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     answered = (
-        probes.groupBy("shard", "part")
+        bundles.groupBy("bundle")
+        .applyInArrow(ask, "bundle bigint, shard bigint, keys binary")
+        .withColumn("part", F.pmod(F.hash("bundle"), parts))
+        .groupBy("shard", "part")
         .cogroup(copies.groupBy("shard", "part"))
-        .applyInArrow(answer, "key bigint, level int, exact bigint")
-    )
-    of_texts = (
-        lookup(asked.drop("shard"), answered, ["key"], "inner")
-        .groupBy("row")
-        .agg(F.collect_set(F.struct("key", "level", "exact")).alias("answers"))
+        .applyInArrow(answer, "bundle bigint, shard bigint, levels binary, exact binary")
     )
-    return map_texts(lookup(texts, of_texts, ["row"]), score_answered, _SCORES)
+    together = bundles.groupBy("bundle").cogroup(answered.groupBy("bundle"))
+    return together.applyInArrow(score_answered, _SCORES)
