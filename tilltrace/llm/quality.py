@@ -28,6 +28,8 @@ REPEAT_WORDS = 8
 _WORD, _STEM, _ENDING, _PAIR = _KINDS = range(4)
 # Ratios are kept in whole hundredths, so that a sum does not depend on its order.
 _UNITS_PER_NAT = 100
+# Far beyond the ratios of any word, so that one look-up tells both a ratio and a mark.
+_MARK = 1 << 20
 _FIRST_TABLE_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
@@ -36,13 +38,12 @@ class QualityModel:
     """Lists of 2 ** `bucket_bits` integers each, as comma-separated text.
 
     Attributes:
-        ratios: for each kind of n-gram, the log ratio of trusted to raw text in each bucket.
-        markers: for words and for stems, 1 in each bucket that is typical of toxic text.
+        ratios: for each kind of n-gram, the log ratio of trusted to raw text in each bucket. A
+            bucket of words or stems that is typical of toxic text is marked by adding 2 ** 20.
     """
 
     bucket_bits: int
     ratios: tuple[str, ...]
-    markers: tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,8 @@ def fit_quality_model(
     labels, count = materialize_counted(labels.groupBy(doc_id).agg(*flags))
     spark, size = docs.sparkSession, 1 << bucket_bits
     texts = spread(docs).select(doc_id, whole_text())
-    word, pair = F.col("word"), _pair_hash(F.col("words"), F.col("word"), F.col("at"))
-    hashes = enumerate([*_word_hashes(word), pair])
+    pair = F.xxhash64("word", F.get("words", F.col("at") + 1))
+    hashes = enumerate([*_word_hashes(F.col("word")), pair])
     buckets = F.array(*(_bucket(value, bucket_bits) + kind * size for kind, value in hashes))
     ngrams = (
         counted_lookup(texts, labels, count, "doc_id", "left")
@@ -108,18 +109,18 @@ def fit_quality_model(
         nats = F.log(ratio(bucket, "trusted", "raw", pseudocount))
         return F.rint(nats * _UNITS_PER_NAT).cast("int")
 
-    def marker(bucket: Column) -> Column:
-        return (ratio(bucket, "toxic", "trusted", pseudocount / 10) >= marker_ratio).cast("int")
+    def marked_ratio(bucket: Column) -> Column:
+        is_toxic = ratio(bucket, "toxic", "trusted", pseudocount / 10) >= marker_ratio
+        return log_ratio(bucket) + is_toxic.cast("int") * _MARK
 
-    def listed(value: Callable[[Column], Column], kind: int) -> Column:
+    def listed(kind: int) -> Column:
+        value = marked_ratio if kind in (_WORD, _STEM) else log_ratio
         values = F.transform(F.slice("buckets", kind * size + 1, size), value)
         return F.array_join(values.cast("array<string>"), ",")
 
-    ratios = F.array(*(listed(log_ratio, kind) for kind in _KINDS))
-    markers = F.array(*(listed(marker, kind) for kind in (_WORD, _STEM)))
     # With room for every bucket in its first hash table, an aggregate never probes its second.
     with defaults(spark, {_FIRST_TABLE_BITS: str(max(16, bucket_bits + 2))}):
-        return QualityModel(bucket_bits, *map(tuple, table.select(ratios, markers).first()))
+        return QualityModel(bucket_bits, tuple(table.select(*map(listed, _KINDS)).first()))
 
 
 def judge_quality(
@@ -137,37 +138,38 @@ def judge_quality(
     A null or empty text has no words and so fails, a long one is read whole, and repeated rows get
     the same verdict. Other columns pass through, unless an added one has their name.
     """
-    words = F.col("words")
-    lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(SPACED_WORD))
-    rows = packed(
-        spread(docs),
-        # A generator keeps the optimiser from splitting the text again for each use of its words.
-        F.explode(F.array(_words())).alias("words"),
-        F.regexp_count(whole_text(), F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        let(lines, _surplus).cast("long").alias("n_dup_lines"),
-    )
 
-    def measures(pairs: Column) -> Column:
+    def measures(words: Column, pairs: Column) -> Column:
+        entries = F.zip_with(words, pairs, lambda word, pair: _entries(word, pair, model))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             _repeated_words(pairs).cast("long").alias("n_repeat_words"),
-            _summed_ratios(words, pairs, model).alias("ratios"),
-            _marked_words(words, model).alias("marked"),
+            let(entries, lambda entries: _ratios_and_marks(words, entries)).alias("found"),
         )
 
-    measured = let(F.transform(words, lambda word, at: _pair_hash(words, word, at)), measures)
+    def measures_of(words: Column) -> Column:
+        return let(_with_later(words, 1, F.xxhash64), lambda pairs: measures(words, pairs))
+
+    lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(SPACED_WORD))
+    rows = packed(
+        spread(docs),
+        F.regexp_count(whole_text(), F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        let(lines, _surplus).cast("long").alias("n_dup_lines"),
+        # A generator keeps the optimiser from measuring the text again for each use of a measure.
+        F.inline(F.array(let(_words(), measures_of))),
+    )
     n_words = F.col("n_words")
     too_repetitive = F.col("n_repeat_words") > n_words * Decimal(str(thresholds.max_repeat_share))
     per_word = F.greatest(n_words, F.lit(1))
-    rows = rows.select("*", F.inline(F.array(measured))).withColumns(
+    rows = rows.withColumns(
         {
             "base_failed": (n_words < thresholds.min_words) | too_repetitive,
-            "score": F.col("ratios") / (per_word * len(_KINDS) * _UNITS_PER_NAT),
-            "toxic_share": F.size("marked") / per_word,
+            "score": F.col("found.ratios") / (per_word * len(_KINDS) * _UNITS_PER_NAT),
+            "toxic_share": F.size("found.marked") / per_word,
         }
     )
-    varied = F.size(F.array_distinct("marked")) > 1
+    varied = F.size(F.array_distinct("found.marked")) > 1
     toxic = varied & (F.col("toxic_share") > thresholds.max_toxic_share)
     kept = ~F.col("base_failed") & (F.col("score") >= thresholds.min_score) & ~toxic
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -192,8 +194,9 @@ def _word_hashes(word: Column) -> list[Column]:
     return [F.hash(part) for part in (word, F.substring(word, 1, 4), F.substring(word, -2, 2))]
 
 
-def _pair_hash(words: Column, word: Column, at: Column) -> Column:
-    return F.xxhash64(word, F.get(words, at + 1))
+def _with_later(values: Column, gap: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each value with the one `gap` places on, which is null beyond the end."""
+    return F.zip_with(values, F.slice(values, gap + 1, F.size(values)), lambda a, b: combine(a, b))
 
 
 def _bucket(value: Column, bits: int) -> Column:
@@ -205,18 +208,23 @@ def _entry(listed: str, value: Column, model: QualityModel) -> Column:
     return F.split(F.lit(listed), ",").cast("array<int>")[_bucket(value, model.bucket_bits)]
 
 
-def _of_word(lists: tuple[str, ...], word: Column, model: QualityModel) -> Column:
-    entries = zip(lists, _word_hashes(word), strict=False)
-    return reduce(add, (_entry(listed, value, model) for listed, value in entries))
+def _entries(word: Column, pair: Column, model: QualityModel) -> Column:
+    """The sum of the entries of all n-grams that begin with a word."""
+    hashes = zip(model.ratios, [*_word_hashes(word), pair], strict=True)
+    return reduce(add, (_entry(listed, value, model) for listed, value in hashes))
 
 
-def _summed_ratios(words: Column, pairs: Column, model: QualityModel) -> Column:
-    of_words = _total(words, lambda word: _of_word(model.ratios, word, model))
-    return of_words + _total(pairs, lambda pair: _entry(model.ratios[_PAIR], pair, model))
+def _ratios_and_marks(words: Column, entries: Column) -> Column:
+    """Part the words' entries into the sum of their `ratios` and the words that are `marked`."""
 
+    def parted(marked: Column) -> Column:
+        marks = _total(marked["entry"], lambda entry: F.rint(entry / _MARK).cast("long"))
+        ratios = _total(entries, lambda entry: entry) - marks * _MARK
+        return F.struct(ratios.alias("ratios"), marked["word"].alias("marked"))
 
-def _marked_words(words: Column, model: QualityModel) -> Column:
-    return F.filter(words, lambda word: _of_word(model.markers, word, model) > 0)
+    both = F.arrays_zip(words.alias("word"), entries.alias("entry"))
+    marked = F.filter(both, lambda one: one["entry"] > _MARK // 2)
+    return let(F.when(F.array_max(entries) > _MARK // 2, marked).otherwise(F.array()), parted)
 
 
 def _repeated_words(pairs: Column) -> Column:
@@ -238,8 +246,11 @@ def _repeated_words(pairs: Column) -> Column:
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda h, at: F.struct(h.alias("hash"), at.alias("at")))
-        starts = let(F.sort_array(placed), starts_of_equals)
-        return F.when(_surplus(windows) > 0, let(starts, covered)).otherwise(0)
+        return let(let(F.sort_array(placed), starts_of_equals), covered)
 
     # The last few windows are cut short, each to another length, so they equal no other.
-    return let(F.transform(pairs, window_at), count)
+    counted = let(F.transform(pairs, window_at), count)
+    whole_windows = F.greatest(F.size(pairs) - REPEAT_WORDS + 1, F.lit(0))
+    # Most texts have no two windows that even begin and end alike.
+    outlines = _with_later(pairs, REPEAT_WORDS - 2, lambda first, last: first.bitwiseXOR(last))
+    return F.when(_surplus(F.slice(outlines, 1, whole_windows)) > 0, counted).otherwise(0)
