@@ -161,7 +161,7 @@ class PrefixCounter(dict):
         return steps
 
     def _kinds_of(self, points: np.ndarray) -> np.ndarray:
-        """The tokenizer is asked about each new character, since its Unicode may not be Python's."""
+        """Ask the tokenizer about each new character, since its Unicode may not be Python's."""
         kinds = self._kinds.take(points)
         unseen = np.unique(points[kinds == _UNSEEN])
         for point in unseen:
