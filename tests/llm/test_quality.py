@@ -76,3 +76,8 @@ def test_unlabelled_junk_and_abuse_go_and_unlabelled_prose_stays(
     model = fit_quality_model(docs, frame(cluster_like, LABEL_COLUMNS, labels), bucket_bits=13)
     verdicts = rows_of(judge_quality(docs, model).where("doc_id >= 150"), "doc_id", "kept")
     assert verdicts == [(n, kind == "prose") for n, kind in enumerate(kinds)][150:]
+
+    words = text("prose").split()
+    words[10:80:30] = ["zork"] * 3
+    one_insult = judge_quality(documents(cluster_like, [(0, " ".join(words))]), model)
+    assert rows_of(one_insult, "kept", "toxic_share") == [(True, 3 / 120)]
