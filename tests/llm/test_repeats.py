@@ -39,11 +39,12 @@ def by_id(result) -> dict:
     return {row.doc_id: row for row in result}
 
 
-def test_a_line_goes_whatever_its_case_and_spacing_but_a_short_one_stays(by_id):
+def test_a_line_goes_whatever_its_case_spacing_and_length(by_id):
     assert by_id[0].text == TEXTS[0]
-    assert by_id[1].text == f"héad\ntail\n{SIGN_OFF}"
-    (cut,) = by_id[1].removed
+    assert by_id[1].text == "héad\ntail\n"
+    cut, short = by_id[1].removed
     assert tuple(cut) == (5, TEXTS[1].index("tail"), 20, 0, TEXTS[0].index(LINE))
+    assert tuple(short)[2:] == (19, 0, TEXTS[0].index(SIGN_OFF))
     assert (by_id[2].text, by_id[2].n_removed_words) == ("", len(spaced_words(TEXTS[0])))
 
 
@@ -72,7 +73,7 @@ def test_odd_rows_and_other_columns_come_back_unchanged(result):
     assert {(row["row"], row["rank"], row["a.b"]) for row in result} == {("theirs",) * 3}
 
 
-def test_without_a_least_length_every_repeated_line_goes_as_in_a_plain_loop(spark):
+def test_by_default_every_repeated_line_goes_as_in_a_plain_loop(spark):
     writer = Writer(2)
     pool = [writer.text(writer.randint(1, 4)) for _ in range(40)] + ["", "Ab", "aB "]
     rows = [
@@ -91,11 +92,11 @@ def test_without_a_least_length_every_repeated_line_goes_as_in_a_plain_loop(spar
             blanks, was_cut = "", is_cut
             seen.add(unit)
         expected.append((doc_id, kept + blanks))
-    cut = remove_repeats(documents(spark, rows, ", tier int"), Units(min_words=1), F.col("tier"))
+    cut = remove_repeats(documents(spark, rows, ", tier int"), rank=F.col("tier"))
     assert rows_of(cut, "doc_id", "text") == sorted(expected)
 
 
 def test_paragraphs_are_equal_however_their_lines_are_wrapped(spark):
     docs = documents(spark, [(1, "a b\nc\n\nd"), (2, "x\n\na\nb c\n\nc")])
-    cut = remove_repeats(docs, Units(line_breaks=2, min_words=1))
+    cut = remove_repeats(docs, Units(line_breaks=2))
     assert rows_of(cut, "text") == [("a b\nc\n\nd",), ("x\n\n\nc",)]

@@ -22,7 +22,10 @@ from tilltrace.llm.words import WHITESPACE, Words
 from tilltrace.operators.skew import lookup
 from tilltrace.sinks.folders import materialize_counted, materialize_only
 
-_UNITS = f"{ROW}, rank double, digest bigint, first_word int, stop_word int, start int, end int"
+_UNITS = (
+    f"{ROW}, rank double, digest bigint, first_word int, stop_word int, start int, end int, "
+    "has_line boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,8 @@ class Units:
         passage_words: a repeat of this many words is found wherever it begins and ends.
         anchor_gap: the most words from one anchor to the next. Fewer words than this may be left
             at either end of a passage that does not consist of whole lines.
-        min_words: the least length of a removed stretch of adjacent units. It spares headings,
-            sign-offs and licence lines; with 1, every repeated line goes.
+        min_words: the least length of a removed stretch that holds no whole repeated line. A
+            repeated line goes however short it is.
     """
 
     line_breaks: int = 1
@@ -103,8 +106,8 @@ def _stretches(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
     return (
         number_runs(later, ["row"], "first_word", "stop_word")
         .groupBy("row", "run")
-        .agg(stretch.alias("stretch"))
-        .where(F.col("stretch.n_words") >= units.min_words)
+        .agg(stretch.alias("stretch"), F.bool_or("has_line").alias("has_line"))
+        .where(F.col("has_line") | (F.col("stretch.n_words") >= units.min_words))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list("stretch")).alias("removed"))
     )
@@ -115,11 +118,13 @@ def _units(texts: DataFrame, units: Units, sieve: Broadcast | None = None) -> Da
 
     def cut(batch: pa.RecordBatch) -> dict:
         words = Words(batch["text"], WHITESPACE)
-        found = np.concatenate([_lines(words, units), _anchored_runs(words, units)], axis=1)
+        lines = _lines(words, units)
+        found = np.concatenate([lines, _anchored_runs(words, units)], axis=1)
+        is_line = np.arange(found.shape[1]) < lines.shape[1]
         digests = words.digests(found[0], found[1])
         if sieve is not None:
             passed = bloom.contains(sieve.value, digests)
-            found, digests = found[:, passed], digests[passed]
+            found, digests, is_line = found[:, passed], digests[passed], is_line[passed]
         firsts, stops, starts, ends = found
         owners, positions = words.owners[firsts], words.positions(firsts)
         return {
@@ -130,6 +135,7 @@ def _units(texts: DataFrame, units: Units, sieve: Broadcast | None = None) -> Da
             "stop_word": positions + (stops - firsts),
             "start": _characters_before(words, starts, owners),
             "end": _characters_before(words, ends, owners),
+            "has_line": is_line,
         }
 
     return map_texts(texts, cut, _UNITS)
