@@ -80,4 +80,9 @@ def test_unlabelled_junk_and_abuse_go_and_unlabelled_prose_stays(
     words = text("prose").split()
     words[10:80:30] = ["zork"] * 3
     one_insult = judge_quality(documents(cluster_like, [(0, " ".join(words))]), model)
-    assert rows_of(one_insult, "kept", "toxic_share") == [(True, 3 / 120)]
+    assert rows_of(one_insult, "kept", "toxic_share") == [(False, 3 / 120)]
+
+    prose = text("prose").split()
+    uses = [(n, " ".join(["zork"] * n + prose[n:])) for n in range(3)]
+    judged = judge_quality(documents(cluster_like, uses), model)
+    assert rows_of(judged, "doc_id", "kept") == [(0, True), (1, True), (2, False)]

@@ -54,8 +54,8 @@ class Thresholds:
         min_words: the least number of words.
         max_repeat_share: the most words, as a share, in 8-word windows that the text has twice.
         min_score: the least log ratio per n-gram. Ordinary text scores about 0.
-        max_toxic_share: the most words, as a share, that are typical of toxic text. One such word
-            alone never rejects a text.
+        max_toxic_share: the most words, as a share, that are typical of toxic text. Every use of
+            such a word counts, but a single use may be chance and never rejects a text.
     """
 
     min_words: int = 20
@@ -169,8 +169,8 @@ def judge_quality(
             "toxic_share": F.size("found.marked") / per_word,
         }
     )
-    varied = F.size(F.array_distinct("found.marked")) > 1
-    toxic = varied & (F.col("toxic_share") > thresholds.max_toxic_share)
+    several = F.size("found.marked") > 1
+    toxic = several & (F.col("toxic_share") > thresholds.max_toxic_share)
     kept = ~F.col("base_failed") & (F.col("score") >= thresholds.min_score) & ~toxic
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     verdict = ("base_failed", "kept", "score", "toxic_share")
