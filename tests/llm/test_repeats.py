@@ -48,7 +48,7 @@ def test_a_line_goes_whatever_its_case_spacing_and_length(by_id):
     assert (by_id[2].text, by_id[2].n_removed_words) == ("", len(spaced_words(TEXTS[0])))
 
 
-def test_a_passage_inside_a_line_goes_but_for_a_few_words_at_its_ends(by_id):
+def test_a_passage_inside_a_line_goes_to_its_exact_ends(by_id):
     planted = [(PASSAGE, 10, later) for later in range(11, 40)]
     planted += [(passage, 100 + n, 130 + n) for n, passage in enumerate(SHORTEST)]
     for passage, first, later in planted:
@@ -56,14 +56,27 @@ def test_a_passage_inside_a_line_goes_but_for_a_few_words_at_its_ends(by_id):
         (cut,) = by_id[later].removed
         original = TEXTS[later]
         assert by_id[later].text == original[: cut.start] + original[cut.end :]
-        before, _, after = passage.partition(original[cut.start : cut.end])
-        assert max(len(before.split()), len(after.split())) < Units().anchor_gap
+        assert (original[cut.start : cut.end], cut.n_words) == (passage, len(passage.split()))
         assert cut.first_doc_id == first
         assert TEXTS[first][cut.first_start :].startswith(original[cut.start : cut.end])
 
 
+@pytest.mark.parametrize("units", [Units(), Units(anchor_gap=1)], ids=["winnowed", "every run"])
+def test_a_passage_goes_as_far_as_any_earlier_text_shares_it(spark, units):
+    writer, rows, expected = Writer(3), [], []
+    for _ in range(10):
+        words = writer.words(80)
+        # Each copy is a word longer at both ends than the one before it.
+        for margin in range(10, -1, -1):
+            shared = " ".join(words[margin + 1 : 79 - margin])
+            text = " ".join([writer.text(margin), *words[margin : 80 - margin], writer.text(9)])
+            expected.append((len(rows), text if margin == 10 else text.replace(shared, "")))
+            rows.append((len(rows), text))
+    assert rows_of(remove_repeats(documents(spark, rows), units), "doc_id", "text") == expected
+
+
 def test_a_text_that_repeats_itself_keeps_its_beginning(by_id):
-    assert 43 <= len(by_id[200].text.split()) <= 50
+    assert len(by_id[200].text.split()) == 43
 
 
 def test_odd_rows_and_other_columns_come_back_unchanged(result):

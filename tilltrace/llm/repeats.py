@@ -3,7 +3,8 @@
 A text is cut into units, each unit is normalised and hashed, and the digests are grouped over the
 whole corpus. The units are its lines (or paragraphs). A passage that was pasted into the middle of
 a line changes that line's digest, so runs of words at anchors that the words themselves pick are
-units too (winnowing; Schleimer, Wilkerson and Aiken, 2003).
+units too (winnowing; Schleimer, Wilkerson and Aiken, 2003). A passage may reach a few words beyond
+its outermost anchors, so those runs are then extended word by word and grouped once more.
 """
 
 from __future__ import annotations
@@ -17,10 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.llm import bloom
-from tilltrace.llm.corpus import ROW, map_texts, number_runs, packed, row_key, texts_of, unpacked
-from tilltrace.llm.words import WHITESPACE, Words
+from tilltrace.llm.corpus import (
+    ROW,
+    map_texts,
+    number_runs,
+    packed,
+    row_key,
+    texts_of,
+    unpacked,
+    with_texts,
+)
+from tilltrace.llm.words import WHITESPACE, Words, ranges
 from tilltrace.operators.skew import lookup
-from tilltrace.sinks.folders import materialize_counted, materialize_only
+from tilltrace.sinks.folders import materialize, materialize_counted, materialize_only
 
 _UNITS = (
     f"{ROW}, rank double, digest bigint, first_word int, stop_word int, start int, end int, "
@@ -35,8 +45,8 @@ class Units:
     Attributes:
         line_breaks: so many line breaks in a row end a unit: 1 for lines, 2 for paragraphs.
         passage_words: a repeat of this many words is found wherever it begins and ends.
-        anchor_gap: the most words from one anchor to the next. Fewer words than this may be left
-            at either end of a passage that does not consist of whole lines.
+        anchor_gap: the most words from one anchor to the next. A repeat that is short of
+            `passage_words` by fewer words than this may be found too.
         min_words: the least length of a removed stretch that holds no whole repeated line. A
             repeated line goes however short it is.
     """
@@ -50,6 +60,11 @@ class Units:
         if not 1 <= self.anchor_gap <= self.passage_words // 2 or self.line_breaks < 1:
             raise ValueError("line_breaks must be positive, and anchor_gap 1 to passage_words / 2")
 
+    @property
+    def run_words(self) -> int:
+        """The length of the run of words at an anchor."""
+        return self.passage_words - self.anchor_gap + 1
+
 
 def remove_repeats(
     docs: DataFrame, units: Units = Units(), rank: Column | None = None
@@ -82,34 +97,57 @@ def _stretches(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
     """The list of stretches to cut, for each document that has any."""
     rank = F.coalesce(F.lit(rank).cast("double"), F.lit(float("inf")))
     texts = texts_of(docs, rank.alias("rank"))
-    repeated, count = materialize_counted(
-        _units(texts, units)
-        .groupBy("digest")
+    repeated, count = materialize_counted(_repeated(_units(texts, units)))
+    # Hashing the texts again costs less than storing their units, most of which never repeat.
+    sieve = bloom.broadcast_sieve(repeated.select("digest"), count)
+    cores = materialize(_merged(_later(_units(texts, units, sieve), repeated)))
+
+    # A row for every extension would be several per repeated word, so only those that reach out
+    # of a stretch are sought in the corpus.
+    edges, count = materialize_counted(_edges(cores, docs, units, sieve))
+    sought = bloom.broadcast_sieve(edges.select("digest"), count)
+    ends = _later(edges, _repeated(_sought_extensions(texts, units, sieve, sought)))
+
+    n_words = F.col("stop_word") - F.col("first_word")
+    first_doc_id = F.col("first_row.doc_id").alias("first_doc_id")
+    stretch = F.struct("start", "end", n_words.alias("n_words"), first_doc_id, "first_start")
+    return (
+        _merged(cores.unionByName(ends))
+        .where(F.col("has_line") | (n_words >= units.min_words))
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(stretch)).alias("removed"))
+    )
+
+
+def _repeated(found: DataFrame) -> DataFrame:
+    """Each digest that occurs more than once, and where it does first."""
+    return (
+        found.groupBy("digest")
         .agg(F.min(F.struct("rank", "row", "start")).alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
         .selectExpr("digest", "first.row AS first_row", "first.start AS first_start")
     )
-    # Hashing the texts again costs less than storing their units, most of which never repeat.
-    suspects = _units(texts, units, bloom.broadcast_sieve(repeated.select("digest"), count))
+
+
+def _later(found: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The units that have occurred before, and where they did first."""
     # In a text like "a a a a", the next occurrences overlap the one that must stay.
-    later = lookup(suspects, repeated, ["digest"], "inner").where(
-        "row != first_row OR start - first_start >= end - start"
-    )
+    is_later = "row != first_row OR start - first_start >= end - start"
+    return lookup(found, repeated, ["digest"], "inner").where(is_later).drop("digest")
+
+
+def _merged(later: DataFrame) -> DataFrame:
+    """One row, with the same columns, for each stretch of units that overlap or touch."""
     source = F.min(F.struct("start", "first_row", "first_start"))
-    stretch = F.struct(
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        (F.max("stop_word") - F.min("first_word")).alias("n_words"),
-        source["first_row"]["doc_id"].alias("first_doc_id"),
-        source["first_start"].alias("first_start"),
-    )
     return (
         number_runs(later, ["row"], "first_word", "stop_word")
         .groupBy("row", "run")
-        .agg(stretch.alias("stretch"), F.bool_or("has_line").alias("has_line"))
-        .where(F.col("has_line") | (F.col("stretch.n_words") >= units.min_words))
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list("stretch")).alias("removed"))
+        .agg(
+            *(F.min(name).alias(name) for name in ("rank", "first_word", "start")),
+            *(F.max(name).alias(name) for name in ("stop_word", "end", "has_line")),
+            *(source[name].alias(name) for name in ("first_row", "first_start")),
+        )
+        .drop("run")
     )
 
 
@@ -125,22 +163,88 @@ def _units(texts: DataFrame, units: Units, sieve: Broadcast | None = None) -> Da
         if sieve is not None:
             passed = bloom.contains(sieve.value, digests)
             found, digests, is_line = found[:, passed], digests[passed], is_line[passed]
-        firsts, stops, starts, ends = found
-        owners, positions = words.owners[firsts], words.positions(firsts)
-        return {
-            "row": batch["row"].take(owners),
-            "rank": batch["rank"].take(owners),
-            "digest": digests,
-            "first_word": positions,
-            "stop_word": positions + (stops - firsts),
-            "start": _characters_before(words, starts, owners),
-            "end": _characters_before(words, ends, owners),
-            "has_line": is_line,
-        }
+        return _unit_columns(batch, words, found, digests, is_line)
+
+    return map_texts(texts, cut, _UNITS)
+
+
+def _edges(cores: DataFrame, docs: DataFrame, units: Units, sieve: Broadcast) -> DataFrame:
+    """One row for each extension that leads from a run within a stretch to a word outside."""
+
+    def cut(batch: pa.RecordBatch) -> dict:
+        words = Words(batch["text"], WHITESPACE)
+        origins = np.repeat(words.bounds[:-1], batch["cores"].value_lengths().to_numpy())
+        firsts, stops = (origins + side.to_numpy() for side in batch["cores"].flatten().flatten())
+        is_cut = np.zeros(len(words.starts), bool)
+        is_cut[ranges(firsts, stops)[0]] = True
+        firsts, stops, digests = _extensions(words, units, sieve)
+        leaves = is_cut[firsts] != is_cut[stops - 1]
+        found = _runs(words, firsts[leaves], stops[leaves])
+        return _unit_columns(batch, words, found, digests[leaves])
+
+    listed = F.collect_list(F.struct("first_word", "stop_word")).alias("cores")
+    wanted = (
+        cores.where(F.col("stop_word") - F.col("first_word") >= units.run_words)
+        .groupBy("row")
+        .agg(F.min("rank").alias("rank"), listed)
+    )
+    return map_texts(with_texts(materialize(wanted), docs), cut, _UNITS)
+
+
+def _sought_extensions(
+    texts: DataFrame, units: Units, sieve: Broadcast, sought: Broadcast
+) -> DataFrame:
+    """One row for each extension whose own digest passes the sieve `sought`."""
+
+    def cut(batch: pa.RecordBatch) -> dict:
+        words = Words(batch["text"], WHITESPACE)
+        firsts, stops, digests = _extensions(words, units, sieve)
+        passed = bloom.contains(sought.value, digests)
+        found = _runs(words, firsts[passed], stops[passed])
+        return _unit_columns(batch, words, found, digests[passed])
 
     return map_texts(texts, cut, _UNITS)
 
 
+def _extensions(words: Words, units: Units, sieve: Broadcast) -> tuple[np.ndarray, ...]:
+    """The anchored runs that pass a sieve, each lengthened at either end by 1, 2, ... words.
+
+    Gives word ranges and digests. A digest includes that of the run, so that equal extensions have
+    a repeated run in common, and what else the sieve lets through changes no result.
+    """
+    firsts, stops = _anchored_runs(words, units)[:2]
+    runs = words.digests(firsts, stops)
+    passed = bloom.contains(sieve.value, runs)
+    firsts, stops, runs = (values[passed, np.newaxis] for values in (firsts, stops, runs))
+    owners = words.owners[firsts]
+    steps = np.setdiff1d(np.arange(1 - units.anchor_gap, units.anchor_gap), [0])
+    firsts, stops = firsts + np.minimum(steps, 0), stops + np.maximum(steps, 0)
+    fits = (firsts >= words.bounds[owners]) & (stops <= words.bounds[owners + 1])
+    firsts, stops, runs = firsts[fits], stops[fits], np.broadcast_to(runs, fits.shape)[fits]
+    return firsts, stops, words.digests(firsts, stops) ^ runs
+
+
+def _unit_columns(
+    batch: pa.RecordBatch,
+    words: Words,
+    found: np.ndarray,
+    digests: np.ndarray,
+    is_line: np.ndarray | bool = False,
+) -> dict:
+    firsts, stops, starts, ends = found
+    owners, positions = words.owners[firsts], words.positions(firsts)
+    return {
+        "row": batch["row"].take(owners),
+        "rank": batch["rank"].take(owners),
+        "digest": digests,
+        "first_word": positions,
+        "stop_word": positions + (stops - firsts),
+        "start": _characters_before(words, starts, owners),
+        "end": _characters_before(words, ends, owners),
+        "has_line": np.full(len(digests), is_line),
+    }
+
+
 def _lines(words: Words, units: Units) -> np.ndarray:
     """The word range and the byte range of each line with words, its line break included."""
     breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
@@ -156,8 +260,7 @@ def _lines(words: Words, units: Units) -> np.ndarray:
 
 def _anchored_runs(words: Words, units: Units) -> np.ndarray:
     """The same for each run that has the least digest among the runs of some whole passage."""
-    size = units.passage_words - units.anchor_gap + 1
-    firsts, digests = words.grams(size)
+    firsts, digests = words.grams(units.run_words)
     if len(firsts) < units.anchor_gap:
         return np.empty((4, 0), np.int64)
     passages = np.lib.stride_tricks.sliding_window_view(digests, units.anchor_gap)
@@ -166,7 +269,11 @@ def _anchored_runs(words: Words, units: Units) -> np.ndarray:
     is_anchor = np.zeros(len(firsts), bool)
     is_anchor[least[owners[: len(passages)] == owners[units.anchor_gap - 1 :]]] = True
     firsts = firsts[is_anchor]
-    return np.stack([firsts, firsts + size, words.starts[firsts], words.ends[firsts + size - 1]])
+    return _runs(words, firsts, firsts + units.run_words)
+
+
+def _runs(words: Words, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    return np.stack([firsts, stops, words.starts[firsts], words.ends[stops - 1]])
 
 
 def _characters_before(words: Words, places: np.ndarray, owners: np.ndarray) -> np.ndarray:
