@@ -18,11 +18,16 @@ from tilltrace.functions.numbers import finite, total
 from tilltrace.operators.frames import stack
 from tilltrace.operators.skew import SLICE, Fold, running
 from tilltrace.rules import DEFAULT_RULES, KEY, NO_SOURCE, Rules
+from tilltrace.sinks.folders import materialize
 
 # A stage is a source's priority, or one of these two, which sort before and after all sources.
 _START = 0
 _ORDER = 1_000_000
 
+# A path's digest has 124 bits, in four primes so small that no product overflows.
+_MODULI = (2_147_483_647, 2_147_483_629, 2_147_483_587, 2_147_483_579)
+_BASE = 1_000_003
+
 
 def _order_paths(orders: DataFrame, touches: DataFrame, rules: Rules) -> DataFrame:
     """Per key and order instant, the touches within the lookback before it.
@@ -139,35 +144,67 @@ def touch_paths(
 ) -> DataFrame:
     """Per site and sequence of sources: the customers who took it, and how many of them bought.
 
-    A journey travels as one byte per step and is grouped by a digest of those. Each distinct path
-    is spelled out once, after the last shuffle.
+    A journey stays in slices of one byte per step, and customers are grouped by a digest merged
+    from those of their slices. Each distinct path is put together once, from the slices of one of
+    its customers, after the last shuffle.
     """
     code = f"if(stage < {_ORDER}, chr(stage), NULL)"
-    pieces = (
+    steps = F.transform(F.split("codes", ""), lambda step: F.ascii(step))
+    pieces = materialize(
         _journey_steps(orders, touches)
         .groupBy(*KEY, SLICE)
         .agg(
             F.expr(f"listagg({code}) WITHIN GROUP (ORDER BY date, stage)").alias("codes"),
             F.bool_or(F.col("stage") == _ORDER).alias("bought"),
         )
+        .select(F.struct(*KEY).alias("key"), SLICE, "codes", "bought")
     )
-    journeys = pieces.groupBy(*KEY).agg(
-        F.expr(f"listagg(codes) WITHIN GROUP (ORDER BY {SLICE})").alias("codes"),
+    digest = _chained(F.transform(steps, lambda step: _digest(1, step, _BASE))).alias("digest")
+    # A slice that holds only the order has no codes.
+    digests = F.collect_list(F.when(F.col("codes").isNotNull(), F.struct(SLICE, digest)))
+    journeys = pieces.groupBy("key").agg(
+        _chained(F.sort_array(digests)["digest"]).alias("digest"),
         F.bool_or("bought").alias("bought"),
     )
-    names = F.transform(F.split("codes", ""), lambda step: F.lit(list(sources))[F.ascii(step) - 1])
+    paths = journeys.groupBy("key.site", "digest").agg(
+        F.min("key").alias("key"),
+        F.count("*").alias("customers"),
+        F.count_if("bought").alias("buyers"),
+    )
+    names = F.transform(steps, lambda step: F.lit(list(sources))[step - 1])
     return (
-        journeys.groupBy(F.md5("codes"), "site")
-        .agg(
-            F.any_value("codes").alias("codes"),
-            F.count("*").alias("customers"),
-            F.count_if("bought").alias("buyers"),
-        )
-        .select("site", F.array_join(names, ">").alias("path"), "customers", "buyers")
+        pieces.join(paths, "key")
+        .groupBy("key", "customers", "buyers")
+        .agg(F.expr(f"listagg(codes) WITHIN GROUP (ORDER BY {SLICE})").alias("codes"))
+        .select("key.site", F.array_join(names, ">").alias("path"), "customers", "buyers")
         .withColumn("order_rate", F.col("buyers") / F.col("customers"))
     )
 
 
+def _digest(length: int, value: Column, shift: int) -> Column:
+    """Steps as the digits of a number, and the factor that makes room for them, per modulus."""
+    residue = F.struct(value.cast("long").alias("value"), F.lit(shift).cast("long").alias("shift"))
+    residues = F.array_repeat(residue, len(_MODULI))
+    return F.struct(F.lit(length).cast("long").alias("length"), residues.alias("residues"))
+
+
+def _chained(digests: Column) -> Column:
+    """The digest of some parts of a path in a row, which is the same however the path was cut."""
+
+    def append(head: Column, tail: Column) -> Column:
+        def residue(left: Column, at: Column) -> Column:
+            right, modulus = tail["residues"][at], F.lit(list(_MODULI))[at]
+            return F.struct(
+                ((left["value"] * right["shift"] + right["value"]) % modulus).alias("value"),
+                (left["shift"] * right["shift"] % modulus).alias("shift"),
+            )
+
+        length, residues = head["length"] + tail["length"], F.transform(head["residues"], residue)
+        return F.struct(length.alias("length"), residues.alias("residues"))
+
+    return F.aggregate(digests, _digest(0, F.lit(0), 1), append)
+
+
 def markov_source_credit(
     orders: DataFrame, touches: DataFrame, sources: Sequence[str] = DEFAULT_RULES.source_names
 ) -> DataFrame:
