@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 import threading
+from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 from http.client import IncompleteRead, RemoteDisconnected
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import parse_qsl
 
 import pytest
@@ -14,6 +18,7 @@ import pytest
 from tests import worked_example
 from tests.building import rows_of, write_tables
 from tilltrace import Inputs, cli, connectors, run_daily
+from tilltrace.plans.outbox import resume_delivery
 from tilltrace.plans.reports import touches_from_service
 from tilltrace.queries import RUN_DATE
 
@@ -23,16 +28,24 @@ FIELDS = {"v": "1", "t": "event", "tid": "TRK-A", "cid": "1.2", "ec": "Verified
 
 
 @pytest.fixture
-def wire(monkeypatch) -> SimpleNamespace:
-    """Stands in for the network: gives out `answers`, and notes `connections` and `forms`."""
-    wire = SimpleNamespace(answers=[], connections=[], forms=[])
+def wire(monkeypatch) -> Iterator[SimpleNamespace]:
+    """Stands in for the network: gives out `answers`, and notes `connections` and `forms`.
+
+    The next writes raise the `write_errors`. Closing one of the `far_ends` ends its connection.
+    """
+    wire = SimpleNamespace(answers=[], write_errors=[], connections=[], far_ends=[], forms=[])
+    pipes = ExitStack()
 
     class Connection:
         def __init__(self, host: str, timeout: float) -> None:
+            self.sock, far_end = map(pipes.enter_context, map(open, os.pipe(), ("rb", "wb")))
             wire.connections.append(host)
+            wire.far_ends.append(far_end)
 
         def request(self, method: str, target: str, body: bytes, headers: dict) -> None:
             assert (method, target) == ("POST", "/endpoint")
+            if wire.write_errors:
+                raise wire.write_errors.pop(0)
             wire.forms.append(dict(parse_qsl(body.decode())))
 
         def getresponse(self) -> SimpleNamespace:
@@ -47,7 +60,8 @@ def wire(monkeypatch) -> SimpleNamespace:
     monkeypatch.setattr(connectors, "HTTPSConnection", Connection)
     monkeypatch.setattr(connectors, "getproxies", dict)
     monkeypatch.setattr(connectors, "_of_thread", threading.local())
-    return wire
+    with pipes:
+        yield wire
 
 
 @pytest.mark.parametrize(
@@ -67,9 +81,67 @@ def test_a_correction_is_marked_under_the_receivers_own_field_names(wire):
 
 
 def test_a_connection_is_used_until_the_other_end_closes_it(wire):
-    wire.answers += [(200, b"a"), (200, b"b"), RemoteDisconnected(), (200, b"c")]
-    assert [connectors.post_text(URL, "", {})[1] for _ in range(3)] == ["a", "b", "c"]
-    assert wire.connections == ["analytics.example"] * 2
+    wire.answers += [(200, b"a"), (200, b"b"), (200, b"c")]
+    assert [connectors.post_text(URL, "", {})[1] for _ in range(2)] == ["a", "b"]
+    wire.far_ends[0].close()
+    assert connectors.post_text(URL, "", {})[1] == "c"
+    assert wire.connections == ["analytics.example"] * 2 and len(wire.forms) == 3
+
+
+def test_a_request_that_could_not_be_written_moves_to_a_new_connection_once(wire):
+    connectors.post_text(URL, "n=1", {})
+    wire.write_errors.append(BrokenPipeError())
+    assert connectors.post_text(URL, "n=2", {})[0] == 200
+    wire.write_errors += [BrokenPipeError(), ConnectionRefusedError()]
+    with pytest.raises(ConnectionRefusedError):
+        connectors.post_text(URL, "n=3", {})
+    assert wire.forms == [{"n": "1"}, {"n": "2"}]
+
+
+@pytest.mark.parametrize("failure", [ConnectionResetError, RemoteDisconnected, TimeoutError])
+def test_a_request_that_was_written_is_never_repeated(wire, failure):
+    wire.answers += [(200, b""), failure()]
+    connectors.post_text(URL, "n=1", {})
+    with pytest.raises(failure):
+        connectors.post_text(URL, "n=2", {})
+    assert connectors.post_text(URL, "n=3", {})[0] == 200
+    assert wire.forms == [{"n": "1"}, {"n": "2"}, {"n": "3"}]
+
+
+def test_a_reset_after_sending_leaves_a_receipt_for_every_post(spark, store, tmp_path):
+    posted = tmp_path / "posted"
+
+    class Connection:
+        """Notes each label that it takes, and is reset when it has taken its fourth."""
+
+        taken = 0
+
+        def request(self, method: str, target: str, body: bytes, headers: dict) -> None:
+            self.taken += 1
+            with posted.open("a") as labels:
+                print(dict(parse_qsl(body.decode()))["el"], file=labels)
+
+        def getresponse(self) -> SimpleNamespace:
+            if self.taken == 4:
+                raise ConnectionResetError("by peer")
+            return SimpleNamespace(status=200, read=bytes)
+
+        def close(self) -> None:
+            pass
+
+    def post(*request) -> tuple[int, str]:
+        with mock.patch.object(connectors, "_connect", lambda *address: Connection()):
+            return connectors.post_text(*request)
+
+    inputs = Inputs.from_folder(spark, write_tables(tmp_path / "tables", **worked_example.TABLES))
+    run = run_daily(inputs, store, RUN_DATE, sender=connectors.http_sender(URL, post, tasks=1))
+    assert rows_of(run.receipts, "label") == sorted(zip(posted.read_text().split()))
+    unanswered = run.receipts.where("status_code IS NULL")
+    assert rows_of(unanswered, "error") == [("ConnectionResetError: by peer",)] * 2
+    assert run.totals.failed_statuses == {None}
+
+    resumed = resume_delivery(store, connectors.http_sender(URL, lambda *request: (200, "")))
+    assert rows_of(resumed, "event_id") == rows_of(unanswered, "event_id")
 
 
 def test_a_refusal_keeps_its_text_and_a_broken_answer_is_a_failed_attempt(wire):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -104,15 +105,27 @@ def test_a_function_that_cannot_take_an_event_is_no_sender():
         Sender(reliable_receiver)
 
 
-def test_a_lost_task_leaves_one_receipt_per_event(spark, store, example):
+def test_a_lost_task_leaves_a_receipt_for_all_that_it_may_have_sent(
+    spark, store, example, tmp_path
+):
+    mailbox = Mailbox(tmp_path)
+    keep = mailbox.sender.send
+
     def die_at_first(event: dict) -> int:
+        status = keep(event)
         if event["label"] == "o05" and TaskContext.get().attemptNumber() == 0:
             os._exit(1)
-        return 200
+        return status
 
     outbox.backfill_conversions(Inputs.from_folder(spark, example), store)
     receipts = outbox.resume_delivery(store, Sender(die_at_first, tasks=2))
-    assert rows_of(receipts, "label", "status_code") == sorted((d, 200) for d in [*MATCHED, "o13"])
+    answered, lost = receipts.where("error IS NULL"), receipts.where("error LIKE 'TaskLost%'")
+    assert rows_of(answered, "label", "status_code") == sorted((d, 200) for d in [*MATCHED, "o13"])
+    assert ("o05", None) in rows_of(lost, "label", "status_code")
+    assert lost.count() < answered.count()
+    arrived = Counter((event["label"],) for event in mailbox.events())
+    assert arrived["o05",] == 2 and arrived <= Counter(rows_of(receipts, "label"))
+    assert outbox.resume_delivery(store, ACCEPT_ALL).isEmpty()
 
 
 def test_a_stop_between_waves_keeps_the_receipts_of_earlier_waves(

@@ -8,9 +8,10 @@ from __future__ import annotations
 import json
 import os
 import pkgutil
+import selectors
 import threading
-from collections.abc import Callable, Mapping
-from contextlib import suppress
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, suppress
 from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from pathlib import Path
 from urllib.parse import urlencode, urlsplit, urlunsplit
@@ -50,30 +51,55 @@ _of_thread = threading.local()
 def post_text(url: str, text: str, headers: dict[str, str]) -> tuple[int, str]:
     """The default `Post`. Each thread keeps one connection per host open for its next request.
 
-    A refusal gives its status and its text; a missing or broken answer is an OSError.
+    A refusal gives its status and its text; a missing or broken answer is an OSError. A request
+    that was written in full may have taken effect, so it is never repeated here: the caller records
+    the failure and decides.
     """
     scheme, host, path, query, _ = urlsplit(url)
-    target = urlunsplit(("", "", path or "/", query, ""))
+    request = "POST", urlunsplit(("", "", path or "/", query, "")), text.encode(), headers
     idle = vars(_of_thread).setdefault("connections", {})
-
-    def exchange(connection: HTTPConnection) -> tuple[int, str]:
-        try:
-            connection.request("POST", target, text.encode(), headers)
-            answer = connection.getresponse()
-            body = answer.read().decode(errors="replace")
-        except (OSError, HTTPException) as failure:
-            connection.close()
-            if isinstance(failure, OSError):
-                raise
-            raise OSError(f"broken answer: {failure!r}") from failure
-        idle[scheme, host] = connection
-        return answer.status, body
-
-    if kept := idle.pop((scheme, host), None):
-        # The other end may have closed the connection while it was idle.
-        with suppress(ConnectionError):
-            return exchange(kept)
-    return exchange(_connect(scheme, host))
+    connection = idle.pop((scheme, host), None)
+    if not (connection and _written_if_open(connection, request)):
+        connection = _connect(scheme, host)
+        with _closed_on_failure(connection):
+            connection.request(*request)
+    with _closed_on_failure(connection):
+        answer = connection.getresponse()
+        body = answer.read().decode(errors="replace")
+    idle[scheme, host] = connection
+    return answer.status, body
+
+
+def _written_if_open(kept: HTTPConnection, request: tuple) -> bool:
+    """Write a request to a kept connection. False if the other end closed it while it was idle."""
+    if _has_input(kept):
+        kept.close()
+        return False
+    with suppress(ConnectionError), _closed_on_failure(kept):
+        kept.request(*request)
+        return True
+    return False
+
+
+def _has_input(connection: HTTPConnection) -> bool:
+    """Between requests, all that can arrive on a connection is the news of its end."""
+    if getattr(connection, "sock", None) is None:
+        return False
+    with selectors.DefaultSelector() as selector:
+        selector.register(connection.sock, selectors.EVENT_READ)
+        return bool(selector.select(timeout=0))
+
+
+@contextmanager
+def _closed_on_failure(connection: HTTPConnection) -> Iterator[None]:
+    try:
+        yield
+    except OSError:
+        connection.close()
+        raise
+    except HTTPException as failure:
+        connection.close()
+        raise OSError(f"broken exchange: {failure!r}") from failure
 
 
 def _connect(scheme: str, host: str) -> HTTPConnection:

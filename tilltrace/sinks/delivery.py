@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType, TimestampType
@@ -55,9 +56,10 @@ def deliver_conversions(
     A receipt is the event with `sent_at`, `status_code` and `error`. Sending happens inside the
     one action that writes the receipts, so reading the result sends nothing again.
 
-    Delivery is at least once: a task that is lost sends its share again. No shuffle lies between
-    sending and writing, so finished tasks are never repeated. A receiver that wants exactly once
-    can drop repeats of `event_id`, a digest of the event's `key`.
+    Delivery is at least once: a task that is lost sends its share again. Any event of that share
+    may have gone out before, so each gets a receipt without a status for every lost try, too. No
+    shuffle lies between sending and writing, so finished tasks are never repeated. A receiver that
+    wants exactly once can drop repeats of `event_id`, a digest of the event's `key`.
     """
     spark = events.sparkSession
     if spark.conf.get("spark.speculation", "false").lower() == "true":
@@ -91,12 +93,20 @@ def _sending_task(send: Callable[[dict], int], threads: int) -> Callable:
         except Exception as failure:
             return {"sent_at": sent_at, "error": f"{type(failure).__name__}: {failure}"}
 
+    def receipts(events: pa.RecordBatch, answers: list[dict]) -> pa.RecordBatch:
+        columns = pa.RecordBatch.from_pylist(answers, outcome).columns
+        return pa.record_batch(events.columns + columns, events.schema.names + outcome.names)
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lost_tries = [
+            {"sent_at": datetime.now(UTC), "error": f"TaskLost: may have been sent in try {n + 1}"}
+            for n in range(TaskContext.get().attemptNumber())
+        ]
         with ThreadPoolExecutor(threads) as pool:
             each = pool.map if threads > 1 else map
             for batch in batches:
-                answers = list(each(attempt, batch.to_pylist()))
-                columns = pa.RecordBatch.from_pylist(answers, outcome).columns
-                yield pa.record_batch(batch.columns + columns, batch.schema.names + outcome.names)
+                for lost in lost_tries:
+                    yield receipts(batch, [lost] * len(batch))
+                yield receipts(batch, list(each(attempt, batch.to_pylist())))
 
     return task
