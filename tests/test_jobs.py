@@ -21,8 +21,9 @@ from tests.comparing import assert_same_rows
 from tilltrace import Inputs, Sender, Store, cli, rehearse_yesterday, run_daily
 from tilltrace.analysis.deliveries import failed_statuses
 from tilltrace.operators.identity import best_touches
-from tilltrace.plans import identity, loads, outbox
+from tilltrace.plans import daily, identity, loads, outbox
 from tilltrace.plans.daily import RunTotals
+from tilltrace.plans.reports import touches_from_events
 from tilltrace.queries import RUN_DATE
 from tilltrace.queries.conversions.receivers import reliable_receiver, unreliable_receiver
 from tilltrace.rules import LIVE_CATEGORY, TEST_CATEGORY
@@ -74,6 +75,36 @@ def test_a_rerun_of_the_daily_job_sends_only_what_failed(spark, store, example,
     assert rows_of(failed_statuses(receipts), "status_code", "undelivered") == [(204, 0), (429, 0)]
 
 
+@pytest.mark.parametrize("waves", [1, 3])
+def test_totals_equal_the_stored_tables_and_take_no_job_of_their_own(
+    spark, store, awkward, monkeypatch, waves
+):
+    def answer(event: dict) -> int:
+        return [200, 503][event["value"] % 3]
+
+    def jobs_so_far() -> int:
+        return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+    def resume_and_note(*arguments, **options):
+        receipts = outbox.resume_delivery(*arguments, **options)
+        noted.append(jobs_so_far())
+        return receipts
+
+    noted, inputs = [], Inputs.from_folder(spark, awkward)
+    monkeypatch.setattr(daily, "resume_delivery", resume_and_note)
+    run = run_daily(inputs, store, RUN_DATE, sender=Sender(answer, waves=waves))
+    assert noted == [jobs_so_far()]
+    web_touches = touches_from_events(inputs, store, RUN_DATE)
+    counts = run.attributed.count(), web_touches.count(), run.receipts.count()
+    assert run.totals == RunTotals(*counts, frozenset({503, None})) and all(counts)
+
+
+def test_a_day_without_orders_still_counts_its_web_touches(spark, store, example):
+    inputs, quiet_day = Inputs.from_folder(spark, example), date(2023, 1, 1)
+    run = run_daily(inputs, store, quiet_day, sender=ACCEPT_ALL, as_of=RUN_DATE)
+    assert run.totals == RunTotals(0, 5, 0, frozenset())
+
+
 def test_a_rerun_after_a_late_posting_sends_that_posting_and_no_other(spark, store, tmp_path):
     noon, phone = at("2024-01-30 12:00"), "9000000001"
 
@@ -134,10 +165,10 @@ def test_a_stop_between_waves_keeps_the_receipts_of_earlier_waves(
     outbox.backfill_conversions(Inputs.from_folder(spark, example), store)
     mailbox, deliver = Mailbox(tmp_path), outbox.deliver_conversions
 
-    def deliver_one_wave(events, sender, receipts):
+    def deliver_one_wave(events, sender, receipts, **options):
         if receipts.version:
             raise InterruptedError
-        return deliver(events, sender, receipts)
+        return deliver(events, sender, receipts, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(outbox, "deliver_conversions", deliver_one_wave)

@@ -6,18 +6,18 @@ import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tilltrace.operators.attribution import attribute_orders, match_stats
 from tilltrace.operators.conversions import conversion_events
-from tilltrace.operators.frames import stack
 from tilltrace.plans.identity import StoredIdentity
 from tilltrace.plans.inputs import Inputs
 from tilltrace.plans.outbox import resume_delivery, write_conversions
 from tilltrace.plans.reports import WebSource, touches_from_events
-from tilltrace.rules import HTTP_OK, LIVE_CATEGORY, TEST_CATEGORY
-from tilltrace.sinks.delivery import Sender
+from tilltrace.rules import LIVE_CATEGORY, TEST_CATEGORY
+from tilltrace.sinks.delivery import DeliveryTally, Sender
+from tilltrace.sinks.folders import materialize_counted
 from tilltrace.sinks.store import Store
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def run_daily(
 
     The day's outbox is written before anything is sent, and a rerun sends only the events that
     have no successful receipt. Without a sender this is a dry run, which leaves the outbox and the
-    receipts alone.
+    receipts alone. The totals are observed on the run's own writes, so no table is read for them.
 
     Args:
         as_of: the last day of the web lookback; by default the run day.
@@ -73,19 +73,23 @@ def run_daily(
 
     orders = inputs.orders_of(run_date)
     touches = identity.candidates(orders) if identity else inputs.touches
-    web_touches = web_source(inputs, store, as_of or run_date)
-    attributed = keep("attributed_orders", attribute_orders(orders, touches, web_touches))
+    web_touches, web_rows = materialize_counted(web_source(inputs, store, as_of or run_date))
+    written = Observation()
+    attributed = attribute_orders(orders, touches, web_touches)
+    attributed = keep("attributed_orders", attributed.observe(written, F.count("*").alias("rows")))
     stats = keep("match_stats", match_stats(attributed))
 
-    receipts = None
+    receipts, sent = None, DeliveryTally()
     if sender:
         day = (run_date, run_date)
         dated = attributed.withColumn("order_day", F.lit(run_date))
         events = conversion_events(dated, inputs.sites, category)
         write_conversions(events, store, category, day, stored=True)
-        receipts = resume_delivery(store, sender, category, day)
+        receipts = resume_delivery(store, sender, category, day, tally=sent)
 
-    totals = _totals(attributed, web_touches, receipts)
+    totals = RunTotals(
+        written.get["rows"], web_rows, sent.attempts, frozenset(sent.failed_statuses)
+    )
     level = logging.ERROR if totals.failed_statuses else logging.INFO
     log.log(level, "%s of %s: %s", category, run_date, totals)
     return DailyRun(attributed, stats, receipts, totals)
@@ -103,23 +107,3 @@ def rehearse_yesterday(
     return run_daily(
         inputs, store, yesterday, TEST_CATEGORY, sender, as_of=today, web_source=web_source
     )
-
-
-def _totals(orders: DataFrame, web_touches: DataFrame, receipts: DataFrame | None) -> RunTotals:
-    """Count the stored tables in one job, which returns a row per table and status code."""
-    no_status = F.lit(None).cast("int").alias("status_code")
-    stages = [
-        orders.select(F.lit("orders").alias("stage"), no_status),
-        web_touches.select(F.lit("web_touches").alias("stage"), no_status),
-    ]
-    if receipts is not None:
-        stages.append(receipts.select(F.lit("attempts").alias("stage"), "status_code"))
-    counts = stack(*stages).groupBy("stage", "status_code").count().collect()
-
-    def rows_of(stage: str) -> int:
-        return sum(row["count"] for row in counts if row.stage == stage)
-
-    statuses = frozenset(row.status_code for row in counts if row.stage == "attempts")
-    return RunTotals(
-        rows_of("orders"), rows_of("web_touches"), rows_of("attempts"), statuses - {HTTP_OK}
-    )

@@ -15,7 +15,7 @@ from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.operators.web import filter_lookback
 from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import EVENT_KEY, LIVE_CATEGORY
-from tilltrace.sinks.delivery import Sender, deliver_conversions
+from tilltrace.sinks.delivery import DeliveryTally, Sender, deliver_conversions
 from tilltrace.sinks.folders import materialize, short_lived_scratch
 from tilltrace.sinks.store import Store
 
@@ -97,12 +97,13 @@ def resume_delivery(
     category: str = LIVE_CATEGORY,
     days: Days | None = None,
     earlier_log: DataFrame | None = None,
+    tally: DeliveryTally | None = None,
 ) -> DataFrame:
     """Send the outbox events that no attempt has delivered yet, and return the new receipts.
 
     Earlier attempts are the store's own receipts and, if given, the delivery log of a previous
     system. The new receipts are added to the stored ones, so calling this again sends only what
-    failed again.
+    failed again. A `tally` gets their totals without another pass.
     """
     receipts = store.receipts(category)
     in_days = F.col("run_date").between(*days) if days else F.lit(True)
@@ -116,7 +117,7 @@ def resume_delivery(
     else:
         owed = events.withColumn("earlier_attempts", F.lit(0).cast("long"))
     if sender.waves == 1:
-        return deliver_conversions(owed, sender, receipts)
+        return deliver_conversions(owed, sender, receipts, tally=tally)
     owed, wave = materialize(owed), F.pmod(F.hash(*EVENT_KEY), sender.waves)
     waves = (owed.where(wave == number) for number in range(sender.waves))
-    return stack(*(deliver_conversions(events, sender, receipts) for events in waves))
+    return stack(*(deliver_conversions(events, sender, receipts, tally=tally) for events in waves))

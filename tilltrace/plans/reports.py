@@ -96,7 +96,7 @@ def touches_from_events(inputs: Inputs, store: Store, as_of: date) -> DataFrame:
     raw = inputs.raw
     touches = web.web_touches_from_events(raw.web_events, raw.sites, as_of, inputs.rules)
     # No job reads the session counts, and they would take a second shuffle.
-    return materialize(touches.drop("unique_events"))
+    return touches.drop("unique_events")
 
 
 def touches_from_logged_reports(inputs: Inputs, store: Store, as_of: date) -> DataFrame:

@@ -5,16 +5,17 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType, TimestampType
 
-from tilltrace.rules import EVENT_KEY
+from tilltrace.rules import EVENT_KEY, HTTP_OK
 from tilltrace.sinks.tables import VersionedTable
 
 
@@ -44,12 +45,41 @@ class Sender:
         inspect.signature(self.send).bind({})
 
 
+@dataclass
+class DeliveryTally:
+    """Totals of the deliveries that it is given to, observed while their receipts are written.
+
+    Attributes:
+        attempts: the receipts that were stored.
+        failed_statuses: their statuses other than 200. None stands for attempts without an answer.
+    """
+
+    attempts: int = 0
+    failed_statuses: set[int | None] = field(default_factory=set)
+
+    @contextmanager
+    def counting(self, receipts: DataFrame) -> Iterator[DataFrame]:
+        """The same receipts, which the block must write. They are added when it ends."""
+        written = Observation()
+        status = F.col("status_code")
+        yield receipts.observe(
+            written,
+            F.count("*").alias("attempts"),
+            F.count_if(status.isNull()).alias("unanswered"),
+            F.collect_set(F.when(status != HTTP_OK, status)).alias("refusals"),
+        )
+        seen = written.get
+        self.attempts += seen["attempts"]
+        self.failed_statuses.update(seen["refusals"], [None] if seen["unanswered"] else [])
+
+
 def deliver_conversions(
     events: DataFrame,
     sender: Sender,
     receipts: VersionedTable,
     key: Sequence[str] = EVENT_KEY,
     batch_id: int | None = None,
+    tally: DeliveryTally | None = None,
 ) -> DataFrame:
     """Send each event, append the receipts to a table, and return them as stored.
 
@@ -76,7 +106,9 @@ def deliver_conversions(
         .add("error", StringType())
     )
     sent = shares.mapInArrow(_sending_task(sender.send, sender.threads), schema)
-    receipts.append(sent, batch_id, rebalance=False)
+    if not receipts.has_batch(batch_id):
+        with tally.counting(sent) if tally else nullcontext(sent) as counted:
+            receipts.append(counted, batch_id, rebalance=False)
     return receipts.read_last_write()
 
 
