@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import worked_example
-from tests.building import at, frame, rows_of, write_tables
+from tests.building import at, executed_plan, frame, rows_of, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tilltrace import Inputs, ReportService, Tables
 from tilltrace.operators import reports
@@ -72,6 +73,10 @@ CASES = {
     "closed envelope": ('{}],"x":[{}', BAD_BODY),
     "reopened envelope": ('{}],"bodies":[{}', BAD_BODY),
     "ended envelope": ('{}],"seal":""}', BAD_BODY),
+    "forged mark": ('{},{"seal":true}]}', BAD_BODY),
+    "open list": ('{"x":[{}', BAD_BODY),
+    "open string": ('{"x":"', BAD_BODY),
+    **{f"only {text!r}": (text, BAD_BODY) for text in ("", " ", "null", "1", '""', "[]")},
     "numeric name": (body(report(header={"dimensions": [1]})), BAD_BODY),
     "null row": (body(report(None)), BAD_BODY),
     **{f"cell {cell}": (body(report(row([cell], ["1"]))), BAD_BODY) for cell in NOT_STRINGS},
@@ -99,6 +104,13 @@ def test_parsing(parsed, name):
     assert found == CASES[name][1]
 
 
+def test_a_body_is_parsed_once_and_never_hashed(spark, awkward):
+    bodies = Tables.from_folder(spark, awkward).report_responses.select("request_id", "body")
+    cells = reports.flatten_reports(reports.good_rows(reports.parse_reports(bodies)))
+    readers = "from_json|parse_?json|json_?object_?keys|get_json_object|md5"
+    assert re.findall(readers, executed_plan(cells).lower()) == ["from_json"]
+
+
 def test_faults_keep_their_text_and_fail_a_strict_check(spark, store):
     damaged = frame(spark, "id int, body string", [(1, "<html>"), (2, body(report(row(["only"]))))])
     assert rows_of(jobs.check_reports(damaged, store), "reason", "text") == [

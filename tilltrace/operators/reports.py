@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import secrets
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,13 +25,13 @@ REPORT_COLUMNS = {
     "total_events": "totalEvents",
 }
 
-BODY_SCHEMA = """STRUCT<reports: ARRAY<STRUCT<
+REPORTS_SCHEMA = """ARRAY<STRUCT<
     columnHeader: STRUCT<
         dimensions: ARRAY<STRING>,
         metricHeader: STRUCT<metricHeaderEntries: ARRAY<STRUCT<name: STRING>>>>,
     data: STRUCT<rows: ARRAY<STRUCT<
         dimensions: ARRAY<STRING>,
-        metrics: ARRAY<STRUCT<values: ARRAY<STRING>>>>>>>>>"""
+        metrics: ARRAY<STRUCT<values: ARRAY<STRING>>>>>>>>"""
 
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
@@ -38,6 +39,34 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+# A JSON parser stops at the end of the first value. Each body is therefore parsed as the first of
+# two items of a list, where trailing text is an error. The list and the mark in its second item
+# have a name that no body can know, so none can close the list early or stand in for the mark.
+_SEAL = f"seal_{secrets.token_hex(16)}"
+_ENVELOPE = f"""concat('{{"{_SEAL}":[', body, ',{{"{_SEAL}":true}}]}}')"""
+# Read as strings, numbers and objects would silently be turned into text.
+_ENVELOPE_SCHEMA = (
+    f"{_SEAL} ARRAY<STRUCT<reports: {REPORTS_SCHEMA.replace('STRING', 'VARIANT')}, "
+    f"{_SEAL}: BOOLEAN>>, corrupt STRING"
+)
+
+# The envelope is whole, no list of the body holds a null, and all names and cells are strings.
+_IS_READABLE = f"""
+    json.corrupt IS NULL AND size(json.{_SEAL}) = 2 AND get(json.{_SEAL}, 1).{_SEAL}
+    AND get(json.{_SEAL}, 0) IS NOT NULL
+    AND forall(get(json.{_SEAL}, 0).reports, report -> report IS NOT NULL
+        AND forall(report.columnHeader.dimensions, name ->
+            schema_of_variant(name) <=> 'STRING') IS NOT FALSE
+        AND forall(report.columnHeader.metricHeader.metricHeaderEntries, entry -> entry IS NOT NULL
+            AND (schema_of_variant(entry.name) IN ('STRING', 'VOID')) IS NOT FALSE) IS NOT FALSE
+        AND forall(report.data.rows, row -> row IS NOT NULL
+            AND forall(row.dimensions, cell -> schema_of_variant(cell) <=> 'STRING') IS NOT FALSE
+            AND forall(row.metrics, metric -> metric IS NOT NULL
+                AND forall(metric.values, cell -> schema_of_variant(cell) <=> 'STRING') IS NOT FALSE
+            ) IS NOT FALSE
+        ) IS NOT FALSE
+    ) IS NOT FALSE"""
+
 
 def is_served(max_attempts: int = DEFAULT_RULES.max_attempts) -> Column:
     """Whether a logged answer is a success within the allowed attempts."""
@@ -85,86 +114,40 @@ def unserved_requests(
     )
 
 
-def _or_empty(items: Column | str) -> Column:
-    return F.coalesce(items, F.array())
-
-
-def _has_documented_shape(body: Column) -> Column:
-    """Whether no list of a parsed body holds a null, and all its names and cells are strings."""
-
-    def each(items: Column, condition: Callable[[Column], Column]) -> Column:
-        return F.forall(_or_empty(items), lambda item: item.isNotNull() & condition(item))
-
-    def strings(cells: Column) -> Column:
-        return each(cells, lambda cell: F.schema_of_variant(cell) == "STRING")
-
-    def is_entry(entry: Column) -> Column:
-        return entry["name"].isNull() | F.schema_of_variant(entry["name"]).isin("STRING", "VOID")
-
-    def is_row(row: Column) -> Column:
-        return strings(row["dimensions"]) & each(row["metrics"], lambda m: strings(m["values"]))
-
-    def is_report(report: Column) -> Column:
-        header = report["columnHeader"]
-        metrics = each(header["metricHeader"]["metricHeaderEntries"], is_entry)
-        return strings(header["dimensions"]) & metrics & each(report["data"]["rows"], is_row)
-
-    return body.isNotNull() & each(body["reports"], is_report)
-
-
 def _split_reports(payloads: DataFrame, kept: list[str]) -> DataFrame:
     """One row per report, or a single row with a `reason` for a body that cannot be read."""
-    # The parser stops at the end of the first value. Inside an envelope, text that trails the
-    # body is an error too. No body can end the envelope early, as it cannot hold its own digest.
-    seal = F.md5("body")
-    envelope = F.concat(F.lit('{"bodies":['), "body", F.lit('],"seal":"'), seal, F.lit('"}'))
-    # Read as strings, numbers and objects would silently be turned into text.
-    typed_body = BODY_SCHEMA.replace("STRING", "VARIANT")
-    schema = f"bodies ARRAY<{typed_body}>, seal STRING, corrupt STRING"
-    body = F.get("json.bodies", 0)
-    readable = (
-        F.expr("json.corrupt IS NULL AND size(json.bodies) = 1")
-        & (F.col("json.seal") == seal)
-        & (F.size(F.json_object_keys(envelope)) == 2)
-        & _has_documented_shape(body)
-    )
-    is_read = F.col("reason").isNull()
-    reports = F.when(is_read, body.cast(BODY_SCHEMA)["reports"])
+    reports = f"if(reason IS NULL, CAST(get(json.{_SEAL}, 0).reports AS {REPORTS_SCHEMA}), NULL)"
     return (
-        payloads.withColumn("json", F.from_json(envelope, schema, _STRICT_JSON))
-        .withColumn("reason", F.when(readable, None).otherwise("bad_body"))
+        payloads.withColumn("json", F.from_json(F.expr(_ENVELOPE), _ENVELOPE_SCHEMA, _STRICT_JSON))
+        .withColumn("reason", F.expr(f"if({_IS_READABLE}, NULL, 'bad_body')"))
         .select(
             *kept,
             "reason",
-            F.when(~is_read, F.col("body")).alias("text"),
-            F.posexplode_outer(reports).alias("report_no", "report"),
+            F.expr("if(reason IS NULL, NULL, body) AS text"),
+            F.expr(f"posexplode_outer({reports}) AS (report_no, report)"),
         )
     )
 
 
 def _read_headers(reports: DataFrame, kept: list[str], prefix: str) -> DataFrame:
     """Resolve each header once: its `width`, its distinct `names` and the last place of each."""
-    dimensions = F.col("report.columnHeader.dimensions")
-    metrics = _or_empty("report.columnHeader.metricHeader.metricHeaderEntries.name")
+    metrics = "coalesce(report.columnHeader.metricHeader.metricHeaderEntries.name, array())"
     listed = F.transform(
-        F.concat(dimensions, metrics),
+        F.expr(f"concat(report.columnHeader.dimensions, {metrics})"),
         lambda name: without_prefix(F.coalesce(name, F.lit("")), prefix),
     )
-    headless = F.col("report_no").isNotNull() & dimensions.isNull()
-    names = F.array_distinct("listed")
-    places = F.transform(
-        names, lambda name: F.size("listed") - F.array_position(F.reverse("listed"), name)
-    )
-    return reports.withColumn("listed", listed).select(
-        *kept,
+    headless = "report_no IS NOT NULL AND report.columnHeader.dimensions IS NULL"
+    last_place = "int(size(listed) - array_position(reverse(listed), name))"
+    header = (
         "report_no",
-        F.when(headless, "bad_header").otherwise(F.col("reason")).alias("reason"),
-        F.when(headless, F.to_json("report")).otherwise(F.col("text")).alias("text"),
-        F.size("listed").alias("width"),
-        names.alias("names"),
-        places.cast("array<int>").alias("places"),
-        F.when(~headless, F.col("report.data.rows")).alias("rows"),
+        f"if({headless}, 'bad_header', reason) AS reason",
+        f"if({headless}, to_json(report), text) AS text",
+        "size(listed) AS width",
+        "array_distinct(listed) AS names",
+        f"transform(array_distinct(listed), name -> {last_place}) AS places",
+        f"if({headless}, NULL, report.data.rows) AS rows",
     )
+    return reports.withColumn("listed", listed).select(*kept, *map(F.expr, header))
 
 
 def parse_reports(payloads: DataFrame, prefix: str = NAME_PREFIX) -> DataFrame:
@@ -181,27 +164,24 @@ def parse_reports(payloads: DataFrame, prefix: str = NAME_PREFIX) -> DataFrame:
     """
     kept = [column for column in payloads.columns if column != "body"]
     # Flattening gives null if any metric lacks its values.
-    values = F.flatten(_or_empty("row.metrics.values"))
-    reason = (
-        F.when(F.col("row_no").isNull(), F.col("reason"))
-        .when(F.col("texts").isNull(), "no_values")
-        .when(F.size("texts") < F.col("width"), "short_row")
-    )
-    cells = F.map_from_arrays("names", F.transform("places", lambda at: F.get("texts", at)))
-    is_good = F.col("reason").isNull()
+    values = "flatten(coalesce(row.metrics.values, array()))"
+    reason = """CASE WHEN row_no IS NULL THEN reason
+        WHEN texts IS NULL THEN 'no_values'
+        WHEN size(texts) < width THEN 'short_row' END"""
+    cells = "map_from_arrays(names, transform(places, place -> get(texts, place)))"
     return (
         _read_headers(_split_reports(payloads, kept), kept, prefix)
-        .select("*", F.posexplode_outer("rows").alias("row_no", "row"))
+        .selectExpr("*", "posexplode_outer(rows) AS (row_no, row)")
         .where("row_no IS NOT NULL OR reason IS NOT NULL")
-        .withColumn("texts", F.concat(_or_empty("row.dimensions"), values))
-        .withColumn("reason", reason)
+        .withColumn("texts", F.expr(f"concat(coalesce(row.dimensions, array()), {values})"))
+        .withColumn("reason", F.expr(reason))
         .select(
             *kept,
             "report_no",
             "row_no",
-            F.when(is_good, cells).alias("cells"),
+            F.expr(f"if(reason IS NULL, {cells}, NULL) AS cells"),
             "reason",
-            F.when(~is_good, F.coalesce("text", F.to_json("row"))).alias("text"),
+            F.expr("if(reason IS NULL, NULL, coalesce(text, to_json(row))) AS text"),
         )
     )
 
