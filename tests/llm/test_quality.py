@@ -5,8 +5,10 @@ All texts are made up, and nonsense words stand in for insults.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from itertools import chain, zip_longest
 
 import pytest
 
@@ -77,12 +79,54 @@ def test_unlabelled_junk_and_abuse_go_and_unlabelled_prose_stays(
     verdicts = rows_of(judge_quality(docs, model).where("doc_id >= 150"), "doc_id", "kept")
     assert verdicts == [(n, kind == "prose") for n, kind in enumerate(kinds)][150:]
 
-    words = text("prose").split()
-    words[10:80:30] = ["zork"] * 3
-    one_insult = judge_quality(documents(cluster_like, [(0, " ".join(words))]), model)
-    assert rows_of(one_insult, "kept", "toxic_share") == [(False, 3 / 120)]
-
     prose = text("prose").split()
-    uses = [(n, " ".join(["zork"] * n + prose[n:])) for n in range(3)]
+    uses = [(n, " ".join(["zork"] * n + prose[n:])) for n in (0, 2, 3)]
+    uses.append((1, f"zork {text('prose')} {text('prose')} {text('prose')}"))
     judged = judge_quality(documents(cluster_like, uses), model)
-    assert rows_of(judged, "doc_id", "kept") == [(0, True), (1, True), (2, False)]
+    assert rows_of(judged, "doc_id", "kept") == [(0, True), (1, True), (2, False), (3, False)]
+
+
+def test_both_ratios_and_the_verdict_equal_a_plain_count_of_the_multinomials(spark):
+    writer, bits = Writer(10), 9
+    vocabulary = writer.words(60)
+    kinds = writer.choices(["prose", "junk", "abuse"], [6, 2, 2], k=120)
+    extras = {"prose": [], "junk": ["||", "##"] * 60, "abuse": ["zork"] * 3}
+    texts = [" ".join(writer.choices(vocabulary + extras[kind], k=80)) for kind in kinds]
+    texts += [None, "", "alone", texts[0]]
+    labels = [(n, kind == "prose", kind == "abuse") for n, kind in enumerate(kinds[:80])]
+
+    pairs = [list(zip_longest(words, words[1:])) for words in map(spaced_words, texts)]
+    hashed = frame(spark, "a string, b string", set(chain(*pairs))).selectExpr(
+        "a", "b", "hash(a)", "hash(left(a, 4))", "hash(right(a, 2))", "xxhash64(a, b)"
+    )
+    buckets_of = {(a, b): [*enumerate(h % 2**bits for h in hs)] for a, b, *hs in hashed.collect()}
+    bags = [Counter(chain(*map(buckets_of.get, own))) for own in pairs]
+    raw = sum(bags, Counter())
+    trusted, toxic = (sum((bags[row[0]] for row in labels if row[n]), Counter()) for n in (1, 2))
+
+    def ratio(bucket: tuple, of: Counter, to: Counter, added: float) -> float:
+        return (of[bucket] + added) / (to[bucket] * of.total() / to.total() + added)
+
+    quality = {bucket: round(math.log(ratio(bucket, trusted, raw, 5)), 2) for bucket in raw}
+    abuse = {bucket: ratio(bucket, toxic, trusted, 0.5) for bucket in raw if bucket[0] < 2}
+    abuse = {bucket: round(math.log(value), 2) for bucket, value in abuse.items() if value >= 10}
+
+    docs = documents(spark, enumerate(texts))
+    judged = judge_quality(docs, fit_quality_model(docs, frame(spark, LABEL_COLUMNS, labels), bits))
+    outcomes = Counter()
+    for n, score, toxicity, kept in rows_of(judged, "doc_id", "score", "toxicity", "kept"):
+        ngrams = list(bags[n].elements())
+        assert score == pytest.approx(sum(map(quality.get, ngrams)) / max(1, len(ngrams)))
+        evidence = sum(abuse.get(bucket, 0) for bucket in ngrams)
+        assert toxicity == pytest.approx(evidence / 2 / (len(pairs[n]) + 100))
+        reasons = brute_force(texts[n])[-1], score < -0.5, toxicity > 0.016
+        assert kept == (not any(reasons))
+        outcomes[reasons] += 1
+    assert all(outcomes[False, *reasons] > 5 for reasons in ((0, 0), (1, 0), (0, 1)))
+
+
+def test_the_model_is_neither_in_the_plan_nor_in_the_rows(spark):
+    docs = documents(spark, [(1, "a b c")])
+    judged = judge_quality(docs, fit_quality_model(docs, frame(spark, LABEL_COLUMNS, [])))
+    plan = executed_plan(judged.where("kept"))
+    assert len(plan) < 20_000 and "AS quality#" not in plan

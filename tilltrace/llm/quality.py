@@ -3,7 +3,8 @@
 Words, word pairs, and the stems and endings of words are hashed into a fixed number of buckets. One
 multinomial over them is counted on the trusted documents and one on the whole corpus, and a text's
 score is the mean log ratio of the two over its n-grams (as in Xie, Santurkar, Ma and Liang, 2023).
-Everything is a built-in expression, and judging a text shuffles nothing.
+A second log ratio, of toxic to trusted text, is taken in the same way. Everything is a built-in
+expression, and judging a text shuffles nothing.
 """
 
 from __future__ import annotations
@@ -20,30 +21,29 @@ from pyspark.sql import functions as F
 from tilltrace.llm.corpus import counted_lookup, let, packed, spread, unpacked, whole_text
 from tilltrace.llm.words import SPACED_WORD
 from tilltrace.session import defaults
-from tilltrace.sinks.folders import materialize_counted
+from tilltrace.sinks.folders import materialize, materialize_counted
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WORDS = 8
 
-_WORD, _STEM, _ENDING, _PAIR = _KINDS = range(4)
+# The kinds of n-gram are words, stems, endings and pairs. The first two can tell toxic text.
+_KINDS, _TOXIC_KINDS = 4, 2
 # Ratios are kept in whole hundredths, so that a sum does not depend on its order.
 _UNITS_PER_NAT = 100
-# Far beyond the ratios of any word, so that one look-up tells both a ratio and a mark.
-_MARK = 1 << 20
 _FIRST_TABLE_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Lists of 2 ** `bucket_bits` integers each, as comma-separated text.
+    """The log ratios of 2 ** `bucket_bits` buckets for each kind of n-gram, in hundredths.
 
     Attributes:
-        ratios: for each kind of n-gram, the log ratio of trusted to raw text in each bucket. A
-            bucket of words or stems that is typical of toxic text is marked by adding 2 ** 20.
+        table: one stored row of two arrays, in which the kinds follow each other. `quality` holds
+            the ratios of trusted to raw text, and `toxicity` those of toxic to trusted text.
     """
 
     bucket_bits: int
-    ratios: tuple[str, ...]
+    table: DataFrame
 
 
 @dataclass(frozen=True)
@@ -53,15 +53,17 @@ class Thresholds:
     Attributes:
         min_words: the least number of words.
         max_repeat_share: the most words, as a share, in 8-word windows that the text has twice.
-        min_score: the least log ratio per n-gram. Ordinary text scores about 0.
-        max_toxic_share: the most words, as a share, that are typical of toxic text. Every use of
-            such a word counts, but a single use may be chance and never rejects a text.
+        min_score: the least log ratio of trusted to raw text per n-gram. Ordinary text has about 0.
+        max_toxicity: the greatest log ratio of toxic to trusted text per word.
+        neutral_words: a text's toxicity is spread over this many words more than it has, so that
+            one chance match does not reject a short text.
     """
 
     min_words: int = 20
     max_repeat_share: float = 0.3
     min_score: float = -0.5
-    max_toxic_share: float = 0.008
+    max_toxicity: float = 0.016
+    neutral_words: int = 100
 
 
 def fit_quality_model(
@@ -74,11 +76,12 @@ def fit_quality_model(
     """Count the n-grams of all documents, and of those that `labels` calls `trusted` or `toxic`.
 
     The raw counts are scaled to the size of the trusted text, and `pseudocount` is added to both,
-    so that a rare bucket says little. A few insults hardly move a mean, so words and stems that
-    are `marker_ratio` times likelier in toxic than in trusted text are marked as well.
+    so that a rare bucket says little. Toxic text is ordinary text but for a few words, which chance
+    differences in all others would drown. Its ratio, taken with a tenth of the pseudocount, is
+    therefore 1 in every bucket where it falls short of `marker_ratio`.
 
     `labels` is matched by `doc_id`. A null flag is false, and of repeated labels any true one
-    counts. Without trusted text every ratio is 0 and nothing is marked.
+    counts. Repeated documents count each time. Without trusted text every log ratio is 0.
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     flags = (F.max(F.col(name).cast("int")).alias(name) for name in ("trusted", "toxic"))
@@ -86,8 +89,7 @@ def fit_quality_model(
     spark, size = docs.sparkSession, 1 << bucket_bits
     texts = spread(docs).select(doc_id, whole_text())
     pair = F.xxhash64("word", F.get("words", F.col("at") + 1))
-    hashes = enumerate([*_word_hashes(F.col("word")), pair])
-    buckets = F.array(*(_bucket(value, bucket_bits) + kind * size for kind, value in hashes))
+    buckets = F.array(*_buckets(F.col("word"), pair, bucket_bits))
     ngrams = (
         counted_lookup(texts, labels, count, "doc_id", "left")
         .fillna(0, ["trusted", "toxic"])
@@ -97,30 +99,24 @@ def fit_quality_model(
         .select(F.explode(buckets).alias("bucket"), F.lit(1).alias("raw"), "trusted", "toxic")
     )
     sums = [F.sum(name).alias(name) for name in ("raw", "trusted", "toxic")]
-    every_bucket = spark.range(len(_KINDS) * size).toDF("bucket")
+    every_bucket = spark.range(_KINDS * size).toDF("bucket")
     counts = every_bucket.join(ngrams.groupBy("bucket").agg(*sums), "bucket", "left").fillna(0)
     table = counts.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("buckets"), *sums)
 
-    def ratio(bucket: Column, of: str, to: str, added: float) -> Column:
-        expected = bucket[to] * F.try_divide(of, to)
-        return F.coalesce((bucket[of] + added) / (expected + added), F.lit(1.0))
+    def log_ratios(kinds: int, of: str, to: str, added: float, least: float) -> Column:
+        def log_ratio(bucket: Column) -> Column:
+            ratio = (bucket[of] + added) / (bucket[to] * F.try_divide(of, to) + added)
+            units = F.rint(F.log(ratio) * _UNITS_PER_NAT)
+            return F.when(ratio >= least, units).otherwise(0).cast("int")
 
-    def log_ratio(bucket: Column) -> Column:
-        nats = F.log(ratio(bucket, "trusted", "raw", pseudocount))
-        return F.rint(nats * _UNITS_PER_NAT).cast("int")
-
-    def marked_ratio(bucket: Column) -> Column:
-        is_toxic = ratio(bucket, "toxic", "trusted", pseudocount / 10) >= marker_ratio
-        return log_ratio(bucket) + is_toxic.cast("int") * _MARK
-
-    def listed(kind: int) -> Column:
-        value = marked_ratio if kind in (_WORD, _STEM) else log_ratio
-        values = F.transform(F.slice("buckets", kind * size + 1, size), value)
-        return F.array_join(values.cast("array<string>"), ",")
+        return F.transform(F.slice("buckets", 1, kinds * size), log_ratio)
 
+    quality = log_ratios(_KINDS, "trusted", "raw", pseudocount, least=0)
+    toxicity = log_ratios(_TOXIC_KINDS, "toxic", "trusted", pseudocount / 10, marker_ratio)
+    table = table.select(quality.alias("quality"), toxicity.alias("toxicity"))
     # With room for every bucket in its first hash table, an aggregate never probes its second.
     with defaults(spark, {_FIRST_TABLE_BITS: str(max(16, bucket_bits + 2))}):
-        return QualityModel(bucket_bits, tuple(table.select(*map(listed, _KINDS)).first()))
+        return QualityModel(bucket_bits, materialize(table))
 
 
 def judge_quality(
@@ -132,48 +128,60 @@ def judge_quality(
     - `n_dup_lines`: lines with a word that equal an earlier line.
     - `n_repeat_words`: words in 8-word windows that occur twice or more, the first included.
     - `base_failed`: the text is too short or too repetitive.
-    - `score` and `toxic_share`: the model's figures, and 0 for a text without words.
+    - `score` and `toxicity`: the model's two mean log ratios, and 0 for a text without words.
     - `kept`: no threshold is missed. It depends on the text and the model alone.
 
     A null or empty text has no words and so fails, a long one is read whole, and repeated rows get
     the same verdict. Other columns pass through, unless an added one has their name.
     """
 
+    def quality(words: Column, pairs: Column, ratios: Column) -> Column:
+        def of_word(word: Column, pair: Column) -> Column:
+            return _sum_at(ratios, _buckets(word, pair, model.bucket_bits))
+
+        return _total(F.zip_with(words, pairs, of_word), lambda ratio: ratio)
+
+    def toxicity(words: Column, ratios: Column) -> Column:
+        return _total(words, lambda word: _sum_at(ratios, _word_and_stem(word, model.bucket_bits)))
+
     def measures(words: Column, pairs: Column) -> Column:
-        entries = F.zip_with(words, pairs, lambda word, pair: _entries(word, pair, model))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             _repeated_words(pairs).cast("long").alias("n_repeat_words"),
-            let(entries, lambda entries: _ratios_and_marks(words, entries)).alias("found"),
+            let(F.col("quality"), lambda ratios: quality(words, pairs, ratios)).alias("score"),
+            let(F.col("toxicity"), lambda ratios: toxicity(words, ratios)).alias("toxicity"),
         )
 
     def measures_of(words: Column) -> Column:
         return let(_with_later(words, 1, F.xxhash64), lambda pairs: measures(words, pairs))
 
+    # Each array is named once, so the optimiser puts its subquery there and no row holds a copy.
+    arrays = (model.table.select(name).scalar().alias(name) for name in model.table.columns)
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(SPACED_WORD))
-    rows = packed(
-        spread(docs),
+    rows = packed(spread(docs), F.col("text"), *arrays).select(
+        "doc",
         F.regexp_count(whole_text(), F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         let(lines, _surplus).cast("long").alias("n_dup_lines"),
-        # A generator keeps the optimiser from measuring the text again for each use of a measure.
-        F.inline(F.array(let(_words(), measures_of))),
+        let(_words(), measures_of).alias("measures"),
     )
+    # A generator keeps the optimiser from measuring the text again for each use of a measure.
+    rows = rows.select("*", F.inline(F.array("measures")))
     n_words = F.col("n_words")
     too_repetitive = F.col("n_repeat_words") > n_words * Decimal(str(thresholds.max_repeat_share))
-    per_word = F.greatest(n_words, F.lit(1))
+    ngrams = F.greatest(n_words, F.lit(1)) * _KINDS
+    padded = F.greatest(n_words + thresholds.neutral_words, F.lit(1)) * _TOXIC_KINDS
     rows = rows.withColumns(
         {
             "base_failed": (n_words < thresholds.min_words) | too_repetitive,
-            "score": F.col("found.ratios") / (per_word * len(_KINDS) * _UNITS_PER_NAT),
-            "toxic_share": F.size("found.marked") / per_word,
+            "score": F.col("score") / (ngrams * _UNITS_PER_NAT),
+            "toxicity": F.col("toxicity") / (padded * _UNITS_PER_NAT),
         }
     )
-    several = F.size("found.marked") > 1
-    toxic = several & (F.col("toxic_share") > thresholds.max_toxic_share)
-    kept = ~F.col("base_failed") & (F.col("score") >= thresholds.min_score) & ~toxic
+    likely = F.col("score") >= thresholds.min_score
+    kept = ~F.col("base_failed") & likely & (F.col("toxicity") <= thresholds.max_toxicity)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    verdict = ("base_failed", "kept", "score", "toxic_share")
+    verdict = ("base_failed", "kept", "score", "toxicity")
     return unpacked(rows.withColumn("kept", kept), *counts, *verdict)
 
 
@@ -189,42 +197,28 @@ def _total(values: Column, worth: Callable[[Column], Column]) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + worth(value))
 
 
-def _word_hashes(word: Column) -> list[Column]:
-    """The hashes of a word, of its first four characters and of its last two."""
-    return [F.hash(part) for part in (word, F.substring(word, 1, 4), F.substring(word, -2, 2))]
+def _bucket(value: Column, kind: int, bits: int) -> Column:
+    return value.bitwiseAND((1 << bits) - 1).bitwiseOR(kind << bits)
 
 
-def _with_later(values: Column, gap: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine each value with the one `gap` places on, which is null beyond the end."""
-    return F.zip_with(values, F.slice(values, gap + 1, F.size(values)), lambda a, b: combine(a, b))
+def _word_and_stem(word: Column, bits: int) -> list[Column]:
+    """The buckets of a word and of its first four characters."""
+    return [_bucket(F.hash(word), 0, bits), _bucket(F.hash(F.substring(word, 1, 4)), 1, bits)]
 
 
-def _bucket(value: Column, bits: int) -> Column:
-    return value.bitwiseAND((1 << bits) - 1)
+def _buckets(word: Column, pair: Column, bits: int) -> list[Column]:
+    """Those two, and the buckets of its last two characters and of the hash of a pair."""
+    ending = F.hash(F.substring(word, -2, 2))
+    return [*_word_and_stem(word, bits), _bucket(ending, 2, bits), _bucket(pair, 3, bits)]
 
 
-def _entry(listed: str, value: Column, model: QualityModel) -> Column:
-    """A hash's entry in one of the model's lists, which the optimiser folds into a constant."""
-    return F.split(F.lit(listed), ",").cast("array<int>")[_bucket(value, model.bucket_bits)]
+def _sum_at(ratios: Column, buckets: list[Column]) -> Column:
+    return reduce(add, (ratios[bucket] for bucket in buckets))
 
 
-def _entries(word: Column, pair: Column, model: QualityModel) -> Column:
-    """The sum of the entries of all n-grams that begin with a word."""
-    hashes = zip(model.ratios, [*_word_hashes(word), pair], strict=True)
-    return reduce(add, (_entry(listed, value, model) for listed, value in hashes))
-
-
-def _ratios_and_marks(words: Column, entries: Column) -> Column:
-    """Part the words' entries into the sum of their `ratios` and the words that are `marked`."""
-
-    def parted(marked: Column) -> Column:
-        marks = _total(marked["entry"], lambda entry: F.rint(entry / _MARK).cast("long"))
-        ratios = _total(entries, lambda entry: entry) - marks * _MARK
-        return F.struct(ratios.alias("ratios"), marked["word"].alias("marked"))
-
-    both = F.arrays_zip(words.alias("word"), entries.alias("entry"))
-    marked = F.filter(both, lambda one: one["entry"] > _MARK // 2)
-    return let(F.when(F.array_max(entries) > _MARK // 2, marked).otherwise(F.array()), parted)
+def _with_later(values: Column, gap: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each value with the one `gap` places on, which is null beyond the end."""
+    return F.zip_with(values, F.slice(values, gap + 1, F.size(values)), lambda a, b: combine(a, b))
 
 
 def _repeated_words(pairs: Column) -> Column:
