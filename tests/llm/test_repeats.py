@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import rows_of
 from tests.llm.texts import Writer, assert_same_bag, documents, lowered, odd_rows, spaced_words
+from tilltrace.llm import bloom, repeats
 from tilltrace.llm.repeats import Units, remove_repeats
 
 WRITER = Writer(1)
@@ -76,7 +80,7 @@ def test_a_passage_goes_as_far_as_any_earlier_text_shares_it(spark, units):
 
 
 def test_a_text_that_repeats_itself_keeps_its_beginning(by_id):
-    assert len(by_id[200].text.split()) == 43
+    assert len(by_id[200].text.split()) == 50
 
 
 def test_odd_rows_and_other_columns_come_back_unchanged(result):
@@ -113,3 +117,77 @@ def test_paragraphs_are_equal_however_their_lines_are_wrapped(spark):
     docs = documents(spark, [(1, "a b\nc\n\nd"), (2, "x\n\na\nb c\n\nc")])
     cut = remove_repeats(docs, Units(line_breaks=2))
     assert rows_of(cut, "text") == [("a b\nc\n\nd",), ("x\n\n\nc",)]
+
+
+def test_a_copy_within_one_text_goes_even_if_it_is_wider_than_its_original(spark):
+    texts = {
+        "Accept all cookies\n    Accept all cookies\nbody one\n": "Accept all cookies\nbody one\n",
+        "Read more here\nRead more here \r\nend": "Read more here\nend",
+        "\ufeff😀\nhm\n\t\thm\n\ufeff語": "\ufeff😀\nhm\n\ufeff語",
+    }
+    cut = remove_repeats(documents(spark, enumerate(texts)))
+    assert rows_of(cut, "doc_id", "text") == list(enumerate(texts.values()))
+
+
+def tangled_corpus() -> list[tuple]:
+    """Texts pieced together from a few sources, with edits, loops and chance line breaks."""
+    writer = Writer(5)
+    sources = [writer.words(220) for _ in range(3)] + [writer.words(n) * 60 for n in (1, 3, 20)]
+    rows = []
+    for doc_id in range(60):
+        words = []
+        for _ in range(writer.randint(1, 4)):
+            start = writer.randrange(100)
+            words += writer.choice(sources)[start : start + writer.randint(40, 130)]
+            words += writer.words(writer.randrange(3))
+        gaps = writer.choices([" ", "  ", "\n"], [50, 2, 1], k=len(words))
+        rows.append((doc_id, "".join(word + gap for word, gap in zip(words, gaps, strict=True))))
+    return [*rows, (60, rows[7][1]), (61, "la " * 130)]
+
+
+def words_left_by_a_plain_loop(rows: list[tuple], size: int) -> list[list[str]]:
+    earliest, left = {}, []
+    for doc_id, text in rows:
+        words, cut, first = spaced_words(text), set(), 0
+        units = [("window", at, at + size) for at in range(len(words) - size + 1)]
+        for line in filter(None, map(spaced_words, text.split("\n"))):
+            units.append(("line", first, first := first + len(line)))
+        for kind, start, stop in units:
+            where, at = earliest.setdefault((kind, *words[start:stop]), (doc_id, start))
+            if where != doc_id or start - at >= stop - start:
+                cut.update(range(start, stop))
+        left.append([word for at, word in enumerate(words) if at not in cut])
+    return left
+
+
+@pytest.mark.parametrize("units", [Units(), Units(passage_words=7, anchor_gap=3)])
+def test_passages_equal_a_plain_loop_over_all_windows(spark, units):
+    rows = tangled_corpus()
+    cut = rows_of(remove_repeats(documents(spark, rows), units), "doc_id", "text")
+    expected = words_left_by_a_plain_loop(rows, units.passage_words)
+    assert [spaced_words(text) for _, text in cut] == expected
+
+
+def test_a_full_sieve_changes_nothing_and_lets_a_row_per_ten_words_through(spark, monkeypatch):
+    passed, units_of = [], repeats._units
+
+    def counting(*arguments):
+        passed.append(units_of(*arguments).count())
+        return units_of(*arguments)
+
+    monkeypatch.setattr(bloom, "MAX_SIEVE_BLOCKS", 1)
+    monkeypatch.setattr(repeats, "_units", counting)
+    rows = tangled_corpus() + [(100 + n, Writer(n).text(1000)) for n in range(50, 100)]
+    cut = rows_of(remove_repeats(documents(spark, rows)), "doc_id", "text")
+    assert [spaced_words(text) for _, text in cut] == words_left_by_a_plain_loop(rows, 50)
+    assert 0.06 < passed[0] / sum(len(spaced_words(text)) for _, text in rows) < 0.1
+
+
+def test_a_text_of_megabytes_with_a_cut_in_every_other_line_takes_seconds(spark):
+    lines = "línea número {} de un texto\nla misma línea de siempre\n"
+    text = "".join(map(lines.format, range(100_001)))
+    started = time.monotonic()
+    cut = remove_repeats(documents(spark, [(1, text)])).select("text", F.size("removed")).first()
+    assert time.monotonic() - started < 60
+    head = text.index("línea número 1 ")
+    assert tuple(cut) == (text[:head] + re.sub("la misma.*\n", "", text[head:]), 100_000)

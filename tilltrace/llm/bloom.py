@@ -7,6 +7,7 @@ once (Putze, Sanders and Singler, 2007).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +43,13 @@ def contains(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bits[blocks] & masks == masks
 
 
-def broadcast_sieve(digests: DataFrame, count: int) -> Broadcast:
+@contextmanager
+def broadcast_sieve(digests: DataFrame, count: int) -> Iterator[Broadcast]:
     """A filter of a column of about `count` digests, built by Spark and sent to all workers.
 
     Tasks use it to hold back rows that an exact join with the digests would drop anyway. Its size
-    is bounded; too many digests only let more rows through to that join.
+    is bounded; too many digests only let more rows through to that join. It is released when the
+    block ends, so rows that depend on it must be stored by then.
     """
     size = min(MAX_SIEVE_BLOCKS, 4 * count + 1)
 
@@ -59,4 +62,8 @@ def broadcast_sieve(digests: DataFrame, count: int) -> Broadcast:
     filled = masks.groupBy("block").agg(F.bit_or("mask")).toArrow()
     bits = np.zeros(size, np.uint64)
     bits[filled[0].to_numpy()] = filled[1].to_numpy().view(np.uint64)
-    return digests.sparkSession.sparkContext.broadcast(bits)
+    sieve = digests.sparkSession.sparkContext.broadcast(bits)
+    try:
+        yield sieve
+    finally:
+        sieve.destroy()

@@ -92,10 +92,10 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> D
     ).first()
     sizes = sorted(sizes) or [overlap.shingle_words]
 
-    sieve = bloom.broadcast_sieve(windows.select(F.explode("shingles")), shingles or 0)
-    prefixes, count = materialize_counted(_prefixes(windows, _frequencies(texts, sizes, sieve)))
-    sieve = bloom.broadcast_sieve(prefixes.select("shingle"), count)
-    scanned = materialize(_scan(texts, sizes, (longest or 1) - 1, sieve))
+    with bloom.broadcast_sieve(windows.select(F.explode("shingles")), shingles or 0) as sieve:
+        prefixes, count = materialize_counted(_prefixes(windows, _frequencies(texts, sizes, sieve)))
+    with bloom.broadcast_sieve(prefixes.select("shingle"), count) as sieve:
+        scanned = materialize(_scan(texts, sizes, (longest or 1) - 1, sieve))
 
     found = lookup(scanned.drop("hits"), _summaries(_occurrences(scanned, prefixes)), ["row"])
     n_hit = F.coalesce("n_hit", F.lit(0))

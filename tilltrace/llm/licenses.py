@@ -68,8 +68,8 @@ def scan_licenses(
     wordings = _wordings(docs.sparkSession, templates)
     grams, count = materialize_counted(_template_grams(wordings, matching))
     sizes = sorted(size for (size,) in grams.select("size").distinct().collect())
-    sieve = bloom.broadcast_sieve(grams.select("gram"), count)
-    scanned = materialize(_scan(texts_of(docs), sizes or [matching.gram_words], sieve))
+    with bloom.broadcast_sieve(grams.select("gram"), count) as sieve:
+        scanned = materialize(_scan(texts_of(docs), sizes or [matching.gram_words], sieve))
 
     votes = lookup(scanned.select("row", F.inline("grams")), grams, ["gram"], "inner")
     candidates = materialize(_candidates(votes, matching))

@@ -2,13 +2,18 @@
 
 A text is cut into units, each unit is normalised and hashed, and the digests are grouped over the
 whole corpus. The units are its lines (or paragraphs). A passage that was pasted into the middle of
-a line changes that line's digest, so runs of words at anchors that the words themselves pick are
-units too (winnowing; Schleimer, Wilkerson and Aiken, 2003). A passage may reach a few words beyond
-its outermost anchors, so those runs are then extended word by word and grouped once more.
+a line changes that line's digest, so every window of `passage_words` words is a unit too.
+
+A row for each window would be several times the corpus. But a window has an *anchor*, the shorter
+run of its words with the least digest (winnowing; Schleimer, Wilkerson and Aiken, 2003), and equal
+windows have equal anchors. Neighbouring windows with one anchor therefore travel as one *bundle*.
+Only where an anchor occurs in differing bundles, which happens at the ends of repeated passages,
+are those opened and their windows grouped one by one.
 """
 
 from __future__ import annotations
 
+import codecs
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 from tilltrace.llm import bloom
 from tilltrace.llm.corpus import (
     ROW,
+    let,
     map_texts,
     number_runs,
     packed,
@@ -32,10 +38,7 @@ from tilltrace.llm.words import WHITESPACE, Words, ranges
 from tilltrace.operators.skew import lookup
 from tilltrace.sinks.folders import materialize, materialize_counted, materialize_only
 
-_UNITS = (
-    f"{ROW}, rank double, digest bigint, first_word int, stop_word int, start int, end int, "
-    "has_line boolean"
-)
+_UNITS = f"{ROW}, rank double, digest bigint, first_word int, stop_word int, start int, end int"
 
 
 @dataclass(frozen=True)
@@ -44,41 +47,39 @@ class Units:
 
     Attributes:
         line_breaks: so many line breaks in a row end a unit: 1 for lines, 2 for paragraphs.
-        passage_words: a repeat of this many words is found wherever it begins and ends.
-        anchor_gap: the most words from one anchor to the next. A repeat that is short of
-            `passage_words` by fewer words than this may be found too.
-        min_words: the least length of a removed stretch that holds no whole repeated line. A
-            repeated line goes however short it is.
+        passage_words: a repeat of this many words is found wherever it begins and ends. A repeated
+            line goes however short it is.
+        anchor_gap: the most windows in a bundle. It affects only speed.
     """
 
     line_breaks: int = 1
     passage_words: int = 50
-    anchor_gap: int = 8
-    min_words: int = 20
+    anchor_gap: int = 24
 
     def __post_init__(self) -> None:
-        if not 1 <= self.anchor_gap <= self.passage_words // 2 or self.line_breaks < 1:
-            raise ValueError("line_breaks must be positive, and anchor_gap 1 to passage_words / 2")
+        if min(self.line_breaks, self.passage_words, self.anchor_gap) < 1:
+            raise ValueError("line_breaks, passage_words and anchor_gap must be positive")
 
     @property
-    def run_words(self) -> int:
-        """The length of the run of words at an anchor."""
-        return self.passage_words - self.anchor_gap + 1
+    def anchor_words(self) -> int:
+        """The length of an anchor: at least half a window, so that it seldom repeats by chance."""
+        return max(self.passage_words - self.anchor_gap, self.passage_words // 2) + 1
 
 
 def remove_repeats(
     docs: DataFrame, units: Units = Units(), rank: Column | None = None
 ) -> DataFrame:
-    """Cut every occurrence but the earliest of each repeated unit out of `text`.
+    """Cut every occurrence but the earliest of each repeated line and window out of `text`.
 
     Occurrences are ordered by `rank` (a number, lower first, null last), then by id (null first)
-    and by offset, so there are no ties. Repeats within one text count too. Every row is returned,
-    even if nothing is left of its text; a null text stays null. Copies of one row are one document
-    and take nothing from each other. Added columns:
+    and by offset, so there are no ties. Repeats within one text count too, unless they overlap
+    their earliest occurrence, as in "a a a a". Every row is returned, even if nothing is left of
+    its text; a null text stays null. A text takes time in proportion to its length, however many
+    cuts it gets. Copies of one row are one document and take nothing from each other. Added:
 
     - `removed`: the stretches that were cut, in order; blank lines within one go with it. Each has
       its `start` and `end` as character offsets into the original text, its `n_words`, and
-      `first_doc_id` and `first_start`, where its first unit was kept.
+      `first_doc_id` and `first_start`, where its first unit occurs earliest.
     - `n_removed_words`: their total length.
 
     Other columns pass through, unless they have one of these names. No rows give no rows.
@@ -97,151 +98,118 @@ def _stretches(docs: DataFrame, units: Units, rank: Column | None) -> DataFrame:
     """The list of stretches to cut, for each document that has any."""
     rank = F.coalesce(F.lit(rank).cast("double"), F.lit(float("inf")))
     texts = texts_of(docs, rank.alias("rank"))
-    repeated, count = materialize_counted(_repeated(_units(texts, units)))
+    repeated, count = materialize_counted(_repeated_anchors(texts, units))
     # Hashing the texts again costs less than storing their units, most of which never repeat.
-    sieve = bloom.broadcast_sieve(repeated.select("digest"), count)
-    cores = materialize(_merged(_later(_units(texts, units, sieve), repeated)))
-
-    # A row for every extension would be several per repeated word, so only those that reach out
-    # of a stretch are sought in the corpus.
-    edges, count = materialize_counted(_edges(cores, docs, units, sieve))
-    sought = bloom.broadcast_sieve(edges.select("digest"), count)
-    ends = _later(edges, _repeated(_sought_extensions(texts, units, sieve, sought)))
-
-    n_words = F.col("stop_word") - F.col("first_word")
-    first_doc_id = F.col("first_row.doc_id").alias("first_doc_id")
-    stretch = F.struct("start", "end", n_words.alias("n_words"), first_doc_id, "first_start")
-    return (
-        _merged(cores.unionByName(ends))
-        .where(F.col("has_line") | (n_words >= units.min_words))
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(stretch)).alias("removed"))
+    with bloom.broadcast_sieve(repeated.select("anchor"), count) as sieve:
+        found = materialize(lookup(_units(texts, units, sieve), repeated, ["anchor"], "inner"))
+    found = materialize(_with_earliest(found, units, "left"))
+    windows = materialize(_opened(found.where("varies"), docs, units))
+    later = found.drop("anchor", "varies").unionByName(_with_earliest(windows, units, "inner"))
+
+    earliest = F.min(F.struct("start", "earliest"))["earliest"]
+    stretch = F.struct(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        (F.max("stop_word") - F.min("first_word")).alias("n_words"),
+        earliest["row"]["doc_id"].alias("first_doc_id"),
+        earliest["start"].alias("first_start"),
     )
-
-
-def _repeated(found: DataFrame) -> DataFrame:
-    """Each digest that occurs more than once, and where it does first."""
     return (
-        found.groupBy("digest")
-        .agg(F.min(F.struct("rank", "row", "start")).alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .selectExpr("digest", "first.row AS first_row", "first.start AS first_start")
+        number_runs(later.where("is_later"), ["row"], "first_word", "stop_word")
+        .groupBy("row", "run")
+        .agg(stretch.alias("stretch"))
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list("stretch")).alias("removed"))
     )
 
 
-def _later(found: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The units that have occurred before, and where they did first."""
-    # In a text like "a a a a", the next occurrences overlap the one that must stay.
-    is_later = "row != first_row OR start - first_start >= end - start"
-    return lookup(found, repeated, ["digest"], "inner").where(is_later).drop("digest")
+def _repeated_anchors(texts: DataFrame, units: Units) -> DataFrame:
+    """Each anchor that occurs more than once, and whether the bundle around it `varies`."""
 
+    def cut(batch: pa.RecordBatch) -> dict:
+        anchors, digests, _ = _lines_and_bundles(Words(batch["text"], WHITESPACE), units)
+        return {"anchor": anchors, "digest": digests}
 
-def _merged(later: DataFrame) -> DataFrame:
-    """One row, with the same columns, for each stretch of units that overlap or touch."""
-    source = F.min(F.struct("start", "first_row", "first_start"))
     return (
-        number_runs(later, ["row"], "first_word", "stop_word")
-        .groupBy("row", "run")
-        .agg(
-            *(F.min(name).alias(name) for name in ("rank", "first_word", "start")),
-            *(F.max(name).alias(name) for name in ("stop_word", "end", "has_line")),
-            *(source[name].alias(name) for name in ("first_row", "first_start")),
-        )
-        .drop("run")
+        map_texts(texts, cut, "anchor bigint, digest bigint")
+        .groupBy("anchor")
+        .agg((F.min("digest") < F.max("digest")).alias("varies"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .drop("copies")
     )
 
 
-def _units(texts: DataFrame, units: Units, sieve: Broadcast | None = None) -> DataFrame:
-    """One row for each unit, or for each that passes a sieve of digests."""
+def _units(texts: DataFrame, units: Units, sieve: Broadcast) -> DataFrame:
+    """One row for each line and bundle whose anchor passes a sieve."""
 
     def cut(batch: pa.RecordBatch) -> dict:
         words = Words(batch["text"], WHITESPACE)
-        lines = _lines(words, units)
-        found = np.concatenate([lines, _anchored_runs(words, units)], axis=1)
-        is_line = np.arange(found.shape[1]) < lines.shape[1]
-        digests = words.digests(found[0], found[1])
-        if sieve is not None:
-            passed = bloom.contains(sieve.value, digests)
-            found, digests, is_line = found[:, passed], digests[passed], is_line[passed]
-        return _unit_columns(batch, words, found, digests, is_line)
+        anchors, digests, places = _lines_and_bundles(words, units)
+        passed = bloom.contains(sieve.value, anchors)
+        columns = _unit_columns(batch, words, places[:, passed], digests[passed])
+        return columns | {"anchor": anchors[passed]}
 
-    return map_texts(texts, cut, _UNITS)
+    return map_texts(texts, cut, f"{_UNITS}, anchor bigint")
 
 
-def _edges(cores: DataFrame, docs: DataFrame, units: Units, sieve: Broadcast) -> DataFrame:
-    """One row for each extension that leads from a run within a stretch to a word outside."""
+def _with_earliest(found: DataFrame, units: Units, how: str) -> DataFrame:
+    """Join units to the `earliest` occurrence of each repeated digest, and add `is_later`."""
+    earliest = F.min(F.struct("rank", "row", "first_word", "start")).alias("earliest")
+    repeated = found.groupBy("digest").agg(earliest, F.count("*").alias("copies"))
+    length = F.least(F.col("stop_word") - F.col("first_word"), F.lit(units.passage_words))
+    distance = F.col("first_word") - F.col("earliest.first_word")
+    is_later = (F.col("row") != F.col("earliest.row")) | (distance >= length)
+    joined = lookup(found, repeated.where("copies > 1").drop("copies"), ["digest"], how)
+    return joined.withColumn("is_later", is_later).drop("digest")
 
-    def cut(batch: pa.RecordBatch) -> dict:
-        words = Words(batch["text"], WHITESPACE)
-        origins = np.repeat(words.bounds[:-1], batch["cores"].value_lengths().to_numpy())
-        firsts, stops = (origins + side.to_numpy() for side in batch["cores"].flatten().flatten())
-        is_cut = np.zeros(len(words.starts), bool)
-        is_cut[ranges(firsts, stops)[0]] = True
-        firsts, stops, digests = _extensions(words, units, sieve)
-        leaves = is_cut[firsts] != is_cut[stops - 1]
-        found = _runs(words, firsts[leaves], stops[leaves])
-        return _unit_columns(batch, words, found, digests[leaves])
-
-    listed = F.collect_list(F.struct("first_word", "stop_word")).alias("cores")
-    wanted = (
-        cores.where(F.col("stop_word") - F.col("first_word") >= units.run_words)
-        .groupBy("row")
-        .agg(F.min("rank").alias("rank"), listed)
-    )
-    return map_texts(with_texts(materialize(wanted), docs), cut, _UNITS)
 
+def _opened(bundles: DataFrame, docs: DataFrame, units: Units) -> DataFrame:
+    """One row for each window of the bundles.
 
-def _sought_extensions(
-    texts: DataFrame, units: Units, sieve: Broadcast, sought: Broadcast
-) -> DataFrame:
-    """One row for each extension whose own digest passes the sieve `sought`."""
+    A later copy of a whole bundle goes anyway. Its first window is enough to tell where from.
+    """
+    size = units.passage_words
 
     def cut(batch: pa.RecordBatch) -> dict:
         words = Words(batch["text"], WHITESPACE)
-        firsts, stops, digests = _extensions(words, units, sieve)
-        passed = bloom.contains(sought.value, digests)
-        found = _runs(words, firsts[passed], stops[passed])
-        return _unit_columns(batch, words, found, digests[passed])
-
-    return map_texts(texts, cut, _UNITS)
-
-
-def _extensions(words: Words, units: Units, sieve: Broadcast) -> tuple[np.ndarray, ...]:
-    """The anchored runs that pass a sieve, each lengthened at either end by 1, 2, ... words.
-
-    Gives word ranges and digests. A digest includes that of the run, so that equal extensions have
-    a repeated run in common, and what else the sieve lets through changes no result.
-    """
-    firsts, stops = _anchored_runs(words, units)[:2]
-    runs = words.digests(firsts, stops)
-    passed = bloom.contains(sieve.value, runs)
-    firsts, stops, runs = (values[passed, np.newaxis] for values in (firsts, stops, runs))
-    owners = words.owners[firsts]
-    steps = np.setdiff1d(np.arange(1 - units.anchor_gap, units.anchor_gap), [0])
-    firsts, stops = firsts + np.minimum(steps, 0), stops + np.maximum(steps, 0)
-    fits = (firsts >= words.bounds[owners]) & (stops <= words.bounds[owners + 1])
-    firsts, stops, runs = firsts[fits], stops[fits], np.broadcast_to(runs, fits.shape)[fits]
-    return firsts, stops, words.digests(firsts, stops) ^ runs
+        origins = np.repeat(words.bounds[:-1], batch["bundles"].value_lengths().to_numpy())
+        firsts, lasts = (origins + side.to_numpy() for side in batch["bundles"].flatten().flatten())
+        firsts = ranges(firsts, lasts + 1)[0]
+        places = _runs(words, firsts, firsts + size)
+        return _unit_columns(batch, words, places, words.digests(firsts, firsts + size))
+
+    last = F.when(F.col("is_later"), F.col("first_word")).otherwise(F.col("stop_word") - size)
+    listed = F.collect_list(F.struct("first_word", last.alias("last"))).alias("bundles")
+    wanted = materialize(bundles.groupBy("row").agg(F.min("rank").alias("rank"), listed))
+    return map_texts(with_texts(wanted, docs), cut, _UNITS)
+
+
+def _lines_and_bundles(words: Words, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchor, the digest and the place of each. A line is its own anchor."""
+    lines, (anchors, bundles) = _lines(words, units), _bundles(words, units)
+    # Inverted, the digest of a line equals that of no run of the same words.
+    line_digests = ~words.digests(*lines[:2])
+    return (
+        np.concatenate([line_digests, anchors]),
+        np.concatenate([line_digests, words.digests(*bundles[:2])]),
+        np.concatenate([lines, bundles], axis=1),
+    )
 
 
 def _unit_columns(
-    batch: pa.RecordBatch,
-    words: Words,
-    found: np.ndarray,
-    digests: np.ndarray,
-    is_line: np.ndarray | bool = False,
+    batch: pa.RecordBatch, words: Words, places: np.ndarray, digests: np.ndarray
 ) -> dict:
-    firsts, stops, starts, ends = found
+    firsts, stops = places[:2]
     owners, positions = words.owners[firsts], words.positions(firsts)
+    starts, ends = _characters_before(words, places[2:], owners)
     return {
         "row": batch["row"].take(owners),
         "rank": batch["rank"].take(owners),
         "digest": digests,
         "first_word": positions,
         "stop_word": positions + (stops - firsts),
-        "start": _characters_before(words, starts, owners),
-        "end": _characters_before(words, ends, owners),
-        "has_line": np.full(len(digests), is_line),
+        "start": starts,
+        "end": ends,
     }
 
 
@@ -258,18 +226,19 @@ def _lines(words: Words, units: Units) -> np.ndarray:
     return np.stack([firsts, stops, starts, ends])
 
 
-def _anchored_runs(words: Words, units: Units) -> np.ndarray:
-    """The same for each run that has the least digest among the runs of some whole passage."""
-    firsts, digests = words.grams(units.run_words)
-    if len(firsts) < units.anchor_gap:
-        return np.empty((4, 0), np.int64)
-    passages = np.lib.stride_tricks.sliding_window_view(digests, units.anchor_gap)
-    least = passages.argmin(axis=1) + np.arange(len(passages))
+def _bundles(words: Words, units: Units) -> tuple[np.ndarray, np.ndarray]:
+    """Each anchor's digest, and the same two ranges for the windows that have it."""
+    firsts, digests = words.grams(units.anchor_words)
+    choices = units.passage_words - units.anchor_words + 1
+    if len(firsts) < choices:
+        return digests[:0], np.empty((4, 0), np.int64)
+    candidates = np.lib.stride_tricks.sliding_window_view(digests, choices)
     owners = words.owners[firsts]
-    is_anchor = np.zeros(len(firsts), bool)
-    is_anchor[least[owners[: len(passages)] == owners[units.anchor_gap - 1 :]]] = True
-    firsts = firsts[is_anchor]
-    return _runs(words, firsts, firsts + units.run_words)
+    windows = np.flatnonzero(owners[: len(candidates)] == owners[choices - 1 :])
+    anchors = candidates.argmin(axis=1)[windows] + windows
+    opens, closes = np.diff(anchors, prepend=-1) != 0, np.diff(anchors, append=-1) != 0
+    stops = firsts[windows[closes]] + units.passage_words
+    return digests[anchors[opens]], _runs(words, firsts[windows[opens]], stops)
 
 
 def _runs(words: Words, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -284,7 +253,18 @@ def _characters_before(words: Words, places: np.ndarray, owners: np.ndarray) ->
 
 
 def _without(text: Column, stretches: Column) -> Column:
+    """The text is cut in UTF-32, where an offset is found without walking from the start."""
     starts = F.array_prepend(stretches["end"], 0)
     ends = F.array_append(stretches["start"], F.length(text))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(F.size(stretches) > 0, F.array_join(parts, "")).otherwise(text)
+    # Decoding swallows one leading byte order mark, which must not be one of the text's own.
+    mark = F.lit(codecs.BOM_UTF32_BE)
+
+    def kept_parts(wide: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(mark, piece), "UTF-32")
+
+        return F.array_join(F.zip_with(starts, ends, part), "")
+
+    cut = let(F.encode(text, "UTF-32"), kept_parts)
+    return F.when(F.size(stretches) > 0, cut).otherwise(text)
