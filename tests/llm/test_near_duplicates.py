@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.building import rows_of
@@ -18,7 +20,7 @@ from tests.llm.texts import (
     runs,
     spaced_words,
 )
-from tilltrace.llm import near_duplicates
+from tilltrace.llm import covering, near_duplicates
 from tilltrace.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 
 
@@ -69,14 +71,56 @@ def test_components_equal_those_of_all_pairs(cluster_like, short_list):
     assert max(rows_of(found, "component_size")) == (max(sizes.values()),)
 
 
-def test_a_large_group_takes_one_pair_per_member_and_leaves_one_row(spark, monkeypatch):
-    verified, verify = [], near_duplicates._verified
+def pairs_given_to(monkeypatch, step: str) -> list[int]:
+    counts, function = [], getattr(near_duplicates, step)
 
     def counting(pairs, *rest):
-        verified.append(pairs.count())
-        return verify(pairs, *rest)
+        counts.append(pairs.count())
+        return function(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, step, counting)
+    return counts
+
+
+def templated_pages(count: int) -> list[tuple]:
+    """Twelve slots, each with one of four fixed blocks. Some pages differ in one slot only."""
+    writer = Writer(6)
+    slots = [[writer.text(20) for _ in range(4)] for _ in range(12)]
+    pages = [[writer.choice(blocks) for blocks in slots] for _ in range(count - 40)]
+    for page in pages[:40]:
+        slot = writer.randrange(12)
+        pages.append([*page[:slot], writer.choice(slots[slot]), *page[slot + 1 :]])
+    return list(enumerate(map(" ".join, pages)))
+
+
+def test_the_pairs_among_templated_pages_grow_about_as_the_pages_do(spark, monkeypatch):
+    made, verified = (pairs_given_to(monkeypatch, step) for step in ("_estimated", "_verified"))
+    rows = templated_pages(500)
+    found = group_near_duplicates(documents(spark, rows))
+    assert_same_bag(rows_of(found, "doc_id", "n_shingles", "component_id"), brute_force(rows, 5))
+    few_made, few_verified = sum(made), sum(verified)
+    assert few_made < 16 * len(rows) and few_verified < len(rows)
+
+    four_times_as_many = group_near_duplicates(documents(spark, templated_pages(2000)))
+    assert four_times_as_many.where("doc_id >= 1960 AND NOT kept").count() == 40
+    assert sum(made) - few_made < 4 * few_made and sum(verified) - few_verified < 6 * few_verified
+
+
+@pytest.mark.parametrize("depth", [1, *covering.DEPTHS])
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(1)])
+def test_sets_right_on_the_threshold_always_share_a_covering_key(threshold, depth):
+    random = np.random.default_rng(depth)
+    for shared in [*range(1, 80), 400, 1601]:
+        differences = int(shared * (1 - threshold) / threshold)
+        values = random.integers(-(2**63), 2**63, shared + differences)
+        for own in {0, differences // 2}:
+            sets = values[: own + shared], values[own:]
+            keys, others = (covering.covering_keys(one, threshold, depth) for one in sets)
+            assert np.isin(keys, others).any()
+
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+def test_a_large_group_takes_one_pair_per_member_and_leaves_one_row(spark, monkeypatch):
+    verified = pairs_given_to(monkeypatch, "_verified")
     writer = Writer(4)
     original = writer.text(150)
     rows = [(n, writer.edited(original, n % 2)) for n in range(1000)]

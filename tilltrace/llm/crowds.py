@@ -3,18 +3,23 @@
 Pairing up such a crowd would take quadratic work. Here each set is first tried against one central
 member, which connects a group of near copies with one pair per member. Only sets that are still in
 different components after that are paired, and only if exact prefix and positional bounds (Xiao,
-Wang, Lin and Yu, 2008) allow a link. No link that could merge two components is left out.
+Wang, Lin and Yu, 2008) allow a link. Where that still leaves long lists of unrelated sets, as on
+pages made from a template, the far more selective keys of `covering` take their place. No link that
+could merge two components is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from tilltrace.llm import covering
 from tilltrace.operators.graphs import merge_components
 from tilltrace.operators.skew import lookup
+from tilltrace.session import shuffle_tasks
 from tilltrace.sinks.folders import materialize
 
 # Whether so many shared shingles link two sets of the given sizes.
@@ -58,42 +63,84 @@ def pairs_with_hubs(entries: DataFrame, reached: Reached) -> DataFrame:
 
 
 def pairs_across_components(
-    entries: DataFrame, components: DataFrame, reached: Reached
+    entries: DataFrame,
+    sets: DataFrame,
+    components: DataFrame,
+    reached: Reached,
+    threshold: Fraction,
+    few: int,
 ) -> DataFrame:
     """Every pair (`a`, `b`) that may be linked though `component_a` is not `component_b`.
 
-    In a list, one of such a pair is outside the component of the hub. So only outsiders that could
-    be linked with the most favourable member are held against the list, a block at a time.
+    In a list, one of such a pair is outside the component of the hub, so only outsiders are held
+    against the list. Lists with more than a `few` of them are busy. Their members are listed anew
+    under covering keys, which every linked pair among them shares.
     """
     entries = merge_components(entries.withColumn("component", F.col("node")), components)
-    mixed_lists = (
+    members = materialize(_mixed_lists(entries, reached))
+    cost = Observation()
+    busy = materialize(
+        members.where("is_outsider")
+        .groupBy("value", "length")
+        .count()
+        .where(F.col("count") > few)
+        .observe(cost, F.sum(F.col("count").cast("double") * F.col("length")).alias("meetings"))
+        .select("value")
+    )
+    if meetings := cost.get["meetings"]:
+        tangled = materialize(
+            lookup(members, busy, ["value"], "left_semi")
+            .groupBy("node", "component", "size", "centrality")
+            .agg(F.max("left").alias("left"))
+            .join(sets.select("node", "shingles"), "node")
+        )
+        if depth := covering.best_depth(tangled, threshold, meetings):
+            tangled = tangled.repartition(shuffle_tasks(sets.sparkSession), "node")
+            relisted = _mixed_lists(covering.with_keys(tangled, threshold, depth), reached)
+            calm = lookup(members, busy, ["value"], "left_anti")
+            members = calm.unionByName(materialize(relisted))
+    return _outsiders_with_members(members, reached)
+
+
+def _mixed_lists(entries: DataFrame, reached: Reached) -> DataFrame:
+    """The entries of lists that span components, with each list's `length` and `main` component.
+
+    An entry of another component `is_outsider` if it could be linked with the most favourable one.
+    """
+    lists = (
         entries.groupBy("value")
         .agg(
             F.max(F.struct("centrality", "node", "component"))["component"].alias("main"),
             F.max("left").alias("most_left"),
             F.min("size").alias("least_size"),
-            F.ceil(F.count("*") / _BLOCK_MEMBERS).alias("blocks"),
+            F.count("*").alias("length"),
             (F.min("component") < F.max("component")).alias("mixed"),
         )
         .where("mixed")
     )
-    members = materialize(lookup(entries, mixed_lists, ["value"], "inner"))
     hopeful = reached(F.least("left", "most_left"), F.col("size"), F.col("least_size"))
-    outsiders = members.where((F.col("component") != F.col("main")) & hopeful).select(
+    is_outsider = ((F.col("component") != F.col("main")) & hopeful).alias("is_outsider")
+    members = lookup(entries, lists, ["value"], "inner")
+    return members.select(*entries.columns, "length", "main", is_outsider)
+
+
+def _outsiders_with_members(members: DataFrame, reached: Reached) -> DataFrame:
+    """Hold each list's outsiders against its members, a block of those at a time."""
+    blocks = F.ceil(F.col("length") / _BLOCK_MEMBERS)
+    outsiders = members.where("is_outsider").select(
         "value",
         F.struct("node", "component", "size", "left").alias("other"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
     )
-    blocks = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    in_blocks = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    ends = F.struct("node", "component"), F.struct("other.node", "other.component")
     return (
-        lookup(blocks, outsiders, ["value", "block"], "inner")
+        lookup(in_blocks, outsiders, ["value", "block"], "inner")
         .where("component = main OR component < other.component")
         .where(reached(F.least("left", "other.left"), F.col("size"), F.col("other.size")))
+        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
         .selectExpr(
-            "node AS a",
-            "other.node AS b",
-            "component AS component_a",
-            "other.component AS component_b",
+            "a.node AS a", "b.node AS b", "a.component AS component_a", "b.component AS component_b"
         )
         .distinct()
     )

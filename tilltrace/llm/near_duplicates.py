@@ -8,7 +8,8 @@
 
 Long lists are never expanded into pairs. A link can hide in them only between two *crowded* nodes,
 most of whose sketch lies in long lists: members of a large group of near copies, or texts that are
-mostly boilerplate. `crowds` finds the links among those exactly.
+mostly boilerplate. `crowds` names every pair of those that can matter, and they too go through the
+estimate before they are verified.
 """
 
 from __future__ import annotations
@@ -73,10 +74,14 @@ class Similarity:
         chances = (math.comb(k, n) * p**n * (1 - p) ** (k - n) for n in range(k))
         return sum(tail <= self.miss_rate for tail in accumulate(chances))
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as an exact fraction."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def reached(self, shared: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes with so many shingles in common are linked, exactly."""
-        ratio = Fraction(self.threshold).limit_denominator(1_000_000)
-        shared = shared.cast("long")
+        ratio, shared = self.ratio, shared.cast("long")
         return shared * ratio.denominator >= (size + other_size - shared) * ratio.numerator
 
 
@@ -146,13 +151,17 @@ def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
     )
     sets = materialize(_full_sets(with_texts(materialize(involved), docs), similarity))
 
-    prefixes = materialize(crowds.prefixes(sets.where("crowded"), similarity.reached))
-    pairs = pairs.union(crowds.pairs_with_hubs(prefixes, similarity.reached))
+    crowded = sets.where("crowded")
+    sketches = crowded.withColumn("sketch", F.slice("shingles", 1, similarity.sketch_size))
+    prefixes = materialize(crowds.prefixes(crowded, similarity.reached))
+    with_hubs = crowds.pairs_with_hubs(prefixes, similarity.reached)
+    pairs = pairs.union(_estimated(with_hubs, sketches, similarity))
     components = connected_components(materialize(_verified(pairs, sets, similarity)))
 
-    open_pairs, count = materialize_counted(
-        crowds.pairs_across_components(prefixes, components, similarity.reached)
+    open_pairs = crowds.pairs_across_components(
+        prefixes, sets, components, similarity.reached, similarity.ratio, similarity.short_list
     )
+    open_pairs, count = materialize_counted(_estimated(open_pairs, sketches, similarity))
     if count:
         bridges = _verified(open_pairs, sets, similarity).select("component_a", "component_b")
         bridges, count = materialize_counted(bridges.distinct().toDF("a", "b"))
@@ -242,7 +251,7 @@ def _estimated(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     sample = F.slice(F.sort_array(F.array_union("of_a", "of_b")), 1, k)
     matches = F.size(F.array_intersect(sample, F.array_intersect("of_a", "of_b")))
     plausible = matches * k >= F.size(sample) * similarity.least_matches
-    return _with_both(pairs, nodes.select("node", "sketch")).where(plausible).select("a", "b")
+    return _with_both(pairs, nodes.select("node", "sketch")).where(plausible).select(*pairs.columns)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
