@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the `labels` and
 `benchmark` tables, and works on all that the stage before it kept. All but the last return the
-columns that they were given. Odd rows are treated as `tilltrace.llm` describes.
+columns that they were given, whatever those are named, and each gives no rows for no rows.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -28,33 +28,54 @@ from tilltrace.sinks.folders import materialize_only
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk and toxic documents, and those that are too short, null and empty ones included."""
+    """Drop junk and toxic documents, and those that are too short, null and empty ones included.
+
+    A long text is judged whole, one right on a threshold stays, and repeated rows share a verdict.
+    """
     model = fit_quality_model(docs, quality_labels(spark, sf_dir))
     return unpacked(judge_quality(packed(docs, F.col("text")), model).where("kept"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id from each group of exact and near copies."""
+    """Keep the row with the least id (null last) from each group of exact and near copies.
+
+    A hash decides between texts under one id, and one of several equal rows stays. Null and
+    wordless texts are nobody's copies. Long texts are compared whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document has too, and drop documents that this leaves wordless."""
+    """Cut out what an earlier document has too, and drop documents that this leaves wordless.
+
+    Earlier means a lesser id (null first), then a hash of the text. Null and empty texts stay as
+    they are, equal rows take nothing from each other, and long texts are searched whole. If there
+    is a column `n_chars`, it is restated for the texts that were cut.
+    """
     others = F.col("doc").withField("text", F.lit("")).alias("doc")
     cut = remove_repeats(packed(docs).select("doc.doc_id", "doc.text", others))
     untouched = F.col("n_removed_words") == 0
-    n_chars = F.when(untouched, F.col("doc.n_chars")).otherwise(F.length("text"))
     left = cut.where(untouched | F.col("text").rlike(SPACED_WORD))
+    if "n_chars" not in docs.columns:
+        return unpacked(left, "text")
+    n_chars = F.when(untouched, F.col("doc.n_chars")).otherwise(F.length("text"))
     return unpacked(left.withColumn("n_chars", n_chars), "text", "n_chars")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more comes from benchmark items."""
+    """Drop documents of which a twentieth or more comes from benchmark items.
+
+    Null and empty texts stay, long ones are searched whole, and repeated rows share a verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the standing mix, adding `domain`, `n_tokens`, `epoch` and `draw`."""
+    """Draw the standing mix, adding `domain`, `n_tokens`, `epoch` and `draw`.
+
+    A null source is web text, and a null language is one of its own. Null and empty texts are
+    never drawn, a long one is drawn whole or not at all, and repeated rows are drawn together.
+    """
     return mix_sources(with_domain(docs), RECIPE)
 
 
