@@ -2,6 +2,7 @@
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality,
 toxic), `benchmark` (item_id, text) and `pages` (page_id, url). A query opens only those it needs.
+The last three take a DataFrame, and sum up an operator's output in digests for comparing runs.
 """
 
 from __future__ import annotations
@@ -12,12 +13,15 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilltrace.llm.chat import format_chats, read_loss_texts, read_turns
 from tilltrace.llm.decontamination import find_contamination
 from tilltrace.llm.language import fit_language_model, identify_languages
 from tilltrace.llm.language_model import fit_ngram_model, score_texts
 from tilltrace.llm.licenses import scan_licenses
+from tilltrace.llm.manifest import audit_edits
 from tilltrace.llm.mixing import Recipe, mix_sources
 from tilltrace.llm.near_duplicates import Similarity, group_near_duplicates
+from tilltrace.llm.periodic import collapse_periodic_runs
 from tilltrace.llm.quality import fit_quality_model, judge_quality
 from tilltrace.llm.repeats import remove_repeats
 from tilltrace.llm.tokens import longest_prefix, prefix_token_counts
@@ -197,3 +201,62 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The measures of each text, and whether it is good enough to keep."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return judge_quality(docs, fit_quality_model(docs, quality_labels(spark, folder))).drop("text")
+
+
+def chat_digests(messages: DataFrame) -> DataFrame:
+    """Format each conversation, and digest the turns and the trained text that are read back.
+
+    A SHA-256 cannot be taken in parts, so here the sequences of a conversation meet in one task.
+    """
+
+    def transcript(turn: Column) -> Column:
+        return F.concat_ws("\n", turn["role"], F.array_join(turn["texts"], ""), F.lit(""))
+
+    def digest(texts: Column) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("sequence", texts.alias("texts"))))
+        return F.sha2(F.array_join(F.flatten(in_order["texts"]), ""), 256)
+
+    read_back = format_chats(messages).select(
+        "conv_id",
+        "sequence",
+        read_turns(F.col("text")).alias("turns"),
+        read_loss_texts(F.col("text"), F.col("loss_spans")).alias("trained"),
+        F.length("text").alias("chars"),
+    )
+    return read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest(F.transform("turns", transcript)).alias("turns_sha256"),
+        F.sum(F.length(F.array_join("trained", ""))).alias("loss_chars"),
+        digest(F.col("trained")).alias("loss_sha256"),
+        F.sum("chars").alias("formatted_chars"),
+    )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Each text's number of runs, its longest one, and digests of all runs and the words kept."""
+
+    def by_merit(run: Column) -> Column:
+        return F.struct((-run["length"]).alias("shortness"), run.alias("run"))
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    single_spaced = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
+    longest = F.array_min(F.transform("runs", by_merit))["run"]
+    collapsed = collapse_periodic_runs(docs).withColumn("longest", longest)
+    return collapsed.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period AS exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced, 256).alias("collapsed_sha256"),
+    )
+
+
+def manifest_digests(docs: DataFrame, received_text: Column) -> DataFrame:
+    """Each row's place in the manifest, and whether the text received for it passes its proof."""
+    siblings = F.transform("proof", lambda step: F.concat_ws("", step["before"], step["after"]))
+    proof = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    audit = audit_edits(docs, {"text": received_text})
+    return audit.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
