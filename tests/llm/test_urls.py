@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import executed_plan, frame
+from tests.building import executed_plan, frame, rows_of
 from tests.llm.texts import Writer, with_clashes
 from tilltrace.llm.queries import URL_RULES
 from tilltrace.llm.urls import filter_urls
@@ -95,3 +97,97 @@ def test_variables_and_similar_branches_become_wildcards(result):
 def test_one_bad_page_is_too_little_but_a_bad_host_speaks_for_its_new_paths(result):
     assert values(result, "lone", "verdict") == {"allow"}
     assert values(result, "new", "verdict") == {"block"}
+
+
+def judged(spark, pages: list[tuple], rules: list[tuple] = ()):
+    rules = frame(spark, "host string, path string, verdict string", rules)
+    return filter_urls(frame(spark, "url string, label boolean", pages), rules, F.col("label"))
+
+
+def test_children_are_tested_under_their_merged_parent_and_equal_siblings_merge(spark):
+    sections = {"a.example": ("news", "spam"), "b.example": ("news", "casino", "pills")}
+    pages = [
+        (f"http://{host}/{name}/{section}/{n}", section != "news" if n < 3 else None)
+        for host, own in sections.items()
+        for name in Writer(17).words(40)
+        for section in own
+        for n in range(10)
+    ]
+    assert Counter(rows_of(judged(spark, pages), "host", "template", "verdict")) == {
+        ("a.example", "/*/news/*", "allow"): 400,
+        ("a.example", "/*/spam/*", "block"): 400,
+        ("b.example", "/*/news/*", "allow"): 400,
+        ("b.example", "/*/{casino|pills}/*", "block"): 800,
+    }
+
+
+def test_chance_among_many_small_branches_blocks_nothing(spark):
+    writer = Writer(18)
+    pages = [(f"http://a.example/{name}", writer.random() < 0.2) for name in writer.words(1500) * 5]
+    assert set(rows_of(judged(spark, pages), "template", "verdict")) == {("/*", "allow")}
+
+
+def test_of_equally_long_rules_the_longer_host_wins_and_then_block(spark):
+    rules = [("b.c", "/xy", "block"), ("a.b.c", "/", "allow")]
+    rules += [("d", "/", "allow"), ("d", "/", "block")]
+    found = judged(spark, [("x://a.b.c/xyz", None), ("x://d/", None)], rules)
+    assert rows_of(found, "rule", "verdict") == [("a.b.c/", "allow"), ("d/", "block")]
+
+
+def tally(pages: list[dict]) -> tuple[int, int]:
+    labels = [page["label"] for page in pages if page["label"] is not None]
+    return sum(labels), len(labels)
+
+
+def grow(pages: list[dict], depth: int) -> None:
+    """Write the names of a plain recursive tree into the pages, one depth after the other."""
+
+    def likelihood(bad: int, labelled: int) -> float:
+        return sum(n * math.log(n / labelled) for n in (bad, labelled - bad) if n)
+
+    pages = [page for page in pages if len(page["path"]) > depth]
+    urls, branches, sides = Counter(page["path"][depth] for page in pages), {}, defaultdict(dict)
+    for page in pages:
+        segment = page["path"][depth]
+        branches.setdefault(segment if urls[segment] >= 5 else "*", []).append(page)
+    (all_bad, total), tested = tally(pages), sum(tally(own)[1] > 0 for own in branches.values())
+    for segment, own in sorted(branches.items()):
+        bad, labelled = tally(own)
+        gain = likelihood(bad, labelled) + likelihood(all_bad - bad, total - labelled)
+        gain -= likelihood(all_bad, total)
+        differs = tested > 1 and 2 * gain >= 2.5**2 + 2 * math.log(tested - 1)
+        sides[bad * total > all_bad * labelled if differs else None][segment] = own
+    if len(sides) == 1:
+        return grow(pages, depth + 1)
+    for merged in sides.values():
+        names = [*merged] if len(merged) < 3 else [min(merged), "...", max(merged)]
+        name = "*" if "*" in merged else names[0] if len(names) == 1 else f"{{{'|'.join(names)}}}"
+        members = [page for own in merged.values() for page in own]
+        for page in members:
+            page["names"][depth] = name
+        grow(members, depth)
+
+
+def test_random_trees_equal_a_plain_recursion(spark):
+    writer, hosts, expected = Writer(19), defaultdict(list), []
+    for host in range(6):
+        leaning = defaultdict(lambda: writer.choice([0, 0, 0, -3, 1.5, 4]))
+        for _ in range(900):
+            path = writer.choices([*"uvwxyz", writer.text(1)], k=writer.randrange(4))
+            odds = math.exp(sum(leaning[step] for step in enumerate(path)) - 1)
+            label = writer.choice([None, *[writer.random() < odds / (1 + odds)] * 3])
+            hosts[f"h{host}"].append({"path": path, "label": label, "names": ["*"] * len(path)})
+    all_bad, total = tally([page for pages in hosts.values() for page in pages])
+    for host, pages in hosts.items():
+        grow(pages, 0)
+        host_bad, host_total = tally(pages)
+        for names in {tuple(page["names"]) for page in pages}:
+            bad, labelled = tally(own := [page for page in pages if page["names"] == [*names]])
+            prior = (host_bad - bad + 5 * all_bad / total) / (host_total - labelled + 5)
+            purity = pytest.approx((bad + 5 * prior) / (labelled + 5))
+            for page in own:
+                url = f"x://{host}/{'/'.join(page['path'])}?{len(expected):05}"
+                expected.append((url, page["label"], "/" + "/".join(names), purity))
+    found = judged(spark, [row[:2] for row in expected])
+    assert rows_of(found, "url", "label", "template", "purity") == sorted(expected)
+    assert len({template for _, _, template, _ in expected}) > 40

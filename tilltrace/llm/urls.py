@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tilltrace.llm.corpus import ascii_lower, packed, unpacked
+from tilltrace.operators.frames import stack
 from tilltrace.operators.skew import lookup, salted_lookup
 from tilltrace.sinks.folders import materialize
 
@@ -23,9 +24,10 @@ class Templating:
     """How templates are formed and judged.
 
     Attributes:
-        min_urls: a segment that fewer URLs of a host have at that depth is a variable.
-        min_z: a branch stays apart only if its share of bad pages differs from that of its
-            siblings by this many standard errors. The others merge into one wildcard branch.
+        min_urls: a segment that fewer URLs have under one node of the tree is a variable.
+        min_z: a branch parts from its siblings only if its share of bad pages differs from theirs
+            by this many standard errors. The bar rises with their number, as chance then has more
+            tries. Branches that do not differ from each other merge.
         prior_pages: a template's share of bad pages is smoothed with so many pages at the share
             on the rest of its host, and that in the same way with the share in the whole table.
         max_purity: templates whose smoothed share of bad pages is higher are rejected.
@@ -48,11 +50,13 @@ def filter_urls(
     `rules` has `host`, `path` and `verdict` ('allow' or 'block'). A rule fits its host and all
     subdomains if the URL's path starts with its own. The longest one wins, then the longer host,
     then 'block'. Without a rule, the URL's template decides. Templates are learned from `bad`,
-    which is true or false for labelled rows and null for the others.
+    which is true or false for labelled rows and null for the others. In a template, `*` is a
+    variable or a level that makes no difference, and `{a|b}` or `{a|...|z}` are merged branches.
 
     A URL that is null or lacks '://' has an empty host and path. Rules with a null in them are
-    ignored. Repeated rows all count. With no labels, every purity is 0. Other columns pass
-    through, unless an added one has their name. No rows give no rows.
+    ignored. Paths of any length and depth are read whole. Repeated rows all count. With no labels,
+    every purity is 0. Other columns pass through, unless an added one has their name. No rows give
+    no rows.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     located = packed(
@@ -110,45 +114,91 @@ def _totals(rows: DataFrame, key: str, *counts: str) -> DataFrame:
 
 
 def _templates(shapes: DataFrame, templating: Templating) -> DataFrame:
-    """Give each shape of path its `template`, by way of a tree with one row per shape and depth.
+    """Give each shape of path its `template`, by growing each host's merged tree from the top.
 
-    A node is a hash of the segments that lead to it, so all depths are handled in one pass.
+    Below a `node`, all branches are merged down to the first depth at which some differ. There they
+    part into the worse, the better and the ordinary ones, and each of these is a node that is
+    tested again from that depth on. A pass tests all depths at once, so the number of passes
+    follows how deeply such forks are nested, and not how long paths are.
     """
-    steps = shapes.select("*", F.posexplode_outer("shape").alias("depth", "segment"))
-    steps = steps.withColumns(
-        {"shape": F.xxhash64("shape"), "slot": F.xxhash64("host", "depth", "segment")}
+    names = F.array_repeat(F.lit(WILDCARD), F.size("shape"))
+    growing = shapes.withColumns({"node": F.xxhash64("host"), "top": F.lit(0), "names": names})
+    grown = []
+    while True:
+        differing = Observation()
+        branches = _branches(growing, templating)
+        branches = materialize(branches.observe(differing, F.expr("count_if(side != 0) AS count")))
+        if not differing.get["count"]:
+            break
+        forked = materialize(_forked(growing, branches))
+        grown.append(forked.where("top IS NULL"))
+        growing = forked.where("top IS NOT NULL")
+    template = F.concat(F.lit("/"), F.array_join("names", "/")).alias("template")
+    return stack(growing, *grown).select(*shapes.columns, template)
+
+
+def _branches(shapes: DataFrame, templating: Templating) -> DataFrame:
+    """Each `segment` at each `depth` of a node, on the worse `side` (1), the better (-1) or 0."""
+    sums = [F.sum(name).alias(name) for name in ("urls", "labelled", "bad")]
+    segment = F.when(F.col("urls") < templating.min_urls, WILDCARD).otherwise(F.col("segment"))
+    branches = (
+        shapes.select("*", F.posexplode("shape").alias("depth", "segment"))
+        .where("depth >= top")
+        .groupBy("node", "depth", "segment")
+        .agg(*sums)
+        .groupBy("node", "depth", segment.alias("segment"))
+        .agg(*sums)
+        .withColumns({"fork": F.xxhash64("node", "depth"), "tested": F.sign("labelled")})
     )
-    is_variable = (F.col("slot_urls") < templating.min_urls) & F.col("depth").isNotNull()
-    steps = _totals(steps, "slot", "urls").withColumn(
-        "segment", F.when(is_variable, WILDCARD).otherwise(F.col("segment"))
-    )
-    step = F.xxhash64("host", "depth", "segment")
-    walked = F.bit_xor(step).over(Window.partitionBy("host", "shape").orderBy("depth"))
-    steps = steps.withColumn("node", walked.bitwiseXOR(F.xxhash64("host")))
-    steps = materialize(steps.withColumn("parent", F.col("node").bitwiseXOR(step)))
+    branches = _totals(branches, "fork", "labelled", "bad", "tested")
 
-    branches = steps.groupBy("parent", "node").agg(
-        F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")
+    bad, labelled, all_bad, all_labelled = (
+        F.col(name).cast("double") for name in ("bad", "labelled", "fork_bad", "fork_labelled")
     )
-    distinct = _totals(branches, "parent", "labelled", "bad").where(_z_score() >= templating.min_z)
-    merged = lookup(steps, distinct.select("node", F.lit(True).alias("stays")), ["node"])
-    keeps_name = F.col("stays") | F.col("depth").isNull()
-    segment = F.when(keeps_name, F.col("segment")).otherwise(WILDCARD).alias("segment")
-    path = F.sort_array(F.collect_list(F.struct("depth", segment)))["segment"]
-    templates = merged.groupBy("host", F.col("shape").alias("shape_hash")).agg(
-        F.concat(F.lit("/"), F.array_join(path, "/")).alias("template")
+    # Twice the gain in log likelihood is about z squared, and holds for small counts too.
+    apart = _log_likelihood(bad, labelled) + _log_likelihood(all_bad - bad, all_labelled - labelled)
+    bar = templating.min_z**2 + 2 * F.log(F.col("fork_tested") - 1)
+    differs = 2 * (apart - _log_likelihood(all_bad, all_labelled)) >= bar
+    side = F.when(differs, F.sign(bad * all_labelled - all_bad * labelled)).otherwise(0)
+    return branches.select("node", "depth", "segment", side.cast("int").alias("side"))
+
+
+def _log_likelihood(bad: Column, labelled: Column) -> Column:
+    """That of so many labels under their own share of bad ones."""
+    terms = (F.when(n > 0, n * F.log(n / labelled)).otherwise(0) for n in (bad, labelled - bad))
+    return sum(terms)
+
+
+def _forked(shapes: DataFrame, branches: DataFrame) -> DataFrame:
+    """Move each shape below the first fork of its node. Its `top` is null if it reaches none."""
+    first_forks = branches.where("side != 0").groupBy("node").agg(F.min("depth").alias("depth"))
+    branches = materialize(lookup(branches, first_forks, ["node", "depth"], "inner"))
+    has_variable = F.bool_or(F.col("segment") == WILDCARD)
+    first, last, count = F.min("segment"), F.max("segment"), F.count("*")
+    name = (
+        F.when(has_variable, WILDCARD)
+        .when(count == 1, first)
+        .when(count == 2, F.format_string("{%s|%s}", first, last))
+        .otherwise(F.format_string("{%s|...|%s}", first, last))
+    )
+    forks = (
+        branches.groupBy("node", "depth", "side")
+        .agg(name.alias("name"), F.when(has_variable, F.col("side")).alias("variable_side"))
+        .groupBy("node", "depth")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("side", "name"))).alias("name_of"),
+            F.max("variable_side").alias("variable_side"),
+        )
     )
-    hashed = shapes.withColumn("shape_hash", F.xxhash64("shape"))
-    return materialize(hashed.join(templates, ["host", "shape_hash"]))
+    placed = lookup(shapes, forks, ["node"]).withColumn("segment", F.get("shape", "depth"))
+    placed = lookup(placed, branches.drop("depth"), ["node", "segment"])
+    side, top = F.coalesce("side", "variable_side"), F.expr("if(segment IS NULL, NULL, depth)")
 
+    def renamed(name: Column, depth: Column) -> Column:
+        return F.when(depth == top, F.col("name_of")[side]).otherwise(name)
 
-def _z_score() -> Column:
-    """The two-proportion test of a branch against its siblings; null if either has no labels."""
-    own, others = F.col("labelled"), F.col("parent_labelled") - F.col("labelled")
-    gap = F.try_divide("bad", own) - F.try_divide(F.col("parent_bad") - F.col("bad"), others)
-    pooled = F.try_divide("parent_bad", "parent_labelled")
-    variance = pooled * (1 - pooled) * F.try_divide(own + others, own.cast("double") * others)
-    return F.try_divide(F.abs(gap), F.sqrt(variance))
+    below = {"node": F.xxhash64("node", side), "top": top, "names": F.transform("names", renamed)}
+    return placed.withColumns(below).select(*shapes.columns)
 
 
 def _judged(shapes: DataFrame, templating: Templating) -> DataFrame:
