@@ -6,6 +6,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.building import rows_of
@@ -37,7 +39,7 @@ def ngrams(text: str | None, order: int) -> list[tuple]:
     return [(order, *tokens[max(0, at - order + 1) : at + 1]) for at in range(1, len(tokens))]
 
 
-def brute_force(text: str | None, counts: Counter, order: int) -> tuple:
+def brute_force(text: str | None, counts: Counter, order: int, noise: float) -> tuple:
     def rounded(ngram: tuple) -> float:
         return counts[ngram] and 1.5 * 2 ** (counts[ngram].bit_length() - 1) - 0.5
 
@@ -48,8 +50,9 @@ def brute_force(text: str | None, counts: Counter, order: int) -> tuple:
     for before, own in zip([[(1, END)] * order, *columns], columns, strict=False):
         probability = (rounded(own[0]) + 0.1) / mass
         for context, ngram in zip(before, own[1:], strict=False):
-            if counts[context]:
-                probability = 0.4 * rounded(ngram) / rounded(context) + 0.6 * probability
+            if seen := rounded(context):
+                weight = 0.4 * seen / (seen + noise)
+                probability = weight * rounded(ngram) / (seen + noise) + (1 - weight) * probability
         score += math.log10(probability)
     exact = [counts[own[0]] for own in columns]
     base = sum(math.log10((count + 0.1) / mass) for count in exact)
@@ -72,7 +75,8 @@ def test_both_routes_give_the_scores_of_quantised_counts(
     counts = Counter(g for _, text in TRAINING for order in (1, 2, 3) for g in ngrams(text, order))
     docs = documents(cluster_like, SCORED)
     found = rows_of(score_texts(docs, roomy_model, max_broadcast_bytes=max_broadcast_bytes))
-    expected = [(doc_id, *brute_force(text, counts, 3)) for doc_id, text in SCORED]
+    noise = roomy_model.false_successors
+    expected = [(doc_id, *brute_force(text, counts, 3, noise)) for doc_id, text in SCORED]
     expected.sort(key=lambda row: (row[0] is not None, row))
     for row, wanted in zip(found, expected, strict=True):
         assert row[0] == wanted[0] and row[1:-1] == pytest.approx(wanted[1:], rel=1e-9)
@@ -88,6 +92,27 @@ def test_a_flood_of_copies_is_scored_in_bounded_bundles(cluster_like, roomy_mode
     assert rows_of(shuffled) == rows_of(score_texts(docs, roomy_model))
 
 
+def test_at_the_default_size_the_filters_errors_stay_small(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    training, held_out = docs.where("doc_id % 50 != 0"), docs.where("doc_id % 50 = 0")
+    model = fit_ngram_model(training)
+    counts = Counter(g for row in training.collect() for n in (1, 2) for g in ngrams(row.text, n))
+    noise, texts = model.false_successors, dict(rows_of(held_out, "doc_id", "text"))
+    for row in score_texts(held_out, model).collect():
+        exact = brute_force(texts[row.doc_id], counts, 2, noise)[-1]
+        assert row.perplexity == pytest.approx(10 ** (-exact / row.n_tokens), rel=0.06)
+
+    words = [ngram[1] for ngram, _ in counts.most_common() if ngram[0] == 1]
+    shards = model.shards.select("shard", "blocks", "n_types", "bits", "words", "counts").collect()
+    arrays = language_model._assembled([row[:3] for row in shards], shards, model.n_tokens)
+    mass = model.n_tokens + 0.1 * (model.n_types + 1)
+    for context in (words[0], words[100], words[5000], words[-1]):
+        keys, starts = language_model._ngram_keys(pa.array(f"{context} {w}" for w in words), 2)
+        levels = np.stack([language_model._probe(arrays, model.n_shards, row)[0] for row in keys])
+        following = language_model._smoothed(levels, starts, mass, 0.4, noise)[starts + 1]
+        assert 0.8 < following.sum() < 1.25
+
+
 def test_held_out_text_is_likelier_than_its_own_words_shuffled(spark):
     fluent = sentences(3, 20)
     shuffled = [" ".join(random.Random(4).sample(text.split(), 31)) for text in fluent]

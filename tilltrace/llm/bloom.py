@@ -6,6 +6,7 @@ once (Putze, Sanders and Singler, 2007).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -43,6 +44,14 @@ def contains(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return bits[blocks] & masks == masks
 
 
+def false_positive_rate(bits_per_key: float) -> float:
+    """The share of absent keys that a filter lets through. Keys per block follow a Poisson law."""
+    load = 64 / bits_per_key
+    chances = ((n, math.exp(n * math.log(load) - load - math.lgamma(n + 1))) for n in range(200))
+    filled = ((1 - (63 / 64) ** (_BITS_SET_PER_KEY * n), chance) for n, chance in chances)
+    return sum(share**_BITS_SET_PER_KEY * chance for share, chance in filled)
+
+
 @contextmanager
 def broadcast_sieve(digests: DataFrame, count: int) -> Iterator[Broadcast]:
     """A filter of a column of about `count` digests, built by Spark and sent to all workers.

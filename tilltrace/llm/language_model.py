@@ -45,6 +45,7 @@ class NgramModel:
     """A fitted model: a table of `shards`, and the figures that scoring needs.
 
     A shard holds a range of the keys: its part of the filter, and the exact counts of its words.
+    `false_successors` is about how many known words the filter wrongly has after any context.
     """
 
     shards: DataFrame
@@ -53,6 +54,7 @@ class NgramModel:
     n_tokens: int
     n_types: int
     n_bytes: int
+    false_successors: float
 
 
 def fit_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 10) -> NgramModel:
@@ -104,7 +106,8 @@ def fit_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 10) -
     )
     totals = shards.agg(F.sum("n_tokens"), F.sum("n_types"), F.sum("blocks")).first()
     n_tokens, n_types, blocks = (total or 0 for total in totals)
-    return NgramModel(shards, n_shards, order, n_tokens, n_types, 8 * blocks + 16 * n_types)
+    n_bytes, noise = 8 * blocks + 16 * n_types, n_types * bloom.false_positive_rate(bits_per_entry)
+    return NgramModel(shards, n_shards, order, n_tokens, n_types, n_bytes, noise)
 
 
 def score_texts(
@@ -116,7 +119,9 @@ def score_texts(
     """Each row's `doc_id`, `n_tokens`, `n_known`, `unigram_score`, `score` and `perplexity`.
 
     `score` is the log10 probability of the text. Each order's relative frequency, read from the
-    filter, gets `context_weight` and the next lower order the rest (Jelinek-Mercer smoothing).
+    filter, gets `context_weight` and the next lower order the rest (Jelinek-Mercer smoothing). The
+    filter's false positives are counted into each context, and its weight shrinks by their share,
+    so the probabilities after a context add up to about 1 however rare it is.
     `unigram_score` is the same from exact word counts alone, and `n_known` counts the tokens that
     the model has seen. A model of no texts knows only the unknown word, and scores every text 0.
     A null or empty text is scored as its end mark, a long one whole, and repeated rows each get
@@ -128,13 +133,14 @@ def score_texts(
     if not 0 <= context_weight < 1:
         raise ValueError("context_weight must lie in [0, 1)")
     order, mass = model.order, model.n_tokens + PSEUDOCOUNT * (model.n_types + 1)
+    noise = model.false_successors
 
     def score(batch: pa.RecordBatch, answers: _Answers) -> dict:
         keys, starts = _ngram_keys(batch["text"], order)
         distinct, places = np.unique(keys, return_inverse=True)
         levels, exact = answers(distinct)
         exact = exact[places[0]]
-        smoothed = _smoothed(levels[places], starts, mass, context_weight)
+        smoothed = _smoothed(levels[places], starts, mass, context_weight, noise)
         return {
             "row": batch["row"],
             "n_tokens": np.diff(starts, append=len(exact)),
@@ -253,7 +259,9 @@ def _probe(arrays: tuple, n_shards: int, keys: np.ndarray) -> tuple[np.ndarray,
     return levels, exact
 
 
-def _smoothed(levels: np.ndarray, starts: np.ndarray, mass: float, weight: float) -> np.ndarray:
+def _smoothed(
+    levels: np.ndarray, starts: np.ndarray, mass: float, weight: float, noise: float
+) -> np.ndarray:
     """The smoothed probability of each token, from the levels of the n-grams that end in it."""
     # A level stands for the middle of the counts that it covers.
     middles = np.append(0.0, 1.5 * 2.0 ** np.arange(64) - 0.5)
@@ -265,8 +273,9 @@ def _smoothed(levels: np.ndarray, starts: np.ndarray, mass: float, weight: float
         contexts[starts] = texts_seen
         # No n-gram is more frequent than its parts, which undoes many false positives.
         counts = np.minimum(middles[longer], np.minimum(contexts, counts))
-        mixed = weight * counts / np.maximum(contexts, 1) + (1 - weight) * probabilities
-        probabilities = np.where(contexts > 0, mixed, probabilities)
+        apparent = np.maximum(contexts, 1) + noise
+        trust = weight * contexts / apparent
+        probabilities = trust * counts / apparent + (1 - trust) * probabilities
     return probabilities
 
 
