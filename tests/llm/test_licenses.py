@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from tests.llm.texts import Writer, assert_same_bag, bare_words, documents, odd_rows, runs
-from tilltrace.llm.license_templates import NAMES, NOTICES
+from tilltrace.llm.license_templates import NAMES, NOTICES, Template
 from tilltrace.llm.licenses import scan_licenses
 
 WRITER = Writer(7)
@@ -18,6 +20,10 @@ TEXTS = {
     102: " ".join([*GRANT[35:], *GRANT[:35]]),
     103: "All rights reserved. All rights reserved. Licensed under CC BY-NC 3.0",
     104: "mit license " * 2000,
+    105: "Creative Commons Attribution-NonCommercial 3.0 Unported License",
+    106: "// SPDX-License-Identifier: GPL-3.0-only",
+    107: "SPDX-License-Identifier: CC-BY-NC-SA-4.0 # SPDX-License-Identifier: LGPL-2.1-or-later",
+    108: "SPDX-License-Identifier: EPL-2.0",
     **{200 + n: " ".join(WRITER.choices(SOUP, k=n * 10)) for n in range(30)},
 }
 ROWS = [*TEXTS.items(), (104, TEXTS[104]), (None, "MIT license"), *odd_rows()]
@@ -66,3 +72,56 @@ def test_the_same_words_in_another_order_are_no_notice(notices):
 
 def test_notices_in_a_row_stay_apart(notices):
     assert [span.label for span in notices[103]] == ["all-rights-reserved"] * 2 + ["cc-by-nc"]
+
+
+def test_earlier_versions_and_spdx_tags_are_known_and_an_unknown_tag_gets_no_label(notices):
+    labels = [[span.label for span in notices[n]] for n in range(105, 109)]
+    assert labels == [["cc-by-nc"], ["gpl"], ["cc-by-nc-sa", "lgpl"], []]
+
+
+def test_of_equally_similar_spans_the_longest_stays_and_then_the_first_label(spark):
+    wordings = {"z": "one two three four", "a": "one two three", "c": "x y z", "b": "x y z"}
+    docs = documents(spark, [(1, "one two three four and x y z")])
+    spans = scan_licenses(docs, [Template(*pair) for pair in wordings.items()]).first().spans
+    assert [span.label for span in spans] == ["z", "b"]
+
+
+def edit_distance(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for done, letter in enumerate(one, start=1):
+        above, row = row, [done]
+        for at, rival in enumerate(other):
+            row.append(min(row[at] + 1, above[at + 1] + 1, above[at] + (letter != rival)))
+    return row[-1]
+
+
+def plain_spans(words: list[str], template: list[str]) -> list[tuple]:
+    """Compare every 3-gram with every 3-gram, and follow the diagonals of the equal ones."""
+    grams, bands, spans = runs(template, 3), [], []
+    pairs = product(enumerate(runs(words, 3)), enumerate(grams))
+    for vote in sorted((at - place, at, place) for (at, a), (place, b) in pairs if a == b):
+        if not bands or vote[0] - bands[-1][-1][0] > min(10, len(template) // 5):
+            bands.append([])
+        bands[-1].append(vote)
+    for _, starts, places in (zip(*band, strict=True) for band in bands):
+        texts = " ".join(words[min(starts) : max(starts) + 3]), " ".join(template)
+        similarity = 1 - edit_distance(*texts) / max(map(len, texts))
+        if len(set(places)) / len(grams) >= 0.4 and similarity >= 0.8:
+            spans.append((min(starts), max(starts) + 3, "x", False, pytest.approx(similarity)))
+    return spans
+
+
+def test_edited_notices_equal_a_plain_vote_on_diagonals(spark):
+    writer = Writer(20)
+    template, texts = writer.words(30), []
+    for _ in range(120):
+        words = template + writer.words(10) + template
+        for _ in range(writer.randrange(10)):
+            at = writer.randrange(len(words))
+            words[at : at + writer.randrange(3)] = writer.words(writer.choice([0, 1, 1, 2, 7]))
+        texts.append(words)
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = scan_licenses(docs, [Template("x", " ".join(template))]).orderBy("doc_id").collect()
+    expected = [plain_spans(words, template) for words in texts]
+    assert [[*map(tuple, row.spans)] for row in found] == expected
+    assert set(map(len, expected)) == {0, 1, 2}

@@ -7,11 +7,17 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording and its label. An `exact` one, such as a licence's name, allows no change."""
+    """A wording and its label.
+
+    Attributes:
+        exact: it allows no change, and every place of it is reported, as for a licence's name.
+        verbatim: it allows no change either, but gives way to a longer wording in the same place.
+    """
 
     label: str
     text: str
     exact: bool = False
+    verbatim: bool = False
 
 
 # The names of the three most common licences.
@@ -31,6 +37,12 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+# How the names of the versions of those licences end. Before 4.0 they said "NoDerivs".
+_EARLIER_VERSIONS = ("2.0 Generic", "2.5 Generic", "3.0 Unported")
+
+# How the SPDX identifiers of licences begin. In lower case, these are their labels.
+_SPDX_FAMILIES = ("AGPL", "Apache", "BSD", "CC0", "GPL", "ISC", "LGPL", "MIT", "MPL", "Unlicense")
+
 _GNU = {"gpl": "General", "lgpl": "Lesser General", "agpl": "Affero General"}
 
 # The standard notices, or opening grants, of public licences.
@@ -89,5 +101,17 @@ NOTICES = (
             f"Creative Commons {long} 4.0 International License",
         )
     ),
+    *(
+        Template(
+            f"cc-{short.lower()}",
+            f"Creative Commons {long.replace('NoDerivatives', 'NoDerivs')} {version} License",
+        )
+        for short, long in _CREATIVE_COMMONS.items()
+        for version in _EARLIER_VERSIONS
+    ),
+    *(
+        Template(family.lower(), f"SPDX-License-Identifier: {family}", verbatim=True)
+        for family in (*_SPDX_FAMILIES, *(f"CC-{short}" for short in _CREATIVE_COMMONS))
+    ),
     Template("all-rights-reserved", "All rights reserved"),
 )

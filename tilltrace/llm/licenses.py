@@ -84,7 +84,8 @@ def _words(text: str) -> Column:
 
 def _wordings(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     rows = [{"template": number, **vars(template)} for number, template in enumerate(templates)]
-    fields = {"template": "int32", "label": "string", "text": "string", "exact": "bool"}
+    fields = {"template": "int32", "label": "string", "text": "string"}
+    fields |= {"exact": "bool", "verbatim": "bool"}
     return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(fields)))
 
 
@@ -166,9 +167,12 @@ def _verified(candidates: DataFrame, wordings: DataFrame, matching: Matching) ->
     spans = lookup(candidates.select("row", F.inline(quotes)), wanted, ["template"], "inner")
     edits = F.levenshtein("found", "text")
     similarity = 1 - edits / F.greatest(F.length("found"), F.length("text"))
-    return spans.select(
-        "row", "first_word", "stop_word", "label", "exact", similarity.alias("similarity")
-    ).where(F.col("similarity") >= F.when(F.col("exact"), 1).otherwise(matching.min_similarity))
+    needed = F.when(F.col("exact") | F.col("verbatim"), 1).otherwise(matching.min_similarity)
+    return (
+        spans.withColumn("similarity", similarity)
+        .where(F.col("similarity") >= needed)
+        .select("row", "first_word", "stop_word", "label", "exact", "similarity")
+    )
 
 
 def _best(spans: DataFrame) -> DataFrame:
