@@ -72,10 +72,12 @@ def fit_language_model(
 
     Each machine is fitted in a task of its own, on a repeatable sample of at most
     `examples_per_class` whole texts from either side. `cost` is the price of a margin error.
+    Repeated rows count once, so a flood of copies does not crowd out the rest of its language.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.select(row_key(), whole_text(), F.col("lang").cast("string"))
-    sizes = dict(usable.groupBy("lang").count().take(MAX_MACHINES + 2))
+    distinct_rows = F.approx_count_distinct(F.xxhash64("row"))
+    sizes = dict(usable.groupBy("lang").agg(distinct_rows).take(MAX_MACHINES + 2))
     family_of = {lang: family for family, members in families.items() for lang in members}
     grouped = defaultdict(list)
     for lang in sorted(sizes):
