@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,35 @@ def test_a_shortage_goes_to_siblings_before_it_goes_to_other_branches(spark):
     ]
 
 
+def plain_budgets(supplies: dict, weights: dict, tokens: float, path: tuple = ()) -> dict:
+    """Fill the children that cannot take their share, and share the rest out again."""
+    if path in supplies:
+        return {path: tokens}
+    supply, shares = Counter(), {}
+    for leaf, size in supplies.items():
+        if leaf[: len(path)] == path:
+            supply[leaf[: len(path) + 1]] += size
+    while left := supply.keys() - shares.keys():
+        rate = (tokens - sum(shares.values())) / sum(weights[child] for child in left)
+        full = {child: supply[child] for child in left if supply[child] <= rate * weights[child]}
+        shares |= full or {child: rate * weights[child] for child in left}
+    below = (plain_budgets(supplies, weights, share, child) for child, share in shares.items())
+    return {leaf: budget for budgets in below for leaf, budget in budgets.items()}
+
+
+@pytest.mark.parametrize("share", [0.1, 0.8])
+def test_budgets_of_a_random_tree_equal_a_plain_recursion(spark, share):
+    chance = random.Random(21)
+    leaves = chance.sample(list(product("abcd", "efg", "hijk")), 30)
+    supplies = {leaf: int(10 ** chance.uniform(1, 5)) for leaf in leaves}
+    weights = {leaf[:depth]: chance.randint(1, 9) for leaf in leaves for depth in (1, 2, 3)}
+    recipe = Recipe(weights, tokens=int(share * sum(supplies.values())), max_epochs=1)
+    docs = documents(spark, [(1, "", *leaf, n) for leaf, n in supplies.items()], f"{TREE}, n int")
+    found = {row[:3]: row[-1] for row in rows_of(leaf_budgets(docs, recipe, F.col("n")))}
+    # Each of the three levels rounds to whole tokens.
+    assert found == pytest.approx(plain_budgets(supplies, weights, recipe.tokens), abs=3)
+
+
 def test_each_leaf_gives_the_shortest_prefix_that_fills_its_budget(cluster_like, monkeypatch):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
     chance = random.Random(10)
@@ -52,6 +82,7 @@ def test_each_leaf_gives_the_shortest_prefix_that_fills_its_budget(cluster_like,
     texts = [(n, "w " * chance.randrange(40)) for n in range(900)]
     rows = [(*row, "web", chance.choice(["en", None]), chance.choice(sources)) for row in texts]
     rows += [(*row, None, "en", "odd") for row in odd_rows() if row[0] != -4]
+    rows += [(*row, None, "en", "long") for row in odd_rows() if row[0] == -4]
     docs = documents(cluster_like, rows, TREE)
     recipe = Recipe({("web",): 30}, tokens=19_001, max_epochs=2.5, seed=7)
     budgets = {row[:3]: row[-1] for row in rows_of(leaf_budgets(docs, recipe))}

@@ -12,8 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tests.building import rows_of
 from tests.comparing import assert_matches_sql
-from tests.llm.texts import Writer, documents, odd_rows
+from tests.llm.texts import Writer, assert_same_bag, documents, odd_rows, spaced_words
 from tilltrace.llm import queries
 from tilltrace.sinks.folders import materialize
 
@@ -114,3 +115,20 @@ def test_each_stage_of_the_pipeline_takes_out_what_was_planted_for_it(spark, tmp
     assert len(mixed) == docs.count() and all(row.n_chars == len(row.text) for row in mixed)
     assert [row.doc_id for row in mixed if passage[200:400] in row.text] == [103]
     assert set(prose) <= {row.text for row in mixed}
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("near_dedup", set(odd_rows())),
+        ("substring_dedup", odd_rows()),
+        ("decontamination", odd_rows()),
+        ("mixing", [row for row in odd_rows() if spaced_words(row[1])]),
+    ],
+)
+def test_a_later_stage_takes_odd_rows_and_needs_no_length_column(spark, sample, name, expected):
+    rows = [(*row, None, None) for row in odd_rows()]
+    docs = documents(spark, rows, ", lang string, source string")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample)
+    assert result.columns[: len(docs.columns)] == docs.columns
+    assert_same_bag(rows_of(result, "doc_id", "text"), expected)

@@ -148,7 +148,7 @@ def tangled_corpus() -> list[tuple]:
 def words_left_by_a_plain_loop(rows: list[tuple], size: int) -> list[list[str]]:
     earliest, left = {}, []
     for doc_id, text in rows:
-        words, cut, first = spaced_words(text), set(), 0
+        words, cut, first = spaced_words(lowered(text)), set(), 0
         units = [("window", at, at + size) for at in range(len(words) - size + 1)]
         for line in filter(None, map(spaced_words, text.split("\n"))):
             units.append(("line", first, first := first + len(line)))
@@ -156,7 +156,7 @@ def words_left_by_a_plain_loop(rows: list[tuple], size: int) -> list[list[str]]:
             where, at = earliest.setdefault((kind, *words[start:stop]), (doc_id, start))
             if where != doc_id or start - at >= stop - start:
                 cut.update(range(start, stop))
-        left.append([word for at, word in enumerate(words) if at not in cut])
+        left.append([word for at, word in enumerate(spaced_words(text)) if at not in cut])
     return left
 
 

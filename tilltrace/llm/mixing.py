@@ -51,9 +51,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None)
     """The mix: one row for each document and `epoch` (from 0) in which it is drawn.
 
     A leaf's documents are lined up epoch after epoch, each epoch in its own seeded order, and the
-    shortest prefix of that line that fills the leaf's budget is taken. Documents stay whole, so
-    the last one may overshoot. Sorting by `epoch` and `draw` gives the order. The result depends
-    on the seed alone, and not on how the rows are partitioned.
+    shortest prefix of that line that fills the leaf's budget is taken. Documents stay whole,
+    however long they are, so the last one may overshoot. Sorting by `epoch` and `draw` gives the
+    order. The result depends on the seed alone, and not on how the rows are partitioned.
 
     `n_tokens` gives a document's size, by default its words, and is added as a column. Documents
     without tokens are never drawn. Copies of one row all count, and are drawn together. A null
