@@ -33,7 +33,7 @@ def chained(chain: list[str]) -> list[tuple]:
 
 def calls_of(monkeypatch, name: str) -> list:
     calls, function = [], getattr(graphs, name)
-    monkeypatch.setattr(graphs, name, lambda rows: calls.append(name) or function(rows))
+    monkeypatch.setattr(graphs, name, lambda *rows: calls.append(rows) or function(*rows))
     return calls
 
 
@@ -54,7 +54,7 @@ def test_a_long_chain_is_one_cluster_found_in_few_passes(spark, chain, monkeypat
 def test_a_visitor_is_found_at_any_distance_and_the_least_phone_wins_a_tie(
     spark, chain, monkeypatch
 ):
-    passes = calls_of(monkeypatch, "materialize")
+    passes = calls_of(monkeypatch, "_improvements")
     known = [(chain[0], "a", "id0"), (chain[598], "a", "id598"), (chain[0], "b", "id0")]
     asked = [(chain[299], "a"), (chain[300], "a"), (chain[599], "b"), (chain[1], "c")]
     orders = frame(spark, "phone string, site string", asked)
@@ -65,7 +65,27 @@ def test_a_visitor_is_found_at_any_distance_and_the_least_phone_wins_a_tie(
         (chain[599], chain[0], 599),
         (chain[1], None, None),
     }
-    assert len(passes) <= 14
+    assert len(passes) <= 13
+
+
+def test_a_ladder_pays_only_for_its_frontier(spark, monkeypatch):
+    def both_ways(edges: list[tuple]) -> list[tuple]:
+        return [*edges, *(edge[::-1] for edge in edges)]
+
+    rungs = [(2 * n, 2 * n + 1) for n in range(12)]
+    rails = [(n, n + 2) for n in range(22)]
+    unrelated, settled = ([(hub, hub + n) for n in range(1, 500)] for hub in (1000, 2000))
+    arcs = frame(spark, "node int, next int", both_ways(rungs + rails + unrelated + settled))
+    origins = frame(spark, "node int, search string", [(0, "a"), (1000, "a"), (2000, "a")])
+    targets = frame(spark, "node int, search string", [(23, "a"), (1001, "b"), (2001, "a")])
+
+    passes = calls_of(monkeypatch, "_improvements")
+    found = graphs.nearest_origins(arcs, origins, targets)
+    assert rows_of(found) == [(23, "a", 12, 0), (2001, "a", 1, 2000)]
+    offered, known = ([rows_of(call[side], "node") for call in passes] for side in (0, 1))
+    assert not any((1000,) in nodes for nodes in known)
+    assert all(len(nodes) < 20 for nodes in offered[2:])
+    assert all(len(nodes) < 40 for nodes in known[8:]) and len(known) > 8
 
 
 def test_paths_through_a_tangled_graph_match_their_definition(spark, awkward):

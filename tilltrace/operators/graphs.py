@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilltrace.operators.frames import stack
+from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.operators.skew import lookup
 from tilltrace.sinks.folders import materialize, materialize_counted
 
+_VISIT, _SCOPE = ["node", "search"], ["component", "search"]
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` at either end (`a`, `b`) of an edge the label of its `component`.
@@ -50,37 +56,73 @@ def _least_neighbour(arcs: DataFrame, seed: int) -> DataFrame:
     return arcs.groupBy("node").agg(least["component"].alias("component"))
 
 
-def nearest_origins(arcs: DataFrame, origins: DataFrame) -> DataFrame:
-    """For each `node` and `search`, the fewest `hops` from an origin, and the least such `origin`.
+def nearest_origins(arcs: DataFrame, origins: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each target in reach, the fewest `hops` from an origin, and the least such `origin`.
+
+    `origins` and `targets` have a `node` and the `search` that starts or ends there. `arcs` are
+    distinct and stored, and lead from `node` to `next`. A search runs only in components that hold
+    one of its targets.
 
-    `origins` has a `node` and the `search` that starts there. `arcs` are distinct and stored, and
-    lead from `node` to `next`. Each pass offers the distances that last improved to the nodes one
-    step on, until none improves. Along unbranched chains the steps double in length with every
-    pass, so a chain of n nodes takes about log2(n) passes. Elsewhere a pass gains one hop.
+    Each pass offers the distances that last improved to the nodes one step on, and writes only
+    those that improve in turn. Along unbranched chains the steps double in length with every pass,
+    so a chain of n nodes takes about log2(n) passes. Elsewhere a pass gains one hop. After 8, 16,
+    32, ... passes, components whose targets are settled leave the search and are not read again.
     """
+    components = connected_components(arcs.toDF("a", "b"))
+    unsettled = materialize(targets.join(components, "node"))
+    starts = origins.selectExpr(*_VISIT, "(0 AS hops, node AS origin) AS best")
+    frontier = materialize(_within(starts.join(components, "node"), unsettled, _SCOPE))
+
     steps = arcs.selectExpr("node", "next", "1 AS length")
     jumps = arcs.selectExpr("node", "next", "1 AS length", "next AS first", "node AS last")
-    inside_chains = materialize(arcs.groupBy("node").count().where("count = 2").select("node"))
-    reached = origins.selectExpr("node", "search", "0 AS hops", "node AS origin", "true AS is_new")
-    offers = _offers(reached, steps)
-    while True:
-        best = F.min(F.struct("hops", "origin", "is_new")).alias("best")
-        merged = reached.withColumn("is_new", F.lit(False)).union(offers)
-        reached = materialize(
-            merged.groupBy("node", "search").agg(best).select("node", "search", "best.*")
-        )
-        frontier = reached.where("is_new")
-        if frontier.isEmpty():
-            return reached.drop("is_new")
+    inside_chains = arcs.groupBy("node").count().where("count = 2").join(components, "node")
+    inside_chains = materialize(_within(inside_chains, frontier, ["component"]).select("node"))
+    known, answers, offers = [frontier], [], _offers(frontier, steps)
+    for passes in count(1):
+        frontier, improved = materialize_counted(_improvements(offers, stack(*known)))
+        if not improved:
+            break
+        known.append(frontier)
+        if passes >= 8 and passes.bit_count() == 1:
+            # Every path of no more hops than there were passes has been found.
+            reached = _shortest(stack(*known).join(unsettled, _VISIT, "left_semi"))
+            answers.append(materialize(reached.where(F.col("best.hops") <= passes)))
+            unsettled = materialize(unsettled.join(answers[-1], _VISIT, "left_anti"))
+            known = [materialize(_shortest(_within(stack(*known), unsettled, _SCOPE)))]
+            frontier = materialize(_within(frontier, unsettled, _SCOPE))
+            active = _within(components, frontier, ["component"])
+            steps = materialize(lookup(steps, active, ["node"], "left_semi"))
         offers = _offers(frontier, steps)
         if jumps is not None and (jumps := _doubled(jumps, inside_chains)) is not None:
-            offers = offers.union(_offers(reached, jumps))
-            steps = steps.union(jumps.select(*steps.columns))
+            offers = stack(offers, _offers(stack(*known), jumps))
+            steps = stack(steps, jumps.select(*steps.columns))
+    answers.append(_shortest(stack(*known).join(unsettled, _VISIT, "left_semi")))
+    return stack(*answers).select(*_VISIT, "best.*")
+
+
+def _within(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+    return lookup(rows, others.select(*key).distinct(), key, "left_semi")
 
 
 def _offers(reached: DataFrame, steps: DataFrame) -> DataFrame:
     return lookup(steps, reached, ["node"], "inner").selectExpr(
-        "next AS node", "search", "hops + length AS hops", "origin", "true AS is_new"
+        "next AS node", *_SCOPE, "(best.hops + length AS hops, best.origin AS origin) AS best"
+    )
+
+
+def _shortest(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("node", *_SCOPE).agg(F.min("best").alias("best"))
+
+
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The best offers that beat what is known. Of that, little else is shuffled."""
+    rivals = prefilter_by_keys(known, offers, key=_VISIT).withColumnRenamed("best", "rival")
+    return (
+        stack(offers, rivals)
+        .groupBy("node", *_SCOPE)
+        .agg(F.min("best").alias("best"), F.min("rival").alias("rival"))
+        .where("rival IS NULL OR best < rival")
+        .drop("rival")
     )
 
 
@@ -91,9 +133,9 @@ def _doubled(jumps: DataFrame, inside_chains: DataFrame) -> DataFrame | None:
     """
     onward = lookup(jumps, inside_chains, ["node"], "left_semi")
     onward = onward.select(F.col("node").alias("next"), F.struct("*").alias("onward"))
-    doubled, count = materialize_counted(
+    doubled, left = materialize_counted(
         lookup(jumps, onward, ["next"], "inner")
         .where("onward.first != last AND onward.next != node")
         .selectExpr("node", "onward.next", "2 * length AS length", "first", "onward.last")
     )
-    return doubled if count else None
+    return doubled if left else None

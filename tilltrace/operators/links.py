@@ -72,9 +72,9 @@ def attribute_through_links(
     searched_sites = wanted.select("site").distinct()
     known = lookup(keys.where("cid IS NOT NULL"), searched_sites, ["site"], "left_semi")
     links = materialize(phone_links(phone_id_pairs(touches, length), max_phones))
-    nearest = nearest_origins(
-        materialize(_arcs(links, wanted)), known.selectExpr("phone AS node", "site AS search")
-    ).toDF("phone", "site", "hops", "via_phone")
+    ends = (rows.selectExpr("phone AS node", "site AS search") for rows in (known, wanted))
+    nearest = nearest_origins(materialize(_arcs(links, wanted)), *ends)
+    nearest = nearest.toDF("phone", "site", "hops", "via_phone")
     ids = known.withColumnRenamed("phone", "via_phone")
     found = lookup(wanted.join(nearest, list(KEY)), ids, ["via_phone", "site"], "inner")
     return wanted.join(found, list(KEY), "left").select("site", "phone", "via_phone", "hops", "cid")
