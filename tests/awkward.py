@@ -75,6 +75,13 @@ class _Maker(random.Random):
         day = self.maybe(self.day())
         return view, day, session, self.visitor(), category, label, self.instant()
 
+    def server_hit(self) -> tuple:
+        served = at("2024-01-30") + self.randrange(-20, 20) * timedelta(minutes=15)
+        site = self.choice([*_PLAIN_SITES, *_PLAIN_SITES, "A.example", None])
+        visitor = self.visitor() if self.random() < 0.5 else f"v{self.randrange(12)}"
+        tick = self.choice([-1, 0, 0, 1]) * _TICK
+        return served + tick, site, visitor, self.choice(_CATEGORIES), self.key()[0]
+
     def attempt(self) -> tuple:
         sent_at = at("2024-01-31") + timedelta(seconds=150 * self.randrange(-40, 40))
         status = self.choice([200, 200, 200, 204, 500, None])
@@ -82,6 +89,17 @@ class _Maker(random.Random):
         error = None if status else self.choice(["timeout", "reset\nby peer"])
         return sent_at, *event, self.choice(_DOCS[:12]), self.choice([1, 1, 2]), status, error
 
+    def review(self, number: int) -> tuple:
+        return number, at("2024-02-20") + self.choice([-_TICK, -_TICK, timedelta(0), timedelta(3)])
+
+    def visitor_review(self, number: int) -> tuple:
+        verdict = self.choice(["customer", "customer", "staff", "robot", None])
+        return *self.review(number), self.visitor(), verdict
+
+    def match_review(self, number: int) -> tuple:
+        order, touch = self.key()[::-1], self.key()[::-1]
+        return *self.review(number), *order, *touch, self.choice([True, True, False, None])
+
     def cell(self, name: str | None) -> str:
         if name and name.endswith("date"):
             return self.choice([f"{self.day():%Y%m%d}"] * 6 + ["20240230", "2024-01-15", "", "1"])
@@ -145,4 +163,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "web_events": loaded(make.hit, 900),
         "report_responses": make.with_copies([a for n in range(90) for a in make.answers(n)]),
         "delivery_log": make.with_copies([make.attempt() for _ in range(400)]),
+        "server_hits": make.with_copies([make.server_hit() for _ in range(1500)]),
+        "visitor_reviews": make.with_copies([make.visitor_review(n) for n in range(200)]),
+        "match_reviews": make.with_copies([make.match_review(n) for n in range(3000)]),
     }

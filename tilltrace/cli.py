@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tilltrace.connectors import http_report_service, http_sender, token_source
 from tilltrace.functions.days import day_start
-from tilltrace.plans import audiences, daily, identity, loads, outbox, reports
+from tilltrace.plans import audiences, daily, erasure, identity, loads, outbox, reports, visits
 from tilltrace.plans.inputs import Inputs
 from tilltrace.queries.catalog import all_queries
 from tilltrace.rules import DEFAULT_RULES, LIVE_CATEGORY, Rules
@@ -35,6 +35,7 @@ _URL_SCHEMES = ("https://", "http://")
 _WEB_SOURCES = {
     "events": reports.touches_from_events,
     "logged-reports": reports.touches_from_logged_reports,
+    "visits": visits.touches_from_visits,
 }
 
 _STREAMS = {
@@ -70,12 +71,14 @@ def _web_source(args: argparse.Namespace) -> reports.WebSource:
     return reports.touches_from_service(service, skip_exhausted=args.skip_exhausted)
 
 
-def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Store]:
+def _inputs(spark: SparkSession, args: argparse.Namespace, rules: Rules = DEFAULT_RULES) -> Inputs:
     if args.format == "catalog":
-        tables = Tables.from_catalog(spark, args.tables)
-    else:
-        tables = Tables.from_folder(spark, args.tables, args.format)
-    inputs = Inputs(tables, Rules(lookback_days=args.lookback_days))
+        return Inputs(Tables.from_catalog(spark, args.tables), rules)
+    return Inputs(Tables.from_folder(spark, args.tables, args.format), rules)
+
+
+def _open(spark: SparkSession, args: argparse.Namespace) -> tuple[Inputs, Store]:
+    inputs = _inputs(spark, args, Rules(lookback_days=args.lookback_days))
     store = Store(spark, args.store)
     return loads.LoadedInputs(inputs, store) if args.use_loaded else inputs, store
 
@@ -113,6 +116,20 @@ def _audiences(spark: SparkSession, args: argparse.Namespace) -> None:
     visitors.groupBy("site", "bought").count().orderBy("site", "bought").show(args.rows)
 
 
+def _visits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut the server logs into visits, which `daily --web visits` then takes as web touches."""
+    stored = visits.write_visits(*_open(spark, args))
+    totals = F.count("*").alias("visits"), F.count("phone").alias("with_form")
+    stored.groupBy("site").agg(*totals).orderBy("site").show(args.rows, truncate=False)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy orders, touches and web hits into a new folder, without the customers in --phones."""
+    requests = spark.read.text(args.phones).toDF("phone")
+    account = erasure.erase_customers(_inputs(spark, args), requests, args.output)
+    account.groupBy("table_name").sum().orderBy("table_name").show(args.rows, truncate=False)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the outbox for a range of days, or for all."""
     events = outbox.backfill_conversions(*_open(spark, args), args.category, args.days)
@@ -196,7 +213,7 @@ def _options() -> dict[str, dict]:
         "--sender": dict(type=_sender, help="a URL, or module:name of a Sender or a send function"),
         "--web": dict(
             default="events",
-            help="events, logged-reports, the service's URL, or module:name of a ReportService",
+            help="events, visits, logged-reports, a URL, or module:name of a ReportService",
         ),
         "--token": dict(type=token_source, help="env:NAME, file:PATH or module:function"),
         "--skip-exhausted": dict(action="store_true", help="go on without unserved report pages"),
@@ -235,6 +252,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("rehearse", _rehearse, *one_day, needs="--sender")
     command("pull", _pull, *pulling, needs="--web")
     command("audiences", _audiences, *job, "--date", "--use-loaded")
+    command("visits", _visits, *job)
+    erase = command("erase", _erase, "--format", needs="--output")
+    erase.add_argument("--phones", required=True, help="text files with one phone on each line")
     command("backfill", _backfill, *some_days, "--use-loaded")
     command("resume", _resume, *some_days, "--use-delivery-log", needs="--sender")
     command("catch-up", _catch_up, *job, "--category")

@@ -1,4 +1,4 @@
-"""Reading, cleaning and loading orders and touches."""
+"""Reading, cleaning, loading and erasing orders and touches."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilltrace.analysis import quality
 from tilltrace.operators import cleaning
-from tilltrace.plans import loads
+from tilltrace.plans import erasure, loads
 from tilltrace.plans.inputs import Inputs
 from tilltrace.queries import RUN_DATE
+from tilltrace.sinks.folders import scratch_folder
 from tilltrace.sinks.store import Store
 from tilltrace.sources.tables import Tables
 
@@ -72,3 +73,10 @@ def load_touches(spark: SparkSession, folder: str) -> DataFrame:
     """Store cleaned touches and quarantine the invalid ones; return both with a status."""
     load = loads.load_touches(Inputs.from_folder(spark, folder), Store.scratch(spark))
     return load.all_rows().select("source", "priority", "date", "site", "phone", "cid", "status")
+
+
+def erase_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase refunded customers in a scratch copy of the tables, and count what went each day."""
+    inputs = Inputs.from_folder(spark, folder)
+    requests = erasure.refunded_phones(inputs.raw.orders, inputs.rules)
+    return erasure.erase_customers(inputs, requests, scratch_folder(spark))

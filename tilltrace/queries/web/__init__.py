@@ -7,7 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tilltrace.operators import web
+from tilltrace.plans.inputs import Inputs
+from tilltrace.plans.visits import write_visits
 from tilltrace.queries import RUN_DATE
+from tilltrace.sinks.store import Store
 from tilltrace.sources.tables import Tables
 
 
@@ -43,3 +46,9 @@ def web_touches_from_events(spark: SparkSession, folder: str, day: date = RUN_DA
 def latest_web_touch(spark: SparkSession, folder: str, day: date = RUN_DATE) -> DataFrame:
     """The lookback's web touches, reduced to the last values of each customer."""
     return web.latest_web_touch(web_touches_from_events(spark, folder, day))
+
+
+def server_log_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut the server logs into visits, each with the phone of its last form, and store them."""
+    visits = write_visits(Inputs.from_folder(spark, folder), Store.scratch(spark))
+    return visits.drop("form_at", "end_day")

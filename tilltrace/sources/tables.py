@@ -90,6 +90,10 @@ class Tables:
         """One table with exactly the declared columns."""
         return schemas.conform(self._open_table(name, schema), schema, name)
 
+    def read_as_stored(self, name: str, schema: Schema) -> DataFrame:
+        """One table with the columns and types that it has, for jobs that copy it."""
+        return self._open_table(name, schema)
+
     @cached_property
     def sites(self) -> DataFrame:
         """The checked site registry."""
