@@ -10,14 +10,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import awkward_tables
 from tests.building import at, frame, write_tables
 from tests.comparing import as_pandas, assert_matches_sql, assert_same_rows, truth
 from tilltrace import Inputs, Tables
 from tilltrace.functions.days import day_start
-from tilltrace.functions.text import clean_phone, clean_site
 from tilltrace.models import amounts, forecast, linkage, propensity, suspicious, visitor_choice
 from tilltrace.models.logistic import fit_logistic
-from tilltrace.queries import TRAINING_CUTOFF, estimates
+from tilltrace.queries import REVIEW_CUTOFF, TRAINING_CUTOFF, estimates
 from tilltrace.queries.catalog import with_terms
 
 CASES = """
@@ -41,6 +41,38 @@ LEADS = """
         USING (site, phone)
     WHERE t.date::DATE BETWEEN DATE '2024-01-01' AND DATE '2024-01-14'"""
 
+REVIEWED_IDS = """
+    SELECT cid, records, verdict, coalesce(held_out, false) AS held_out
+    FROM (SELECT cid, count(*) AS records
+          FROM (SELECT cid FROM raw_touches UNION ALL SELECT client_id FROM web_events
+                UNION ALL SELECT client_id FROM server_hits)
+          WHERE cid NOT IN ('', '0', 'cidTest') GROUP BY cid)
+    LEFT JOIN (SELECT cid, last(verdict ORDER BY reviewed_at, review_id) AS verdict,
+                      timezone('UTC', min(reviewed_at)) >= DATE '2024-02-20' AS held_out
+               FROM visitor_reviews WHERE verdict IS NOT NULL GROUP BY cid) USING (cid)"""
+
+RELATED_KEYS = """
+    SELECT * REPLACE (coalesce(held_out, false) AS held_out) FROM (
+        SELECT o.site AS order_site, a AS order_phone, t.site AS touch_site, b AS touch_phone,
+               CASE WHEN a = b THEN 'equal'
+                    WHEN suffix(a, b) OR suffix(b, a) THEN 'suffix'
+                    WHEN length(a) < 10 OR length(b) < 10 THEN NULL
+                    WHEN hamming(a, b) = 1 THEN 'digit'
+                    WHEN damerau_levenshtein(a, b) = 1 THEN 'swap' END AS relation
+        FROM (SELECT DISTINCT site, phone AS a FROM all_orders WHERE site IS NOT NULL) o,
+             (SELECT DISTINCT site, phone AS b FROM valid_touches) t
+        WHERE least(length(a), length(b)) >= 6 AND (o.site <> t.site OR a <> b)
+    ) LEFT JOIN (
+        SELECT split_part(split_part(order_site, ' ', 1), '_', 1) AS order_site,
+               right(regexp_replace(order_phone, '[^0-9]', '', 'g'), 10) AS order_phone,
+               split_part(split_part(touch_site, ' ', 1), '_', 1) AS touch_site,
+               right(regexp_replace(touch_phone, '[^0-9]', '', 'g'), 10) AS touch_phone,
+               last(same_person ORDER BY reviewed_at, review_id) AS same_person,
+               timezone('UTC', min(reviewed_at)) >= DATE '2024-02-20' AS held_out
+        FROM match_reviews WHERE match_reviews.same_person IS NOT NULL GROUP BY 1, 2, 3, 4
+    ) USING (order_site, order_phone, touch_site, touch_phone)
+    WHERE relation IS NOT NULL"""
+
 ASKED_AMOUNTS = """
     SELECT date, doc, site, phone, amount,
            CASE WHEN amount IS NULL OR isnan(amount) THEN 'missing'
@@ -200,7 +232,7 @@ def test_nothing_from_the_cutoff_on_reaches_a_model(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def visitors(spark, sample) -> pd.DataFrame:
-    """Scores learned from the reviews of half the ids, with two made-up robots among the hits."""
+    """Scores learned from the earlier reviews, with two made-up robots among the hits."""
     tables = Tables.from_folder(spark, sample)
     robots = spark.range(40_000).select(
         F.lit(tables.sites.first().view_id).alias("view_id"),
@@ -210,40 +242,51 @@ def visitors(spark, sample) -> pd.DataFrame:
     )
     hits = tables.web_events.unionByName(robots, allowMissingColumns=True)
     profiles = suspicious.visitor_profiles(tables.touches(), hits, tables.server_hits, tables.sites)
-    is_hidden = F.crc32("cid") % 2 == 0
-    scored = suspicious.suspicious_visitors(profiles, tables.visitor_reviews.where(~is_hidden))
-    hidden = as_pandas(tables.visitor_reviews.where(is_hidden)).drop_duplicates("cid")
-    return as_pandas(scored).merge(hidden, how="left")
+    scored = suspicious.suspicious_visitors(profiles, tables.visitor_reviews, REVIEW_CUTOFF)
+    return as_pandas(scored)
 
 
-@pytest.mark.parametrize("kind", suspicious.KINDS)
-def test_ids_whose_reviews_were_hidden_rank_above_customers(visitors, kind):
-    ids = visitors[visitors["verdict"].isin([kind, "customer"])]
-    assert area_under_curve(ids["verdict"] == kind, ids["score"]) > 0.88
+@pytest.mark.parametrize("kinds", [*zip(suspicious.KINDS), suspicious.KINDS], ids="+".join)
+def test_ids_whose_reviews_were_held_out_rank_above_customers(visitors, kinds):
+    ids = visitors[visitors["held_out"] & visitors["verdict"].isin([*kinds, "customer"])]
+    print(kinds, area_under_curve(ids["verdict"] != "customer", ids["score"]))
+    assert len(ids) > 1000 and area_under_curve(ids["verdict"] != "customer", ids["score"]) > 0.9
 
 
 def test_planted_robots_junk_ids_and_the_sales_desk_are_flagged_and_few_customers(visitors):
     assert visitors["cid"].is_unique and visitors["score"].between(0, 1).all()
-    assert set(visitors[visitors["listed"]]["cid"]) == {"", "0", "cidTest"}
-    unlisted = visitors[~visitors["listed"]]
-    is_junk = ~unlisted["cid"].str.contains(r"[0-9]+\.[0-9]+") & (unlisted["touches"] >= 20)
-    is_desk = unlisted["hits"] == unlisted["hits"].max()
-    is_planted = unlisted["cid"].str.startswith("planted")
+    is_junk = ~visitors["cid"].str.contains(r"[0-9]+\.[0-9]+") & (visitors["touches"] >= 20)
+    is_desk = visitors["hits"] == visitors["hits"].max()
+    is_planted = visitors["cid"].str.startswith("planted")
     assert (is_junk | is_desk).sum() > 5 and is_planted.sum() == 2
-    assert unlisted["suspicious"][is_junk | is_desk | is_planted].all()
-    customers = unlisted[unlisted["verdict"] == "customer"]
+    assert visitors["suspicious"][is_junk | is_desk | is_planted].all()
+    customers = visitors[visitors["verdict"] == "customer"]
     assert customers["suspicious"].mean() < 0.02
-    assert unlisted["score"][is_planted].min() > customers["score"].max()
+    assert visitors["score"][is_planted].min() > customers["score"].max()
+    never_logged = visitors["office_hits"] + visitors["other_timed_hits"] == 0
+    assert visitors["suspicious"][never_logged].mean() < 0.02
+
 
+@pytest.mark.parametrize(
+    ("query", "rows", "learned", "reviews"),
+    [
+        (estimates.suspicious_visitors, REVIEWED_IDS, "score", "visitor_reviews"),
+        (estimates.learned_phone_linkage, RELATED_KEYS, "probability", "match_reviews"),
+    ],
+    ids=["visitors", "linkage"],
+)
+def test_awkward_subjects_are_each_scored_once_and_late_reviews_change_no_score(
+    spark, cluster_like, awkward, tmp_path, query, rows, learned, reviews
+):
+    scored = query(cluster_like, awkward)
+    assert scored.where(f"{learned} IS NULL OR {learned} NOT BETWEEN 0 AND 1").isEmpty()
+    assert_matches_sql(scored.drop(learned), with_terms(rows), awkward)
+    assert scored.where("held_out").count() > 5
 
-def test_awkward_ids_are_each_scored_once(cluster_like, awkward):
-    visitors = estimates.suspicious_visitors(cluster_like, awkward)
-    assert visitors.where("score IS NULL OR score NOT BETWEEN 0 AND 1").isEmpty()
-    seen = """SELECT cid, count(*) FILTER (NOT hit) AS touches, count(*) FILTER (hit) AS hits
-              FROM (SELECT cid, false AS hit FROM all_touches JOIN sites USING (site)
-                    UNION ALL SELECT client_id, true FROM web_events JOIN sites USING (view_id))
-              WHERE cid IS NOT NULL GROUP BY cid"""
-    assert_matches_sql(visitors.select("cid", "touches", "hits"), with_terms(seen), awkward)
+    tables = awkward_tables()
+    tables[reviews] = [review for review in tables[reviews] if review[1] < at("2024-02-20")]
+    unaware = query(spark, write_tables(tmp_path, **tables))
+    assert_same_rows(*(one.drop("verdict", "same_person", "held_out") for one in (scored, unaware)))
 
 
 def test_linkage_tells_planted_typos_from_chance_neighbours(spark, tmp_path):
@@ -267,36 +310,30 @@ def test_linkage_tells_planted_typos_from_chance_neighbours(spark, tmp_path):
     orders += [(None, None, None, None, None, touched), (touched, None, "12", "", 0.0, touched)]
     folder = write_tables(tmp_path, offline_orders=orders, request_touches=touches * 2)
 
-    links = as_pandas(estimates.learned_phone_linkage(spark, folder))
+    tables = Tables.from_folder(spark, folder)
+    records = tables.orders, tables.touches(), tables.match_reviews, tables.sites
+    links = as_pandas(linkage.learned_phone_linkage(*records))
     assert sorted(links["cid"]) == sorted(same_person)
     is_match = links["cid"].map(same_person)
-    slipped = links["phone_match"] == "digit"
+    slipped = links["relation"] == "digit"
     assert area_under_curve(is_match[slipped], links["probability"][slipped]) > 0.9
     assert links["probability"][slipped].mean() == pytest.approx(is_match[slipped].mean(), abs=0.07)
     assert links["probability"][links["site_match"] == "respelled"].mean() > 0.95
 
 
-def test_linkage_predicts_hidden_verdicts_better_than_their_overall_share(spark, sample):
-    tables = Tables.from_folder(spark, sample)
-    reviews, is_hidden = tables.match_reviews, F.crc32(clean_phone("order_phone")) % 2 == 0
-    records = tables.orders, tables.touches()
-    links = linkage.learned_phone_linkage(*records, reviews.where(~is_hidden), tables.sites)
-    hidden = reviews.where(is_hidden).select(
-        clean_site("order_site").alias("site"),
-        clean_phone("order_phone").alias("phone"),
-        clean_site("touch_site").alias("touch_site"),
-        clean_phone("touch_phone").alias("touch_phone"),
-        F.col("same_person").cast("int"),
-    )
-    pairs = as_pandas(hidden.dropna()).merge(as_pandas(links))
-    errors = (pairs["probability"] - pairs["same_person"]) ** 2
-    assert len(pairs) > 1000 and errors.mean() < 0.8 * pairs["same_person"].var()
+def test_linkage_predicts_held_out_verdicts_better_than_any_constant(spark, sample):
+    pairs = as_pandas(estimates.learned_phone_linkage(spark, sample).where("held_out"))
+    verdicts = pairs["same_person"].astype(float)
+    errors = (pairs["probability"] - verdicts) ** 2
+    print(len(pairs), verdicts.sum(), errors.mean() / verdicts.var(ddof=0))
+    assert len(pairs) > 1000 and errors.mean() < 0.8 * verdicts.var(ddof=0)
 
 
-def test_linkage_of_awkward_rows_has_one_probability_per_pair(cluster_like, awkward):
-    links = as_pandas(estimates.learned_phone_linkage(cluster_like, awkward))
-    assert len(links) and links["probability"].between(0, 1).all()
-    assert not links.duplicated(["site", "phone", "touch_site", "touch_phone"]).any()
+def test_linkage_pairs_the_keys_that_comparing_all_of_them_does(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    pairs = estimates.learned_phone_linkage(spark, folder)
+    assert_matches_sql(pairs.drop("probability"), with_terms(RELATED_KEYS), folder)
+    assert pairs.select("relation").distinct().count() == 4
 
 
 def test_examples_with_one_label_give_their_smoothed_share(spark):

@@ -23,6 +23,19 @@ def clean_phone(phone: Column | str, keep: int = DEFAULT_RULES.phone_digits) ->
     return F.substring(digits(phone), -keep, keep)
 
 
+def phone_variety(phone: Column) -> Column:
+    """The number of different steps from digit to digit in a cleaned phone; null for a null one.
+
+    Fillers such as 0000000000 and 1234567890 have one, and real phones about six.
+    """
+
+    def step(at: Column) -> Column:
+        return F.pmod(F.ascii(F.substr(phone, at + 1)) - F.ascii(F.substr(phone, at)), 10)
+
+    steps = F.transform(F.sequence(F.lit(1), F.length(phone) - 1), step)
+    return F.array_size(F.array_distinct(steps))
+
+
 def clean_site(site: Column | str) -> Column:
     """A site name up to its first space or underscore. Nothing is trimmed or folded."""
     return F.substring_index(F.substring_index(site, " ", 1), "_", 1)

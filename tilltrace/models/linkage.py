@@ -1,125 +1,177 @@
-"""The probability that an order record and a differing touch record are the same customer.
+"""The probability that an order key and a differing touch key are the same customer.
 
-This is record linkage after Fellegi and Sunter (1969), corrected by clerks' verdicts:
+Timing alone gives a first answer, by record linkage after Fellegi and Sunter (1969):
 
 - Pairs with exactly the same key show how the timing of a true match looks.
-- The same orders, paired with touch records drawn by hash, show how a coincidence looks.
+- The same orders, paired with touch keys drawn by hash, show how a coincidence looks.
 - Every kind of differing pair is a mix of the two. Expectation-maximisation finds the share of
   true matches in each kind, and Bayes' rule gives the probability of each pair.
-- That is only a prior. Timing misleads where a customer's visits to two sites are unrelated, so
-  the verdicts on a kind of pair, and then those on its time gap, take over as they add up.
+
+Timing misleads where a customer's visits to two sites are unrelated, and where many people type the
+same filler phone every day. Once clerks have given verdicts of both sorts, a logistic regression
+therefore weighs that answer against how the phones differ, how the sites are spelled, and how
+artificial and how widely used the phones are.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import utc_day
-from tilltrace.functions.numbers import total
-from tilltrace.functions.text import canonical_host, clean_phone, clean_site
+from tilltrace.functions.text import canonical_host, clean_phone, clean_site, phone_variety
+from tilltrace.models.logistic import fit_logistic
+from tilltrace.models.reviews import labels_from_reviews
 from tilltrace.operators import cleaning
 from tilltrace.operators.frames import stack
 from tilltrace.operators.identity import touch_rank
-from tilltrace.operators.near_phones import join_near_phones
-from tilltrace.operators.skew import lookup
+from tilltrace.operators.near_phones import RELATIONS, related_phones
+from tilltrace.operators.skew import lookup, salted_lookup
 from tilltrace.rules import DEFAULT_RULES, Rules
-from tilltrace.sinks.folders import materialize
+from tilltrace.sinks.folders import materialize, materialize_counted
+
+PAIR = ("order_site", "order_phone", "touch_site", "touch_phone")
+SITE_MATCHES = ("same", "respelled", "other", "unknown")
 
 # Gaps are binned by powers of two: this many bins before the order and as many after it.
 _BINS_PER_SIDE = 7
 _UNDATED_BIN = 2 * _BINS_PER_SIDE
 
 _EXACT, _DECOY = "exact", "decoy"
-_PAIR = ["phone", "near_phone", "site", "touch_site"]
 
-# A prior weighs as much as this many verdicts.
-_PRIOR_VERDICTS = 10
 
+def learned_phone_linkage(
+    raw_orders: DataFrame,
+    raw_touches: DataFrame,
+    reviews: DataFrame,
+    sites: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    hold_out_from: date | None = None,
+    min_digits: int = 6,
+) -> DataFrame:
+    """Each key of an order with every other key of a valid touch whose phone is related to its own.
+
+    Keys count on any site, registered or not, if they have `min_digits`. `relation` is one of
+    `RELATIONS`. `site_match` is 'same', 'respelled', 'other', or 'unknown' if a site resembles no
+    registered one. `gap_days` is the time from the touches to the key's first order, and `cid` the
+    id that the link would give it.
 
-def _with_home(rows: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
-    """Clean raw rows with a full phone, and add `home`: the registered site they probably mean."""
+    `same_person` is the pair's latest verdict. No review from the day `hold_out_from` on affects
+    any `probability`, and pairs with no others are `held_out`.
+    """
+    # Cleaning cuts a site with a leading space down to nothing, so its host is read off before.
     host = canonical_host(F.regexp_extract("site", "[A-Za-z0-9.-]+", 0))
-    cleaned = cleaning.keyed_rows(rows.withColumn("host", host), rules)
-    homes = sites.select(F.col("site").alias("home"))
-    return cleaned.where(F.length("phone") == rules.phone_digits).join(
-        homes, F.col("host") == F.col("home"), "left"
+    orders = cleaning.keyed_rows(raw_orders.withColumn("host", host), rules)
+    touches = cleaning.valid_touches(raw_touches.withColumn("host", host), rules)
+    long_enough = F.length("phone") >= min_digits
+    orders = materialize(_order_keys(orders.where(long_enough)))
+    touches, touch_keys = materialize_counted(_touch_keys(touches.where(long_enough)))
+    reviewed = reviews.withColumns(
+        {name: clean_site(name) for name in PAIR[::2]}
+        | {name: clean_phone(name, rules.phone_digits) for name in PAIR[1::2]}
     )
+    labels = labels_from_reviews(reviewed, PAIR, "same_person", hold_out_from)
+    pairs = _described(_candidates(orders, touches, rules.phone_digits, min_digits), sites)
+    pairs = materialize(_timed(pairs).join(labels, list(PAIR), "left"))
+
+    cells = stack(pairs, _timed(_decoys(orders, touches, touch_keys))).groupBy("kind", "bin")
+    tallies: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_UNDATED_BIN + 1))
+    verdicts = set()
+    for kind, gap_bin, count, given in cells.agg(F.count("*"), F.collect_set("label")).collect():
+        tallies[kind][gap_bin] = count
+        verdicts.update(given if kind != _EXACT else ())
+    probability = F.lit(None).cast("double")
+    for kind, by_bin in _posteriors(tallies).items():
+        in_bin = F.get(F.lit(by_bin.tolist()), "bin")
+        probability = F.when(F.col("kind") == kind, in_bin).otherwise(probability)
 
-
-def _touch_records(raw_touches: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
-    """Per registered site and phone: its best id and its days, which the calendar bounds."""
-    valid = raw_touches.where(cleaning.touch_status(rules) == cleaning.OK)
-    return (
-        _with_home(valid, sites, rules)
-        .where("home IS NOT NULL")
-        .groupBy(F.col("phone").alias("near_phone"), F.col("home").alias("touch_site"))
-        .agg(
-            F.max(touch_rank())["cid"].alias("cid"),
-            F.collect_set(utc_day("date")).alias("touch_days"),
-            F.bool_or(F.col("site") == F.col("home")).alias("spelled_right"),
-        )
+    pairs = pairs.where(F.col("kind") != _EXACT).withColumn("probability", probability)
+    if verdicts == {True, False}:
+        model = fit_logistic(pairs.where("label IS NOT NULL"), _features(), F.col("label"))
+        pairs = pairs.withColumn("probability", model.probability())
+    details = "site_match", "gap_days", "cid"
+    pairs = pairs.fillna(False, ["held_out"])
+    return pairs.select(*PAIR, "relation", "same_person", "held_out", "probability", *details)
+
+
+def _order_keys(orders: DataFrame) -> DataFrame:
+    keys = orders.groupBy(F.col("phone").alias("order_phone"), F.col("site").alias("order_site"))
+    return keys.agg(
+        F.count("*").alias("orders"),
+        F.max("host").alias("order_host"),
+        F.min(utc_day("date")).alias("order_day"),
     )
 
 
-def _order_records(raw_orders: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
-    return (
-        _with_home(raw_orders.where("date IS NOT NULL"), sites, rules)
-        .groupBy("phone", "site")
-        .agg(F.max("home").alias("home"), F.min(utc_day("date")).alias("order_day"))
+def _touch_keys(touches: DataFrame) -> DataFrame:
+    """Each key's best id and its days, which the calendar bounds."""
+    keys = touches.groupBy(F.col("phone").alias("touch_phone"), F.col("site").alias("touch_site"))
+    return keys.agg(
+        F.count("*").alias("touches"),
+        F.max("host").alias("touch_host"),
+        F.max(touch_rank())["cid"].alias("cid"),
+        F.collect_set(utc_day("date")).alias("touch_days"),
     )
 
 
-def _gap_days() -> Column:
-    """Days from the last touch up to the order; if none came before, minus those to the next."""
-    gaps = F.transform("touch_days", lambda day: F.datediff("order_day", day))
-    return F.coalesce(F.array_min(F.filter(gaps, lambda gap: gap >= 0)), F.array_max(gaps))
+def _candidates(orders: DataFrame, touches: DataFrame, length: int, min_digits: int) -> DataFrame:
+    """Relate distinct phones first, and only then bring in their sites, with hot phones salted."""
 
+    def phones(keys: DataFrame, side: str) -> DataFrame:
+        return keys.groupBy(f"{side}_phone").agg(F.count("*").alias(f"{side}_sites"))
 
-def _gap_bin() -> Column:
-    gap = F.col("gap_days")
-    size = F.least(F.floor(F.log2(F.abs(gap) + 1)), F.lit(_BINS_PER_SIDE - 1))
-    return F.when(gap >= 0, size).when(gap < 0, size + _BINS_PER_SIDE).otherwise(_UNDATED_BIN)
+    typed = phones(orders, "order").withColumnRenamed("order_phone", "phone")
+    known = phones(touches, "touch").withColumnRenamed("touch_phone", "near_phone")
+    # The length of a phone bounds its relatives, and so this window.
+    of_phone = Window.partitionBy("order_phone")
+    related = (
+        related_phones(typed, known, length, min_digits)
+        .withColumnsRenamed({"phone": "order_phone", "near_phone": "touch_phone"})
+        .withColumn("relatives", F.count("*").over(of_phone))
+        .withColumn("is_known", F.bool_or(F.col("relation") == "equal").over(of_phone))
+    )
+    with_orders = materialize(lookup(orders, related, ["order_phone"], "inner"))
+    return salted_lookup(with_orders, touches, ["touch_phone"], "inner")
+
+
+def _described(pairs: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add `site_match`, and the `kind` of pair whose share of true matches is estimated."""
+    for side in ("order", "touch"):
+        homes = sites.selectExpr(f"site AS {side}_host", f"true AS {side}_at_home")
+        pairs = pairs.join(homes, f"{side}_host", "left")
+    site_match = F.expr(
+        """CASE WHEN order_site = touch_site THEN 'same'
+                WHEN order_host = touch_host THEN 'respelled'
+                WHEN order_at_home AND touch_at_home THEN 'other' ELSE 'unknown' END"""
+    )
+    # A phone that is known as typed is seldom a slip for another.
+    kind = F.expr(
+        f"""CASE WHEN relation != 'equal' THEN concat_ws('/', order_host = touch_host, is_known)
+                 WHEN site_match = 'same' THEN '{_EXACT}' ELSE site_match END"""
+    )
+    return pairs.withColumn("site_match", site_match).withColumn("kind", kind)
 
 
-def _pairs(orders: DataFrame, touches: DataFrame, rules: Rules) -> DataFrame:
-    """Candidates and decoys, each with its `kind` and `gap_days`.
+def _decoys(orders: DataFrame, touches: DataFrame, touch_keys: int) -> DataFrame:
+    """With as many slots as touch keys, any of those can be drawn, and an order meets about one."""
+    slots = max(1, touch_keys)
+    drawn = touches.select(F.pmod(F.xxhash64(*PAIR[2:]), slots).alias("slot"), "touch_days")
+    slot = F.pmod(F.xxhash64(F.lit(_DECOY), *PAIR[:2]), slots).alias("slot")
+    return orders.select(slot, "order_day", F.lit(_DECOY).alias("kind")).join(drawn, "slot")
 
-    An order record meets the same phone on every registered site, and the phones one slip away
-    on its own site, so the registry and the length of a phone bound its partners.
-    """
-    by_phone = touches.withColumn("phone", F.col("near_phone"))
-    same_phone = lookup(orders, by_phone, ["phone"], "inner")
-    at_home = touches.withColumn("home", F.col("touch_site"))
-    # A phone with several neighbours, such as a filler, can be a typo of one of them at most.
-    has_rivals = F.count("*").over(Window.partitionBy("phone", "site")) > 1
-    slipped = join_near_phones(orders, at_home, ["home"], rules.phone_digits)
-    slipped = slipped.withColumn("has_rivals", has_rivals)
-    site_match = (
-        F.when((F.col("site") == F.col("touch_site")) & F.col("spelled_right"), "same")
-        .when(F.col("home") == F.col("touch_site"), "respelled")
-        .when(F.col("home").isNull(), "unknown")
-        .otherwise("other")
-    )
-    is_exact = (F.col("phone_match") == "same") & (F.col("site_match") == "same")
-    differing = F.concat_ws("/", "phone_match", "site_match", "known", "has_rivals")
-    candidates = (
-        stack(same_phone, slipped)
-        .withColumns({"phone_match": F.coalesce("slip", F.lit("same")), "site_match": site_match})
-        .withColumn("kind", F.when(is_exact, _EXACT).otherwise(differing))
-    )
 
-    # With as many slots as touch records, any record can be drawn, and an order meets about one.
-    slots = max(1, touches.count())
-    drawn = touches.select(
-        F.pmod(F.xxhash64("near_phone", "touch_site"), slots).alias("slot"), "touch_days"
-    )
-    drawing = orders.withColumn("slot", F.pmod(F.xxhash64(F.lit(_DECOY), "phone", "site"), slots))
-    decoys = drawing.join(drawn, "slot").withColumn("kind", F.lit(_DECOY))
-    return stack(candidates, decoys).withColumn("gap_days", _gap_days()).drop("touch_days")
+def _timed(pairs: DataFrame) -> DataFrame:
+    """Add the days from the last touch up to the order, or else minus those to the next, binned."""
+    gaps = F.transform("touch_days", lambda day: F.datediff("order_day", day))
+    days = F.coalesce(F.array_min(F.filter(gaps, lambda one: one >= 0)), F.array_max(gaps))
+    gap = F.col("gap_days")
+    size = F.least(F.floor(F.log2(F.abs(gap) + 1)), F.lit(_BINS_PER_SIDE - 1)).cast("int")
+    gap_bin = F.when(gap >= 0, size).when(gap < 0, size + _BINS_PER_SIDE).otherwise(_UNDATED_BIN)
+    return pairs.withColumn("gap_days", days).withColumn("bin", gap_bin).drop("touch_days")
 
 
 def _posteriors(histograms: dict[str, np.ndarray], steps: int = 200) -> dict[str, np.ndarray]:
@@ -139,64 +191,14 @@ def _posteriors(histograms: dict[str, np.ndarray], steps: int = 200) -> dict[str
     return posteriors
 
 
-def _verdicts(reviews: DataFrame, sites: DataFrame, rules: Rules) -> DataFrame:
-    """For each pair of records with a decided review, the share of those that `agree`."""
-    decided = reviews.where("same_person IS NOT NULL").distinct()
-    touch_side = decided.withColumnsRenamed({"touch_site": "site", "touch_phone": "phone"})
-    order_key = clean_phone("order_phone", rules.phone_digits), clean_site("order_site")
-    return (
-        _with_home(touch_side, sites, rules)
-        .select(*order_key, "phone", "home", F.col("same_person").cast("int"))
-        .toDF("phone", "site", "near_phone", "touch_site", "agree")
-        .groupBy(*_PAIR)
-        .agg(F.avg("agree").alias("agree"))
-    )
-
-
-def _corrected(prior: np.ndarray, reviewed: np.ndarray, agreed: np.ndarray) -> np.ndarray:
-    of_kind = (agreed.sum() + _PRIOR_VERDICTS * prior) / (reviewed.sum() + _PRIOR_VERDICTS)
-    return (agreed + _PRIOR_VERDICTS * of_kind) / (reviewed + _PRIOR_VERDICTS)
-
-
-def learned_phone_linkage(
-    raw_orders: DataFrame,
-    raw_touches: DataFrame,
-    reviews: DataFrame,
-    sites: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """Each order key (`site`, `phone`) with every differing touch key that might be its customer.
-
-    `phone_match` is 'same', 'digit' or 'swap'. `site_match` is 'same', 'respelled', 'other', or
-    'unknown' if the order's site resembles no registered one. `gap_days` is the time from the
-    touches to the key's first order, and `cid` the id that the link would give it.
-    """
-    touches = materialize(_touch_records(raw_touches, sites, rules))
-    own = touches.selectExpr("near_phone AS phone", "touch_site AS home", "cid")
-    orders = materialize(
-        lookup(_order_records(raw_orders, sites, rules), own, ["phone", "home"])
-        .withColumn("known", F.col("cid").isNotNull())
-        .drop("cid")
-    )
-    pairs = materialize(_pairs(orders, touches, rules).withColumn("bin", _gap_bin().cast("int")))
-
-    tallies: dict[str, np.ndarray] = defaultdict(lambda: np.zeros((3, _UNDATED_BIN + 1)))
-    cells = lookup(pairs, _verdicts(reviews, sites, rules), _PAIR).groupBy("kind", "bin")
-    for kind, gap_bin, *sums in cells.agg(F.count("*"), F.count("agree"), total("agree")).collect():
-        tallies[kind][:, gap_bin] = sums
-    probability = F.lit(None).cast("double")
-    for kind, prior in _posteriors({kind: tally[0] for kind, tally in tallies.items()}).items():
-        in_bin = F.get(F.lit(_corrected(prior, *tallies[kind][1:]).tolist()), "bin")
-        probability = F.when(F.col("kind") == kind, in_bin).otherwise(probability)
-
-    return pairs.where(~F.col("kind").isin(_EXACT, _DECOY)).select(
-        "site",
-        "phone",
-        "touch_site",
-        F.col("near_phone").alias("touch_phone"),
-        "cid",
-        "phone_match",
-        "site_match",
-        "gap_days",
-        probability.alias("probability"),
-    )
+def _features() -> dict[str, Column]:
+    variety = F.least(*(phone_variety(F.col(name)) for name in PAIR[1::2]))
+    return {
+        "timing": F.col("probability"),
+        **{name: F.col("relation") == name for name in RELATIONS[1:]},
+        **{name: F.col("site_match") == name for name in SITE_MATCHES[1:]},
+        "needless_slip": (F.col("relation") != "equal") & F.col("is_known"),
+        "monotony": 1 / variety**2,
+        **{name: F.log(name) for name in ("orders", "touches", "relatives")},
+        "sites": F.log(F.greatest("order_sites", "touch_sites")),
+    }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -35,18 +36,26 @@ def fit_logistic(
 ) -> LogisticModel:
     """Fit by reweighted least squares, which needs only a handful of passes over the rows.
 
-    Features must not be null. Rows that lack one of the labels teach nothing, and give a model
-    that predicts their smoothed share.
+    Features must not be null. One that never varies gets no weight, as it would make the normal
+    equations singular. Rows that lack one of the labels teach nothing, and give a model that
+    predicts their smoothed share.
     """
-    vector = array_to_vector(F.array(*(value.cast("double") for value in features.values())))
-    examples = rows.select(vector.alias("features"), label.cast("double").alias("label")).persist()
+    values = F.array(*(value.cast("double") for value in features.values())).alias("values")
+    examples = rows.select(values, label.cast("double").alias("label")).persist()
+    columns = {name: F.col("values")[at] for at, name in enumerate(features)}
     try:
-        total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if positives in (0, total):
+        total, positives, *varies = examples.agg(
+            F.count("*"),
+            F.count_if(F.col("label") == 1),
+            *(F.min(column) < F.max(column) for column in columns.values()),
+        ).first()
+        columns = dict(compress(columns.items(), varies))
+        if positives in (0, total) or not columns:
             return LogisticModel(features, {}, math.log((positives + 1) / (total - positives + 1)))
+        vectors = examples.withColumn("features", array_to_vector(F.array(*columns.values())))
         regression = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
-        fitted = regression.fit(examples)
+        fitted = regression.fit(vectors)
     finally:
         examples.unpersist()
-    weights = dict(zip(features, map(float, fitted.coefficients), strict=True))
+    weights = dict(zip(columns, map(float, fitted.coefficients), strict=True))
     return LogisticModel(features, weights, float(fitted.intercept))

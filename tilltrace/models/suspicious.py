@@ -1,23 +1,24 @@
 """Scoring visitor ids as staff terminals, robots or test traffic.
 
 A classifier learns each of these kinds from the ids that analysts have reviewed. It sees how much,
-when and what an id does, and never the id's text. Reviews cannot cover every extreme, so an id
-also scores high if its volume lies far beyond that of all others.
+when, how fast and what an id does, and never the id's text. Reviews cannot cover every extreme, so
+an id also scores high if its volume lies far beyond that of all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import MICROS_PER_HOUR, period_number, utc_day
-from tilltrace.functions.text import clean_phone, clean_site
+from tilltrace.functions.text import clean_phone, clean_site, phone_variety
 from tilltrace.models.logistic import fit_logistic
-from tilltrace.operators.cleaning import filter_sites
+from tilltrace.models.reviews import labels_from_reviews
+from tilltrace.operators.cleaning import has_real_id
 from tilltrace.operators.frames import stack
-from tilltrace.operators.web import with_site
+from tilltrace.operators.visits import MAX_GAP_MINUTES
 from tilltrace.rules import DEFAULT_RULES, Rules
 from tilltrace.sinks.folders import materialize
 
@@ -27,11 +28,16 @@ KINDS = ("staff", "robot", "test")
 # Working hours, in UTC, from Monday to Friday.
 OFFICE_HOURS = (8, 17)
 
+# The categories of hits that are counted apart, besides order forms.
+_ACTIONS = {"products": "Product", "searches": "Search", "carts": "Cart", "callbacks": "Callback"}
+
 _VOLUMES = ("hits", "touches", "phones", "sites", "busiest_day")
 # An id this many standard deviations above the mean logarithm of a volume scores a half.
 _OUTLIER_DEVIATIONS = 5.0
 # Nearly every browser has one site, so that volume hardly varies.
 _LEAST_DEVIATION = 0.25
+# A rhythm that rests on this many pauses counts half.
+_TELLING_PAUSES = 3
 
 
 def visitor_profiles(
@@ -41,83 +47,119 @@ def visitor_profiles(
     sites: DataFrame,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The behaviour of every id that a touch or a hit shows on a registered site."""
-    hits = stack(
-        with_site(web_events, sites).withColumn("day", F.col("event_date")),
-        filter_sites(server_hits, sites).withColumn("day", utc_day("hit_at")),
-    )
+    """The behaviour of every real id that a touch or a hit shows, on any site.
+
+    `records` counts all its rows, and `sites` only the registered ones. `pace` and `jitter` are the
+    mean and the standard deviation of the logarithm of its `pauses`, in seconds, within visits.
+    """
+    logged = server_hits.withColumns({"cid": F.col("client_id"), "day": utc_day("hit_at")})
+    tracked = web_events.withColumns({"cid": F.col("client_id"), "day": F.col("event_date")})
+    hits = stack(tracked.join(sites.select("view_id", "site"), "view_id", "left"), logged)
     form_label = F.when(F.col("category") == rules.form_category, F.col("label")).alias("phone")
     hour = F.pmod(period_number("hit_at", MICROS_PER_HOUR), 24)
     at_work = F.when(hour.isNotNull(), hour.between(*OFFICE_HOURS) & (F.weekday("day") < 5))
     contacts = raw_touches.select(
         "cid", clean_site("site").alias("site"), utc_day("date").alias("day"), "phone"
     )
+    is_real = has_real_id(rules.placeholder_ids)
     sightings = stack(
-        filter_sites(contacts, sites).withColumn("is_touch", F.lit(True)),
-        hits.withColumns({"cid": F.col("client_id"), "at_work": at_work}).select(
-            "cid", "site", "day", form_label, "category", "at_work"
-        ),
-    ).where("cid IS NOT NULL")
+        contacts.withColumn("is_touch", F.lit(True)),
+        hits.select("cid", "site", "day", form_label, "category", at_work.alias("at_work")),
+    ).where(is_real)
 
+    actions = {**_ACTIONS, "forms": rules.form_category}
     counts = {
+        "records": F.count("*"),
         "touches": F.count("is_touch"),
         "hits": F.count_if(F.isnull("is_touch")),
-        "forms": F.count_if(F.col("category") == rules.form_category),
-        "carts": F.count_if(F.col("category") == "Cart"),
+        **{name: F.count_if(F.col("category") == category) for name, category in actions.items()},
         "office_hits": F.count_if("at_work"),
         "other_timed_hits": F.count_if(~F.col("at_work")),
     }
-    days = sightings.groupBy("cid", "site", "day").agg(*(v.alias(n) for n, v in counts.items()))
+    days = (
+        sightings.join(sites.select("site", "view_id"), "site", "left")
+        .groupBy("cid", "view_id", "day")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
     phones = sightings.where("phone IS NOT NULL").select(
         "cid", clean_phone("phone", rules.phone_digits).alias("phone")
     )
+    phones = phones.distinct().where(F.length("phone") == rules.phone_digits)
     return (
-        stack(days, phones.distinct().where(F.length("phone") == rules.phone_digits))
+        stack(days, phones, _pauses(logged.where(is_real)))
         .groupBy("cid")
         .agg(
             *(F.sum(name).alias(name) for name in counts),
             F.max("hits").alias("busiest_day"),
             F.count("phone").alias("phones"),
+            F.count_if(phone_variety(F.col("phone")) == 1).alias("fillers"),
             # The registry and the calendar bound these sets.
-            F.size(F.collect_set("site")).alias("sites"),
+            F.size(F.collect_set("view_id")).alias("sites"),
             F.size(F.collect_set("day")).alias("days"),
+            F.count("pause").alias("pauses"),
+            F.avg(F.log("pause")).alias("pace"),
+            F.stddev(F.log("pause")).alias("jitter"),
         )
     )
 
 
+def _pauses(hits: DataFrame) -> DataFrame:
+    """The seconds between an id's hits within visits. The seconds of a day bound the window."""
+    seconds = hits.select("cid", "day", F.unix_seconds("hit_at").alias("second")).distinct()
+    in_order = Window.partitionBy("cid", "day").orderBy("second")
+    pause = F.col("second") - F.lag("second").over(in_order)
+    return seconds.select("cid", pause.alias("pause")).where(F.col("pause") <= 60 * MAX_GAP_MINUTES)
+
+
 def suspicious_visitors(
     profiles: DataFrame,
     reviews: DataFrame,
-    placeholders: Sequence[str] = DEFAULT_RULES.placeholder_ids,
+    hold_out_from: date | None = None,
     min_score: float = 0.9,
 ) -> DataFrame:
     """Add to each profile a `score` from 0 (a customer) to 1 (none), and the likeliest `kind`.
 
-    An id's latest decided review is its label. `listed` marks the known placeholders, and
-    `suspicious` the other ids that reach `min_score`, which are the ones worth adding to them.
+    `verdict` is that of the id's latest decided review. No review from the day `hold_out_from` on
+    affects any score, and ids with no others are `held_out`. `suspicious` marks the ids that reach
+    `min_score`, which are the ones worth adding to the placeholders.
     """
-    profiles = materialize(profiles)
-    verdict = F.max(F.struct("reviewed_at", "review_id", "verdict"))["verdict"].alias("verdict")
-    decided = reviews.where(F.col("verdict").isin(CUSTOMER, *KINDS)).groupBy("cid").agg(verdict)
-    examples = materialize(profiles.join(decided, "cid"))
-    reviewed = {kind for (kind,) in examples.select("verdict").distinct().collect()}
+    labels = labels_from_reviews(reviews, ["cid"], "verdict", hold_out_from)
+    features = _features(profiles)
+    profiles = materialize(profiles.join(labels, "cid", "left").fillna(False, ["held_out"]))
+    examples = profiles.where(F.col("label").isin(CUSTOMER, *KINDS))
+    reviewed = {kind for (kind,) in examples.select("label").distinct().collect()}
 
-    features = {name: F.log1p(name) for name in profiles.drop("cid", "sites").columns}
     log_odds = {CUSTOMER: F.lit(0.0), OUTLIER: _outlier_log_odds(profiles)}
     for kind in KINDS:
         if {kind, CUSTOMER} <= reviewed:
-            contest = examples.where(F.col("verdict").isin(kind, CUSTOMER))
-            log_odds[kind] = fit_logistic(contest, features, F.col("verdict") == kind).log_odds()
+            contest = examples.where(F.col("label").isin(kind, CUSTOMER))
+            log_odds[kind] = fit_logistic(contest, features, F.col("label") == kind).log_odds()
 
     # Each kind was fitted against the customers, so the odds of all kinds add up.
-    score = 1 - 1 / sum(F.exp(odds) for odds in log_odds.values())
-    ranked = (F.struct(odds.alias("odds"), F.lit(k).alias("kind")) for k, odds in log_odds.items())
-    listed = F.col("cid").isin(list(placeholders))
-    return profiles.withColumns({"kind": F.greatest(*ranked)["kind"], "score": score}).withColumns(
-        {"listed": listed, "suspicious": ~listed & (F.col("score") >= min_score)}
+    score = 1 - 1 / sum(F.exp(kind) for kind in log_odds)
+    ranked = (F.struct(F.col(kind).alias("odds"), F.lit(kind).alias("kind")) for kind in log_odds)
+    return (
+        profiles.withColumns(log_odds)
+        .withColumns({"kind": F.greatest(*ranked)["kind"], "score": score})
+        .withColumn("suspicious", F.col("score") >= min_score)
+        .drop("label", *log_odds)
     )
 
 
+def _features(profiles: DataFrame) -> dict[str, Column]:
+    """Volumes by their logarithm, and rhythm as far as there is one. Both extremes of pace tell."""
+    weight = F.col("pauses") / (F.col("pauses") + _TELLING_PAUSES)
+    rhythm = {
+        "has_rhythm": F.lit(1),
+        "pace": F.col("pace"),
+        "pace_squared": F.col("pace") ** 2,
+        "steadiness": F.exp(-4 * F.col("jitter")),
+    }
+    volumes = profiles.drop("cid", "sites", "records", "pace", "jitter").columns
+    weighted = {name: F.zeroifnull(weight * value) for name, value in rhythm.items()}
+    return {name: F.log1p(name) for name in volumes} | weighted
+
+
 def _outlier_log_odds(profiles: DataFrame) -> Column:
     logs = [F.log1p(name) for name in _VOLUMES]
     moments = profiles.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()

@@ -12,6 +12,8 @@ from tilltrace.operators.identity import touch_rank
 from tilltrace.rules import DEFAULT_RULES, KEY
 from tilltrace.sinks.folders import materialize
 
+RELATIONS = ("equal", "digit", "swap", "suffix")
+
 _WILDCARD = "?"
 
 
@@ -56,6 +58,35 @@ def join_near_phones(
     )
 
 
+def related_phones(typed: DataFrame, known: DataFrame, length: int, min_digits: int) -> DataFrame:
+    """Pair each `phone` of `typed` with every `near_phone` of `known` that it has a `relation` to.
+
+    They are 'equal', one slip apart ('digit', 'swap'), or one is a 'suffix' of the other. Both
+    sides need one row per phone, of `min_digits` to `length` digits.
+    """
+
+    def with_endings(phones: DataFrame, column: str) -> DataFrame:
+        endings = (F.right(column, F.lit(digits)) for digits in range(min_digits, length + 1))
+        return phones.withColumn("ending", F.explode(F.array_distinct(F.array(*endings))))
+
+    slipped = join_near_phones(
+        typed.where(F.length("phone") == length),
+        known.where(F.length("near_phone") == length),
+        [],
+        length,
+    )
+    shortened = typed.where(F.length("phone") < length)
+    return stack(
+        slipped.withColumnRenamed("slip", "relation"),
+        with_endings(typed, "phone")
+        .join(known, F.expr("ending = near_phone"))
+        .withColumn("relation", F.expr("if(phone = near_phone, 'equal', 'suffix')")),
+        with_endings(known, "near_phone")
+        .join(shortened, F.expr("ending = phone AND phone != near_phone"))
+        .withColumn("relation", F.lit("suffix")),
+    ).drop("ending")
+
+
 def full_length_keys(
     orders: DataFrame, touches: DataFrame, length: int = DEFAULT_RULES.phone_digits
 ) -> DataFrame:

@@ -12,3 +12,6 @@ from datetime import date
 # The day that one-day queries handle, and the day up to which models learn, unless told otherwise.
 RUN_DATE = date(2024, 1, 30)
 TRAINING_CUTOFF = date(2024, 1, 15)
+
+# Reviews from this day on are kept from the models, so that they can test them.
+REVIEW_CUTOFF = date(2024, 2, 20)

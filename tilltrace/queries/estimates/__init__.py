@@ -16,7 +16,7 @@ from tilltrace.models import (
     visitor_choice,
 )
 from tilltrace.plans.inputs import Inputs
-from tilltrace.queries import TRAINING_CUTOFF
+from tilltrace.queries import REVIEW_CUTOFF, TRAINING_CUTOFF
 from tilltrace.sinks.store import Store
 from tilltrace.sketches import distributions, known_customers, reach
 from tilltrace.sources.tables import Tables
@@ -95,16 +95,18 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.customer_segments(Inputs.from_folder(spark, folder).orders)
 
 
-def suspicious_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """Every visitor id, scored by how much it behaves like staff, a robot or a tester."""
+def suspicious_visitors(spark: SparkSession, folder: str, day: date = REVIEW_CUTOFF) -> DataFrame:
+    """How much each id behaves like staff, a robot or a tester, by the reviews before one day."""
     tables = Tables.from_folder(spark, folder)
     hits = tables.web_events, tables.server_hits
     profiles = suspicious.visitor_profiles(tables.touches(), *hits, tables.sites)
-    return suspicious.suspicious_visitors(profiles, tables.visitor_reviews)
+    scored = suspicious.suspicious_visitors(profiles, tables.visitor_reviews, day)
+    return scored.select("cid", "records", "verdict", "held_out", "score")
 
 
-def learned_phone_linkage(spark: SparkSession, folder: str) -> DataFrame:
-    """The probability that differing order and touch keys are the same customer."""
+def learned_phone_linkage(spark: SparkSession, folder: str, day: date = REVIEW_CUTOFF) -> DataFrame:
+    """The chance that related order and touch keys are one person, by the reviews before a day."""
     tables = Tables.from_folder(spark, folder)
-    records = tables.orders, tables.touches()
-    return linkage.learned_phone_linkage(*records, tables.match_reviews, tables.sites)
+    records = tables.orders, tables.touches(), tables.match_reviews, tables.sites
+    links = linkage.learned_phone_linkage(*records, hold_out_from=day)
+    return links.drop("site_match", "gap_days", "cid")
