@@ -131,6 +131,36 @@ def test_the_outbox_is_safe_before_anything_is_sent(spark, store, example):
     assert rows_of(outbox.resume_delivery(store, ACCEPT_ALL), "label") == [(d,) for d in MATCHED]
 
 
+@pytest.mark.parametrize("waves", [1, 2])
+def test_what_a_stopped_run_may_have_sent_gets_receipts_from_the_next_one(
+    spark, store, example, tmp_path, waves
+):
+    mailbox, next_day = Mailbox(tmp_path), date(2024, 1, 31)
+    keep = mailbox.sender.send
+
+    def stop_midway(event: dict) -> int:
+        status = keep(event) if TaskContext.get().attemptNumber() == 0 else 200
+        if event["label"] == "o05":
+            raise KeyboardInterrupt
+        return status
+
+    outbox.backfill_conversions(Inputs.from_folder(spark, example), store)
+    stopping = Sender(stop_midway, tasks=1, waves=waves)
+    with pytest.raises(Exception, match="KeyboardInterrupt"):
+        outbox.resume_delivery(store, stopping, days=(RUN_DATE, RUN_DATE))
+    other_day = outbox.resume_delivery(store, mailbox.sender, days=(next_day, next_day))
+    assert rows_of(other_day, "label", "earlier_attempts") == [("o13", 0)]
+    resumed = outbox.resume_delivery(store, mailbox.sender)
+    assert ("o05", 1) in rows_of(resumed, "label", "earlier_attempts")
+
+    receipts = store.receipts(LIVE_CATEGORY).read()
+    in_doubt = receipts.where("status_code IS NULL AND error LIKE 'DeliveryStopped%'")
+    assert (in_doubt.count() == len(MATCHED)) == (waves == 1)
+    assert rows_of(receipts.where("status_code = 200"), "label") == sorted(zip([*MATCHED, "o13"]))
+    arrived = Counter((event["event_id"],) for event in mailbox.events())
+    assert arrived <= Counter(rows_of(receipts, "event_id"))
+
+
 def test_a_function_that_cannot_take_an_event_is_no_sender():
     with pytest.raises(TypeError):
         Sender(reliable_receiver)

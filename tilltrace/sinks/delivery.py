@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType, TimestampType
 
@@ -96,9 +96,8 @@ def deliver_conversions(
         raise RuntimeError("turn spark.speculation off: a speculative task would send twice")
     tasks = sender.tasks or spark.sparkContext.defaultParallelism
     # Ranges of the event hash are even however large a day is, and keep each day in few files.
-    shares = events.repartitionByRange(tasks, "run_date", F.xxhash64(*key)).withColumn(
-        "event_id", F.md5(F.to_json(F.struct(*key)))
-    )
+    shares = events.repartitionByRange(tasks, "run_date", F.xxhash64(*key))
+    shares = shares.withColumn("event_id", _event_id(key))
     schema = (
         StructType(list(shares.schema.fields))
         .add("sent_at", TimestampType())
@@ -112,6 +111,22 @@ def deliver_conversions(
     return receipts.read_last_write()
 
 
+def unanswered_receipts(events: DataFrame, sent_at: datetime, error: str) -> DataFrame:
+    """Receipts for events that may have been sent, though nobody knows with what answer."""
+    return events.withColumns(
+        {
+            "event_id": _event_id(EVENT_KEY),
+            "sent_at": F.lit(sent_at),
+            "status_code": F.lit(None).cast("int"),
+            "error": F.lit(error),
+        }
+    )
+
+
+def _event_id(key: Sequence[str]) -> Column:
+    return F.md5(F.to_json(F.struct(*key)))
+
+
 def _sending_task(send: Callable[[dict], int], threads: int) -> Callable:
     """The task body. It is a self-contained closure, so workers need not import this package."""
     outcome = pa.schema(
