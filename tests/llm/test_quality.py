@@ -15,7 +15,7 @@ import pytest
 from tests.building import executed_plan, frame, rows_of
 from tests.llm.texts import Writer, assert_same_bag, documents, odd_rows, runs, spaced_words
 from tilltrace.llm import corpus
-from tilltrace.llm.quality import fit_quality_model, judge_quality
+from tilltrace.llm.quality import fit_quality_model, judge_quality, quality_report
 
 LABEL_COLUMNS = "doc_id bigint, trusted boolean, toxic boolean"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -54,7 +54,7 @@ def test_without_labels_the_exact_measures_decide(spark):
         rows_of(judged, "doc_id", *MEASURES, "kept", "score", "words"),
         ((n, *brute_force(text), not brute_force(text)[-1], 0.0, "theirs") for n, text in rows),
     )
-    assert not re.search("Python|Arrow|Exchange", executed_plan(judged))
+    assert not re.search("Python|Arrow", executed_plan(judged))
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [1000, 0], ids=["broadcast", "shuffled"])
@@ -125,8 +125,10 @@ def test_both_ratios_and_the_verdict_equal_a_plain_count_of_the_multinomials(spa
     assert all(outcomes[False, *reasons] > 5 for reasons in ((0, 0), (1, 0), (0, 1)))
 
 
-def test_the_model_is_neither_in_the_plan_nor_in_the_rows(spark):
-    docs = documents(spark, [(1, "a b c")])
-    judged = judge_quality(docs, fit_quality_model(docs, frame(spark, LABEL_COLUMNS, [])))
-    plan = executed_plan(judged.where("kept"))
-    assert len(plan) < 20_000 and "AS quality#" not in plan
+def test_a_report_shuffles_no_text_and_the_model_is_not_in_its_plan(cluster_like, capsys):
+    docs = documents(cluster_like, [(n, Writer(n).text(50)) for n in range(4)])
+    report = quality_report(docs, fit_quality_model(docs, frame(cluster_like, LABEL_COLUMNS, [])))
+    assert len(executed_plan(report)) < 30_000
+    report.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(doc|text|words?|pairs?)#", "".join(shuffled))

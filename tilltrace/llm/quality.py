@@ -4,7 +4,7 @@ Words, word pairs, and the stems and endings of words are hashed into a fixed nu
 multinomial over them is counted on the trusted documents and one on the whole corpus, and a text's
 score is the mean log ratio of the two over its n-grams (as in Xie, Santurkar, Ma and Liang, 2023).
 A second log ratio, of toxic to trusted text, is taken in the same way. Everything is a built-in
-expression, and judging a text shuffles nothing.
+expression, and n-grams are summed in the task that reads their text, so none is shuffled alone.
 """
 
 from __future__ import annotations
@@ -18,16 +18,27 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilltrace.llm.corpus import counted_lookup, let, packed, spread, unpacked, whole_text
+from tilltrace.llm.corpus import (
+    by_doc_id,
+    counted_lookup,
+    let,
+    packed,
+    row_key,
+    spread,
+    texts_of,
+    unpacked,
+    whole_text,
+)
 from tilltrace.llm.words import SPACED_WORD
+from tilltrace.operators.skew import lookup
 from tilltrace.session import defaults
 from tilltrace.sinks.folders import materialize, materialize_counted
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WORDS = 8
 
-# The kinds of n-gram are words, stems, endings and pairs. The first two can tell toxic text.
-_KINDS, _TOXIC_KINDS = 4, 2
+_KINDS = ("word", "stem", "ending", "pair")
+_TOXIC_KINDS = _KINDS[:2]
 # Ratios are kept in whole hundredths, so that a sum does not depend on its order.
 _UNITS_PER_NAT = 100
 _FIRST_TABLE_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
@@ -88,28 +99,22 @@ def fit_quality_model(
     labels, count = materialize_counted(labels.groupBy(doc_id).agg(*flags))
     spark, size = docs.sparkSession, 1 << bucket_bits
     texts = spread(docs).select(doc_id, whole_text())
-    pair = F.xxhash64("word", F.get("words", F.col("at") + 1))
-    buckets = F.array(*_buckets(F.col("word"), pair, bucket_bits))
-    ngrams = (
-        counted_lookup(texts, labels, count, "doc_id", "left")
-        .fillna(0, ["trusted", "toxic"])
-        .select("trusted", "toxic", _words().alias("words"))
-        .select("*", F.posexplode_outer("words").alias("at", "word"))
-        .where("word IS NOT NULL")
-        .select(F.explode(buckets).alias("bucket"), F.lit(1).alias("raw"), "trusted", "toxic")
+    labelled = counted_lookup(texts, labels, count, "doc_id", "left")
+    ngrams = _ngrams(labelled.fillna(0, ["trusted", "toxic"]), bucket_bits).select(
+        F.explode(F.array(*_KINDS)).alias("bucket"), F.lit(1).alias("raw"), "trusted", "toxic"
     )
     sums = [F.sum(name).alias(name) for name in ("raw", "trusted", "toxic")]
-    every_bucket = spark.range(_KINDS * size).toDF("bucket")
+    every_bucket = spark.range(len(_KINDS) * size).toDF("bucket")
     counts = every_bucket.join(ngrams.groupBy("bucket").agg(*sums), "bucket", "left").fillna(0)
     table = counts.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("buckets"), *sums)
 
-    def log_ratios(kinds: int, of: str, to: str, added: float, least: float) -> Column:
+    def log_ratios(kinds: tuple, of: str, to: str, added: float, least: float) -> Column:
         def log_ratio(bucket: Column) -> Column:
             ratio = (bucket[of] + added) / (bucket[to] * F.try_divide(of, to) + added)
             units = F.rint(F.log(ratio) * _UNITS_PER_NAT)
             return F.when(ratio >= least, units).otherwise(0).cast("int")
 
-        return F.transform(F.slice("buckets", 1, kinds * size), log_ratio)
+        return F.transform(F.slice("buckets", 1, len(kinds) * size), log_ratio)
 
     quality = log_ratios(_KINDS, "trusted", "raw", pseudocount, least=0)
     toxicity = log_ratios(_TOXIC_KINDS, "toxic", "trusted", pseudocount / 10, marker_ratio)
@@ -132,88 +137,115 @@ def judge_quality(
     - `kept`: no threshold is missed. It depends on the text and the model alone.
 
     A null or empty text has no words and so fails, a long one is read whole, and repeated rows get
-    the same verdict. Other columns pass through, unless an added one has their name.
+    the same verdict. Other columns go through one shuffle, unless an added one has their name.
     """
+    judged = _judged(docs, model, thresholds).drop("row")
+    return unpacked(judged, *judged.drop("doc").columns)
+
+
+def quality_report(
+    docs: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Each row's `doc_id` with only the columns that `judge_quality` adds. No text is shuffled."""
+    return by_doc_id(_judged(docs, model, thresholds).drop("doc"))
 
-    def quality(words: Column, pairs: Column, ratios: Column) -> Column:
-        def of_word(word: Column, pair: Column) -> Column:
-            return _sum_at(ratios, _buckets(word, pair, model.bucket_bits))
 
-        return _total(F.zip_with(words, pairs, of_word), lambda ratio: ratio)
+def drop_poor_quality(
+    docs: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """The rows that `judge_quality` keeps, with just their own columns."""
+    return unpacked(_judged(docs, model, thresholds).where("kept"))
 
-    def toxicity(words: Column, ratios: Column) -> Column:
-        return _total(words, lambda word: _sum_at(ratios, _word_and_stem(word, model.bucket_bits)))
 
-    def measures(words: Column, pairs: Column) -> Column:
+def _judged(docs: DataFrame, model: QualityModel, thresholds: Thresholds) -> DataFrame:
+    def measures(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            _repeated_words(pairs).cast("long").alias("n_repeat_words"),
-            let(F.col("quality"), lambda ratios: quality(words, pairs, ratios)).alias("score"),
-            let(F.col("toxicity"), lambda ratios: toxicity(words, ratios)).alias("toxicity"),
+            _with_later(words, 1, F.xxhash64).alias("pairs"),
         )
 
-    def measures_of(words: Column) -> Column:
-        return let(_with_later(words, 1, F.xxhash64), lambda pairs: measures(words, pairs))
-
-    # Each array is named once, so the optimiser puts its subquery there and no row holds a copy.
-    arrays = (model.table.select(name).scalar().alias(name) for name in model.table.columns)
     lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(SPACED_WORD))
-    rows = packed(spread(docs), F.col("text"), *arrays).select(
-        "doc",
+    rows = packed(
+        spread(docs),
+        row_key(),
         F.regexp_count(whole_text(), F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         let(lines, _surplus).cast("long").alias("n_dup_lines"),
-        let(_words(), measures_of).alias("measures"),
+        let(_words(), measures).alias("measures"),
+    )
+    # Generators keep the optimiser from measuring the text again for each use of a measure.
+    rows = (
+        rows.select("*", F.inline(F.array("measures")))
+        .withColumn("repeated", _repeated_words(F.col("pairs")).cast("long"))
+        .withColumn("n_repeat_words", F.explode(F.array("repeated")))
     )
-    # A generator keeps the optimiser from measuring the text again for each use of a measure.
-    rows = rows.select("*", F.inline(F.array("measures")))
+    rows = lookup(rows, _summed_ratios(docs, model), ["row"])
     n_words = F.col("n_words")
     too_repetitive = F.col("n_repeat_words") > n_words * Decimal(str(thresholds.max_repeat_share))
-    ngrams = F.greatest(n_words, F.lit(1)) * _KINDS
-    padded = F.greatest(n_words + thresholds.neutral_words, F.lit(1)) * _TOXIC_KINDS
+    ngrams = F.greatest(n_words, F.lit(1)) * len(_KINDS)
+    padded = F.greatest(n_words + thresholds.neutral_words, F.lit(1)) * len(_TOXIC_KINDS)
     rows = rows.withColumns(
         {
             "base_failed": (n_words < thresholds.min_words) | too_repetitive,
-            "score": F.col("score") / (ngrams * _UNITS_PER_NAT),
-            "toxicity": F.col("toxicity") / (padded * _UNITS_PER_NAT),
+            "score": F.zeroifnull("quality") / (ngrams * _UNITS_PER_NAT),
+            "toxicity": F.zeroifnull("toxicity") / (padded * _UNITS_PER_NAT),
         }
     )
     likely = F.col("score") >= thresholds.min_score
     kept = ~F.col("base_failed") & likely & (F.col("toxicity") <= thresholds.max_toxicity)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     verdict = ("base_failed", "kept", "score", "toxicity")
-    return unpacked(rows.withColumn("kept", kept), *counts, *verdict)
+    return rows.withColumn("kept", kept).select("doc", "row", *counts, *verdict)
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(SPACED_WORD), 0)
+def _ngrams(texts: DataFrame, bits: int) -> DataFrame:
+    """For each place (`at`) in `text`, the bucket of each kind of n-gram that begins there.
 
-
-def _surplus(values: Column) -> Column:
-    return F.size(values) - F.size(F.array_distinct(values))
+    A stem is the first four characters of a word, and an ending its last two.
+    """
+    others = texts.drop("text").columns
+    words = (
+        texts.select(*others, _words().alias("words"))
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
+        .where("word IS NOT NULL")
+    )
+    parts = F.col("word"), F.substring("word", 1, 4), F.substring("word", -2, 2)
+    hashes = enumerate([*map(F.hash, parts), F.xxhash64("word", F.get("words", F.col("at") + 1))])
+    buckets = (value.bitwiseAND((1 << bits) - 1).bitwiseOR(kind << bits) for kind, value in hashes)
+    return words.select(*others, "at", *buckets).toDF(*others, "at", *_KINDS)
 
 
-def _total(values: Column, worth: Callable[[Column], Column]) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + worth(value))
+def _summed_ratios(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """The sums of both log ratios for each `row` with words.
 
+    Rows of n-grams run as compiled code, several times faster than a lambda over an array does.
+    """
 
-def _bucket(value: Column, kind: int, bits: int) -> Column:
-    return value.bitwiseAND((1 << bits) - 1).bitwiseOR(kind << bits)
+    def summed(name: str, kinds: tuple) -> Column:
+        ratios = model.table.select(name).scalar()
+        return reduce(add, (ratios[F.col(kind)] for kind in kinds)).alias(name)
+
+    key = "doc_id", "text_hash"
+    per_copy = "sum({0}) div count_if(at = 0) AS {0}"
+    return (
+        _ngrams(texts_of(docs).select("row.*", "text"), model.bucket_bits)
+        .select(*key, "at", summed("quality", _KINDS), summed("toxicity", _TOXIC_KINDS))
+        .groupBy(*key)
+        .agg(*(F.expr(per_copy.format(name)) for name in model.table.columns))
+        .select(F.struct(*key).alias("row"), *model.table.columns)
+    )
 
 
-def _word_and_stem(word: Column, bits: int) -> list[Column]:
-    """The buckets of a word and of its first four characters."""
-    return [_bucket(F.hash(word), 0, bits), _bucket(F.hash(F.substring(word, 1, 4)), 1, bits)]
+def _words() -> Column:
+    return F.regexp_extract_all(whole_text(), F.lit(SPACED_WORD), 0)
 
 
-def _buckets(word: Column, pair: Column, bits: int) -> list[Column]:
-    """Those two, and the buckets of its last two characters and of the hash of a pair."""
-    ending = F.hash(F.substring(word, -2, 2))
-    return [*_word_and_stem(word, bits), _bucket(ending, 2, bits), _bucket(pair, 3, bits)]
+def _surplus(values: Column) -> Column:
+    return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _sum_at(ratios: Column, buckets: list[Column]) -> Column:
-    return reduce(add, (ratios[bucket] for bucket in buckets))
+def _total(values: Column, worth: Callable[[Column], Column]) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + worth(value))
 
 
 def _with_later(values: Column, gap: int, combine: Callable[[Column, Column], Column]) -> Column:

@@ -22,7 +22,7 @@ from tilltrace.llm.manifest import audit_edits
 from tilltrace.llm.mixing import Recipe, mix_sources
 from tilltrace.llm.near_duplicates import Similarity, group_near_duplicates
 from tilltrace.llm.periodic import collapse_periodic_runs
-from tilltrace.llm.quality import fit_quality_model, judge_quality
+from tilltrace.llm.quality import fit_quality_model, quality_report
 from tilltrace.llm.repeats import remove_repeats
 from tilltrace.llm.tokens import longest_prefix, prefix_token_counts
 from tilltrace.llm.urls import ALLOW, BLOCK, filter_urls
@@ -199,8 +199,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The measures of each text, and whether it is good enough to keep."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return judge_quality(docs, fit_quality_model(docs, quality_labels(spark, folder))).drop("text")
+    docs = read_table(spark, folder, "documents")
+    return quality_report(docs, fit_quality_model(docs, quality_labels(spark, folder)))
 
 
 def chat_digests(messages: DataFrame) -> DataFrame:
