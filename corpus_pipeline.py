@@ -19,7 +19,7 @@ from tilltrace.llm.corpus import packed, unpacked
 from tilltrace.llm.decontamination import drop_contaminated
 from tilltrace.llm.mixing import mix_sources
 from tilltrace.llm.near_duplicates import drop_near_duplicates
-from tilltrace.llm.quality import fit_quality_model, judge_quality
+from tilltrace.llm.quality import drop_poor_quality, fit_quality_model
 from tilltrace.llm.queries import RECIPE, quality_labels, read_table, with_domain
 from tilltrace.llm.repeats import remove_repeats
 from tilltrace.llm.words import SPACED_WORD
@@ -32,8 +32,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A long text is judged whole, one right on a threshold stays, and repeated rows share a verdict.
     """
-    model = fit_quality_model(docs, quality_labels(spark, sf_dir))
-    return unpacked(judge_quality(packed(docs, F.col("text")), model).where("kept"))
+    return drop_poor_quality(docs, fit_quality_model(docs, quality_labels(spark, sf_dir)))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
