@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilltrace.llm.corpus import (
-    by_doc_id,
     counted_lookup,
     let,
     packed,
@@ -30,15 +29,18 @@ from tilltrace.llm.corpus import (
     whole_text,
 )
 from tilltrace.llm.words import SPACED_WORD
-from tilltrace.operators.skew import lookup
+from tilltrace.operators.skew import lookup, repeat_rows
 from tilltrace.session import defaults
 from tilltrace.sinks.folders import materialize, materialize_counted
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WORDS = 8
 
+_LABELS = ("trusted", "toxic")
 _KINDS = ("word", "stem", "ending", "pair")
 _TOXIC_KINDS = _KINDS[:2]
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_ADDED = (*_COUNTS, "base_failed", "kept", "score", "toxicity")
 # Ratios are kept in whole hundredths, so that a sum does not depend on its order.
 _UNITS_PER_NAT = 100
 _FIRST_TABLE_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
@@ -95,17 +97,23 @@ def fit_quality_model(
     counts. Repeated documents count each time. Without trusted text every log ratio is 0.
     """
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    flags = (F.max(F.col(name).cast("int")).alias(name) for name in ("trusted", "toxic"))
+    flags = (F.max(F.col(name).cast("boolean")).alias(name) for name in _LABELS)
     labels, count = materialize_counted(labels.groupBy(doc_id).agg(*flags))
     spark, size = docs.sparkSession, 1 << bucket_bits
     texts = spread(docs).select(doc_id, whole_text())
     labelled = counted_lookup(texts, labels, count, "doc_id", "left")
-    ngrams = _ngrams(labelled.fillna(0, ["trusted", "toxic"]), bucket_bits).select(
-        F.explode(F.array(*_KINDS)).alias("bucket"), F.lit(1).alias("raw"), "trusted", "toxic"
+    labelled = labelled.select(*_LABELS, F.array_remove(_pieces(), "").alias("words"))
+    pair_hash = F.xxhash64("spelling", F.get("words", F.col("at") + 1))
+    ngrams = (
+        _ngrams(labelled.fillna(False), pair_hash, bucket_bits)
+        .where("at IS NOT NULL")
+        .unpivot(_LABELS, _KINDS, "kind", "bucket")
+        .groupBy("bucket")
+        .agg(F.count("*").alias("raw"), *(F.count_if(name).alias(name) for name in _LABELS))
     )
-    sums = [F.sum(name).alias(name) for name in ("raw", "trusted", "toxic")]
+    sums = [F.sum(name).alias(name) for name in ("raw", *_LABELS)]
     every_bucket = spark.range(len(_KINDS) * size).toDF("bucket")
-    counts = every_bucket.join(ngrams.groupBy("bucket").agg(*sums), "bucket", "left").fillna(0)
+    counts = every_bucket.join(ngrams, "bucket", "left").fillna(0)
     table = counts.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("buckets"), *sums)
 
     def log_ratios(kinds: tuple, of: str, to: str, added: float, least: float) -> Column:
@@ -139,105 +147,105 @@ def judge_quality(
     A null or empty text has no words and so fails, a long one is read whole, and repeated rows get
     the same verdict. Other columns go through one shuffle, unless an added one has their name.
     """
-    judged = _judged(docs, model, thresholds).drop("row")
-    return unpacked(judged, *judged.drop("doc").columns)
+    judged = lookup(packed(docs, row_key()), _judged(docs, model, thresholds), ["row"], "inner")
+    return unpacked(judged, *_ADDED)
 
 
 def quality_report(
     docs: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Each row's `doc_id` with only the columns that `judge_quality` adds. No text is shuffled."""
-    return by_doc_id(_judged(docs, model, thresholds).drop("doc"))
+    judged = materialize(_judged(docs, model, thresholds))
+    return repeat_rows(judged, "copies", "copy").select("row.doc_id", *_ADDED)
 
 
 def drop_poor_quality(
     docs: DataFrame, model: QualityModel, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with just their own columns."""
-    return unpacked(_judged(docs, model, thresholds).where("kept"))
+    rejected = materialize(_judged(docs, model, thresholds).where("NOT kept").select("row"))
+    return unpacked(lookup(packed(docs, row_key()), rejected, ["row"], "left_anti"))
 
 
 def _judged(docs: DataFrame, model: QualityModel, thresholds: Thresholds) -> DataFrame:
-    def measures(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            _with_later(words, 1, F.xxhash64).alias("pairs"),
-        )
-
-    lines = F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(SPACED_WORD))
-    rows = packed(
-        spread(docs),
-        row_key(),
-        F.regexp_count(whole_text(), F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        let(lines, _surplus).cast("long").alias("n_dup_lines"),
-        let(_words(), measures).alias("measures"),
-    )
-    # Generators keep the optimiser from measuring the text again for each use of a measure.
-    rows = (
-        rows.select("*", F.inline(F.array("measures")))
-        .withColumn("repeated", _repeated_words(F.col("pairs")).cast("long"))
-        .withColumn("n_repeat_words", F.explode(F.array("repeated")))
-    )
-    rows = lookup(rows, _summed_ratios(docs, model), ["row"])
+    """The added columns for each distinct `row`, and its number of `copies`."""
     n_words = F.col("n_words")
     too_repetitive = F.col("n_repeat_words") > n_words * Decimal(str(thresholds.max_repeat_share))
     ngrams = F.greatest(n_words, F.lit(1)) * len(_KINDS)
     padded = F.greatest(n_words + thresholds.neutral_words, F.lit(1)) * len(_TOXIC_KINDS)
-    rows = rows.withColumns(
+    rows = _measured(docs, model).withColumns(
         {
             "base_failed": (n_words < thresholds.min_words) | too_repetitive,
-            "score": F.zeroifnull("quality") / (ngrams * _UNITS_PER_NAT),
-            "toxicity": F.zeroifnull("toxicity") / (padded * _UNITS_PER_NAT),
+            "score": F.col("quality") / (ngrams * _UNITS_PER_NAT),
+            "toxicity": F.col("toxicity") / (padded * _UNITS_PER_NAT),
         }
     )
     likely = F.col("score") >= thresholds.min_score
     kept = ~F.col("base_failed") & likely & (F.col("toxicity") <= thresholds.max_toxicity)
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    verdict = ("base_failed", "kept", "score", "toxicity")
-    return rows.withColumn("kept", kept).select("doc", "row", *counts, *verdict)
+    return rows.withColumn("kept", kept).select("row", "copies", *_ADDED)
 
 
-def _ngrams(texts: DataFrame, bits: int) -> DataFrame:
-    """For each place (`at`) in `text`, the bucket of each kind of n-gram that begins there.
+def _measured(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Cut each text into words once, for all its measures and the sums of both log ratios.
 
-    A stem is the first four characters of a word, and an ending its last two.
+    The sums run over a row for each word, as compiled code, which is several times faster than a
+    lambda over the array. They are complete before their shuffle.
     """
-    others = texts.drop("text").columns
-    words = (
-        texts.select(*others, _words().alias("words"))
-        .select("*", F.posexplode_outer("words").alias("at", "word"))
-        .where("word IS NOT NULL")
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACED_WORD))
+    word_chars = F.length("text") - (F.size("pieces") - 1)
+    of_text = {
+        "n_words": F.size("words"),
+        "n_symbols": F.regexp_count("text", F.lit(SYMBOLS)),
+        "n_dup_lines": let(lines, _surplus),
+        "n_repeat_words": _repeated_words(F.col("pairs")),
+    }
+    texts = (
+        texts_of(docs, _pieces().alias("pieces"))
+        .withColumns({"words": F.array_remove("pieces", ""), "word_chars": word_chars})
+        .withColumn("pairs", _with_later(F.col("words"), 1, F.xxhash64))
+        .withColumns(of_text)
+        .select("row.*", "words", "pairs", *_COUNTS)
     )
-    parts = F.col("word"), F.substring("word", 1, 4), F.substring("word", -2, 2)
-    hashes = enumerate([*map(F.hash, parts), F.xxhash64("word", F.get("words", F.col("at") + 1))])
-    buckets = (value.bitwiseAND((1 << bits) - 1).bitwiseOR(kind << bits) for kind, value in hashes)
-    return words.select(*others, "at", *buckets).toDF(*others, "at", *_KINDS)
-
-
-def _summed_ratios(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The sums of both log ratios for each `row` with words.
-
-    Rows of n-grams run as compiled code, several times faster than a lambda over an array does.
-    """
 
     def summed(name: str, kinds: tuple) -> Column:
-        ratios = model.table.select(name).scalar()
+        # An array that is known to hold no nulls is read without a look at its null mask.
+        ratios = model.table.select(F.transform(name, F.zeroifnull)).scalar()
         return reduce(add, (ratios[F.col(kind)] for kind in kinds)).alias(name)
 
-    key = "doc_id", "text_hash"
-    per_copy = "sum({0}) div count_if(at = 0) AS {0}"
+    copies = "count_if(at IS NULL OR at = 0)"
+    per_copy = f"if(max(n_words) = 0, 0, sum({{0}}) div {copies}) AS {{0}}"
     return (
-        _ngrams(texts_of(docs).select("row.*", "text"), model.bucket_bits)
-        .select(*key, "at", summed("quality", _KINDS), summed("toxicity", _TOXIC_KINDS))
-        .groupBy(*key)
-        .agg(*(F.expr(per_copy.format(name)) for name in model.table.columns))
-        .select(F.struct(*key).alias("row"), *model.table.columns)
+        _ngrams(texts, F.get("pairs", "at"), model.bucket_bits)
+        .select("*", summed("quality", _KINDS), summed("toxicity", _TOXIC_KINDS))
+        .groupBy("doc_id", "text_hash")
+        .agg(
+            F.expr(f"{copies} AS copies"),
+            *(F.expr(per_copy.format(name)) for name in model.table.columns),
+            *(F.max(name).cast("long").alias(name) for name in _COUNTS),
+        )
+        .withColumn("row", F.struct("doc_id", "text_hash"))
     )
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(SPACED_WORD), 0)
+def _ngrams(texts: DataFrame, pair_hash: Column, bits: int) -> DataFrame:
+    """A row for each of the `words`, with the bucket of each kind of n-gram that begins `at` it.
+
+    A stem is the first four characters of a word, and an ending its last two. A text without words
+    keeps one row, in which `at` is null.
+    """
+    words = texts.select("*", F.posexplode_outer("words").alias("at", "spelling"))
+    parts = F.col("spelling"), F.substring("spelling", 1, 4), F.substring("spelling", -2, 2)
+    hashes = enumerate([*map(F.hash, parts), pair_hash])
+    buckets = (value.bitwiseAND((1 << bits) - 1).bitwiseOR(kind << bits) for kind, value in hashes)
+    return words.withColumns(dict(zip(_KINDS, buckets, strict=True)))
+
+
+def _pieces() -> Column:
+    """The text, cut at every white-space character. It makes half the garbage of a pattern."""
+    text = whole_text()
+    for gap in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(gap), F.lit(" "))
+    return F.split(text, " ")
 
 
 def _surplus(values: Column) -> Column:
