@@ -249,7 +249,6 @@ def visitors(spark, sample) -> pd.DataFrame:
 @pytest.mark.parametrize("kinds", [*zip(suspicious.KINDS), suspicious.KINDS], ids="+".join)
 def test_ids_whose_reviews_were_held_out_rank_above_customers(visitors, kinds):
     ids = visitors[visitors["held_out"] & visitors["verdict"].isin([*kinds, "customer"])]
-    print(kinds, area_under_curve(ids["verdict"] != "customer", ids["score"]))
     assert len(ids) > 1000 and area_under_curve(ids["verdict"] != "customer", ids["score"]) > 0.9
 
 
@@ -325,7 +324,6 @@ def test_linkage_predicts_held_out_verdicts_better_than_any_constant(spark, samp
     pairs = as_pandas(estimates.learned_phone_linkage(spark, sample).where("held_out"))
     verdicts = pairs["same_person"].astype(float)
     errors = (pairs["probability"] - verdicts) ** 2
-    print(len(pairs), verdicts.sum(), errors.mean() / verdicts.var(ddof=0))
     assert len(pairs) > 1000 and errors.mean() < 0.8 * verdicts.var(ddof=0)
 
 
