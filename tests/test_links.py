@@ -68,7 +68,10 @@ def test_a_visitor_is_found_at_any_distance_and_the_least_phone_wins_a_tie(
     assert len(passes) <= 13
 
 
-def test_a_ladder_pays_only_for_its_frontier(spark, monkeypatch):
+@pytest.mark.parametrize(("prefilter_from_rows", "lean_from_pass"), [(0, 2), (10**6, 8)])
+def test_a_ladder_pays_only_for_its_frontier(
+    spark, monkeypatch, prefilter_from_rows, lean_from_pass
+):
     def both_ways(edges: list[tuple]) -> list[tuple]:
         return [*edges, *(edge[::-1] for edge in edges)]
 
@@ -79,13 +82,14 @@ def test_a_ladder_pays_only_for_its_frontier(spark, monkeypatch):
     origins = frame(spark, "node int, search string", [(0, "a"), (1000, "a"), (2000, "a")])
     targets = frame(spark, "node int, search string", [(23, "a"), (1001, "b"), (2001, "a")])
 
+    monkeypatch.setattr(graphs, "PREFILTER_FROM_ROWS", prefilter_from_rows)
     passes = calls_of(monkeypatch, "_improvements")
     found = graphs.nearest_origins(arcs, origins, targets)
     assert rows_of(found) == [(23, "a", 12, 0), (2001, "a", 1, 2000)]
     offered, known = ([rows_of(call[side], "node") for call in passes] for side in (0, 1))
     assert not any((1000,) in nodes for nodes in known)
     assert all(len(nodes) < 20 for nodes in offered[2:])
-    assert all(len(nodes) < 40 for nodes in known[8:]) and len(known) > 8
+    assert all(len(nodes) < 40 for nodes in known[lean_from_pass:]) and len(known) > 8
 
 
 def test_paths_through_a_tangled_graph_match_their_definition(spark, awkward):

@@ -14,6 +14,9 @@ from tilltrace.sinks.folders import materialize, materialize_counted
 
 _VISIT, _SCOPE = ["node", "search"], ["component", "search"]
 
+# Fewer known distances than this cost less to shuffle than to filter by the offers' keys.
+PREFILTER_FROM_ROWS = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` at either end (`a`, `b`) of an edge the label of its `component`.
@@ -71,7 +74,8 @@ def nearest_origins(arcs: DataFrame, origins: DataFrame, targets: DataFrame) ->
     components = connected_components(arcs.toDF("a", "b"))
     unsettled = materialize(targets.join(components, "node"))
     starts = origins.selectExpr(*_VISIT, "(0 AS hops, node AS origin) AS best")
-    frontier = materialize(_within(starts.join(components, "node"), unsettled, _SCOPE))
+    starts = _within(starts.join(components, "node"), unsettled, _SCOPE)
+    frontier, written = materialize_counted(starts)
 
     steps = arcs.selectExpr("node", "next", "1 AS length")
     jumps = arcs.selectExpr("node", "next", "1 AS length", "next AS first", "node AS last")
@@ -79,10 +83,14 @@ def nearest_origins(arcs: DataFrame, origins: DataFrame, targets: DataFrame) ->
     inside_chains = materialize(_within(inside_chains, frontier, ["component"]).select("node"))
     known, answers, offers = [frontier], [], _offers(frontier, steps)
     for passes in count(1):
-        frontier, improved = materialize_counted(_improvements(offers, stack(*known)))
+        rivals = stack(*known)
+        if written >= PREFILTER_FROM_ROWS:
+            rivals = prefilter_by_keys(rivals, offers, key=_VISIT)
+        frontier, improved = materialize_counted(_improvements(offers, rivals))
         if not improved:
             break
         known.append(frontier)
+        written += improved
         if passes >= 8 and passes.bit_count() == 1:
             # Every path of no more hops than there were passes has been found.
             reached = _shortest(stack(*known).join(unsettled, _VISIT, "left_semi"))
@@ -115,10 +123,9 @@ def _shortest(reached: DataFrame) -> DataFrame:
 
 
 def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
-    """The best offers that beat what is known. Of that, little else is shuffled."""
-    rivals = prefilter_by_keys(known, offers, key=_VISIT).withColumnRenamed("best", "rival")
+    """The best offers that beat what is known."""
     return (
-        stack(offers, rivals)
+        stack(offers, known.withColumnRenamed("best", "rival"))
         .groupBy("node", *_SCOPE)
         .agg(F.min("best").alias("best"), F.min("rival").alias("rival"))
         .where("rival IS NULL OR best < rival")
