@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import json
 import os
-import uuid
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tests import worked_example
 from tests.building import SITES, at, executed_plan, rows_of, write_tables
 from tests.comparing import assert_same_rows
+from tests.mailbox import Mailbox
 from tilltrace import Inputs, Sender, Store, cli, rehearse_yesterday, run_daily
 from tilltrace.analysis.deliveries import failed_statuses
 from tilltrace.operators.identity import best_touches
@@ -27,6 +28,7 @@ from tilltrace.plans.reports import touches_from_events
 from tilltrace.queries import RUN_DATE
 from tilltrace.queries.conversions.receivers import reliable_receiver, unreliable_receiver
 from tilltrace.rules import LIVE_CATEGORY, TEST_CATEGORY
+from tilltrace.sinks.delivery import deliver_conversions
 from tilltrace.sources.registry import RegistryError
 
 MATCHED = [doc for doc, cid, _, _ in worked_example.EXPECTED if cid]
@@ -38,21 +40,6 @@ def example(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("example"), **worked_example.TABLES)
 
 
-class Mailbox:
-    """A receiver that accepts every event and keeps it in a file, where a test can count it."""
-
-    def __init__(self, folder: Path) -> None:
-        def send(event: dict) -> int:
-            (folder / f"{uuid.uuid4().hex}.event").write_text(json.dumps(event, default=str))
-            return 200
-
-        self.sender = Sender(send, tasks=3, threads=2)
-        self._folder = folder
-
-    def events(self) -> list[dict]:
-        return [json.loads(file.read_text()) for file in self._folder.glob("*.event")]
-
-
 def test_a_rerun_of_the_daily_job_sends_only_what_failed(spark, store, example, tmp_path):
     inputs, mailbox = Inputs.from_folder(spark, example), Mailbox(tmp_path)
     first = run_daily(inputs, store, RUN_DATE, sender=unreliable_receiver())
@@ -157,8 +144,7 @@ def test_what_a_stopped_run_may_have_sent_gets_receipts_from_the_next_one(
     in_doubt = receipts.where("status_code IS NULL AND error LIKE 'DeliveryStopped%'")
     assert (in_doubt.count() == len(MATCHED)) == (waves == 1)
     assert rows_of(receipts.where("status_code = 200"), "label") == sorted(zip([*MATCHED, "o13"]))
-    arrived = Counter((event["event_id"],) for event in mailbox.events())
-    assert arrived <= Counter(rows_of(receipts, "event_id"))
+    assert not mailbox.unrecorded(receipts)
 
 
 def test_a_function_that_cannot_take_an_event_is_no_sender():
@@ -189,6 +175,51 @@ def test_a_lost_task_leaves_a_receipt_for_all_that_it_may_have_sent(
     assert outbox.resume_delivery(store, ACCEPT_ALL).isEmpty()
 
 
+def test_an_executor_lost_with_its_shuffle_files_leaves_no_event_unrecorded(
+    spark, store, example, tmp_path
+):
+    mailbox, midway, lost = Mailbox(tmp_path), tmp_path / "midway", tmp_path / "lost"
+    keep = mailbox.sender.send
+
+    def wait_for(signal: Path) -> None:
+        deadline = time.monotonic() + 60
+        while not signal.exists() and time.monotonic() < deadline:
+            time.sleep(0.02)
+
+    def die_with_the_executor(event: dict) -> int:
+        status = keep(event)
+        if event["label"] == "o05" and not midway.exists():
+            midway.touch()
+            wait_for(lost)
+            os._exit(1)
+        return status
+
+    def lose_all_shuffle_output() -> None:
+        wait_for(midway)
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        lost.touch()
+
+    outbox.backfill_conversions(Inputs.from_folder(spark, example), store)
+    with ThreadPoolExecutor(1) as pool:
+        loss = pool.submit(lose_all_shuffle_output)
+        receipts = outbox.resume_delivery(store, Sender(die_with_the_executor, tasks=2))
+        loss.result()
+    assert [event["label"] for event in mailbox.events()].count("o05") == 2
+    assert rows_of(receipts.where("status_code = 200"), "label") == sorted(zip([*MATCHED, "o13"]))
+    assert not mailbox.unrecorded(receipts)
+
+
+@pytest.mark.parametrize("tasks", [1, 3, 20])
+def test_events_are_dealt_evenly_to_as_many_tasks_as_the_sender_asks_for(spark, store, tasks):
+    events = spark.range(6000).select("id", F.lit(RUN_DATE).alias("run_date"))
+    naming_its_task = Sender(lambda event: TaskContext.get().partitionId(), tasks)
+    receipts = deliver_conversions(events, naming_its_task, store.table("receipts"), ["id"])
+    shares = Counter(rows_of(receipts, "status_code"))
+    assert len(shares) == tasks and shares.total() == 6000
+    assert max(shares.values()) < 1.5 * 6000 / tasks
+
+
 def test_a_stop_between_waves_keeps_the_receipts_of_earlier_waves(
     spark, store, example, tmp_path, monkeypatch
 ):

@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.building import at, rows_of, write_tables
 from tests.comparing import assert_matches_sql
-from tilltrace import Inputs, Store
+from tests.mailbox import Mailbox
+from tilltrace import Inputs, Sender, Store
 from tilltrace.queries.catalog import sql_definitions
 from tilltrace.queries.conversions.receivers import reliable_receiver
 from tilltrace.rules import EVENT_KEY
@@ -50,7 +52,9 @@ def stopping_after_the_next_commit() -> Iterator[None]:
 
     def publish_and_stop(folder: Folder, name: str, text: str) -> None:
         publish(folder, name, text)
-        raise OSError("stopped by the test")
+        # Every try of a delivery begins with a note, which commits nothing.
+        if not folder.path.endswith("/_waves"):
+            raise OSError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "publish_text", publish_and_stop)
@@ -234,6 +238,36 @@ def test_an_order_is_sent_however_late_its_first_touch_comes(spark, store, tmp_p
     assert rows_of(job.result(), "label", "cid", "correction") == [("d", "v", 0)]
 
 
+def stopping_at_its_first_event(mailbox: Mailbox) -> Sender:
+    keep = mailbox.sender.send
+
+    def send(event: dict) -> int:
+        if TaskContext.get().attemptNumber() == 0:
+            keep(event)
+        raise KeyboardInterrupt
+
+    return Sender(send, tasks=1)
+
+
+def test_each_stopped_try_of_a_live_batch_gets_its_own_receipts(spark, store, tmp_path):
+    noon, mailbox = at("2024-01-30 12:00"), Mailbox(tmp_path)
+    folder = write_tables(
+        tmp_path / "landing",
+        offline_orders=[(noon, doc, PHONE, "a.example", 1.0, noon) for doc in "ab"],
+        chat_touches=[(noon, PHONE, "a.example", "v", noon)],
+    )
+    streams = Inputs.streamed_from_folder(spark, folder)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="KeyboardInterrupt"):
+            LiveAttributionStream(streams, store, stopping_at_its_first_event(mailbox)).drain()
+    receipts = LiveAttributionStream(streams, store, mailbox.sender).drain().result()
+
+    assert len(mailbox.events()) == 4 and not mailbox.unrecorded(receipts)
+    in_doubt = receipts.where("status_code IS NULL AND error LIKE 'DeliveryStopped%'")
+    assert rows_of(in_doubt.distinct(), "label") == list(zip("aabb"))
+    assert rows_of(receipts.where("status_code = 200"), "label") == list(zip("ab"))
+
+
 def test_bodies_of_the_wrong_shape_are_rejected_as_they_land(spark, store, tmp_path):
     # The bodies are made up: a number for a cell, and text that closes more than it opens.
     numeric = '{"reports": [{"data": {"rows": [{"dimensions": [1234567890.1234567890]}]}}]}'

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import json
-import uuid
-from dataclasses import asdict, dataclass
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,39 +15,12 @@ from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.operators.web import filter_lookback
 from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import EVENT_KEY, LIVE_CATEGORY
-from tilltrace.sinks.delivery import DeliveryTally, Sender, deliver_conversions, unanswered_receipts
-from tilltrace.sinks.folders import Folder, materialize, short_lived_scratch
+from tilltrace.sinks.delivery import DeliveryTally, Sender, SendingNotes, deliver_conversions
+from tilltrace.sinks.folders import materialize, short_lived_scratch
 from tilltrace.sinks.store import Store
 
 Days = tuple[date, date]
 
-_STOPPED = "DeliveryStopped: may have been sent by a run that ended before storing its receipts"
-
-
-@dataclass(frozen=True)
-class _Wave:
-    """What one commit of receipts is to cover, noted before any of it is sent."""
-
-    outbox_version: int
-    days: Days | None
-    number: int
-    out_of: int
-    begun_at: datetime
-
-    def share(self, owed: DataFrame) -> DataFrame:
-        if self.out_of == 1:
-            return owed
-        return owed.where(F.pmod(F.hash(*EVENT_KEY), self.out_of) == self.number)
-
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), default=str)
-
-    @classmethod
-    def from_json(cls, text: str) -> _Wave:
-        noted = json.loads(text)
-        days = noted["days"] and tuple(map(date.fromisoformat, noted["days"]))
-        return cls(**noted | {"days": days, "begun_at": datetime.fromisoformat(noted["begun_at"])})
-
 
 def write_conversions(
     events: DataFrame,
@@ -135,12 +105,10 @@ def resume_delivery(
     system. The new receipts are added to the stored ones, so calling this again sends only what
     failed again. A `tally` gets their totals without another pass.
 
-    Each wave is noted under the version of the receipts that it starts from. A note under the
-    current version therefore shows a run that stopped midway, and the events of its wave first get
-    a receipt without a status. So nothing can have reached the receiver and stay unrecorded.
+    If an earlier run stopped midway, the events of its wave first get a receipt without a status.
     """
     outbox, receipts = store.outbox(category), store.receipts(category)
-    notes = Folder(store.spark, f"{receipts.path}/_waves")
+    notes = SendingNotes(store.spark, receipts)
 
     def owed_from(version: int, days: Days | None) -> DataFrame:
         in_days = F.col("run_date").between(*days) if days else F.lit(True)
@@ -153,20 +121,22 @@ def resume_delivery(
         attempts = conversions.distinct_attempts(stack(*logs).where(in_days))
         return conversions.undelivered_events(events, attempts)
 
-    def in_doubt(note: str) -> DataFrame:
-        wave = _Wave.from_json(notes.read_text(note))
-        events = wave.share(owed_from(wave.outbox_version, wave.days))
-        return unanswered_receipts(events, wave.begun_at, _STOPPED)
+    def noted(outbox_version: int, days: list[str] | None, number: int, out_of: int) -> DataFrame:
+        dates = days and tuple(map(date.fromisoformat, days))
+        return _wave(owed_from(outbox_version, dates), number, out_of)
 
     def send(number: int) -> DataFrame:
-        wave = _Wave(version, days, number, sender.waves, datetime.now(UTC))
-        notes.publish_text(f"{receipts.version}/{uuid.uuid4().hex}.json", wave.to_json())
-        return deliver_conversions(wave.share(owed), sender, receipts, tally=tally)
+        notes.add(outbox_version=version, days=days, number=number, out_of=sender.waves)
+        return deliver_conversions(_wave(owed, number, sender.waves), sender, receipts, tally=tally)
 
-    if stopped := notes.find(f"{receipts.version}/*.json"):
-        receipts.append(stack(*map(in_doubt, stopped)))
+    notes.settle(noted)
     version = outbox.version
     owed = owed_from(version, days)
     if sender.waves > 1:
         owed = materialize(owed)
     return stack(*map(send, range(sender.waves)))
+
+
+def _wave(owed: DataFrame, number: int, out_of: int) -> DataFrame:
+    """The events that one commit of receipts is to cover."""
+    return owed if out_of == 1 else owed.where(F.pmod(F.hash(*EVENT_KEY), out_of) == number)

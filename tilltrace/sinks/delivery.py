@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import inspect
+import json
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
@@ -11,13 +13,20 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType, TimestampType
 
+from tilltrace.operators.frames import stack
 from tilltrace.rules import EVENT_KEY, HTTP_OK
+from tilltrace.session import defaults
+from tilltrace.sinks.folders import Folder, materialize, short_lived_scratch
 from tilltrace.sinks.tables import VersionedTable
 
+_STOPPED = "DeliveryStopped: may have been sent by a run that ended before storing its receipts"
+# If opening a file counts for more than a task may read, no two files share a task.
+_ONE_FILE_A_TASK = {"spark.sql.files.openCostInBytes": str(1 << 32)}
+
 
 @dataclass(frozen=True)
 class Sender:
@@ -73,6 +82,41 @@ class DeliveryTally:
         self.failed_statuses.update(seen["refusals"], [None] if seen["unanswered"] else [])
 
 
+class SendingNotes:
+    """What is about to be sent, noted under the version of the receipts that it starts from.
+
+    Storing the receipts raises that version, so a note under the current one shows a run that
+    stopped midway. Nothing can therefore have reached the receiver and stay unrecorded.
+    """
+
+    def __init__(self, spark: SparkSession, receipts: VersionedTable) -> None:
+        self._receipts = receipts
+        self._folder = Folder(spark, f"{receipts.path}/_waves")
+
+    def add(self, **scope: object) -> None:
+        """Note a delivery by the few values from which its events can be found again."""
+        text = json.dumps(scope | {"begun_at": datetime.now(UTC)}, default=str)
+        self._folder.publish_text(f"{self._receipts.version}/{uuid.uuid4().hex}.json", text)
+
+    def settle(self, events_of: Callable[..., DataFrame], key: Sequence[str] = EVENT_KEY) -> None:
+        """Give the `events_of` each stopped delivery's scope a receipt without a status."""
+
+        def in_doubt(note: str) -> DataFrame:
+            scope = json.loads(self._folder.read_text(note))
+            begun_at = datetime.fromisoformat(scope.pop("begun_at"))
+            return events_of(**scope).withColumns(
+                {
+                    "event_id": _event_id(key),
+                    "sent_at": F.lit(begun_at),
+                    "status_code": F.lit(None).cast("int"),
+                    "error": F.lit(_STOPPED),
+                }
+            )
+
+        if stopped := self._folder.find(f"{self._receipts.version}/*.json"):
+            self._receipts.append(stack(*map(in_doubt, stopped)))
+
+
 def deliver_conversions(
     events: DataFrame,
     sender: Sender,
@@ -87,42 +131,35 @@ def deliver_conversions(
     one action that writes the receipts, so reading the result sends nothing again.
 
     Delivery is at least once: a task that is lost sends its share again. Any event of that share
-    may have gone out before, so each gets a receipt without a status for every lost try, too. No
-    shuffle lies between sending and writing, so finished tasks are never repeated. A receiver that
-    wants exactly once can drop repeats of `event_id`, a digest of the event's `key`.
+    may have gone out before, so each gets a receipt without a status for every lost try, too. The
+    shares are stored first, so the sending stage neither reads nor writes a shuffle. The loss of an
+    executor thus never restarts that stage, which would make Spark forget a task's earlier tries,
+    and finished tasks are never repeated. A receiver that wants exactly once can drop repeats of
+    `event_id`, a digest of the event's `key`.
     """
     spark = events.sparkSession
     if spark.conf.get("spark.speculation", "false").lower() == "true":
         raise RuntimeError("turn spark.speculation off: a speculative task would send twice")
+    if receipts.has_batch(batch_id):
+        return receipts.read_last_write()
     tasks = sender.tasks or spark.sparkContext.defaultParallelism
-    # Ranges of the event hash are even however large a day is, and keep each day in few files.
-    shares = events.repartitionByRange(tasks, "run_date", F.xxhash64(*key))
-    shares = shares.withColumn("event_id", _event_id(key))
-    schema = (
-        StructType(list(shares.schema.fields))
-        .add("sent_at", TimestampType())
-        .add("status_code", IntegerType())
-        .add("error", StringType())
-    )
-    sent = shares.mapInArrow(_sending_task(sender.send, sender.threads), schema)
-    if not receipts.has_batch(batch_id):
-        with tally.counting(sent) if tally else nullcontext(sent) as counted:
+    with short_lived_scratch(spark):
+        # Ranges of the event hash are even however large a day is, and keep each day in few files.
+        shares = materialize(events.repartitionByRange(tasks, "run_date", F.xxhash64(*key)))
+        shares = shares.coalesce(tasks).withColumn("event_id", _event_id(key))
+        schema = (
+            StructType(list(shares.schema.fields))
+            .add("sent_at", TimestampType())
+            .add("status_code", IntegerType())
+            .add("error", StringType())
+        )
+        sent = shares.mapInArrow(_sending_task(sender.send, sender.threads), schema)
+        counting = tally.counting(sent) if tally else nullcontext(sent)
+        with defaults(spark, _ONE_FILE_A_TASK), counting as counted:
             receipts.append(counted, batch_id, rebalance=False)
     return receipts.read_last_write()
 
 
-def unanswered_receipts(events: DataFrame, sent_at: datetime, error: str) -> DataFrame:
-    """Receipts for events that may have been sent, though nobody knows with what answer."""
-    return events.withColumns(
-        {
-            "event_id": _event_id(EVENT_KEY),
-            "sent_at": F.lit(sent_at),
-            "status_code": F.lit(None).cast("int"),
-            "error": F.lit(error),
-        }
-    )
-
-
 def _event_id(key: Sequence[str]) -> Column:
     return F.md5(F.to_json(F.struct(*key)))
 

@@ -16,7 +16,7 @@ from tilltrace.operators.skew import lookup, number_rows
 from tilltrace.operators.web import daily_web_ids
 from tilltrace.plans.inputs import Inputs
 from tilltrace.rules import EVENT_KEY, KEY, LIVE_CATEGORY
-from tilltrace.sinks.delivery import Sender, deliver_conversions
+from tilltrace.sinks.delivery import Sender, SendingNotes, deliver_conversions
 from tilltrace.sinks.folders import materialize
 from tilltrace.sinks.store import Store
 from tilltrace.sinks.tables import KeyedTable
@@ -26,6 +26,7 @@ _DOCUMENT = ["doc", "order_day", "tracker"]
 _DETAILS = [*KEY, "date", "amount"]
 _ORDER = [*_DOCUMENT, "occurrence", *_DETAILS]
 _DECISION = ["batch", "correction", "cid", "source", "previous_cid"]
+_EVENT = [*EVENT_KEY, "correction"]
 
 
 def _latest_decisions(decisions: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ class LiveAttributionStream(StreamJob):
     arrived, however late they came and however they were batched.
 
     A batch revisits only the orders of keys that it brings a touch or a hit for, so it sends
-    at most one event per order, however busy a key is.
+    at most one event per order, however busy a key is. If it is stopped while sending, its events
+    get a receipt without a status for that try before they are sent again.
     """
 
     name = "live_attribution_stream"
@@ -63,6 +65,7 @@ class LiveAttributionStream(StreamJob):
         by_day = self.store.table("decisions", "order_day")
         self.decisions = KeyedTable(by_day, _latest_decisions, self.fold_every)
         self.receipts = self.store.table("receipts")
+        self._notes = SendingNotes(store.spark, self.receipts)
         self.appended = [self.receipts]
 
     def rows(self) -> DataFrame:
@@ -75,6 +78,7 @@ class LiveAttributionStream(StreamJob):
         return stack(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self._notes.settle(self._events, _EVENT)
         if not self.decisions.has_batch(batch_id):
             arrivals = materialize(batch)
             self._identity.upsert(best_touches(arrivals.where("kind = 'touch'")), batch_id)
@@ -83,8 +87,9 @@ class LiveAttributionStream(StreamJob):
             orders = materialize(self._orders_to_decide(arrivals))
             self.decisions.upsert(self._decide(orders, batch_id), batch_id)
         if not self.receipts.has_batch(batch_id):
-            key = [*EVENT_KEY, "correction"]
-            deliver_conversions(self._events(batch_id), self._sender, self.receipts, key, batch_id)
+            events = self._events(batch_id)
+            self._notes.add(batch_id=batch_id)
+            deliver_conversions(events, self._sender, self.receipts, _EVENT, batch_id)
 
     def result(self) -> DataFrame:
         """The receipt of every conversion and correction sent so far."""
