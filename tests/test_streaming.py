@@ -17,7 +17,7 @@ from tests.awkward import awkward_tables
 from tests.building import at, rows_of, write_tables
 from tests.comparing import assert_matches_sql
 from tests.mailbox import Mailbox
-from tilltrace import Inputs, Sender, Store
+from tilltrace import Inputs, Sender, Store, cli
 from tilltrace.queries.catalog import sql_definitions
 from tilltrace.queries.conversions.receivers import reliable_receiver
 from tilltrace.rules import EVENT_KEY
@@ -33,6 +33,7 @@ from tilltrace.streaming.visitors import IdentityStream, WebTouchStream
 TABLES = awkward_tables()
 REGISTRY = TABLES.pop("sites")
 PHONE = "9000000001"  # made up
+ACCEPT_ALL = reliable_receiver()
 
 
 @pytest.fixture(autouse=True)
@@ -268,6 +269,39 @@ def test_each_stopped_try_of_a_live_batch_gets_its_own_receipts(spark, store, tm
     assert rows_of(receipts.where("status_code = 200"), "label") == list(zip("ab"))
 
 
+def test_after_an_outage_only_the_last_event_of_each_owed_order_is_sent(spark, store, tmp_path):
+    noon, mailbox, landing = at("2024-01-30 12:00"), Mailbox(tmp_path), tmp_path / "landing"
+    refused = {("healed", 0), ("outdated", 1), ("never", 0), ("never", 1)}
+
+    def in_an_outage(event: dict) -> int:
+        if event["label"] is None:
+            raise TimeoutError
+        return 503 if (event["label"], event["correction"]) in refused else 200
+
+    def job(sender: Sender, **delivery) -> LiveAttributionStream:
+        streams = Inputs.streamed_from_folder(spark, write_tables(landing, **delivery))
+        return LiveAttributionStream(streams, store, sender)
+
+    docs = "fine", "healed", "outdated", "never", None
+    orders = [(noon, doc, PHONE, "a.example", 1.0, noon) for doc in docs]
+    first, better = ([(noon, PHONE, "a.example", cid, noon)] for cid in ("first", "better"))
+    job(Sender(in_an_outage), offline_orders=orders, chat_touches=first).drain()
+    failed = job(Sender(in_an_outage), request_touches=better).drain().result()
+    with pytest.raises(Exception, match="KeyboardInterrupt"):
+        job(stopping_at_its_first_event(mailbox)).resend()
+
+    resent = job(mailbox.sender).resend()
+    owed = {(doc, 1, "better", "first", 200) for doc in ("outdated", "never", None)}
+    assert set(rows_of(resent, "label", "correction", "cid", "previous_cid", "status_code")) == owed
+    assert set(rows_of(resent, "event_id")) < set(rows_of(failed, "event_id"))
+    receipts = job(mailbox.sender).receipts
+    assert len(mailbox.events()) == 4 and not mailbox.unrecorded(receipts.read().exceptAll(failed))
+
+    places = ["--tables", str(landing), "--store", store.root]
+    cli.main(["stream", "live-attribution", *places, "--resend", f"--sender={__name__}:ACCEPT_ALL"])
+    assert receipts.read_last_write().isEmpty() and receipts.read().count() == 10 + 3 + 3
+
+
 def test_bodies_of_the_wrong_shape_are_rejected_as_they_land(spark, store, tmp_path):
     # The bodies are made up: a number for a cell, and text that closes more than it opens.
     numeric = '{"reports": [{"data": {"rows": [{"dimensions": [1234567890.1234567890]}]}}]}'

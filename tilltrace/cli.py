@@ -175,6 +175,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     kind = _STREAMS[args.name]
     if kind is LiveAttributionStream and not args.sender:
         raise SystemExit("live-attribution needs --sender")
+    if args.resend and (kind is not LiveAttributionStream or args.every):
+        raise SystemExit("--resend is for live-attribution without --every")
     extras = {
         OrderConversionStream: (history, args.category),
         MatchStatsStream: (history,),
@@ -187,6 +189,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.drain()
     if args.close and kind is PendingOrderStream:
         job.close()
+    if args.resend:
+        job.resend()
     job.result().show(args.rows, truncate=False)
 
 
@@ -226,6 +230,7 @@ def _options() -> dict[str, dict]:
         "--every": dict(help="trigger interval, such as '5 minutes'"),
         "--batch-mib": dict(type=int, help="most input per table and micro-batch, in MiB"),
         "--close": dict(action="store_true", help="the streams have ended: expire pending orders"),
+        "--resend": dict(action="store_true", help="send the live events that were refused again"),
         "--output": dict(help="new folder to write the whole result to"),
     }
 
@@ -261,7 +266,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("load", _load, *job, "--loaded-before")
     command("identity", _identity, *job, "--loaded-since", "--buckets")
     pace = ("--every", "--batch-mib", "--close")
-    stream = command("stream", _stream, *job, *pace, "--category", "--sender")
+    stream = command("stream", _stream, *job, *pace, "--category", "--sender", "--resend")
     stream.add_argument("name", choices=_STREAMS)
     query = command("query", _query, "--output")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

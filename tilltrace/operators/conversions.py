@@ -103,6 +103,15 @@ def undelivered_events(events: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def undelivered_corrections(receipts: DataFrame) -> DataFrame:
+    """The last `correction` of each event, as it was sent, unless an attempt has delivered it."""
+    columns = receipts.drop("event_id", "sent_at", "status_code", "error").columns
+    details = [name for name in columns if name not in (*EVENT_KEY, "correction")]
+    last = F.max(F.struct("correction", is_accepted().alias("delivered"), *details)).alias("last")
+    events = receipts.groupBy(*EVENT_KEY).agg(last).select(*EVENT_KEY, "last.*")
+    return events.where("NOT delivered").select(*columns)
+
+
 def late_orders(raw_orders: DataFrame) -> DataFrame:
     """Raw orders first loaded after their day had ended, with `days_late`.
 

@@ -87,9 +87,16 @@ class LiveAttributionStream(StreamJob):
             orders = materialize(self._orders_to_decide(arrivals))
             self.decisions.upsert(self._decide(orders, batch_id), batch_id)
         if not self.receipts.has_batch(batch_id):
-            events = self._events(batch_id)
-            self._notes.add(batch_id=batch_id)
-            deliver_conversions(events, self._sender, self.receipts, _EVENT, batch_id)
+            self._deliver(batch_id)
+
+    def resend(self) -> DataFrame:
+        """Send again what the receiver has not accepted, and return the new receipts.
+
+        Only an order's last event is owed, so an outdated id never follows its correction. Call
+        this only while the stream is not running, because the receipts have one writer at a time.
+        """
+        self._notes.settle(self._events, _EVENT)
+        return self._deliver(batch_id=None)
 
     def result(self) -> DataFrame:
         """The receipt of every conversion and correction sent so far."""
@@ -136,7 +143,15 @@ class LiveAttributionStream(StreamJob):
             .select(*_ORDER, *_DECISION)
         )
 
-    def _events(self, batch_id: int) -> DataFrame:
+    def _deliver(self, batch_id: int | None) -> DataFrame:
+        events = self._events(batch_id)
+        self._notes.add(batch_id=batch_id)
+        return deliver_conversions(events, self._sender, self.receipts, _EVENT, batch_id)
+
+    def _events(self, batch_id: int | None) -> DataFrame:
+        """The events of the batch that was decided last, or without a batch all that are owed."""
+        if batch_id is None:
+            return conversions.undelivered_corrections(self.receipts.read())
         decided = self.decisions.writes.read_last_write().where(F.col("batch") == batch_id)
         kept = ("occurrence", "correction", "previous_cid", "source")
         return conversions.conversion_events(
