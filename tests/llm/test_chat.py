@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import defaultdict
@@ -9,12 +10,14 @@ from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.building import executed_plan, frame, rows_of
 from tests.llm.texts import assert_same_bag, odd_rows, with_clashes
 from tilltrace.llm import content
-from tilltrace.llm.chat import ChatFormat, format_chats, read_loss_texts, read_turns
-from tilltrace.llm.queries import chat_digests
+from tilltrace.llm.chat import ChatFormat, escape, format_chats, read_loss_texts, read_turns
+from tilltrace.llm.queries import TOKENIZER_FILE, chat_digests
+from tilltrace.llm.tokens import prefix_token_counts
 
 FRAGMENTS = [*"<<<>\\/\n:1é😀 ", "turn", "role", "image", "<turn>", "</turn>\n", "</role>\n"]
 FRAGMENTS += ["<turn><role>assistant", "<audio:1>", "<\\", "### Assistant:", "$1", "%s"]
@@ -105,6 +108,37 @@ def test_attachments_become_numbered_placeholders_with_their_expanded_tokens(spa
     assert [row.text[span.start : span.end] for span in row.loss_spans] == ["Voilà ", "<b>yes</b>"]
 
 
+def test_with_counted_texts_the_mask_selects_just_the_trained_tokens(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer, chance = Tokenizer.from_file(file), random.Random(17)
+    rows = [(n % 9, n, chance.choice(ROLES), hostile(chance) or None) for n in range(200)]
+    given = messages(spark, rows).select("conv_id", "turn", "role", "text")
+    escaped = given.select(F.col("turn").alias("doc_id"), escape(F.col("text")).alias("text"))
+    counts = prefix_token_counts(escaped, file).selectExpr("doc_id AS turn", "n_tokens")
+    picture = content.image_part(F.lit("files/a.png"), F.lit(56), F.lit(84))
+    parts = F.array(picture, content.text_part(F.col("text"), F.col("n_tokens")))
+
+    found = format_chats(given.join(counts, "turn"), parts=parts).collect()
+    assert len(found) == 9
+    for row in found:
+        tokens = []
+        for text in re.findall("<image:[0-9]+>(.*?)</turn>", row.text, re.DOTALL):
+            tokens += ["start", "role", "end", *["patch"] * 6, *tokenizer.encode(text).ids, "stop"]
+        assert row.n_tokens == len(tokens)
+        for image in row.attachments:
+            assert tokens[image.start_token :][: image.n_tokens] == ["patch"] * 6
+        masked = (tokens[span.start_token : span.end_token] for span in row.loss_spans)
+        assert [tokenizer.decode(ids).replace("<\\", "<") for ids in masked] == [
+            text for role, text in conversations(rows)[row.conv_id] if role == "assistant" and text
+        ]
+
+
+def test_words_stand_in_for_a_null_or_negative_count(spark):
+    parts = [{"type": "text", "text": "two words", "n_tokens": count} for count in (5, None, -1)]
+    spans = with_parts(spark, [(1, 0, "assistant", parts)]).first().loss_spans
+    assert [(span.start_token, span.end_token) for span in spans] == [(3, 8), (8, 10), (10, 12)]
+
+
 def test_neighbouring_parts_cannot_spell_a_control_string_together(spark):
     chance = random.Random(16)
     texts = [["<", "/turn>\n"], ["</tu", "rn>\n"], ["<ima", "ge", ":1>"], ["<", "\\"]]

@@ -62,11 +62,14 @@ def format_chats(
     `parts` is each message's array of typed parts (see `content`); by default its `text` alone.
 
     - `text`, `n_turns`, and `n_tokens` with every placeholder expanded.
-    - `loss_spans`: what lies under the loss mask, as `start` and `end` in characters and as
-      `start_byte` and `end_byte` in UTF-8.
+    - `loss_spans`: what lies under the loss mask, as `start` and `end` in characters, as
+      `start_byte` and `end_byte` in UTF-8, and as `start_token` and `end_token` once expanded.
     - `attachments`: for each placeholder its `number` (from 1), `kind`, `uri` and `turn`, its
       `start` in characters, and the `n_tokens` that it expands to from `start_token` on.
 
+    Token offsets are exact if the text parts bring their counts, each part is encoded on its own,
+    and every role and control string is one special token.
+
     Messages are ordered by turn (null first), then by role and content. Repeated rows are a turn
     each. Null roles, texts and parts are empty ones, and null is a conversation id like any other.
     Long texts stay whole. No other column is read, and no rows give no rows. Ordinary conversations
@@ -155,10 +158,10 @@ def _gathered(pieces: DataFrame) -> DataFrame:
         entry = F.when(F.expr(condition), F.struct(*map(F.expr, fields)))
         return F.sort_array(F.collect_list(entry))
 
-    start = "end - length(shown) AS start"
-    span = start, "end", "end_byte - octet_length(shown) AS start_byte", "end_byte"
-    tokens = "end_token - n_tokens AS start_token", "n_tokens"
-    attachment = "attachment AS number", "kind", "uri", "turn", start, *tokens
+    start, start_token = "end - length(shown) AS start", "end_token - n_tokens AS start_token"
+    in_bytes = "end_byte - octet_length(shown) AS start_byte", "end_byte"
+    span = start, "end", *in_bytes, start_token, "end_token"
+    attachment = "attachment AS number", "kind", "uri", "turn", start, start_token, "n_tokens"
     return pieces.groupBy(*_SEQUENCE).agg(
         F.array_join(listed("true", "number", "pos", "shown")["shown"], "").alias("text"),
         F.count_if(F.col("kind") == _OPENING).alias("n_turns"),

@@ -16,6 +16,7 @@ ATTACHMENT_KINDS = (IMAGE, AUDIO, DOCUMENT)
 PART_FIELDS = {
     "type": "string",
     "text": "string",
+    "n_tokens": "int",
     "uri": "string",
     "width": "int",
     "height": "int",
@@ -24,14 +25,14 @@ PART_FIELDS = {
 }
 
 
-def _part(**given: Column | str) -> Column:
+def _part(**given: Column | str | None) -> Column:
     fields = (F.lit(given.get(name)).cast(kind).alias(name) for name, kind in PART_FIELDS.items())
     return F.struct(*fields)
 
 
-def text_part(text: Column) -> Column:
-    """Written words."""
-    return _part(type=TEXT, text=text)
+def text_part(text: Column, n_tokens: Column | None = None) -> Column:
+    """Written words, and if it is known, how many tokens they have once they are escaped."""
+    return _part(type=TEXT, text=text, n_tokens=n_tokens)
 
 
 def image_part(uri: Column, width: Column, height: Column) -> Column:
@@ -88,9 +89,10 @@ class PartVisitor:
         )
 
     def visit_text(self, part: Column) -> Column:
-        """Text stays in place, null as the empty one. A word stands in for a token."""
+        """Text stays in place, null as empty. Its words stand in for a null or negative count."""
         text = F.coalesce(part["text"], F.lit(""))
-        return piece(TEXT, text, F.regexp_count(text, F.lit(SPACED_WORD)))
+        counted = F.when(part["n_tokens"] >= 0, part["n_tokens"])
+        return piece(TEXT, text, counted.otherwise(F.regexp_count(text, F.lit(SPACED_WORD))))
 
     def visit_image(self, part: Column) -> Column:
         """A token for each patch of the grid that covers the scaled image."""
