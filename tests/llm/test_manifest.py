@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.building import rows_of
 from tests.llm.texts import assert_same_bag, documents, odd_rows
-from tilltrace.llm.manifest import TreeShape, audit_edits, build_manifest, verify_copy
+from tilltrace.llm.manifest import (
+    TreeShape,
+    audit_edits,
+    build_manifest,
+    compare_releases,
+    verify_copy,
+)
 from tilltrace.llm.queries import manifest_digests
+from tilltrace.sinks.folders import materialize
 
 MORE = ", source string, lang string, n_chars bigint"
 # Sizes on either side of full blocks. In UTF-16, the last two names would change places.
@@ -105,6 +112,27 @@ def test_a_partial_copy_is_verified_against_a_trusted_root_alone(spark):
     ]
 
 
+def plain_changes(old: list[tuple], new: list[tuple]) -> list[tuple]:
+    unmatched = (Counter(old) - Counter(new)) + (Counter(new) - Counter(old))
+    before, after = (Counter((row[2], row[0]) for row in rows) for rows in (old, new))
+    names = {(False, True): "added", (True, False): "removed", (True, True): "changed"}
+    return [
+        (*key, names[key in before, key in after], before[key], after[key])
+        for key in {(row[2], row[0]) for row in unmatched}
+    ]
+
+
+def test_two_manifests_show_what_a_comparison_of_the_documents_would(cluster_like):
+    edited, moved = (ROWS[1][0], "edited", *ROWS[1][2:]), (*ROWS[2][:2], "new", *ROWS[2][3:])
+    later = [*ROWS[3:], edited, moved, ROWS[-1], (None, "no id", None, None, None)]
+    releases = [ROWS, [row for row in later if row[2] != "c"], []]
+    manifests = [materialize(build_manifest(documents(cluster_like, r, MORE))) for r in releases]
+    assert {row[2] for row in plain_changes(*releases[:2])} == {"added", "removed", "changed"}
+    for old, new in ((0, 1), (0, 0), (2, 1), (1, 2), (2, 2)):
+        found = compare_releases(manifests[old], manifests[new]).collect()
+        assert_same_bag(found, plain_changes(releases[old], releases[new]))
+
+
 def test_no_rows_give_no_rows_and_impossible_requests_are_refused(spark):
     docs = documents(spark, [], MORE)
     assert manifest_digests(docs, F.col("text")).collect() == []

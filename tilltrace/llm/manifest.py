@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tilltrace.llm.corpus import packed, spread, unpacked
 from tilltrace.llm.sweeps import PROOF, sweep_down, sweep_up
+from tilltrace.operators.frames import stack
+from tilltrace.operators.key_filter import prefilter_by_keys
 from tilltrace.operators.skew import lookup, number_rows
 from tilltrace.sinks.folders import materialize_only
 
@@ -86,6 +88,36 @@ def verify_copy(
     return unpacked(rows.fillna(False, ["verified"]), "verified")
 
 
+def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each `source` and `doc_id` that differs between two stored manifests of the same fields.
+
+    Its `change` is 'added', 'removed' or 'changed'; `old_rows` and `new_rows` count its leaves. A
+    document that moves to another source is removed from one and added to the other, and one more
+    copy of a row is a change. Null is an id and a source like any other, and either manifest may be
+    empty. No text is read, and few leaves of sources with equal subroots reach the shuffle.
+    """
+    document, is_new = ["source", "doc_id"], F.col("is_new")
+    marked = stack(old.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True)))
+    leaves = marked.select(*document, "subroot", "leaf", "is_new")
+    counts = F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows")
+    differs = F.col("old_rows") != F.col("new_rows")
+    altered_trees = leaves.groupBy("source", "subroot").agg(*counts).where(differs)
+    change = "if(old_rows = 0, 'added', if(new_rows = 0, 'removed', 'changed'))"
+    return (
+        prefilter_by_keys(leaves, altered_trees, key=["subroot"])
+        .groupBy(*document, "leaf")
+        .agg(*counts)
+        .groupBy(*document)
+        .agg(
+            F.sum("old_rows").alias("old_rows"),
+            F.sum("new_rows").alias("new_rows"),
+            F.bool_or(differs).alias("differs"),
+        )
+        .where("differs")
+        .select(*document, F.expr(change).alias("change"), "old_rows", "new_rows")
+    )
+
+
 def audit_edits(
     docs: DataFrame, edited: Mapping[str, Column], shape: TreeShape = TreeShape()
 ) -> DataFrame:
