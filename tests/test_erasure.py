@@ -75,6 +75,39 @@ def test_phones_and_their_own_browsers_go_and_a_second_run_changes_nothing(spark
         assert_same_rows(twice.read(name, SCHEMAS[name]), once.read(name, SCHEMAS[name]))
 
 
+def test_a_table_is_read_twice_to_find_the_ids_and_once_to_copy_it(spark, folder, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_row() -> bool:
+        rows_read.add(1)
+        return True
+
+    frames = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in SCHEMAS}
+    hits = frames["web_events"]
+    frames["web_events"] = hits.where(F.udf(count_row, "boolean").asNondeterministic()())
+    erase(spark, Inputs(Tables.from_frames(frames)), tmp_path)
+    assert rows_read.value == 3 * hits.count()
+
+
+def test_repeats_and_nulls_count_on_their_own_day_even_if_all_ids_pass_the_filter(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(erasure, "prefilter_by_keys", lambda rows, wanted, key: rows)
+    others = [touch(None, "own"), touch(OTHER, "stranger"), touch(ASKING, None), touch(None, None)]
+    next_day = [(*row[:-1], at("2024-01-31 00:00")) for row in shared_by(20) + others]
+    folder = write_tables(
+        tmp_path / "before",
+        request_touches=2 * [touch(ASKING, "own"), *shared_by(20), *next_day],
+        web_events=[hit(None, "shared by 20"), hit(None, None)],
+    )
+    account = erase(spark, Inputs.from_folder(spark, folder), tmp_path / "after")
+    assert rows_of(account.withColumn("load_day", F.day("load_day"))) == [
+        ("request_touches", 30, 44, 4, 40, 0),
+        ("request_touches", 31, 50, 4, 42, 4),
+        ("web_events", 30, 2, 0, 1, 1),
+    ]
+
+
 def test_undeclared_columns_are_copied(spark, folder, tmp_path):
     frames = {
         name: spark.read.parquet(f"{folder}/{name}.parquet").withColumn("a.b", F.lit(7))

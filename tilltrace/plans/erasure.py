erase_customers: count the rows while looking for the ids to erase

Symptom: An erasure read its input tables four times, the last time only to count rows for its account.
Evidence: On 0.10 GB it read 23.2 million rows; the stage that counted inputs and copies read 9.4 million of them and took 18 of 54 task seconds.
Fix: The two passes that find the ids now store small tallies by table and day, and both the ids and the account come from those. The copies are still read back in full and verified.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 842 -> 678 s, shuffle 0.03 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.63 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 106 -> 78 MB; at 6 GB of input CPU 3038 -> 2290 s, shuffle 0.19 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 22.99 -> 21.68 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 858 -> 629 s, shuffle 0.04 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.58 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 106 -> 78 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tilltrace.functions.days import utc_day
+from tilltrace.functions.numbers import total
 from tilltrace.functions.text import clean_phone
 from tilltrace.operators.cleaning import has_real_id
 from tilltrace.operators.frames import stack
@@ -84,15 +85,17 @@ def erase_customers(
 
     def erase() -> DataFrame:
         phones = _StoredSet(requests.select(_full_phone("phone", rules)).dropna())
-        before = _sightings(inputs.raw, layouts, rules).withColumn("is_copy", F.lit(False))
-        ids = _StoredSet(_their_ids(before, phones, rules, max_phones))
+        before = _sightings(inputs.raw, layouts, rules)
+        counted = _count_all(before, phones)
+        asking = counted.where("by_phone").where(has_real_id(rules.placeholder_ids))
+        linked = _count_linked(before, asking, phones, rules)
+        ids = _StoredSet(_their_ids(stack(asking, linked), max_phones))
         for name, layout in layouts.items():
             rows = inputs.raw.read_as_stored(name, layout.schema)
             _erased(rows, layout, phones, ids, rules).write.parquet(f"{folder.path}/{name}.parquet")
         copies = Tables.from_folder(spark, folder.path)
-        after = _sightings(copies, layouts, rules).withColumn("is_copy", F.lit(True))
-        rows = phones.flag(stack(before, after), F.col("phone"), "by_phone")
-        return _account(ids.flag(rows, F.col("cid"), "by_id"))
+        after = phones.flag(_sightings(copies, layouts, rules), F.col("phone"), "by_phone")
+        return _account(counted, linked, after, ids)
 
     # The lists of phones and ids are personal data too, and go as soon as the account is stored.
     account = materialize_only(spark, erase)
@@ -141,13 +144,32 @@ def _sightings(tables: Tables, layouts: Mapping[str, _Layout], rules: Rules) ->
     return stack(*map(narrowed, layouts, layouts.values()))
 
 
-def _their_ids(sightings: DataFrame, phones: _StoredSet, rules: Rules, most: int) -> DataFrame:
-    """The ids to erase. Phones are counted only for the few ids seen with a requested one."""
-    pairs = sightings.where(has_real_id(rules.placeholder_ids)).select("cid", "phone").dropna()
-    asking = phones.flag(pairs, F.col("phone"), "asks").where("asks")
-    seen = materialize(asking.select("cid").distinct())
-    counted = prefilter_by_keys(pairs, seen, key=["cid"]).distinct().groupBy("cid").count()
-    return seen.join(counted.where(F.col("count") <= most), "cid", "left_semi")
+def _tally(sightings: DataFrame) -> DataFrame:
+    """Store each distinct sighting with the number of its `rows`."""
+    return materialize(sightings.groupBy(*sightings.columns).agg(F.count("*").alias("rows")))
+
+
+def _count_all(sightings: DataFrame, phones: _StoredSet) -> DataFrame:
+    """Tally every row. To keep that short, only those found `by_phone` keep their phone and id."""
+    flagged = phones.flag(sightings, F.col("phone"), "by_phone")
+    kept = {name: F.when(F.col("by_phone"), F.col(name)) for name in ("phone", "cid")}
+    return _tally(flagged.withColumns(kept))
+
+
+def _count_linked(
+    sightings: DataFrame, asking: DataFrame, phones: _StoredSet, rules: Rules
+) -> DataFrame:
+    """Tally the other rows of the ids in `asking`, and of a few ids that pass the filter too."""
+    with_id = sightings.where(has_real_id(rules.placeholder_ids))
+    likely = prefilter_by_keys(with_id, asking, key=["cid"])
+    return _tally(phones.flag(likely, F.col("phone"), "by_phone").where("NOT by_phone"))
+
+
+def _their_ids(tallies: DataFrame, most: int) -> DataFrame:
+    """The ids to erase: seen with a requested phone, and with at most `most` phones in all."""
+    pairs = tallies.where("phone IS NOT NULL").select("cid", "phone", "by_phone").distinct()
+    ids = pairs.groupBy("cid").agg(F.bool_or("by_phone").alias("asks"), F.count("*").alias("count"))
+    return ids.where(F.col("asks") & (F.col("count") <= most)).select("cid")
 
 
 def _erased(
@@ -162,11 +184,14 @@ def _erased(
     return kept.drop("_by_phone", "_by_id")
 
 
-def _account(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("table_name", "load_day").agg(
-        F.expr("count_if(NOT is_copy) AS rows_before"),
-        F.expr("count_if(NOT is_copy AND by_phone) AS by_phone"),
-        F.expr("count_if(NOT is_copy AND by_id AND NOT by_phone) AS by_id"),
-        F.expr("count_if(is_copy) AS rows_after"),
-        F.expr("count_if(is_copy AND (by_phone OR by_id)) AS remaining"),
+def _account(counted: DataFrame, linked: DataFrame, after: DataFrame, ids: _StoredSet) -> DataFrame:
+    """The inputs are accounted for from their tallies, and the copies from their stored rows."""
+    day = ("table_name", "load_day")
+    linked, after = (ids.flag(rows, F.col("cid"), "by_id") for rows in (linked, after))
+    parts = stack(
+        counted.selectExpr(*day, "rows AS rows_before", "if(by_phone, rows, 0) AS by_phone"),
+        linked.where("by_id").selectExpr(*day, "rows AS by_id"),
+        after.selectExpr(*day, "1 AS rows_after", "int(by_phone OR by_id) AS remaining"),
     )
+    counts = ("rows_before", "by_phone", "by_id", "rows_after", "remaining")
+    return parts.groupBy(*day).agg(*(total(count).alias(count) for count in counts))
