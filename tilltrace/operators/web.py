event_report: shuffle the hits once instead of twice

Symptom: The report of all hits shuffled about five times the size of its input.
Evidence: The distinct count of sessions took two shuffles, of 118 and 113 MB on 0.05 GB of input, and grouping hardly shrank either: 3.03 million hits make 2.60 million groups.
Fix: With one_shuffle=True, which the query now passes, sessions and hits are counted in one sorted window. A first pass finds hot groups, which keep the two-step count and so stay spread over tasks. Callers that filter their hits keep their plan.
Effect: at 1 GB of input CPU 325 -> 309 s, shuffle 2.50 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.56 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 1355 -> 1133 s, shuffle 15.05 -> 7.33 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 5.28 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 705 -> 168 MB; with hot keys, at 1 GB of input CPU 300 -> 277 s, shuffle 2.37 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.54 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilltrace.functions.nulls import never_null
 from tilltrace.functions.text import clean_phone, has_digit
+from tilltrace.operators.skew import split_hot_groups
 from tilltrace.rules import DEFAULT_RULES, KEY, Rules
 
+_REPORT_KEY = ("view_id", "category", "client_id", "label", "event_date")
+
 
 def filter_event_category(
     web_events: DataFrame, category: str = DEFAULT_RULES.form_category
@@ -41,13 +44,41 @@ def with_site(rows: DataFrame, sites: DataFrame) -> DataFrame:
     return rows.join(sites.select("view_id", "site"), "view_id")
 
 
-def event_report(web_events: DataFrame) -> DataFrame:
-    """Distinct sessions (`unique_events`) and `hits` per view, category, visitor, label and day."""
-    return web_events.groupBy("view_id", "category", "client_id", "label", "event_date").agg(
+def event_report(web_events: DataFrame, one_shuffle: bool = False) -> DataFrame:
+    """Distinct sessions (`unique_events`) and `hits` per view, category, visitor, label and day.
+
+    A distinct count takes two shuffles, and most groups are too small to shrink before either.
+    With `one_shuffle`, only hot groups are counted that way, but finding them reads the hits once
+    more. That pays for a whole table, and not for the few hits that a filter leaves of one.
+    """
+    if not one_shuffle:
+        return _count_by_aggregate(web_events)
+    ordinary, hot = split_hot_groups(web_events, _REPORT_KEY)
+    report = _count_by_window(ordinary)
+    return report if hot is None else report.union(_count_by_aggregate(hot))
+
+
+def _count_by_aggregate(hits: DataFrame) -> DataFrame:
+    return hits.groupBy(*_REPORT_KEY).agg(
         F.count_distinct("session_id").alias("unique_events"), F.count("*").alias("hits")
     )
 
 
+def _count_by_window(hits: DataFrame) -> DataFrame:
+    """In session order, the rank of a group's last hit counts its sessions, null included."""
+    # The visitor comes first because Spark sorts on a prefix of the first column.
+    group = Window.partitionBy("client_id", "view_id", "category", "label", "event_date")
+    by_session = group.orderBy(F.asc_nulls_last("session_id"))
+    sessions = F.dense_rank().over(by_session) - F.isnull("session_id").cast("long")
+    counted = hits.select(
+        *_REPORT_KEY,
+        sessions.alias("unique_events"),
+        F.row_number().over(by_session).cast("long").alias("hits"),
+        F.lead(F.lit(False), default=True).over(by_session).alias("is_last"),
+    )
+    return counted.where("is_last").drop("is_last")
+
+
 def _as_touches(rows: DataFrame, sites: DataFrame, rules: Rules, *kept: str) -> DataFrame:
     return with_site(rows, sites).select(
         "site",

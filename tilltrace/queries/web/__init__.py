@@ -27,7 +27,7 @@ def filter_lookback(spark: SparkSession, folder: str, day: date = RUN_DATE) -> D
 
 def event_report(spark: SparkSession, folder: str) -> DataFrame:
     """Unique events and hits per view, category, visitor, label and day."""
-    return web.event_report(Tables.from_folder(spark, folder).web_events)
+    return web.event_report(Tables.from_folder(spark, folder).web_events, one_shuffle=True)
 
 
 def report_to_touches(spark: SparkSession, folder: str) -> DataFrame:
