@@ -11,7 +11,7 @@ from tests.building import frame, rows_of
 from tests.comparing import assert_matches_sql
 from tilltrace import Inputs
 from tilltrace.operators import graphs, links
-from tilltrace.operators.near_phones import join_near_phones
+from tilltrace.operators.near_phones import join_near_phones, near_phone_matches
 from tilltrace.queries.catalog import sql_definitions
 
 TOUCH_COLUMNS = "phone string, site string, cid string, source string, priority int, date timestamp"
@@ -124,3 +124,52 @@ def test_every_near_phone_is_found_once_where_all_numbers_are_in_use(spark):
         elif places in ([0, 1], [1, 2]) and sorted(phone) == sorted(other):
             expected.append((phone, other, "swap"))
     assert rows_of(pairs, "phone", "near_phone", "slip") == expected
+
+
+@pytest.mark.parametrize("phone", ["0", "10", "0010", "0000000000", "0123456789", "9008007000"])
+def test_slips_are_found_once_in_every_position_and_two_slips_never(spark, phone):
+    def slips(of: str) -> dict[str, str]:
+        places = range(len(of))
+        digits = {of[:at] + digit + of[at + 1 :]: "digit" for at in places for digit in "0189"}
+        swaps = {of[:at] + of[at : at + 2][::-1] + of[at + 2 :]: "swap" for at in places}
+        return {other: slip for other, slip in (digits | swaps).items() if other != of}
+
+    near = slips(phone)
+    known = {phone, None, *near, *(far for other in near for far in slips(other))}
+    pairs = join_near_phones(
+        frame(spark, "site string, phone string", product(["a", None], [phone, None])),
+        frame(spark, "site string, near_phone string", product(["a", None], known)),
+        length=len(phone),
+    )
+    expected = sorted(("a", phone, other, slip) for other, slip in near.items())
+    assert rows_of(pairs, "site", "phone", "near_phone", "slip") == expected
+
+
+def test_repeated_orders_count_and_short_or_missing_keys_get_no_suggestion(spark):
+    typed, swapped, mistyped = "0123456780", "0123456708", "0023456780"
+    odd = [("012345678", "a"), ("", "a"), (None, "a"), (typed, None)]
+    orders = frame(spark, "phone string, site string", 2 * [(typed, "a"), *odd])
+    known = [(swapped, "a"), (mistyped, "a"), ("012345679", "a"), (swapped, None)]
+    touches = touches_of(spark, [(*key, cid) for key in known for cid in ("id1", "id2", "id2")])
+    assert rows_of(near_phone_matches(orders, touches)) == [
+        ("a", typed, mistyped, "digit", "id2", 2, 2),
+        ("a", typed, swapped, "swap", "id2", 2, 2),
+    ]
+
+
+def test_a_phone_of_ten_digits_is_shuffled_five_times_to_find_its_neighbours(spark):
+    pairs = join_near_phones(
+        frame(spark, "site string, phone string", [("a", "0123456789")]),
+        frame(spark, "site string, near_phone string", [("a", "0123456798")]),
+    )
+    assert len(pairs.collect()) == 1
+    assert shuffled_rows(pairs._jdf.queryExecution().executedPlan().executedPlan()) == 2 * 5
+
+
+def shuffled_rows(node) -> int:
+    """The rows that a node of an executed plan, and all below it, wrote to shuffles."""
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)

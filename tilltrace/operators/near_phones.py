near_phone_matches: join on five patterns a phone instead of up to 19

Symptom: Looking for mistyped phones shuffled about three times the size of the input.
Evidence: Each known phone became 11 join rows and each unmatched one 19. Those 4.77 million rows were 133 of the 168 MB shuffled on 0.05 GB of input.
Fix: A pattern now leaves out three digits, so five overlapping patterns cover every wrong digit and swap, and the join compares the digits left out. At most 1,000 phones of a side share a pattern, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 289 -> 258 s, shuffle 2.11 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 185 MB; at 6 GB of input CPU 1056 -> 763 s, shuffle 12.59 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 361 -> 274 s, shuffle 2.72 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 252 MB.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilltrace.functions.nulls import never_null
 from tilltrace.operators.frames import stack
 from tilltrace.operators.identity import touch_rank
 from tilltrace.rules import DEFAULT_RULES, KEY
@@ -18,19 +19,51 @@ _WILDCARD = "?"
 
 
 def _blanked(phone: str, length: int) -> list[str]:
-    """SQL for the phone with each position in turn replaced by a wildcard."""
-    return [f"overlay({phone}, '{_WILDCARD}', {at})" for at in range(1, length + 1)]
+    """SQL for the phone with each gap of three digits in turn replaced by a wildcard.
 
+    A gap begins on the last digit of the one before, so any two adjacent digits share a gap.
+    """
+    return [f"overlay({phone}, '{_WILDCARD}', {at}, 3)" for at in range(1, length + 1, 2)]
+
+
+def _digits(gap: str) -> tuple[str, str, str]:
+    """SQL for the three digits of a gap."""
+    return f"({gap} div 100)", f"({gap} div 10 % 10)", f"({gap} % 10)"
 
-def _swapped(phone: str, length: int) -> list[str]:
-    """SQL for the phone with each pair of adjacent digits in turn exchanged."""
-    return [f"overlay({phone}, reverse(substr({phone}, {at}, 2)), {at})" for at in range(1, length)]
+
+def _swapped(gap: str) -> list[str]:
+    """SQL for the gap with each pair of adjacent digits in turn exchanged."""
+    a, b, c = _digits(gap)
+    return [f"100 * {b} + 10 * {a} + {c}", f"100 * {a} + 10 * {c} + {b}"]
 
 
 def _each(patterns: list[str]) -> Column:
     return F.explode(F.expr(f"array({', '.join(patterns)})"))
 
 
+def _cut(phones: DataFrame, phone: str, gap: str, length: int) -> DataFrame:
+    """Replace a phone by each `pattern` of it and its `gap`, as a number that compares cheaply.
+
+    The last gap reaches past the end of the phone, and is filled up with zeros.
+    """
+    left_out = F.expr(f"int(rpad(substr({phone}, instr(pattern, '{_WILDCARD}'), 3), 3, '0'))")
+    patterns = phones.withColumn("pattern", _each(_blanked(phone, length)))
+    return patterns.withColumn(gap, never_null(left_out, 0)).drop(phone)
+
+
+def _restored(gap: str, length: int) -> Column:
+    """The phone that was cut into `pattern` and `gap`."""
+    return F.expr(f"left(replace(pattern, '{_WILDCARD}', lpad({gap}, 3, '0')), {length})")
+
+
+def _slip(gap: str, near_gap: str) -> Column:
+    """The slip between two unequal gaps, if any. One in the last digit belongs to the next gap."""
+    (a, b, c), (x, y, z) = _digits(gap), _digits(near_gap)
+    is_digit = F.expr(f"{c} = {z} AND ({a} = {x} OR {b} = {y})")
+    is_swap = F.expr(f"{near_gap} IN ({', '.join(_swapped(gap))})")
+    return F.when(is_digit, "digit").when(is_swap, "swap")
+
+
 def join_near_phones(
     typed: DataFrame,
     known: DataFrame,
@@ -40,21 +73,20 @@ def join_near_phones(
     """Pair each `phone` of `typed` with every `near_phone` of `known` that is one slip away.
 
     `slip` is 'digit' if they differ in one position, and 'swap' if two adjacent digits changed
-    places. Both sides need one row per full-length phone and value of `on`. Two phones share a
-    pattern only if they are a pair, and no pattern fits more than ten known phones, so the join
-    has no hot key and no candidate to throw away.
+    places. Both sides need one row per cleaned, full-length phone and value of `on`. A pair agrees
+    outside some gap of three digits, so phones are joined on the rest and their gaps are compared.
+    No pattern fits more than a thousand phones of a side, so the join has no hot key.
     """
-    typed_patterns = _each(_blanked("phone", length) + _swapped("phone", length))
-    known_patterns = _each([*_blanked("near_phone", length), "near_phone"])
-    slip = F.when(F.col("pattern").contains(_WILDCARD), "digit").otherwise("swap")
+    phones = {"phone": _restored("gap", length), "near_phone": _restored("near_gap", length)}
     # Spark's size estimates ignore that rows are exploded, so it must not pick a broadcast here.
     return (
-        typed.withColumn("pattern", typed_patterns)
+        _cut(typed, "phone", "gap", length)
         .hint("merge")
-        .join(known.withColumn("pattern", known_patterns), ["pattern", *on])
-        .where("phone != near_phone")
-        .withColumn("slip", slip)
-        .drop("pattern")
+        .join(_cut(known, "near_phone", "near_gap", length), ["pattern", *on])
+        .withColumn("slip", _slip("gap", "near_gap"))
+        .where("gap != near_gap AND slip IS NOT NULL")
+        .withColumns(phones)
+        .drop("pattern", "gap", "near_gap")
     )
 
 
